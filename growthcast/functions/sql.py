@@ -1,7 +1,7 @@
 """Literals and null-safe arithmetic as SQL text."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def quoted(column: str) -> str:
@@ -24,6 +24,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def over(partition: Sequence[str], order: str, frame: str = "") -> str:
+    """A window clause."""
+    return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {order} {frame})"
+
+
 def finite(value: str) -> str:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

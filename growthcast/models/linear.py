@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.frames import small_table
 from growthcast.functions.sql import double, quoted, sum_of
 from growthcast.models.regressor import Regressor
 from growthcast.operators.blocks import as_doubles, reduce_blocks
 from growthcast.operators.columns import require_columns, with_columns
-from growthcast.sources.tables import small_table
 from growthcast.stages import Stage, param
 
 _Factor = tuple[int, np.ndarray, np.ndarray, np.ndarray]

@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthcast.frames import small_table
 from growthcast.functions.sql import finite, quoted
 from growthcast.operators.blocks import as_doubles, reduce_blocks
 from growthcast.operators.columns import cell_name, to_cells
-from growthcast.sources.tables import small_table
 
 PairMoments = dict[str, np.ndarray]
 

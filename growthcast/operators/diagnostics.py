@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.interpolation import LOCAL_METHODS, Segment
-from growthcast.functions.sql import array, quoted
+from growthcast.functions.sql import array, over, quoted
 from growthcast.grid import DEFAULT_GRID, Grid
-from growthcast.operators.points import block_of, link_neighbours, over, to_points
+from growthcast.operators.points import block_of, link_neighbours, to_points
 
 
 def profile_series(readings: DataFrame, key: str = "video_id", counter: str = "views") -> DataFrame:

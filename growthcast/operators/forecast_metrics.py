@@ -59,6 +59,15 @@ def error_metrics(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _usable(forecasts).groupBy(*by).agg(*map(F.expr, metrics))
 
 
+def compare_sides(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: the rows and r2 of split_name `train` beside those of `test`."""
+    cells = []
+    for side in ("train", "test"):
+        only = f"FILTER (WHERE split_name = '{side}')"
+        cells += [f"coalesce(sum(row_count) {only}, 0) AS {side}_rows", f"max(r2) {only} AS {side}_r2"]
+    return error_metrics(forecasts, [*by, "split_name"]).groupBy(*by).agg(*map(F.expr, cells))
+
+
 def accuracy_within(
     forecasts: DataFrame, by: Sequence[str] = (), tolerances: Sequence[int] = TOLERANCES
 ) -> DataFrame:

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthcast.functions.sql import array, double, finite, quoted, ratio_or_zero
+from growthcast.functions.sql import array, double, finite, over, quoted, ratio_or_zero
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import drop_incomplete, require_columns, with_columns
-from growthcast.operators.points import over
 from growthcast.workspace import materialize
 
 HIT_VIEWS = 70_000_000
@@ -83,6 +82,13 @@ def with_class_sizes(confusion: DataFrame) -> DataFrame:
     )
 
 
+def class_sizes(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Two rows for each of `confusion_counts`: each class with its actual and predicted rows."""
+    sizes = "stack(2, 'hit', tp + fn, tp + fp, 'miss', tn + fp, tn + fn)"
+    names = "class_name, actual_rows, predicted_rows"
+    return confusion.selectExpr(*map(quoted, by), f"{sizes} AS ({names})")
+
+
 def _class_scores(right: str, wrongly_called: str, overlooked: str) -> dict[str, str]:
     return {
         "precision": ratio_or_zero(right, f"{right} + {wrongly_called}"),

@@ -13,6 +13,12 @@ BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS = 1_000_000
 
 
+def broadcast_if_small(lookup: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow table once, count it, and mark it for broadcast only if it is small."""
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if lookup.count() <= broadcast_rows else lookup
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthcast.frames import small_table
 from growthcast.functions.sql import array, double, percentage, quoted, text
 from growthcast.operators.columns import cell_name, to_cells
 from growthcast.operators.sanitizers import Bounds, OutlierFilter, ZScoreSanitizer
-from growthcast.sources.tables import small_table
 
 WARNING_Z = 2.0
 EXTREME_Z = 3.0
@@ -78,7 +78,7 @@ def with_zscore(
     """
     abs_z = "double(NULL)"
     if moments := ZScoreSanitizer(columns=[column]).moments(frame):
-        mean, deviation = map(double, moments[column])
+        mean, deviation = double(moments[column].mean), double(moments[column].deviation)
         abs_z = f"abs(try_divide({quoted(column)} - {mean}, {deviation}))"
     severity = f"""CASE
         WHEN abs_z > {double(extreme)} THEN 'extreme'

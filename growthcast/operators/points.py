@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthcast.functions.sql import quoted
+from growthcast.functions.sql import over, quoted
 from growthcast.functions.times import epoch_seconds
 from growthcast.grid import WEEK_SEC
 from growthcast.operators.columns import require_columns, usable_values
@@ -24,11 +24,6 @@ def block_of(seconds: str) -> str:
     return f"coalesce(floor({seconds} / {BLOCK_SEC}), 0)"
 
 
-def over(partition: Sequence[str], order: str, frame: str = "") -> str:
-    """A SQL window clause."""
-    return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {order} {frame})"
-
-
 def to_readings(
     table: DataFrame, key: str, time_col: str, counters: Sequence[str] = ("views",)
 ) -> DataFrame:

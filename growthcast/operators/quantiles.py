@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from growthcast.frames import small_table
 from growthcast.functions.sql import any_of, double
 from growthcast.operators.columns import to_cells
-from growthcast.sources.tables import small_table
 
 _BUCKETS = 2**16
 # Buckets about 1% wide on a logarithmic scale need no knowledge of a column's range.

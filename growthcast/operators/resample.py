@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.interpolation import SPLINE_METHODS, Segment, method_name
-from growthcast.functions.sql import quoted
+from growthcast.functions.sql import over, quoted
 from growthcast.grid import DAY_SEC, DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns, to_cells
 from growthcast.operators.joins import join_lookup
-from growthcast.operators.points import block_of, link_neighbours, over, to_points
+from growthcast.operators.points import block_of, link_neighbours, to_points
 from growthcast.operators.splines import spline_segments
 
 _DAWN_OF_TIME = -(2**62)

@@ -8,17 +8,18 @@ Nothing carries over from one fit to the next.
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from growthcast.frames import small_table, union_all
 from growthcast.functions.sql import all_of, any_of, double, percentage, quoted
 from growthcast.operators.columns import numeric_columns, require_columns, to_cells
 from growthcast.operators.joins import join_lookup
 from growthcast.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
-from growthcast.sources.tables import small_table
+from growthcast.reporting import report
 from growthcast.stages import Stage, param
 
 Bounds = dict[str, tuple[float, float]]
@@ -223,10 +224,16 @@ class Cleaning:
         """The rows that survive every step."""
         return self.stages[-1]
 
+    def log(self) -> "Cleaning":
+        """Log the report."""
+        report("Cleaning", self.report)
+        return self
+
+    @cached_property
     def report(self) -> DataFrame:
         """What went into and came out of each step, and as step 0, the whole chain."""
         tagged = (stage.selectExpr(f"{i} AS stage") for i, stage in enumerate(self.stages))
-        sizes = dict(reduce(DataFrame.union, tagged).groupBy("stage").count().collect())
+        sizes = dict(union_all(tagged).groupBy("stage").count().collect())
         counts = [sizes.get(i, 0) for i in range(len(self.stages))]
         rows = [(0, "chain", None, counts[0], counts[-1])]
         for step_no, sanitizer in enumerate(self.sanitizers, start=1):

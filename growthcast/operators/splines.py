@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthcast.functions.sql import quoted
-from growthcast.operators.points import over
+from growthcast.functions.sql import over, quoted
 from growthcast.workspace import materialize
 
 _BEFORE = "double(ts - prev_ts)"

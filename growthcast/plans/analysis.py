@@ -88,6 +88,6 @@ def compare_sanitizers(matrix: DataFrame, root: str, grid: Grid = DEFAULT_GRID)
         if name == "iqr":
             publish_csv(cleaning.rows, root)
         counts = ("total_rows", "removed_rows", "remaining_rows", "removed_percentage")
-        return cleaning.report().where("step_no = 0").selectExpr(f"{text(name)} AS method", *counts)
+        return cleaning.report.where("step_no = 0").selectExpr(f"{text(name)} AS method", *counts)
 
     return reduce(DataFrame.union, map_concurrently(matrix.sparkSession, try_preset, SANITIZER_PRESETS))

@@ -6,16 +6,17 @@ from dataclasses import dataclass, field
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
+from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
 from growthcast.models.presets import DEFAULT_MODEL, model_preset
 from growthcast.operators.columns import with_columns
 from growthcast.operators.enrichers import regression_enrichers
+from growthcast.operators.matrix import rows_from_readings
 from growthcast.operators.sanitizers import sanitize, sanitizer_preset
 from growthcast.operators.split import TEST_SHARE
 from growthcast.plans.datasets import Dataset, check_documents, set_aside, training_set_from_files
 from growthcast.plans.training import Training, prepare_examples, train
-from growthcast.reporting import report
 from growthcast.sources.outputs import load_matrix
 
 
@@ -49,6 +50,11 @@ class ForecastRun:
     forecasts: DataFrame
     unscored: DataFrame
 
+    def forecasts_by_side(self) -> DataFrame:
+        """`forecasts` with split_name train, test or unused, if the matrix was of the same files."""
+        sides = self.training.split.rows.select("file_name", "split_name")
+        return self.forecasts.join(sides, "file_name", "left").fillna({"split_name": "unused"})
+
 
 def score_checked(checked: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Add `predicted` to checked rows. A usable row that lacks a feature becomes `incomplete`."""
@@ -69,6 +75,18 @@ def forecast_files(
     return set_aside(score_checked(checked, forecaster), "file_name", output)
 
 
+def forecast_readings(
+    readings: DataFrame, forecaster: Forecaster, key: str = "video_id", grid: Grid = DEFAULT_GRID
+) -> DataFrame:
+    """The key, status and predicted for each series in a long table of readings.
+
+    status is `rejected` for an unusable series, `incomplete` for a short one, and else `scored`.
+    """
+    scored = score_checked(rows_from_readings(readings, key, grid, training=False), forecaster)
+    status = "decode(reason, NULL, 'scored', 'incomplete', 'incomplete', 'rejected') AS status"
+    return scored.selectExpr(quoted(key), status, "predicted")
+
+
 def train_and_forecast(
     matrix: DataFrame | str, documents: DataFrame, output: str, recipe: Recipe | None = None
 ) -> ForecastRun:
@@ -81,18 +99,17 @@ def train_and_forecast(
     if isinstance(matrix, str):
         matrix = load_matrix(documents.sparkSession, matrix, recipe.grid)
 
-    cleaning = sanitize(matrix, recipe.sanitizers)
-    cleaning_report = report("Cleaning", cleaning.report())
+    cleaning = sanitize(matrix, recipe.sanitizers).log()
     examples = prepare_examples(
         cleaning.rows, recipe.enrichers, target=recipe.grid.target_column, key=matrix.columns[0]
     )
     training = train(examples, recipe.regressor, examples.split(recipe.test_share))
-    metrics = training.report()
+    metrics = training.evaluate().metrics
 
     scored = forecast_files(
         documents, training.forecaster, f"{output}/scoring", recipe.grid, recipe.free_form_times
     )
-    return ForecastRun(training, cleaning_report, metrics, scored.matrix, scored.quarantine)
+    return ForecastRun(training, cleaning.report, metrics, scored.matrix, scored.quarantine)
 
 
 def rebuild_and_forecast(

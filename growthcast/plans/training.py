@@ -67,6 +67,14 @@ def prepare_examples(
     return Examples(complete, tuple(enrichers), tuple(features), target, key, time_col)
 
 
+@dataclass(frozen=True)
+class Evaluation:
+    """A model's forecast for each row of both sides, and its error metrics on each side."""
+
+    forecasts: DataFrame
+    metrics: DataFrame
+
+
 @dataclass(frozen=True)
 class Training:
     """A fitted forecaster and the split that it was trained on."""
@@ -81,10 +89,17 @@ class Training:
         rows = self.forecaster.model.transform(self.split.rows)
         return with_columns(rows, {"actual": f"double({quoted(self.examples.target)})"})
 
-    def report(self) -> DataFrame:
-        """Log the features and each side's row count and error metrics, and return the latter."""
+    def evaluate(self) -> Evaluation:
+        """Forecast both sides once, and log the features, row counts and error metrics.
+
+        The forecasts have the key, split_name, actual, any members' forecasts, and predicted.
+        """
+        scored = self.scored
+        outputs = [column for column in scored.columns if column.endswith("predicted")]
+        forecasts = materialize(scored.select(self.examples.key, "split_name", "actual", *outputs))
         report_values("Training", target=self.examples.target, features=self.examples.features)
-        return report("Forecast errors", error_metrics(self.scored, ["split_name"]))
+        metrics = report("Forecast errors", error_metrics(forecasts, ["split_name"]))
+        return Evaluation(forecasts, metrics)
 
     def breakdown(self) -> DataFrame:
         """Each feature value of each test row, beside the row's forecast and its error."""

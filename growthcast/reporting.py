@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from growthcast.sources.tables import small_table
+from growthcast.frames import small_table
 
 logger = logging.getLogger("growthcast")
 

@@ -1,24 +1,23 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes."""
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def qualify(spark: SparkSession, path: str) -> str:
+def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute location, with its scheme, that Spark would read `path` from."""
     filesystem, hadoop_path = _locate(spark, path)
-    return filesystem.makeQualified(hadoop_path).toString()
+    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The URIs of the folders that a glob pattern matches."""
-    filesystem, hadoop_path = _locate(spark, pattern)
-    matches = filesystem.globStatus(hadoop_path) or []
-    return [match.getPath().toUri().toASCIIString() for match in matches if match.isDirectory()]
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for the result of `to_uri`, for use inside Python tasks."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -29,11 +28,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(hadoop_path)]
 
 
-def create_file(spark: SparkSession, path: str, content: str = "") -> None:
-    """Write a small new text file. Fails if it exists."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Fails if it exists."""
     filesystem, hadoop_path = _locate(spark, path)
-    stream = filesystem.create(hadoop_path, False)
-    try:
-        stream.write(content.encode())
-    finally:
-        stream.close()
+    filesystem.create(hadoop_path, False).close()

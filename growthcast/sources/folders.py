@@ -1,54 +1,68 @@
-"""Read folders of small text files as rows of file_name and body.
+"""Read or watch folders of small text files, as rows of file_name and body.
 
 Spark's own file sources silently skip names that start with an underscore, which a video's code
-may well do. So tasks list and read the files through Arrow's file systems instead: local or
-mounted folders, HDFS, S3, GCS and Azure.
+may well do, and they hold the whole listing in one process. Here tasks list and read the files
+through Arrow's file systems instead: local or mounted folders, HDFS, S3, GCS and Azure.
+
+A pattern looks like `raw/*.json` or `raw/2024-*/*.json`. file_name is the part of the path from
+the first wildcard level on, so it is unique. Matching folders are listed in parallel: spread a
+very large collection over many of them. body is null unless the file is UTF-8.
 """
 
+import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from growthcast.sources.filesystem import matching_folders, qualify
-from growthcast.sources.tables import FILES_SCHEMA, small_table
+from growthcast.sources.filesystem import open_in_task, to_uri
+from growthcast.sources.tables import FILES_SCHEMA
+
+Batches = Iterator[pa.RecordBatch]
 
+_WILDCARD = re.compile(r"[*?[]")
 _BATCH_BYTES = 16 * 2**20
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _split_pattern(spark: SparkSession, pattern: str) -> tuple[str, list[str]]:
+    """The URI of the fixed folder that a pattern starts with, and its remaining levels."""
+    levels = pattern.split("/")
+    wild = [depth for depth, level in enumerate(levels) if _WILDCARD.search(level)]
+    fixed = min(wild, default=len(levels) - 1)
+    return to_uri(spark, "/".join([*levels[:fixed], "."])), levels[fixed:]
 
 
-def _matches(name: str, pattern: str) -> bool:
-    """Match as a shell does: hidden files only if the pattern asks for them."""
-    return fnmatchcase(name, pattern) and (pattern.startswith(".") or not name.startswith("."))
+def _matches(name: str, level: str) -> bool:
+    """Match as a shell does: hidden names only if the pattern asks for them."""
+    return fnmatchcase(name, level) and (level.startswith(".") or not name.startswith("."))
 
 
-def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """folder and file_name of each file that a pattern like `raw/2024-*/*.json` matches.
+def _list_level(root: str, level: str, is_final: bool, folders: Batches) -> Batches:
+    filesystem, base = open_in_task(root)
+    kind, ending = (FileType.File, "") if is_final else (FileType.Directory, "/")
+    for batch in folders:
+        for folder in batch["file_name"].to_pylist():
+            names = [
+                f"{folder}{entry.base_name}{ending}"
+                for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}"))
+                if entry.type == kind and _matches(entry.base_name, level)
+            ]
+            if names:
+                yield pa.record_batch({"file_name": names})
 
-    The folders are listed in parallel, so spread a very large collection over many of them.
-    """
-    folder_pattern, _, name_pattern = qualify(spark, pattern).rpartition("/")
-    folders = matching_folders(spark, folder_pattern)
-    if not folders:
-        raise FileNotFoundError(f"No folder matches {folder_pattern}")
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                filesystem, path = _open_folder(folder)
-                entries = filesystem.get_file_info(FileSelector(path))
-                names = [e.base_name for e in entries if e.is_file and _matches(e.base_name, name_pattern)]
-                if names:
-                    yield pa.record_batch({"folder": [folder] * len(names), "file_name": names})
-
-    return small_table(spark, zip(folders), "folder STRING").mapInArrow(
-        list_folders, "folder STRING, file_name STRING"
-    )
+def _list_files(triggers: DataFrame, root: str, levels: list[str]) -> DataFrame:
+    """For each row of `triggers`, the file_name of every match, spread evenly over the cluster."""
+    names = triggers.selectExpr("'' AS file_name")
+    tasks = int(triggers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for depth, level in enumerate(levels, start=1):
+        lister = partial(_list_level, root, level, depth == len(levels))
+        # A fixed number of tasks, since the size of the names says nothing about the work.
+        names = names.mapInArrow(lister, "file_name STRING").repartition(tasks, "file_name")
+    return names
 
 
 def _decode(content: bytes) -> str | None:
@@ -58,38 +72,42 @@ def _decode(content: bytes) -> str | None:
         return None
 
 
-def _read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def to_batch(names: list[str], bodies: list[str | None]) -> pa.RecordBatch:
-        return pa.record_batch({"file_name": names, "body": pa.array(bodies, pa.string())})
+def _read_bodies(root: str, batches: Batches) -> Batches:
+    def to_batch(bodies: dict[str, str | None]) -> pa.RecordBatch:
+        return pa.record_batch(
+            {"file_name": list(bodies), "body": pa.array(bodies.values(), pa.string())}
+        )
 
-    opened: dict[str, tuple[FileSystem, str]] = {}
-    names, bodies, size = [], [], 0
+    filesystem, base = open_in_task(root)
+    bodies, size = {}, 0
     for batch in batches:
-        for folder, name in zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()):
-            if folder not in opened:
-                opened[folder] = _open_folder(folder)
-            filesystem, path = opened[folder]
-            with filesystem.open_input_stream(f"{path}/{name}", compression=None) as stream:
+        for name in batch["file_name"].to_pylist():
+            with filesystem.open_input_stream(f"{base}/{name}", compression=None) as stream:
                 content = stream.read()
-            names.append(name)
-            bodies.append(_decode(content))
+            bodies[name] = _decode(content)
             size += len(content)
             if size >= _BATCH_BYTES:
-                yield to_batch(names, bodies)
-                names, bodies, size = [], [], 0
-    if names:
-        yield to_batch(names, bodies)
-
-
-def read_files(files: DataFrame) -> DataFrame:
-    """file_name and body for the rows of `list_files`. body is null unless it is UTF-8."""
-    spark = files.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    return files.repartition(tasks, "folder", "file_name").mapInArrow(_read_bodies, FILES_SCHEMA)
+                yield to_batch(bodies)
+                bodies, size = {}, 0
+    if bodies:
+        yield to_batch(bodies)
 
 
 def read_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """file_name and body of each file that matches, names with a leading underscore included."""
-    return read_files(list_files(spark, pattern))
+    root, levels = _split_pattern(spark, pattern)
+    names = _list_files(spark.range(1, numPartitions=1), root, levels)
+    return names.mapInArrow(partial(_read_bodies, root), FILES_SCHEMA)
+
+
+def watch_folder(spark: SparkSession, pattern: str) -> DataFrame:
+    """`read_folder` as a stream that gives each file once, however old its modification time is.
+
+    Every micro-batch lists the pattern anew, and Spark's state store remembers the names already
+    read. As with Spark's own file streams, a file must appear whole: write it elsewhere, or under
+    a hidden name, and then move it.
+    """
+    root, levels = _split_pattern(spark, pattern)
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    new_names = _list_files(ticks, root, levels).dropDuplicates(["file_name"])
+    return new_names.mapInArrow(partial(_read_bodies, root), FILES_SCHEMA)

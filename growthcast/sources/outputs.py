@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID, Grid
-from growthcast.sources.filesystem import create_file, list_names
+from growthcast.sources.filesystem import create_marker, list_names
 from growthcast.sources.matrix_csv import (
     matrix_schema,
     read_csv,
@@ -64,7 +64,7 @@ class Output:
             raise ValueError(f"A label takes only letters, digits and _.+- but got {label!r}")
         path = f"{self.root}/data/{name}"
         write(path)
-        create_file(self.spark, f"{self.root}/commits/{name}")
+        create_marker(self.spark, f"{self.root}/commits/{name}")
         return path
 
 

@@ -1,11 +1,8 @@
 """The tables of a data folder, each stored as `<name>.parquet`."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import project
@@ -21,29 +18,51 @@ FORECAST_LOG_SCHEMA = (
     "forecast_id BIGINT, video_id BIGINT, model_name STRING, split_name STRING, "
     "scored_at TIMESTAMP, actual DOUBLE, predicted DOUBLE"
 )
+# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
+_MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """A stream of the table's files: those that are there, then each one that is added."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def snapshot_readings(snapshots: DataFrame, counters: Sequence[str] = ("views",)) -> DataFrame:
+    """A batch or stream of snapshots as readings: video_id, ts in epoch seconds, the counters."""
+    return to_readings(snapshots, "video_id", "observed_at", counters)
+
+
 def read_readings(
     spark: SparkSession, data_dir: str, counters: Sequence[str] = ("views",)
 ) -> DataFrame:
-    """view_snapshots as readings: video_id, ts in epoch seconds, and the counters."""
-    snapshots = read_table(spark, data_dir, "view_snapshots")
-    return to_readings(snapshots, "video_id", "observed_at", counters)
+    """view_snapshots as readings."""
+    return snapshot_readings(read_table(spark, data_dir, "view_snapshots"), counters)
+
+
+def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_readings(_stream_table(spark, data_dir, "view_snapshots", SNAPSHOTS_SCHEMA))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """series_files, the raw JSON files packed into a table: file_name and body."""
+    return read_table(spark, data_dir, "series_files").select("file_name", "body")
+
+
+def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_table(spark, data_dir, "series_files", FILES_SCHEMA)
+
+
+def stream_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_table(spark, data_dir, "forecast_log", FORECAST_LOG_SCHEMA)
 
 
 def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """view_matrix with its columns in offset order, and nulls for NaN and infinite cells."""
     matrix = read_table(spark, data_dir, "view_matrix")
     return project(matrix, ["video_id", "ts", *DEFAULT_GRID.value_columns])
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few computed values, such as bounds or weights, that needs no job to read."""
-    spark_schema = StructType.fromDDL(schema)
-    records = [dict(zip(spark_schema.names, row)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(spark_schema))
-    return spark.createDataFrame(table, spark_schema)
