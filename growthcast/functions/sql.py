@@ -24,14 +24,29 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def once(value: str) -> str:
+    """A selected value that is computed where it stands, and only there.
+
+    Catalyst pushes a filter below the projections that it reads by copying their expressions into
+    it. That repeats costly work, and for a value made of dozens of computed columns the planning
+    itself takes exponential time. No filter is pushed across a generator, here one of one row.
+    """
+    return f"explode(array({value}))"
+
+
 def over(partition: Sequence[str], order: str, frame: str = "") -> str:
     """A window clause."""
     return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {order} {frame})"
 
 
+def is_finite(value: str) -> str:
+    """False for NaN and the infinities, since Spark orders NaN above infinity."""
+    return f"abs({value}) < double('inf')"
+
+
 def finite(value: str) -> str:
-    """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    """Null in place of NaN and the infinities."""
+    return f"IF({is_finite(value)}, {value}, NULL)"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

@@ -1,7 +1,14 @@
 """Epoch seconds from text and from Spark's time types, and their UTC calendar parts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from growthcast.functions.sql import finite, quoted
 from growthcast.grid import DAY_SEC, HOUR_SEC
@@ -46,9 +53,10 @@ def epoch_seconds(frame: DataFrame, column: str) -> str:
             return f"(unix_date({value}) * {DAY_SEC}L)"
         case StringType():
             return parse_epoch(value)
-        case NumericType() as number:
-            is_floating = number.typeName() in ("float", "double")
-            return f"try_cast(floor({finite(value) if is_floating else value}) AS BIGINT)"
+        case IntegralType():
+            return f"bigint({value})"
+        case NumericType():
+            return f"try_cast(floor({finite(value)}) AS BIGINT)"
         case other:
             raise TypeError(f"Column {column!r} of type {other.simpleString()} is not a time")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from growthcast.functions.sql import quoted
+from growthcast.functions.sql import once, quoted
 from growthcast.operators.columns import is_complete, with_columns
 from growthcast.sources.outputs import Output
 from growthcast.stages import Stage, param
@@ -22,7 +22,8 @@ class FeatureCheck(Transformer, Stage):
         super().__init__(features=list(features))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_columns(dataset, {_HAS_FEATURES: is_complete(dataset, self.get("features"))})
+        has_features = once(is_complete(dataset, self.get("features")))
+        return with_columns(dataset, {_HAS_FEATURES: has_features})
 
 
 class Forecaster:

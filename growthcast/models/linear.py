@@ -15,7 +15,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.frames import small_table
-from growthcast.functions.sql import double, quoted, sum_of
+from growthcast.functions.sql import double, once, quoted, sum_of
 from growthcast.models.regressor import Regressor
 from growthcast.operators.blocks import as_doubles, reduce_blocks
 from growthcast.operators.columns import require_columns, with_columns
@@ -44,7 +44,7 @@ class LinearModel(Model, Stage):
         require_columns(dataset, weights)
         terms = (f"{double(weight)} * {quoted(column)}" for column, weight in weights.items())
         total = sum_of([double(self.get("intercept")), *terms])
-        return with_columns(dataset, {self.get("prediction_col"): total})
+        return with_columns(dataset, {self.get("prediction_col"): once(total)})
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """feature and coefficient for each weight, and for one more feature named `intercept`."""

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from growthcast.functions.sql import quoted
 
 Summary = TypeVar("Summary")
+Batches = Iterable[pa.RecordBatch]
 
 _FAN_IN = 64
+_SCHEMA = "summary BINARY"
 
 
 def as_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,28 +32,34 @@ def reduce_blocks(
     doubles: DataFrame,
     summarise: Callable[[np.ndarray], Summary],
     merge: Callable[[Summary, Summary], Summary],
+    fan_in: int = _FAN_IN,
 ) -> Summary | None:
     """Summarise each Arrow batch and merge the summaries; None if there are no rows.
 
     A summary is built of tuples, dicts and arrays, and its size must not grow with the rows. Each
     task merges its own batches, and the tasks' results meet in a tree, so that no process
-    receives more than a few dozen of them.
+    receives many more than `fan_in` of them.
     """
 
-    def combine(left: Summary | None, right: Summary | None) -> Summary | None:
-        if left is None or right is None:
-            return right if left is None else left
-        return merge(left, right)
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(summaries: Iterable[Summary]) -> Summary | None:
         total = None
-        for batch in batches:
-            if batch.num_rows:
-                total = combine(total, summarise(to_block(batch.columns)))
-        yield pa.record_batch({"summary": [pickle.dumps(total)]})
-
-    partials = doubles.mapInArrow(fold, "summary BINARY").rdd
-    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), _FAN_IN))
-    return partials.treeAggregate(
-        None, lambda total, row: combine(total, pickle.loads(row.summary)), combine, depth
-    )
+        for summary in summaries:
+            total = summary if total is None else merge(total, summary)
+        return total
+
+    def pack(summary: Summary | None) -> Iterator[pa.RecordBatch]:
+        if summary is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(summary)]})
+
+    def of_rows(batches: Batches) -> Summary | None:
+        return merged(summarise(to_block(batch.columns)) for batch in batches if batch.num_rows)
+
+    def of_partials(batches: Batches) -> Summary | None:
+        return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+
+    parts = doubles.rdd.getNumPartitions()
+    partials = doubles.mapInArrow(lambda batches: pack(of_rows(batches)), _SCHEMA)
+    while parts > fan_in:
+        parts = math.ceil(parts / fan_in)
+        partials = partials.repartition(parts).mapInArrow(lambda b: pack(of_partials(b)), _SCHEMA)
+    return merged(pickle.loads(row.summary) for row in partials.collect())

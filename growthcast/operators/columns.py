@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from growthcast.functions.sql import all_of, array, finite, quoted, text
+from growthcast.functions.sql import all_of, array, finite, is_finite, once, quoted, text
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
@@ -24,9 +24,13 @@ def project(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*(f"{value} AS {quoted(column)}" for value, column in cells))
 
 
+def _floating_columns(frame: DataFrame) -> set[str]:
+    return {f.name for f in frame.schema if isinstance(f.dataType, (FloatType, DoubleType))}
+
+
 def usable_values(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     """For each column, SQL for its value with null in place of NaN and the infinities."""
-    floating = {f.name for f in frame.schema if isinstance(f.dataType, (FloatType, DoubleType))}
+    floating = _floating_columns(frame)
     return [finite(quoted(column)) if column in floating else quoted(column) for column in columns]
 
 
@@ -53,15 +57,24 @@ def counter_columns(frame: DataFrame, counter: str = "views") -> dict[int, str]:
     return dict(sorted((int(match[1]), match[0]) for match in matches))
 
 
+def keep_rows(frame: DataFrame, condition: str) -> DataFrame:
+    """`DataFrame.where` for a condition on many computed columns, which it doesn't recompute."""
+    return frame.selectExpr("*", f"{once(condition)} AS is_kept").where("is_kept").drop("is_kept")
+
+
 def is_complete(frame: DataFrame, columns: Sequence[str]) -> str:
-    """SQL for whether a row has a finite, non-null value in each of these columns."""
+    """SQL that is true only for a row with a finite, non-null value in each of these columns."""
     require_columns(frame, columns)
-    return all_of(f"{value} IS NOT NULL" for value in usable_values(frame, columns))
+    floating = _floating_columns(frame)
+    return all_of(
+        is_finite(quoted(column)) if column in floating else f"{quoted(column)} IS NOT NULL"
+        for column in columns
+    )
 
 
 def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a finite, non-null value in each of these columns."""
-    return frame.where(is_complete(frame, columns))
+    return keep_rows(frame, is_complete(frame, columns))
 
 
 def to_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

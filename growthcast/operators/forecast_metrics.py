@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.sql import array, double, percentage, quoted, ratio_or_zero, sum_of, text
-from growthcast.operators.columns import drop_incomplete
+from growthcast.operators.columns import is_complete
 from growthcast.operators.joins import join_lookup
 
 TOLERANCES = (1_000_000, 5_000_000, 10_000_000)
@@ -21,7 +21,7 @@ _MEAN_SQUARED_ERROR = f"avg({_ERROR} * {_ERROR})"
 
 
 def _usable(forecasts: DataFrame) -> DataFrame:
-    return drop_incomplete(forecasts, ["actual", "predicted"])
+    return forecasts.where(is_complete(forecasts, ["actual", "predicted"]))
 
 
 def _within(tolerance: float) -> str:
@@ -169,11 +169,11 @@ def blend_latest(log: DataFrame, weights: Mapping[str, float], key: str = "video
         for model in weights
     )
     members = (
-        drop_incomplete(log, ["predicted"])
+        log.where(is_complete(log, ["predicted"]))
         .where(F.col("model_name").isin(*weights))
         .groupBy(key)
         .agg(*latest)
     )
     total = sum_of(f"{double(weight)} * {quoted(model)}" for model, weight in weights.items())
     blend = ratio_or_zero(total, double(sum(weights.values())))
-    return drop_incomplete(members, list(weights)).selectExpr("*", f"{blend} AS predicted")
+    return members.dropna().selectExpr("*", f"{blend} AS predicted")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from growthcast.functions.sql import array, double, finite, over, quoted, ratio_or_zero
 from growthcast.grid import DEFAULT_GRID
-from growthcast.operators.columns import drop_incomplete, require_columns, with_columns
+from growthcast.operators.columns import is_complete, require_columns, with_columns
 from growthcast.workspace import materialize
 
 HIT_VIEWS = 70_000_000
@@ -57,7 +57,7 @@ def balance_by_side(rows: DataFrame) -> DataFrame:
 
 
 def _usable(scores: DataFrame) -> DataFrame:
-    return drop_incomplete(scores, ["is_hit", "probability"])
+    return scores.where(is_complete(scores, ["is_hit", "probability"]))
 
 
 def confusion_counts(

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from growthcast.frames import small_table, union_all
-from growthcast.functions.sql import all_of, any_of, double, percentage, quoted
-from growthcast.operators.columns import numeric_columns, require_columns, to_cells
+from growthcast.functions.sql import any_of, double, percentage, quoted
+from growthcast.operators.columns import keep_rows, numeric_columns, require_columns, to_cells
 from growthcast.operators.joins import join_lookup
 from growthcast.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from growthcast.reporting import report
@@ -54,7 +54,7 @@ class OutlierFilter(Model, Stage):
 
     def flagged_keys(self, frame: DataFrame, key: str) -> DataFrame:
         """The distinct values of `key` among outlying rows."""
-        return frame.where(self.row_is_outlier()).select(key).distinct()
+        return keep_rows(frame, self.row_is_outlier()).select(key).distinct()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.get("bounds"))
@@ -62,7 +62,7 @@ class OutlierFilter(Model, Stage):
         if key is not None:
             kept = join_lookup(dataset, self.flagged_keys(dataset, key), [key], "left_anti")
             return kept.selectExpr(*map(quoted, dataset.columns))
-        return dataset.where(all_of(f"NOT {self.cell_is_outlier(c)}" for c in self.get("bounds")))
+        return keep_rows(dataset, f"NOT {self.row_is_outlier()}")
 
 
 class Sanitizer(Estimator, Stage):

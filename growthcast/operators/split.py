@@ -5,7 +5,7 @@ selection, and each row's side is then one comparison with it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -43,14 +43,14 @@ def _at_or_before(time: Column, key: Column, pivot: Row) -> Column:
     return (time < pivot.time) | ((time == pivot.time) & (key <= pivot.key))
 
 
-def _pivots_around(keys: DataFrame, rank: int, count: int, sample_rows: int, seed: int) -> list[Row]:
+def _pivots_around(keys: DataFrame, rank: int, count: int, size: int, seed: int) -> list[Row]:
     """Two sampled keys that very probably enclose the wanted rank; none if the sample is empty."""
-    sample = keys.sample(sample_rows / count, seed).orderBy("time", "key")
-    pivots = sample.limit(2 * sample_rows).collect()
-    if not pivots:
+    sample = keys.sample(size / count, seed).orderBy("time", "key").limit(2 * size).toArrow()
+    if not len(sample):
         return []
-    centre, margin = rank / count * len(pivots), 2 * math.sqrt(len(pivots))
-    return [pivots[min(max(int(centre + side * margin), 0), len(pivots) - 1)] for side in (-1, 1)]
+    centre, margin = rank / count * len(sample), 2 * math.sqrt(len(sample))
+    places = [min(max(int(centre + side * margin), 0), len(sample) - 1) for side in (-1, 1)]
+    return [Row(**pivot) for pivot in sample.take(places).to_pylist()]
 
 
 def key_at_rank(keys: DataFrame, rank: int, count: int, sort_rows: int = _SORT_ROWS) -> Row:
@@ -89,18 +89,17 @@ def _check_share(test_share: float) -> None:
         raise ValueError(f"The test share must lie strictly between 0 and 1, not {test_share}")
 
 
-def _timed(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    require_columns(frame, order)
-    return frame.where(f"{epoch_seconds(frame, order[0])} IS NOT NULL")
-
-
-def _cut(frame: DataFrame, order: Sequence[str], train_rows: int, count: int) -> Split:
-    time, key = F.expr(epoch_seconds(frame, order[0])), F.expr(quoted(order[1]))
+def _split(frame: DataFrame, key_col: str, time_col: str, train_size: Callable[[int], int]) -> Split:
+    require_columns(frame, [time_col, key_col])
+    time, key = F.expr(epoch_seconds(frame, time_col)), F.expr(quoted(key_col))
+    timed = frame.where(time.isNotNull())
+    keys = materialize(timed.select(time.alias("time"), key.alias("key")))
+    count = keys.count()
+    train_rows = train_size(count)
     is_train = F.lit(False)
     if train_rows > 0:
-        keys = frame.select(time.alias("time"), key.alias("key"))
         is_train = _at_or_before(time, key, key_at_rank(keys, train_rows - 1, count))
-    rows = frame.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
+    rows = timed.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
     return Split(rows, train_rows, count - train_rows)
 
 
@@ -109,15 +108,15 @@ def split_by_time(
 ) -> Split:
     """The first floor(n * (1 - test_share)) rows in (time, key) order train; the rest test.
 
-    `key` must not be null. Rows without a readable time are dropped. Fails if a side is empty.
+    `key` must be unique and not null. Rows without a readable time are dropped. Fails if a side
+    is empty.
     """
     _check_share(test_share)
-    frame = _timed(frame, [time_col, key])
-    count = frame.count()
-    train_rows = math.floor(count * (1 - test_share))
-    if not 0 < train_rows < count:
-        raise ValueError(f"{count} usable rows are too few for both a train and a test side")
-    return _cut(frame, [time_col, key], train_rows, count)
+    split = _split(frame, key, time_col, lambda n: math.floor(n * (1 - test_share)))
+    if not split.train_rows or not split.test_rows:
+        usable = split.train_rows + split.test_rows
+        raise ValueError(f"{usable} usable rows are too few for both a train and a test side")
+    return split
 
 
 def hold_out_latest(
@@ -125,6 +124,4 @@ def hold_out_latest(
 ) -> Split:
     """Like `split_by_time`, but the last ceil(n * test_share) rows test and a side may be empty."""
     _check_share(test_share)
-    frame = _timed(frame, [time_col, key])
-    count = frame.count()
-    return _cut(frame, [time_col, key], count - math.ceil(count * test_share), count)
+    return _split(frame, key, time_col, lambda n: n - math.ceil(n * test_share))

@@ -61,9 +61,7 @@ def prepare_examples(
         raise ValueError("Training needs at least one feature, and the target can't be one")
     columns = dict.fromkeys([key, time_col, *features, target])
     require_columns(enriched, columns)
-    # Splitting, fitting and scoring each read these rows, so they are enriched only once.
-    rows = materialize(enriched.selectExpr(*map(quoted, columns)))
-    complete = drop_incomplete(rows, [*features, target])
+    complete = drop_incomplete(enriched.selectExpr(*map(quoted, columns)), [*features, target])
     return Examples(complete, tuple(enrichers), tuple(features), target, key, time_col)
 
 

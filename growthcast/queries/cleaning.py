@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.concurrency import map_concurrently
+from growthcast.functions.sql import once
 from growthcast.grid import DEFAULT_GRID
-from growthcast.operators.columns import drop_incomplete
+from growthcast.operators.columns import drop_incomplete, keep_rows
 from growthcast.operators.outliers import peel_outliers, with_zscore
 from growthcast.operators.sanitizers import (
     Cleaning,
@@ -46,7 +47,7 @@ def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row is an outlier by quartiles estimated in a single scan."""
     matrix = read_matrix(spark, data_dir)
     outliers = IqrSanitizer(relative_error=QUARTILE_ERROR).fit(matrix)
-    return matrix.selectExpr("video_id", f"{outliers.row_is_outlier()} AS is_outlier")
+    return matrix.selectExpr("video_id", f"{once(outliers.row_is_outlier())} AS is_outlier")
 
 
 def zscore_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def outlier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda rule: rule.fit(matrix).row_is_outlier(), [IqrSanitizer(), ZScoreSanitizer()]
     )
     flags = matrix.selectExpr("video_id", "ts", f"{by_iqr} AS by_iqr", f"{by_zscore} AS by_zscore")
-    return flags.where("by_iqr OR by_zscore")
+    return keep_rows(flags, "by_iqr OR by_zscore")
 
 
 def train_only_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def train_only_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.rows.selectExpr(
         "video_id",
         "split_name",
-        f"{outliers.row_is_outlier(DEFAULT_GRID.step_columns)} AS feature_outlier",
+        f"{once(outliers.row_is_outlier(DEFAULT_GRID.step_columns))} AS feature_outlier",
         f"{outliers.cell_is_outlier(_TARGET)} AS target_outlier",
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from growthcast.functions.sql import array, finite, quoted, text
+from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import project, require_columns
 from growthcast.operators.joins import join_lookup
@@ -34,7 +34,7 @@ _COLUMN_TYPES = {
 
 _TIME_HEADER = "timestamp"
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_LINES = r"array_remove(split(body, r'\r?\n'), '')"
+_LINES = r"array_remove(split(coalesce(body, ''), r'\r?\n'), '')"
 
 
 def write_csv(matrix: DataFrame, path: str) -> None:
@@ -63,6 +63,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return project(reader.csv(path, schema), schema.names)
 
 
+def _fields(line: str) -> str:
+    return f"split({line}, {text(SEPARATOR)})"
+
+
 def _header_names(offset: int, grid: Grid) -> str:
     """SQL for the names under which exports have stored the counter at an age."""
     prefixes = (f"CN.{grid.counter.upper()}", grid.counter, f"{grid.counter}_")
@@ -91,8 +95,7 @@ def _typed_rows(lines: DataFrame, grid: Grid) -> DataFrame:
         for i, column in enumerate(grid.value_columns, start=1)
     )
     return (
-        # A generator, so that the line is split once and not once per column.
-        lines.selectExpr("*", f"explode(array(split(line, '{SEPARATOR}'))) AS fields")
+        lines.selectExpr("*", f"{once(_fields('line'))} AS fields")
         .selectExpr("file_name", "row_id", f"{picked} AS texts")
         .selectExpr("*", "try_cast(texts AS ARRAY<DOUBLE>) AS numbers")
         .selectExpr("file_name", "row_id", f"{seconds} AS ts", *values)
@@ -102,11 +105,11 @@ def _typed_rows(lines: DataFrame, grid: Grid) -> DataFrame:
 def _header_and_lines(files: DataFrame) -> DataFrame:
     require_columns(files, ["file_name", "body"])
     return files.selectExpr(
-        "file_name", f"explode(array(coalesce({_LINES}, array()))) AS lines"
+        "file_name", f"{once(_LINES)} AS lines"
     ).selectExpr(
         "file_name",
         f"""inline(array(struct(
-            split(coalesce(get(lines, 0), ''), '{SEPARATOR}') AS header,
+            {_fields("coalesce(get(lines, 0), '')")} AS header,
             slice(lines, 2, size(lines)) AS data)))""",
     )
 
@@ -145,7 +148,7 @@ def read_exports(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> D
     headers = (
         lines.groupBy("path")
         .agg(F.expr("min(struct(split_start, line_no, line)) AS first"))
-        .selectExpr("*", f"explode(array(split(first.line, '{SEPARATOR}'))) AS header")
+        .selectExpr("*", f"{once(_fields('first.line'))} AS header")
         .selectExpr(
             "path",
             "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
@@ -161,7 +164,7 @@ def read_exports(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> D
 def check_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Per file: which columns it has, whether the target is last, and how many lines are ragged."""
     target_names = _header_names(grid.target_sec, grid)
-    is_ragged = f"size(split(line, '{SEPARATOR}')) != size(header)"
+    is_ragged = f"size({_fields('line')}) != size(header)"
     return (
         _header_and_lines(files)
         .selectExpr("*", f"{_positions('header', grid)} AS positions")

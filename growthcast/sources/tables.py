@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import project
 from growthcast.operators.points import to_readings
+from growthcast.session import tuned
 
 # Declared schemas of the tables that can also arrive as streams.
 SNAPSHOTS_SCHEMA = (
@@ -23,12 +24,12 @@ _MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """A stream of the table's files: those that are there, then each one that is added."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    reader = tuned(spark).readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
