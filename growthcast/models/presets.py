@@ -33,10 +33,17 @@ MODEL_PRESETS: dict[str, Callable[[], Estimator]] = {
     "kernel_regression": SupportVectorRegressor,
     "ensemble": _ensemble,
 }
+# The presets that do the work of well-known single-machine learners.
+_SYNONYMS = {
+    "lightgbm": "boosted_leaf_limited",
+    "xgboost": "boosted_subsampled",
+    "svr": "kernel_regression",
+}
 
 
 def model_preset(name: str) -> Estimator:
     """A new regressor of a preset. Case doesn't matter, and unknown names fail."""
-    if name.lower() not in MODEL_PRESETS:
+    preset = _SYNONYMS.get(name.lower(), name.lower())
+    if preset not in MODEL_PRESETS:
         raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_PRESETS)}")
-    return MODEL_PRESETS[name.lower()]()
+    return MODEL_PRESETS[preset]()

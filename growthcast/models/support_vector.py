@@ -189,8 +189,9 @@ class SupportVectorRegressor(Regressor):
             drawn = _draw_landmarks(doubles, self.get("landmarks"), self.get("seed"))
             landmarks = _standardiser(centre[:-1], scale[:-1])(drawn)
             gram = _similarities(kernel, gamma, landmarks, landmarks, landmarks @ landmarks.T)
-            strengths, directions = np.linalg.eigh(gram)
-            strong = strengths > _EIGENVALUE_FLOOR * np.abs(strengths).max()
+            # Singular values, because the sigmoid kernel also has negative eigenvalues.
+            directions, strengths, _ = np.linalg.svd(gram, hermitian=True)
+            strong = strengths > _EIGENVALUE_FLOOR * strengths.max()
             basis = directions[:, strong] / np.sqrt(strengths[strong])
 
         def prepare(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

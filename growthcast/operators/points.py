@@ -83,7 +83,8 @@ def link_neighbours(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"max(tail_ts) {whole_series} AS last_ts",
     )
 
-    return inner.join(surroundings, [*keys, "block"]).selectExpr(
+    # The points are already partitioned and sorted for a merge join.
+    return inner.join(surroundings.hint("merge"), [*keys, "block"]).selectExpr(
         *key_columns,
         "block",
         "ts",

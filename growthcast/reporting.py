@@ -11,7 +11,9 @@ logger = logging.getLogger("growthcast")
 
 
 def report_values(title: str, **values: object) -> None:
-    logger.info("%s: %s", title, json.dumps(values, default=str))
+    """Log one line. Handlers also find its parts on the record, as `title` and `report`."""
+    line = json.dumps(values, default=str)
+    logger.info("%s: %s", title, line, extra={"title": title, "report": values})
 
 
 def report(title: str, summary: DataFrame) -> DataFrame:

@@ -15,3 +15,11 @@ def tuned(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def job_session(name: str) -> SparkSession:
+    """A tuned session for one job. The master and the resources come from `spark-submit`."""
+    builder = SparkSession.builder.appName(name)
+    # Lets Spark remove the checkpoints of this run as soon as nothing refers to them.
+    builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    return tuned(builder.getOrCreate())

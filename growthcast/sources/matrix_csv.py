@@ -57,10 +57,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A line or header that doesn't fit the schema fails the job.
     """
-    # Only text can hold a line break. Files without any stay splittable.
-    has_text = any(field.dataType.typeName() == "string" for field in schema)
-    reader = spark.read.options(**_OPTIONS, mode="FAILFAST", enforceSchema=False, multiLine=has_text)
-    return project(reader.csv(path, schema), schema.names)
+    # Only a text key can hold a line break. Files without one stay splittable.
+    has_text = StringType() in (field.dataType for field in schema)
+    reader = spark.read.options(**_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    # Spark reads an empty key as null, which a key never is.
+    return project(reader.csv(path, schema, multiLine=has_text).fillna(""), schema.names)
 
 
 def _fields(line: str) -> str:

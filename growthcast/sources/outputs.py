@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID, Grid
+from growthcast.reporting import report_values
 from growthcast.sources.filesystem import create_marker, list_names
 from growthcast.sources.matrix_csv import (
     matrix_schema,
@@ -65,6 +66,7 @@ class Output:
         path = f"{self.root}/data/{name}"
         write(path)
         create_marker(self.spark, f"{self.root}/commits/{name}")
+        report_values("Published", path=path)
         return path
 
 
