@@ -20,3 +20,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Rows that are costly to process, dealt out to all cores if they came in too few parts."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame

@@ -73,7 +73,7 @@ def audit_targets(
     target = f"begin_ts + {grid.target_sec}"
     across = Segment("ts", "value", "next_ts", "next_value")
     return (
-        link_neighbours(to_points(readings, [key], grid.counter), [key])
+        link_neighbours(to_points(readings, key, grid.counter), [key])
         .where(f"prev_ts IS NOT NULL AND ts < {target} AND coalesce(next_ts >= {target}, true)")
         .selectExpr(
             quoted(key),
@@ -90,7 +90,7 @@ def leave_one_out_errors(
     """Per local method, how well each inner point is recovered from its two neighbours alone."""
     around = Segment("prev_ts", "prev_value", "next_ts", "next_value")
     errors = (
-        link_neighbours(to_points(readings, [key], counter), [key])
+        link_neighbours(to_points(readings, key, counter), [key])
         .where("prev_ts IS NOT NULL AND next_ts IS NOT NULL")
         .selectExpr(*(f"abs(value - {around.value_at('ts', m)}) AS {m}" for m in LOCAL_METHODS))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.interpolation import Segment
-from growthcast.functions.sql import array, quoted
+from growthcast.functions.sql import array, once, quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.points import link_neighbours
 from growthcast.operators.resample import sample_ages
@@ -76,7 +76,7 @@ def _evidence(grid: Grid, training: bool) -> Column:
     point per second of the grid, however long the series.
     """
     horizon = f"begin_ts + {grid.target_sec if training else grid.span_sec}"
-    point = f"named_struct('ts', ts, 'value', nanvl(value, NULL))"
+    point = "named_struct('ts', ts, 'value', nanvl(value, NULL))"
     return F.expr(f"""array_compact(concat(
         collect_set(IF(ts IS NULL OR coalesce(prev_ts, ts) <= {horizon}, {point}, NULL)),
         array(IF(bool_or(isnan(value)),
@@ -161,7 +161,9 @@ def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training:
     points = f"""filter(ordered, (p, i) ->
         {_in_scope("p.ts", grid, training)} AND NOT p.ts <=> get(ordered, i + 1).ts)"""
     times = f"transform({array(map(str, offsets))}, age -> begin_ts + age)"
-    ends = "transform(times, t -> least(size(filter(points, p -> p.ts < t)), size(points) - 1))"
+    # Where a grid time stands among all times tells how many points come before it.
+    timeline = "sort_array(concat(times, points.ts))"
+    ends = "transform(times, (t, i) -> least(array_position(timeline, t) - i, size(points)) - 1)"
     line = Segment("points[i - 1].ts", "points[i - 1].value", "points[i].ts", "points[i].value")
     is_due = f"t < last_ts OR t = begin_ts + {grid.target_sec}"
     samples = f"zip_with(times, {ends}, (t, i) -> IF({is_due}, {line.value_at('t')}, NULL))"
@@ -171,12 +173,8 @@ def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training:
         with_extent(series)
         .selectExpr("*", f"{series_defect(grid, training)} AS reason", f"{ordered} AS ordered")
         .selectExpr("*", f"{points} AS points", f"{times} AS times")
-        .selectExpr(
-            "file_name",
-            "begin_ts",
-            "last_ts",
-            # A generator, so that filters on the result don't repeat the work above.
-            f"inline(array(struct(reason, IF(reason IS NULL, {samples}, NULL) AS samples)))",
-        )
+        .select("file_name", "reason", "begin_ts", "last_ts", "points", "times")
+        .selectExpr("*", f"{once(timeline)} AS timeline")
+        .selectExpr("*", f"{once(f'IF(reason IS NULL, {samples}, NULL)')} AS samples")
         .selectExpr("file_name", "reason", *cells)
     )

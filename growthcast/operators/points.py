@@ -37,33 +37,29 @@ def to_readings(
     )
 
 
-def to_points(readings: DataFrame, keys: Sequence[str], counter: str = "views") -> DataFrame:
-    """The largest value of the counter in each second that has one: keys, ts and value."""
-    return (
-        readings.where(f"ts IS NOT NULL AND {quoted(counter)} IS NOT NULL")
-        .groupBy(*keys, "ts")
-        .agg(F.expr(f"double(max({quoted(counter)})) AS value"))
-    )
+def per_second(readings: DataFrame, key: str, counters: Sequence[str]) -> DataFrame:
+    """The key, ts and the largest value of each counter, for each second that has a reading."""
+    largest = (F.expr(f"double(max({quoted(c)})) AS {quoted(c)}") for c in counters)
+    return readings.where("ts IS NOT NULL").groupBy(key, "ts").agg(*largest)
 
 
-def link_neighbours(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each point its neighbours and the extent of its series.
+def to_points(readings: DataFrame, key: str, counter: str = "views") -> DataFrame:
+    """The key, ts and value: the largest value of one counter in each second that has one."""
+    known = readings.where(f"{quoted(counter)} IS NOT NULL")
+    return per_second(known, key, [counter]).withColumnRenamed(counter, "value")
 
-    Returns the keys, block, ts and value, then prev_ts, prev_value, next_ts and next_value (null
-    at the ends of a series), and begin_ts and last_ts.
-    """
-    blocked = points.selectExpr("*", f"{block_of('ts')} AS block").repartition(*keys, "block")
-    key_columns = [quoted(key) for key in keys]
 
-    in_block = over([*keys, "block"], "ts")
-    inner = blocked.selectExpr(
-        "*",
-        f"lag(ts) {in_block} AS prev_ts",
-        f"lag(value) {in_block} AS prev_value",
-        f"lead(ts) {in_block} AS next_ts",
-        f"lead(value) {in_block} AS next_value",
-    )
+def in_blocks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points with their block, and partitioned by series and block."""
+    return points.selectExpr("*", f"{block_of('ts')} AS block").repartition(*keys, "block")
 
+
+def with_surroundings(rows: DataFrame, blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tell rows that were made from `in_blocks` what lies outside their block.
+
+    Adds the series' nearest point on each side, as before_ts, before_value, after_ts and
+    after_value (null at its ends), and its extent as begin_ts and last_ts.
+    """
     edges = blocked.groupBy(*keys, "block").agg(
         F.expr("min(ts) AS head_ts"),
         F.expr("min_by(value, ts) AS head_value"),
@@ -73,7 +69,7 @@ def link_neighbours(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_series = over(keys, "block")
     whole_series = over(keys, "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     surroundings = edges.selectExpr(
-        *key_columns,
+        *map(quoted, keys),
         "block",
         f"lag(tail_ts) {in_series} AS before_ts",
         f"lag(tail_value) {in_series} AS before_value",
@@ -82,11 +78,26 @@ def link_neighbours(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"min(head_ts) {whole_series} AS begin_ts",
         f"max(tail_ts) {whole_series} AS last_ts",
     )
+    # The rows are already partitioned for a merge join, so only the surroundings move.
+    return rows.join(surroundings.hint("merge"), [*keys, "block"])
 
-    # The points are already partitioned and sorted for a merge join.
-    return inner.join(surroundings.hint("merge"), [*keys, "block"]).selectExpr(
-        *key_columns,
-        "block",
+
+def link_neighbours(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each point its neighbours and the extent of its series.
+
+    Returns the keys, ts and value, then prev_ts, prev_value, next_ts and next_value (null at the
+    ends of a series), and begin_ts and last_ts.
+    """
+    blocked, in_block = in_blocks(points, keys), over([*keys, "block"], "ts")
+    linked = blocked.selectExpr(
+        "*",
+        f"lag(ts) {in_block} AS prev_ts",
+        f"lag(value) {in_block} AS prev_value",
+        f"lead(ts) {in_block} AS next_ts",
+        f"lead(value) {in_block} AS next_value",
+    )
+    return with_surroundings(linked, blocked, keys).selectExpr(
+        *map(quoted, keys),
         "ts",
         "value",
         "coalesce(prev_ts, before_ts) AS prev_ts",

@@ -14,28 +14,24 @@ from growthcast.functions.sql import over, quoted
 from growthcast.grid import DAY_SEC, DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns, to_cells
 from growthcast.operators.joins import join_lookup
-from growthcast.operators.points import block_of, link_neighbours, to_points
+from growthcast.operators.points import block_of, link_neighbours, per_second, to_points
 from growthcast.operators.splines import spline_segments
 
 _DAWN_OF_TIME = -(2**62)
 
 
-def to_segments(
-    readings: DataFrame, keys: Sequence[str], counter: str = "views", method: str = "linear"
-) -> DataFrame:
+def to_segments(points: DataFrame, keys: Sequence[str], method: str = "linear") -> DataFrame:
     """One row per pair of neighbouring points, with what `method` needs to evaluate it.
 
     Beside the columns that `Segment` names there are the keys, begin_ts, last_ts and is_final.
     Series too short for the method give no rows.
     """
-    linked = link_neighbours(to_points(readings, keys, counter), keys)
     if method_name(method) in SPLINE_METHODS:
-        return spline_segments(linked, keys, method)
-    return linked.where("prev_ts IS NOT NULL").selectExpr(
-        *map(quoted, keys),
-        *("begin_ts", "last_ts", "prev_ts", "prev_value", "ts", "value"),
-        "next_ts IS NULL AS is_final",
-    )
+        segments = spline_segments(points, keys, method)
+    else:
+        linked = link_neighbours(points, keys).drop("next_ts", "next_value")
+        segments = linked.where("prev_ts IS NOT NULL")
+    return segments.selectExpr("*", "ts = last_ts AS is_final")
 
 
 def _steps(first: str, last: str) -> str:
@@ -82,7 +78,7 @@ def resample_by_age(
     Returns the key, offset_sec, ts and the counter. All readings count, also those after the
     target; a series that ends sooner is extrapolated to it.
     """
-    segments = to_segments(readings, [key], grid.counter, method)
+    segments = to_segments(to_points(readings, key, grid.counter), [key], method)
     return (
         sample_ages(segments, grid, method)
         .where("sample IS NOT NULL")
@@ -155,8 +151,8 @@ def resample_by_calendar(
     Returns the key, ts and the counters. Each counter is interpolated from its own non-null
     values and extrapolated beyond them; one with too few values is null.
     """
-    cells = to_cells(readings, counters, keep=[key, "ts"])
-    segments = to_segments(cells, [key, "column_no"], "value", method)
+    cells = to_cells(per_second(readings, key, counters), counters, keep=[key, "ts"])
+    segments = to_segments(cells.where("value IS NOT NULL"), [key, "column_no"], method)
     spans = series_extents(readings, key).selectExpr(
         quoted(key),
         f"ceil(begin_ts / {step_sec}) AS first_step",
@@ -239,7 +235,7 @@ def resample_at(
         .selectExpr(quoted(key), "ts AS asked_ts")
         .distinct()
     )
-    segments = to_segments(readings, [key], counter, method)
+    segments = to_segments(to_points(readings, key, counter), [key], method)
     answers = _with_segment(questions, segments, key).selectExpr(
         quoted(key),
         "asked_ts AS ts",

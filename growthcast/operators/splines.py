@@ -1,202 +1,181 @@
 """Interpolating splines through whole series, solved block by block.
 
-A spline's curvatures at the inner points of a series solve one tridiagonal system. It is solved
-exactly, without gathering the series, by substructuring:
+A spline's curvatures at the points of a series solve one tridiagonal system. It is solved exactly,
+without gathering the series, by the SPIKE method (Polizzi and Sameh, 2006):
 
-1. The final unknown of each time block is its *separator*. Each block expresses its other
-   unknowns in terms of its own separator and the one before it.
-2. That leaves a tridiagonal system with one unknown per block, which is solved per series.
-3. With the values on both sides known, each block solves for its own unknowns.
+1. Each time block expresses the curvatures at its two edges in terms of those just outside it.
+2. Those six numbers per block are enough to work out, per series, the curvature at every edge.
+3. With the values on both sides known, each block solves for its own curvatures.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthcast.functions.sql import over, quoted
+from growthcast.functions.sql import quoted
+from growthcast.operators.points import in_blocks, with_surroundings
 from growthcast.workspace import materialize
 
-_BEFORE = "double(ts - prev_ts)"
-_AFTER = "double(next_ts - ts)"
-_SLOPE_CHANGE = f"((next_value - value) / {_AFTER} - (value - prev_value) / {_BEFORE})"
-_IS_FIRST = "prev_ts = begin_ts"
-_IS_LAST = "next_ts = last_ts"
-
-
-def _equation(lower: str, diagonal: str, upper: str, constant: str) -> str:
-    """One row of the system, scaled so that its diagonal is 1."""
-    parts = {"lower": lower, "upper": upper, "constant": constant}
-    return f"struct({', '.join(f'({sql}) / ({diagonal}) AS {name}' for name, sql in parts.items())})"
-
-
-# Continuity at an inner point. The end points have no unknown: the outer piece of the spline
-# spans two segments, which fixes their curvature (see `_end_curvature`).
-_EQUATIONS = {
-    "quadratic": _equation(
-        f"IF({_IS_FIRST}, 0D, {_BEFORE})",
-        f"IF({_IS_FIRST}, 4, 3) * {_BEFORE} + IF({_IS_LAST}, 4, 3) * {_AFTER}",
-        f"IF({_IS_LAST}, 0D, {_AFTER})",
-        f"8 * {_SLOPE_CHANGE}",
-    ),
-    "cubic": _equation(
-        f"CASE WHEN {_IS_FIRST} THEN 0D WHEN {_IS_LAST} THEN {_BEFORE} - {_AFTER} ELSE {_BEFORE} END",
-        f"IF({_IS_FIRST}, 1, 2) * {_BEFORE} + IF({_IS_LAST}, 1, 2) * {_AFTER}",
-        f"CASE WHEN {_IS_LAST} THEN 0D WHEN {_IS_FIRST} THEN {_AFTER} - {_BEFORE} ELSE {_AFTER} END",
-        f"""6 * {_SLOPE_CHANGE} / ({_BEFORE} + {_AFTER})
-            * (IF({_IS_FIRST}, 0D, {_BEFORE}) + IF({_IS_LAST}, 0D, {_AFTER}))""",
-    ),
-}
-
-
-def _end_curvature(method: str, opposite: str) -> str:
-    """The curvature at an end point, from the inner point beside it and the one beyond."""
-    if method == "quadratic":
-        return "curvature"
-    return f"6 * {_SLOPE_CHANGE} / ({_BEFORE} + {_AFTER}) - curvature - {opposite}"
-
-
-def _affine_solutions(systems: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Solve a batch of systems in terms of the unknowns just outside each of them.
-
-    Returns the offset of each system, and for every unknown (base, left, right) such that it
-    equals base + left * (the unknown before the system) + right * (the one after it). Cyclic
-    reduction treats all systems at once, and is stable because they are diagonally dominant.
+Batches = Iterator[pa.RecordBatch]
+
+# A coupling this weak cannot change the last digit of any double.
+_NEGLIGIBLE = 1e-60
+_EDGE_TERMS = [f"{edge}_{term}" for edge in ("head", "tail") for term in ("base", "left", "right")]
+_SEGMENT_SCHEMA = (
+    "prev_ts BIGINT, prev_value DOUBLE, prev_curvature DOUBLE, "
+    "ts BIGINT, value DOUBLE, curvature DOUBLE"
+)
+
+
+class _Blocks:
+    """A batch of blocks as flat arrays: each point in time order, between its two neighbours."""
+
+    def __init__(self, batch: pa.RecordBatch, method: str) -> None:
+        self.batch, self.is_cubic = batch, method == "cubic"
+        sizes = batch["points"].value_lengths().to_numpy()
+        self.block_no = np.repeat(np.arange(len(sizes)), sizes)
+        self.tails = np.cumsum(sizes) - 1
+        self.heads = self.tails - sizes + 1
+
+        times, values = (np.asarray(field, float) for field in batch["points"].flatten().flatten())
+        order = np.lexsort((times, self.block_no))
+        self.times = self._around(times[order], "ts")
+        self.values = self._around(values[order], "value")
+        self.gaps = np.diff(self.times, axis=0)
+        self.slope_change = np.diff(np.diff(self.values, axis=0) / self.gaps, axis=0)[0]
+
+        # Only inner points have an equation. The outer piece of a spline spans two segments,
+        # which fixes the curvature at the end points.
+        self.is_first = self.times[0] == self._per_point("begin_ts")
+        self.is_last = self.times[2] == self._per_point("last_ts")
+        too_short = self.is_cubic & self.is_first & self.is_last
+        self.is_inner = ~np.isnan(self.gaps).any(axis=0) & ~too_short
+
+    def _per_point(self, column: str) -> np.ndarray:
+        return np.asarray(self.batch[column])[self.block_no]
+
+    def _around(self, own: np.ndarray, name: str) -> np.ndarray:
+        """Three rows: the previous point's value, the point's own and the next; NaN for none."""
+        rows = np.stack([np.roll(own, 1), own, np.roll(own, -1)])
+        rows[0, self.heads] = np.asarray(self.batch[f"before_{name}"], float)
+        rows[2, self.tails] = np.asarray(self.batch[f"after_{name}"], float)
+        return rows
+
+    def _equations(self) -> np.ndarray:
+        """Continuity at each point: lower * previous + own + upper * next = constant."""
+        before, after = self.gaps
+        lower, upper = before * ~self.is_first, after * ~self.is_last
+        if self.is_cubic:
+            diagonal = before + after + lower + upper
+            constant = 6 * self.slope_change * (lower + upper) / (before + after)
+            lower, upper = lower - after * self.is_last, upper - before * self.is_first
+        else:
+            diagonal = 4 * (before + after) - lower - upper
+            constant = 8 * self.slope_change
+        return np.where(self.is_inner, np.stack([lower, upper, constant]) / diagonal, 0.0)
+
+    def _solve(self) -> np.ndarray:
+        """Each curvature as base + left * (the one before its block) + right * (the one after).
+
+        Cyclic reduction treats all blocks at once. It is stable as they are diagonally dominant.
+        """
+        lower, upper, constant = self._equations()
+        terms = np.zeros((3, len(constant)))
+        terms[0] = constant
+        terms[1, self.heads], terms[2, self.tails] = -lower[self.heads], -upper[self.tails]
+        lower[self.heads] = upper[self.tails] = 0.0
+
+        reach = 1
+        while max(np.abs(lower).max(), np.abs(upper).max()) > _NEGLIGIBLE:
+            diagonal = 1.0 - lower * np.roll(upper, reach) - upper * np.roll(lower, -reach)
+            terms -= lower * np.roll(terms, reach, 1) + upper * np.roll(terms, -reach, 1)
+            terms /= diagonal
+            lower = -lower * np.roll(lower, reach) / diagonal
+            upper = -upper * np.roll(upper, -reach) / diagonal
+            reach *= 2
+        return terms
+
+    def edges(self, keep: Sequence[str]) -> pa.RecordBatch:
+        """Per block, the terms of the curvature at its first and at its final point."""
+        terms = self._solve()
+        edges = dict(zip(_EDGE_TERMS, [*terms[:, self.heads], *terms[:, self.tails]]))
+        return pa.record_batch({name: self.batch[name] for name in keep} | edges)
+
+    def segments(self, keep: Sequence[str]) -> Batches:
+        """The segment that leads to each inner point, and the one after a series' last such."""
+        base, left, right = self._solve()
+        before, after = (self._per_point(f"{side}_curvature") for side in ("before", "after"))
+        curvatures = self._around(base + left * before + right * after, "curvature")
+        for side, is_end in ((0, self.is_first), (2, self.is_last)):
+            at_end = curvatures[1]
+            if self.is_cubic:
+                at_end = 6 * self.slope_change / self.gaps.sum(0) - at_end - curvatures[2 - side]
+            curvatures[side, is_end] = at_end[is_end]
+
+        for start, chosen in ((0, self.is_inner), (1, self.is_inner & self.is_last)):
+            columns = {name: self.batch[name].take(self.block_no[chosen]) for name in keep}
+            for prefix, row in (("prev_", start), ("", start + 1)):
+                columns[f"{prefix}ts"] = self.times[row, chosen].astype(np.int64)
+                columns[f"{prefix}value"] = self.values[row, chosen]
+                columns[f"{prefix}curvature"] = curvatures[row, chosen]
+            yield pa.record_batch(columns)
+
+
+def _stitch(series: pa.Array) -> pa.Array:
+    """From the edges of each series' blocks, the curvatures just before and after each block.
+
+    One sweep serves all series, because the terms that would link two of them are 0.
     """
-    offsets = np.concatenate([[0], np.cumsum(systems.value_lengths().to_numpy())])
-    heads, tails = offsets[:-1], offsets[1:] - 1
-    lower, upper, constant = (np.array(field) for field in systems.flatten().flatten())
-    solution = np.zeros((3, len(constant)))
-    solution[0] = constant
-    solution[1, heads], solution[2, tails] = -lower[heads], -upper[tails]
-    lower[heads] = upper[tails] = 0.0
-
-    reach = 1
-    while lower.any() or upper.any():
-        diagonal = 1.0 - lower * np.roll(upper, reach) - upper * np.roll(lower, -reach)
-        solution -= lower * np.roll(solution, reach, 1) + upper * np.roll(solution, -reach, 1)
-        solution /= diagonal
-        lower = -lower * np.roll(lower, reach) / diagonal
-        upper = -upper * np.roll(upper, -reach) / diagonal
-        reach *= 2
-    return offsets, solution
-
-
-def _edge_solutions(equations: Column) -> Column:
-    """The affine solutions of a system's first and final unknown, as head_* and tail_* fields."""
-    names = [f"{edge}_{part}" for edge in ("head", "tail") for part in ("base", "left", "right")]
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def solve(systems: pa.Array) -> pa.Array:
-        offsets, solution = _affine_solutions(systems)
-        fields = [*solution[:, offsets[:-1]], *solution[:, offsets[1:] - 1]]
-        return pa.StructArray.from_arrays([pa.array(field) for field in fields], names)
-
-    return solve(equations)
-
-
-def _solution(equations: Column, left: Column, right: Column) -> Column:
-    """The unknowns of a system, given the values just before and just after it."""
-
-    @F.arrow_udf("array<double>")
-    def solve(systems: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        offsets, (base, left_weight, right_weight) = _affine_solutions(systems)
-        before, after = (np.repeat(side.to_numpy(), np.diff(offsets)) for side in (before, after))
-        values = base + left_weight * before + right_weight * after
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-    return solve(equations, left, right)
-
-
-def _block_surroundings(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each block, the curvatures just before and just after it."""
-    key_columns = [quoted(key) for key in keys]
-    in_series = over(keys, "block")
-
-    # A block's inner equations, between two rows that copy the separators on either side. The
-    # rows next to those copies are then defined even in a block that holds nothing else.
-    inner = "slice(equations, 1, size(equations) - 1)"
-    edges = blocks.select(
-        *keys,
-        "block",
-        F.expr("element_at(equations, -1) AS own"),
-        F.expr("size(equations) = 1 AS alone"),
-        _edge_solutions(F.expr(f"IF(size(equations) = 1, equations, {inner})")).alias("edge"),
-    ).selectExpr(
-        *key_columns,
-        "block",
-        "own",
-        "IF(alone, 0D, edge.tail_base) AS tail_base",
-        "IF(alone, 1D, edge.tail_left) AS tail_left",
-        "IF(alone, 0D, edge.tail_right) AS tail_right",
-        f"lead(IF(alone, 0D, edge.head_base), 1, 0D) {in_series} AS next_base",
-        f"lead(IF(alone, 0D, edge.head_left), 1, 0D) {in_series} AS next_left",
-        f"lead(IF(alone, 1D, edge.head_right), 1, 0D) {in_series} AS next_right",
-    )
-
-    separator_equation = _equation(
-        "own.lower * tail_left",
-        "1 + own.lower * tail_right + own.upper * next_left",
-        "own.upper * next_right",
-        "own.constant - own.lower * tail_base - own.upper * next_base",
-    )
-    entry = f"struct(block, {separator_equation} AS equation, next_base, next_left, next_right)"
-    series = edges.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-    separators = _solution(F.col("entries.equation"), F.lit(0.0), F.lit(0.0))
-    return (
-        series.withColumn("separators", separators)
-        .selectExpr(*key_columns, "inline(arrays_zip(entries, separators)) AS (entry, separator)")
-        .selectExpr(*key_columns, "entry.*", "separator")
-        .selectExpr(
-            *key_columns,
-            "block",
-            f"lag(separator, 1, 0D) {in_series} AS before",
-            f"""next_base + next_left * separator
-                + next_right * lead(separator, 1, 0D) {in_series} AS after""",
-        )
-    )
-
-
-def spline_segments(linked: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
+    edges = series.flatten()
+    # Going forward, tail = p + q * (next head) and head = u + v * (next head).
+    p, q, sweep = 0.0, 0.0, []
+    for terms in zip(*(edges.field(name).to_numpy().tolist() for name in _EDGE_TERMS)):
+        head_base, head_left, head_right, tail_base, tail_left, tail_right = terms
+        u, v = (head_base + head_left * p) / (1 - head_left * q), head_right / (1 - head_left * q)
+        sweep.append((p, q, u, v))
+        p, q = tail_base + tail_left * (p + q * u), tail_right + tail_left * q * v
+
+    after, sides = 0.0, []
+    for p, q, u, v in reversed(sweep):
+        head = u + v * after
+        sides.append([p + q * head, after])
+        after = head
+    offsets = pa.array(np.append(0, np.cumsum(series.value_lengths())), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(sides[::-1], pa.list_(pa.float64())))
+
+
+def spline_segments(points: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
     """The segments of each series, with the curvature of its spline at both their ends.
 
     `quadratic` joins parabolas halfway between points and needs three points; `cubic` is the
-    not-a-knot spline and needs four. Shorter series give no segments. `linked` comes from
-    `link_neighbours`.
+    not-a-knot spline and needs four. Shorter series give no segments.
     """
-    inner = linked.where("prev_ts IS NOT NULL AND next_ts IS NOT NULL")
-    if method == "cubic":
-        inner = inner.where(f"NOT ({_IS_FIRST} AND {_IS_LAST})")
-    point = "ts, value, prev_ts, prev_value, next_ts, next_value"
-    points = f"sort_array(collect_list(struct({point}, {_EQUATIONS[method]} AS equation)))"
-    blocks = materialize(
-        inner.groupBy(*keys, "block", "begin_ts", "last_ts").agg(F.expr(f"{points} AS points"))
-    ).selectExpr("*", "points.equation AS equations")
-
-    series = [*map(quoted, keys), "begin_ts", "last_ts"]
-    curved = (
-        blocks.join(_block_surroundings(blocks, keys), [*keys, "block"])
-        .withColumn("solved", _solution(F.col("equations"), F.col("before"), F.col("after")))
-        .selectExpr(
-            *series,
-            """inline(arrays_zip(
-                points,
-                slice(array_prepend(solved, before), 1, size(solved)),
-                solved,
-                slice(array_append(solved, after), 2, size(solved))
-            )) AS (point, prev_curvature, curvature, next_curvature)""",
-        )
-        .selectExpr(*series, "point.*", "prev_curvature", "curvature", "next_curvature")
+    block_id, extent = [*keys, "block"], [*keys, "begin_ts", "last_ts"]
+    blocked = in_blocks(points, keys)
+    gathered = blocked.groupBy(*block_id).agg(F.expr("collect_list(struct(ts, value)) AS points"))
+    blocks = materialize(with_surroundings(gathered, blocked, keys))
+
+    def find_edges(batches: Batches) -> Batches:
+        return (_Blocks(batch, method).edges(block_id) for batch in batches)
+
+    def find_segments(batches: Batches) -> Batches:
+        return (part for batch in batches for part in _Blocks(batch, method).segments(extent))
+
+    def schema(kept: Sequence[str], *added: str) -> str:
+        return ", ".join([blocks.select(*kept).schema.toDDL(), *added])
+
+    edge = f"struct(block, {', '.join(_EDGE_TERMS)})"
+    sides = (
+        blocks.mapInArrow(find_edges, schema(block_id, *(f"{t} DOUBLE" for t in _EDGE_TERMS)))
+        .groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
+        .withColumn("sides", F.arrow_udf(_stitch, "array<array<double>>")("edges"))
+        .selectExpr(*map(quoted, keys), "inline(arrays_zip(edges.block, sides)) AS (block, side)")
+        .selectExpr("* EXCEPT (side)", "side[0] AS before_curvature", "side[1] AS after_curvature")
     )
-
-    leading = f"""struct(prev_ts, prev_value,
-        IF({_IS_FIRST}, {_end_curvature(method, "next_curvature")}, prev_curvature) AS prev_curvature,
-        ts, value, curvature, false AS is_final)"""
-    trailing = f"""struct(ts AS prev_ts, value AS prev_value, curvature AS prev_curvature,
-        next_ts AS ts, next_value AS value, {_end_curvature(method, "prev_curvature")} AS curvature,
-        true AS is_final)"""
-    return curved.selectExpr(
-        *series, f"inline(IF({_IS_LAST}, array({leading}, {trailing}), array({leading})))"
+    return blocks.join(sides.hint("merge"), block_id).mapInArrow(
+        find_segments, schema(extent, _SEGMENT_SCHEMA)
     )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.frames import spread
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import project
 from growthcast.operators.points import to_readings
@@ -52,7 +53,7 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """series_files, the raw JSON files packed into a table: file_name and body."""
-    return read_table(spark, data_dir, "series_files").select("file_name", "body")
+    return spread(read_table(spark, data_dir, "series_files").select("file_name", "body"))
 
 
 def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ def plan_of(frame) -> str:
     ids=lambda query: query.__name__,
 )
 def test_row_wise_queries_need_neither_a_shuffle_nor_python(spark, odd_dir, query):
-    assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, odd_dir)))
+    session = spark.newSession()
+    # Like a large table, this one then comes in more parts than there are cores.
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    assert not re.search("Exchange|Python|Arrow", plan_of(query(session, odd_dir)))
 
 
 @pytest.mark.parametrize(
@@ -59,7 +62,11 @@ def test_a_filter_on_forecasts_does_not_copy_the_model_into_the_scan(spark, odd_
 @pytest.fixture
 def skewed(spark):
     """Readings of which video 0, read every five minutes for a year, holds a third."""
-    return spark.range(300_000).selectExpr(
+    session = spark.newSession()
+    # Spark would otherwise merge the small partitions whose spread these tests look at.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session.range(300_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 0, id % 5000 + 1) AS video_id", "id * 100 AS ts", "id AS views"
     )
 
@@ -72,14 +79,15 @@ def largest_share(frame) -> float:
 
 
 def test_a_busy_series_is_ordered_by_many_tasks(skewed):
-    assert largest_share(link_neighbours(to_points(skewed, ["video_id"]), ["video_id"])) < 0.6
+    assert largest_share(link_neighbours(to_points(skewed, "video_id"), ["video_id"])) < 0.6
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_spread_out(spark, skewed, how):
-    lookup = spark.range(0, 5000, 2).selectExpr("id AS video_id", "-id AS label")
+def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_spread_out(skewed, how):
+    lookup = skewed.sparkSession.range(0, 5000, 2).selectExpr("id AS video_id", "-id AS label")
     joined = join_lookup(skewed, lookup, ["video_id"], how, broadcast_rows=10, hot_key_rows=1000)
     assert_same_rows(joined, skewed.join(lookup, "video_id", how))
+    assert how == "left_anti" or largest_share(joined) < 0.6
 
 
 def test_what_is_stored_of_a_series_does_not_grow_with_its_length(skewed):
