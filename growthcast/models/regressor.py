@@ -1,6 +1,5 @@
 """One way to fit this library's regressors and those of MLlib."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -12,7 +11,7 @@ from growthcast.stages import Stage, param
 from growthcast.workspace import materialize
 
 # Below this many rows per task, scheduling a tree level costs more than computing it.
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_TASK = 4_000
 
 
 class Regressor(Estimator, Stage):
@@ -40,17 +39,17 @@ class Regressor(Estimator, Stage):
 
 
 def _training_set(vectors: DataFrame) -> DataFrame:
-    """A checkpoint of the training rows, spread over the cores if it came in too few parts.
+    """A checkpoint of the training rows, in at most one part per core.
 
     MLlib reads it hundreds of times and samples it by position, so a lost executor must get the
-    same rows back in the same order.
+    same rows back in the same order. Each part adds its own histograms to every shuffle.
     """
     vectors = materialize(vectors)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    if vectors.rdd.getNumPartitions() >= cores:
-        return vectors
-    tasks = min(cores, math.ceil(vectors.count() / _MIN_ROWS_PER_TASK))
-    return materialize(vectors.repartition(tasks)) if tasks > 1 else vectors
+    tasks = min(cores, 1 + vectors.count() // _MIN_ROWS_PER_TASK)
+    if vectors.rdd.getNumPartitions() >= tasks:
+        return vectors.coalesce(tasks)
+    return materialize(vectors.repartition(tasks))
 
 
 def fit_model(

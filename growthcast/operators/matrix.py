@@ -171,9 +171,9 @@ def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training:
     cells = _row_cells([f"samples[{i}]" for i in range(len(offsets))], grid, training)
     return (
         with_extent(series)
-        .selectExpr("*", f"{series_defect(grid, training)} AS reason", f"{ordered} AS ordered")
+        .selectExpr("*", f"{once(series_defect(grid, training))} AS reason")
+        .selectExpr("*", f"{ordered} AS ordered")
         .selectExpr("*", f"{points} AS points", f"{times} AS times")
-        .select("file_name", "reason", "begin_ts", "last_ts", "points", "times")
         .selectExpr("*", f"{once(timeline)} AS timeline")
         .selectExpr("*", f"{once(f'IF(reason IS NULL, {samples}, NULL)')} AS samples")
         .selectExpr("file_name", "reason", *cells)
