@@ -23,7 +23,8 @@ from growthcast.reporting import logger, report
 from growthcast.session import job_session
 from growthcast.sources import tables
 from growthcast.sources.folders import read_folder, watch_folder
-from growthcast.sources.outputs import load_matrix, publish_table
+from growthcast.sources.matrix_csv import load_matrix
+from growthcast.sources.outputs import publish_table
 from growthcast.streaming import files, monitoring, readings
 
 
@@ -45,8 +46,7 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
         run = forecasting.train_and_forecast(args.matrix, documents, args.output, recipe)
     else:
         run = forecasting.rebuild_and_forecast(documents, args.output, recipe)
-    run.training.forecaster.save(spark, f"{args.output}/model")
-    publish_table(run.forecasts, f"{args.output}/forecasts")
+    run.publish(args.output)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,8 +69,9 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn from the first twelve hours which videos become hits, and decide the latest fifth."""
-    matrix = load_matrix(spark, args.matrix)
-    run = hits.train_hit_classifier(matrix, hit_views=args.hit_views, final_threshold=args.threshold)
+    run = hits.train_hit_classifier(
+        load_matrix(spark, args.matrix), hit_views=args.hit_views, final_threshold=args.threshold
+    )
     publish_table(run.decisions, f"{args.output}/decisions")
 
 

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,3 +27,9 @@ def spread(frame: DataFrame) -> DataFrame:
     """Rows that are costly to process, dealt out to all cores if they came in too few parts."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+
+
+def top_ranked(frame: DataFrame, count: int, order: Sequence[Column | str], name: str) -> DataFrame:
+    """The first `count` rows in an order, with their rank from 1 as a column of this name."""
+    rank = F.row_number().over(Window.orderBy(*order))
+    return frame.orderBy(*order).limit(count).withColumn(name, rank)

@@ -69,7 +69,8 @@ class Segment:
         """Two parabolas that meet halfway, each written as its sag below the chord."""
 
         def sag(distance: str, near: str, far: str) -> str:
-            return f"{distance} * ({self._width} * (3 * {near} + {far}) / 8 - {near} * {distance} / 2)"
+            slope = f"{self._width} * (3 * {near} + {far}) / 8"
+            return f"{distance} * ({slope} - {near} * {distance} / 2)"
 
         first, second = sag(since, self.m0, self.m1), sag(until, self.m1, self.m0)
         return f"({self._linear(since, until)} - IF({since} <= {until}, {first}, {second}))"

@@ -10,6 +10,15 @@ from growthcast.models.linear import LinearModel
 from growthcast.models.regressor import Regressor, fit_model
 
 
+def weighted_mean(weights: Mapping[str, float], prediction_col: str) -> LinearModel:
+    """A model that adds the weighted mean of the named forecast columns."""
+    total = sum(weights.values())
+    if total <= 0 or min(weights.values()) < 0:
+        raise ValueError("A weighted mean needs weights that are not negative and not all 0")
+    shares = {column: weight / total for column, weight in weights.items()}
+    return LinearModel(shares, prediction_col=prediction_col)
+
+
 class EnsembleRegressor(Regressor):
     """Fits all members on the same rows, side by side.
 
@@ -18,20 +27,18 @@ class EnsembleRegressor(Regressor):
     """
 
     def __init__(self, members: Mapping[str, tuple[Estimator, float]], **columns) -> None:
-        weights = [weight for _, weight in members.values()]
-        if sum(weights) <= 0 or min(weights) < 0:
-            raise ValueError("An ensemble needs weights that are not negative and not all 0")
         super().__init__(**columns)
         self.members = dict(members)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         features, label = self.get("feature_cols"), self.get("label_col")
         prediction = self.get("prediction_col")
+        estimators, weights = {}, {}
+        for name, member in self.members.items():
+            estimators[f"{name}_{prediction}"], weights[f"{name}_{prediction}"] = member
+        blend = weighted_mean(weights, prediction)
 
-        def fit_member(name: str) -> Transformer:
-            return fit_model(self.members[name][0], dataset, features, label, f"{name}_{prediction}")
+        def fit(column: str) -> Transformer:
+            return fit_model(estimators[column], dataset, features, label, column)
 
-        models = map_concurrently(dataset.sparkSession, fit_member, self.members)
-        total = sum(weight for _, weight in self.members.values())
-        shares = {f"{name}_{prediction}": w / total for name, (_, w) in self.members.items()}
-        return PipelineModel([*models, LinearModel(shares, prediction_col=prediction)])
+        return PipelineModel([*map_concurrently(dataset.sparkSession, fit, estimators), blend])

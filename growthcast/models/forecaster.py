@@ -14,7 +14,7 @@ _HAS_FEATURES = "has_all_features"
 
 
 class FeatureCheck(Transformer, Stage):
-    """Holds the ordered feature names. Fails if one is absent, and marks rows that have them all."""
+    """Holds the ordered feature names, fails if one is absent, and marks the complete rows."""
 
     features = param("features", "the feature columns, in training order")
 

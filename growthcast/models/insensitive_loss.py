@@ -32,12 +32,12 @@ class Solution:
 
 
 def _sum_terms(
-    block: np.ndarray,
     prepare: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     start: np.ndarray,
     step: np.ndarray,
     epsilon: float,
     smoothing: float,
+    block: np.ndarray,
 ) -> dict[str, np.ndarray]:
     """The smoothed loss along the step, and the true loss and derivatives at its end."""
     inputs, labels = prepare(block)
@@ -81,9 +81,7 @@ def minimise(
     smoothing, best = _FIRST_SMOOTHING, None
 
     for scans in range(1, max_scans + 1):
-        summarise = partial(
-            _sum_terms, prepare=prepare, start=point, step=step, epsilon=epsilon, smoothing=smoothing
-        )
+        summarise = partial(_sum_terms, prepare, point, step, epsilon, smoothing)
         sums = reduce_blocks(doubles, summarise, _add_terms)
 
         trials = point + _STEP_SIZES[:, None] * step

@@ -95,7 +95,8 @@ class LeastSquares:
         def merge(a: dict[int, _Factor], b: dict[int, _Factor]) -> dict[int, _Factor]:
             return a | b | {p: _merge(a[p], b[p]) for p in a.keys() & b.keys()}
 
-        factors = reduce_blocks(as_doubles(rows, [period, *features, label]), summarise, merge) or {}
+        doubles = as_doubles(rows, [period, *features, label])
+        factors = reduce_blocks(doubles, summarise, merge) or {}
         return {p: cls(features, *factors[p]) for p in sorted(factors)}
 
     def __add__(self, other: "LeastSquares") -> "LeastSquares":

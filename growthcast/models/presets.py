@@ -27,7 +27,9 @@ def _ensemble() -> EnsembleRegressor:
 
 MODEL_PRESETS: dict[str, Callable[[], Estimator]] = {
     "ridge": lambda: RidgeRegressor(RIDGE_ALPHA),
-    "random_forest": lambda: trees.random_forest(max_depth=10, min_leaf_rows=10, feature_share="all"),
+    "random_forest": lambda: trees.random_forest(
+        max_depth=10, min_leaf_rows=10, feature_share="all"
+    ),
     "boosted_leaf_limited": trees.leaf_limited_boosting,
     "boosted_subsampled": trees.subsampled_boosting,
     "kernel_regression": SupportVectorRegressor,

@@ -203,9 +203,8 @@ class SupportVectorRegressor(Regressor):
 
         settings = (self.get(name) for name in ("cost", "epsilon", "tolerance", "max_scans"))
         solution = minimise(doubles, prepare, basis.shape[1], *settings)
-        report_values(
-            "Support vector fit", objective=solution.objective, gap=solution.gap, scans=solution.scans
-        )
+        progress = {name: getattr(solution, name) for name in ("objective", "gap", "scans")}
+        report_values("Support vector fit", **progress)
         if not solution.converged:
             logger.warning("The support vector fit stopped short of its tolerance; raise max_scans")
         return SupportVectorModel(

@@ -36,11 +36,11 @@ def usable_values(frame: DataFrame, columns: Iterable[str]) -> list[str]:
 
 def with_columns(frame: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """`DataFrame.withColumns` for SQL text: add columns, or replace them where they stand."""
-    if expressions.keys().isdisjoint(frame.columns):
-        kept = ["*"]
-    else:
-        kept, expressions = [], {column: quoted(column) for column in frame.columns} | expressions
-    return frame.selectExpr(*kept, *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+    named = {name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()}
+    if named.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *named.values())
+    in_place = {column: quoted(column) for column in frame.columns} | named
+    return frame.selectExpr(*in_place.values())
 
 
 def numeric_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:

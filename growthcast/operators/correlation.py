@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthcast.frames import small_table
+from growthcast.frames import small_table, top_ranked
 from growthcast.functions.sql import finite, quoted
 from growthcast.operators.blocks import as_doubles, reduce_blocks
 from growthcast.operators.columns import cell_name, to_cells
@@ -44,10 +44,9 @@ def correlate_with(frame: DataFrame, columns: Sequence[str], target: str) -> Dat
 
 
 def top_correlations(correlations: DataFrame, count: int) -> DataFrame:
-    """The first `count` rows of `correlate_with` by signed correlation, with feature_rank from 1."""
-    order = F.desc_nulls_last("correlation"), "column_name"
-    rank = "row_number() OVER (ORDER BY correlation DESC NULLS LAST, column_name)"
-    return correlations.orderBy(*order).limit(count).selectExpr("*", f"{rank} AS feature_rank")
+    """The first `count` rows of `correlate_with` by signed correlation, with feature_rank."""
+    order = [F.desc_nulls_last("correlation"), "column_name"]
+    return top_ranked(correlations, count, order, "feature_rank")
 
 
 def _pair_moments(block: np.ndarray) -> PairMoments:

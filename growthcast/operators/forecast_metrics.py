@@ -29,7 +29,7 @@ def _within(tolerance: float) -> str:
 
 
 def with_residuals(forecasts: DataFrame) -> DataFrame:
-    """Add residual, positive for a forecast that was too low, and error_percentage of the actual."""
+    """Add residual, positive for a forecast that was too low, and its error_percentage."""
     return _usable(forecasts).selectExpr(
         "*", f"{_ERROR} AS residual", f"{percentage(_ERROR, 'actual')} AS error_percentage"
     )
@@ -64,7 +64,8 @@ def compare_sides(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cells = []
     for side in ("train", "test"):
         only = f"FILTER (WHERE split_name = '{side}')"
-        cells += [f"coalesce(sum(row_count) {only}, 0) AS {side}_rows", f"max(r2) {only} AS {side}_r2"]
+        cells.append(f"coalesce(sum(row_count) {only}, 0) AS {side}_rows")
+        cells.append(f"max(r2) {only} AS {side}_r2")
     return error_metrics(forecasts, [*by, "split_name"]).groupBy(*by).agg(*map(F.expr, cells))
 
 
@@ -73,7 +74,8 @@ def accuracy_within(
 ) -> DataFrame:
     """Per group and allowed_error: how many forecasts are off by at most that much."""
     counts = array(
-        f"struct({limit}L AS allowed_error, count(*) AS row_count, {_within(limit)} AS within_count)"
+        f"""struct({limit}L AS allowed_error,
+            count(*) AS row_count, {_within(limit)} AS within_count)"""
         for limit in tolerances
     )
     return (
@@ -162,10 +164,9 @@ def blend_latest(log: DataFrame, weights: Mapping[str, float], key: str = "video
     time the larger forecast_id is the later. Returns the key, one column per model and predicted,
     for the series that all the models have forecast.
     """
+    recency = "struct(scored_at, forecast_id)"
     latest = (
-        F.expr(
-            f"max_by(predicted, IF(model_name = {text(model)}, struct(scored_at, forecast_id), NULL))"
-        ).alias(model)
+        F.expr(f"max_by(predicted, IF(model_name = {text(model)}, {recency}, NULL))").alias(model)
         for model in weights
     )
     members = (

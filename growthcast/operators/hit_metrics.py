@@ -3,21 +3,24 @@
 Rows in which either is missing or not finite are left out. A score with a zero divisor is 0.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.sql import array, double, finite, over, quoted, ratio_or_zero
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import is_complete, require_columns, with_columns
-from growthcast.workspace import materialize
+from growthcast.session import shuffle_tasks
 
 HIT_VIEWS = 70_000_000
 DEFAULT_THRESHOLD = 0.5
 FINAL_THRESHOLD = 0.9
 SWEEP_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7)
 
+_RANGES_PER_TASK = 8
 _ACCURACY = ratio_or_zero("tn + tp", "tn + fp + fn + tp")
 
 
@@ -133,6 +136,15 @@ def class_report(confusion: DataFrame) -> DataFrame:
     return with_scores(confusion).selectExpr(*groups, f"inline({lines})", "accuracy")
 
 
+def _with_range(levels: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add range_no, which cuts the thresholds into ranges with about as many scores in each."""
+    ranges = _RANGES_PER_TASK * shuffle_tasks(scores.sparkSession)
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = {-math.inf, 0.0, math.inf, *scores.approxQuantile("threshold", shares, 0.25 / ranges)}
+    ranged = Bucketizer(splits=sorted(cuts), inputCol="threshold", outputCol="range_no")
+    return ranged.transform(levels)
+
+
 def threshold_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and distinct probability as threshold: tp, fp and the scores of the hit class.
 
@@ -140,19 +152,17 @@ def threshold_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     about equal size, and each range then adds the totals of the ranges above it.
     """
     groups = [quoted(column) for column in by]
-    # The checkpoint fixes the sampled range boundaries for both uses below.
-    levels = materialize(
-        _usable(scores)
-        .groupBy(*by, F.col("probability").alias("threshold"))
-        .agg(F.expr("count_if(is_hit) AS hits"), F.expr("count_if(NOT is_hit) AS misses"))
-        .repartitionByRange(*by, F.desc("threshold"))
-        .withColumn("range_no", F.spark_partition_id())
+    usable = _usable(scores).selectExpr(*groups, "is_hit", "double(probability) AS threshold")
+    counts = usable.groupBy(*by, "threshold").agg(
+        F.expr("count_if(is_hit) AS hits"), F.expr("count_if(NOT is_hit) AS misses")
     )
-    so_far = over(by, "range_no")
-    whole = over(by, "range_no", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    levels = _with_range(counts, usable).repartition(*by, "range_no")
+    so_far = over(by, "top DESC")
+    whole = over(by, "top DESC", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    totals = ("max(threshold) AS top", "sum(hits) AS hits", "sum(misses) AS misses")
     above = (
         levels.groupBy(*by, "range_no")
-        .agg(F.expr("sum(hits) AS hits"), F.expr("sum(misses) AS misses"))
+        .agg(*map(F.expr, totals))
         .selectExpr(
             *groups,
             "range_no",
@@ -163,12 +173,11 @@ def threshold_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     in_range = over([*by, "range_no"], "threshold DESC")
     return (
-        levels.join(above, [*by, "range_no"])
-        .selectExpr(
-            "*",
-            f"hits_above + sum(hits) {in_range} AS tp",
-            f"misses_above + sum(misses) {in_range} AS fp",
+        levels.selectExpr(
+            "*", f"sum(hits) {in_range} AS hits_here", f"sum(misses) {in_range} AS misses_here"
         )
+        .join(above.hint("merge"), [*by, "range_no"])
+        .selectExpr("*", "hits_above + hits_here AS tp", "misses_above + misses_here AS fp")
         .selectExpr("*", "all_hits - tp AS fn")
         .selectExpr(
             *groups,

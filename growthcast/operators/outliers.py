@@ -1,12 +1,11 @@
 """Look at outliers without removing them: which cells, how many, and how far out."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthcast.frames import small_table
+from growthcast.frames import small_table, union_all
 from growthcast.functions.sql import array, double, percentage, quoted, text
 from growthcast.operators.columns import cell_name, to_cells
 from growthcast.operators.sanitizers import Bounds, OutlierFilter, ZScoreSanitizer
@@ -27,7 +26,7 @@ def _cell_values(columns: Sequence[str]) -> str:
     return array(f"double({quoted(column)})" for column in columns)
 
 
-def judge_cells(
+def flag_cells(
     frame: DataFrame, outliers: OutlierFilter, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """`to_cells` with column_name, and for an outlier its direction and the bound that it passed.
@@ -123,7 +122,7 @@ def peel_outliers(
 
 
 def describe_target(stages: dict[str, DataFrame], target: str) -> DataFrame:
-    """For each named stage of cleaning: its rows and the target's mean, sample deviation and range."""
+    """Per named stage of cleaning: its rows, and the target's mean, sample deviation and range."""
     value = quoted(target)
     summaries = [
         rows.selectExpr(
@@ -136,4 +135,4 @@ def describe_target(stages: dict[str, DataFrame], target: str) -> DataFrame:
         )
         for stage, rows in stages.items()
     ]
-    return reduce(DataFrame.union, summaries)
+    return union_all(summaries)

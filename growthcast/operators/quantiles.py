@@ -20,7 +20,9 @@ from growthcast.operators.columns import to_cells
 _BUCKETS = 2**16
 # Buckets about 1% wide on a logarithmic scale need no knowledge of a column's range.
 _LOG_BUCKET = "signum(value) * floor((ln(abs(value)) + 750) * 100)"
-_RANGE_SCHEMA = "column_no INT, total BIGINT, skipped BIGINT, inside BIGINT, start DOUBLE, stop DOUBLE"
+_RANGE_SCHEMA = (
+    "column_no INT, total BIGINT, skipped BIGINT, inside BIGINT, start DOUBLE, stop DOUBLE"
+)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def exact_quantiles(
     probabilities: Sequence[float],
     buckets_per_scan: int = _BUCKETS,
 ) -> dict[str, Quantiles]:
-    """Quantiles that interpolate linearly at position p * (n - 1) of each column's finite values."""
+    """Quantiles of each column's finite values, interpolated linearly at position p * (n - 1)."""
     cells = to_cells(frame, columns).where("value IS NOT NULL")
     coarse = cells.selectExpr("*", "0L AS skipped", f"{_LOG_BUCKET} AS bucket")
     buckets = _wanted_buckets(

@@ -55,12 +55,13 @@ def sample_ages(segments: DataFrame, grid: Grid, method: str = "linear") -> Data
     A segment covers the ages after its start and up to its end, and the final one all later ages.
     Rows that cover none stay, with a null sample, as do steps at or after last_ts.
     """
+    target_no = grid.steps + 1
 
     def reached(time: str) -> str:
         steps = f"least(({time} - begin_ts) DIV {grid.step_sec}, {grid.steps})"
-        return f"IF({time} - begin_ts >= {grid.target_sec}, {grid.steps + 1}, {steps})"
+        return f"IF({time} - begin_ts >= {grid.target_sec}, {target_no}, {steps})"
 
-    covered = _steps(f"{reached('prev_ts')} + 1", f"IF(is_final, {grid.steps + 1}, {reached('ts')})")
+    covered = _steps(f"{reached('prev_ts')} + 1", f"IF(is_final, {target_no}, {reached('ts')})")
     is_due = f"offset_sec = {grid.target_sec} OR begin_ts + offset_sec < last_ts"
     sample = Segment().value_at("begin_ts + offset_sec", method)
     return (
@@ -162,7 +163,9 @@ def resample_by_calendar(
     # Only about one segment per step survives this filter, so the join by key is not skewed.
     first, last = f"floor(prev_ts / {step_sec}) + 1", f"floor(ts / {step_sec})"
     useful = segments.where(f"prev_ts = begin_ts OR is_final OR {first} <= {last}")
-    covered = _steps(f"IF(prev_ts = begin_ts, first_step, {first})", f"IF(is_final, last_step, {last})")
+    covered = _steps(
+        f"IF(prev_ts = begin_ts, first_step, {first})", f"IF(is_final, last_step, {last})"
+    )
     sample = Segment().value_at(f"step_no * {step_sec}", method)
     samples = (
         useful.join(spans, key)
@@ -170,7 +173,8 @@ def resample_by_calendar(
         .selectExpr(quoted(key), "step_no", "column_no", f"{sample} AS sample")
     )
 
-    calendar = spans.selectExpr(quoted(key), f"explode({_steps('first_step', 'last_step')}) AS step_no")
+    every_step = _steps("first_step", "last_step")
+    calendar = spans.selectExpr(quoted(key), f"explode({every_step}) AS step_no")
     values = (
         F.expr(f"max(IF(column_no = {column_no}, sample, NULL)) AS {quoted(counter)}")
         for column_no, counter in enumerate(counters)

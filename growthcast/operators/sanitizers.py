@@ -242,7 +242,9 @@ class Cleaning:
             else:
                 label = type(sanitizer).__name__, None
             rows.append((step_no, *label, counts[step_no - 1], counts[step_no]))
-        schema = "step_no INT, method STRING, setting DOUBLE, total_rows BIGINT, remaining_rows BIGINT"
+        schema = (
+            "step_no INT, method STRING, setting DOUBLE, total_rows BIGINT, remaining_rows BIGINT"
+        )
         return small_table(self.rows.sparkSession, rows, schema).selectExpr(
             *("step_no", "method", "setting", "total_rows"),
             "total_rows - remaining_rows AS removed_rows",

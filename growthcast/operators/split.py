@@ -89,7 +89,9 @@ def _check_share(test_share: float) -> None:
         raise ValueError(f"The test share must lie strictly between 0 and 1, not {test_share}")
 
 
-def _split(frame: DataFrame, key_col: str, time_col: str, train_size: Callable[[int], int]) -> Split:
+def _split(
+    frame: DataFrame, key_col: str, time_col: str, train_size: Callable[[int], int]
+) -> Split:
     require_columns(frame, [time_col, key_col])
     time, key = F.expr(epoch_seconds(frame, time_col)), F.expr(quoted(key_col))
     timed = frame.where(time.isNotNull())

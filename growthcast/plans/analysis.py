@@ -1,11 +1,12 @@
 """The analysis job: add growth rates, remove the times of outliers, and rank the features."""
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from growthcast.concurrency import map_concurrently
+from growthcast.frames import union_all
 from growthcast.functions.sql import text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns
@@ -20,7 +21,7 @@ from growthcast.operators.sanitizers import (
     sanitizer_preset,
 )
 from growthcast.reporting import report, report_values
-from growthcast.sources.outputs import publish_csv
+from growthcast.sources.matrix_csv import publish_csv
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class Analysis:
 
     def target_shift(self) -> DataFrame:
         """The distribution of the target before and after cleaning."""
-        return describe_target({"before": self.rows, "after": self.cleaned}, self.grid.target_column)
+        stages = {"before": self.rows, "after": self.cleaned}
+        return describe_target(stages, self.grid.target_column)
 
     def target_correlations(self, columns: list[str]) -> DataFrame:
         """How each of these columns correlates with the target in the cleaned rows."""
@@ -61,7 +63,7 @@ class Analysis:
     def export(self, root: str) -> DataFrame:
         """Report what cleaning does, publish the cleaned rows as CSV, and return them read back."""
         report("Outliers", self.outlier_counts())
-        sizes = {row.stage: row.row_count for row in report("Target", self.target_shift()).collect()}
+        sizes = dict(report("Target", self.target_shift()).select("stage", "row_count").collect())
         report_values("Cleaning", removed_rows=sizes["before"] - sizes["after"])
         return publish_csv(self.cleaned, root)
 
@@ -84,10 +86,11 @@ def compare_sanitizers(matrix: DataFrame, root: str, grid: Grid = DEFAULT_GRID)
     """
 
     def try_preset(name: str) -> DataFrame:
-        cleaning = sanitize(matrix, sanitizer_preset(name, columns=grid.value_columns, remove_by="ts"))
+        steps = sanitizer_preset(name, columns=grid.value_columns, remove_by="ts")
+        cleaning = sanitize(matrix, steps)
         if name == "iqr":
             publish_csv(cleaning.rows, root)
         counts = ("total_rows", "removed_rows", "remaining_rows", "removed_percentage")
         return cleaning.report.where("step_no = 0").selectExpr(f"{text(name)} AS method", *counts)
 
-    return reduce(DataFrame.union, map_concurrently(matrix.sparkSession, try_preset, SANITIZER_PRESETS))
+    return union_all(map_concurrently(matrix.sparkSession, try_preset, SANITIZER_PRESETS))

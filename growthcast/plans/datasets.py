@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.matrix import accepted, refused, rows_from_readings, rows_from_series
 from growthcast.reporting import report_values
-from growthcast.sources.outputs import publish_csv, publish_table
+from growthcast.sources.matrix_csv import publish_csv
+from growthcast.sources.outputs import publish_table
 from growthcast.sources.series_json import parse_series
 from growthcast.workspace import materialize
 
@@ -25,7 +26,11 @@ class Dataset:
 
 
 def check_documents(
-    documents: DataFrame, grid: Grid = DEFAULT_GRID, *, training: bool, free_form_times: bool = False
+    documents: DataFrame,
+    grid: Grid = DEFAULT_GRID,
+    *,
+    training: bool,
+    free_form_times: bool = False,
 ) -> DataFrame:
     """Checked rows for a batch or stream of raw JSON documents."""
     series = parse_series(documents, [grid.counter], free_form_times)
@@ -36,7 +41,7 @@ def set_aside(checked: DataFrame, key: str, output: str, require_rows: bool = Fa
     """Compute checked rows once, and publish the refused ones in `<output>/quarantine`."""
     checked = materialize(checked)
     quarantine = publish_table(refused(checked, key).hint("rebalance"), f"{output}/quarantine")
-    outcomes = {reason or "accepted": n for reason, n in checked.groupBy("reason").count().collect()}
+    outcomes = dict(checked.groupBy("reason").count().fillna("accepted").collect())
     report_values("Series", **outcomes)
     if require_rows and "accepted" not in outcomes:
         raise ValueError(f"No series is usable for training; see {output}/quarantine")

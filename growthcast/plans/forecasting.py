@@ -12,12 +12,14 @@ from growthcast.models.forecaster import Forecaster
 from growthcast.models.presets import DEFAULT_MODEL, model_preset
 from growthcast.operators.columns import with_columns
 from growthcast.operators.enrichers import regression_enrichers
+from growthcast.operators.forecast_metrics import error_histogram, with_residuals
 from growthcast.operators.matrix import rows_from_readings
 from growthcast.operators.sanitizers import sanitize, sanitizer_preset
 from growthcast.operators.split import TEST_SHARE
 from growthcast.plans.datasets import Dataset, check_documents, set_aside, training_set_from_files
-from growthcast.plans.training import Training, prepare_examples, train
-from growthcast.sources.outputs import load_matrix
+from growthcast.plans.training import Evaluation, Training, prepare_examples, train
+from growthcast.sources.matrix_csv import load_matrix
+from growthcast.sources.outputs import publish_table
 
 
 @dataclass(frozen=True)
@@ -46,21 +48,35 @@ class ForecastRun:
 
     training: Training
     cleaning_report: DataFrame
-    metrics: DataFrame
+    evaluation: Evaluation
     forecasts: DataFrame
     unscored: DataFrame
 
     def forecasts_by_side(self) -> DataFrame:
-        """`forecasts` with split_name train, test or unused, if the matrix was of the same files."""
+        """`forecasts` with split_name train, test or unused, for a matrix of the same files."""
         sides = self.training.split.rows.select("file_name", "split_name")
         return self.forecasts.join(sides, "file_name", "left").fillna({"split_name": "unused"})
 
+    def publish(self, output: str) -> None:
+        """Save the model, and publish the forecasts, the reports and the data of error plots."""
+        self.training.forecaster.save(self.forecasts.sparkSession, f"{output}/model")
+        tables = {
+            "forecasts": self.forecasts,
+            "cleaning": self.cleaning_report,
+            "metrics": self.evaluation.metrics,
+            "residuals": with_residuals(self.evaluation.forecasts),
+            "histogram": error_histogram(self.evaluation.forecasts, ["split_name"]),
+        }
+        for name, table in tables.items():
+            publish_table(table, f"{output}/{name}")
+
 
 def score_checked(checked: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Add `predicted` to checked rows. A usable row that lacks a feature becomes `incomplete`."""
     scored = forecaster.predict(checked, allow_incomplete=True)
     reason = "coalesce(reason, IF(predicted IS NULL, 'incomplete', NULL))"
-    return with_columns(scored, {"reason": reason, "predicted": "IF(reason IS NULL, predicted, NULL)"})
+    forecast = "IF(reason IS NULL, predicted, NULL)"
+    return with_columns(scored, {"reason": reason, "predicted": forecast})
 
 
 def forecast_files(
@@ -104,12 +120,12 @@ def train_and_forecast(
         cleaning.rows, recipe.enrichers, target=recipe.grid.target_column, key=matrix.columns[0]
     )
     training = train(examples, recipe.regressor, examples.split(recipe.test_share))
-    metrics = training.evaluate().metrics
+    evaluation = training.evaluate()
 
     scored = forecast_files(
         documents, training.forecaster, f"{output}/scoring", recipe.grid, recipe.free_form_times
     )
-    return ForecastRun(training, cleaning.report, metrics, scored.matrix, scored.quarantine)
+    return ForecastRun(training, cleaning.report, evaluation, scored.matrix, scored.quarantine)
 
 
 def rebuild_and_forecast(

@@ -105,7 +105,8 @@ def train_hit_classifier(
         *features, "double(is_hit) AS label", f"IF(is_hit, {double(seen.hit_weight)}, 1D) AS weight"
     )
     classifier = classifier or boosted_classifier()
-    model = fit_model(classifier.copy({classifier.weightCol: "weight"}), weighted, features, "label")
+    balanced = classifier.copy({classifier.weightCol: "weight"})
+    model = fit_model(balanced, weighted, features, "label")
     fitted = HitClassifier(PipelineModel([*enrichers, model]), final_threshold)
 
     outcome = ("is_hit", "probability", "default_hit", "final_hit")

@@ -51,7 +51,8 @@ class StoredMatrix:
         if self.table.has_applied(delivery_id):
             return
         key, counter = quoted(self.key), quoted(self.grid.counter)
-        kept = self.table.read(only=readings).selectExpr(key, f"inline(evidence) AS (ts, {counter})")
+        touched = self.table.read(only=readings)
+        kept = touched.selectExpr(key, f"inline(evidence) AS (ts, {counter})")
         known = kept.union(readings.selectExpr(key, "ts", f"double({counter})"))
         rows = rows_from_readings(
             known, self.key, self.grid, training=self.training, with_evidence=True

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.operators.correlation import correlate_all, top_correlations
-from growthcast.operators.outliers import judge_cells
+from growthcast.operators.outliers import flag_cells
 from growthcast.plans.analysis import analyse, compare_sanitizers
 from growthcast.sources.tables import read_matrix
 from growthcast.workspace import new_work_folder
@@ -15,7 +15,7 @@ TOP_GROWTH_RATES = 15
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each count and growth rate of each video is an outlier: the data of a heat map."""
     study = analyse(read_matrix(spark, data_dir))
-    cells = judge_cells(study.rows, study.outliers, study.columns, keep=["video_id"])
+    cells = flag_cells(study.rows, study.outliers, study.columns, keep=["video_id"])
     return cells.selectExpr("video_id", "column_name", "int(direction IS NOT NULL) AS is_outlier")
 
 

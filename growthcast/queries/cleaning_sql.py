@@ -76,9 +76,11 @@ TRAIN_ONLY_CLEANING = f"""
         bool_or(is_outlier AND column_name = '{TARGET}') AS target_outlier
     FROM split JOIN flags USING (video_id) GROUP BY ALL"""
 
+_LEFT_AFTER = [(n, _without_zscore_outliers(f"left_{n - 1}")) for n in _PASSES]
+
 ZSCORE_UNTIL_STABLE = f"""
     WITH left_0 AS {MATRIX},
-    {each("left_{} AS MATERIALIZED {}", ((n, _without_zscore_outliers(f"left_{n - 1}")) for n in _PASSES))}
+    {each("left_{} AS MATERIALIZED {}", _LEFT_AFTER)}
     SELECT video_id, nullif(count(*), {len(_PASSES) + 1})::INT AS removed_in_round
     FROM ({each("SELECT video_id FROM left_{}", [0, *_PASSES], " UNION ALL ")})
     GROUP BY video_id"""

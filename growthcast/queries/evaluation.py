@@ -86,7 +86,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final decision for every logged probability: 1 from 0.9 up, and null if it is unusable."""
+    """The final decision for each logged probability: 1 from 0.9 up, and null if it is unusable."""
     decision = f"int({hit_metrics.is_called_hit(FINAL_THRESHOLD)}) AS decision"
     return _scores(spark, data_dir).selectExpr("score_id", "video_id", "model_name", decision)
 

@@ -6,8 +6,10 @@ _FORECASTS = """(
 TEST_FORECASTS = f"(SELECT * FROM {_FORECASTS} WHERE split_name = 'test')"
 _SCORES = "(SELECT * FROM hit_scores WHERE is_hit IS NOT NULL AND isfinite(probability))"
 _COUNTS = """
-    count(*) FILTER (NOT is_hit AND NOT called) AS tn, count(*) FILTER (NOT is_hit AND called) AS fp,
-    count(*) FILTER (is_hit AND NOT called) AS fn, count(*) FILTER (is_hit AND called) AS tp"""
+    count(*) FILTER (NOT is_hit AND NOT called) AS tn,
+    count(*) FILTER (NOT is_hit AND called) AS fp,
+    count(*) FILTER (is_hit AND NOT called) AS fn,
+    count(*) FILTER (is_hit AND called) AS tp"""
 
 
 def _share(part: str, whole: str) -> str:
@@ -39,7 +41,8 @@ REGRESSION_METRICS = f"""
             WHEN count(DISTINCT actual) = 1 THEN (max(abs(residual)) = 0)::DOUBLE
             ELSE 1 - sum(residual ** 2) / sum((actual - mean) ** 2)
         END AS r2
-    FROM (SELECT *, avg(actual) OVER (PARTITION BY model_name, split_name) AS mean FROM {_FORECASTS})
+    FROM (
+        SELECT *, avg(actual) OVER (PARTITION BY model_name, split_name) AS mean FROM {_FORECASTS})
     GROUP BY model_name, split_name"""
 
 TRAIN_TEST_SCORES = f"""
@@ -85,7 +88,8 @@ CONFUSION_MATRIX = f"""
     FROM (SELECT *, probability > 0.5 AS called FROM {_SCORES}) GROUP BY model_name"""
 
 _BY_CLASS = f"""(
-    SELECT *, unnest(['hit', 'miss']) AS class_name, unnest([true, false]) AS class FROM {_SCORES})"""
+    SELECT *, unnest(['hit', 'miss']) AS class_name, unnest([true, false]) AS class
+    FROM {_SCORES})"""
 
 CLASS_DISTRIBUTION = f"""
     SELECT model_name, class_name, count(*) FILTER (is_hit = class) AS actual_rows,

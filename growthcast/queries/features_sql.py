@@ -30,7 +30,8 @@ _IS_HIT = f"coalesce({TARGET} > 70000000, false)"
 _HOLDOUT = sides(MATRIX, "n - ceil(0.2 * n)")
 
 PROJECT_REQUIRED = f"""
-    SELECT video_id, ts, views_10800, views_21600, views_32400, views_43200, {TARGET} FROM {MATRIX}"""
+    SELECT video_id, ts, views_10800, views_21600, views_32400, views_43200, {TARGET}
+    FROM {MATRIX}"""
 
 SELECT_COLUMN_FAMILY = f"SELECT * EXCLUDE (ts) FROM {MATRIX}"
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.operators.matrix import refusals_by_mode
-from growthcast.sources.matrix_csv import check_exports
-from growthcast.sources.outputs import publish_csv, publish_table
+from growthcast.sources.matrix_csv import publish_csv
+from growthcast.sources.matrix_exports import check_exports
+from growthcast.sources.outputs import publish_table
 from growthcast.sources.series_json import flatten_series, parse_series
 from growthcast.sources.tables import read_documents, read_matrix, read_table
 from growthcast.workspace import new_work_folder

@@ -31,7 +31,8 @@ FILE_READINGS = f"""(
             regexp_extract("timestamp", '^{_ISO}$', ['day', 'clock', 'sign', 'hours', 'minutes'])
                 AS iso
         FROM (
-            SELECT file_name, unnest(range(len(elements))) AS reading_no, unnest(elements) AS element
+            SELECT file_name, unnest(range(len(elements))) AS reading_no,
+                unnest(elements) AS element
             FROM {_DOCUMENTS})))"""
 
 FILE_TRAINING_ROWS = matrix_rows(FILE_READINGS, "file_name", HOURS, WEEK)
@@ -53,7 +54,8 @@ REJECTED_SERIES = f"""
     FROM (
         SELECT *, mode = 'inference' OR ts < min(ts) OVER (PARTITION BY file_name) + {WEEK}
             AS in_scope
-        FROM (SELECT file_name, is_json, unnest(['training', 'inference']) AS mode FROM {_DOCUMENTS})
+        FROM (
+            SELECT file_name, is_json, unnest(['training', 'inference']) AS mode FROM {_DOCUMENTS})
         LEFT JOIN {FILE_READINGS} USING (file_name))
     GROUP BY file_name, mode, is_json HAVING reason IS NOT NULL"""
 
@@ -64,7 +66,8 @@ EXPORTS = r"""(
         FOR name IN string_split(coalesce(lines[1], ''), ';')] AS header
     FROM (
         SELECT file_name,
-            [line FOR line IN string_split_regex(coalesce(body, ''), '\r?\n') IF line != ''] AS lines
+            [line FOR line IN string_split_regex(coalesce(body, ''), '\r?\n') IF line != '']
+                AS lines
         FROM matrix_exports))"""
 
 MATRIX_EXPORT_CHECK = f"""

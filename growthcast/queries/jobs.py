@@ -17,7 +17,7 @@ from growthcast.plans.forecasting import (
 from growthcast.plans.hits import train_hit_classifier
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
-from growthcast.sources.outputs import load_matrix, publish_csv
+from growthcast.sources.matrix_csv import load_matrix, publish_csv
 from growthcast.sources.tables import read_documents, read_matrix, read_readings
 from growthcast.workspace import new_work_folder
 

@@ -94,7 +94,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven ridge penalties, validated on the end of the train side so the test side stays unseen."""
+    """Seven ridge penalties, validated on the end of the train side to keep test rows unseen."""
     return selection.search_ridge_penalty(_enriched_examples(spark, data_dir))
 
 

@@ -47,4 +47,5 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily test error, kept current from the stream of logged forecasts."""
     output = new_work_folder(spark, "accuracy")
     days = monitor_accuracy(stream_forecast_log(spark, data_dir), output).wait().table()
-    return days.select("model_name", "scored_on", "row_count", "mae", "rmse", "tolerance_5m_accuracy")
+    errors = ("mae", "rmse", "tolerance_5m_accuracy")
+    return days.select("model_name", "scored_on", "row_count", *errors)

@@ -17,6 +17,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def job_session(name: str) -> SparkSession:
     """A tuned session for one job. The master and the resources come from `spark-submit`."""
     builder = SparkSession.builder.appName(name)

@@ -1,5 +1,8 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
+from collections.abc import Iterator
+
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -20,12 +23,12 @@ def open_in_task(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder; none if it doesn't exist."""
-    filesystem, hadoop_path = _locate(spark, folder)
-    if not filesystem.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(hadoop_path)]
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a pattern, fetched as they are asked for."""
+    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    filesystem, hadoop_path = _locate(spark, f"{literal_folder}/{pattern}")
+    for status in reversed(filesystem.globStatus(hadoop_path) or []):
+        yield status.getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

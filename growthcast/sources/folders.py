@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.session import shuffle_tasks
 from growthcast.sources.filesystem import open_in_task, to_uri
 from growthcast.sources.tables import FILES_SCHEMA
 
@@ -57,7 +58,7 @@ def _list_level(root: str, level: str, is_final: bool, folders: Batches) -> Batc
 def _list_files(triggers: DataFrame, root: str, levels: list[str]) -> DataFrame:
     """For each row of `triggers`, the file_name of every match, spread evenly over the cluster."""
     names = triggers.selectExpr("'' AS file_name")
-    tasks = int(triggers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(triggers.sparkSession)
     for depth, level in enumerate(levels, start=1):
         lister = partial(_list_level, root, level, depth == len(levels))
         # A fixed number of tasks, since the size of the names says nothing about the work.
@@ -96,7 +97,10 @@ def _read_bodies(root: str, batches: Batches) -> Batches:
 def read_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """file_name and body of each file that matches, names with a leading underscore included."""
     root, levels = _split_pattern(spark, pattern)
-    names = _list_files(spark.range(1, numPartitions=1), root, levels)
+    # Spark takes the size of an RDD as unknown. It would take a literal row's size for that of
+    # all the files, and broadcast them in a join.
+    trigger = spark.sparkContext.parallelize([(0,)], 1).toDF("tick INT")
+    names = _list_files(trigger, root, levels)
     return names.mapInArrow(partial(_read_bodies, root), FILES_SCHEMA)
 
 

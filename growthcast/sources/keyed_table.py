@@ -29,9 +29,12 @@ class KeyedTable:
 
     def _live_versions(self) -> list[Version]:
         """The latest snapshot and every upsert since."""
-        versions = self.output.versions()
-        snapshots = [i for i, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        live = []
+        for version in self.output.versions():
+            live.append(version)
+            if version.label == _SNAPSHOT:
+                break
+        return live
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those whose keys also occur there."""
@@ -52,7 +55,7 @@ class KeyedTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether an upsert of this name has taken effect."""
-        return any(version.label == f"upsert-{change_id}" for version in self.output.versions())
+        return any(self.output.versions(f"upsert-{change_id}"))
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Insert these rows, which are unique by key, or put them in place of the stored ones."""

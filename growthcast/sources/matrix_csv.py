@@ -1,21 +1,13 @@
-"""Matrices as `;`-separated CSV with a header.
-
-`write_csv` and `read_csv` are an exact round trip. The `*_exports` functions are for older files,
-whose headers differ from file to file and whose fields may be dirty.
-"""
-
-from collections.abc import Sequence
+"""Matrices as `;`-separated CSV with a header, which reads back digit for digit."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
-from growthcast.operators.columns import project, require_columns
-from growthcast.operators.joins import join_lookup
-
-SEPARATOR = ";"
+from growthcast.operators.columns import project
+from growthcast.sources.matrix_exports import SEPARATOR, read_exports
+from growthcast.sources.outputs import Output
+from growthcast.workspace import materialize
 
 _OPTIONS = {
     "sep": SEPARATOR,
@@ -32,26 +24,12 @@ _COLUMN_TYPES = {
     "ts": LongType(),
 }
 
-_TIME_HEADER = "timestamp"
-_DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_LINES = r"array_remove(split(coalesce(body, ''), r'\r?\n'), '')"
-
 
 def write_csv(matrix: DataFrame, path: str) -> None:
     """Write a new folder of part files, each with the header."""
     matrix.write.options(**_OPTIONS).csv(path)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first of the files."""
-    return spark.read.options(**_OPTIONS).csv(path).columns
-
-
-def matrix_schema(columns: Sequence[str]) -> StructType:
-    """The schema of a matrix with these columns: all are doubles but the key and ts."""
-    return StructType([StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in columns])
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, with null for NaN and infinite cells.
 
@@ -64,118 +42,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return project(reader.csv(path, schema, multiLine=has_text).fillna(""), schema.names)
 
 
-def _fields(line: str) -> str:
-    return f"split({line}, {text(SEPARATOR)})"
-
-
-def _header_names(offset: int, grid: Grid) -> str:
-    """SQL for the names under which exports have stored the counter at an age."""
-    prefixes = (f"CN.{grid.counter.upper()}", grid.counter, f"{grid.counter}_")
-    return array(text(f"{prefix}{offset}") for prefix in prefixes)
-
+def publish_csv(matrix: DataFrame, root: str) -> DataFrame:
+    """Replace the output at `root` with this matrix as CSV, and return it as read back."""
+    spark = matrix.sparkSession
+    path = Output(spark, root).publish(lambda folder: write_csv(matrix, folder))
+    return read_csv(spark, path, matrix.schema)
 
-def _positions(header: str, grid: Grid) -> str:
-    """SQL for where ts and each value column stand in a header, from 1; null where absent."""
-    offsets = [*grid.offsets, grid.target_sec]
-    wanted = array([array([text(_TIME_HEADER)]), *(_header_names(o, grid) for o in offsets)])
-    found = f"array_remove(transform(names, name -> int(array_position({header}, name))), 0)"
-    return f"transform({wanted}, names -> array_min({found}))"
 
+def load_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Parse a CSV matrix once, for jobs that scan it many times. Its first column is the key.
 
-def _typed_rows(lines: DataFrame, grid: Grid) -> DataFrame:
-    """A matrix from rows of file_name, row_id, line and the positions of the file's columns."""
-    decimal = f"IF(field RLIKE r'{_DECIMAL}', field, NULL)"
-    picked = f"transform(transform(positions, p -> get(fields, p - 1)), field -> {decimal})"
-    # Decimal arithmetic floors exactly; the double keeps absurd exponents away from it.
-    seconds = """CASE
-        WHEN abs(numbers[0]) < 0.5 THEN floor(numbers[0])
-        WHEN abs(numbers[0]) < 1e19 THEN try_cast(floor(try_cast(texts[0] AS DECIMAL(38, 18))) AS BIGINT)
-    END"""
-    values = (
-        f"{finite(f'numbers[{i}]')} AS {quoted(column)}"
-        for i, column in enumerate(grid.value_columns, start=1)
-    )
-    return (
-        lines.selectExpr("*", f"{once(_fields('line'))} AS fields")
-        .selectExpr("file_name", "row_id", f"{picked} AS texts")
-        .selectExpr("*", "try_cast(texts AS ARRAY<DOUBLE>) AS numbers")
-        .selectExpr("file_name", "row_id", f"{seconds} AS ts", *values)
-    )
-
-
-def _header_and_lines(files: DataFrame) -> DataFrame:
-    require_columns(files, ["file_name", "body"])
-    return files.selectExpr(
-        "file_name", f"{once(_LINES)} AS lines"
-    ).selectExpr(
-        "file_name",
-        f"""inline(array(struct(
-            {_fields("coalesce(get(lines, 0), '')")} AS header,
-            slice(lines, 2, size(lines)) AS data)))""",
-    )
-
-
-def parse_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """One typed matrix from rows of file_name and body, each file read by its own header.
-
-    Returns file_name, row_id (the lines have no key of their own), ts and the value columns.
-    Empty lines are skipped, the leftmost of two matching columns counts, and a field that is
-    absent or not a finite decimal number is null.
+    `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
     """
-    lines = (
-        _header_and_lines(files)
-        .selectExpr("file_name", "data", f"{_positions('header', grid)} AS positions")
-        .selectExpr("file_name", "positions", "posexplode(data) AS (line_no, line)")
-        .selectExpr("*", "format_string('%s:%010d', file_name, line_no) AS row_id")
-    )
-    return _typed_rows(lines, grid)
-
-
-def read_exports(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """`parse_exports` for a file, folder or pattern on disk.
-
-    The files are read as lines, so a large one is shared among many tasks.
-    """
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_no",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
-        .where("line != ''")
-    )
-    headers = (
-        lines.groupBy("path")
-        .agg(F.expr("min(struct(split_start, line_no, line)) AS first"))
-        .selectExpr("*", f"{once(_fields('first.line'))} AS header")
-        .selectExpr(
-            "path",
-            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-            "first.line_no AS header_no",
-            f"{_positions('header', grid)} AS positions",
-        )
-    )
-    data = join_lookup(lines, headers, ["path"], broadcast_rows=100_000).where("line_no != header_no")
-    row_id = "format_string('%s:%015d:%019d', file_name, split_start, line_no)"
-    return _typed_rows(data.selectExpr("*", f"{row_id} AS row_id"), grid)
-
-
-def check_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Per file: which columns it has, whether the target is last, and how many lines are ragged."""
-    target_names = _header_names(grid.target_sec, grid)
-    is_ragged = f"size({_fields('line')}) != size(header)"
-    return (
-        _header_and_lines(files)
-        .selectExpr("*", f"{_positions('header', grid)} AS positions")
-        .selectExpr(
-            "file_name",
-            "positions[0] IS NOT NULL AS has_timestamp",
-            "element_at(positions, -1) IS NOT NULL AS has_target",
-            f"array_contains({target_names}, element_at(header, -1)) AS target_is_last",
-            f"size(array_compact(slice(positions, 2, {grid.steps}))) AS hour_columns",
-            "bigint(size(data)) AS data_lines",
-            f"bigint(size(filter(data, line -> {is_ragged}))) AS ragged_lines",
-        )
-    )
+    if published := Output(spark, path).latest():
+        path = published.path
+    header = spark.read.options(**_OPTIONS).csv(path).columns
+    if "ts" not in header:
+        return materialize(read_exports(spark, path, grid).drop("file_name"))
+    fields = [StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in header]
+    return materialize(read_csv(spark, path, StructType(fields)))

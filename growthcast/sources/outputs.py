@@ -7,24 +7,16 @@ and readers of an earlier version are never disturbed. Expiring old versions is
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.reporting import report_values
-from growthcast.sources.filesystem import create_marker, list_names
-from growthcast.sources.matrix_csv import (
-    matrix_schema,
-    read_csv,
-    read_exports,
-    read_header,
-    write_csv,
-)
-from growthcast.workspace import materialize
+from growthcast.sources.filesystem import create_marker, names_descending
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{10})-[0-9a-f]{8}-(?P<label>[\w.+-]+)")
+_PREFIX = "??????????-????????-"
 
 
 @dataclass(frozen=True, order=True)
@@ -41,25 +33,25 @@ class Output:
     spark: SparkSession
     root: str
 
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        names = map(_VERSION_NAME.fullmatch, list_names(self.spark, f"{self.root}/commits"))
-        return sorted(
-            Version(int(name["number"]), name["label"], f"{self.root}/data/{name[0]}")
-            for name in names
-            if name
-        )
+    def versions(self, label: str = "*") -> Iterator[Version]:
+        """The committed versions, newest first; with a label, only those that bear it."""
+        for name in names_descending(self.spark, f"{self.root}/commits", f"{_PREFIX}{label}"):
+            if parts := _VERSION_NAME.fullmatch(name):
+                yield Version(int(parts["number"]), parts["label"], f"{self.root}/data/{name}")
+
+    def latest(self) -> Version | None:
+        return next(self.versions(), None)
 
     def current(self) -> str:
-        """The folder of the version in force."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return versions[-1].path
+        """The folder of the version in force. Fails if there is none."""
+        if version := self.latest():
+            return version.path
+        raise FileNotFoundError(f"Nothing has been published in {self.root}")
 
     def publish(self, write: Callable[[str], object], label: str = "full") -> str:
         """Have `write` fill a new folder, then put it in force. Returns the folder."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label takes only letters, digits and _.+- but got {label!r}")
@@ -70,27 +62,12 @@ class Output:
         return path
 
 
-def publish_csv(matrix: DataFrame, root: str) -> DataFrame:
-    """Replace the output at `root` with this matrix as CSV, and return it as read back."""
-    spark = matrix.sparkSession
-    path = Output(spark, root).publish(lambda folder: write_csv(matrix, folder))
-    return read_csv(spark, path, matrix.schema)
-
-
 def publish_table(frame: DataFrame, root: str) -> DataFrame:
     """Replace the output at `root` with these rows as Parquet, and return them as read back."""
     spark = frame.sparkSession
     return spark.read.schema(frame.schema).parquet(Output(spark, root).publish(frame.write.parquet))
 
 
-def load_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Parse a CSV matrix once, for jobs that scan it many times. Its first column is the key.
-
-    `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
-    """
-    versions = Output(spark, path).versions()
-    path = versions[-1].path if versions else path
-    header = read_header(spark, path)
-    if "ts" not in header:
-        return materialize(read_exports(spark, path, grid).drop("file_name"))
-    return materialize(read_csv(spark, path, matrix_schema(header)))
+def load_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that `publish_table` last put in force at `root`."""
+    return spark.read.parquet(Output(spark, root).current())

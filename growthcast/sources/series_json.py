@@ -106,9 +106,9 @@ def parse_series(
         "*", f"transform(elements.timestamp, t -> {parse_epoch('t')}) AS epochs"
     )
     if free_form_times:
-        unread = F.expr("zip_with(elements.timestamp, epochs, (t, s) -> IF(s IS NULL, t, NULL))")
-        lenient = free_form_epochs(unread, day_first)
-        parsed = parsed.withColumn("lenient", lenient).withColumn(
+        unread = "zip_with(elements.timestamp, epochs, (t, s) -> IF(s IS NULL, t, NULL))"
+        if_any = F.expr(f"IF(exists(epochs, s -> s IS NULL), {unread}, array())")
+        parsed = parsed.withColumn("lenient", free_form_epochs(if_any, day_first)).withColumn(
             "epochs", F.expr("zip_with(epochs, lenient, (a, b) -> coalesce(a, b))")
         )
     values = ", ".join(f"{finite('e.' + quoted(field))} AS {quoted(field)}" for field in fields)

@@ -9,7 +9,7 @@ from growthcast.functions.sql import array, quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
 from growthcast.operators.matrix import accepted
-from growthcast.operators.outliers import judge_cells
+from growthcast.operators.outliers import flag_cells
 from growthcast.operators.sanitizers import OutlierFilter
 from growthcast.plans.datasets import check_documents
 from growthcast.plans.forecasting import score_checked
@@ -55,7 +55,7 @@ def alert_on_outliers(
     rows = accepted(check_documents(documents, grid, training=False))
     offsets = array(f"{offset}L" for offset in grid.offsets)
     alerts = (
-        judge_cells(rows, outliers, grid.step_columns, keep=["file_name"])
+        flag_cells(rows, outliers, grid.step_columns, keep=["file_name"])
         .where("direction IS NOT NULL")
         .selectExpr(
             "file_name",

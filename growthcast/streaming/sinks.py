@@ -40,7 +40,7 @@ def writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWrite
     arrived and ends, which suits a scheduled job.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    return stream.writeStream.options(checkpointLocation=f"{output}/checkpoint").trigger(**trigger)
 
 
 def append(
@@ -52,7 +52,9 @@ def append(
     return StreamJob([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
-def append_checked(checked: DataFrame, key: str, output: str, every: str | None = None) -> StreamJob:
+def append_checked(
+    checked: DataFrame, key: str, output: str, every: str | None = None
+) -> StreamJob:
     """Append checked rows, the usable ones to a table and the others to its quarantine.
 
     The two are partitions of one sink, so each input is read once and one commit covers both.
@@ -70,7 +72,9 @@ def append_checked(checked: DataFrame, key: str, output: str, every: str | None
     )
 
 
-def upsert(totals: DataFrame, keys: Sequence[str], output: str, every: str | None = None) -> StreamJob:
+def upsert(
+    totals: DataFrame, keys: Sequence[str], output: str, every: str | None = None
+) -> StreamJob:
     """Keep `<output>/table` equal to a streaming aggregate, writing only the groups that change.
 
     A batch that is replayed after a stop upserts the same rows again, which changes nothing.

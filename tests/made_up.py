@@ -135,7 +135,9 @@ EXPORTS = {
     "out_1.csv": "timestamp;CN.VIEWS3600;CN.VIEWS7200;CN.VIEWS604800\n1634660608.0;1.5;2;3\n",
     "out_2.csv": "\r\nviews604800;timestamp;views3600\r\n9;-0.5;4.71165E+06\r\n\r\n9;1e30;+.5\r\n",
     "out_3.csv": "timestamp;views_3600_DERIV;views_3600;views3600\n5;6;7;8\n5;6;7;8\n5\n1;2;3;4;5",
-    "out_4.csv": "Timestamp;views_3600;views_03600;views_7200\ninf;n/a;1;1234567,5\n1; 2;3;1e999\n;;;",
+    "out_4.csv": (
+        "Timestamp;views_3600;views_03600;views_7200\ninf;n/a;1;1234567,5\n1; 2;3;1e999\n;;;"
+    ),
     "out_5.csv": "timestamp;views_604800",
     "out_6.csv": "",
     "out_7.csv": None,

@@ -18,7 +18,7 @@ from growthcast.operators.sanitizers import (
 )
 from growthcast.plans.analysis import analyse, compare_sanitizers
 from growthcast.queries import analysis_sql, cleaning, cleaning_sql
-from growthcast.sources.outputs import load_matrix
+from growthcast.sources.matrix_csv import load_matrix
 from growthcast.sources.tables import read_matrix
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import INF, NAN
@@ -65,7 +65,8 @@ def allowed_quartiles(values):
 def test_estimated_quartiles_keep_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     matrix = read_matrix(spark, data_dir).toPandas().set_index("video_id")
-    flagged = cleaning.approx_iqr_filter(spark, data_dir).toPandas().set_index("video_id").is_outlier
+    flags = cleaning.approx_iqr_filter(spark, data_dir).toPandas()
+    flagged = flags.set_index("video_id").is_outlier
     bounds = cleaning.approx_iqr_bounds(spark, data_dir).collect()
     assert [row.column_name for row in bounds] == list(matrix.columns)
 
@@ -121,7 +122,8 @@ def test_a_custom_sanitizer_is_reported_beside_the_others(spark):
             return dict.fromkeys(self.checked_columns(frame), (0, INF))
 
     rows = column(spark, [-1, 1, 2, 3, 4, 99])
-    assert [row[:6] for row in sanitize(rows, [NotNegative(), IqrSanitizer()]).report.collect()] == [
+    report = sanitize(rows, [NotNegative(), IqrSanitizer()]).report
+    assert [row[:6] for row in report.collect()] == [
         (0, "chain", None, 6, 2, 4),
         (1, "not_negative", None, 6, 1, 5),
         (2, "iqr", 3, 5, 1, 4),
@@ -149,9 +151,11 @@ def test_the_analysis_job_publishes_its_cleaned_matrices(spark, odd_dir, tmp_pat
 
 def test_correlations_use_pairwise_complete_rows_and_survive_large_means(spark):
     rows = [(1e12 + 1, 1, 0.1, None), (1e12 + 2, 3, 0.1, None), (1e12 + 4, 2, 0.1, 7)]
-    frame = small_table(spark, [*rows, (None, 9, 5, None)], "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    rows.append((None, 9, 5, None))
+    frame = small_table(spark, rows, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
     expected = {"a": 1, "b": np.corrcoef([1, 2, 4], [1, 3, 2])[0, 1], "c": None, "d": None}
     one = correlate_with(frame, frame.columns, "a").select("column_name", "correlation")
-    every = correlate_all(frame, frame.columns).where("column_a = 'a'").select("column_b", "correlation")
+    every = correlate_all(frame, frame.columns).where("column_a = 'a'")
+    every = every.select("column_b", "correlation")
     assert dict(one.collect()) == pytest.approx(expected, abs=3e-5)
     assert dict(every.collect()) == pytest.approx(expected, abs=3e-5)

@@ -4,13 +4,14 @@ import pytest
 
 from growthcast.cli import main
 from growthcast.queries.catalog import all_queries
-from growthcast.sources.outputs import Output, load_matrix
+from growthcast.sources.matrix_csv import load_matrix
+from growthcast.sources.outputs import load_table
 from tests.compare import assert_same_rows
 from tests.made_up import files, write_files
 
 
 def published(spark, root):
-    return spark.read.parquet(Output(spark, str(root)).current())
+    return load_table(spark, str(root))
 
 
 def test_build_analyse_train_and_score(spark, tmp_path, reports):
@@ -32,6 +33,9 @@ def test_build_analyse_train_and_score(spark, tmp_path, reports):
     forecasts = published(spark, tmp_path / "run/forecasts")
     unscored = published(spark, tmp_path / "run/scoring/quarantine")
     assert forecasts.count() + unscored.count() == len(files())
+    sides = published(spark, tmp_path / "run/metrics").select("split_name", "row_count")
+    binned = published(spark, tmp_path / "run/histogram").groupBy("split_name").sum("row_count")
+    assert dict(binned.collect()) == dict(sides.collect())
 
     run("score", "again", *raw, *model)
     run("watch-forecasts", "live", *raw, *model)

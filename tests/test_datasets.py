@@ -11,7 +11,8 @@ from growthcast.operators.matrix import rows_from_readings
 from growthcast.plans import datasets
 from growthcast.queries import files_sql
 from growthcast.sources.folders import read_folder
-from growthcast.sources.outputs import Output, load_matrix
+from growthcast.sources.matrix_csv import load_matrix
+from growthcast.sources.outputs import Output
 from growthcast.sources.series_json import flatten_series, parse_series
 from growthcast.sources.tables import FILES_SCHEMA, read_documents, read_readings
 from tests.compare import assert_same_rows, run_sql
@@ -49,7 +50,8 @@ def test_each_file_of_a_folder_is_used_or_quarantined(spark, odd_dir, tmp_path,
 def test_files_and_long_readings_agree_on_any_grid(spark, odd_dir, training):
     grid = Grid(steps=7, step_sec=1801, target_sec=2 * DAY)
     raw = read_documents(spark, odd_dir)
-    long = rows_from_readings(flatten_series(parse_series(raw)), "file_name", grid, training=training)
+    readings = flatten_series(parse_series(raw))
+    long = rows_from_readings(readings, "file_name", grid, training=training)
     whole = datasets.check_documents(raw, grid, training=training)
     assert_same_rows(long, whole.where("coalesce(reason, '') NOT IN ('unreadable', 'no_data')"))
 

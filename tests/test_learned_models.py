@@ -37,7 +37,8 @@ def full_size(spark, odd_dir) -> dict[str, pd.DataFrame]:
     """The result of each slow query. They spend their time waiting, so they run side by side."""
     queries = [getattr(models, f"train_{preset}") for preset in ERROR_SHARES]
     queries += [models.model_comparison, jobs.hit_classifier]
-    return dict(map_concurrently(spark, lambda q: (q.__name__, q(spark, odd_dir).toPandas()), queries))
+    results = map_concurrently(spark, lambda query: query(spark, odd_dir).toPandas(), queries)
+    return {query.__name__: rows for query, rows in zip(queries, results)}
 
 
 def mean_guess_error(forecasts: pd.DataFrame) -> float:
@@ -51,7 +52,8 @@ def test_presets_beat_the_mean_on_later_videos(full_size, preset):
     rows = full_size[f"train_{preset}"]
     test = rows[rows.split_name == "test"]
     assert np.isfinite(rows.predicted).all() and rows.video_id.is_unique
-    assert errors(test.actual, test.predicted)["mae"] < ERROR_SHARES[preset] * mean_guess_error(rows)
+    allowed = ERROR_SHARES[preset] * mean_guess_error(rows)
+    assert errors(test.actual, test.predicted)["mae"] < allowed
     assert rows.actual.duplicated().any() and rows.groupby("actual").predicted.nunique().max() == 1
 
 
@@ -122,9 +124,9 @@ def test_the_linear_support_vector_fit_reaches_its_minimum(spark, odd_dir, repor
 
 @pytest.mark.parametrize("kernel", KERNELS)
 def test_each_kernel_fits_a_curve_that_suits_it(spark, kernel):
-    curve = {"rbf": np.cos, "linear": np.negative, "poly": lambda x: x**3, "sigmoid": np.tanh}[kernel]
+    curves = {"rbf": np.cos, "linear": np.negative, "poly": lambda x: x**3, "sigmoid": np.tanh}
     inputs = np.linspace(-3, 3, 400)
-    frame = small_table(spark, zip(inputs, curve(inputs)), "x DOUBLE, label DOUBLE")
+    frame = small_table(spark, zip(inputs, curves[kernel](inputs)), "x DOUBLE, label DOUBLE")
     model = SupportVectorRegressor(kernel, epsilon=0.02, feature_cols=["x"]).fit(frame)
     rows = model.transform(frame).toPandas()
     assert (rows.predicted - rows.label).abs().max() < 0.05 * rows.label.std()
@@ -180,6 +182,7 @@ def test_scoring_fails_without_a_fit_a_column_or_a_value(spark, odd_dir, tmp_pat
 def test_custom_stages_forecast_files_that_training_never_saw(spark, odd_dir):
     rows = jobs.custom_stages_run(spark, odd_dir).toPandas().set_index("file_name")
     complete = run_sql(files_sql.FILE_INFERENCE_ROWS, odd_dir).to_pandas().dropna()
-    truth = run_sql(files_sql.FILE_TRAINING_ROWS, odd_dir).to_pandas().set_index("file_name")[TARGET]
+    built = run_sql(files_sql.FILE_TRAINING_ROWS, odd_dir).to_pandas()
+    truth = built.set_index("file_name")[TARGET]
     assert sorted(rows.index) == sorted(complete.file_name)
     assert errors(truth, rows.predicted)["mae"] < 0.5 * errors(truth, truth.mean())["mae"]

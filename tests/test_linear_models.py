@@ -23,8 +23,8 @@ def enriched(matrix_sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def unlabelled(rows_sql: str, key: str, data_dir: str) -> pd.DataFrame:
-    matrix = f"SELECT {key} AS video_id, * EXCLUDE ({key}), 0.0::DOUBLE AS {TARGET} FROM ({rows_sql})"
-    return enriched(matrix, data_dir)
+    columns = f"{key} AS video_id, * EXCLUDE ({key}), 0.0::DOUBLE AS {TARGET}"
+    return enriched(f"SELECT {columns} FROM ({rows_sql})", data_dir)
 
 
 def fit(train: pd.DataFrame, alpha: float = 60) -> pd.Series:
@@ -168,4 +168,5 @@ def test_collinear_and_constant_features_still_give_a_best_fit(spark):
     frame = small_table(spark, rows, "a DOUBLE, b DOUBLE, c DOUBLE, label DOUBLE")
     model = RidgeRegressor(0, feature_cols=["a", "b", "c"]).fit(frame)
     assert model.get("weights")["c"] == 0
-    assert all(row.predicted == pytest.approx(row.label) for row in model.transform(frame).collect())
+    for row in model.transform(frame).collect():
+        assert row.predicted == pytest.approx(row.label)

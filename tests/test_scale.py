@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,11 +45,12 @@ def test_row_wise_queries_need_neither_a_shuffle_nor_python(spark, odd_dir, quer
     ids=lambda query: query.__name__,
 )
 def test_ordered_work_stays_partitioned_and_in_the_jvm(spark, odd_dir, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(query(spark, odd_dir)))
+    plan = plan_of(query(spark, odd_dir))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
 def test_scans_read_only_what_they_need(spark, odd_dir):
-    assert "struct<video_id:bigint,ts:bigint>" in plan_of(features.calendar_features(spark, odd_dir))
+    assert "<video_id:bigint,ts:bigint>" in plan_of(features.calendar_features(spark, odd_dir))
     assert "EqualTo(split_name,test)" in plan_of(evaluation.tolerance_accuracy(spark, odd_dir))
     assert "likes" not in plan_of(series.resample_linear(spark, odd_dir))
 
@@ -97,7 +99,7 @@ def test_what_is_stored_of_a_series_does_not_grow_with_its_length(skewed):
 
 def test_summaries_of_many_tasks_meet_in_a_tree(spark):
     doubles = as_doubles(spark.range(1000, numPartitions=11), ["id"])
-    assert reduce_blocks(doubles, lambda block: block.sum(), lambda a, b: a + b, fan_in=3) == 499_500
+    assert reduce_blocks(doubles, np.sum, np.add, fan_in=3) == 499_500
 
 
 def test_intermediate_results_live_in_the_shared_folder(spark):

@@ -10,8 +10,9 @@ from growthcast.functions.times import epoch_seconds
 from growthcast.queries import files
 from growthcast.sources.folders import read_folder
 from growthcast.sources.keyed_table import KeyedTable
-from growthcast.sources.matrix_csv import parse_exports, read_exports
-from growthcast.sources.outputs import Output, load_matrix, publish_csv, publish_table
+from growthcast.sources.matrix_csv import load_matrix, publish_csv
+from growthcast.sources.matrix_exports import parse_exports, read_exports
+from growthcast.sources.outputs import Output, load_table, publish_table
 from growthcast.sources.series_json import flatten_series, parse_series
 from growthcast.sources.tables import FILES_SCHEMA
 from tests.compare import assert_same_rows
@@ -99,7 +100,8 @@ def test_the_caller_chooses_the_fields_nested_ones_included(spark):
         "a": '{"data": [{"shares": 3, "origin": {"search": 1.5}}]}',
         "b": '{"data": [{"shares": "3", "origin": {"search": 2}}]}',
     }
-    series = parse_series(small_table(spark, bodies.items(), FILES_SCHEMA), ["shares", "origin.search"])
+    documents = small_table(spark, bodies.items(), FILES_SCHEMA)
+    series = parse_series(documents, ["shares", "origin.search"])
     assert [row[-2:] for row in sorted(flatten_series(series).collect())] == [(3, 1.5), (None, 2)]
 
 
@@ -177,9 +179,9 @@ def test_a_write_that_stops_leaves_the_earlier_version_in_force(spark, tmp_path)
 
     with pytest.raises(InterruptedError):
         output.publish(write_and_stop)
-    assert spark.read.parquet(output.current()).count() == 1
+    assert load_table(spark, output.root).count() == 1
     publish_table(spark.range(3), output.root)
-    assert spark.read.parquet(output.current()).count() == 3
+    assert load_table(spark, output.root).count() == 3
 
 
 def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):

@@ -40,7 +40,7 @@ def deliver(part: pa.Table, data_dir: Path, name: str) -> str:
 
 
 def forget_last_commit(output: Path) -> None:
-    """Make it look as if each query had stopped after writing its last batch but before noting so."""
+    """Make it look as if each query had written its last batch, but stopped before noting so."""
     for commits in output.glob("**/checkpoint/commits"):
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         for name in (f"{last}", f".{last}.crc"):
@@ -48,7 +48,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 def run_with_stops(tmp_path: Path, name: str, start):
-    """Deliver a table in shuffled parts, restarting the job for each and replaying its last batch."""
+    """Deliver a table in shuffled parts. For each, the job restarts and replays its last batch."""
     for part in shuffled_parts(name):
         deliver(part, tmp_path / "in", name)
         forget_last_commit(tmp_path / "out")
@@ -130,7 +130,8 @@ def test_a_running_job_forecasts_files_as_they_land(spark, tmp_path):
     finally:
         job.stop()
     assert job.table().collect() == [("day/_long", START + HOUR, 100)]
-    assert dict(job.quarantine().collect()) == {"day/short": "incomplete", "day/empty": "unreadable"}
+    reasons = dict(job.quarantine().collect())
+    assert reasons == {"day/short": "incomplete", "day/empty": "unreadable"}
 
 
 def test_a_failed_batch_is_raised_and_then_made_up_for(spark, odd_dir, tmp_path, monkeypatch):
@@ -154,7 +155,8 @@ def test_a_stored_matrix_equals_a_rebuild_after_every_delivery(spark, tmp_path):
 
 def test_late_readings_add_move_and_withdraw_a_row(spark, tmp_path, monkeypatch):
     def readings(*rows):
-        return small_table(spark, [(1, *row) for row in rows], "video_id INT, ts BIGINT, views BIGINT")
+        schema = "video_id INT, ts BIGINT, views BIGINT"
+        return small_table(spark, [(1, *row) for row in rows], schema)
 
     stored = StoredMatrix.open(readings(), str(tmp_path), training=True)
 
@@ -173,7 +175,7 @@ def test_late_readings_add_move_and_withdraw_a_row(spark, tmp_path, monkeypatch)
     for delivery_id in ("b", "b", "again"):
         stored.merge(readings((0, 0)), delivery_id)
         assert state() == [(HOUR, 70)]
-    assert len(stored.table.output.versions()) == 3
+    assert stored.table.output.latest().number == 3
 
     stored.merge(readings((None, 5)), "c")
     assert state() == ["bad_timestamp"]
