@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthcast.functions.sql import once, quoted
 from growthcast.operators.columns import is_complete, with_columns
 from growthcast.sources.outputs import Output
-from growthcast.stages import Stage, param
+from growthcast.stages import Stage, load_stages, param, save_stages
 
 _HAS_FEATURES = "has_all_features"
 
@@ -38,8 +38,9 @@ class Forecaster:
         self.features = list(features)
         self.model = model
 
-    def _pipeline(self) -> PipelineModel:
-        return PipelineModel([*self.enrichers, FeatureCheck(self.features), self.model])
+    @property
+    def _stages(self) -> list[Transformer]:
+        return [*self.enrichers, FeatureCheck(self.features), self.model]
 
     def predict(self, rows: DataFrame, allow_incomplete: bool = False) -> DataFrame:
         """Add the column `predicted`. Features are matched by name, and other columns pass through.
@@ -49,15 +50,17 @@ class Forecaster:
         """
         fallback = "NULL" if allow_incomplete else "raise_error('A row lacks a feature value')"
         kept = [quoted(column) for column in rows.columns if column != "predicted"]
-        scored = self._pipeline().transform(rows.drop("predicted"))
+        scored = PipelineModel(self._stages).transform(rows.drop("predicted"))
         return scored.selectExpr(*kept, f"IF({_HAS_FEATURES}, predicted, {fallback}) AS predicted")
 
     def save(self, spark: SparkSession, root: str) -> None:
-        """Publish the forecaster as a Spark ML pipeline, replacing any earlier one at `root`."""
-        Output(spark, root).publish(self._pipeline().write().session(spark).save)
+        """Publish the forecaster, replacing any earlier one at `root`."""
+        Output(spark, root).publish(lambda folder: save_stages(spark, self._stages, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Forecaster":
         """The forecaster last saved at `root`. Fails if there is none."""
-        *enrichers, check, model = PipelineModel.load(Output(spark, root).current()).stages
-        return cls(enrichers, check.get("features"), model)
+        stages = load_stages(spark, Output(spark, root).current())
+        check = [type(stage) for stage in stages].index(FeatureCheck)
+        model = PipelineModel(stages[check + 1 :])
+        return cls(stages[:check], stages[check].get("features"), model)

@@ -19,6 +19,14 @@ from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.points import link_neighbours
 from growthcast.operators.resample import sample_ages
 
+# The early points and one example of a missing value: at most one per second of the grid,
+# however long or busy the series is.
+_EVIDENCE = """array_compact(concat(
+    collect_list(struct(ts, nanvl(value, NULL) AS value)) FILTER (WHERE is_early),
+    array(IF(bool_or(isnan(value)),
+        struct(min(ts) FILTER (WHERE isnan(value)) AS ts, double(NULL) AS value), NULL))
+)) AS evidence"""
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The matrix: the usable ones among checked rows."""
@@ -68,20 +76,21 @@ def pivot_ages(samples: DataFrame, key: str = "video_id", grid: Grid = DEFAULT_G
     return samples.groupBy(key).agg(F.expr("min(ts) AS ts"), *values)
 
 
-def _evidence(grid: Grid, training: bool) -> Column:
-    """Aggregate the points that decide a series' row, now or after any further readings.
+def _deciding_points(readings: DataFrame, key: str, grid: Grid, training: bool) -> DataFrame:
+    """The linked points that can decide a series' row, now or after any further readings.
 
-    More readings can only move the start earlier. So what counts is the points up to the final
-    age that is sampled, the first point beyond it, and one example of each defect: at most one
-    point per second of the grid, however long the series.
+    More readings can only move the start earlier. So what counts is the defects, and those that
+    are `is_early`: the points up to the final age that is sampled, and the first one beyond it.
+    A second in which any reading lacks its value has the value NaN.
     """
-    horizon = f"begin_ts + {grid.target_sec if training else grid.span_sec}"
-    point = "named_struct('ts', ts, 'value', nanvl(value, NULL))"
-    return F.expr(f"""array_compact(concat(
-        collect_set(IF(ts IS NULL OR coalesce(prev_ts, ts) <= {horizon}, {point}, NULL)),
-        array(IF(bool_or(isnan(value)),
-            named_struct('ts', min(IF(isnan(value), ts, NULL)), 'value', double(NULL)), NULL))
-    )) AS evidence""")
+    # NaN is the largest double, so it wins over any value in the same second.
+    value = f"max(coalesce(double({quoted(grid.counter)}), double('nan'))) AS value"
+    horizon = f"begin_ts + {_offsets(grid, training)[-1]}"
+    return (
+        link_neighbours(readings.groupBy(key, "ts").agg(F.expr(value)), [key])
+        .selectExpr("*", f"ts IS NULL OR coalesce(prev_ts, ts) <= {horizon} AS is_early")
+        .where("is_early OR isnan(value)")
+    )
 
 
 def rows_from_readings(
@@ -97,10 +106,7 @@ def rows_from_readings(
     `with_evidence` adds a column of the (ts, value) readings that must be kept in order to
     update the row when more arrive.
     """
-    # NaN is the largest double, so it marks each second in which any reading lacks its value.
-    value = f"max(coalesce(double({quoted(grid.counter)}), double('nan'))) AS value"
-    points = link_neighbours(readings.groupBy(key, "ts").agg(F.expr(value)), [key])
-
+    points = _deciding_points(readings, key, grid, training)
     in_scope = _in_scope("ts", grid, training)
     is_final = f"next_ts IS NULL OR NOT {_in_scope('next_ts', grid, training)}"
     samples = sample_ages(points.selectExpr("*", f"{is_final} AS is_final"), grid)
@@ -117,14 +123,14 @@ def rows_from_readings(
         F.expr("max(last_ts) AS last_ts"),
         F.expr(f"{reason} AS reason"),
         *_pivot(f"IF({in_scope}, sample, NULL)", offsets, grid),
-        *([_evidence(grid, training)] if with_evidence else []),
+        *([F.expr(_EVIDENCE)] if with_evidence else []),
     )
     cells = _row_cells([quoted(grid.column(offset)) for offset in offsets], grid, training)
     return rows.selectExpr(quoted(key), "reason", *cells, *(["evidence"] if with_evidence else []))
 
 
-def series_defect(grid: Grid, training: bool) -> str:
-    """SQL for the reason to refuse a row of `with_extent`; null if there is none."""
+def _series_defect(grid: Grid, training: bool) -> str:
+    """SQL for the reason to refuse a row of `_with_extent`; null if there is none."""
     in_scope = _in_scope("r.ts", grid, training)
     defect = _reason(
         "exists(readings, r -> r.ts IS NULL)",
@@ -135,7 +141,7 @@ def series_defect(grid: Grid, training: bool) -> str:
     return f"coalesce(problem, {defect})"
 
 
-def with_extent(series: DataFrame) -> DataFrame:
+def _with_extent(series: DataFrame) -> DataFrame:
     """Add begin_ts and last_ts to the rows of `parse_series`."""
     return series.selectExpr(
         "*", "array_min(readings.ts) AS begin_ts", "array_max(readings.ts) AS last_ts"
@@ -145,9 +151,9 @@ def with_extent(series: DataFrame) -> DataFrame:
 def refusals_by_mode(series: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """file_name, mode and reason for each file that training or inference would refuse."""
     verdicts = f"""stack(2,
-        'training', {series_defect(grid, training=True)},
-        'inference', {series_defect(grid, training=False)}) AS (mode, reason)"""
-    return with_extent(series).selectExpr("file_name", verdicts).where("reason IS NOT NULL")
+        'training', {_series_defect(grid, training=True)},
+        'inference', {_series_defect(grid, training=False)}) AS (mode, reason)"""
+    return _with_extent(series).selectExpr("file_name", verdicts).where("reason IS NOT NULL")
 
 
 def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training: bool) -> DataFrame:
@@ -170,8 +176,8 @@ def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training:
 
     cells = _row_cells([f"samples[{i}]" for i in range(len(offsets))], grid, training)
     return (
-        with_extent(series)
-        .selectExpr("*", f"{once(series_defect(grid, training))} AS reason")
+        _with_extent(series)
+        .selectExpr("*", f"{once(_series_defect(grid, training))} AS reason")
         .selectExpr("*", f"{ordered} AS ordered")
         .selectExpr("*", f"{points} AS points", f"{times} AS times")
         .selectExpr("*", f"{once(timeline)} AS timeline")

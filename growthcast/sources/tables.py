@@ -8,7 +8,7 @@ from growthcast.frames import spread
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import project
 from growthcast.operators.points import to_readings
-from growthcast.session import tuned
+from growthcast.session import shuffle_tasks, tuned
 
 # Declared schemas of the tables that can also arrive as streams.
 SNAPSHOTS_SCHEMA = (
@@ -57,7 +57,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream_table(spark, data_dir, "series_files", FILES_SCHEMA)
+    # A micro-batch is often one file, and moving a body costs far less than parsing it.
+    documents = _stream_table(spark, data_dir, "series_files", FILES_SCHEMA)
+    return documents.repartition(shuffle_tasks(spark), "file_name")
 
 
 def stream_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:

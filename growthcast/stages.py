@@ -1,9 +1,18 @@
 """Common ground for the library's `pyspark.ml` stages."""
 
+import json
+from collections.abc import Iterable, Iterator
+from pkgutil import resolve_name
 from typing import Any
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import SparkSession
+
+from growthcast.frames import small_table
+
+_STAGES_SCHEMA = "place INT, class_name STRING, settings STRING"
 
 
 def param(name: str, doc: str) -> Param:
@@ -21,3 +30,42 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def get(self, name: str) -> Any:
         """The value of a parameter."""
         return self.getOrDefault(name)
+
+    def to_json(self) -> str:
+        return json.dumps({key.name: value for key, value in self.extractParamMap().items()})
+
+    @classmethod
+    def from_json(cls, settings: str) -> "Stage":
+        return cls()._set(**json.loads(settings))
+
+
+def _flatten(stages: Iterable[Transformer]) -> Iterator[Transformer]:
+    for stage in stages:
+        yield from _flatten(stage.stages) if isinstance(stage, PipelineModel) else [stage]
+
+
+def save_stages(spark: SparkSession, stages: Iterable[Transformer], folder: str) -> None:
+    """Save a chain of stages: this library's in one JSON table, and any other in its own way.
+
+    `PipelineModel.save` would run one Python task per core of the cluster, one after the other,
+    for each Python stage.
+    """
+    rows = []
+    for place, stage in enumerate(_flatten(stages)):
+        settings = stage.to_json() if isinstance(stage, Stage) else None
+        if settings is None:
+            stage.save(f"{folder}/stage-{place}")
+        rows.append((place, f"{type(stage).__module__}:{type(stage).__qualname__}", settings))
+    small_table(spark, rows, _STAGES_SCHEMA).coalesce(1).write.json(f"{folder}/stages")
+
+
+def load_stages(spark: SparkSession, folder: str) -> list[Transformer]:
+    """The chain that `save_stages` saved, with nested pipelines laid out flat."""
+    return [
+        resolve_name(class_name).load(f"{folder}/stage-{place}")
+        if settings is None
+        else resolve_name(class_name).from_json(settings)
+        for place, class_name, settings in sorted(
+            spark.read.json(f"{folder}/stages", _STAGES_SCHEMA).collect()
+        )
+    ]

@@ -30,4 +30,5 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # New aliases, or Spark may fail to tell the two sides apart in a join with the source.
+    return frame.checkpoint().toDF(*frame.columns)

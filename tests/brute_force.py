@@ -75,3 +75,10 @@ def area_under_roc(is_hit: pd.Series, probability: pd.Series) -> float:
     """How often a hit outscores a miss, over all such pairs."""
     margins = np.subtract.outer(probability[is_hit].to_numpy(), probability[~is_hit].to_numpy())
     return float((np.sign(margins).mean() + 1) / 2)
+
+
+def allowed_estimates(values: pd.Series, shares: Sequence[float]) -> np.ndarray:
+    """For each quantile, the lowest and highest value within a thousandth of the ranks of it."""
+    ordered, n = np.sort(values.dropna()), values.count()
+    ranks = [(math.floor((p - 0.001) * n), math.ceil((p + 0.001) * n) + 1) for p in shares]
+    return ordered[np.clip(ranks, 1, n) - 1]

@@ -1,7 +1,5 @@
 """Quantiles, sanitizers and correlations."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +18,7 @@ from growthcast.plans.analysis import analyse, compare_sanitizers
 from growthcast.queries import analysis_sql, cleaning, cleaning_sql
 from growthcast.sources.matrix_csv import load_matrix
 from growthcast.sources.tables import read_matrix
+from tests.brute_force import allowed_estimates
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import INF, NAN
 
@@ -54,13 +53,6 @@ def test_quantiles_are_exact_on_hostile_columns(spark, buckets_per_scan):
         np.testing.assert_allclose(found[name].values, expected, rtol=1e-15, err_msg=name)
 
 
-def allowed_quartiles(values):
-    """The lowest and highest estimate of each quartile that is within a thousandth of the ranks."""
-    ordered, n = np.sort(values.dropna()), values.count()
-    ranks = [(math.floor((p - 0.001) * n), math.ceil((p + 0.001) * n) + 1) for p in (0.25, 0.75)]
-    return ordered[np.clip(ranks, 1, n) - 1]
-
-
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
 def test_estimated_quartiles_keep_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -73,7 +65,7 @@ def test_estimated_quartiles_keep_their_rank_error(spark, request, folder):
     surely = possibly = False
     for row in bounds:
         values = matrix[row.column_name]
-        (q1_low, q1_high), (q3_low, q3_high) = allowed_quartiles(values)
+        (q1_low, q1_high), (q3_low, q3_high) = allowed_estimates(values, [0.25, 0.75])
         assert row.value_count == values.count()
         assert q1_low <= row.q1 <= q1_high and q3_low <= row.q3 <= q3_high
         assert row.upper_bound == row.q3 + 3 * (row.q3 - row.q1)

@@ -93,6 +93,12 @@ def test_the_classifier_reports_each_rule_and_needs_both_classes(spark, odd_dir)
         train_hit_classifier(matrix, hit_views=1e15)
 
 
+@pytest.mark.parametrize("query", [models.train_ridge, models.model_comparison])
+def test_training_fails_without_usable_rows(spark, empty_dir, query):
+    with pytest.raises(ValueError, match="usable"):
+        query(spark, empty_dir)
+
+
 def test_preset_names_ignore_case_and_unknown_ones_fail(spark):
     assert model_preset("LightGBM").getMaxIter() == Recipe.preset().regressor.getMaxIter() == 200
     assert [step.setting for step in Recipe.preset("Ridge", "Chain").sanitizers] == [1.5, 2.5]

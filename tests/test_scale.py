@@ -10,7 +10,7 @@ from growthcast.operators.blocks import as_doubles, reduce_blocks
 from growthcast.operators.joins import join_lookup
 from growthcast.operators.matrix import rows_from_readings
 from growthcast.operators.points import link_neighbours, to_points
-from growthcast.queries import evaluation, features, files, models, series
+from growthcast.queries import cleaning, evaluation, features, files, models, series
 from growthcast.workspace import materialize, new_work_folder, shared_folder
 from tests.compare import assert_same_rows
 from tests.made_up import DAY
@@ -104,6 +104,20 @@ def test_summaries_of_many_tasks_meet_in_a_tree(spark):
 
 def test_intermediate_results_live_in_the_shared_folder(spark):
     assert new_work_folder(spark, "trial").startswith(shared_folder(spark))
-    rows = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
+    rows = materialize(spark.range(3))._jdf.queryExecution().analyzed().child().rdd()
     assert rows.isReliablyCheckpointed()
     assert shared_folder(spark) in rows.getCheckpointFile().get()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [cleaning.drop_flagged_keys, series.resample_cubic, series.resample_at_times],
+    ids=lambda query: query.__name__,
+)
+def test_results_do_not_depend_on_session_settings(spark, odd_dir, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.ansi.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert_same_rows(query(session, odd_dir), query(spark, odd_dir))
