@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
-from growthcast.models.presets import DEFAULT_MODEL, MODEL_PRESETS
+from growthcast.models.presets import DEFAULT_MODEL, MODEL_PRESETS, MODEL_SYNONYMS
 from growthcast.operators.hit_metrics import FINAL_THRESHOLD, HIT_VIEWS
 from growthcast.operators.sanitizers import SANITIZER_PRESETS, IqrSanitizer
 from growthcast.plans import analysis, datasets, forecasting, hits
@@ -23,7 +23,7 @@ from growthcast.reporting import logger, report
 from growthcast.session import job_session
 from growthcast.sources import tables
 from growthcast.sources.folders import read_folder, watch_folder
-from growthcast.sources.matrix_csv import load_matrix
+from growthcast.sources.matrix_csv import load_matrix, open_matrix
 from growthcast.sources.outputs import publish_table
 from growthcast.streaming import files, monitoring, readings
 
@@ -70,7 +70,7 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 def classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn from the first twelve hours which videos become hits, and decide the latest fifth."""
     run = hits.train_hit_classifier(
-        load_matrix(spark, args.matrix), hit_views=args.hit_views, final_threshold=args.threshold
+        open_matrix(spark, args.matrix), hit_views=args.hit_views, final_threshold=args.threshold
     )
     publish_table(run.decisions, f"{args.output}/decisions")
 
@@ -78,8 +78,7 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one delivery of readings into the stored training matrix."""
     delivery = tables.snapshot_readings(spark.read.parquet(args.delivery))
-    stored = StoredMatrix.open(delivery, args.output, grid=_grid(args), training=True)
-    stored.merge(delivery, args.delivery_id)
+    StoredMatrix(spark, args.output, _grid(args), training=True).merge(delivery, args.delivery_id)
 
 
 def watch_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,8 +135,14 @@ _OPTIONS = {
     "delivery": {"help": "Parquet files with video_id, observed_at and views"},
     "delivery-id": {"help": "a name for the delivery; one that has been merged is skipped"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
-    "model": {"default": DEFAULT_MODEL, "help": f"one of {', '.join(MODEL_PRESETS)}"},
-    "sanitizer": {"default": "none", "help": f"one of {', '.join(SANITIZER_PRESETS)}"},
+    "model": {
+        "type": str.lower,
+        "choices": [*MODEL_PRESETS, *MODEL_SYNONYMS],
+        "default": DEFAULT_MODEL,
+        "metavar": "PRESET",
+        "help": "one of %(choices)s",
+    },
+    "sanitizer": {"type": str.lower, "choices": SANITIZER_PRESETS, "help": "how to drop outliers"},
     "free-form-times": {"action": "store_true", "help": "read timestamps in any human format"},
     "hit-views": {"type": float, "default": HIT_VIEWS, "help": "a hit has more views than this"},
     "threshold": {"type": float, "default": FINAL_THRESHOLD, "help": "the probability of a call"},

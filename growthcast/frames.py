@@ -1,4 +1,4 @@
-"""Small conveniences for building DataFrames."""
+"""Small conveniences for building and partitioning DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from growthcast.session import shuffle_tasks
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed values, such as bounds or weights. Reading it needs no job."""
@@ -29,6 +31,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
+def in_long_tasks(frame: DataFrame) -> DataFrame:
+    """The same rows in few enough tasks for an aggregate whose partial results are large."""
+    spark = frame.sparkSession
+    return frame.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark)))
+
+
 def top_ranked(frame: DataFrame, count: int, order: Sequence[Column | str], name: str) -> DataFrame:
     """The first `count` rows in an order, with their rank from 1 as a column of this name."""
     rank = F.row_number().over(Window.orderBy(*order))

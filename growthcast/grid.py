@@ -36,6 +36,11 @@ class Grid:
         """The age of each step."""
         return list(range(self.step_sec, self.span_sec + 1, self.step_sec))
 
+    @property
+    def ages(self) -> list[int]:
+        """The age of each step, then that of the target."""
+        return [*self.offsets, self.target_sec]
+
     def column(self, offset: int) -> str:
         """The matrix column that holds the counter at this age."""
         return f"{self.counter}_{offset}"

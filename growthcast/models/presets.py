@@ -36,7 +36,7 @@ MODEL_PRESETS: dict[str, Callable[[], Estimator]] = {
     "ensemble": _ensemble,
 }
 # The presets that do the work of well-known single-machine learners.
-_SYNONYMS = {
+MODEL_SYNONYMS = {
     "lightgbm": "boosted_leaf_limited",
     "xgboost": "boosted_subsampled",
     "svr": "kernel_regression",
@@ -45,7 +45,7 @@ _SYNONYMS = {
 
 def model_preset(name: str) -> Estimator:
     """A new regressor of a preset. Case doesn't matter, and unknown names fail."""
-    preset = _SYNONYMS.get(name.lower(), name.lower())
+    preset = MODEL_SYNONYMS.get(name.lower(), name.lower())
     if preset not in MODEL_PRESETS:
         raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_PRESETS)}")
     return MODEL_PRESETS[preset]()

@@ -152,12 +152,16 @@ class CheckpointEnricher(Enricher):
             raise ValueError(f"Unknown mode {mode!r}; choose chained or delta")
         super().__init__(hours=hours, mode=mode, counter=counter)
 
+    @property
+    def inputs(self) -> dict[int, str]:
+        """The column that holds the count at each checkpoint hour."""
+        return {hour: f"{self.get('counter')}_{hour * HOUR_SEC}" for hour in self.get("hours")}
+
     def expressions(self, frame: DataFrame) -> dict[str, str]:
-        counts = {hour: f"{self.get('counter')}_{hour * HOUR_SEC}" for hour in self.get("hours")}
-        require_columns(frame, counts.values())
+        require_columns(frame, self.inputs.values())
         chained = self.get("mode") == "chained"
         differences, previous = {}, "0D"
-        for hour, count in counts.items():
+        for hour, count in self.inputs.items():
             difference = f"({quoted(count)} - {previous})"
             differences[f"d{hour}" if chained else f"gain{hour}"] = difference
             previous = difference if chained else quoted(count)

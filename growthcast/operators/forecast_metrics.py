@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthcast.frames import in_long_tasks
 from growthcast.functions.sql import array, double, percentage, quoted, ratio_or_zero, sum_of, text
 from growthcast.operators.columns import is_complete
 from growthcast.operators.joins import join_lookup
@@ -96,7 +97,7 @@ def error_quantiles(
     """Per group: row_count and `p<percentile>` of the absolute error, within n / accuracy ranks."""
     shares = array(double(percentile / 100) for percentile in percentiles)
     return (
-        _usable(forecasts)
+        in_long_tasks(_usable(forecasts))
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS row_count"),

@@ -39,8 +39,11 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     sizes = rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows)
-    hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("count")).limit(broadcast_rows)))
-    hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
-    hot = rows.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
-    others = rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how)
+    hottest = sizes.orderBy(F.desc("count")).limit(broadcast_rows)
+    # As one struct, a key that is null or partly null is recognised like any other.
+    hot_keys = F.broadcast(materialize(hottest.select(F.struct(*keys).alias("hot_key"))))
+    is_hot = F.struct(*keys) == F.col("hot_key")
+    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, keys, how)
+    others = rows.join(hot_keys, is_hot, "left_anti").join(lookup, keys, how)
     return hot.unionByName(others)

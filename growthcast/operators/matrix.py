@@ -1,6 +1,6 @@
 """Turn series into a matrix with one row per series and one column per age.
 
-Both builders return *checked rows*: the key, reason, ts and the value columns, for every series.
+The builders return *checked rows*: the key, reason, ts and the value columns, for every series.
 reason is null for a usable series and says what is wrong with any other, whose values are null.
 `accepted` and `refused` take the two apart.
 
@@ -18,14 +18,17 @@ from growthcast.functions.sql import array, once, quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.points import link_neighbours
 from growthcast.operators.resample import sample_ages
+from growthcast.workspace import materialize
 
-# The early points and one example of a missing value: at most one per second of the grid,
-# however long or busy the series is.
+_BOTH_MODES = "explode(array(true, false))"
+
+# The early ones of `_deciding_points`, and one example of a missing value: at most one per second
+# of the grid, however long or busy the series is.
 _EVIDENCE = """array_compact(concat(
     collect_list(struct(ts, nanvl(value, NULL) AS value)) FILTER (WHERE is_early),
     array(IF(bool_or(isnan(value)),
         struct(min(ts) FILTER (WHERE isnan(value)) AS ts, double(NULL) AS value), NULL))
-)) AS evidence"""
+))"""
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -38,12 +41,8 @@ def refused(checked: DataFrame, key: str) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(key, "reason")
 
 
-def _offsets(grid: Grid, training: bool) -> list[int]:
-    return [*grid.offsets, grid.target_sec] if training else grid.offsets
-
-
-def _in_scope(time: str, grid: Grid, training: bool) -> str:
-    return f"{time} < begin_ts + {grid.target_sec}" if training else "true"
+def _in_scope(time: str, grid: Grid) -> str:
+    return f"(NOT is_training OR {time} < begin_ts + {grid.target_sec})"
 
 
 def _reason(bad_time: str, missing_value: str, too_short: str, grid: Grid) -> str:
@@ -54,41 +53,42 @@ def _reason(bad_time: str, missing_value: str, too_short: str, grid: Grid) -> st
     END"""
 
 
-def _row_cells(values: list[str], grid: Grid, training: bool) -> list[str]:
-    """SQL for ts and the value columns, given reason, begin_ts, last_ts and each age's value."""
+def _checked(rows: DataFrame, key: str, grid: Grid, training: bool, *extra: str) -> DataFrame:
+    """Checked rows from the key, reason, begin_ts, last_ts and the value columns."""
     first_step = f"begin_ts + {grid.step_sec}"
     fallback = f"begin_ts + {grid.target_sec}" if training else "NULL"
     cells = {"ts": f"IF({first_step} < last_ts, {first_step}, {fallback})"}
-    cells.update(zip(map(grid.column, _offsets(grid, training)), values))
-    return [f"IF(reason IS NULL, {sql}, NULL) AS {quoted(name)}" for name, sql in cells.items()]
+    cells |= {c: quoted(c) for c in (grid.value_columns if training else grid.step_columns)}
+    if_usable = (f"IF(reason IS NULL, {sql}, NULL) AS {quoted(c)}" for c, sql in cells.items())
+    return rows.selectExpr(quoted(key), "reason", *if_usable, *extra)
 
 
-def _pivot(value: str, offsets: list[int], grid: Grid) -> list[Column]:
+def _pivot(value: str, grid: Grid) -> list[Column]:
     return [
-        F.expr(f"max(IF(offset_sec = {offset}, {value}, NULL)) AS {quoted(grid.column(offset))}")
-        for offset in offsets
+        F.expr(f"max(IF(offset_sec = {age}, {value}, NULL)) AS {quoted(grid.column(age))}")
+        for age in grid.ages
     ]
 
 
 def pivot_ages(samples: DataFrame, key: str = "video_id", grid: Grid = DEFAULT_GRID) -> DataFrame:
     """A matrix from the long rows of `resample_by_age`, by whichever method they were made."""
-    values = _pivot(quoted(grid.counter), _offsets(grid, training=True), grid)
-    return samples.groupBy(key).agg(F.expr("min(ts) AS ts"), *values)
+    return samples.groupBy(key).agg(F.expr("min(ts) AS ts"), *_pivot(quoted(grid.counter), grid))
 
 
 def _deciding_points(readings: DataFrame, key: str, grid: Grid, training: bool) -> DataFrame:
     """The linked points that can decide a series' row, now or after any further readings.
 
-    More readings can only move the start earlier. So what counts is the defects, and those that
-    are `is_early`: the points up to the final age that is sampled, and the first one beyond it.
-    A second in which any reading lacks its value has the value NaN.
+    More readings can only move the start earlier. So what counts is the defects, and what
+    is_early: the points up to the final age that is sampled, and the first one beyond it. A
+    second in which any reading lacks its value has the value NaN.
     """
     # NaN is the largest double, so it wins over any value in the same second.
     value = f"max(coalesce(double({quoted(grid.counter)}), double('nan'))) AS value"
-    horizon = f"begin_ts + {_offsets(grid, training)[-1]}"
+    horizon = f"begin_ts + {grid.target_sec if training else grid.span_sec}"
+    is_early = f"ts IS NULL OR coalesce(prev_ts, ts) <= {horizon}"
     return (
         link_neighbours(readings.groupBy(key, "ts").agg(F.expr(value)), [key])
-        .selectExpr("*", f"ts IS NULL OR coalesce(prev_ts, ts) <= {horizon} AS is_early")
+        .selectExpr("*", f"{is_early} AS is_early", f"{training} AS is_training")
         .where("is_early OR isnan(value)")
     )
 
@@ -106,81 +106,85 @@ def rows_from_readings(
     `with_evidence` adds a column of the (ts, value) readings that must be kept in order to
     update the row when more arrive.
     """
-    points = _deciding_points(readings, key, grid, training)
-    in_scope = _in_scope("ts", grid, training)
-    is_final = f"next_ts IS NULL OR NOT {_in_scope('next_ts', grid, training)}"
-    samples = sample_ages(points.selectExpr("*", f"{is_final} AS is_final"), grid)
-
-    offsets = _offsets(grid, training)
+    in_scope = _in_scope("ts", grid)
+    is_final = f"next_ts IS NULL OR NOT {_in_scope('next_ts', grid)} AS is_final"
+    points = _deciding_points(readings, key, grid, training).selectExpr("*", is_final)
     reason = _reason(
         "bool_or(ts IS NULL)",
         f"bool_or({in_scope} AND isnan(value))",
         f"NOT bool_or({in_scope} AND ts > begin_ts)",
         grid,
     )
-    rows = samples.groupBy(key).agg(
-        F.expr("min(begin_ts) AS begin_ts"),
-        F.expr("max(last_ts) AS last_ts"),
-        F.expr(f"{reason} AS reason"),
-        *_pivot(f"IF({in_scope}, sample, NULL)", offsets, grid),
-        *([F.expr(_EVIDENCE)] if with_evidence else []),
+    extra = {"evidence": _EVIDENCE} if with_evidence else {}
+    summary = {"begin_ts": "min(begin_ts)", "last_ts": "max(last_ts)", "reason": reason} | extra
+    rows = (
+        sample_ages(points, grid)
+        .selectExpr("*", f"IF({in_scope}, sample, NULL) AS visible")
+        .groupBy(key)
+        .agg(*(F.expr(sql).alias(name) for name, sql in summary.items()), *_pivot("visible", grid))
     )
-    cells = _row_cells([quoted(grid.column(offset)) for offset in offsets], grid, training)
-    return rows.selectExpr(quoted(key), "reason", *cells, *(["evidence"] if with_evidence else []))
+    return _checked(rows, key, grid, training, *extra)
 
 
-def _series_defect(grid: Grid, training: bool) -> str:
-    """SQL for the reason to refuse a row of `_with_extent`; null if there is none."""
-    in_scope = _in_scope("r.ts", grid, training)
+def _verdicts(series: DataFrame, grid: Grid, is_training: bool | str) -> DataFrame:
+    """The rows of `parse_series` with begin_ts, last_ts, is_training and reason."""
+    in_scope = _in_scope("r.ts", grid)
     defect = _reason(
         "exists(readings, r -> r.ts IS NULL)",
-        f"exists(readings, r -> {in_scope} AND r.{quoted(grid.counter)} IS NULL)",
-        f"NOT exists(readings, r -> {in_scope} AND r.ts > begin_ts)",
+        f"exists(readings, r -> r.{quoted(grid.counter)} IS NULL AND {in_scope})",
+        f"NOT exists(readings, r -> r.ts > begin_ts AND {in_scope})",
         grid,
     )
-    return f"coalesce(problem, {defect})"
-
-
-def _with_extent(series: DataFrame) -> DataFrame:
-    """Add begin_ts and last_ts to the rows of `parse_series`."""
-    return series.selectExpr(
-        "*", "array_min(readings.ts) AS begin_ts", "array_max(readings.ts) AS last_ts"
+    extent = ("array_min(readings.ts) AS begin_ts", "array_max(readings.ts) AS last_ts")
+    return series.selectExpr("*", *extent, f"{is_training} AS is_training").selectExpr(
+        "*", f"{once(f'coalesce(problem, {defect})')} AS reason"
     )
 
 
-def refusals_by_mode(series: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """file_name, mode and reason for each file that training or inference would refuse."""
-    verdicts = f"""stack(2,
-        'training', {_series_defect(grid, training=True)},
-        'inference', {_series_defect(grid, training=False)}) AS (mode, reason)"""
-    return _with_extent(series).selectExpr("file_name", verdicts).where("reason IS NOT NULL")
+def _sample_files(verdicts: DataFrame, grid: Grid) -> DataFrame:
+    """The rows of `_verdicts` with the value columns in place of their readings."""
+    pair = f"struct(r.ts AS ts, r.{quoted(grid.counter)} AS value)"
+    ordered = f"sort_array(transform(readings, r -> {pair}))"
+    is_largest = "NOT p.ts <=> get(ordered, i + 1).ts"
+    points = f"filter(ordered, (p, i) -> {_in_scope('p.ts', grid)} AND {is_largest})"
+    times = array(f"begin_ts + {age}" for age in grid.ages)
 
-
-def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training: bool) -> DataFrame:
-    """Checked rows from `parse_series`, keyed by file_name.
-
-    A file holds its whole series, so this needs no shuffle and runs on streams as it is.
-    """
-    counter = quoted(grid.counter)
-    offsets = _offsets(grid, training)
-    ordered = f"sort_array(transform(readings, r -> struct(r.ts AS ts, r.{counter} AS value)))"
-    points = f"""filter(ordered, (p, i) ->
-        {_in_scope("p.ts", grid, training)} AND NOT p.ts <=> get(ordered, i + 1).ts)"""
-    times = f"transform({array(map(str, offsets))}, age -> begin_ts + age)"
     # Where a grid time stands among all times tells how many points come before it.
     timeline = "sort_array(concat(times, points.ts))"
     ends = "transform(times, (t, i) -> least(array_position(timeline, t) - i, size(points)) - 1)"
     line = Segment("points[i - 1].ts", "points[i - 1].value", "points[i].ts", "points[i].value")
     is_due = f"t < last_ts OR t = begin_ts + {grid.target_sec}"
     samples = f"zip_with(times, {ends}, (t, i) -> IF({is_due}, {line.value_at('t')}, NULL))"
-
-    cells = _row_cells([f"samples[{i}]" for i in range(len(offsets))], grid, training)
+    values = (f"samples[{i}] AS {quoted(column)}" for i, column in enumerate(grid.value_columns))
     return (
-        _with_extent(series)
-        .selectExpr("*", f"{once(_series_defect(grid, training))} AS reason")
-        .selectExpr("*", f"{ordered} AS ordered")
+        verdicts.selectExpr("*", f"{ordered} AS ordered")
         .selectExpr("*", f"{points} AS points", f"{times} AS times")
         .selectExpr("*", f"{once(timeline)} AS timeline")
         .selectExpr("*", f"{once(f'IF(reason IS NULL, {samples}, NULL)')} AS samples")
-        .selectExpr("file_name", "reason", *cells)
+        .selectExpr("file_name", "is_training", "reason", "begin_ts", "last_ts", *values)
     )
+
+
+def rows_from_series(series: DataFrame, grid: Grid = DEFAULT_GRID, *, training: bool) -> DataFrame:
+    """Checked rows from `parse_series`, keyed by file_name.
+
+    A file holds its whole series, so this needs no shuffle and runs on streams as it is.
+    """
+    rows = _sample_files(_verdicts(series, grid, training), grid)
+    return _checked(rows, "file_name", grid, training)
+
+
+def rows_for_both_modes(series: DataFrame, grid: Grid = DEFAULT_GRID) -> list[DataFrame]:
+    """`rows_from_series` for training and then for inference, from one reading of the files."""
+    rows = materialize(_sample_files(_verdicts(series, grid, _BOTH_MODES), grid))
+    return [
+        _checked(rows.where(f"is_training = {training}"), "file_name", grid, training)
+        for training in (True, False)
+    ]
+
+
+def refusals_by_mode(series: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """file_name, mode and reason for each file that training or inference would refuse."""
+    mode = "IF(is_training, 'training', 'inference') AS mode"
+    refusals = _verdicts(series, grid, _BOTH_MODES).where("reason IS NOT NULL")
+    return refusals.selectExpr("file_name", mode, "reason")

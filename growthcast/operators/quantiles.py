@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from growthcast.frames import small_table
+from growthcast.frames import in_long_tasks, small_table
 from growthcast.functions.sql import any_of, double
 from growthcast.operators.columns import to_cells
 
@@ -116,7 +116,7 @@ def approximate_quantiles(
     wanted = ", ".join(map(double, probabilities))
     sketch = f"percentile_approx(value, array({wanted}), {math.ceil(1 / relative_error)})"
     rows = (
-        to_cells(frame, columns)
+        to_cells(in_long_tasks(frame), columns)
         .where("value IS NOT NULL")
         .groupBy("column_no")
         .agg(F.expr("count(*) AS total"), F.expr(f"{sketch} AS estimates"))

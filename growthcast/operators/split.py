@@ -80,7 +80,7 @@ def key_at_rank(keys: DataFrame, rank: int, count: int, sort_rows: int = _SORT_R
             rank -= count
         if part_no % 2:
             return pivots[part_no // 2]
-        keys = materialize(keys.where(part == part_no))
+        keys = materialize(keys.where(part == part_no).hint("rebalance"))
     return keys.orderBy("time", "key").offset(rank).first()
 
 

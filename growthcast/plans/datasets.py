@@ -1,7 +1,7 @@
 """Build matrices from raw files or readings, and set aside the series that can't be used.
 
-Each job takes an output folder, in which it publishes `matrix` and `quarantine`. A rerun replaces
-both; a run that stops or fails leaves the earlier matrix in force.
+Each job takes an output folder, in which it publishes `quarantine`, and for training files also
+`matrix`. A rerun replaces both; a run that stops or fails leaves the earlier matrix in force.
 """
 
 from dataclasses import dataclass
@@ -48,16 +48,18 @@ def set_aside(checked: DataFrame, key: str, output: str, require_rows: bool = Fa
     return Dataset(accepted(checked), quarantine)
 
 
+def publish_training_set(checked: DataFrame, key: str, output: str) -> Dataset:
+    """Publish the usable rows as CSV, from which the returned matrix reads. Fails without any."""
+    dataset = set_aside(checked, key, output, require_rows=True)
+    return Dataset(publish_csv(dataset.matrix, f"{output}/matrix"), dataset.quarantine)
+
+
 def training_set_from_files(
     documents: DataFrame, output: str, grid: Grid = DEFAULT_GRID, free_form_times: bool = False
 ) -> Dataset:
-    """Publish the training matrix of raw files as CSV. Fails if no file is usable.
-
-    The matrix that is returned reads from that CSV.
-    """
+    """Publish the training matrix of raw files as CSV. Fails if no file is usable."""
     checked = check_documents(documents, grid, training=True, free_form_times=free_form_times)
-    dataset = set_aside(checked, "file_name", output, require_rows=True)
-    return Dataset(publish_csv(dataset.matrix, f"{output}/matrix"), dataset.quarantine)
+    return publish_training_set(checked, "file_name", output)
 
 
 def inference_set_from_files(

@@ -13,13 +13,14 @@ from growthcast.models.presets import DEFAULT_MODEL, model_preset
 from growthcast.operators.columns import with_columns
 from growthcast.operators.enrichers import regression_enrichers
 from growthcast.operators.forecast_metrics import error_histogram, with_residuals
-from growthcast.operators.matrix import rows_from_readings
+from growthcast.operators.matrix import rows_for_both_modes, rows_from_readings
 from growthcast.operators.sanitizers import sanitize, sanitizer_preset
 from growthcast.operators.split import TEST_SHARE
-from growthcast.plans.datasets import Dataset, check_documents, set_aside, training_set_from_files
+from growthcast.plans.datasets import Dataset, check_documents, publish_training_set, set_aside
 from growthcast.plans.training import Evaluation, Training, prepare_examples, train
 from growthcast.sources.matrix_csv import load_matrix
 from growthcast.sources.outputs import publish_table
+from growthcast.sources.series_json import parse_series
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,9 @@ def forecast_readings(
     return scored.selectExpr(quoted(key), status, "predicted")
 
 
-def train_and_forecast(
-    matrix: DataFrame | str, documents: DataFrame, output: str, recipe: Recipe | None = None
-) -> ForecastRun:
-    """Sanitize a matrix, train on its earlier rows, test on its later ones, and forecast files.
-
-    `matrix` is a DataFrame whose first column is the key, or the path of a matrix as CSV.
-    Sanitizers apply to it alone: the files are forecast however unusual they are.
-    """
-    recipe = recipe or Recipe.preset()
+def _run(matrix: DataFrame | str, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
     if isinstance(matrix, str):
-        matrix = load_matrix(documents.sparkSession, matrix, recipe.grid)
+        matrix = load_matrix(to_score.sparkSession, matrix, recipe.grid)
 
     cleaning = sanitize(matrix, recipe.sanitizers).log()
     examples = prepare_examples(
@@ -122,20 +115,39 @@ def train_and_forecast(
     training = train(examples, recipe.regressor, examples.split(recipe.test_share))
     evaluation = training.evaluate()
 
-    scored = forecast_files(
-        documents, training.forecaster, f"{output}/scoring", recipe.grid, recipe.free_form_times
+    scored = score_checked(to_score, training.forecaster)
+    forecasts = set_aside(scored, "file_name", f"{output}/scoring")
+    return ForecastRun(
+        training, cleaning.report, evaluation, forecasts.matrix, forecasts.quarantine
+    )
+
+
+def train_and_forecast(
+    matrix: DataFrame | str, documents: DataFrame, output: str, recipe: Recipe | None = None
+) -> ForecastRun:
+    """Sanitize a matrix, train on its earlier rows, test on its later ones, and forecast files.
+
+    `matrix` is a DataFrame whose first column is the key, or the path of a matrix as CSV.
+    Sanitizers apply to it alone: the files are forecast however unusual they are. Those that
+    can't be scored go to `<output>/scoring/quarantine`.
+    """
+    recipe = recipe or Recipe.preset()
+    to_score = check_documents(
+        documents, recipe.grid, training=False, free_form_times=recipe.free_form_times
     )
-    return ForecastRun(training, cleaning.report, evaluation, scored.matrix, scored.quarantine)
+    return _run(matrix, to_score, output, recipe)
 
 
 def rebuild_and_forecast(
-    documents: DataFrame, output: str, recipe: Recipe | None = None, rebuild: bool = True
+    documents: DataFrame, output: str, recipe: Recipe | None = None
 ) -> ForecastRun:
     """From raw files to forecasts: publish their training matrix, train from it, and score them.
 
-    Without `rebuild`, start from the matrix that an earlier run published in `output`.
+    The files are read once. To start from the same matrix later without rebuilding it, give
+    `<output>/matrix` to `train_and_forecast`.
     """
     recipe = recipe or Recipe.preset()
-    if rebuild:
-        training_set_from_files(documents, output, recipe.grid, recipe.free_form_times)
-    return train_and_forecast(f"{output}/matrix", documents, output, recipe)
+    series = parse_series(documents, [recipe.grid.counter], recipe.free_form_times)
+    to_train, to_score = rows_for_both_modes(series, recipe.grid)
+    publish_training_set(to_train, "file_name", output)
+    return _run(f"{output}/matrix", to_score, output, recipe)

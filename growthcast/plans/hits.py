@@ -10,6 +10,7 @@ from growthcast.functions.sql import double, quoted
 from growthcast.models.regressor import fit_model
 from growthcast.models.trees import boosted_classifier
 from growthcast.operators import hit_metrics
+from growthcast.operators.columns import project
 from growthcast.operators.enrichers import CheckpointEnricher, Enricher, enrich
 from growthcast.operators.hit_metrics import (
     DEFAULT_THRESHOLD,
@@ -94,7 +95,9 @@ def train_hit_classifier(
     key, checkpoints = matrix.columns[0], CheckpointEnricher()
     features = list(checkpoints.expressions(matrix))
     enrichers = [checkpoints, MissingAsLowest(columns=features)]
-    split = hold_out_latest(hit_metrics.label_hits(matrix, above=hit_views), test_share, key)
+    labelled = hit_metrics.label_hits(matrix, above=hit_views)
+    needed = materialize(project(labelled, [key, "ts", *checkpoints.inputs.values(), "is_hit"]))
+    split = hold_out_latest(needed, test_share, key)
 
     balance = report("Class balance", hit_metrics.balance_by_side(split.rows))
     seen = balance.where("split_name = 'train'").first()

@@ -1,46 +1,39 @@
 """Keep a stored matrix current as readings are delivered, without rebuilding it."""
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.sql import DataFrame
-
-from growthcast.frames import small_table
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.matrix import accepted, refused, rows_from_readings
 from growthcast.sources.keyed_table import KeyedTable
-from growthcast.sources.outputs import Output
 
 
-@dataclass(frozen=True)
 class StoredMatrix:
     """A table of checked rows that always equals a rebuild from all readings delivered so far.
 
-    Beside each series' row it stores the few readings that can still matter to it. A delivery
+    Beside each series' row it stores the readings that can still matter to it. A delivery
     recomputes only the series that it mentions, from those readings and the new ones. Rows,
     refusals and kept readings are one table, so one commit changes them all.
     """
 
-    table: KeyedTable
-    key: str
-    grid: Grid
-    training: bool
-
-    @classmethod
-    def open(
-        cls,
-        like: DataFrame,
+    def __init__(
+        self,
+        spark: SparkSession,
         root: str,
-        key: str = "video_id",
         grid: Grid = DEFAULT_GRID,
         *,
         training: bool,
-    ) -> "StoredMatrix":
-        """The matrix at `root`, empty at first, for readings with the schema of `like`."""
-        spark = like.sparkSession
-        nothing = small_table(spark, [], like.select(key, "ts", grid.counter).schema.toDDL())
-        rows = rows_from_readings(nothing, key, grid, training=training, with_evidence=True)
-        return cls(KeyedTable(Output(spark, root), [key], rows.schema), key, grid, training)
+        key: str = "video_id",
+        key_type: str = "BIGINT",
+    ) -> None:
+        """Open the matrix at `root`, which is empty at first. Fails if it has another grid."""
+        self.key, self.grid, self.training = key, grid, training
+        columns = grid.value_columns if training else grid.step_columns
+        values = ", ".join(f"{quoted(column)} DOUBLE" for column in columns)
+        schema = f"""{quoted(key)} {key_type}, reason STRING, ts BIGINT, {values},
+            evidence ARRAY<STRUCT<ts: BIGINT, value: DOUBLE>>"""
+        self.table = KeyedTable(spark, root, [key], StructType.fromDDL(schema))
 
     def merge(self, readings: DataFrame, delivery_id: str) -> None:
         """Insert, update or withdraw the rows of the series in one delivery.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthcast.grid import DEFAULT_GRID, HOUR_SEC
+from growthcast.grid import DEFAULT_GRID
 from growthcast.operators import columns, enrichers
 from growthcast.operators.hit_metrics import balance_by_side, label_hits
 from growthcast.operators.split import hold_out_latest, split_by_time
@@ -20,7 +20,7 @@ def _added_by(spark: SparkSession, data_dir: str, *chain: enrichers.Enricher) ->
 
 def project_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the columns that the hit classifier needs. Fails if the table lacks one."""
-    hours = [DEFAULT_GRID.column(hour * HOUR_SEC) for hour in enrichers.CHECKPOINT_HOURS]
+    hours = enrichers.CheckpointEnricher().inputs.values()
     matrix = read_table(spark, data_dir, "view_matrix")
     return columns.project(matrix, ["video_id", "ts", *hours, _TARGET])
 

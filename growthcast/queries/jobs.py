@@ -17,7 +17,7 @@ from growthcast.plans.forecasting import (
 from growthcast.plans.hits import train_hit_classifier
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
-from growthcast.sources.matrix_csv import load_matrix, publish_csv
+from growthcast.sources.matrix_csv import open_matrix, publish_csv
 from growthcast.sources.tables import read_documents, read_matrix, read_readings
 from growthcast.workspace import new_work_folder
 
@@ -69,4 +69,4 @@ def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the analysis job's cleaned CSV which videos become hits, and decide the latest."""
     cleaned = new_work_folder(spark, "cleaned")
     publish_csv(analyse(read_matrix(spark, data_dir)).cleaned, cleaned)
-    return train_hit_classifier(load_matrix(spark, cleaned)).decisions
+    return train_hit_classifier(open_matrix(spark, cleaned)).decisions

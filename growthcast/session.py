@@ -2,18 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-_SQL_SETTINGS = {
-    # The JVM only interprets methods above 8,000 bytes, and the generated code for a few dozen
-    # columns is larger. With this limit Spark splits such a stage, which runs five times faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+
+def _set_if_unset(spark: SparkSession, name: str, value: int) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, given each recommended setting that its owner has left unset."""
-    for name, value in _SQL_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """The session, set to split generated code that is too large, unless its owner has chosen.
+
+    The JVM only interprets methods above 8,000 bytes, and the code for a few dozen columns is
+    larger. Split, such a stage runs about five times faster.
+    """
+    _set_if_unset(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
     return spark
 
 
@@ -27,4 +28,7 @@ def job_session(name: str) -> SparkSession:
     builder = SparkSession.builder.appName(name)
     # Lets Spark remove the checkpoints of this run as soon as nothing refers to them.
     builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return tuned(builder.getOrCreate())
+    spark = tuned(builder.getOrCreate())
+    if spark.sparkContext.master.startswith("local"):
+        _set_if_unset(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

@@ -13,8 +13,10 @@ def _locate(spark: SparkSession, path: str):
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
-    """The absolute location, with its scheme, that Spark would read `path` from."""
+    """The absolute location, with its scheme, that Spark would read an existing path from."""
     filesystem, hadoop_path = _locate(spark, path)
+    if not filesystem.exists(hadoop_path):
+        raise FileNotFoundError(f"There is nothing at {hadoop_path.toString()}")
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 

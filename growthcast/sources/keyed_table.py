@@ -1,20 +1,18 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from growthcast.frames import small_table, union_all
 from growthcast.functions.sql import over
 from growthcast.operators.joins import broadcast_if_small
-from growthcast.sources.outputs import Output, Version
+from growthcast.sources.outputs import Output, Version, load_table
 
 _SNAPSHOT = "snapshot"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """Each upsert publishes only its own rows, and readers take the latest row of each key.
 
@@ -22,10 +20,19 @@ class KeyedTable:
     `max_versions` of them the table is rewritten as one snapshot, which keeps reading cheap.
     """
 
-    output: Output
-    keys: Sequence[str]
-    schema: StructType
-    max_versions: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        max_versions: int = 16,
+    ) -> None:
+        """Open the table at `root`. A new one needs a schema, and a stored one must match it."""
+        self.output, self.keys, self.max_versions = Output(spark, root), list(keys), max_versions
+        self.schema = schema or load_table(spark, root).schema
+        if schema and self.output.latest() and load_table(spark, root).columns != schema.names:
+            raise ValueError(f"The table in {root} has other columns than {schema.names}")
 
     def _live_versions(self) -> list[Version]:
         """The latest snapshot and every upsert since."""
@@ -47,7 +54,7 @@ class KeyedTable:
         )
         if only is not None:
             wanted = broadcast_if_small(only.select(*self.keys).distinct())
-            rows = rows.join(wanted, list(self.keys), "left_semi")
+            rows = rows.join(wanted, self.keys, "left_semi")
         if len(versions) > 1:
             recency = f"row_number() {over(self.keys, 'version DESC')} AS recency"
             rows = rows.selectExpr("*", recency).where("recency = 1")

@@ -49,8 +49,8 @@ def publish_csv(matrix: DataFrame, root: str) -> DataFrame:
     return read_csv(spark, path, matrix.schema)
 
 
-def load_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Parse a CSV matrix once, for jobs that scan it many times. Its first column is the key.
+def open_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """A CSV matrix, whose first column is the key.
 
     `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
     """
@@ -58,6 +58,11 @@ def load_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> Da
         path = published.path
     header = spark.read.options(**_OPTIONS).csv(path).columns
     if "ts" not in header:
-        return materialize(read_exports(spark, path, grid).drop("file_name"))
+        return read_exports(spark, path, grid).drop("file_name")
     fields = [StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in header]
-    return materialize(read_csv(spark, path, StructType(fields)))
+    return read_csv(spark, path, StructType(fields))
+
+
+def load_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """`open_matrix` parsed once, for jobs that scan it many times."""
+    return materialize(open_matrix(spark, path, grid))

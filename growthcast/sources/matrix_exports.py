@@ -12,6 +12,7 @@ from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns
 from growthcast.operators.joins import join_lookup
+from growthcast.workspace import materialize
 
 SEPARATOR = ";"
 
@@ -33,8 +34,7 @@ def _header_names(offset: int, grid: Grid) -> str:
 
 def _positions(grid: Grid) -> str:
     """SQL for where ts and each value column stand in `header`, from 1; null where absent."""
-    offsets = [*grid.offsets, grid.target_sec]
-    wanted = array([array([text(_TIME_HEADER)]), *(_header_names(o, grid) for o in offsets)])
+    wanted = array([array([text(_TIME_HEADER)]), *(_header_names(age, grid) for age in grid.ages)])
     found = "array_remove(transform(names, name -> int(array_position(header, name))), 0)"
     return f"transform({wanted}, names -> array_min({found}))"
 
@@ -92,7 +92,8 @@ def read_exports(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> D
 
     The files are read as lines, so a large one is shared among many tasks.
     """
-    lines = (
+    # The checkpoint fixes the line numbers, which depend on how a scan happens to be split.
+    lines = materialize(
         spark.read.text(path, lineSep="\n")
         .selectExpr(
             "_metadata.file_path AS path",

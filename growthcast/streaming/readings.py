@@ -23,7 +23,10 @@ def maintain_rows(
     Each micro-batch is merged into a `StoredMatrix` with the batch operators. A per-key state
     function would instead send all of a busy series' readings through one task.
     """
-    stored = StoredMatrix.open(readings, f"{output}/table", key, grid, training=training)
+    spark, key_type = readings.sparkSession, dict(readings.dtypes)[key]
+    stored = StoredMatrix(
+        spark, f"{output}/table", grid, training=training, key=key, key_type=key_type
+    )
     query = (
         writer(readings, output, every)
         .foreachBatch(lambda batch, batch_no: stored.merge(batch, f"batch-{batch_no}"))

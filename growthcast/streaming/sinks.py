@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from growthcast.operators.matrix import accepted, refused
 from growthcast.sources.keyed_table import KeyedTable
-from growthcast.sources.outputs import Output
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def upsert(
 
     A batch that is replayed after a stop upserts the same rows again, which changes nothing.
     """
-    table = KeyedTable(Output(totals.sparkSession, f"{output}/table"), keys, totals.schema)
+    table = KeyedTable(totals.sparkSession, f"{output}/table", keys, totals.schema)
     query = (
         writer(totals, output, every)
         .outputMode("update")

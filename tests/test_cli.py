@@ -37,6 +37,9 @@ def test_build_analyse_train_and_score(spark, tmp_path, reports):
     binned = published(spark, tmp_path / "run/histogram").groupBy("split_name").sum("row_count")
     assert dict(binned.collect()) == dict(sides.collect())
 
+    run("forecast", "rebuilt", *raw, "--model", "ridge", "--sanitizer", "iqr")
+    assert_same_rows(published(spark, tmp_path / "rebuilt/forecasts"), forecasts)
+
     run("score", "again", *raw, *model)
     run("watch-forecasts", "live", *raw, *model)
     live = spark.read.parquet(f"{tmp_path}/live/table").where("outcome = 'accepted'")

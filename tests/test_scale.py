@@ -92,6 +92,14 @@ def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_spread_out(skewed, how)
     assert how == "left_anti" or largest_share(joined) < 0.6
 
 
+def test_rows_without_a_key_stay_spread_out_too(skewed):
+    rows = skewed.selectExpr("*", "nullif(video_id, 0) AS wanted")
+    lookup = skewed.sparkSession.range(5000).selectExpr("id AS wanted", "-id AS label")
+    joined = join_lookup(rows, lookup, ["wanted"], "left", broadcast_rows=10, hot_key_rows=1000)
+    assert joined.count() == rows.count()
+    assert largest_share(joined) < 0.6
+
+
 def test_what_is_stored_of_a_series_does_not_grow_with_its_length(skewed):
     rows = rows_from_readings(skewed, training=False, with_evidence=True)
     assert rows.selectExpr("max(size(evidence))").first()[0] == DAY // 300 + 2

@@ -113,6 +113,8 @@ def test_a_pattern_finds_underscore_names_and_skips_hidden_ones(spark, tmp_path)
     (folder / "nested.json").mkdir()
     assert dict(read_folder(spark, f"{folder}/*.json").collect()) == wanted | {"binary.json": None}
     assert dict(read_folder(spark, f"{folder}/_a.json").collect()) == {"_a.json": "1"}
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, f"{tmp_path}/elsewhere/*.json")
 
 
 def test_files_in_several_folders_keep_distinct_names(spark, tmp_path):
@@ -188,7 +190,7 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
     def rows(entries):
         return small_table(spark, entries.items(), "id INT, value INT")
 
-    table = KeyedTable(Output(spark, str(tmp_path)), ["id"], rows({}).schema, max_versions=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], rows({}).schema, max_versions=2)
     expected = {}
     assert table.read().collect() == []
     for i, change in enumerate([{1: 1, 2: 2}, {2: None, 3: 3}, {}, {1: 4}, {4: 5}, {2: 6}]):
@@ -198,3 +200,4 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
         assert dict(table.read().collect()) == expected
     assert table.has_applied("0")
     assert dict(table.read(only=rows({2: 0, 3: 0, 9: 0})).collect()) == {2: 6, 3: 3}
+    assert dict(KeyedTable(spark, str(tmp_path), ["id"]).read().collect()) == expected

@@ -148,7 +148,7 @@ def test_a_stored_matrix_equals_a_rebuild_after_every_delivery(spark, tmp_path):
     for number, part in enumerate(shuffled_parts("view_snapshots", 4)):
         path = deliver(part, tmp_path / "in", "view_snapshots")
         readings = tables.snapshot_readings(spark.read.parquet(path))
-        stored = StoredMatrix.open(readings, f"{tmp_path}/matrix", training=True)
+        stored = StoredMatrix(spark, f"{tmp_path}/matrix", training=True)
         stored.merge(readings, str(number))
         assert_same_rows(stored.matrix(), run_sql(series_sql.TRAINING_MATRIX, f"{tmp_path}/in"))
 
@@ -158,7 +158,7 @@ def test_late_readings_add_move_and_withdraw_a_row(spark, tmp_path, monkeypatch)
         schema = "video_id INT, ts BIGINT, views BIGINT"
         return small_table(spark, [(1, *row) for row in rows], schema)
 
-    stored = StoredMatrix.open(readings(), str(tmp_path), training=True)
+    stored = StoredMatrix(spark, str(tmp_path), training=True)
 
     def state():
         rows = stored.matrix().select("ts", "views_604800").collect()
@@ -179,3 +179,6 @@ def test_late_readings_add_move_and_withdraw_a_row(spark, tmp_path, monkeypatch)
 
     stored.merge(readings((None, 5)), "c")
     assert state() == ["bad_timestamp"]
+
+    with pytest.raises(ValueError, match="other columns"):
+        StoredMatrix(spark, str(tmp_path), training=False)
