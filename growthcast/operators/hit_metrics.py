@@ -21,6 +21,7 @@ FINAL_THRESHOLD = 0.9
 SWEEP_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7)
 
 _RANGES_PER_TASK = 8
+_MAX_RANGES = 10_000
 _ACCURACY = ratio_or_zero("tn + tp", "tn + fp + fn + tp")
 
 
@@ -138,7 +139,7 @@ def class_report(confusion: DataFrame) -> DataFrame:
 
 def _with_range(levels: DataFrame, scores: DataFrame) -> DataFrame:
     """Add range_no, which cuts the thresholds into ranges with about as many scores in each."""
-    ranges = _RANGES_PER_TASK * shuffle_tasks(scores.sparkSession)
+    ranges = min(_RANGES_PER_TASK * shuffle_tasks(scores.sparkSession), _MAX_RANGES)
     shares = [i / ranges for i in range(1, ranges)]
     cuts = {-math.inf, 0.0, math.inf, *scores.approxQuantile("threshold", shares, 0.25 / ranges)}
     ranged = Bucketizer(splits=sorted(cuts), inputCol="threshold", outputCol="range_no")
@@ -172,10 +173,9 @@ def threshold_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
     in_range = over([*by, "range_no"], "threshold DESC")
+    running = (f"sum({count}) {in_range} AS {count}_here" for count in ("hits", "misses"))
     return (
-        levels.selectExpr(
-            "*", f"sum(hits) {in_range} AS hits_here", f"sum(misses) {in_range} AS misses_here"
-        )
+        levels.selectExpr("*", *running)
         .join(above.hint("merge"), [*by, "range_no"])
         .selectExpr("*", "hits_above + hits_here AS tp", "misses_above + misses_here AS fp")
         .selectExpr("*", "all_hits - tp AS fn")

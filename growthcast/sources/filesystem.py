@@ -1,14 +1,15 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes."""
 
-import re
-from collections.abc import Iterator
-
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark, "hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -25,12 +26,16 @@ def open_in_task(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
-    """The names in a folder that match a pattern, fetched as they are asked for."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    filesystem, hadoop_path = _locate(spark, f"{literal_folder}/{pattern}")
-    for status in reversed(filesystem.globStatus(hadoop_path) or []):
-        yield status.getPath().getName()
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    filesystem, hadoop_path = _locate(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return []
+    # Fetched as one text, `{path,path}`. A call per name would slow a long-running stream down.
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(hadoop_path))
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    prefix = f"{filesystem.makeQualified(hadoop_path).toString()}/"
+    return [entry[:-1] for entry in listing.split(prefix)[1:]]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

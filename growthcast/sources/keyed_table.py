@@ -10,14 +10,16 @@ from growthcast.functions.sql import over
 from growthcast.operators.joins import broadcast_if_small
 from growthcast.sources.outputs import Output, Version, load_table
 
-_SNAPSHOT = "snapshot"
+_UPSERT = "upsert-"
+_MERGED_SINCE = "merged-since-"
 
 
 class KeyedTable:
     """Each upsert publishes only its own rows, and readers take the latest row of each key.
 
-    So an upsert costs in proportion to the change, and takes effect whole or not at all. After
-    `max_versions` of them the table is rewritten as one snapshot, which keeps reading cheap.
+    So an upsert costs in proportion to the change, and takes effect whole or not at all. To keep
+    reading cheap, every `fan_in` upserts are merged into one version, then every `fan_in` of
+    those, and so on. A row is thus rewritten only a few times in the table's life.
     """
 
     def __init__(
@@ -26,26 +28,26 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         schema: StructType | None = None,
-        max_versions: int = 16,
+        fan_in: int = 8,
     ) -> None:
         """Open the table at `root`. A new one needs a schema, and a stored one must match it."""
-        self.output, self.keys, self.max_versions = Output(spark, root), list(keys), max_versions
+        self.output, self.keys, self.fan_in = Output(spark, root), list(keys), max(fan_in, 2)
         self.schema = schema or load_table(spark, root).schema
-        if schema and self.output.latest() and load_table(spark, root).columns != schema.names:
+        if schema and self.output.versions() and load_table(spark, root).columns != schema.names:
             raise ValueError(f"The table in {root} has other columns than {schema.names}")
 
-    def _live_versions(self) -> list[Version]:
-        """The latest snapshot and every upsert since."""
+    def live_versions(self) -> list[Version]:
+        """The versions that haven't been merged into a later one."""
         live = []
         for version in self.output.versions():
+            if version.label.startswith(_MERGED_SINCE):
+                since = int(version.label.removeprefix(_MERGED_SINCE))
+                live = [earlier for earlier in live if earlier.number < since]
             live.append(version)
-            if version.label == _SNAPSHOT:
-                break
         return live
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, those whose keys also occur there."""
-        spark, versions = self.output.spark, self._live_versions()
+    def _latest_rows(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        spark = self.output.spark
         if not versions:
             return small_table(spark, [], self.schema.toNullable().toDDL())
         rows = union_all(
@@ -60,12 +62,25 @@ class KeyedTable:
             rows = rows.selectExpr("*", recency).where("recency = 1")
         return rows.select(*self.schema.names)
 
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `only`, those whose keys also occur there."""
+        return self._latest_rows(self.live_versions(), only)
+
     def has_applied(self, change_id: str) -> bool:
         """Whether an upsert of this name has taken effect."""
-        return any(self.output.versions(f"upsert-{change_id}"))
+        return any(version.label == _UPSERT + change_id for version in self.output.versions())
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Insert these rows, which are unique by key, or put them in place of the stored ones."""
-        self.output.publish(rows.select(*self.schema.names).write.parquet, f"upsert-{change_id}")
-        if len(self._live_versions()) > self.max_versions:
-            self.output.publish(self.read().write.parquet, _SNAPSHOT)
+        self.output.publish(rows.select(*self.schema.names).write.parquet, _UPSERT + change_id)
+        self._merge_if_due()
+
+    def _merge_if_due(self) -> None:
+        upserts = [v.number for v in self.output.versions() if v.label.startswith(_UPSERT)]
+        span = 1
+        while len(upserts) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            since = upserts[-span]
+            merged = self._latest_rows([v for v in self.live_versions() if v.number >= since])
+            self.output.publish(merged.write.parquet, f"{_MERGED_SINCE}{since}")

@@ -54,8 +54,8 @@ def open_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> Da
 
     `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
     """
-    if published := Output(spark, path).latest():
-        path = published.path
+    if versions := Output(spark, path).versions():
+        path = versions[-1].path
     header = spark.read.options(**_OPTIONS).csv(path).columns
     if "ts" not in header:
         return read_exports(spark, path, grid).drop("file_name")

@@ -7,16 +7,15 @@ and readers of an earlier version are never disturbed. Expiring old versions is
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.reporting import report_values
-from growthcast.sources.filesystem import create_marker, names_descending
+from growthcast.sources.filesystem import create_marker, list_names
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{10})-[0-9a-f]{8}-(?P<label>[\w.+-]+)")
-_PREFIX = "??????????-????????-"
 
 
 @dataclass(frozen=True, order=True)
@@ -33,25 +32,24 @@ class Output:
     spark: SparkSession
     root: str
 
-    def versions(self, label: str = "*") -> Iterator[Version]:
-        """The committed versions, newest first; with a label, only those that bear it."""
-        for name in names_descending(self.spark, f"{self.root}/commits", f"{_PREFIX}{label}"):
-            if parts := _VERSION_NAME.fullmatch(name):
-                yield Version(int(parts["number"]), parts["label"], f"{self.root}/data/{name}")
-
-    def latest(self) -> Version | None:
-        return next(self.versions(), None)
+    def versions(self) -> list[Version]:
+        """The committed versions, oldest first."""
+        names = map(_VERSION_NAME.fullmatch, list_names(self.spark, f"{self.root}/commits"))
+        return sorted(
+            Version(int(name["number"]), name["label"], f"{self.root}/data/{name[0]}")
+            for name in names
+            if name
+        )
 
     def current(self) -> str:
         """The folder of the version in force. Fails if there is none."""
-        if version := self.latest():
-            return version.path
+        if versions := self.versions():
+            return versions[-1].path
         raise FileNotFoundError(f"Nothing has been published in {self.root}")
 
     def publish(self, write: Callable[[str], object], label: str = "full") -> str:
         """Have `write` fill a new folder, then put it in force. Returns the folder."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 1
+        number = max((version.number for version in self.versions()), default=0) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label takes only letters, digits and _.+- but got {label!r}")

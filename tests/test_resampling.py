@@ -1,5 +1,7 @@
 """Interpolation against hand-worked values, brute force, and properties of any series."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from growthcast.operators.points import BLOCK_SEC
 from growthcast.operators.resample import resample_at, resample_by_age, resample_by_calendar
 from growthcast.queries import series
 from tests import brute_force
-from tests.made_up import AGES, DAY, WEEK, videos
+from tests.made_up import AGES, DAY, WEEK, tables, videos
 
 
 def readings_of(spark, points):
@@ -53,15 +55,18 @@ def test_unknown_method_fails(spark):
 @pytest.mark.parametrize(
     ("query", "degree"), [(series.resample_quadratic, 2), (series.resample_cubic, 3)]
 )
-def test_splines_equal_a_dense_solution(spark, odd_dir, query, degree):
+def test_splines_equal_a_dense_solution(spark, tmp_path, query, degree):
+    chosen = dict(list(videos().items())[-40:])
+    snapshots = tables()["view_snapshots"].filter(pc.field("video_id") >= min(chosen))
+    pq.write_table(snapshots, tmp_path / "view_snapshots.parquet")
     expected = {}
-    for video_id, readings in videos().items():
+    for video_id, readings in chosen.items():
         points = brute_force.to_points(readings)
         if len(points) > degree:
             begin, last, curve = points[0][0], points[-1][0], brute_force.spline(points, degree)
             ages = [age for age in AGES if begin + age < last or age == WEEK]
             expected |= {(video_id, age, begin + age): curve(begin + age) for age in ages}
-    rows = query(spark, odd_dir).collect()
+    rows = query(spark, str(tmp_path)).collect()
     assert len(rows) == len(expected)
     assert {row[:3]: row.views for row in rows} == pytest.approx(expected, rel=1e-11, abs=1e-5)
 

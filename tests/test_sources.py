@@ -170,7 +170,7 @@ def test_csv_round_trip_keeps_every_digit_and_name(spark, tmp_path):
 
 
 def test_a_write_that_stops_leaves_the_earlier_version_in_force(spark, tmp_path):
-    output = Output(spark, str(tmp_path))
+    output = Output(spark, f"{tmp_path}/./first, second/")
     with pytest.raises(FileNotFoundError):
         output.current()
     publish_table(spark.range(1), output.root)
@@ -186,11 +186,11 @@ def test_a_write_that_stops_leaves_the_earlier_version_in_force(spark, tmp_path)
     assert load_table(spark, output.root).count() == 3
 
 
-def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_behaves_like_a_dict_across_merges(spark, tmp_path):
     def rows(entries):
         return small_table(spark, entries.items(), "id INT, value INT")
 
-    table = KeyedTable(spark, str(tmp_path), ["id"], rows({}).schema, max_versions=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], rows({}).schema, fan_in=2)
     expected = {}
     assert table.read().collect() == []
     for i, change in enumerate([{1: 1, 2: 2}, {2: None, 3: 3}, {}, {1: 4}, {4: 5}, {2: 6}]):
@@ -198,6 +198,7 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
         table.upsert(rows(change), str(i))
         expected |= change
         assert dict(table.read().collect()) == expected
+        assert len(table.live_versions()) == (i + 1).bit_count()
     assert table.has_applied("0")
     assert dict(table.read(only=rows({2: 0, 3: 0, 9: 0})).collect()) == {2: 6, 3: 3}
     assert dict(KeyedTable(spark, str(tmp_path), ["id"]).read().collect()) == expected
