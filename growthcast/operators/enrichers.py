@@ -25,6 +25,7 @@ from growthcast.operators.columns import (
 from growthcast.stages import Stage, param
 
 CALENDAR_COLUMNS = ("ts_dayofweek", "ts_month", "ts_day", "ts_hour")
+# The hours whose counts the hit classifier learns from.
 CHECKPOINT_HOURS = (3, 6, 9, 12)
 
 

@@ -14,6 +14,7 @@ from growthcast.functions.sql import array, double, percentage, quoted, ratio_or
 from growthcast.operators.columns import is_complete
 from growthcast.operators.joins import join_lookup
 
+# The errors, in views, within which forecasts are counted as accurate.
 TOLERANCES = (1_000_000, 5_000_000, 10_000_000)
 HISTOGRAM_BINS = 20
 

@@ -15,7 +15,9 @@ from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import is_complete, require_columns, with_columns
 from growthcast.session import shuffle_tasks
 
+# A video with more views than this on day 7 is a hit.
 HIT_VIEWS = 70_000_000
+# The probabilities at which a hit is called: by default, finally, and for comparison.
 DEFAULT_THRESHOLD = 0.5
 FINAL_THRESHOLD = 0.9
 SWEEP_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7)

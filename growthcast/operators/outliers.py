@@ -10,6 +10,7 @@ from growthcast.functions.sql import array, double, percentage, quoted, text
 from growthcast.operators.columns import cell_name, to_cells
 from growthcast.operators.sanitizers import Bounds, OutlierFilter, ZScoreSanitizer
 
+# The absolute z-scores above which a value earns a warning, and counts as extreme.
 WARNING_Z = 2.0
 EXTREME_Z = 3.0
 

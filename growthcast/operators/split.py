@@ -16,6 +16,7 @@ from growthcast.functions.times import epoch_seconds
 from growthcast.operators.columns import require_columns
 from growthcast.workspace import materialize
 
+# The share of the rows, the latest ones, that is held out.
 TEST_SHARE = 0.2
 
 # The most keys that are ever sorted in one place, and the size of a sample of pivots.

@@ -1,7 +1,7 @@
 """The main job: clean a matrix, train and evaluate a model, and forecast raw files with it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
@@ -25,11 +25,14 @@ from growthcast.sources.series_json import parse_series
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to get from a matrix to a forecaster. Any `pyspark.ml` stage can stand in any place."""
+    """How to get from a matrix to a forecaster. Any `pyspark.ml` stage can stand in any place.
+
+    The enrichers default to the `regression_enrichers` of the grid.
+    """
 
     regressor: Estimator
     sanitizers: Sequence[Estimator | Transformer] = ()
-    enrichers: Sequence[Transformer] = field(default_factory=regression_enrichers)
+    enrichers: Sequence[Transformer] | None = None
     grid: Grid = DEFAULT_GRID
     test_share: float = TEST_SHARE
     free_form_times: bool = False
@@ -39,8 +42,7 @@ class Recipe:
         cls, model: str = DEFAULT_MODEL, sanitizer: str | None = None, grid: Grid = DEFAULT_GRID
     ) -> "Recipe":
         """A recipe from preset names. Case doesn't matter, and unknown names fail."""
-        sanitizers = sanitizer_preset(sanitizer or "none")
-        return cls(model_preset(model), sanitizers, regression_enrichers(grid), grid)
+        return cls(model_preset(model), sanitizer_preset(sanitizer or "none"), grid=grid)
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,9 @@ def _run(matrix: DataFrame | str, to_score: DataFrame, output: str, recipe: Reci
         matrix = load_matrix(to_score.sparkSession, matrix, recipe.grid)
 
     cleaning = sanitize(matrix, recipe.sanitizers).log()
+    enrichers = regression_enrichers(recipe.grid) if recipe.enrichers is None else recipe.enrichers
     examples = prepare_examples(
-        cleaning.rows, recipe.enrichers, target=recipe.grid.target_column, key=matrix.columns[0]
+        cleaning.rows, enrichers, target=recipe.grid.target_column, key=matrix.columns[0]
     )
     training = train(examples, recipe.regressor, examples.split(recipe.test_share))
     evaluation = training.evaluate()

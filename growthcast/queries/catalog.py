@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthcast.queries import (
     analysis,
     cleaning,
+    custom,
     evaluation,
     features,
     files,
@@ -34,5 +35,7 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
-    modules = (files, series, features, cleaning, analysis, models, evaluation, jobs, streams)
+    """Every ready-made query by its name."""
+    modules = [files, series, features, cleaning, analysis, models, evaluation]
+    modules += [jobs, custom, streams]
     return {name: query for module in modules for name, query in queries_in(module).items()}

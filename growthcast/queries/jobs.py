@@ -1,19 +1,11 @@
 """Queries that run a whole job, from the tables to forecasts or decisions."""
 
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.models.forecaster import Forecaster
-from growthcast.operators.enrichers import CalendarEnricher, ClippedGrowthEnricher
 from growthcast.operators.sanitizers import IqrSanitizer, sanitize
 from growthcast.plans.analysis import analyse
-from growthcast.plans.forecasting import (
-    Recipe,
-    forecast_readings,
-    rebuild_and_forecast,
-    train_and_forecast,
-)
+from growthcast.plans.forecasting import Recipe, forecast_readings, rebuild_and_forecast
 from growthcast.plans.hits import train_hit_classifier
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
@@ -37,27 +29,6 @@ def rebuild_train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.forecasts_by_side().select("file_name", "split_name", "predicted")
 
 
-def custom_stages_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the raw files with stages of one's own beside the built-in ones.
-
-    The sanitizer drops videos that lost views, the enricher adds the share of the first day's
-    views that came in its second half, and the regressor is MLlib's elastic net.
-    """
-    no_losses = SQLTransformer(statement="SELECT * FROM __THIS__ WHERE views_604800 >= views_86400")
-    late_share = SQLTransformer(
-        statement="""SELECT *, IF(views_86400 <= 0, 0, 1 - views_43200 / views_86400) AS late_share
-            FROM __THIS__"""
-    )
-    recipe = Recipe(
-        regressor=LinearRegression(regParam=10_000.0, elasticNetParam=0.5),
-        sanitizers=[no_losses, IqrSanitizer()],
-        enrichers=[CalendarEnricher(), ClippedGrowthEnricher(), late_share],
-    )
-    matrix, documents = read_matrix(spark, data_dir), read_documents(spark, data_dir)
-    run = train_and_forecast(matrix, documents, new_work_folder(spark, "custom"), recipe)
-    return run.forecasts.select("file_name", "ts", "views_86400", "predicted")
-
-
 def predict_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ridge regression on the archive, save it, and forecast each tracked video with it."""
     model_path = new_work_folder(spark, "model")

@@ -16,7 +16,10 @@ from growthcast.workspace import materialize
 
 SEPARATOR = ";"
 
+# The header of the time column, and the prefixes that headers of views columns have had.
 _TIME_HEADER = "timestamp"
+_VIEWS_PREFIXES = ("CN.VIEWS", "views", "views_")
+
 _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 # The most files whose column positions are broadcast.
 _BROADCAST_FILES = 100_000
@@ -26,15 +29,14 @@ def _fields(line: str) -> str:
     return f"split({line}, {text(SEPARATOR)})"
 
 
-def _header_names(offset: int, grid: Grid) -> str:
-    """SQL for the names under which exports have stored the counter at an age."""
-    prefixes = (f"CN.{grid.counter.upper()}", grid.counter, f"{grid.counter}_")
-    return array(text(f"{prefix}{offset}") for prefix in prefixes)
+def _header_names(age: int) -> str:
+    """SQL for the names under which exports have stored the views at an age."""
+    return array(text(f"{prefix}{age}") for prefix in _VIEWS_PREFIXES)
 
 
 def _positions(grid: Grid) -> str:
     """SQL for where ts and each value column stand in `header`, from 1; null where absent."""
-    wanted = array([array([text(_TIME_HEADER)]), *(_header_names(age, grid) for age in grid.ages)])
+    wanted = array([array([text(_TIME_HEADER)]), *(_header_names(age) for age in grid.ages)])
     found = "array_remove(transform(names, name -> int(array_position(header, name))), 0)"
     return f"transform({wanted}, names -> array_min({found}))"
 
@@ -122,7 +124,7 @@ def read_exports(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> D
 
 def check_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Per file: which columns it has, whether the target is last, and how many lines are ragged."""
-    target_names = _header_names(grid.target_sec, grid)
+    target_names = _header_names(grid.target_sec)
     is_ragged = f"size({_fields('line')}) != size(header)"
     return _split_files(files, grid).selectExpr(
         "file_name",

@@ -9,13 +9,13 @@ from growthcast.operators.correlation import correlate_all, correlate_with
 from growthcast.operators.quantiles import exact_quantiles
 from growthcast.operators.sanitizers import (
     IqrSanitizer,
-    Sanitizer,
     ZScoreSanitizer,
     sanitize,
     sanitizer_preset,
 )
 from growthcast.plans.analysis import analyse, compare_sanitizers
 from growthcast.queries import analysis_sql, cleaning, cleaning_sql
+from growthcast.queries.custom import NotNegative
 from growthcast.sources.matrix_csv import load_matrix
 from growthcast.sources.tables import read_matrix
 from tests.brute_force import allowed_estimates
@@ -107,12 +107,6 @@ def test_fitted_bounds_can_be_saved_and_applied_to_other_rows(spark, tmp_path):
 
 
 def test_a_custom_sanitizer_is_reported_beside_the_others(spark):
-    class NotNegative(Sanitizer):
-        method = "not_negative"
-
-        def find_bounds(self, frame):
-            return dict.fromkeys(self.checked_columns(frame), (0, INF))
-
     rows = column(spark, [-1, 1, 2, 3, 4, 99])
     report = sanitize(rows, [NotNegative(), IqrSanitizer()]).report
     assert [row[:6] for row in report.collect()] == [

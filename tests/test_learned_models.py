@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import Binarizer, SQLTransformer
+from pyspark.ml.regression import LinearRegression
 
 from growthcast.concurrency import map_concurrently
 from growthcast.frames import small_table
@@ -13,12 +15,13 @@ from growthcast.models.linear import RidgeRegressor
 from growthcast.models.presets import model_preset
 from growthcast.models.support_vector import KERNELS, SupportVectorRegressor
 from growthcast.operators.enrichers import regression_enrichers
-from growthcast.plans.forecasting import Recipe
+from growthcast.plans.forecasting import Recipe, train_and_forecast
 from growthcast.plans.hits import train_hit_classifier
 from growthcast.plans.training import prepare_examples, train
-from growthcast.queries import analysis_sql, files_sql, jobs, models
+from growthcast.queries import analysis_sql, custom, files_sql, jobs, models
 from growthcast.queries.sql_parts import HOUR_COLUMNS, MATRIX, TARGET, VIEW_COLUMNS
-from growthcast.sources.tables import read_matrix
+from growthcast.sources.tables import read_documents, read_matrix
+from growthcast.workspace import new_work_folder
 from tests.brute_force import area_under_roc, errors, predict, split
 from tests.compare import assert_same_rows, run_sql
 
@@ -185,10 +188,21 @@ def test_scoring_fails_without_a_fit_a_column_or_a_value(spark, odd_dir, tmp_pat
         small_blend.forecaster.predict(matrix).collect()
 
 
-def test_custom_stages_forecast_files_that_training_never_saw(spark, odd_dir):
-    rows = jobs.custom_stages_run(spark, odd_dir).toPandas().set_index("file_name")
+def with_plain_mllib_stages(spark, data_dir):
+    recipe = Recipe(
+        regressor=LinearRegression(regParam=1000.0),
+        sanitizers=[SQLTransformer(statement="SELECT * FROM __THIS__ WHERE views_3600 > 1000")],
+        enrichers=[Binarizer(threshold=1e6, inputCol="views_3600", outputCol="fast_start")],
+    )
+    matrix, documents = read_matrix(spark, data_dir), read_documents(spark, data_dir)
+    return train_and_forecast(matrix, documents, new_work_folder(spark, "test"), recipe).forecasts
+
+
+@pytest.mark.parametrize("query", [custom.custom_stages_run, with_plain_mllib_stages])
+def test_other_stages_forecast_files_that_training_never_saw(spark, odd_dir, query):
+    rows = query(spark, odd_dir).toPandas().set_index("file_name")
     complete = run_sql(files_sql.FILE_INFERENCE_ROWS, odd_dir).to_pandas().dropna()
     built = run_sql(files_sql.FILE_TRAINING_ROWS, odd_dir).to_pandas()
-    truth = built.set_index("file_name")[TARGET]
+    truth = built.set_index("file_name")[TARGET].reindex(rows.index)
     assert sorted(rows.index) == sorted(complete.file_name)
     assert errors(truth, rows.predicted)["mae"] < 0.5 * errors(truth, truth.mean())["mae"]
