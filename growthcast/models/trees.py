@@ -13,9 +13,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 SEED = 42
 MAX_DEPTH = 30
 
-# Boosting cuts its lineage this often, in the shared checkpoint folder.
-_TREES_PER_CHECKPOINT = 25
-
 
 def _feature_subset(features: float | str) -> str:
     return features if isinstance(features, str) else repr(float(features))
@@ -52,7 +49,6 @@ def leaf_limited_boosting(
     """Boosted regression trees, each as deep as is needed to hold the budget of leaves."""
     return GBTRegressor(
         maxIter=trees,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
         maxDepth=min(math.ceil(math.log2(leaves)), max_depth),
         stepSize=learning_rate,
         minInstancesPerNode=min_leaf_rows,
@@ -74,7 +70,6 @@ def subsampled_boosting(
     """Boosted regression trees, each grown on a sample of the rows and features."""
     return GBTRegressor(
         maxIter=trees,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
         maxDepth=max_depth,
         stepSize=learning_rate,
         subsamplingRate=row_share,
@@ -97,7 +92,6 @@ def boosted_classifier(
     """Boosted trees under logistic loss, each grown on a sample of the rows and features."""
     return GBTClassifier(
         maxIter=trees,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
         maxDepth=max_depth,
         stepSize=learning_rate,
         subsamplingRate=row_share,
