@@ -21,6 +21,13 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its location as `to_uri` does."""
+    filesystem, hadoop_path = _locate(spark, path)
+    filesystem.mkdirs(hadoop_path)
+    return to_uri(spark, path)
+
+
 def open_in_task(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for the result of `to_uri`, for use inside Python tasks."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
