@@ -1,12 +1,19 @@
-"""Column expressions that several corpus operators share."""
+"""Schemas and column expressions that several corpus operators share."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The rows of one group are dealt over at most this many tasks.
 _SALTS = 4096
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that hides none of the caller's."""
     taken = {column.lower() for column in frame.columns}

@@ -1,18 +1,60 @@
 """Each corpus operator, with production settings, over a whole table of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthcast.frames import spread
+from growthcast.llm.classifier import TextClassifier
 from growthcast.llm.exact_dedup import ExactDeduplicator
+from growthcast.llm.jaccard import jaccard_components
+from growthcast.llm.labels import is_held_out
+from growthcast.llm.language_model import LanguageModel
 from growthcast.llm.mixing import Mixer
+from growthcast.llm.piece_vocabulary import PieceVocabulary
+from growthcast.llm.quality import QualityClassifier
+from growthcast.llm.sentence_pieces import PieceTokenizer
 from growthcast.llm.sharding import assign_shards, shard_of
 from growthcast.llm.texts import text_of
 from growthcast.llm.top_k import top_inner_products
+from growthcast.llm.toxicity import ToxicityClassifier
 from growthcast.llm.warc import Archive
 from growthcast.sources.tables import read_table
 from growthcast.workspace import new_work_folder
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 _SHARDS = 16
+# One document in so many is held out, so that each model can be judged on texts it never saw.
+_LABEL_FOLDS = 5
+_TEXT_FOLDS = 10
+_PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def fit_classifier(kind: type, spark: SparkSession, data_dir: str) -> TextClassifier:
+    """A classifier of this kind, fitted to the folder's labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out("doc_id", _LABEL_FOLDS))
+    return kind.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def load_tokenizer(tokenizer_dir: str | None = None) -> PieceTokenizer:
+    """The production tokenizer, from this folder or else the one that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {_PIECE_MODEL}")
+    return PieceTokenizer(PieceVocabulary.load(os.path.join(folder, _PIECE_MODEL)))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _classified(kind: type, threshold: float, spark: SparkSession, data_dir: str) -> DataFrame:
+    score = fit_classifier(kind, spark, data_dir).score().alias("score")
+    held_out = is_held_out("doc_id", _LABEL_FOLDS).alias("held_out")
+    scored = _texts(spark, data_dir).select("doc_id", held_out, score)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +71,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.withColumn("score", F.col("score").try_cast("bigint"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and the decision."""
+    return _classified(QualityClassifier, GOOD_FROM, spark, data_dir)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 equal shards, and its shard if there were one more."""
     docs = read_table(spark, data_dir, "documents").select(
@@ -46,6 +93,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExactDeduplicator().report(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a 5-word Jaccard similarity of 0.75."""
+    return jaccard_components(_texts(spark, data_dir))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a WARC archive, and list the records that are read back from it."""
     archive = Archive(spark, new_work_folder(spark, "archive"))
@@ -53,6 +105,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().drop("record_id", "url", "payload")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic anywhere, and the decision."""
+    return _classified(ToxicityClassifier, TOXIC_FROM, spark, data_dir)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken when its sources are weighed 5, 2, 1, 5 and so on."""
     return Mixer().allocate(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the corpus."""
+    docs, held_out = _texts(spark, data_dir), is_held_out("doc_id", _TEXT_FOLDS)
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids under merge-dropout, and whether they decode to its text."""
+    return load_tokenizer().encode(_texts(spark, data_dir))

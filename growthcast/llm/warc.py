@@ -18,10 +18,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from growthcast.llm.columns import with_group_minimum
+from growthcast.llm.columns import arrow_schema, with_group_minimum
 from growthcast.llm.seekable import SeekableReader, SeekableWriter
 from growthcast.llm.texts import Batches, in_pieces, text_of
 from growthcast.llm.warc_records import RECORD_SCHEMA, format_record, parse_record, record_id
@@ -64,7 +62,7 @@ class Archive:
         """
         uri = create_folder(self.spark, f"{self.folder}/bundles")
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        schema = to_arrow_schema(StructType.fromDDL(_INDEX_SCHEMA))
+        schema = arrow_schema(_INDEX_SCHEMA)
 
         def write_bundles(batches: Batches) -> Iterator[pa.RecordBatch]:
             filesystem, folder = open_in_task(uri)
@@ -101,7 +99,7 @@ class Archive:
 
     def _records_at(self, entries: DataFrame) -> DataFrame:
         uri = to_uri(self.spark, f"{self.folder}/bundles")
-        schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+        schema = arrow_schema(RECORD_SCHEMA)
 
         def read_frames(batches: Batches) -> Iterator[pa.RecordBatch]:
             filesystem, folder = open_in_task(uri)
