@@ -21,6 +21,8 @@ _GRAM_BYTES = (3, 4, 5, 6, 7, 8)
 _CONTEXT_WORDS = 256
 # Keys of whole words end in a byte that UTF-8 never has.
 _WORD_MARK = 0xFF
+# How the texts with a toxic entry divide between the classes, given that some labels are wrong.
+_SHARES_IF_TOXIC = ((0.05,), (0.95,))
 
 
 class Spelling(NamedTuple):
@@ -70,7 +72,7 @@ def _document_counts(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, n
 
 class Lexicon(NamedTuple):
     keys: np.ndarray
-    evidence: np.ndarray  # a log-likelihood ratio, negative if the entry speaks for class 0
+    evidence: np.ndarray  # the log-likelihood ratio of the entry being toxic rather than neutral
 
     @classmethod
     def select(
@@ -81,9 +83,8 @@ class Lexicon(NamedTuple):
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         totals = counts.sum(axis=0)
         keys, counts, totals = keys[totals > 1], counts[:, totals > 1], totals[totals > 1]
-        expected = shares * totals
-        strength = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-        evidence = np.where(counts[1] > expected[1], strength, -strength)
+        strength = (counts * np.log(np.maximum(counts, 1) / (shares * totals))).sum(axis=0)
+        evidence = (counts * np.log(_SHARES_IF_TOXIC / shares)).sum(axis=0)
 
         telling = np.argsort(-strength, kind="stable")[:size]
         words = np.flatnonzero(keys & _WORD_MARK == _WORD_MARK)

@@ -27,11 +27,14 @@ class NetworkSettings:
     embedding: int = 6  # for the word, and as many again for its characters
     hidden: int = 8  # for each direction
     lexicon_size: int = 16_384
-    min_evidence: float = 8.0
+    min_evidence: float = 5.5  # the log-likelihood ratio that earns a place in the lexicon
     rounds: int = 4
     steps_per_round: int = 60
     batch: int = 96
     learning_rate: float = 0.02
+    label_noise: float = 0.03  # the share of labels that are supposed to be wrong
+    embedding_penalty: float = 0.01  # pulls each embedding back to where it started
+    min_suspicion: float = 0.1  # a window below this isn't taken to explain a toxic label
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -90,12 +93,14 @@ class WindowNetwork(NamedTuple):
         return logits
 
     def slopes(self, windows: Windows, chosen: np.ndarray, labels: np.ndarray) -> Weights:
-        """The gradient of the mean log loss of some windows."""
+        """The gradient of some windows' mean log loss, which gives up on implausible labels."""
         ids, mask = windows.words(chosen)
         words, places = np.unique(ids, return_inverse=True)
         vectors = self.embed(windows.spelling, words)
         trace = forward(self.weights, _inputs(vectors, places, mask), mask, keep=True)
-        errors = (sigmoid(trace.logits) - labels).astype(vectors.dtype) / len(labels)
+        chances, noise = sigmoid(trace.logits), self.settings.label_noise
+        agreement = (1 - 2 * noise) * np.where(labels, chances, 1 - chances)
+        errors = (chances - labels) * agreement / (agreement + noise) / len(labels)
         slopes, by_inputs = backward(self.weights, trace, errors)
 
         by_word = _add_up(places[mask], by_inputs.mT[mask], len(words))
@@ -125,12 +130,21 @@ def _initial_embedding(
     return np.hstack([own * is_word, own * ~is_word]).astype(np.float32)
 
 
+def _suspicion(network: WindowNetwork, windows: Windows) -> np.ndarray:
+    """How many toxic words each window has, going by the initial embedding."""
+    belief = network.embed(windows.spelling, np.arange(len(windows.spelling.lengths)))
+    belief = belief[:, :: network.settings.embedding].max(axis=1)
+    so_far = np.append(0, np.cumsum(belief[windows.ids] ** 2, dtype=float))
+    return so_far[np.minimum(windows.starts + windows.width, windows.stops)] - so_far[windows.starts]
+
+
 def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> WindowNetwork:
     """Fit a network to texts with labels of 0 and 1."""
     random = np.random.default_rng(settings.seed)
     lexicon = Lexicon.select(texts, labels, settings.lexicon_size, settings.min_evidence)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
-    weights["embedding"] = _initial_embedding(lexicon, settings, random)
+    prior = _initial_embedding(lexicon, settings, random)
+    weights["embedding"] = prior.copy()
     network = WindowNetwork(settings, lexicon, weights)
     optimiser = Adam(weights, settings.learning_rate)
 
@@ -138,18 +152,20 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings
     if not len(windows.texts):
         return network
     is_toxic = labels[windows.texts] == 1
-    # Until the network knows anything, the worst window is the one with the most toxic entries.
-    belief = network.embed(windows.spelling, np.arange(len(windows.spelling.lengths))).max(axis=1)
-    so_far = np.append(0, np.cumsum(belief[windows.ids], dtype=float))
-    ends = np.minimum(windows.starts + windows.width, windows.stops)
-    scores = so_far[ends] - so_far[windows.starts]
     for round_number in range(settings.rounds):
-        worst = windows.worst(network.logits(windows) if round_number else scores)
+        scores = sigmoid(network.logits(windows)) if round_number else _suspicion(network, windows)
+        worst = windows.worst(scores)
+        toxic = worst[is_toxic[worst]]
+        # A toxic text in which nothing stands out could only be learnt by heart.
+        explained = toxic[scores[toxic] >= settings.min_suspicion]
         # Every window of a clean text is clean, and its worst one teaches the most.
-        pools = worst[is_toxic[worst]], worst[~is_toxic[worst]], np.flatnonzero(~is_toxic)
+        clean = worst[~is_toxic[worst]], np.flatnonzero(~is_toxic)
+        pools = (explained if len(explained) else toxic, *clean)
         pools = [pool for pool in pools if len(pool)]
         for _ in range(settings.steps_per_round):
             chosen = np.concatenate([random.choice(p, settings.batch // len(pools)) for p in pools])
-            optimiser.step(network.slopes(windows, chosen, is_toxic[chosen]))
+            slopes = network.slopes(windows, chosen, is_toxic[chosen])
+            slopes["embedding"] += settings.embedding_penalty * (weights["embedding"] - prior)
+            optimiser.step(slopes)
             np.maximum(weights["embedding"], 0, out=weights["embedding"])
     return network
