@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from growthcast.llm.arrays import factorize, hash_strings, offsets_of, owners_of, spans
+from growthcast.llm.classifier import sigmoid
 from growthcast.llm.parcels import unpack
 from growthcast.llm.texts import PIECE_BYTES, split_words, text_slices
 
@@ -23,6 +24,7 @@ _CONTEXT_WORDS = 256
 _WORD_MARK = 0xFF
 # How the texts with a toxic entry divide between the classes, given that some labels are wrong.
 _SHARES_IF_TOXIC = ((0.05,), (0.95,))
+_EXPLAINED_WEIGHT = 0.5
 
 
 class Spelling(NamedTuple):
@@ -72,25 +74,42 @@ def _document_counts(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, n
 
 class Lexicon(NamedTuple):
     keys: np.ndarray
-    evidence: np.ndarray  # the log-likelihood ratio of the entry being toxic rather than neutral
+    beliefs: np.ndarray  # that each entry is toxic rather than neutral, from 0 to 1
 
     @classmethod
     def select(
         cls, texts: pa.Array, labels: np.ndarray, size: int, min_evidence: float
     ) -> "Lexicon":
-        """At most `size` telling entries, and the context words."""
+        """At most `size` telling entries, and the context words.
+
+        Among so many spellings, some are in a few toxic texts and no others by mere chance. So
+        a text that a sure entry already explains counts for less with the doubtful ones.
+        """
         keys, counts = _document_counts(texts, labels)
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         totals = counts.sum(axis=0)
         keys, counts, totals = keys[totals > 1], counts[:, totals > 1], totals[totals > 1]
         strength = (counts * np.log(np.maximum(counts, 1) / (shares * totals))).sum(axis=0)
-        evidence = (counts * np.log(_SHARES_IF_TOXIC / shares)).sum(axis=0)
-
         telling = np.argsort(-strength, kind="stable")[:size]
         words = np.flatnonzero(keys & _WORD_MARK == _WORD_MARK)
         context = words[np.argsort(-totals[words], kind="stable")[:_CONTEXT_WORDS]]
         chosen = np.union1d(telling[strength[telling] >= min_evidence], context)
-        return cls(keys[chosen], evidence[chosen])
+        keys, (clean, toxic) = keys[chosen], counts[:, chosen]
+
+        per_clean, per_toxic = np.log(_SHARES_IF_TOXIC / shares)
+        doubt = per_clean * clean - 1.5 * min_evidence
+        sure = cls(keys, sigmoid(per_toxic * toxic + doubt) ** 2)
+        unexplained = sure._unexplained_counts(texts.filter(labels == 1))
+        support = unexplained + _EXPLAINED_WEIGHT * (toxic - unexplained)
+        return cls(keys, np.maximum(sure.beliefs, sigmoid((per_toxic * support + doubt) / 2)))
+
+    def _unexplained_counts(self, texts: pa.Array) -> np.ndarray:
+        """For each entry, how many of the texts have it but no entry that is believed toxic."""
+        words, counts = split_words(texts), np.zeros(len(self.keys))
+        spelling = self.spell(words.vocabulary)
+        for entries in map(spelling.of, np.split(words.ids, np.cumsum(words.counts))):
+            counts[entries] += not (self.beliefs[entries] > 0.5).any()
+        return counts
 
     @property
     def is_word(self) -> np.ndarray:

@@ -125,7 +125,7 @@ def _initial_embedding(
 ) -> np.ndarray:
     """Small values, except that the first feature starts as the belief that an entry is toxic."""
     own = random.uniform(0.001, 0.01, (len(lexicon.keys), settings.embedding))
-    own[:, 0] += sigmoid(lexicon.evidence / 2 - settings.min_evidence * 0.75)
+    own[:, 0] += lexicon.beliefs
     is_word = lexicon.is_word[:, None]
     return np.hstack([own * is_word, own * ~is_word]).astype(np.float32)
 
