@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from growthcast.llm.arrays import as_bytes, hash_strings, mix
-from growthcast.llm.columns import unused_name
 from growthcast.llm.grace import GraceHash
 from growthcast.llm.texts import WHITE_SPACE, Batches, text_slices
 from growthcast.sources.filesystem import to_uri
@@ -75,17 +74,18 @@ class ExactDeduplicator:
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """The rows that stay, with all their columns. They are shuffled once, and never joined."""
-        grace, route = self._grace(docs), unused_name(docs, "route")
-        schema = StructType([*docs.schema, StructField(route, LongType())])
+        grace = self._grace(docs)
+        schema = StructType().add("row", docs.schema.toNullable()).add("route", "long")
 
         def survivors(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for records, _, kept in grace.settle(self._records(batches, with_rows=True)):
+            rows = (pa.RecordBatch.from_struct_array(batch["row"]) for batch in batches)
+            for records, _, kept in grace.settle(self._records(rows, with_rows=True)):
                 stay = records.filter(kept)
-                hashes = pa.array(hash_strings(stay["content"]).view(np.int64))
-                yield pa.RecordBatch.from_struct_array(stay["row"]).append_column(route, hashes)
+                routes = hash_strings(stay["content"]).view(np.int64)
+                yield pa.record_batch({"row": stay["row"], "route": routes})
 
-        leaders = docs.mapInArrow(survivors, schema).repartition(route).drop(route)
-        return leaders.mapInArrow(survivors, schema).drop(route)
+        leaders = docs.select(F.struct("*").alias("row")).mapInArrow(survivors, schema)
+        return leaders.repartition("route").mapInArrow(survivors, schema).select("row.*")
 
     def _grace(self, docs: DataFrame) -> GraceHash:
         spark = docs.sparkSession
@@ -121,7 +121,7 @@ def _leaders_and_followers(grace: GraceHash, records: Batches) -> Iterator[pa.Re
                 "route": routes.view(np.int64),
                 "length": batch["length"],
                 "copies": pa.array([group.size for group in groups], pa.int64()),
-                "content": pc.if_else(leads, batch["content"], None),
+                "content": batch["content"].take(pa.array(np.arange(len(leads)), mask=~leads)),
             }
         )
 
