@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from growthcast.llm.arrays import mix, offsets_of, owners_of, runs, spans
 from growthcast.llm.bloom import build_filter, estimate_counts
-from growthcast.llm.parcels import pack, unpack
+from growthcast.llm.parcels import delivered, pack, unpack
 from growthcast.llm.texts import PIECE_BYTES, Batches, corpus_bytes, in_pieces, split_words, text_of
 from growthcast.workspace import materialize
 
 # A shard gets the n-grams of this much text, divided by the order.
-_SHARD_TEXT_BYTES = 24 * 2**20
+_SHARD_TEXT_BYTES = 8 * 2**20
 _FETCHES = 16  # the shards are fetched for broadcasting in this many portions
 _END = 0
 _PARTS = ("words", "word_counts", "bits")
@@ -177,7 +177,7 @@ class LanguageModel:
 
         texts = docs.select(text_of(text_col).alias("text"))
         counted = texts.mapInArrow(count, "shard BIGINT, keys BINARY, counts BINARY")
-        shards = materialize(counted.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA))
+        shards = materialize(delivered(counted, "shard").applyInArrow(build, _SHARD_SCHEMA))
         totals = shards.agg(F.sum("tokens"), *(F.sum(F.length(part)) for part in _PARTS)).first()
         tokens, *part_bytes = (total or 0 for total in totals)
         return cls(shards, shard_count, order, tokens, part_bytes[0] // 8, sum(part_bytes))

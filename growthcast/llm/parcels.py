@@ -7,8 +7,11 @@ fixed-width records that one batch has for one destination.
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from growthcast.llm.arrays import offsets_of
+from growthcast.session import shuffle_tasks
 
 
 def pack(records: np.ndarray, lengths: np.ndarray | list[int]) -> pa.BinaryArray:
@@ -36,3 +39,13 @@ def records_of(dtype: DTypeLike, **fields: np.ndarray) -> np.ndarray:
     for name, values in fields.items():
         records[name] = values
     return records
+
+
+def delivered(parcels: DataFrame, address: str) -> GroupedData:
+    """The parcels grouped by an address that counts from 0.
+
+    Addresses are dealt to the tasks in turn. There are often about as many of each, and hashing
+    would then leave some tasks idle and give others four times their share.
+    """
+    numbered = parcels.withColumn(address, F.col(address).cast("int"))
+    return numbered.repartitionById(shuffle_tasks(parcels.sparkSession), address).groupBy(address)
