@@ -15,32 +15,37 @@ _BITS_SET = 5
 _LEVELS = 63
 
 
-def _locate(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each event, and its bits there."""
+def _locate(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of each event in a filter of so many words, and its bits there."""
     hashes = mix(keys + np.uint64(level))
     pattern = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):
         pattern |= np.uint64(1) << (hashes >> 6 * bit & 63)
-    return ((hashes >> 32) * words >> 32).astype(np.intp), pattern
+    return (hashes >> 32).view(np.int64) * sizes >> 32, pattern
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_event: float) -> np.ndarray:
     """The 64-bit words of a filter for distinct keys with positive counts."""
     events = int(np.frexp(counts)[1].sum())
     words = np.zeros(max(math.ceil(events * bits_per_event / 64), 1), np.uint64)
-    for level in range(_LEVELS):
+    for level in range(int(counts.max(initial=0)).bit_length()):
         reaching = counts >> level > 0
         keys, counts = keys[reaching], counts[reaching]
         np.bitwise_or.at(words, *_locate(keys, level, len(words)))
     return words
 
 
-def estimate_counts(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The middle of the range of counts that each key's highest level stands for, or 0."""
-    counts, probing = np.zeros(len(keys)), np.arange(len(keys))
+def estimate_counts(
+    words: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """The middle of the range of counts that each key's highest level stands for, or 0.
+
+    `words` holds one or more filters in a row. Each key has the start and the size of its own.
+    """
+    counts, probing = np.zeros(len(keys)), np.flatnonzero(sizes)
     for level in range(_LEVELS):
-        places, pattern = _locate(keys[probing], level, len(words))
-        probing = probing[words[places] & pattern == pattern]
+        places, pattern = _locate(keys[probing], level, sizes[probing])
+        probing = probing[words[starts[probing] + places] & pattern == pattern]
         if not len(probing):
             break
         counts[probing] = 1.5 * 2**level - 0.5

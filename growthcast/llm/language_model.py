@@ -27,7 +27,7 @@ from growthcast.workspace import materialize
 
 # A shard gets the n-grams of this much text, divided by the order.
 _SHARD_TEXT_BYTES = 8 * 2**20
-_FETCHES = 16  # the shards are fetched for broadcasting in this many portions
+_PORTION_BYTES = 16 * 2**20  # the shards are fetched and broadcast in portions of about this size
 _END = 0
 _PARTS = ("words", "word_counts", "bits")
 _SHARD_SCHEMA = "shard BIGINT, tokens BIGINT, words BINARY, word_counts BINARY, bits BINARY"
@@ -54,23 +54,37 @@ def _grams(texts: pa.Array, order: int) -> _Grams:
     return _Grams(keys, positions >= np.arange(order)[:, None], positions, lengths)
 
 
-def _by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that the keys belong to, in order, and how many keys each one gets."""
-    numbers = ((sorted_keys >> 32) * shards >> 32).astype(np.int64)
+def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Shards are ranges of keys, so sorted keys come shard by shard."""
+    return ((keys >> 32) * shard_count >> 32).view(np.int64)
+
+
+def _by_shard(sorted_keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that the keys belong to, and how many keys each one gets."""
+    numbers = _shard_of(sorted_keys, shard_count)
     starts, lengths = runs(numbers)
     return numbers[starts], lengths
 
 
-def _look_up(keys: np.ndarray, shard: list[bytes] | None) -> np.ndarray:
-    """The counts of keys in their shard, which is missing if no training key fell into it."""
-    counts = np.zeros(len(keys))
-    if shard:
-        words, word_counts, bits = (np.frombuffer(part, np.uint64) for part in shard)
-        is_word = keys & 1 == 0
-        counts[~is_word] = estimate_counts(bits, keys[~is_word])
-        if len(words):
-            places = np.searchsorted(words, keys[is_word]) % len(words)
-            counts[is_word] = np.where(words[places] == keys[is_word], word_counts[places], 0)
+def _portion(shards: pa.Table, numbers: range) -> tuple:
+    """A range of shards as plain arrays. One into which no key fell has a filter of size 0."""
+    shards = shards.sort_by("shard")
+    (words, _), (counts, _), (bits, sizes) = (unpack(shards[part], np.uint64) for part in _PARTS)
+    every_size = np.zeros(len(numbers), np.int64)
+    every_size[shards["shard"].to_numpy() - numbers.start] = sizes
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return numbers.start, words, counts, bits, every_size
+
+
+def _look_up(keys: np.ndarray, shard_count: int, portion: tuple) -> np.ndarray:
+    """The counts of keys that all belong to the portion."""
+    first_shard, words, word_counts, bits, sizes = portion
+    counts, is_word = np.zeros(len(keys)), keys & 1 == 0
+    shards = _shard_of(keys[~is_word], shard_count) - first_shard
+    counts[~is_word] = estimate_counts(bits, keys[~is_word], offsets_of(sizes)[shards], sizes[shards])
+    if len(words):
+        places = np.searchsorted(words, keys[is_word]) % len(words)
+        counts[is_word] = np.where(words[places] == keys[is_word], word_counts[places], 0)
     return counts
 
 
@@ -209,19 +223,21 @@ class LanguageModel:
 
     def _by_broadcast(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         context, shard_count = texts.sparkSession.sparkContext, self.shard_count
-        shards = {
-            row.shard: context.broadcast([bytes(row[part]) for part in _PARTS])
-            for row in self.shards.coalesce(_FETCHES).toLocalIterator()
-        }
+        step = math.ceil(shard_count / max(math.ceil(self.size_bytes / _PORTION_BYTES), 1))
+        ranges = [range(first, first + step) for first in range(0, shard_count, step)]
+        portions = []
+        for numbers in ranges:
+            shards = self.shards.where(F.col("shard").between(numbers[0], numbers[-1]))
+            portions.append(context.broadcast(_portion(shards.toArrow(), numbers)))
 
         def count(keys: np.ndarray) -> np.ndarray:
-            numbers, lengths = _by_shard(keys, shard_count)
-            held = (shards[number].value if number in shards else None for number in numbers)
-            return np.concatenate(list(map(_look_up, np.split(keys, np.cumsum(lengths)), held)))
+            cuts = np.searchsorted(_shard_of(keys, shard_count), [r.stop for r in ranges])
+            asked = zip(np.split(keys, cuts), portions)
+            return np.concatenate([_look_up(part, shard_count, held.value) for part, held in asked])
 
         def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-            # Smaller pieces leave room for the model.
-            return (scorer.score(piece, count) for piece in in_pieces(batches, PIECE_BYTES // 2))
+            # Small pieces leave room for the model.
+            return (scorer.score(piece, count) for piece in in_pieces(batches, PIECE_BYTES // 4))
 
         return texts.mapInArrow(score, _SCORE_SCHEMA)
 
@@ -237,9 +253,10 @@ class LanguageModel:
             sender = pa.repeat(block["block"][0], len(shards))
             return pa.table({"block": sender, "shard": shards, "parcel": pack(keys, lengths)})
 
-        def answer(questions: pa.Table, held: pa.Table) -> pa.Table:
+        def answer(address: tuple, questions: pa.Table, held: pa.Table) -> pa.Table:
             keys, lengths = unpack(questions["parcel"], np.uint64)
-            counts = _look_up(keys, [cell.as_py() for part in _PARTS for cell in held[part]])
+            number = address[0].as_py()
+            counts = _look_up(keys, shard_count, _portion(held, range(number, number + 1)))
             return questions.set_column(2, "parcel", pack(counts, lengths))
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
