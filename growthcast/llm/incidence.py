@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from growthcast.llm.arrays import factorize, mix, offsets_of, owners_of, runs, spans
 from growthcast.llm.columns import arrow_schema
-from growthcast.llm.parcels import pack, records_of, unpack
+from growthcast.llm.parcels import delivered, pack, records_of, unpack
 from growthcast.llm.texts import Batches, Words, corpus_bytes, in_pieces, split_words, text_of
 
 ENTRY = np.dtype([("column", "i8"), ("weight", "i4")])
@@ -52,13 +52,14 @@ def incidence_rows(
     question_schema, answer_schema = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for row_block, piece in enumerate(in_pieces(batches), TaskContext.get().partitionId() << 32):
+        first_block = TaskContext.get().partitionId() << 32
+        for row_block, piece in enumerate(in_pieces(batches), first_block):
             yield from _questions(piece, row_block, shingle_words, column_blocks, question_schema)
 
     # In a fixed order, a task that is run again forms the same row blocks as before.
     texts = docs.select(F.col(id_col).cast("bigint"), text_of(text_col)).toDF("id", "text")
     questions = texts.sortWithinPartitions("id", "text").mapInArrow(ask, _QUESTIONS)
-    by_column = questions.groupBy("column_block")
+    by_column = delivered(questions, "column_block")
     answers = by_column.applyInArrow(lambda table: _answers(table, answer_schema), _ANSWERS)
     return answers.groupBy("row_block").applyInArrow(lambda table: _rows(table, threshold), _ROWS)
 
