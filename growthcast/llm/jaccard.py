@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthcast.llm.arrays import offsets_of, spans
-from growthcast.llm.columns import salt_of
+from growthcast.llm.columns import salt_of, uniform_draw
 from growthcast.llm.components import STAR_SCHEMA, connected_components, smallest_reachable, stars
 from growthcast.llm.incidence import ENTRY, incidence_rows
 from growthcast.llm.parcels import unpack
@@ -32,9 +32,7 @@ from growthcast.session import shuffle_tasks
 from growthcast.workspace import materialize
 
 _BLOCK_ENTRIES = 2**20
-# Rows are gathered into blocks by way of this many hash cells per neighbourhood and size band.
-_CELLS = 2**20
-_SIZE_BAND = 1.1
+_SIZE_BAND = 1.1  # the ratio of the largest size in a band to the smallest
 
 
 def jaccard_components(
@@ -73,7 +71,7 @@ def jaccard_components(
             F.collect_set("salt").alias("salts"),
         )
     )
-    tiles = _tiles(_with_neighbourhoods(classes), ratio, block_rows)
+    tiles = _tiles(_blocks(_with_neighbourhoods(classes), block_rows), ratio)
     schema = "twins BINARY, id BIGINT, root BIGINT, links BIGINT"
     forests = materialize(tiles.mapInArrow(lambda batches: _multiply(batches, ratio), schema))
 
@@ -118,26 +116,30 @@ def _with_neighbourhoods(classes: DataFrame) -> DataFrame:
     return rooted.withColumn("neighbourhood", F.coalesce("root", "id"))
 
 
-def _tiles(classes: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """Pairs of blocks to multiply, as `left` and `right`. The latter is null on the diagonal."""
-    band, lot = F.floor(F.log(_SIZE_BAND, "size")), F.pmod(F.xxhash64("twins"), F.lit(_CELLS))
-    celled = classes.withColumn("cell", F.struct(band, lot))
+def _blocks(classes: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each neighbourhood of two or more classes into blocks of bounded load, by rising size.
+
+    Only the loads of its size bands are lined up. Within its band, a class lands by a hash.
+    """
     # What a row takes of a block, in entries.
     load = F.greatest(F.length("entries") / ENTRY.itemsize, F.lit(_BLOCK_ENTRIES // block_rows))
-    cells = celled.groupBy("neighbourhood", "cell").agg(
-        F.sum(load).alias("load"), F.count("*").alias("classes")
+    band = F.floor(F.log(_SIZE_BAND, "size"))
+    banded = classes.withColumns({"band": band, "salt": salt_of("id")})
+    bands = banded.groupBy("neighbourhood", "band").agg(
+        F.sum(load).alias("load"),
+        F.count("*").alias("classes"),
+        F.collect_set("salt").alias("salt"),
     )
     around = Window.partitionBy("neighbourhood")
-    earlier = F.sum("load").over(around.orderBy("cell")) - F.col("load")
-    placed = cells.select(
-        "neighbourhood",
-        "cell",
-        F.floor(earlier / _BLOCK_ENTRIES).alias("block"),
-        F.sum("classes").over(around).alias("classes"),
-    ).where("classes > 1")
-    blocks = materialize(
-        celled.join(placed, ["neighbourhood", "cell"])
-        .groupBy("neighbourhood", "block")
+    totals = {
+        "through": F.sum("load").over(around.orderBy("band")),
+        "classes": F.sum("classes").over(around),
+    }
+    lined_up = bands.withColumns(totals).where("classes > 1").withColumn("salt", F.explode("salt"))
+    position = F.col("through") - F.col("load") * uniform_draw(F.col("twins"))
+    return materialize(
+        banded.join(lined_up, ["neighbourhood", "band", "salt"])
+        .groupBy("neighbourhood", F.floor(position / _BLOCK_ENTRIES).alias("block"))
         .agg(
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
@@ -145,6 +147,9 @@ def _tiles(classes: DataFrame, threshold: Fraction, block_rows: int) -> DataFram
         )
     )
 
+
+def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of blocks to multiply, as `left` and `right`. The latter is null on the diagonal."""
     # Pairs are formed from the blocks' size ranges alone. Their rows are fetched afterwards.
     first = blocks.select("neighbourhood", F.col("block").alias("first"), "largest")
     second = blocks.select("neighbourhood", F.col("block").alias("second"), "smallest")
