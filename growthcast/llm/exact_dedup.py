@@ -5,9 +5,9 @@ top level of partitioning, after which the leaders are settled among themselves.
 makes up a third of the corpus reaches its final task once per input partition, not once per copy.
 """
 
-import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -127,21 +127,9 @@ def _leaders_and_followers(grace: GraceHash, records: Batches) -> Iterator[pa.Re
 
 
 def _judge(grace: GraceHash, routed: Batches) -> Iterator[pa.RecordBatch]:
-    """Settle the leaders. Followers, of which a task gets an even share, pass without a verdict."""
-    followers = []
-
-    def leaders() -> Iterator[pa.RecordBatch]:
-        for batch in routed:
-            followers.append(batch.select(["id", "ticket"]).filter(batch["content"].is_null()))
-            for rows in text_slices(batch["content"].fill_null(b"")):
-                yield batch[rows].filter(batch["content"][rows].is_valid())
-
-    def judged(batch: pa.RecordBatch, kept: np.ndarray, verdicts: list) -> pa.RecordBatch:
+    """Settle the leaders. Followers pass without a verdict."""
+    pieces = (batch[rows] for batch in routed for rows in text_slices(batch["content"]))
+    for batch, groups, kept in grace.settle(pieces):
+        verdicts = [g and (g.keep_id, g.size, sha256(g.content).hexdigest()) for g in groups]
         marked = batch.select(["id", "ticket"]).append_column("kept", pa.array(kept))
-        return marked.append_column("verdict", pa.array(verdicts, _VERDICT))
-
-    for batch, groups, kept in grace.settle(leaders()):
-        verdicts = [(g.keep_id, g.size, hashlib.sha256(g.content).hexdigest()) for g in groups]
-        yield judged(batch, kept, verdicts)
-    for batch in followers:
-        yield judged(batch, np.zeros(batch.num_rows, bool), [None] * batch.num_rows)
+        yield marked.append_column("verdict", pa.array(verdicts, _VERDICT))

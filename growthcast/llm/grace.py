@@ -17,10 +17,11 @@ import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem
 
-from growthcast.llm.arrays import as_bytes
+from growthcast.llm.arrays import as_bytes, hash_strings
 from growthcast.llm.texts import Batches
 from growthcast.sources.filesystem import open_in_task
 
+_FIELDS = ["content", "length", "id", "copies"]
 # About what a table entry takes besides its content.
 _ENTRY_BYTES = 256
 
@@ -65,15 +66,16 @@ class ContentTable:
 
 
 # A batch of records, the finished group of each, and whether it is the one that stays.
-Settled = tuple[pa.RecordBatch, list[Group], np.ndarray]
+Settled = tuple[pa.RecordBatch, list[Group | None], np.ndarray]
 
 
 @dataclass(frozen=True)
 class GraceHash:
     """Settles records with the columns `content`, `length`, `id` and `copies`; others pass through.
 
-    The longest record of a group stays, then the one with the smallest id, null last. Each task
-    attempt spills to a folder of its own under `spill_uri`, and removes it when it is done.
+    The longest record of a group stays, then the one with the smallest id, null last. A record
+    whose content is null is in no group. Each task attempt spills to a folder of its own under
+    `spill_uri`, and removes it when it is done.
     """
 
     spill_uri: str
@@ -111,8 +113,7 @@ class GraceHash:
         writers = {}
         with ExitStack() as stack:
             for batch in records:
-                hashes = (xxhash.xxh3_64_intdigest(c, seed) for c in as_bytes(batch["content"]))
-                buckets = np.fromiter(hashes, np.uint64) % self.fan_out
+                buckets = hash_strings(batch["content"].fill_null(b""), seed) % self.fan_out
                 for bucket in np.unique(buckets):
                     path = f"{folder}/{bucket}.arrow"
                     if path not in writers:
@@ -125,18 +126,18 @@ class GraceHash:
     def _build(records: Batches, budget: int) -> ContentTable | None:
         """The groups of the records, or None if they don't fit."""
         table = ContentTable(budget)
-        rows = chain.from_iterable(
-            zip(as_bytes(b["content"]), *(b[name].to_pylist() for name in ("length", "id", "copies")))
-            for b in records
-        )
+        rows = chain.from_iterable(zip(*b.select(_FIELDS).to_pydict().values()) for b in records)
         for position, (content, length, identity, copies) in enumerate(rows):
+            if content is None:
+                continue
             group = table.group_of(content)
             if table.overflows:
                 return None
             group.size += copies
             preference = (-length, identity is None, identity or 0)
             if group.preference is None or preference < group.preference:
-                group.preference, group.keep_id, group.keep_position = preference, identity, position
+                group.preference, group.keep_id = preference, identity
+                group.keep_position = position
         return table
 
 
@@ -149,7 +150,7 @@ def _probe(table: ContentTable, records: Batches) -> Iterator[Settled]:
     """Look up the records that the table was built from, in the same order."""
     start = 0
     for batch in records:
-        groups = [table.group_of(content) for content in as_bytes(batch["content"])]
+        groups = [None if c is None else table.group_of(c) for c in as_bytes(batch["content"])]
         positions = np.arange(start, start + batch.num_rows)
-        yield batch, groups, positions == [group.keep_position for group in groups]
+        yield batch, groups, positions == [group.keep_position if group else -1 for group in groups]
         start += batch.num_rows

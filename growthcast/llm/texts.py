@@ -32,7 +32,7 @@ def corpus_bytes(docs: DataFrame, text_col: str) -> int:
 
 def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of about `limit` bytes. No text is ever cut."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def in_pieces(batches: Batches, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -52,6 +52,10 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return hash_strings(self.vocabulary)[self.ids]
 
+    def by_text(self) -> list[np.ndarray]:
+        """The ids of each text."""
+        return np.split(self.ids, np.cumsum(self.counts))[:-1]
+
 
 def split_words(texts: pa.Array) -> Words:
     """The words of texts that are not null, with A to Z in lower case."""

@@ -17,7 +17,7 @@ TEXTS = [
     *(prose(seed % 70, 30) + " " * (seed % 3) for seed in range(200)),
     *["a third of all rows"] * 110,
 ]
-ROWS = [*enumerate(TEXTS), (3, "one"), (3, "other"), (None, "one"), (None, "alone"), (None, "alone")]
+ROWS = [*enumerate(TEXTS), (3, "one"), (3, "other"), (None, "one"), *[(None, "alone")] * 2]
 
 
 def by_dictionary(rows: list) -> list[tuple]:
@@ -56,7 +56,8 @@ def test_no_rows(spark):
 
 def test_the_caller_chooses_what_is_equal(spark):
     docs = rows_of(spark, [(1, "a b"), (2, "A B"), (3, "ab")])
-    assert as_tuples(ExactDeduplicator(bytes.lower).drop_duplicates(docs)) == [(1, "a b"), (3, "ab")]
+    kept = ExactDeduplicator(bytes.lower).drop_duplicates(docs)
+    assert as_tuples(kept) == [(1, "a b"), (3, "ab")]
 
 
 def test_equal_hashes_do_not_make_contents_equal():
