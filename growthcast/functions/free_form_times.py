@@ -1,67 +1,81 @@
-"""Epoch seconds from timestamps written in any common human format."""
-
-import math
-from datetime import datetime, timezone
-
-import pyarrow as pa
-from dateutil import parser
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Epoch seconds from timestamps written in any common human format, as a native expression."""
 
+from growthcast.functions.sql import let, text
 from growthcast.grid import HOUR_SEC
 
-# The zone names of RFC 2822, in hours ahead of UTC. Other abbreviations are ambiguous.
+# Hours ahead of UTC: no zone, UTC's own names, those of RFC 2822, and some other unambiguous ones.
 _ZONE_HOURS = {
-    "UT": 0,
-    "EST": -5,
-    "EDT": -4,
-    "CST": -6,
-    "CDT": -5,
-    "MST": -7,
-    "MDT": -6,
-    "PST": -8,
-    "PDT": -7,
+    **dict.fromkeys(["", "z", "ut", "utc", "gmt"], 0),
+    **{"est": -5, "edt": -4, "cst": -6, "cdt": -5, "mst": -7, "mdt": -6, "pst": -8, "pdt": -7},
+    **{"cet": 1, "cest": 2, "eet": 2, "eest": 3, "msk": 3, "jst": 9, "nst": -3.5, "ndt": -2.5},
 }
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+_MONTHS = {form: n for n, name in enumerate(_MONTH_NAMES, 1) for form in (name, name[:3])}
+_MONTHS["sept"] = 9
 
-# A text is a whole date only if it reads the same whichever of these fills in what it omits.
-_FILLERS = (datetime(2000, 1, 1), datetime(2004, 3, 2))
+_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
+# Rewrites, in order, that leave a date of three parts, then the clock, then the zone.
+_REWRITES = (
+    (rf"\b(?:{_WEEKDAY}|at|of|on|the)\b\.?|(?<=\d)(?:st|nd|rd|th)\b|\([a-z ]+\)", " "),
+    (r"(:\d\d:\d\d|t\d{6})[.,]\d+", "$1"),
+    (r"[\s,]+", " "),
+    (r"\A ?(\d{4})(\d\d)(\d\d)(?=\z|[t ]|\d{4}(?:\d\d)?\b)", "$1-$2-$3 "),
+    (r"\A ?(\d\d?(?::\d\d){0,2} ?[ap]m|\d\d?(?::\d\d){1,2}) (.*)", "$2 $1"),
+    (r"\A ?(\w+ \w+) (\d\d?:.*) (\d{4}) ?\z", "$1 $3 $2"),
+)
+_DATE = r"(\d{1,4}|[a-z]+)[-/. ]+(\d\d?|[a-z]+)[-/. ]+(\d{1,4})"
+_CLOCK = r"(\d\d?)(?::?([0-5]\d)(?::?([0-5]\d))?)? ?(?:([ap])\.?m\.?)?"
+_ZONE = r" ?([a-z]*) ?(?:([+-])([01]?\d|2[0-3])(?::?([0-5]\d))?)?"
+_FORM = rf"(?s)\A *(?:{_DATE}(?:(?: *t| +){_CLOCK}{_ZONE})? *|.*)\z"
+_GROUPS = 11
 
 
-def _zone_seconds(name: str | None, offset: int | None) -> int:
-    if offset is not None:
-        return offset
-    return _ZONE_HOURS[name] * HOUR_SEC if name else 0
+def _looked_up(key: str, table: dict[str, float]) -> str:
+    entries = ", ".join(f"{text(name)}, {value}" for name, value in table.items())
+    return f"try_element_at(map({entries}), {key})"
 
 
-def parse_free_form(text: str | None, day_first: bool = False) -> int | None:
-    """Epoch seconds of one text, or None unless it names a year, month and day in a known zone.
+def _number(part: str) -> str:
+    return f"try_cast(nullif({part}, '') AS INT)"
 
-    Text without a zone is UTC. `day_first` reads 03/05/2024 as the third of May.
-    """
-    if text is None:
-        return None
-    day_first = day_first and not text.lstrip()[:4].isdigit()
-    try:
-        first, second = (
-            parser.parse(text, default=filler, dayfirst=day_first, tzinfos=_zone_seconds)
-            for filler in _FILLERS
-        )
-        if first != second:
-            return None
-        return math.floor(first.replace(tzinfo=first.tzinfo or timezone.utc).timestamp())
-    except (ValueError, ArithmeticError, KeyError):
-        return None
 
+def parse_free_form(value: str, day_first: bool = False) -> str:
+    """Epoch seconds of text that names a year, month and day in a known zone; otherwise null.
 
-def free_form_epochs(texts: Column, day_first: bool = False) -> Column:
-    """`parse_free_form` of every element of an array of texts, in Arrow batches."""
+    Case, padding and weekdays are ignored. Text without a clock is midnight, and without a zone
+    UTC. 03/05/2024 is in March, or with `day_first` in May, unless only the other order can be a
+    date. A year of two digits lies from 1969 to 2068.
+    """
+    tidied = f"lower({value})"
+    for pattern, replacement in _REWRITES:
+        tidied = f"regexp_replace({tidied}, r'{pattern}', '{replacement}')"
+    groups = "|".join(f"${number}" for number in range(1, _GROUPS + 1))
+    parts = rf"split(regexp_replace({tidied}, r'{_FORM}', '{groups}'), r'\|')"
 
-    @F.arrow_udf("array<bigint>")
-    def parse(lists: pa.Array) -> pa.Array:
-        epochs = [
-            None if row is None else [parse_free_form(text, day_first) for text in row]
-            for row in lists.to_pylist()
-        ]
-        return pa.array(epochs, pa.list_(pa.int64()))
+    first, second, third, *clock, half, zone, sign, zone_hours, zone_minutes = (
+        f"parts[{i}]" for i in range(_GROUPS)
+    )
+    by_numbers = f"{_number(second)} <= 12" if day_first else f"{_number(first)} > 12"
+    year_month_day = f"""CASE
+        WHEN {first} RLIKE r'\\d{{4}}' THEN array({first}, {second}, {third})
+        WHEN {first} >= 'a' THEN array({third}, {first}, {second})
+        WHEN {second} >= 'a' OR {by_numbers} THEN array({third}, {second}, {first})
+        ELSE array({third}, {first}, {second})
+    END"""
+    year, month, day = (_number(f"ymd[{i}]") for i in range(3))
+    year = f"decode(length(ymd[0]), 4, nullif({year}, 0), 2, 1969 + pmod({year} - 69, 100))"
+    month = f"coalesce({month}, {_looked_up('ymd[1]', _MONTHS)})"
 
-    return parse(texts)
+    hours, minutes, seconds, zone_hours, zone_minutes = (
+        f"int(concat('0', {part}))" for part in (*clock, zone_hours, zone_minutes)
+    )
+    hours = f"""CASE
+        WHEN {half} = '' THEN {hours}
+        WHEN {hours} <= 12 THEN {hours} % 12 + IF({half} = 'p', 12, 0)
+    END"""
+    offset = f"IF({sign} = '-', -1, 1) * ({zone_hours} * {HOUR_SEC} + {zone_minutes} * 60)"
+    ahead = f"IF({sign} = '', int({_looked_up(zone, _ZONE_HOURS)} * {HOUR_SEC}), {offset})"
+    moment = f"try_make_timestamp({year}, {month}, {day}, {hours}, {minutes}, {seconds}, 'UTC')"
+    return let("parts", parts, let("ymd", year_month_day, f"unix_seconds({moment}) - {ahead}"))

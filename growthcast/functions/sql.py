@@ -34,6 +34,11 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def over(partition: Sequence[str], order: str, frame: str = "") -> str:
     """A window clause."""
     return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {order} {frame})"

@@ -7,7 +7,12 @@ from growthcast.sources.matrix_csv import publish_csv
 from growthcast.sources.matrix_exports import check_exports
 from growthcast.sources.outputs import publish_table
 from growthcast.sources.series_json import flatten_series, parse_series
-from growthcast.sources.tables import read_documents, read_matrix, read_table
+from growthcast.sources.tables import (
+    read_documents,
+    read_imported_documents,
+    read_matrix,
+    read_table,
+)
 from growthcast.workspace import new_work_folder
 
 
@@ -23,9 +28,12 @@ def parse_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `parse_epoch`, but text in any common human date format is read too."""
-    series = parse_series(read_documents(spark, data_dir), free_form_times=True)
-    return flatten_series(series).drop("views")
+    """Like `parse_epoch`, but text in any common human date format is read too.
+
+    It also covers imported_files, whose collectors write such text, as `imported/<file_id>`.
+    """
+    documents = read_documents(spark, data_dir).union(read_imported_documents(spark, data_dir))
+    return flatten_series(parse_series(documents, free_form_times=True)).drop("views")
 
 
 def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,32 @@ Documents come as rows of file_name and body, from a table or from `read_folder`
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from growthcast.functions.free_form_times import free_form_epochs
+from growthcast.functions.free_form_times import parse_free_form
 from growthcast.functions.sql import finite, quoted, text
 from growthcast.functions.times import parse_epoch
 from growthcast.operators.columns import require_columns
 
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'mismatch')"""
+_UNLIMITED = 2**31 - 1
+_STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{_UNLIMITED}',
+    'columnNameOfCorruptRecord', '_mismatch')"""
 
-# Spark's parsers stop after the first JSON value. Inside this envelope, a body is valid exactly
-# if it gives one document and the parser reaches `closed`.
-_ENVELOPE = """concat('{"documents":[', body, '],"closed":true}')"""
+# Spark's parser stops after the first JSON value, so a body is parsed inside an envelope. It could
+# close one envelope and carry on, but not both of these: a body that is valid in each is exactly
+# one value.
+_IN_BRACES = """concat('{"document":', body, '}')"""
+_IN_BRACKETS = """concat('{"document":[', body, ']}')"""
+
+
+def _parsed(json: str, fields: str) -> str:
+    """SQL for a struct of these fields. A value of another type leaves its own field null."""
+    return f"from_json({json}, {text(fields)}, {_STRICT_JSON})"
+
+
+def _is_well_formed(envelope: str) -> str:
+    """With no field to convert, only a fault of syntax is a mismatch."""
+    return f"{_parsed(envelope, '_mismatch STRING')}._mismatch IS NULL"
 
 
 def _declared_fields(paths: Sequence[str]) -> str:
@@ -33,46 +46,33 @@ def _declared_fields(paths: Sequence[str]) -> str:
     )
 
 
+def _one_by_one(element_type: str) -> str:
+    """SQL for the data elements of a valid body, each cut out as text and then typed alone."""
+    # A string element would lose its quotes here, and could pass for an object. So all quotes
+    # inside strings first become apostrophes.
+    body = r"replace(body, r'\\', r'\u005c')"
+    for escaped_quote in (r"\"", r"\u0022"):
+        body = rf"replace({body}, r'{escaped_quote}', r'\u0027')"
+    texts = f"{_parsed(body, 'data ARRAY<STRING>')}.data"
+    return f"transform({texts}, element -> {_parsed('element', element_type)})"
+
+
 def _parse_elements(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """file_name, problem and elements: the timestamp text and the numbers of each data element.
 
-    Nearly all documents fit the declared schema. Only the others are parsed again, as variants,
-    so that a value of the wrong type spoils no other.
+    Nearly all documents fit the declared schema. Only the others are parsed again, element by
+    element, so that a value of the wrong type spoils no other.
     """
-    element = f"STRUCT<timestamp: STRING, {_declared_fields(fields)}>"
-    schema = f"documents ARRAY<STRUCT<data: ARRAY<{element}>>>, closed BOOLEAN, mismatch STRING"
-
-    def elements(source: str, timestamp: str, numbers: list[str]) -> str:
-        named = ", ".join(f"{number} AS {quoted(field)}" for number, field in zip(numbers, fields))
-        return f"transform({source}, e -> struct({timestamp} AS timestamp, {named}))"
-
-    typed = elements(
-        "get(typed.documents, 0).data",
-        "e.timestamp",
-        ["e." + ".".join(map(quoted, field.split("."))) for field in fields],
-    )
-    # As JSON text only a number can be cast to a double: a string keeps its quotes.
-    loose = elements(
-        "try_variant_get(loose, '$.documents[0].data', 'ARRAY<VARIANT>')",
-        "try_variant_get(e, '$.timestamp', 'STRING')",
-        [f"try_cast(to_json(variant_get(e, {text('$.' + f)})) AS DOUBLE)" for f in fields],
-    )
-    is_json = """IF(typed.mismatch IS NULL,
-        typed.closed AND size(typed.documents) = 1,
-        try_variant_get(loose, '$.closed', 'BOOLEAN')
-            AND size(try_variant_get(loose, '$.documents', 'ARRAY<VARIANT>')) = 1)"""
+    element_type = f"STRUCT<timestamp: STRING, {_declared_fields(fields)}>"
+    typed = _parsed(_IN_BRACES, f"document STRUCT<data: ARRAY<{element_type}>>, _mismatch STRING")
+    fits = "typed._mismatch IS NULL"
+    is_json = f"""body IS NOT NULL
+        AND ({fits} OR {_is_well_formed(_IN_BRACES)}) AND {_is_well_formed(_IN_BRACKETS)}"""
+    elements = f"IF({fits}, typed.document.data, {_one_by_one(element_type)})"
     return (
-        documents.selectExpr(
-            "file_name", "body", f"from_json({_ENVELOPE}, {text(schema)}, {_STRICT_JSON}) AS typed"
-        )
-        .selectExpr("*", f"IF(typed.mismatch IS NULL, NULL, try_parse_json({_ENVELOPE})) AS loose")
-        .selectExpr(
-            "file_name",
-            # A generator, so that no later filter is pushed down into a second parse.
-            f"""inline(array(struct(
-                coalesce({is_json}, false) AS is_json,
-                IF(typed.mismatch IS NULL, {typed}, {loose}) AS elements)))""",
-        )
+        documents.selectExpr("file_name", "body", f"{typed} AS typed")
+        # A generator, so that no later filter is pushed down into a second parse.
+        .selectExpr("file_name", f"inline(array(({is_json} AS is_json, {elements} AS elements)))")
         .selectExpr(
             "file_name",
             """CASE
@@ -96,25 +96,20 @@ def parse_series(
     data array, and otherwise null. readings lists, in file order, each element's timestamp text,
     its ts in epoch seconds and the chosen numeric `fields`; what can't be read is null.
 
-    With `free_form_times`, timestamps that aren't in one of the two standard forms are handed to
-    a lenient Python parser, for which `day_first` decides what 03/05/2024 means.
+    With `free_form_times`, timestamps that aren't in one of the two standard forms are read by
+    `parse_free_form`, for which `day_first` decides what 03/05/2024 means.
     """
     require_columns(documents, ["file_name", "body"])
     if not fields:
         raise ValueError("Choose at least one value field")
-    parsed = _parse_elements(documents, fields).selectExpr(
-        "*", f"transform(elements.timestamp, t -> {parse_epoch('t')}) AS epochs"
-    )
+    epoch = parse_epoch("e.timestamp")
     if free_form_times:
-        unread = "zip_with(elements.timestamp, epochs, (t, s) -> IF(s IS NULL, t, NULL))"
-        if_any = F.expr(f"IF(exists(epochs, s -> s IS NULL), {unread}, array())")
-        parsed = parsed.withColumn("lenient", free_form_epochs(if_any, day_first)).withColumn(
-            "epochs", F.expr("zip_with(epochs, lenient, (a, b) -> coalesce(a, b))")
-        )
-    values = ", ".join(f"{finite('e.' + quoted(field))} AS {quoted(field)}" for field in fields)
-    reading = f"struct(e.timestamp AS timestamp, s AS ts, {values})"
-    return parsed.selectExpr(
-        "file_name", "problem", f"zip_with(elements, epochs, (e, s) -> {reading}) AS readings"
+        epoch = f"coalesce({epoch}, {parse_free_form('e.timestamp', day_first)})"
+    numbers = (finite(".".join(["e", *map(quoted, field.split("."))])) for field in fields)
+    values = ", ".join(f"{number} AS {quoted(field)}" for number, field in zip(numbers, fields))
+    reading = f"struct(e.timestamp AS timestamp, {epoch} AS ts, {values})"
+    return _parse_elements(documents, fields).selectExpr(
+        "file_name", "problem", f"transform(elements, e -> {reading}) AS readings"
     )
 
 

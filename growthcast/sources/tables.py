@@ -8,7 +8,7 @@ from growthcast.frames import spread
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.columns import project
 from growthcast.operators.points import to_readings
-from growthcast.session import shuffle_tasks, tuned
+from growthcast.session import shuffle_tasks
 
 # Declared schemas of the tables that can also arrive as streams.
 SNAPSHOTS_SCHEMA = (
@@ -25,12 +25,12 @@ _MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tuned(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """A stream of the table's files: those that are there, then each one that is added."""
-    reader = tuned(spark).readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -56,6 +56,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "series_files").select("file_name", "body"))
 
 
+def read_imported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """imported_files, the raw JSON files of other collectors, in the same layout."""
+    imported = read_table(spark, data_dir, "imported_files")
+    return spread(imported.selectExpr("concat('imported/', file_id) AS file_name", "body"))
+
+
 def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     # A micro-batch is often one file, and moving a body costs far less than parsing it.
     documents = _stream_table(spark, data_dir, "series_files", FILES_SCHEMA)

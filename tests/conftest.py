@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from growthcast.session import tuned
 from tests.made_up import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -23,12 +24,14 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return tuned(session)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic size and dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

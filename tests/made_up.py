@@ -143,6 +143,40 @@ EXPORTS = {
     "out_7.csv": None,
 }
 
+MARCH_5 = 1_709_647_200  # 2024-03-05 14:00:00 UTC
+# Timestamps as other collectors write them, made up for the tests, and their epoch seconds.
+HUMAN_TIMES = {
+    "Tue, 05 Mar 2024 14:00:00 GMT": MARCH_5,
+    "Tue, 05 Mar 2024 09:00:09 -0500": MARCH_5 + 9,
+    "Tue Mar  5 14:00:09 UTC 2024": MARCH_5 + 9,
+    "Tue Mar 05 2024 17:00:00 GMT+0300 (Moscow Standard Time)": MARCH_5,
+    "  FRIDAY,  MARCH 5TH, 2024 AT 2:00 PM ": MARCH_5,
+    "March 5th, 2024 at 2 pm": MARCH_5,
+    "5th March 2024, 2 p.m.": MARCH_5,
+    "2pm on the 1st of March 2024": MARCH_5 - 4 * DAY,
+    "5 mar 2024 09:00 EST": MARCH_5,
+    "05-Mar-24 16:00:00 CEST": MARCH_5,
+    "03/05/2024 14:00": MARCH_5,
+    "3/5/2024, 2:00:09 PM": MARCH_5 + 9,
+    "03/05/2024 07:30 PM +05:30": MARCH_5,
+    "03-05-2024 12:00 AM": MARCH_5 - 14 * HOUR,
+    "03-05-2024 12:00 PM": MARCH_5 - 2 * HOUR,
+    "25.03.2024 14:00:00": MARCH_5 + 20 * DAY,
+    "2024/03/05 17:00:00 +0300": MARCH_5,
+    "2024/3/5 4:00:00": MARCH_5 - 10 * HOUR,
+    "2024-03-05 16:00:00.750000+02": MARCH_5,
+    "2024-03-05t14:00z": MARCH_5,
+    "2024-03-05": MARCH_5 - 14 * HOUR,
+    "20240305T140000Z": MARCH_5,
+    "20240305140009": MARCH_5 + 9,
+} | dict.fromkeys(
+    [
+        *(None, "", "soon", "14:00", "March 2024", "Mar 5 14:00", "1709647200", "1|2|3|4"),
+        *("Feb 30 2024", "13/13/2024", "3/5/2024 14:60", "3/5/2024 24:00", "3/5/2024 14:00 pm"),
+        *("2024-03-05 14:00 XYZ", "3/5/202", "Smarch 5 2024"),
+    ]
+)
+
 
 def _snapshot_rows(rng: random.Random) -> list[tuple]:
     def sometimes(value: int | None, share: float) -> int | None:
@@ -231,6 +265,11 @@ def tables() -> dict[str, pa.Table]:
             modified_at=time,
             body=text,
         ),
+        "imported_files": table(
+            [(1, json.dumps({"data": [{"timestamp": t} for t in HUMAN_TIMES]})), (2, None)],
+            file_id=whole,
+            body=text,
+        ),
         "view_matrix": table(
             matrix_rows(), video_id=whole, ts=whole, **dict.fromkeys(VIEW_COLUMNS, real)
         ),
