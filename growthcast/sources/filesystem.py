@@ -1,4 +1,6 @@
-"""Small operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small operations on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -21,6 +23,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.isDirectory(hadoop_path)
+
+
 def create_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its location as `to_uri` does."""
     filesystem, hadoop_path = _locate(spark, path)
@@ -45,7 +52,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(prefix)[1:]]
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small file. Fails if it exists."""
+    filesystem, hadoop_path = _locate(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content.encode())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it exists."""
+    write_text(spark, path, "")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all in it. Only for one that the caller itself made in this run."""
     filesystem, hadoop_path = _locate(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    filesystem.delete(hadoop_path, True)

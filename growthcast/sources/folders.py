@@ -1,21 +1,30 @@
-"""Read or watch folders of small text files, as rows of file_name and body.
+"""Read or watch folders of text files, as rows of file_name and body.
 
 Spark's own file sources silently skip names that start with an underscore, which a video's code
 may well do, and they hold the whole listing in one process. Here tasks list and read the files
 through Arrow's file systems instead: local or mounted folders, HDFS, S3, GCS and Azure.
 
 A pattern looks like `raw/*.json` or `raw/2024-*/*.json`. file_name is the part of the path from
-the first wildcard level on, so it is unique. Matching folders are listed in parallel: spread a
-very large collection over many of them. body is null unless the file is UTF-8.
+the first wildcard level on, so it is unique. Matching folders are listed in parallel, and names
+are passed on in bounded batches. Remote stores answer for a whole folder at once, so there, spread
+a very large collection over many.
+
+body is null if the file isn't UTF-8, is gone or may not be read. Any other error fails the task,
+so that Spark tries again.
 """
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
+from io import BufferedReader
+from itertools import batched
+from zlib import crc32
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.session import shuffle_tasks
@@ -26,6 +35,29 @@ Batches = Iterator[pa.RecordBatch]
 
 _WILDCARD = re.compile(r"[*?[]")
 _BATCH_BYTES = 16 * 2**20
+_BATCH_NAMES = 10_000
+_UNREADABLE = (FileNotFoundError, PermissionError, UnicodeDecodeError)
+
+
+@dataclass(frozen=True)
+class Rotation:
+    """Which folders of a pattern's first wildcard level a watcher lists, such as one for each day.
+
+    Each micro-batch lists the last `recent` in name order, and a share of the older ones. So a
+    late file in an old folder is still found, within `turns` micro-batches.
+    """
+
+    recent: int
+    turns: int = 60
+
+    def __post_init__(self) -> None:
+        if min(self.recent, self.turns) < 1:
+            raise ValueError("A rotation needs at least one recent folder and one turn")
+
+    def __call__(self, folders: Iterator[str], tick: int) -> list[str]:
+        folders = sorted(folders)
+        due = (f for f in folders[: -self.recent] if (crc32(f.encode()) + tick) % self.turns == 0)
+        return [*due, *folders[-self.recent :]]
 
 
 def _split_pattern(spark: SparkSession, pattern: str) -> tuple[str, list[str]]:
@@ -41,77 +73,136 @@ def _matches(name: str, level: str) -> bool:
     return fnmatchcase(name, level) and (level.startswith(".") or not name.startswith("."))
 
 
-def _list_level(root: str, level: str, is_final: bool, folders: Batches) -> Batches:
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder, and whether it is a file."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, not entry.is_dir()) for entry in entries)
+    else:
+        entries = filesystem.get_file_info(FileSelector(folder))
+        yield from ((entry.base_name, entry.is_file) for entry in entries)
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _list_level(
+    root: str, level: str, is_final: bool, rotation: Rotation | None, folders: Batches
+) -> Batches:
     filesystem, base = open_in_task(root)
-    kind, ending = (FileType.File, "") if is_final else (FileType.Directory, "/")
-    for batch in folders:
-        for folder in batch["file_name"].to_pylist():
-            names = [
-                f"{folder}{entry.base_name}{ending}"
-                for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}"))
-                if entry.type == kind and _matches(entry.base_name, level)
-            ]
-            if names:
-                yield pa.record_batch({"file_name": names})
-
-
-def _list_files(triggers: DataFrame, root: str, levels: list[str]) -> DataFrame:
-    """For each row of `triggers`, the file_name of every match, spread evenly over the cluster."""
-    names = triggers.selectExpr("'' AS file_name")
-    tasks = shuffle_tasks(triggers.sparkSession)
+    for folder in _rows(folders):
+        names = (
+            f"{folder['file_name']}{name}{'' if is_final else '/'}"
+            for name, is_file in _entries(filesystem, f"{base}/{folder['file_name']}")
+            if is_file == is_final and _matches(name, level)
+        )
+        for batch in batched(rotation(names, folder["tick"]) if rotation else names, _BATCH_NAMES):
+            yield pa.record_batch({"file_name": batch, "tick": [folder["tick"]] * len(batch)})
+
+
+def _list_files(
+    ticks: DataFrame, root: str, levels: list[str], rotation: Rotation | None = None
+) -> DataFrame:
+    """For each number in `ticks`, the file_name of every match, spread evenly over the cluster."""
+    names = ticks.toDF("tick").selectExpr("'' AS file_name", "tick")
+    tasks = shuffle_tasks(ticks.sparkSession)
     for depth, level in enumerate(levels, start=1):
-        lister = partial(_list_level, root, level, depth == len(levels))
+        lister = partial(_list_level, root, level, depth == len(levels), rotation)
         # A fixed number of tasks, since the size of the names says nothing about the work.
-        names = names.mapInArrow(lister, "file_name STRING").repartition(tasks, "file_name")
-    return names
+        names = names.mapInArrow(lister, "file_name STRING, tick BIGINT")
+        names, rotation = names.repartition(tasks, "file_name"), None
+    return names.drop("tick")
+
 
+def _list_once(spark: SparkSession, root: str, levels: list[str]) -> DataFrame:
+    # Spark takes the size of an RDD as unknown. It would take a literal row's size for that of
+    # all the files, and broadcast them in a join.
+    return _list_files(spark.sparkContext.parallelize([(0,)], 1).toDF("tick BIGINT"), root, levels)
 
-def _decode(content: bytes) -> str | None:
+
+def _with_bodies(root: str, read: Callable[..., str | None], rows: Batches) -> Batches:
+    """Add as `body` what `read` makes of a file system, a path and a row."""
+    filesystem, base = open_in_task(root)
+    for batch in rows:
+        bodies, size = [], 0
+        for end, row in enumerate(batch.to_pylist(), start=1):
+            bodies.append(read(filesystem, f"{base}/{row['file_name']}", row))
+            size += len(bodies[-1] or "")
+            if size >= _BATCH_BYTES or end == batch.num_rows:
+                done = batch[end - len(bodies) : end]
+                yield done.append_column("body", pa.array(bodies, pa.string()))
+                bodies, size = [], 0
+
+
+def _read_whole(filesystem: FileSystem, path: str, row: dict) -> str | None:
     try:
-        return content.decode()
-    except UnicodeDecodeError:
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            return stream.read().decode()
+    except _UNREADABLE:
         return None
 
 
-def _read_bodies(root: str, batches: Batches) -> Batches:
-    def to_batch(bodies: dict[str, str | None]) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"file_name": list(bodies), "body": pa.array(bodies.values(), pa.string())}
-        )
-
-    filesystem, base = open_in_task(root)
-    bodies, size = {}, 0
-    for batch in batches:
-        for name in batch["file_name"].to_pylist():
-            with filesystem.open_input_stream(f"{base}/{name}", compression=None) as stream:
-                content = stream.read()
-            bodies[name] = _decode(content)
-            size += len(content)
-            if size >= _BATCH_BYTES:
-                yield to_batch(bodies)
-                bodies, size = {}, 0
-    if bodies:
-        yield to_batch(bodies)
+def _read_split(filesystem: FileSystem, path: str, split: dict) -> str:
+    """The header, and then the later lines that begin after `start` and up to `stop`."""
+    with BufferedReader(filesystem.open_input_file(path)) as file:
+        header = next((line for line in file if line not in (b"\n", b"\r\n")), b"")
+        if split["start"] >= file.tell():
+            file.seek(split["start"])
+            file.readline()
+        room = split["stop"] - file.tell()
+        lines = file.read(room) + file.readline() if room >= 0 else b""
+    return (header + lines).decode(errors="replace")
 
 
 def read_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """file_name and body of each file that matches, names with a leading underscore included."""
     root, levels = _split_pattern(spark, pattern)
-    # Spark takes the size of an RDD as unknown. It would take a literal row's size for that of
-    # all the files, and broadcast them in a join.
-    trigger = spark.sparkContext.parallelize([(0,)], 1).toDF("tick INT")
-    names = _list_files(trigger, root, levels)
-    return names.mapInArrow(partial(_read_bodies, root), FILES_SCHEMA)
+    names = _list_once(spark, root, levels)
+    return names.mapInArrow(partial(_with_bodies, root, _read_whole), FILES_SCHEMA)
+
+
+def read_in_splits(
+    spark: SparkSession, pattern: str, split_bytes: int = 2**21, headers_only: bool = False
+) -> DataFrame:
+    """Files of any size that begin with a header line, as rows of file_name, start and body.
+
+    Each body is the file's first line that isn't empty, and then about `split_bytes` of whole
+    lines. So it can be parsed alone, and a large file is read by many tasks.
+    """
+    root, levels = _split_pattern(spark, pattern)
+
+    def cut(names: Batches) -> Batches:
+        filesystem, base = open_in_task(root)
+        for batch in names:
+            paths = [f"{base}/{name}" for name in batch["file_name"].to_pylist()]
+            sizes = [entry.size for entry in filesystem.get_file_info(paths)]
+            yield batch.append_column("size", pa.array(sizes, pa.int64()))
+
+    names = _list_once(spark, root, levels)
+    if headers_only:
+        splits = names.selectExpr("*", "0L AS start", "-1L AS stop")
+    else:
+        splits = (
+            names.mapInArrow(cut, "file_name STRING, size BIGINT")
+            .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {split_bytes})) AS start")
+            .selectExpr("file_name", "start", f"least(start + {split_bytes}, size) AS stop")
+            .repartition(shuffle_tasks(spark), "file_name", "start")
+        )
+    schema = "file_name STRING, start BIGINT, stop BIGINT, body STRING"
+    return splits.mapInArrow(partial(_with_bodies, root, _read_split), schema).drop("stop")
 
 
-def watch_folder(spark: SparkSession, pattern: str) -> DataFrame:
+def watch_folder(spark: SparkSession, pattern: str, rotation: Rotation | None = None) -> DataFrame:
     """`read_folder` as a stream that gives each file once, however old its modification time is.
 
-    Every micro-batch lists the pattern anew, and Spark's state store remembers the names already
-    read. As with Spark's own file streams, a file must appear whole: write it elsewhere, or under
-    a hidden name, and then move it.
+    Every micro-batch lists the pattern anew, or with a `rotation` only a part of it, and Spark's
+    state store remembers the names already read. As with Spark's own file streams, a file must
+    appear whole: write it elsewhere, or under a hidden name, and then move it.
     """
     root, levels = _split_pattern(spark, pattern)
+    if rotation and len(levels) < 2:
+        raise ValueError("A rotation needs a wildcard for folders, as in raw/*/*.json")
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    new_names = _list_files(ticks, root, levels).dropDuplicates(["file_name"])
-    return new_names.mapInArrow(partial(_read_bodies, root), FILES_SCHEMA)
+    new_names = _list_files(ticks.select("value"), root, levels, rotation).dropDuplicates()
+    return new_names.mapInArrow(partial(_with_bodies, root, _read_whole), FILES_SCHEMA)

@@ -1,11 +1,12 @@
 """Matrices as `;`-separated CSV with a header, which reads back digit for digit."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import project
-from growthcast.sources.matrix_exports import SEPARATOR, read_exports
+from growthcast.sources.matrix_exports import SEPARATOR, extra_fields, read_exports, read_headers
 from growthcast.sources.outputs import Output
 from growthcast.workspace import materialize
 
@@ -49,16 +50,32 @@ def publish_csv(matrix: DataFrame, root: str) -> DataFrame:
     return read_csv(spark, path, matrix.schema)
 
 
+def _common_header(spark: SparkSession, path: str) -> list[str]:
+    """The header fields that all the files have, in order."""
+    headers = materialize(read_headers(spark, path))
+    files, underscored = headers.selectExpr("count(*)", "max(file_name RLIKE '(^|/)_')").first()
+    if not files:
+        raise FileNotFoundError(f"There is no CSV file with a header at {path}")
+    fields = headers.selectExpr("posexplode(array_distinct(header)) AS (place, name)")
+    counted = fields.groupBy("name").agg(F.min("place").alias("place"), F.count("*").alias("files"))
+    common = counted.where(F.col("files") == files).select("place", "name").collect()
+    header = [name for _, name in sorted(common)]
+    if underscored and "ts" in header:
+        raise ValueError(f"Spark would skip the keyed files in {path} whose names start with _")
+    return header
+
+
 def open_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """A CSV matrix, whose first column is the key.
 
     `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
+    Beside the grid's columns, it has any others that all the files have.
     """
     if versions := Output(spark, path).versions():
         path = versions[-1].path
-    header = spark.read.options(**_OPTIONS).csv(path).columns
-    if "ts" not in header:
-        return read_exports(spark, path, grid).drop("file_name")
+        header = spark.read.options(**_OPTIONS).csv(path).columns
+    elif "ts" not in (header := _common_header(spark, path)):
+        return read_exports(spark, path, grid, extra_fields(header, grid)).drop("file_name")
     fields = [StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in header]
     return read_csv(spark, path, StructType(fields))
 

@@ -5,14 +5,17 @@ is quoted or trimmed. Columns are matched by name in each file, and of two match
 counts. A field that is absent, or not a finite decimal number, is null.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns
-from growthcast.operators.joins import join_lookup
-from growthcast.workspace import materialize
+from growthcast.sources.filesystem import is_folder
+from growthcast.sources.folders import read_in_splits
 
 SEPARATOR = ";"
 
@@ -21,27 +24,32 @@ _TIME_HEADER = "timestamp"
 _VIEWS_PREFIXES = ("CN.VIEWS", "views", "views_")
 
 _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
-# The most files whose column positions are broadcast.
-_BROADCAST_FILES = 100_000
 
 
 def _fields(line: str) -> str:
     return f"split({line}, {text(SEPARATOR)})"
 
 
-def _header_names(age: int) -> str:
-    """SQL for the names under which exports have stored the views at an age."""
-    return array(text(f"{prefix}{age}") for prefix in _VIEWS_PREFIXES)
+def _header_names(age: int) -> list[str]:
+    """The names under which exports have stored the views at an age."""
+    return [f"{prefix}{age}" for prefix in _VIEWS_PREFIXES]
+
+
+def _layout(grid: Grid, extra: Sequence[str] = ()) -> dict[str, list[str]]:
+    """The columns of the matrix in order, each with the header fields that stand for it."""
+    steps = {grid.column(age): _header_names(age) for age in grid.offsets}
+    target = {grid.target_column: _header_names(grid.target_sec)}
+    return {"ts": [_TIME_HEADER]} | steps | {name: [name] for name in extra} | target
 
 
-def _positions(grid: Grid) -> str:
-    """SQL for where ts and each value column stand in `header`, from 1; null where absent."""
-    wanted = array([array([text(_TIME_HEADER)]), *(_header_names(age) for age in grid.ages)])
+def _positions(layout: dict[str, list[str]]) -> str:
+    """SQL for where each column stands in `header`, from 1; null where it is absent."""
+    wanted = array(array(map(text, names)) for names in layout.values())
     found = "array_remove(transform(names, name -> int(array_position(header, name))), 0)"
     return f"transform({wanted}, names -> array_min({found}))"
 
 
-def _typed_rows(lines: DataFrame, grid: Grid) -> DataFrame:
+def _typed_rows(lines: DataFrame, value_columns: Sequence[str]) -> DataFrame:
     """A matrix from rows of file_name, row_id, line and the positions of the file's columns."""
     decimal = f"IF(field RLIKE r'{_DECIMAL}', field, NULL)"
     picked = f"transform(transform(positions, p -> get(fields, p - 1)), field -> {decimal})"
@@ -53,7 +61,7 @@ def _typed_rows(lines: DataFrame, grid: Grid) -> DataFrame:
     END"""
     values = (
         f"{finite(f'numbers[{i}]')} AS {quoted(column)}"
-        for i, column in enumerate(grid.value_columns, start=1)
+        for i, column in enumerate(value_columns, start=1)
     )
     return (
         lines.selectExpr("*", f"{once(_fields('line'))} AS fields")
@@ -63,16 +71,26 @@ def _typed_rows(lines: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame, grid: Grid) -> DataFrame:
-    """Per file: file_name, the fields of its header, their positions, and its data lines."""
+def _split_files(files: DataFrame, layout: dict[str, list[str]]) -> DataFrame:
+    """Add to each body the fields of its header, the positions of the columns, and its data."""
     require_columns(files, ["file_name", "body"])
     lines = r"array_remove(split(replace(coalesce(body, ''), '\r\n', '\n'), '\n'), '')"
     header = _fields("coalesce(get(lines, 0), '')")
     return (
-        files.selectExpr("file_name", f"{once(lines)} AS lines")
-        .selectExpr("*", f"{once(header)} AS header")
-        .selectExpr("*", f"{_positions(grid)} AS positions", "slice(lines, 2, size(lines)) AS data")
+        files.selectExpr("*", f"{once(lines)} AS lines")
+        .selectExpr("*", f"{once(header)} AS header", "slice(lines, 2, size(lines)) AS data")
+        .selectExpr("*", f"{_positions(layout)} AS positions")
+    )
+
+
+def _parse_splits(splits: DataFrame, layout: dict[str, list[str]]) -> DataFrame:
+    lines = (
+        _split_files(splits, layout)
+        .selectExpr("file_name", "start", "positions", "posexplode_outer(data) AS (line_no, line)")
+        .where("line_no IS NOT NULL")
+        .selectExpr("*", "format_string('%s:%015d:%010d', file_name, start, line_no) AS row_id")
     )
+    return _typed_rows(lines, list(layout)[1:])
 
 
 def parse_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -80,53 +98,51 @@ def parse_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
     Returns file_name, row_id (the lines have no key of their own), ts and the value columns.
     """
-    lines = (
-        _split_files(files, grid)
-        .selectExpr("file_name", "positions", "posexplode_outer(data) AS (line_no, line)")
-        .where("line_no IS NOT NULL")
-        .selectExpr("*", "format_string('%s:%010d', file_name, line_no) AS row_id")
-    )
-    return _typed_rows(lines, grid)
+    return _parse_splits(files.withColumn("start", F.lit(0)), _layout(grid))
+
+
+def _pattern(spark: SparkSession, path: str) -> str:
+    return f"{path}/*" if is_folder(spark, path) else path
 
 
-def read_exports(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """`parse_exports` for a file, folder or pattern on disk.
+def read_exports(
+    spark: SparkSession,
+    path: str,
+    grid: Grid = DEFAULT_GRID,
+    extra: Sequence[str] = (),
+    split_bytes: int = 2**21,
+) -> DataFrame:
+    """`parse_exports` for a file, folder or pattern on disk. Many tasks share a large file.
 
-    The files are read as lines, so a large one is shared among many tasks.
+    The header fields in `extra` become further columns, before the target.
     """
-    # The checkpoint fixes the line numbers, which depend on how a scan happens to be split.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_no",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
-        .where("line != ''")
-    )
-    headers = (
-        lines.groupBy("path")
-        .agg(F.expr("min(struct(split_start, line_no, line)) AS first"))
-        .selectExpr("*", f"{once(_fields('first.line'))} AS header")
-        .selectExpr(
-            "path",
-            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-            "first.line_no AS header_no",
-            f"{_positions(grid)} AS positions",
-        )
-    )
-    row_id = "format_string('%s:%015d:%019d', path, split_start, line_no)"
-    data = join_lookup(lines, headers, ["path"], broadcast_rows=_BROADCAST_FILES)
-    data = data.where("line_no != header_no").selectExpr("*", f"{row_id} AS row_id")
-    return _typed_rows(data, grid)
+    splits = read_in_splits(spark, _pattern(spark, path), split_bytes)
+    return _parse_splits(splits, _layout(grid, extra))
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """file_name and the fields of its `header`, for each file that has a line."""
+    firsts = read_in_splits(spark, _pattern(spark, path), headers_only=True)
+    split = _split_files(firsts, {"ts": [_TIME_HEADER]})
+    return split.where("size(lines) > 0").select("file_name", "header")
+
+
+def extra_fields(header: Sequence[str], grid: Grid = DEFAULT_GRID) -> list[str]:
+    """The fields of a header that are neither the time nor the views at some age, each once."""
+    views = re.compile(f"(?:{'|'.join(map(re.escape, _VIEWS_PREFIXES))})[0-9]+")
+    taken, extra = {"", "file_name", "row_id", _TIME_HEADER, *_layout(grid)}, []
+    for name in header:
+        if name.lower() not in taken and not views.fullmatch(name):
+            taken.add(name.lower())
+            extra.append(name)
+    return extra
 
 
 def check_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Per file: which columns it has, whether the target is last, and how many lines are ragged."""
-    target_names = _header_names(grid.target_sec)
+    target_names = array(map(text, _header_names(grid.target_sec)))
     is_ragged = f"size({_fields('line')}) != size(header)"
-    return _split_files(files, grid).selectExpr(
+    return _split_files(files, _layout(grid)).selectExpr(
         "file_name",
         "positions[0] IS NOT NULL AS has_timestamp",
         "element_at(positions, -1) IS NOT NULL AS has_target",
