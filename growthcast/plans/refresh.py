@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.matrix import accepted, refused, rows_from_readings
-from growthcast.sources.keyed_table import KeyedTable
+from growthcast.sources.keyed_table import KeyedTable, Reader
 
 
 class StoredMatrix:
@@ -41,16 +41,17 @@ class StoredMatrix:
         A delivery whose id has been merged is skipped. Readings that come again under another id
         are recomputed to the same rows.
         """
-        if self.table.has_applied(delivery_id):
-            return
         key, counter = quoted(self.key), quoted(self.grid.counter)
-        touched = self.table.read(only=readings)
-        kept = touched.selectExpr(key, f"inline(evidence) AS (ts, {counter})")
-        known = kept.union(readings.selectExpr(key, "ts", f"double({counter})"))
-        rows = rows_from_readings(
-            known, self.key, self.grid, training=self.training, with_evidence=True
-        )
-        self.table.upsert(rows, delivery_id)
+
+        def recomputed(read: Reader) -> DataFrame:
+            kept = read(readings).selectExpr(key, f"inline(evidence) AS (ts, {counter})")
+            known = kept.union(readings.selectExpr(key, "ts", f"double({counter})"))
+            return rows_from_readings(
+                known, self.key, self.grid, training=self.training, with_evidence=True
+            )
+
+        self.table.update(recomputed, delivery_id)
+        self.table.expire()
 
     def matrix(self) -> DataFrame:
         """The rows of the series that are usable now."""

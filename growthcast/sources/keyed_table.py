@@ -1,17 +1,38 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from growthcast.frames import small_table, union_all
-from growthcast.functions.sql import over
-from growthcast.operators.joins import broadcast_if_small
-from growthcast.sources.outputs import Output, Version, load_table
+from growthcast.functions.sql import over, quoted, text
+from growthcast.operators.joins import BROADCAST_ROWS
+from growthcast.sources.filesystem import list_names, remove_folder
+from growthcast.sources.outputs import Output, Version
+from growthcast.workspace import materialize
 
 _UPSERT = "upsert-"
 _MERGED_SINCE = "merged-since-"
+# Each version has a folder per hash bucket of the key. Stored tables depend on this number.
+_BUCKETS = 16
+_BUCKET = "key_bucket"
+# Up to this many keys are named in a scan's filter. More are described by their range.
+_LISTED_KEYS = 1000
+
+Reader = Callable[[DataFrame | None], DataFrame]
+
+
+def _live(versions: Sequence[Version]) -> list[Version]:
+    live = []
+    for version in versions:
+        if version.label.startswith(_MERGED_SINCE):
+            since = int(version.label.removeprefix(_MERGED_SINCE))
+            live = [earlier for earlier in live if earlier.number < since]
+        live.append(version)
+    return live
 
 
 class KeyedTable:
@@ -20,6 +41,9 @@ class KeyedTable:
     So an upsert costs in proportion to the change, and takes effect whole or not at all. To keep
     reading cheap, every `fan_in` upserts are merged into one version, then every `fan_in` of
     those, and so on. A row is thus rewritten only a few times in the table's life.
+
+    Versions are split by a hash of the key and sorted by key. A read of some keys opens only their
+    buckets, and Parquet's statistics rule out most pages there.
     """
 
     def __init__(
@@ -32,35 +56,23 @@ class KeyedTable:
     ) -> None:
         """Open the table at `root`. A new one needs a schema, and a stored one must match it."""
         self.output, self.keys, self.fan_in = Output(spark, root), list(keys), max(fan_in, 2)
-        self.schema = schema or load_table(spark, root).schema
-        if schema and self.output.versions() and load_table(spark, root).columns != schema.names:
+        self._written: set[Version] = set()
+        self._log = self.output.versions()
+        stored = self._stored_schema()
+        self.schema = schema or stored
+        if not self.schema:
+            raise FileNotFoundError(f"No rows have been published in {root}")
+        if stored and stored.names != self.schema.names:
             raise ValueError(f"The table in {root} has other columns than {schema.names}")
 
     def live_versions(self) -> list[Version]:
         """The versions that haven't been merged into a later one."""
-        live = []
-        for version in self.output.versions():
-            if version.label.startswith(_MERGED_SINCE):
-                since = int(version.label.removeprefix(_MERGED_SINCE))
-                live = [earlier for earlier in live if earlier.number < since]
-            live.append(version)
-        return live
+        return _live(self.output.versions())
 
-    def _latest_rows(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
-        spark = self.output.spark
-        if not versions:
-            return small_table(spark, [], self.schema.toNullable().toDDL())
-        rows = union_all(
-            spark.read.schema(self.schema).parquet(v.path).selectExpr("*", f"{v.number} AS version")
-            for v in versions
-        )
-        if only is not None:
-            wanted = broadcast_if_small(only.select(*self.keys).distinct())
-            rows = rows.join(wanted, self.keys, "left_semi")
-        if len(versions) > 1:
-            recency = f"row_number() {over(self.keys, 'version DESC')} AS recency"
-            rows = rows.selectExpr("*", recency).where("recency = 1")
-        return rows.select(*self.schema.names)
+    def superseded_versions(self) -> list[Version]:
+        """All other versions. New readers don't need their folders."""
+        versions = self.output.versions()
+        return sorted(set(versions) - set(_live(versions)))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those whose keys also occur there."""
@@ -72,15 +84,88 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Insert these rows, which are unique by key, or put them in place of the stored ones."""
-        self.output.publish(rows.select(*self.schema.names).write.parquet, _UPSERT + change_id)
-        self._merge_if_due()
+        self._log = self.output.versions()
+        self._commit(rows, change_id)
+
+    def update(self, change: Callable[[Reader], DataFrame], change_id: str) -> None:
+        """Upsert what `change` makes of a function like `read`, unless that has been done."""
+        self._log = self.output.versions()
+        if all(version.label != _UPSERT + change_id for version in self._log):
+            self._commit(change(partial(self._latest_rows, _live(self._log))), change_id)
+
+    def expire(self, grace: int = 16) -> None:
+        """Remove the folders that this object wrote and that were merged `grace` versions ago.
+
+        The grace lets running readers finish. What earlier runs wrote is never removed; its owner
+        finds it with `superseded_versions`.
+        """
+        earlier = self._log[: max(len(self._log) - grace, 0)]
+        for version in self._written.intersection(earlier).difference(_live(earlier)):
+            remove_folder(self.output.spark, version.path)
+            self._written.remove(version)
 
-    def _merge_if_due(self) -> None:
-        upserts = [v.number for v in self.output.versions() if v.label.startswith(_UPSERT)]
+    def _stored_schema(self) -> StructType | None:
+        """The columns of the latest version that has rows."""
+        spark = self.output.spark
+        for version in reversed(_live(self._log)):
+            if any(not name.startswith("_") for name in list_names(spark, version.path)):
+                return spark.read.parquet(version.path).drop(_BUCKET).schema
+        return None
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS)).cast("int")
+
+    def _commit(self, rows: DataFrame, change_id: str) -> None:
+        self._publish(rows, _UPSERT + change_id)
+        upserts = [version.number for version in self._log if version.label.startswith(_UPSERT)]
         span = 1
         while len(upserts) % (span * self.fan_in) == 0:
             span *= self.fan_in
         if span > 1:
             since = upserts[-span]
-            merged = self._latest_rows([v for v in self.live_versions() if v.number >= since])
-            self.output.publish(merged.write.parquet, f"{_MERGED_SINCE}{since}")
+            merged = self._latest_rows([v for v in _live(self._log) if v.number >= since])
+            self._publish(merged, f"{_MERGED_SINCE}{since}")
+
+    def _publish(self, rows: DataFrame, label: str) -> None:
+        bucketed = self._with_stored_keys(rows.select(*self.schema.names))
+        bucketed = bucketed.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        ordered = bucketed.sortWithinPartitions(_BUCKET, *self.keys)
+        write = ordered.write.partitionBy(_BUCKET).parquet
+        self._log.append(self.output.publish_after(self._log, write, label))
+        self._written.add(self._log[-1])
+
+    def _with_stored_keys(self, rows: DataFrame) -> DataFrame:
+        """The rows with keys of the table's types, on which their hashes depend."""
+        return rows.withColumns({k: F.col(k).cast(self.schema[k].dataType) for k in self.keys})
+
+    def _latest_rows(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        spark, columns = self.output.spark, self.schema.toNullable().toDDL()
+        if not versions:
+            return small_table(spark, [], columns)
+        reader = spark.read.schema(f"{columns}, {_BUCKET} INT")
+        rows = union_all(
+            reader.parquet(v.path).selectExpr("*", f"{v.number} AS version") for v in versions
+        )
+        if only is not None:
+            rows = self._narrowed(rows, only)
+        if len(versions) > 1:
+            recency = f"row_number() {over(self.keys, 'version DESC')} AS recency"
+            rows = rows.selectExpr("*", recency).where("recency = 1")
+        return rows.select(*self.schema.names)
+
+    def _narrowed(self, rows: DataFrame, only: DataFrame) -> DataFrame:
+        """The rows with these keys, by way of filters that reach the scan."""
+        wanted = materialize(self._with_stored_keys(only.select(*self.keys)).distinct())
+        lead, kind = F.col(self.keys[0]), self.schema[self.keys[0]].dataType
+        summary = F.collect_set(self._bucket()), F.max(lead.isNull()), F.min(lead), F.max(lead)
+        count, buckets, has_null, low, high = wanted.agg(F.count("*"), *summary).first()
+        # Versions that were written without buckets can hold any key.
+        rows = rows.where(F.col(_BUCKET).isin(buckets) | F.col(_BUCKET).isNull())
+        if count and not has_null and isinstance(kind, (IntegralType, StringType)):
+            rows = rows.where(lead.between(low, high))
+            if count <= _LISTED_KEYS:
+                literal = text if isinstance(kind, StringType) else str
+                listed = ", ".join(literal(row[0]) for row in wanted.collect())
+                rows = rows.where(f"{quoted(self.keys[0])} IN ({listed})")
+        wanted = F.broadcast(wanted) if count <= BROADCAST_ROWS else wanted
+        return rows.join(wanted, self.keys, "left_semi")

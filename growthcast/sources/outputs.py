@@ -7,12 +7,12 @@ and readers of an earlier version are never disturbed. Expiring old versions is
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthcast.reporting import report_values
+from growthcast.reporting import logger
 from growthcast.sources.filesystem import create_marker, list_names
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{10})-[0-9a-f]{8}-(?P<label>[\w.+-]+)")
@@ -49,15 +49,21 @@ class Output:
 
     def publish(self, write: Callable[[str], object], label: str = "full") -> str:
         """Have `write` fill a new folder, then put it in force. Returns the folder."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        return self.publish_after(self.versions(), write, label).path
+
+    def publish_after(
+        self, versions: Sequence[Version], write: Callable[[str], object], label: str
+    ) -> Version:
+        """`publish` for a writer that has already listed the versions."""
+        number = max((version.number for version in versions), default=0) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label takes only letters, digits and _.+- but got {label!r}")
         path = f"{self.root}/data/{name}"
         write(path)
         create_marker(self.spark, f"{self.root}/commits/{name}")
-        report_values("Published", path=path)
-        return path
+        logger.info("Published %s", path)
+        return Version(number, label, path)
 
 
 def publish_table(frame: DataFrame, root: str) -> DataFrame:

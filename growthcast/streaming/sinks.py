@@ -79,10 +79,10 @@ def upsert(
     A batch that is replayed after a stop upserts the same rows again, which changes nothing.
     """
     table = KeyedTable(totals.sparkSession, f"{output}/table", keys, totals.schema)
-    query = (
-        writer(totals, output, every)
-        .outputMode("update")
-        .foreachBatch(lambda changed, batch_no: table.upsert(changed, f"batch-{batch_no}"))
-        .start()
-    )
+
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        table.upsert(changed, f"batch-{batch_no}")
+        table.expire()
+
+    query = writer(totals, output, every).outputMode("update").foreachBatch(apply).start()
     return StreamJob([query], table.read)

@@ -1,24 +1,24 @@
-"""Timestamps, JSON documents, folders, CSV files, outputs and keyed tables."""
+"""Timestamps, folders, CSV files, outputs and keyed tables."""
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 
 from growthcast.frames import small_table
 from growthcast.functions.free_form_times import parse_free_form
 from growthcast.functions.times import epoch_seconds
+from growthcast.plans.datasets import training_set_from_files
 from growthcast.queries import files
-from growthcast.sources.folders import read_folder
+from growthcast.sources import folders, outputs
+from growthcast.sources.folders import read_folder, read_in_splits
 from growthcast.sources.keyed_table import KeyedTable
 from growthcast.sources.matrix_csv import load_matrix, publish_csv
 from growthcast.sources.matrix_exports import parse_exports, read_exports
 from growthcast.sources.outputs import Output, load_table, publish_table
-from growthcast.sources.series_json import flatten_series, parse_series
 from growthcast.sources.tables import FILES_SCHEMA
-from tests.compare import assert_same_rows
-from tests.made_up import EXPORTS, NAN, START, moment, write_files
-
-MARCH_5 = 1_709_647_200
+from tests.compare import assert_same_rows, plan_of
+from tests.made_up import EXPORTS, HUMAN_TIMES, MARCH_5, NAN, START, document, moment, write_files
 
 
 def seconds_of(spark, values, kind):
@@ -61,48 +61,19 @@ def test_time_columns_are_floored_to_utc_seconds(spark, kind, values, expected):
     assert seconds_of(spark, values, kind) == expected
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        "Tue, 05 Mar 2024 14:00:00 GMT",
-        "March 5th, 2024 at 2 pm",
-        "5 mar 2024 09:00 EST",
-        "03/05/2024 14:00",
-        "2024/03/05 17:00:00 +0300",
-        "20240305T140000Z",
-    ],
-)
-def test_free_form_times(text):
-    assert parse_free_form(text) == MARCH_5
-
+def test_free_form_times_are_read_without_python(spark, odd_dir):
+    readings = files.parse_free_form_times(spark, odd_dir)
+    imported = readings.where("file_name = 'imported/1'")
+    assert dict(imported.select("timestamp", "ts").collect()) == HUMAN_TIMES
+    assert files.parse_epoch(spark, odd_dir).dropna().exceptAll(readings).isEmpty()
+    assert "Python" not in plan_of(readings)
 
-@pytest.mark.parametrize(
-    "text", [None, "", "soon", "14:00", "March 2024", "Feb 30 2024", "2024-03-05 14:00 XYZ"]
-)
-def test_free_form_text_must_name_a_whole_date_in_a_known_zone(text):
-    assert parse_free_form(text) is None
 
-
-def test_day_first_leaves_year_first_dates_alone():
-    assert parse_free_form("05.03.2024 14:00", day_first=True) == MARCH_5
-    assert parse_free_form("2024/03/05 14:00", day_first=True) == MARCH_5
-
-
-def test_free_form_query_equals_parsing_each_text_alone(spark, odd_dir):
-    rows = files.parse_free_form_times(spark, odd_dir).collect()
-    assert len(rows) == files.read_series_json(spark, odd_dir).count()
-    assert [row.ts for row in rows] == [parse_free_form(row.timestamp) for row in rows]
-
-
-def test_the_caller_chooses_the_fields_nested_ones_included(spark):
-    # The second file has a value of the wrong type, made up for the test.
-    bodies = {
-        "a": '{"data": [{"shares": 3, "origin": {"search": 1.5}}]}',
-        "b": '{"data": [{"shares": "3", "origin": {"search": 2}}]}',
-    }
-    documents = small_table(spark, bodies.items(), FILES_SCHEMA)
-    series = parse_series(documents, ["shares", "origin.search"])
-    assert [row[-2:] for row in sorted(flatten_series(series).collect())] == [(3, 1.5), (None, 2)]
+def test_day_first_leaves_other_dates_alone(spark):
+    texts = ["05.03.2024 14:00", "2024/03/05 14:00", "Mar 5 2024 14:00", "03/25/2024 14:00"]
+    frame = small_table(spark, zip(texts), "time STRING")
+    found = [row[0] for row in frame.selectExpr(parse_free_form("time", day_first=True)).collect()]
+    assert found == [MARCH_5, MARCH_5, MARCH_5, HUMAN_TIMES["25.03.2024 14:00:00"]]
 
 
 def test_a_pattern_finds_underscore_names_and_skips_hidden_ones(spark, tmp_path):
@@ -124,6 +95,22 @@ def test_files_in_several_folders_keep_distinct_names(spark, tmp_path):
     assert found == {"2024-01/a.json": "2024-01", "2024-02/a.json": "2024-02"}
 
 
+def test_a_listed_file_that_is_gone_is_quarantined_while_the_others_finish(spark, tmp_path):
+    pattern = write_files(tmp_path / "raw", {"here": document([(START, 1), (START + 9000, 2)])})
+    (tmp_path / "raw" / "gone").symlink_to(tmp_path / "nowhere")
+    dataset = training_set_from_files(read_folder(spark, pattern), f"{tmp_path}/out")
+    assert [row.file_name for row in dataset.matrix.collect()] == ["here"]
+    assert dataset.quarantine.collect() == [("gone", "unreadable")]
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_BATCH_NAMES", 10)
+    write_files(tmp_path, dict.fromkeys(map(str, range(25))))
+    top = [pa.record_batch({"file_name": [""], "tick": [0]})]
+    batches = folders._list_level(tmp_path.as_uri(), "*", True, None, top)
+    assert [batch.num_rows for batch in batches] == [10, 10, 5]
+
+
 def test_exports_are_read_each_by_its_own_header(spark):
     matrix = parse_exports(small_table(spark, EXPORTS.items(), FILES_SCHEMA)).orderBy("row_id")
     rows = matrix.select("file_name", "ts", "views_3600", "views_7200", "views_604800").collect()
@@ -141,15 +128,35 @@ def test_exports_are_read_each_by_its_own_header(spark):
 
 def test_exports_on_disk_read_alike_when_split_among_tasks(spark, tmp_path):
     long_file = "views7200;timestamp\r\n" + "".join(f"{i}.5;{i}\r\n" for i in range(5000))
-    exports = EXPORTS | {"out 8+.csv": long_file}
+    exports = EXPORTS | {"_out 8+.csv": long_file}
     expected = parse_exports(small_table(spark, exports.items(), FILES_SCHEMA))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 8000)
-    matrix = read_exports(session, write_files(tmp_path, exports))
+    matrix = read_exports(spark, write_files(tmp_path, exports), split_bytes=23)
+    tasks = matrix.where("file_name = '_out 8+.csv'").selectExpr("spark_partition_id()")
+    assert tasks.distinct().count() == 8
     assert_same_rows(matrix.drop("row_id"), expected.drop("row_id"))
     assert matrix.select("row_id").distinct().count() == expected.count()
 
 
+def test_splits_give_each_line_once_wherever_they_are_cut(spark, tmp_path):
+    pattern = write_files(tmp_path, {"a": "\n\r\nhead\né\n\nlong line\r\n1\n2\nend"})
+    for split_bytes in (1, 2, 7):
+        splits = sorted(read_in_splits(spark, pattern, split_bytes).collect())
+        assert all(split.body.startswith("head\n") for split in splits)
+        assert "".join(split.body[5:] for split in splits) == "é\n\nlong line\r\n1\n2\nend"
+
+
+def test_a_matrix_keeps_underscore_files_and_the_extra_columns_that_all_files_have(spark, tmp_path):
+    bodies = {
+        "_a.csv": "timestamp;subscribers;CN.VIEWS3600_DERIV;rare;views604800\n1;2;3;4;5",
+        "b.csv": "views604800;subscribers;CN.VIEWS3600_DERIV;timestamp\n9;n/a;7;6",
+    }
+    write_files(tmp_path, bodies | {"_SUCCESS": ""})
+    matrix = load_matrix(spark, str(tmp_path))
+    assert matrix.columns[26:] == ["subscribers", "CN.VIEWS3600_DERIV", "views_604800"]
+    rows = sorted((row.ts, *row[26:]) for row in matrix.collect())
+    assert rows == [(1, 2, 3, 5), (6, None, 7, 9)]
+
+
 def test_an_older_export_loads_as_a_keyed_matrix(spark, tmp_path):
     write_files(tmp_path, EXPORTS)
     matrix = load_matrix(spark, f"{tmp_path}/out_1.csv")
@@ -202,3 +209,39 @@ def test_a_keyed_table_behaves_like_a_dict_across_merges(spark, tmp_path):
     assert table.has_applied("0")
     assert dict(table.read(only=rows({2: 0, 3: 0, 9: 0})).collect()) == {2: 6, 3: 3}
     assert dict(KeyedTable(spark, str(tmp_path), ["id"]).read().collect()) == expected
+
+
+def test_a_read_of_one_key_opens_one_bucket_and_few_of_its_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", 500)
+    stored = session.range(100_000).selectExpr("id", "-id AS value")
+    table = KeyedTable(session, str(tmp_path), ["id"], stored.schema)
+    table.upsert(stored, "all")
+    # An adaptive plan would hide its scan.
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    found = table.read(only=small_table(session, [(77_777,)], "id INT"))
+    assert found.collect() == [(77_777, -77_777)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 16
+    assert scan.apply("numFiles").value() == 1 and scan.apply("numOutputRows").value() <= 1000
+
+
+def test_an_update_lists_the_log_once_and_expiry_spares_earlier_runs(spark, tmp_path, monkeypatch):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), ["id"], spark.range(1).schema, fan_in=2)
+
+    def folders_left():
+        return sorted(int(path.name[:10]) for path in (tmp_path / "data").iterdir())
+
+    open_table().upsert(spark.range(1), "earlier-run")
+    table, listings, list_names = open_table(), [], outputs.list_names
+    monkeypatch.setattr(outputs, "list_names", lambda *a: listings.append(a) or list_names(*a))
+    for number in (1, 2, 3):
+        table.update(lambda read: read(None).selectExpr("max(id) + 1 AS id"), str(number))
+    assert len(listings) == 3
+
+    table.expire(grace=1)
+    assert folders_left() == [1, 3, 4, 5, 6]
+    table.expire(grace=0)
+    assert folders_left() == [1, 6] and sorted(table.read().collect()) == [(0,), (1,), (2,), (3,)]
+    assert [version.number for version in table.superseded_versions()] == [1, 2, 3, 4, 5]

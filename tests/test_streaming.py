@@ -16,7 +16,7 @@ from growthcast.operators.sanitizers import IqrSanitizer
 from growthcast.plans.refresh import StoredMatrix
 from growthcast.queries import files_sql, series_sql, streams_sql
 from growthcast.sources import outputs, tables
-from growthcast.sources.folders import watch_folder
+from growthcast.sources.folders import Rotation, watch_folder
 from growthcast.streaming.files import alert_on_outliers, forecast_arrivals, ingest_files
 from growthcast.streaming.monitoring import monitor_accuracy
 from growthcast.streaming.readings import maintain_rows, track_progress
@@ -110,6 +110,18 @@ def test_a_watched_folder_gives_each_file_once(spark, odd_dir, tmp_path):
     assert job.table().count() + job.quarantine().count() == len(files)
 
 
+def test_a_rotation_lists_a_share_of_the_old_folders_and_misses_no_file(spark, tmp_path):
+    days = [f"{day:02}" for day in range(12)]
+    for day in days:
+        write_files(tmp_path / "raw" / day, {"late": ""})
+    seen = []
+    for _ in range(2):
+        arrivals = watch_folder(spark, f"{tmp_path}/raw/*/*", Rotation(recent=2, turns=2))
+        names = ingest_files(arrivals, f"{tmp_path}/out").wait().quarantine().collect()
+        seen.append(sorted(row.file_name[:2] for row in names))
+    assert seen[0][-2:] == days[-2:] and len(seen[0]) < 10 and seen[1] == days
+
+
 def test_a_running_job_forecasts_files_as_they_land(spark, tmp_path):
     doubling = Forecaster([], ["views_86400"], LinearModel({"views_86400": 2.0}))
     doubling.save(spark, f"{tmp_path}/model")
