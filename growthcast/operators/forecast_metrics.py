@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from growthcast.frames import in_long_tasks
 from growthcast.functions.sql import array, double, percentage, quoted, ratio_or_zero, sum_of, text
 from growthcast.operators.columns import is_complete
-from growthcast.operators.joins import join_lookup
+from growthcast.operators.joins import join_lookup, key_rows
 
 # The errors, in views, within which forecasts are counted as accurate.
 TOLERANCES = (1_000_000, 5_000_000, 10_000_000)
@@ -123,7 +123,7 @@ def error_histogram(
     groups = [quoted(column) for column in by]
     residuals = _usable(forecasts).selectExpr(*groups, f"{_ERROR} AS residual")
     ranges = residuals.groupBy(*by).agg(
-        F.expr("min(residual) AS smallest"), F.expr("max(residual) AS largest")
+        F.expr("min(residual) AS smallest"), F.expr("max(residual) AS largest"), key_rows()
     )
 
     def edge(index: str) -> str:

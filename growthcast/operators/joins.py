@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthcast.functions.sql import any_of, quoted
 from growthcast.workspace import materialize
 
 # The most rows of a narrow lookup table that are ever broadcast.
 BROADCAST_ROWS = 1_000_000
-# A key with more rows than this is kept out of the shuffle.
+# A key is shuffled in parts of about this many rows.
 HOT_KEY_ROWS = 1_000_000
 
 
+def key_rows() -> Column:
+    """The aggregate that `join_lookup` needs in its lookup."""
+    return F.count("*").alias("key_rows")
+
+
 def broadcast_if_small(lookup: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table once, count it, and mark it for broadcast only if it is small."""
     lookup = materialize(lookup)
@@ -29,21 +35,30 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a narrow `lookup` that is unique by `keys`.
 
-    The lookup is counted first. If it is small it is broadcast, and `rows` is not shuffled at
-    all. Otherwise only the entries of the hottest keys are broadcast, so that their rows stay
-    spread over the cluster, and all other rows go through a shuffle join.
+    The lookup also has `key_rows`: how many of the rows have each key. The aggregate that builds
+    it gets that for free, so `rows` is read only once here. It must hold every hot key but null.
+
+    If the lookup is small it is broadcast, and `rows` is not shuffled at all. Otherwise the entry
+    of a hot key is repeated, and its rows are dealt among the copies.
     """
     keys = list(keys)
     lookup = materialize(lookup)
     if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows)
-    hottest = sizes.orderBy(F.desc("count")).limit(broadcast_rows)
-    # As one struct, a key that is null or partly null is recognised like any other.
-    hot_keys = F.broadcast(materialize(hottest.select(F.struct(*keys).alias("hot_key"))))
-    is_hot = F.struct(*keys) == F.col("hot_key")
-    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, keys, how)
-    others = rows.join(hot_keys, is_hot, "left_anti").join(lookup, keys, how)
-    return hot.unionByName(others)
+        return rows.join(F.broadcast(lookup.drop("key_rows")), keys, how)
+
+    hot = lookup.where(F.col("key_rows") > hot_key_rows)
+    hottest = hot.orderBy(F.desc("key_rows"), *keys).limit(broadcast_rows)
+    parts = F.ceil(F.col("key_rows") / hot_key_rows).cast("int")
+    hot_parts = F.broadcast(materialize(hottest.select(*keys, parts.alias("key_parts"))))
+
+    copies, task = F.coalesce("key_parts", F.lit(1)), F.spark_partition_id()
+    # Rows with a null in their key match nothing, so they may go anywhere.
+    has_null = F.expr(any_of(f"{quoted(key)} IS NULL" for key in keys))
+    dealt = rows.join(hot_parts, keys, "left").withColumn(
+        "key_part", F.when(has_null, task).otherwise(task % copies)
+    )
+    repeated = lookup.join(hot_parts, keys, "left").withColumn(
+        "key_part", F.explode(F.sequence(F.lit(0), copies - 1))
+    )
+    joined = dealt.join(repeated.drop("key_rows", "key_parts"), [*keys, "key_part"], how)
+    return joined.drop("key_part", "key_parts")

@@ -10,27 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.interpolation import SPLINE_METHODS, Segment, method_name
-from growthcast.functions.sql import over, quoted
+from growthcast.functions.sql import all_of, over, quoted
 from growthcast.grid import DAY_SEC, DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns, to_cells
-from growthcast.operators.joins import join_lookup
+from growthcast.operators.joins import join_lookup, key_rows
 from growthcast.operators.points import block_of, link_neighbours, per_second, to_points
 from growthcast.operators.splines import spline_segments
+from growthcast.workspace import materialize
 
 _DAWN_OF_TIME = -(2**62)
 
 
-def to_segments(points: DataFrame, keys: Sequence[str], method: str = "linear") -> DataFrame:
+def to_segments(
+    points: DataFrame, keys: Sequence[str], method: str = "linear", with_starts: bool = False
+) -> DataFrame:
     """One row per pair of neighbouring points, with what `method` needs to evaluate it.
 
     Beside the columns that `Segment` names there are the keys, begin_ts, last_ts and is_final.
-    Series too short for the method give no rows.
+    Series too short for the method give no rows, but `with_starts` adds one to every series, in
+    which prev_ts is null.
     """
     if method_name(method) in SPLINE_METHODS:
         segments = spline_segments(points, keys, method)
+        if with_starts:
+            extent = F.expr("min(ts) AS begin_ts"), F.expr("max(ts) AS last_ts")
+            starts = points.groupBy(*keys).agg(*extent)
+            segments = segments.unionByName(starts, allowMissingColumns=True)
     else:
         linked = link_neighbours(points, keys).drop("next_ts", "next_value")
-        segments = linked.where("prev_ts IS NOT NULL")
+        segments = linked if with_starts else linked.where("prev_ts IS NOT NULL")
     return segments.selectExpr("*", "ts = last_ts AS is_final")
 
 
@@ -129,7 +137,8 @@ def grid_times(readings: DataFrame, key: str = "video_id", grid: Grid = DEFAULT_
 def with_age(readings: DataFrame, key: str = "video_id") -> DataFrame:
     """Every reading that has a time, with offset_sec: its distance from the series' first."""
     timed = readings.where("ts IS NOT NULL")
-    aged = join_lookup(timed, series_extents(readings, key).drop("last_ts"), [key])
+    starts = timed.groupBy(key).agg(F.expr("min(ts) AS begin_ts"), key_rows())
+    aged = join_lookup(timed, starts, [key])
     return aged.selectExpr("*", "ts - begin_ts AS offset_sec").drop("begin_ts")
 
 
@@ -140,6 +149,29 @@ def before_target(
     return with_age(readings, key).where(f"offset_sec < {grid.target_sec}")
 
 
+def counters_at_age(
+    readings: DataFrame,
+    counters: Sequence[str],
+    age_sec: int,
+    key: str = "video_id",
+    grid: Grid = DEFAULT_GRID,
+) -> DataFrame:
+    """The key and `<counter>_<age_sec>` for each counter, from the readings before the target age.
+
+    Each counter lies on straight lines through its own values, and is null with under two of them.
+    """
+    by_age = before_target(readings, key, grid).drop("ts").withColumnRenamed("offset_sec", "ts")
+    cells = to_cells(per_second(by_age, key, counters), counters, keep=[key, "ts"])
+    segments = to_segments(cells.where("value IS NOT NULL"), [key, "column_no"])
+    covers = f"(prev_ts < {age_sec} OR prev_ts = begin_ts) AND (ts >= {age_sec} OR is_final)"
+    sample = Segment().value_at(str(age_sec))
+    values = (
+        F.expr(f"max(IF(column_no = {column_no}, {sample}, NULL))").alias(f"{counter}_{age_sec}")
+        for column_no, counter in enumerate(counters)
+    )
+    return segments.where(covers).groupBy(key).agg(*values)
+
+
 def resample_by_calendar(
     readings: DataFrame,
     key: str = "video_id",
@@ -152,23 +184,29 @@ def resample_by_calendar(
     Returns the key, ts and the counters. Each counter is interpolated from its own non-null
     values and extrapolated beyond them; one with too few values is null.
     """
-    cells = to_cells(per_second(readings, key, counters), counters, keep=[key, "ts"])
-    segments = to_segments(cells.where("value IS NOT NULL"), [key, "column_no"], method)
-    spans = series_extents(readings, key).selectExpr(
-        quoted(key),
-        f"ceil(begin_ts / {step_sec}) AS first_step",
-        f"floor(last_ts / {step_sec}) AS last_step",
-    )
+    # A second without any value still widens the series, so it is a point of one more column.
+    is_blank = all_of(f"{quoted(counter)} IS NULL" for counter in counters)
+    blank = f"IF({is_blank}, 0, NULL) AS blank"
+    seconds = per_second(readings, key, counters).selectExpr("*", blank)
+    cells = to_cells(seconds, [*counters, "blank"], keep=[key, "ts"])
+    points, keys = cells.where("value IS NOT NULL"), [key, "column_no"]
+    segments = to_segments(points, keys, method, with_starts=True)
 
     # Only about one segment per step survives this filter, so the join by key is not skewed.
     first, last = f"floor(prev_ts / {step_sec}) + 1", f"floor(ts / {step_sec})"
-    useful = segments.where(f"prev_ts = begin_ts OR is_final OR {first} <= {last}")
+    is_useful = f"prev_ts IS NULL OR prev_ts = begin_ts OR is_final OR {first} <= {last}"
+    useful = materialize(segments.where(is_useful))
+    spans = useful.groupBy(key).agg(
+        F.expr(f"ceil(min(begin_ts) / {step_sec}) AS first_step"),
+        F.expr(f"floor(max(last_ts) / {step_sec}) AS last_step"),
+    )
     covered = _steps(
         f"IF(prev_ts = begin_ts, first_step, {first})", f"IF(is_final, last_step, {last})"
     )
     sample = Segment().value_at(f"step_no * {step_sec}", method)
     samples = (
-        useful.join(spans, key)
+        useful.where("prev_ts IS NOT NULL")
+        .join(spans, key)
         .selectExpr("*", f"explode({covered}) AS step_no")
         .selectExpr(quoted(key), "step_no", "column_no", f"{sample} AS sample")
     )
@@ -187,7 +225,7 @@ def resample_by_calendar(
 
 
 def _with_segment(questions: DataFrame, segments: DataFrame, key: str) -> DataFrame:
-    """An as-of join: for each distinct (key, asked_ts), the segment that covers that time.
+    """An as-of join: add to each (key, asked_ts, key_rows) the segment that covers that time.
 
     Questions and segment starts are merged in time order within blocks. A question that comes
     before every segment start in its block takes the final segment of the earlier blocks.
@@ -210,14 +248,14 @@ def _with_segment(questions: DataFrame, segments: DataFrame, key: str) -> DataFr
     earlier = over([key], "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     carried = (
         timeline.groupBy(key, "block")
-        .agg(F.expr("max_by(segment, IF(segment IS NULL, NULL, asked_ts)) AS closing"))
+        .agg(F.expr("max_by(segment, IF(key_rows IS NULL, asked_ts, NULL)) AS closing"))
         .selectExpr(quoted(key), "block", f"last(closing, true) {earlier} AS carried")
     )
     return (
         matched.where("segment IS NULL")
         .join(carried, [key, "block"])
-        .selectExpr(quoted(key), "asked_ts", "coalesce(nearby, carried) AS segment")
-        .select(key, "asked_ts", "segment.*")
+        .selectExpr(*map(quoted, questions.columns), "coalesce(nearby, carried) AS segment")
+        .select(*questions.columns, "segment.*")
     )
 
 
@@ -236,13 +274,14 @@ def resample_at(
     require_columns(requests, [key, "ts"])
     questions = (
         requests.where(f"{quoted(key)} IS NOT NULL AND ts IS NOT NULL")
-        .selectExpr(quoted(key), "ts AS asked_ts")
-        .distinct()
+        .groupBy(key, F.col("ts").alias("asked_ts"))
+        .agg(key_rows())
     )
     segments = to_segments(to_points(readings, key, counter), [key], method)
     answers = _with_segment(questions, segments, key).selectExpr(
         quoted(key),
         "asked_ts AS ts",
+        "key_rows",
         f"{Segment().value_at('asked_ts', method)} AS {quoted(counter)}",
         "asked_ts < begin_ts OR asked_ts > last_ts AS is_extrapolated",
     )

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from growthcast.frames import small_table, union_all
-from growthcast.functions.sql import any_of, double, percentage, quoted
+from growthcast.functions.sql import any_of, double, once, percentage, quoted
 from growthcast.operators.columns import keep_rows, numeric_columns, require_columns, to_cells
-from growthcast.operators.joins import join_lookup
+from growthcast.operators.joins import HOT_KEY_ROWS, join_lookup, key_rows
 from growthcast.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from growthcast.reporting import report
 from growthcast.stages import Stage, param
@@ -25,6 +25,7 @@ from growthcast.stages import Stage, param
 Bounds = dict[str, tuple[float, float]]
 
 SANITIZER_PRESETS = ("none", "iqr", "zscore", "chain")
+SANITIZER_SYNONYMS = {"pipeline": "chain"}
 
 _QUARTILES = (0.25, 0.75)
 # Keeps a value that lies exactly on a z-score limit inside it, despite floating-point error.
@@ -60,7 +61,10 @@ class OutlierFilter(Model, Stage):
         require_columns(dataset, self.get("bounds"))
         key = self.get("remove_by")
         if key is not None:
-            kept = join_lookup(dataset, self.flagged_keys(dataset, key), [key], "left_anti")
+            marked = dataset.selectExpr(quoted(key), f"{once(self.row_is_outlier())} AS is_outlier")
+            keys = marked.groupBy(key).agg(F.bool_or("is_outlier").alias("is_flagged"), key_rows())
+            notable = keys.where(f"is_flagged OR key_rows > {HOT_KEY_ROWS}")
+            kept = join_lookup(dataset, notable, [key], "left").where("is_flagged IS NOT TRUE")
             return kept.selectExpr(*map(quoted, dataset.columns))
         return keep_rows(dataset, f"NOT {self.row_is_outlier()}")
 
@@ -200,16 +204,17 @@ class ZScoreSanitizer(Sanitizer):
 
 
 def sanitizer_preset(name: str, **scope) -> list[Sanitizer]:
-    """The steps of a preset: none, iqr, zscore or chain. `scope` goes to each sanitizer."""
+    """The steps of a preset: none, iqr, zscore, or chain alias pipeline. Each gets `scope`."""
     presets = {
         "none": [],
         "iqr": [IqrSanitizer(3.0, **scope)],
         "zscore": [ZScoreSanitizer(3.0, **scope)],
         "chain": [IqrSanitizer(1.5, **scope), ZScoreSanitizer(2.5, **scope)],
     }
-    if name.lower() not in presets:
+    preset = SANITIZER_SYNONYMS.get(name.lower(), name.lower())
+    if preset not in presets:
         raise ValueError(f"Unknown sanitizer {name!r}; choose from {', '.join(presets)}")
-    return presets[name.lower()]
+    return presets[preset]
 
 
 @dataclass(frozen=True)

@@ -6,20 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from growthcast.operators import resample
 from growthcast.operators.blocks import as_doubles, reduce_blocks
 from growthcast.operators.joins import join_lookup
 from growthcast.operators.matrix import rows_from_readings
 from growthcast.operators.points import link_neighbours, to_points
 from growthcast.queries import cleaning, evaluation, features, files, models, series
 from growthcast.workspace import materialize, new_work_folder, shared_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.made_up import DAY
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "query",
     [files.read_series_json, features.regression_features, evaluation.residuals],
@@ -55,6 +52,21 @@ def test_scans_read_only_what_they_need(spark, odd_dir):
     assert "likes" not in plan_of(series.resample_linear(spark, odd_dir))
 
 
+def test_daily_counters_scan_the_readings_once(spark, odd_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(resample, "materialize", lambda f: stored.append(f) or materialize(f))
+    assert "FileScan" not in plan_of(series.resample_daily_counters(spark, odd_dir))
+    ran = [plan_of(rows).split("== Initial Plan ==")[0] for rows in stored]
+    assert "".join(ran).count("FileScan") == 1
+
+
+def test_reading_a_table_leaves_the_session_as_it_was(spark, odd_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    features.regression_features(session, odd_dir)
+    assert session.conf.getAll == settings
+
+
 def test_a_filter_on_forecasts_does_not_copy_the_model_into_the_scan(spark, odd_dir):
     training = models.train_preset(spark, odd_dir, "ridge")
     plan = plan_of(training.scored.where("predicted > 0"))
@@ -87,7 +99,9 @@ def test_a_busy_series_is_ordered_by_many_tasks(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_spread_out(skewed, how):
     lookup = skewed.sparkSession.range(0, 5000, 2).selectExpr("id AS video_id", "-id AS label")
-    joined = join_lookup(skewed, lookup, ["video_id"], how, broadcast_rows=10, hot_key_rows=1000)
+    counted = lookup.selectExpr("*", "IF(video_id = 0, 100000, 40) AS key_rows")
+    joined = join_lookup(skewed, counted, ["video_id"], how, broadcast_rows=10, hot_key_rows=1000)
+    assert plan_of(joined).count("Range (0, 300000") == 1
     assert_same_rows(joined, skewed.join(lookup, "video_id", how))
     assert how == "left_anti" or largest_share(joined) < 0.6
 
@@ -95,6 +109,7 @@ def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_spread_out(skewed, how)
 def test_rows_without_a_key_stay_spread_out_too(skewed):
     rows = skewed.selectExpr("*", "nullif(video_id, 0) AS wanted")
     lookup = skewed.sparkSession.range(5000).selectExpr("id AS wanted", "-id AS label")
+    lookup = lookup.selectExpr("*", "40 AS key_rows")
     joined = join_lookup(rows, lookup, ["wanted"], "left", broadcast_rows=10, hot_key_rows=1000)
     assert joined.count() == rows.count()
     assert largest_share(joined) < 0.6
