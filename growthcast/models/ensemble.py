@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 
-from growthcast.concurrency import map_concurrently
 from growthcast.models.linear import LinearModel
-from growthcast.models.regressor import Regressor, fit_model
+from growthcast.models.regressor import Regressor, fit_models
 
 
 def weighted_mean(weights: Mapping[str, float], prediction_col: str) -> LinearModel:
@@ -37,8 +36,4 @@ class EnsembleRegressor(Regressor):
         for name, member in self.members.items():
             estimators[f"{name}_{prediction}"], weights[f"{name}_{prediction}"] = member
         blend = weighted_mean(weights, prediction)
-
-        def fit(column: str) -> Transformer:
-            return fit_model(estimators[column], dataset, features, label, column)
-
-        return PipelineModel([*map_concurrently(dataset.sparkSession, fit, estimators), blend])
+        return PipelineModel([*fit_models(estimators, dataset, features, label), blend])

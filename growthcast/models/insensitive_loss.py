@@ -28,7 +28,6 @@ class Solution:
     objective: float
     gap: float
     scans: int
-    converged: bool
 
 
 def _sum_terms(
@@ -75,10 +74,11 @@ def minimise(
     """Stop once the objective is estimated to be within `tolerance`, as a share, of its minimum.
 
     `prepare` runs in the tasks, and turns a block of `doubles` into `width` inputs and a label.
+    Fails if `max_scans` are not enough.
     """
     penalised = np.append(np.ones(width), 0.0)
     point, step = np.zeros(width + 1), np.zeros(width + 1)
-    smoothing, best = _FIRST_SMOOTHING, None
+    smoothing = _FIRST_SMOOTHING
 
     for scans in range(1, max_scans + 1):
         summarise = partial(_sum_terms, prepare, point, step, epsilon, smoothing)
@@ -97,11 +97,8 @@ def minimise(
         unfinished, blur = float(-gradient @ step), float(cost * sums["gap"])
         objective = float(point**2 @ penalised / 2 + cost * sums["loss"])
         gap = min(unfinished + blur, objective)
-        converged = gap <= tolerance * objective
-        if converged or best is None or objective < best.objective:
-            best = Solution(point[:-1], float(point[-1]), objective, gap, scans, converged)
-        if converged:
-            break
+        if gap <= tolerance * objective:
+            return Solution(point[:-1], float(point[-1]), objective, gap, scans)
         if unfinished < blur:
             smoothing /= _SHRINK_FACTOR
-    return best
+    raise RuntimeError(f"The fit did not converge in {max_scans} scans; raise max_scans")

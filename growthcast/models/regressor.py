@@ -1,17 +1,19 @@
 """One way to fit this library's regressors and those of MLlib."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.concurrency import map_concurrently
 from growthcast.functions.sql import quoted
 from growthcast.stages import Stage, param
 from growthcast.workspace import materialize
 
-# Below this many rows per task, scheduling a tree level costs more than computing it.
-_MIN_ROWS_PER_TASK = 4_000
+# MLlib samples part by part, so like the seed, the number of parts decides the fitted trees.
+TRAINING_PARTS_SETTING = "spark.growthcast.trainingParts"
+_LOCAL_PARTS, _CLUSTER_PARTS = 4, 256
 
 
 class Regressor(Estimator, Stage):
@@ -38,18 +40,63 @@ class Regressor(Estimator, Stage):
         return [*self.get("feature_cols"), self.get("label_col")]
 
 
-def _training_set(vectors: DataFrame) -> DataFrame:
-    """A checkpoint of the training rows, in at most one part per core.
+def training_parts(spark: SparkSession) -> int:
+    """The session's setting, or else a fixed number: 4 on one machine and 256 on a cluster."""
+    default = _LOCAL_PARTS if spark.sparkContext.master.startswith("local") else _CLUSTER_PARTS
+    return int(spark.conf.get(TRAINING_PARTS_SETTING, None) or default)
 
-    MLlib reads it hundreds of times and samples it by position, so a lost executor must get the
-    same rows back in the same order. Each part adds its own histograms to every shuffle.
+
+def _assembler(features: Sequence[str], vector: str) -> VectorAssembler:
+    inputs = [name if name.isidentifier() else quoted(name) for name in features]
+    return VectorAssembler(inputCols=inputs, outputCol=vector, handleInvalid="keep")
+
+
+def _training_set(
+    rows: DataFrame, features: Sequence[str], label: str, weights: set[str]
+) -> DataFrame:
+    """A checkpoint of `features`, `label` and the weights, laid out by the rows' content alone.
+
+    MLlib reads it hundreds of times and samples it by position. A hash of each whole row, key
+    included, gives it its part and its place there, whatever order the rows came in.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, rows.columns))}) AS row_hash")
+    ordered = hashed.repartition(training_parts(rows.sparkSession), "row_hash")
+    vectors = _assembler(features, "row_vector").transform(ordered.sortWithinPartitions("row_hash"))
+    needed = ("row_vector AS features", f"{quoted(label)} AS label", *map(quoted, weights))
+    return materialize(vectors.selectExpr(*needed))
+
+
+def fit_models(
+    estimators: Mapping[str, Estimator], rows: DataFrame, features: Sequence[str], label: str
+) -> list[Transformer]:
+    """Fit `Regressor`s and MLlib predictors side by side. Each adds the column that is its name.
+
+    The MLlib predictors share one training set.
     """
-    vectors = materialize(vectors)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, 1 + vectors.count() // _MIN_ROWS_PER_TASK)
-    if vectors.rdd.getNumPartitions() >= tasks:
-        return vectors.coalesce(tasks)
-    return materialize(vectors.repartition(tasks))
+    predictors = [each for each in estimators.values() if not isinstance(each, Regressor)]
+    weighted = (p for p in predictors if p.hasParam("weightCol") and p.isDefined("weightCol"))
+    weights = {predictor.getOrDefault("weightCol") for predictor in weighted}
+    vectors = _training_set(rows, features, label, weights) if predictors else None
+
+    def fit(prediction: str) -> Transformer:
+        estimator = estimators[prediction]
+        if isinstance(estimator, Regressor):
+            columns = {
+                estimator.feature_cols: list(features),
+                estimator.label_col: label,
+                estimator.prediction_col: prediction,
+            }
+            return estimator.fit(rows, columns)
+        vector = f"{prediction}_features"
+        columns = {
+            estimator.featuresCol: vector,
+            estimator.labelCol: "label",
+            estimator.predictionCol: prediction,
+        }
+        model = estimator.fit(vectors.withColumnRenamed("features", vector), columns)
+        return PipelineModel([_assembler(features, vector), model])
+
+    return map_concurrently(rows.sparkSession, fit, estimators)
 
 
 def fit_model(
@@ -59,24 +106,5 @@ def fit_model(
     label: str,
     prediction: str = "predicted",
 ) -> Transformer:
-    """Fit a `Regressor`, or any MLlib predictor, so that the result adds the prediction column."""
-    if isinstance(estimator, Regressor):
-        columns = {
-            estimator.feature_cols: list(features),
-            estimator.label_col: label,
-            estimator.prediction_col: prediction,
-        }
-        return estimator.fit(rows, columns)
-
-    vector = f"{prediction}_features"
-    assembler = VectorAssembler(inputCols=list(features), outputCol=vector, handleInvalid="keep")
-    needed = [vector, label]
-    if estimator.hasParam("weightCol") and estimator.isDefined("weightCol"):
-        needed.append(estimator.getOrDefault("weightCol"))
-    vectors = _training_set(assembler.transform(rows).selectExpr(*map(quoted, needed)))
-    columns = {
-        estimator.featuresCol: vector,
-        estimator.labelCol: label,
-        estimator.predictionCol: prediction,
-    }
-    return PipelineModel([assembler, estimator.fit(vectors, columns)])
+    """`fit_models` for a single estimator."""
+    return fit_models({prediction: estimator}, rows, features, label)[0]

@@ -19,7 +19,7 @@ from growthcast.models.linear import LeastSquares, LinearModel
 from growthcast.models.regressor import Regressor
 from growthcast.operators.blocks import as_doubles, reduce_blocks, to_block
 from growthcast.operators.columns import require_columns
-from growthcast.reporting import logger, report_values
+from growthcast.reporting import report_values
 from growthcast.stages import Stage, param
 
 KERNELS = ("rbf", "linear", "poly", "sigmoid")
@@ -126,7 +126,7 @@ class SupportVectorRegressor(Regressor):
     standardise = param("standardise", "whether to standardise the features and the label")
     landmarks = param("landmarks", "the number of rows that span a non-linear kernel")
     tolerance = param("tolerance", "how far above its minimum the objective may end, as a share")
-    max_scans = param("max_scans", "the most scans of the training rows")
+    max_scans = param("max_scans", "the scans of the training rows after which the fit fails")
     seed = param("seed", "chooses the landmarks")
 
     def __init__(
@@ -204,9 +204,7 @@ class SupportVectorRegressor(Regressor):
         settings = (self.get(name) for name in ("cost", "epsilon", "tolerance", "max_scans"))
         solution = minimise(doubles, prepare, basis.shape[1], *settings)
         progress = {name: getattr(solution, name) for name in ("objective", "gap", "scans")}
-        report_values("Support vector fit", **progress)
-        if not solution.converged:
-            logger.warning("The support vector fit stopped short of its tolerance; raise max_scans")
+        report_values(doubles.sparkSession, "Support vector fit", **progress)
         return SupportVectorModel(
             feature_cols=self.get("feature_cols"),
             prediction_col=self.get("prediction_col"),

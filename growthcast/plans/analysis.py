@@ -64,7 +64,8 @@ class Analysis:
         """Report what cleaning does, publish the cleaned rows as CSV, and return them read back."""
         report("Outliers", self.outlier_counts())
         sizes = dict(report("Target", self.target_shift()).select("stage", "row_count").collect())
-        report_values("Cleaning", removed_rows=sizes["before"] - sizes["after"])
+        removed_rows = sizes["before"] - sizes["after"]
+        report_values(self.rows.sparkSession, "Cleaning", removed_rows=removed_rows)
         return publish_csv(self.cleaned, root)
 
 

@@ -4,7 +4,7 @@ Each job takes an output folder, in which it publishes `quarantine`, and for tra
 `matrix`. A rerun replaces both; a run that stops or fails leaves the earlier matrix in force.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +19,11 @@ from growthcast.workspace import materialize
 
 @dataclass(frozen=True)
 class Dataset:
-    """The rows of the usable series, and the key and reason of each other one."""
+    """The rows of the usable series, the key and reason of each other one, and both together."""
 
     matrix: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
 
 
 def check_documents(
@@ -42,16 +43,16 @@ def set_aside(checked: DataFrame, key: str, output: str, require_rows: bool = Fa
     checked = materialize(checked)
     quarantine = publish_table(refused(checked, key).hint("rebalance"), f"{output}/quarantine")
     outcomes = dict(checked.groupBy("reason").count().fillna("accepted").collect())
-    report_values("Series", **outcomes)
+    report_values(checked.sparkSession, "Series", **outcomes)
     if require_rows and "accepted" not in outcomes:
         raise ValueError(f"No series is usable for training; see {output}/quarantine")
-    return Dataset(accepted(checked), quarantine)
+    return Dataset(accepted(checked), quarantine, checked)
 
 
 def publish_training_set(checked: DataFrame, key: str, output: str) -> Dataset:
     """Publish the usable rows as CSV, from which the returned matrix reads. Fails without any."""
     dataset = set_aside(checked, key, output, require_rows=True)
-    return Dataset(publish_csv(dataset.matrix, f"{output}/matrix"), dataset.quarantine)
+    return replace(dataset, matrix=publish_csv(dataset.matrix, f"{output}/matrix"))
 
 
 def training_set_from_files(

@@ -88,14 +88,15 @@ class Training:
         return with_columns(rows, {"actual": f"double({quoted(self.examples.target)})"})
 
     def evaluate(self) -> Evaluation:
-        """Forecast both sides once, and log the features, row counts and error metrics.
+        """Forecast both sides once, and report the features, row counts and error metrics.
 
         The forecasts have the key, split_name, actual, any members' forecasts, and predicted.
         """
         scored = self.scored
         outputs = [column for column in scored.columns if column.endswith("predicted")]
         forecasts = materialize(scored.select(self.examples.key, "split_name", "actual", *outputs))
-        report_values("Training", target=self.examples.target, features=self.examples.features)
+        roles = {"target": self.examples.target, "features": self.examples.features}
+        report_values(scored.sparkSession, "Training", **roles)
         metrics = report("Forecast errors", error_metrics(forecasts, ["split_name"]))
         return Evaluation(forecasts, metrics)
 

@@ -1,27 +1,57 @@
-"""Job reports go to the `growthcast` logger, one JSON object per line."""
+"""Job reports: a few rows each, which are logged and also kept as small tables.
+
+They go to the `growthcast` logger, one JSON object per line, and to a JSON Lines file under the
+folder that `spark.growthcast.reports` names. By default that lies in the shared folder.
+"""
 
 import json
 import logging
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.frames import small_table
+from growthcast.sources.filesystem import list_names, write_text
+from growthcast.workspace import shared_folder
+
+REPORTS_SETTING = "spark.growthcast.reports"
 
 logger = logging.getLogger("growthcast")
 
 
-def report_values(title: str, **values: object) -> None:
-    """Log one line. Handlers also find its parts on the record, as `title` and `report`."""
-    line = json.dumps(values, default=str)
-    logger.info("%s: %s", title, line, extra={"title": title, "report": values})
+def _folder(spark: SparkSession, title: str) -> str:
+    root = spark.conf.get(REPORTS_SETTING, None)
+    root = root or f"{shared_folder(spark)}/growthcast/reports-{spark.sparkContext.applicationId}"
+    return f"{root}/{title.lower().replace(' ', '_')}"
+
+
+def _record(spark: SparkSession, title: str, rows: list[dict]) -> None:
+    lines = [json.dumps(row, default=str) for row in rows]
+    for row, line in zip(rows, lines):
+        logger.info("%s: %s", title, line, extra={"title": title, "report": row})
+    name = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}.json"
+    write_text(spark, f"{_folder(spark, title)}/{name}", "\n".join(lines))
+
+
+def report_values(spark: SparkSession, title: str, **values: object) -> None:
+    """Report one row. Log handlers also find its parts on the record, as `title` and `report`."""
+    _record(spark, title, [values])
 
 
 def report(title: str, summary: DataFrame) -> DataFrame:
-    """Compute and log a summary whose few rows are fixed by settings, not by the data.
+    """Compute and report a summary whose few rows are fixed by settings, not by the data.
 
     Returns the same rows as a table that costs nothing to read again.
     """
     rows = summary.collect()
-    for row in rows:
-        report_values(title, **row.asDict())
+    _record(summary.sparkSession, title, [row.asDict() for row in rows])
     return small_table(summary.sparkSession, rows, summary.schema.toNullable().toDDL())
+
+
+def load_report(spark: SparkSession, title: str, history: bool = False) -> DataFrame:
+    """The latest report of this title or, with `history`, all of them. Fails if there is none."""
+    folder = _folder(spark, title)
+    if not (names := list_names(spark, folder)):
+        raise FileNotFoundError(f"Nothing has been reported in {folder}")
+    return spark.read.json(folder if history else f"{folder}/{max(names)}")
