@@ -1,28 +1,27 @@
 """Forecast where a video's view count will be on day 7 from its first day.
 
-Each job publishes its results below --output and logs its reports.
+Each job publishes its results below --output. Reports are logged, and kept in its `reports`.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
 from growthcast.models.presets import DEFAULT_MODEL, MODEL_PRESETS, MODEL_SYNONYMS
 from growthcast.operators.hit_metrics import FINAL_THRESHOLD, HIT_VIEWS
-from growthcast.operators.sanitizers import SANITIZER_PRESETS, IqrSanitizer
+from growthcast.operators.sanitizers import SANITIZER_PRESETS, SANITIZER_SYNONYMS, IqrSanitizer
 from growthcast.plans import analysis, datasets, forecasting, hits
 from growthcast.plans.refresh import StoredMatrix
 from growthcast.queries.catalog import all_queries
-from growthcast.reporting import logger, report
+from growthcast.reporting import REPORTS_SETTING, logger, report
 from growthcast.session import job_session
 from growthcast.sources import tables
-from growthcast.sources.folders import read_folder, watch_folder
+from growthcast.sources.folders import Rotation, read_folder, watch_folder
 from growthcast.sources.matrix_csv import load_matrix, open_matrix
 from growthcast.sources.outputs import publish_table
 from growthcast.streaming import files, monitoring, readings
@@ -34,13 +33,18 @@ def build_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
     datasets.training_set_from_files(documents, args.output, _grid(args), args.free_form_times)
 
 
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean a matrix, train and evaluate a model on its columns, and save it."""
+    matrix = load_matrix(spark, args.matrix, _grid(args))
+    forecasting.train_and_evaluate(matrix, _recipe(args)).publish(args.output)
+
+
 def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a matrix, train and evaluate a model, save it, and forecast the raw files.
 
     Without --matrix, the matrix is first rebuilt from the same files.
     """
-    recipe = forecasting.Recipe.preset(args.model, args.sanitizer, _grid(args))
-    recipe = replace(recipe, free_form_times=args.free_form_times)
+    recipe = _recipe(args, free_form_times=args.free_form_times)
     documents = read_folder(spark, args.files)
     if args.matrix:
         run = forecasting.train_and_forecast(args.matrix, documents, args.output, recipe)
@@ -83,18 +87,18 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the training row of each raw file that lands to a matrix table."""
-    files.ingest_files(watch_folder(spark, args.files), args.output, _grid(args), args.every).wait()
+    files.ingest_files(_arrivals(spark, args), args.output, _grid(args), args.every).wait()
 
 
 def watch_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast each raw file that lands, with a saved model."""
-    arrivals = watch_folder(spark, args.files)
+    arrivals = _arrivals(spark, args)
     files.forecast_arrivals(arrivals, args.model_path, args.output, _grid(args), args.every).wait()
 
 
 def watch_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Alert on each raw file that lands with a first day outside the bounds of a matrix."""
-    arrivals, grid = watch_folder(spark, args.files), _grid(args)
+    arrivals, grid = _arrivals(spark, args), _grid(args)
     outliers = IqrSanitizer(columns=grid.step_columns).fit(load_matrix(spark, args.matrix, grid))
     files.alert_on_outliers(arrivals, outliers, args.output, grid, args.every).wait()
 
@@ -126,6 +130,16 @@ def _grid(args: argparse.Namespace) -> Grid:
     return Grid(args.steps, args.step_sec, args.target_sec)
 
 
+def _recipe(args: argparse.Namespace, **fields) -> forecasting.Recipe:
+    fields |= {"features": args.features, "target": args.target}
+    return forecasting.Recipe.preset(args.model, args.sanitizer, _grid(args), **fields)
+
+
+def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rotation = None if args.recent_folders is None else Rotation(args.recent_folders)
+    return watch_folder(spark, args.files, rotation)
+
+
 _OPTIONS = {
     "output": {"help": "the folder for results, quarantine and checkpoints"},
     "files": {"help": "a pattern for the raw JSON files, like 'raw/*_hourly.json'"},
@@ -142,7 +156,14 @@ _OPTIONS = {
         "metavar": "PRESET",
         "help": "one of %(choices)s",
     },
-    "sanitizer": {"type": str.lower, "choices": SANITIZER_PRESETS, "help": "how to drop outliers"},
+    "sanitizer": {
+        "type": str.lower,
+        "choices": [*SANITIZER_PRESETS, *SANITIZER_SYNONYMS],
+        "help": "how to drop outliers",
+    },
+    "features": {"nargs": "+", "metavar": "COLUMN", "help": "learn from these instead of all"},
+    "target": {"metavar": "COLUMN", "help": "forecast this instead of the grid's target"},
+    "recent-folders": {"type": int, "help": "always list the last so many; older ones in turn"},
     "free-form-times": {"action": "store_true", "help": "read timestamps in any human format"},
     "hit-views": {"type": float, "default": HIT_VIEWS, "help": "a hit has more views than this"},
     "threshold": {"type": float, "default": FINAL_THRESHOLD, "help": "the probability of a call"},
@@ -152,17 +173,20 @@ _OPTIONS = {
     "target-sec": {"type": int, "default": DEFAULT_GRID.target_sec, "help": "the age to forecast"},
 }
 _GRID = ["steps", "step-sec", "target-sec"]
+_RECIPE = ["model", "sanitizer", "features", "target", *_GRID]
+_WATCHING = ["every", "recent-folders", *_GRID]
 # Each job, with the options that it requires beside --output, and those that it allows.
 _JOBS = (
     (build_matrix, ["files"], ["free-form-times", *_GRID]),
-    (forecast, ["files"], ["matrix", "model", "sanitizer", "free-form-times", *_GRID]),
+    (train, ["matrix"], _RECIPE),
+    (forecast, ["files"], ["matrix", "free-form-times", *_RECIPE]),
     (score, ["files", "model-path"], ["free-form-times", *_GRID]),
     (analyse, ["matrix"], _GRID),
     (classify, ["matrix"], ["hit-views", "threshold"]),
     (refresh, ["delivery", "delivery-id"], _GRID),
-    (watch_ingest, ["files"], ["every", *_GRID]),
-    (watch_forecasts, ["files", "model-path"], ["every", *_GRID]),
-    (watch_alerts, ["files", "matrix"], ["every", *_GRID]),
+    (watch_ingest, ["files"], _WATCHING),
+    (watch_forecasts, ["files", "model-path"], _WATCHING),
+    (watch_alerts, ["files", "matrix"], _WATCHING),
     (follow_first_day, ["data-dir"], ["every", *_GRID]),
     (follow_progress, ["data-dir"], ["every", *_GRID]),
     (follow_accuracy, ["data-dir"], ["every"]),
@@ -191,4 +215,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    args.job(job_session(f"growthcast {args.job.__name__}"), args)
+    spark = job_session(f"growthcast {args.job.__name__}")
+    spark.conf.set(REPORTS_SETTING, f"{args.output}/reports")
+    args.job(spark, args)

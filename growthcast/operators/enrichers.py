@@ -169,12 +169,15 @@ class CheckpointEnricher(Enricher):
         return differences
 
 
-def regression_enrichers(grid: Grid = DEFAULT_GRID) -> list[Transformer]:
+def regression_enrichers(
+    grid: Grid = DEFAULT_GRID, inputs: Sequence[str] | None = None
+) -> list[Transformer]:
     """The chain that the regression presets use: calendar parts, then growth along all columns.
 
-    On the default grid that makes 56 features: 24 hours, 4 calendar parts and 28 growth rates.
+    `inputs` default to the grid's steps. On the default grid that makes 56 features: 24 hours,
+    4 calendar parts and 28 growth rates.
     """
-    line_up = ["ts", *grid.step_columns, *CALENDAR_COLUMNS]
+    line_up = ["ts", *(grid.step_columns if inputs is None else inputs), *CALENDAR_COLUMNS]
     return [CalendarEnricher(), AdjacentGrowthEnricher(line_up)]
 
 

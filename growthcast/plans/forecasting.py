@@ -9,25 +9,30 @@ from pyspark.sql import DataFrame
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
+from growthcast.models.linear import LinearModel
 from growthcast.models.presets import DEFAULT_MODEL, model_preset
-from growthcast.operators.columns import with_columns
+from growthcast.operators.columns import numeric_columns, require_columns, with_columns
 from growthcast.operators.enrichers import regression_enrichers
 from growthcast.operators.forecast_metrics import error_histogram, with_residuals
 from growthcast.operators.matrix import rows_for_both_modes, rows_from_readings
 from growthcast.operators.sanitizers import sanitize, sanitizer_preset
 from growthcast.operators.split import TEST_SHARE
 from growthcast.plans.datasets import Dataset, check_documents, publish_training_set, set_aside
-from growthcast.plans.training import Evaluation, Training, prepare_examples, train
+from growthcast.plans.training import Evaluation, Examples, Training, prepare_examples, train
 from growthcast.sources.matrix_csv import load_matrix
 from growthcast.sources.outputs import publish_table
 from growthcast.sources.series_json import parse_series
 
+_STATUS = "decode(reason, NULL, 'scored', 'incomplete', 'incomplete', 'rejected') AS status"
+
 
 @dataclass(frozen=True)
 class Recipe:
     """How to get from a matrix to a forecaster. Any `pyspark.ml` stage can stand in any place.
 
-    The enrichers default to the `regression_enrichers` of the grid.
+    The target defaults to the grid's, and the enrichers to the `regression_enrichers` of all other
+    columns. The features default to every numeric column after enrichment but the key, the time
+    and the target. The grid's target lies in the future, so it is a feature only if it is named.
     """
 
     regressor: Estimator
@@ -36,42 +41,81 @@ class Recipe:
     grid: Grid = DEFAULT_GRID
     test_share: float = TEST_SHARE
     free_form_times: bool = False
+    features: Sequence[str] | None = None
+    target: str | None = None
 
     @classmethod
     def preset(
-        cls, model: str = DEFAULT_MODEL, sanitizer: str | None = None, grid: Grid = DEFAULT_GRID
+        cls,
+        model: str = DEFAULT_MODEL,
+        sanitizer: str | None = None,
+        grid: Grid = DEFAULT_GRID,
+        **fields,
     ) -> "Recipe":
         """A recipe from preset names. Case doesn't matter, and unknown names fail."""
-        return cls(model_preset(model), sanitizer_preset(sanitizer or "none"), grid=grid)
+        return cls(model_preset(model), sanitizer_preset(sanitizer or "none"), grid=grid, **fields)
+
+    def examples(self, matrix: DataFrame) -> Examples:
+        """The enriched, complete rows of a matrix whose first column is the key."""
+        key, target = matrix.columns[0], self.target or self.grid.target_column
+        if self.grid.target_column not in [target, *(self.features or ())]:
+            matrix = matrix.drop(self.grid.target_column)
+        enrichers = self.enrichers
+        if enrichers is None:
+            require_columns(matrix, () if self.features else self.grid.step_columns)
+            inputs = numeric_columns(matrix, exclude=[key, "ts", target])
+            enrichers = regression_enrichers(self.grid, inputs)
+        return prepare_examples(matrix, enrichers, self.features, target, key)
 
 
 @dataclass(frozen=True)
-class ForecastRun:
-    """What a run produced. `forecasts` holds each scored file's row with `predicted` added."""
+class TrainingRun:
+    """A fitted model, and the reports on its rows and its errors."""
 
     training: Training
     cleaning_report: DataFrame
     evaluation: Evaluation
+
+    def publish(self, output: str) -> dict[str, DataFrame]:
+        """Save the model and publish the run's tables. Returns them by name, as read back."""
+        self.training.forecaster.save(self.cleaning_report.sparkSession, f"{output}/model")
+        tables = self._tables().items()
+        return {name: publish_table(table, f"{output}/{name}") for name, table in tables}
+
+    def _tables(self) -> dict[str, DataFrame]:
+        spark, model = self.cleaning_report.sparkSession, self.training.forecaster.model
+        # Other models publish no rows, which replaces the coefficients of an earlier run.
+        no_weights = LinearModel().coefficients(spark).limit(0)
+        weights = model.coefficients(spark) if isinstance(model, LinearModel) else no_weights
+        return {
+            "cleaning": self.cleaning_report,
+            "metrics": self.evaluation.metrics,
+            "coefficients": weights,
+            "residuals": with_residuals(self.evaluation.forecasts),
+            "histogram": error_histogram(self.evaluation.forecasts, ["split_name"]),
+            "breakdown": self.training.breakdown(),
+        }
+
+
+@dataclass(frozen=True)
+class ForecastRun(TrainingRun):
+    """A run that went on to score files.
+
+    `forecasts` holds each scored file's row with `predicted` added, and `unscored` the reason of
+    each other one. `outcomes` has the rows of all of them, with their status.
+    """
+
     forecasts: DataFrame
     unscored: DataFrame
+    outcomes: DataFrame
 
     def forecasts_by_side(self) -> DataFrame:
         """`forecasts` with split_name train, test or unused, for a matrix of the same files."""
         sides = self.training.split.rows.select("file_name", "split_name")
         return self.forecasts.join(sides, "file_name", "left").fillna({"split_name": "unused"})
 
-    def publish(self, output: str) -> None:
-        """Save the model, and publish the forecasts, the reports and the data of error plots."""
-        self.training.forecaster.save(self.forecasts.sparkSession, f"{output}/model")
-        tables = {
-            "forecasts": self.forecasts,
-            "cleaning": self.cleaning_report,
-            "metrics": self.evaluation.metrics,
-            "residuals": with_residuals(self.evaluation.forecasts),
-            "histogram": error_histogram(self.evaluation.forecasts, ["split_name"]),
-        }
-        for name, table in tables.items():
-            publish_table(table, f"{output}/{name}")
+    def _tables(self) -> dict[str, DataFrame]:
+        return super()._tables() | {"forecasts": self.forecasts}
 
 
 def score_checked(checked: DataFrame, forecaster: Forecaster) -> DataFrame:
@@ -102,27 +146,30 @@ def forecast_readings(
     status is `rejected` for an unusable series, `incomplete` for a short one, and else `scored`.
     """
     scored = score_checked(rows_from_readings(readings, key, grid, training=False), forecaster)
-    status = "decode(reason, NULL, 'scored', 'incomplete', 'incomplete', 'rejected') AS status"
-    return scored.selectExpr(quoted(key), status, "predicted")
+    return scored.selectExpr(quoted(key), _STATUS, "predicted")
 
 
-def _run(matrix: DataFrame | str, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
-    if isinstance(matrix, str):
-        matrix = load_matrix(to_score.sparkSession, matrix, recipe.grid)
-
+def train_and_evaluate(matrix: DataFrame, recipe: Recipe) -> TrainingRun:
+    """Sanitize a matrix whose first column is the key, train on its earlier rows, and test."""
     cleaning = sanitize(matrix, recipe.sanitizers).log()
-    enrichers = regression_enrichers(recipe.grid) if recipe.enrichers is None else recipe.enrichers
-    examples = prepare_examples(
-        cleaning.rows, enrichers, target=recipe.grid.target_column, key=matrix.columns[0]
-    )
+    examples = recipe.examples(cleaning.rows)
     training = train(examples, recipe.regressor, examples.split(recipe.test_share))
-    evaluation = training.evaluate()
+    return TrainingRun(training, cleaning.report, training.evaluate())
 
-    scored = score_checked(to_score, training.forecaster)
-    forecasts = set_aside(scored, "file_name", f"{output}/scoring")
-    return ForecastRun(
-        training, cleaning.report, evaluation, forecasts.matrix, forecasts.quarantine
-    )
+
+def _run(matrix: DataFrame | str, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
+    if isinstance(matrix, str):
+        matrix = load_matrix(to_score.sparkSession, matrix, recipe.grid)
+    roles = {matrix.columns[0], recipe.target, recipe.grid.target_column}
+    unknown = numeric_columns(matrix, exclude=[*roles, *to_score.columns])
+    if lacking := [c for c in unknown if recipe.features is None or c in recipe.features]:
+        raise ValueError(f"Raw files don't give {', '.join(lacking)}; name other features")
+    run = train_and_evaluate(matrix.drop(*unknown), recipe)
+
+    scored = score_checked(to_score, run.training.forecaster)
+    files = set_aside(scored, "file_name", f"{output}/scoring")
+    outcomes = files.checked.selectExpr("*", _STATUS)
+    return ForecastRun(*vars(run).values(), files.matrix, files.quarantine, outcomes)
 
 
 def train_and_forecast(

@@ -10,7 +10,7 @@ from growthcast.functions.sql import double, quoted
 from growthcast.models.regressor import fit_model
 from growthcast.models.trees import boosted_classifier
 from growthcast.operators import hit_metrics
-from growthcast.operators.columns import project
+from growthcast.operators.columns import is_complete, project
 from growthcast.operators.enrichers import CheckpointEnricher, Enricher, enrich
 from growthcast.operators.hit_metrics import (
     DEFAULT_THRESHOLD,
@@ -18,6 +18,7 @@ from growthcast.operators.hit_metrics import (
     HIT_VIEWS,
     SWEEP_THRESHOLDS,
 )
+from growthcast.operators.matrix import rows_from_readings
 from growthcast.operators.split import TEST_SHARE, hold_out_latest
 from growthcast.reporting import report
 from growthcast.stages import param
@@ -59,6 +60,23 @@ class HitClassifier:
             )
         )
 
+    def decide_readings(self, readings: DataFrame, key: str = "video_id") -> DataFrame:
+        """Per series of a long table: the key, status, its features, probability and final_hit.
+
+        status is `rejected` for an unusable series, `incomplete` for one that ends before the last
+        checkpoint, and else `scored`. Only a scored one has the other values.
+        """
+        checkpoints, rows = CheckpointEnricher(), rows_from_readings(readings, key, training=False)
+        status = f"""CASE
+            WHEN reason IS NOT NULL THEN 'rejected'
+            WHEN {is_complete(rows, list(checkpoints.inputs.values()))} THEN 'scored'
+            ELSE 'incomplete'
+        END"""
+        values = checkpoints.expressions(rows) | {c: c for c in ("probability", "final_hit")}
+        if_scored = (f"IF(status = 'scored', {sql}, NULL) AS {c}" for c, sql in values.items())
+        decided = self.decide(rows.selectExpr("*", f"{status} AS status"))
+        return decided.selectExpr(quoted(key), "status", *if_scored)
+
 
 @dataclass(frozen=True)
 class HitRun:
@@ -104,8 +122,9 @@ def train_hit_classifier(
     if not seen.hits or not seen.misses:
         raise ValueError(f"Training needs both classes: {seen.hits} hits, {seen.misses} misses")
 
+    weight = f"IF(is_hit, {double(seen.hit_weight)}, 1D) AS weight"
     weighted = enrich(split.train, enrichers).selectExpr(
-        *features, "double(is_hit) AS label", f"IF(is_hit, {double(seen.hit_weight)}, 1D) AS weight"
+        quoted(key), *features, "double(is_hit) AS label", weight
     )
     classifier = classifier or boosted_classifier()
     balanced = classifier.copy({classifier.weightCol: "weight"})

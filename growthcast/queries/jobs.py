@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.grid import DAY_SEC
 from growthcast.models.forecaster import Forecaster
+from growthcast.operators.resample import counters_at_age
 from growthcast.operators.sanitizers import IqrSanitizer, sanitize
 from growthcast.plans.analysis import analyse
-from growthcast.plans.forecasting import Recipe, forecast_readings, rebuild_and_forecast
-from growthcast.plans.hits import train_hit_classifier
+from growthcast.plans.forecasting import (
+    Recipe,
+    forecast_readings,
+    rebuild_and_forecast,
+    train_and_evaluate,
+)
+from growthcast.plans.hits import HitRun, train_hit_classifier
+from growthcast.plans.summaries import errors_by_month, run_summary
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
-from growthcast.sources.matrix_csv import open_matrix, publish_csv
+from growthcast.sources.matrix_csv import load_matrix, open_matrix, publish_csv
 from growthcast.sources.tables import read_documents, read_matrix, read_readings
 from growthcast.workspace import new_work_folder
 
@@ -36,8 +44,42 @@ def predict_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_readings(read_readings(spark, data_dir), Forecaster.load(spark, model_path))
 
 
-def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the analysis job's cleaned CSV which videos become hits, and decide the latest."""
+def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the archive's ridge model did on the tracked videos of each month: is it going stale?"""
+    forecaster = train_preset(spark, data_dir, "ridge").forecaster
+    return errors_by_month(read_readings(spark, data_dir), forecaster)
+
+
+def train_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge forecasts for both sides, from a CSV matrix widened by first-day likes and comments."""
+    counters, widened = ["likes", "comments"], new_work_folder(spark, "widened")
+    matrix = training_matrix(spark, data_dir)
+    extra = counters_at_age(read_readings(spark, data_dir, counters), counters, DAY_SEC)
+    columns = [*matrix.columns[:-1], *extra.columns[1:], matrix.columns[-1]]
+    publish_csv(matrix.join(extra, "video_id", "left").select(columns), widened)
+    run = train_and_evaluate(load_matrix(spark, widened), Recipe.preset("ridge"))
+    return run.training.scored.select(
+        "video_id", "split_name", *extra.columns[1:], "actual", "predicted"
+    )
+
+
+def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean in two steps, fit ridge regression, publish the tables, and list their figures."""
+    run = train_and_evaluate(read_matrix(spark, data_dir), Recipe.preset("ridge", "pipeline"))
+    return run_summary(run.publish(new_work_folder(spark, "run")))
+
+
+def _hit_run(spark: SparkSession, data_dir: str) -> HitRun:
     cleaned = new_work_folder(spark, "cleaned")
     publish_csv(analyse(read_matrix(spark, data_dir)).cleaned, cleaned)
-    return train_hit_classifier(open_matrix(spark, cleaned)).decisions
+    return train_hit_classifier(open_matrix(spark, cleaned))
+
+
+def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the analysis job's cleaned CSV which videos become hits, and decide the latest."""
+    return _hit_run(spark, data_dir).decisions
+
+
+def predict_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide from its first twelve hours whether each tracked video will become a hit."""
+    return _hit_run(spark, data_dir).classifier.decide_readings(read_readings(spark, data_dir))

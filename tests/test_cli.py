@@ -4,12 +4,20 @@ import pytest
 
 from growthcast.cli import main
 from growthcast.queries.catalog import all_queries
-from growthcast.sources.matrix_csv import load_matrix
+from growthcast.reporting import REPORTS_SETTING, load_report
+from growthcast.sources.matrix_csv import load_matrix, write_csv
 from growthcast.sources.outputs import load_table
+from growthcast.sources.tables import read_matrix
 from tests.compare import assert_same_rows
 from tests.made_up import files, write_files
 
 
+@pytest.fixture(autouse=True)
+def own_report_folder(spark):
+    yield
+    spark.conf.unset(REPORTS_SETTING)
+
+
 def published(spark, root):
     return load_table(spark, str(root))
 
@@ -47,6 +55,23 @@ def test_build_analyse_train_and_score(spark, tmp_path, reports):
     assert_same_rows(*(rows.select("file_name", "predicted") for rows in (live, forecasts)))
 
 
+def test_training_on_chosen_columns_publishes_every_report(spark, odd_dir, tmp_path):
+    write_csv(read_matrix(spark, odd_dir), f"{tmp_path}/matrix")
+    options = "--model ridge --sanitizer Pipeline --features views_3600 ts_hour --target views_7200"
+    folders = ["--matrix", f"{tmp_path}/matrix", "--output", f"{tmp_path}/run"]
+    main(["train", *folders, *options.split()])
+    weights = published(spark, tmp_path / "run/coefficients").collect()
+    assert {row.feature for row in weights} == {"views_3600", "ts_hour", "intercept"}
+
+    assert (tmp_path / "run/reports/training").is_dir()
+    assert load_report(spark, "Training").collect() == [(["views_3600", "ts_hour"], "views_7200")]
+    for title, name in (("Cleaning", "cleaning"), ("Forecast errors", "metrics")):
+        table = published(spark, tmp_path / "run" / name)
+        assert sorted(load_report(spark, title)[table.columns].collect()) == sorted(table.collect())
+    tested = load_report(spark, "Forecast errors").where("split_name = 'test'").first().row_count
+    assert published(spark, tmp_path / "run/breakdown").count() == 2 * tested
+
+
 def test_a_named_query_is_published(spark, odd_dir, tmp_path):
     main(["query", "--name", "residuals", "--data-dir", odd_dir, "--output", str(tmp_path)])
     assert_same_rows(published(spark, tmp_path), all_queries()["residuals"](spark, odd_dir))

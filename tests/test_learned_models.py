@@ -8,17 +8,17 @@ from pyspark.ml.regression import LinearRegression
 
 from growthcast.concurrency import map_concurrently
 from growthcast.frames import small_table
-from growthcast.models import trees
+from growthcast.models import regressor, trees
 from growthcast.models.ensemble import EnsembleRegressor
 from growthcast.models.forecaster import Forecaster
 from growthcast.models.linear import RidgeRegressor
 from growthcast.models.presets import model_preset
 from growthcast.models.support_vector import KERNELS, SupportVectorRegressor
 from growthcast.operators.enrichers import regression_enrichers
-from growthcast.plans.forecasting import Recipe, train_and_forecast
+from growthcast.plans.forecasting import Recipe, train_and_evaluate, train_and_forecast
 from growthcast.plans.hits import train_hit_classifier
 from growthcast.plans.training import prepare_examples, train
-from growthcast.queries import analysis_sql, custom, files_sql, jobs, models
+from growthcast.queries import analysis_sql, custom, files_sql, jobs, models, series_sql
 from growthcast.queries.sql_parts import HOUR_COLUMNS, MATRIX, TARGET, VIEW_COLUMNS
 from growthcast.sources.tables import read_documents, read_matrix
 from growthcast.workspace import new_work_folder
@@ -35,15 +35,29 @@ ERROR_SHARES = {
 }
 
 
+def default_job(spark, data_dir):
+    matrix, documents = read_matrix(spark, data_dir), read_documents(spark, data_dir)
+    return train_and_forecast(matrix, documents, new_work_folder(spark, "test")).forecasts
+
+
 @pytest.fixture(scope="module")
-def full_size(spark, odd_dir) -> dict[str, pd.DataFrame]:
+def full_size(spark, sample_dir) -> dict[str, pd.DataFrame]:
     """The result of each slow query. They spend their time waiting, so they run side by side."""
     queries = [getattr(models, f"train_{preset}") for preset in ERROR_SHARES]
-    queries += [models.model_comparison, jobs.hit_classifier]
-    results = map_concurrently(spark, lambda query: query(spark, odd_dir).toPandas(), queries)
+    queries += [models.model_comparison, jobs.hit_classifier, jobs.predict_hits, default_job]
+    results = map_concurrently(spark, lambda query: query(spark, sample_dir).toPandas(), queries)
     return {query.__name__: rows for query, rows in zip(queries, results)}
 
 
+def assert_good_file_forecasts(forecasts: pd.DataFrame, data_dir: str) -> None:
+    rows = forecasts.set_index("file_name")
+    complete = run_sql(files_sql.FILE_INFERENCE_ROWS, data_dir).to_pandas().dropna()
+    built = run_sql(files_sql.FILE_TRAINING_ROWS, data_dir).to_pandas()
+    truth = built.set_index("file_name")[TARGET].reindex(rows.index)
+    assert sorted(rows.index) == sorted(complete.file_name)
+    assert errors(truth, rows.predicted)["mae"] < 0.5 * errors(truth, truth.mean())["mae"]
+
+
 def mean_guess_error(forecasts: pd.DataFrame) -> float:
     actual = dict(list(forecasts.groupby("split_name").actual))
     return errors(actual["test"], actual["train"].mean())["mae"]
@@ -51,13 +65,28 @@ def mean_guess_error(forecasts: pd.DataFrame) -> float:
 
 @pytest.mark.slow
 @pytest.mark.parametrize("preset", ERROR_SHARES)
-def test_presets_beat_the_mean_on_later_videos(full_size, preset):
+def test_presets_beat_the_mean_on_later_videos(full_size, sample_dir, preset):
     rows = full_size[f"train_{preset}"]
     test = rows[rows.split_name == "test"]
     assert np.isfinite(rows.predicted).all() and rows.video_id.is_unique
     allowed = ERROR_SHARES[preset] * mean_guess_error(rows)
     assert errors(test.actual, test.predicted)["mae"] < allowed
-    assert rows.actual.duplicated().any() and rows.groupby("actual").predicted.nunique().max() == 1
+    assert len(rows) - len(test) >= 1000
+    matrix = run_sql(f"FROM {MATRIX}", sample_dir).to_pandas()
+    alike = rows.merge(matrix).groupby(["ts", *HOUR_COLUMNS])
+    assert alike.size().max() > 1 and alike.predicted.nunique().max() == 1
+
+
+@pytest.mark.slow
+def test_the_forest_stays_within_its_training_targets(full_size):
+    rows = full_size["train_random_forest"]
+    seen = rows.actual[rows.split_name == "train"]
+    assert rows.predicted.between(seen.min(), seen.max()).all()
+
+
+@pytest.mark.slow
+def test_the_default_job_forecasts_files_that_it_never_saw(full_size, sample_dir):
+    assert_good_file_forecasts(full_size["default_job"], sample_dir)
 
 
 @pytest.mark.slow
@@ -76,8 +105,8 @@ def test_the_comparison_ranks_all_presets(full_size):
 
 
 @pytest.mark.slow
-def test_the_classifier_separates_later_hits_from_misses(full_size, odd_dir):
-    cleaned = run_sql(analysis_sql.CLEANED_MATRIX, odd_dir).to_pandas()
+def test_the_classifier_separates_later_hits_from_misses(full_size, sample_dir):
+    cleaned = run_sql(analysis_sql.CLEANED_MATRIX, sample_dir).to_pandas()
     latest = cleaned.sort_values(["ts", "video_id"]).tail(-(-len(cleaned) // 5))
     rows = full_size["hit_classifier"].set_index("video_id")
     assert dict(rows.is_hit) == dict(zip(latest.video_id, latest[TARGET] > 7e7))
@@ -86,6 +115,82 @@ def test_the_classifier_separates_later_hits_from_misses(full_size, odd_dir):
     assert (rows.final_hit == (rows.probability >= 0.9)).all()
 
 
+@pytest.mark.slow
+def test_the_classifier_decides_tracked_videos(full_size, sample_dir):
+    rows = full_size["predict_hits"].set_index("video_id").sort_index()
+    first_day, audit = (
+        run_sql(sql, sample_dir).to_pandas().set_index("video_id").sort_index()
+        for sql in (series_sql.INFERENCE_MATRIX, series_sql.TARGET_EXTRAPOLATION_AUDIT)
+    )
+    assert list(rows.index[rows.status != "rejected"]) == list(first_day.index)
+    assert rows[rows.status != "scored"].drop(columns="status").isna().all(axis=None)
+    chained = first_day.eval("views_43200 - views_32400 + views_21600 - views_10800").dropna()
+    assert dict(rows.d12[rows.status == "scored"]) == pytest.approx(dict(chained))
+    settled = rows.join(audit.interpolated).dropna()
+    assert area_under_roc(settled.interpolated > 7e7, settled.probability) > 0.8
+
+
+BOOSTING = {"seed": 42, "lossType": "squared", "subsamplingRate": 1, "featureSubsetStrategy": "all"}
+SAMPLED = BOOSTING | {"maxDepth": 6, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+TREE_SETTINGS = {
+    "random_forest": {
+        **{"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 10, "bootstrap": True},
+        **{"featureSubsetStrategy": "all", "subsamplingRate": 1, "seed": 42},
+    },
+    "boosted_leaf_limited": {
+        **BOOSTING,
+        **{"maxIter": 200, "stepSize": 0.05, "maxDepth": 5, "minInstancesPerNode": 20},
+    },
+    "boosted_subsampled": SAMPLED | {"maxIter": 150, "stepSize": 0.1, "minInstancesPerNode": 1},
+    "classifier": SAMPLED | {"maxIter": 200, "stepSize": 0.05, "lossType": "logistic"},
+}
+
+
+@pytest.mark.parametrize("name", TREE_SETTINGS)
+def test_tree_settings(spark, name):
+    estimator = trees.boosted_classifier() if name == "classifier" else model_preset(name)
+    expected = TREE_SETTINGS[name]
+    assert {setting: estimator.getOrDefault(setting) for setting in expected} == expected
+
+
+def test_the_classifier_weighs_rare_hits_up_to_even_odds(spark):
+    counts = (f"1D AS {column}" for column in HOUR_COLUMNS)
+    rare_hits = f"IF(id % 10 = 0, 1e9, 0) AS {TARGET}"
+    matrix = spark.range(500).selectExpr("id AS video_id", "id AS ts", *counts, rare_hits)
+    run = train_hit_classifier(matrix, trees.boosted_classifier(trees=2, row_share=1.0))
+    assert run.decisions.first().probability == pytest.approx(0.5)
+
+
+def test_sampled_trees_follow_their_setting_but_not_the_layout_of_the_rows(spark, odd_dir):
+    def forecasts(matrix):
+        scored = train(prepare_examples(matrix), trees.subsampled_boosting(trees=3)).scored
+        return dict(scored.select("video_id", "predicted").collect())
+
+    matrix, other = read_matrix(spark, odd_dir), spark.newSession()
+    expected = pytest.approx(forecasts(matrix.coalesce(1)), rel=1e-9)
+    assert forecasts(matrix.repartition(7).sortWithinPartitions("views_7200")) == expected
+    other.conf.set(regressor.TRAINING_PARTS_SETTING, 2)
+    assert forecasts(read_matrix(other, odd_dir)) != expected
+
+
+def test_tree_members_share_one_training_set_whatever_its_columns_are_called(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    built, build = [], regressor._training_set
+    monkeypatch.setattr(regressor, "_training_set", lambda *a: built.append(a) or build(*a))
+    members = {name: (trees.random_forest(trees=2, max_depth=2), 1) for name in "ab"}
+    matrix = read_matrix(spark, odd_dir).selectExpr("*", "views_3600 / 2 AS `CN.some thing`")
+    run = train_and_evaluate(matrix, Recipe(EnsembleRegressor(members)))
+    assert len(built) == 1 and "derivative_CN.some thing" in run.training.forecaster.features
+    tables = run.publish(str(tmp_path))
+    assert tables["coefficients"].isEmpty() and tables["metrics"].count() == 2
+
+
+def test_a_fit_that_has_not_converged_fails(spark, odd_dir):
+    with pytest.raises(RuntimeError, match="did not converge in 2 scans"):
+        train(prepare_examples(read_matrix(spark, odd_dir)), SupportVectorRegressor(max_scans=2))
+
+
 def test_the_classifier_reports_each_rule_and_needs_both_classes(spark, odd_dir):
     matrix = read_matrix(spark, odd_dir)
     run = train_hit_classifier(matrix, trees.boosted_classifier(trees=2))
@@ -200,9 +305,4 @@ def with_plain_mllib_stages(spark, data_dir):
 
 @pytest.mark.parametrize("query", [custom.custom_stages_run, with_plain_mllib_stages])
 def test_other_stages_forecast_files_that_training_never_saw(spark, odd_dir, query):
-    rows = query(spark, odd_dir).toPandas().set_index("file_name")
-    complete = run_sql(files_sql.FILE_INFERENCE_ROWS, odd_dir).to_pandas().dropna()
-    built = run_sql(files_sql.FILE_TRAINING_ROWS, odd_dir).to_pandas()
-    truth = built.set_index("file_name")[TARGET].reindex(rows.index)
-    assert sorted(rows.index) == sorted(complete.file_name)
-    assert errors(truth, rows.predicted)["mae"] < 0.5 * errors(truth, truth.mean())["mae"]
+    assert_good_file_forecasts(query(spark, odd_dir).toPandas(), odd_dir)

@@ -1,16 +1,21 @@
 """Every query that rests on a linear fit, against normal equations solved to ninety digits."""
 
+from dataclasses import replace
+
+import numpy as np
 import pandas as pd
 import pytest
 
 from growthcast.frames import small_table
 from growthcast.models.linear import RidgeRegressor
+from growthcast.plans.forecasting import Recipe, train_and_forecast
 from growthcast.queries import cleaning_sql, files_sql, jobs, models, series_sql, streams
 from growthcast.queries.features_sql import REGRESSION_FEATURES
 from growthcast.queries.sql_parts import HOUR_COLUMNS, MATRIX, TARGET
+from growthcast.sources.tables import read_documents, read_matrix
 from tests.brute_force import errors, predict, ridge, split
 from tests.compare import run_sql
-from tests.made_up import videos
+from tests.made_up import DAY, WEEK, videos
 
 ERRORS = ["mae", "rmse", "tolerance_5m_accuracy"]
 
@@ -170,3 +175,79 @@ def test_collinear_and_constant_features_still_give_a_best_fit(spark):
     assert model.get("weights")["c"] == 0
     for row in model.transform(frame).collect():
         assert row.predicted == pytest.approx(row.label)
+
+
+def test_forecast_outcomes(spark, odd_dir, weights):
+    scored = unlabelled(series_sql.INFERENCE_MATRIX, "video_id", odd_dir).dropna()
+    audit = run_sql(series_sql.TARGET_EXTRAPOLATION_AUDIT, odd_dir).to_pandas()
+    missed_by = audit.set_index("video_id").interpolated - predict(weights, scored)
+    months = pd.to_datetime(scored.ts - 3600, unit="s").dt.to_period("M").dt.start_time.dt.date
+    rows = result(jobs.forecast_outcomes, spark, odd_dir)
+    assert list(rows.index) == sorted(set(months))
+    for month, of_month in missed_by[scored.index].groupby(months):
+        settled = of_month.dropna()
+        counts = {"settled_videos": len(settled), "pending_videos": of_month.isna().sum()}
+        expected = pd.Series(counts | {"mean_error": settled.mean()} | errors(settled, 0))
+        assert_close(rows.loc[month].dropna(), expected.dropna())
+
+
+def test_extra_columns_become_features(spark, sample_dir):
+    timed = "SELECT *, floor(epoch(observed_at)) AS ts FROM view_snapshots WHERE ts IS NOT NULL"
+    readings = run_sql(timed, sample_dir).to_pandas()
+    readings["age"] = readings.ts - readings.groupby("video_id").ts.transform("min")
+    seconds = readings[readings.age < WEEK].groupby(["video_id", "age"])
+
+    def after_a_day(points: pd.Series) -> float:
+        ages, values = points.index.get_level_values("age"), points.to_numpy()
+        end = min(max(ages.searchsorted(DAY), 1), len(ages) - 1)
+        slope = (values[end] - values[end - 1]) / (ages[end] - ages[end - 1]) if end else np.nan
+        return values[end] + slope * (DAY - ages[end])
+
+    rows, previous = enriched(series_sql.TRAINING_MATRIX, sample_dir), "views_86400"
+    for counter in ("likes", "comments"):
+        points = seconds[counter].max().dropna()
+        rows.insert(2, f"{counter}_86400", points.groupby("video_id").apply(after_a_day))
+    for column in ("likes_86400", "comments_86400", "ts_dayofweek"):
+        growth = (rows[column] / rows[previous] - 1).where(rows[previous] > 100, 0)
+        rows = rows.drop(columns=f"derivative_{column}", errors="ignore")
+        rows.insert(2, f"derivative_{column}", growth)
+        previous = column
+
+    found = result(jobs.train_with_extra_columns, spark, sample_dir)
+    assert len(rows.columns[2:-1]) == 60
+    assert_close(found.comments_86400, rows.dropna().comments_86400)
+    assert_close(found.predicted, predict(fit(split(rows)[0]), rows.dropna()), absolute=1)
+
+
+def test_the_published_run_report(spark, odd_dir):
+    train, test = split(enriched(cleaning_sql.SANITIZER_CHAIN, odd_dir))
+    exact = fit(train)
+    rows = jobs.publish_run_report(spark, odd_dir).toPandas().set_index(["section", "item"]).value
+    assert len(rows) == 88 and rows.index.is_unique
+    assert (rows["rows", "train"], rows["rows", "test"]) == (len(train), len(test))
+    assert dict(rows["coefficient"]) == pytest.approx(dict(exact[:-1]), rel=1e-6, abs=1e-9)
+    expected = errors(test[TARGET], predict(exact, test))
+    assert list(rows["metric"][["mae", "rmse", "within_5m"]]) == pytest.approx([*expected.values()])
+    bins, _ = np.histogram(test[TARGET] - predict(exact, test), 20)
+    assert dict(rows["histogram"]) == {f"bin_{n}": count for n, count in enumerate(bins, start=1)}
+
+
+def test_the_main_job_takes_features_and_a_target(spark, odd_dir, tmp_path):
+    features, target = ["views_10800", "views_43200"], "views_86400"
+    matrix = read_matrix(spark, odd_dir).selectExpr("*", "double(video_id % 7) AS subscribers")
+    documents, recipe = read_documents(spark, odd_dir), Recipe.preset("ridge", enrichers=())
+
+    def run(**chosen):
+        return train_and_forecast(matrix, documents, str(tmp_path), replace(recipe, **chosen))
+
+    archive = run_sql(f"FROM {MATRIX}", odd_dir).to_pandas()[["video_id", "ts", *features, target]]
+    exact = ridge(split(archive)[0], features, target, 60)
+    files = run_sql(files_sql.FILE_INFERENCE_ROWS, odd_dir).to_pandas().set_index("file_name")
+    rows = run(features=features, target=target).outcomes.toPandas().set_index("file_name")
+    assert_close(rows.predicted[rows.status == "scored"], predict(exact, files).dropna())
+    assert set(rows.index[rows.status != "rejected"]) == set(files.index)
+
+    with pytest.raises(ValueError, match="Missing columns: views_1"):
+        run(features=["views_1"])
+    with pytest.raises(ValueError, match="don't give subscribers"):
+        run()
