@@ -64,7 +64,7 @@ class Boosting:
                 forest.features[tree, width - 1 : 2 * width - 1] = features
                 forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, cuts]
                 nodes = 2 * nodes + (binned[features[nodes], rows] > cuts[nodes])
-            slope, curvature = (np.bincount(nodes, part, inner + 1) for part in (slopes, curvatures))
+            slope, curvature = (np.bincount(nodes, w, inner + 1) for w in (slopes, curvatures))
             forest.leaves[tree] = self.learning_rate * slope / (curvature + self.penalty)
             margins += forest.leaves[tree, nodes]
         return forest

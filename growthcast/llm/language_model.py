@@ -81,7 +81,8 @@ def _look_up(keys: np.ndarray, shard_count: int, portion: tuple) -> np.ndarray:
     first_shard, words, word_counts, bits, sizes = portion
     counts, is_word = np.zeros(len(keys)), keys & 1 == 0
     shards = _shard_of(keys[~is_word], shard_count) - first_shard
-    counts[~is_word] = estimate_counts(bits, keys[~is_word], offsets_of(sizes)[shards], sizes[shards])
+    filters = offsets_of(sizes)[shards], sizes[shards]
+    counts[~is_word] = estimate_counts(bits, keys[~is_word], *filters)
     if len(words):
         places = np.searchsorted(words, keys[is_word]) % len(words)
         counts[is_word] = np.where(words[places] == keys[is_word], word_counts[places], 0)

@@ -5,7 +5,7 @@ first, is taken off. A keyed hash decides whether it is skipped; otherwise it is
 pairs that this creates are put on.
 
 No merge crosses two characters that stand together in no piece, so a text falls into independent
-runs, mostly words. All short runs take their steps together in NumPy. The rare long run gets a heap.
+runs, mostly words. All short runs take their steps together in NumPy. A long run gets a heap.
 """
 
 import heapq

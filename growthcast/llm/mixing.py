@@ -102,7 +102,8 @@ class Mixer:
         plan = self._plan(self._sized(docs)).select(F.struct("*").alias(name))
         planned = docs.join(F.broadcast(plan), self._stratum() == F.col(name).stratum)
         copies = self._copies(F.col(self.id_col), self._size(), F.col(name))
-        return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(name, copy)
+        repeated = planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+        return repeated.drop(name, copy)
 
     def _stratum(self) -> Column:
         """The source inside a struct, where null joins like any other value."""

@@ -90,7 +90,7 @@ class PieceVocabulary:
         return self._pair_index.get_indexer(pair_key(left, right))
 
     def to_pieces(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Spell characters without a piece in bytes. Also gives where each symbol's pieces start."""
+        """Spell characters without a piece in bytes. Also gives where each symbol starts."""
         foreign = symbols >= self.size
         characters = pa.array(map(chr, (symbols[foreign] - self.size).tolist()), pa.large_string())
         spelled, spelled_widths = unpack(characters, np.uint8)

@@ -21,7 +21,7 @@ def _features(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityClassifier(TextClassifier):
-    """Null and empty texts are scored by their statistics like any others, and equal texts alike."""
+    """Scores null, empty and long texts by their statistics like any others; equal texts alike."""
 
     forest: Forest
 

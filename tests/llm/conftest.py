@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 
@@ -8,3 +10,9 @@ def small_batches(spark):
     spark.conf.set(setting, 7)
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir(sample_dir) -> str:
+    """A data folder with enough labels to measure a classifier on."""
+    return str(Path(sample_dir).with_name("sf0.1"))

@@ -72,7 +72,3 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 def as_tuples(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=repr)
-
-
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 from growthcast.llm import mixing
 from growthcast.llm.columns import uniform_draw
 from growthcast.llm.mixing import Mixer, cycled_weights, source_targets
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    as_tuples,
-    plan_of,
-    rows_of,
-    with_clashing_columns,
-    words_of,
-)
+from tests.compare import plan_of
+from tests.llm.corpus import ODD_TEXTS, as_tuples, rows_of, with_clashing_columns, words_of
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
 
@@ -26,7 +20,7 @@ def docs(spark):
     chance = np.random.default_rng(0)
     sources = chance.choice(["a", "b", "c", "d", None], 6000, p=[0.35, 0.05, 0.4, 0.02, 0.18])
     sizes = chance.lognormal(2.5, 1.2, 6000).astype(int)
-    return rows_of(spark, [(i, "w " * n, s) for i, (n, s) in enumerate(zip(sizes, sources))], SCHEMA)
+    return rows_of(spark, [(i, "w " * sizes[i], sources[i]) for i in range(6000)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +63,9 @@ def test_the_sample_is_the_lowest_pareto_ranks(docs, allocation):
         whole, rest = divmod(rows.target.iloc[0], sizes.sum())
         low, high = 0.0, 1.0
         for _ in range(60):
-            chances = np.minimum((low + high) / 2 * np.sqrt(sizes), 1)
-            low, high = ((low + high) / 2, high) if chances @ sizes < rest else (low, (low + high) / 2)
+            level = (low + high) / 2
+            chances = np.minimum(level * np.sqrt(sizes), 1)
+            low, high = (level, high) if chances @ sizes < rest else (low, level)
         order = np.argsort(u / (1 - u) * (1 - chances) / chances)
         count = np.abs(np.append(0, sizes[order].cumsum()) - rest).argmin()
         assert set(rows.index[rows.copies == whole + 1]) == set(rows.index[order[:count]])

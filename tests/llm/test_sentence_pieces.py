@@ -10,15 +10,8 @@ from hypothesis import strategies as st
 
 from growthcast.llm import merge_dropout
 from growthcast.llm.queries import load_tokenizer
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    as_tuples,
-    documents,
-    plan_of,
-    prose,
-    rows_of,
-    with_clashing_columns,
-)
+from tests.compare import plan_of
+from tests.llm.corpus import ODD_TEXTS, as_tuples, documents, prose, rows_of, with_clashing_columns
 
 TEXTS = st.lists(st.text() | st.text("the ing\n=é日▁", max_size=200), min_size=1, max_size=4)
 
@@ -30,7 +23,8 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece.SentencePieceProcessor(model_file)
 
 
 def encoded(tokenizer, texts: list[str]) -> list[list[int]]:
@@ -58,7 +52,8 @@ def test_any_text_decodes_to_itself_here_and_in_the_library(tokenizer, library,
 
 
 def test_merging_all_runs_together_equals_one_heap_for_each(tokenizer, monkeypatch):
-    texts, noisy = [prose(0, 2000), "a  b   é\nthethethethethethe 日本"], replace(tokenizer, dropout=0.3)
+    texts = [prose(0, 2000), "a  b   é\nthethethethethethe 日本"]
+    noisy = replace(tokenizer, dropout=0.3)
     together = encoded(noisy, texts)
     monkeypatch.setattr(merge_dropout, "_RUN_WIDTHS", (1,))
     assert encoded(noisy, texts) == together

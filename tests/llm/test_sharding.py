@@ -7,14 +7,8 @@ import pytest
 
 from growthcast.llm import queries
 from growthcast.llm.sharding import assign_shards, shard_of, write_shards
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    as_tuples,
-    documents,
-    plan_of,
-    rows_of,
-    with_clashing_columns,
-)
+from tests.compare import plan_of
+from tests.llm.corpus import ODD_TEXTS, as_tuples, documents, rows_of, with_clashing_columns
 
 
 def assert_gapless(placed: pd.DataFrame) -> None:

@@ -1,14 +1,14 @@
 import math
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from growthcast.llm import norm_buckets, queries
 from growthcast.llm.norm_buckets import Vectors, search_tile
 from growthcast.llm.top_k import top_inner_products
-from tests.llm.corpus import as_tuples, plan_of, rows_of, with_clashing_columns
+from tests.compare import plan_of
+from tests.llm.corpus import as_tuples, rows_of, with_clashing_columns
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 

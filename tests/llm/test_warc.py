@@ -43,7 +43,8 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("an archive")
     pages = with_clashing_columns(rows_of(spark, PAGES, SCHEMA))
     moment = datetime(2024, 3, 5, 14, tzinfo=UTC)
-    Archive(spark, str(folder)).write(pages, captured_at=moment, frame_bytes=5000, bundle_bytes=9000)
+    archive = Archive(spark, str(folder))
+    archive.write(pages, captured_at=moment, frame_bytes=5000, bundle_bytes=9000)
     return folder
 
 
