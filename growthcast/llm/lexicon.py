@@ -6,19 +6,20 @@ than chance explains, along with the commonest words as context.
 """
 
 import string
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from growthcast.llm.arrays import factorize, hash_strings, offsets_of, owners_of, spans
+from growthcast.llm.arrays import hash_strings, offsets_of, runs, spans
 from growthcast.llm.classifier import sigmoid
 from growthcast.llm.parcels import unpack
-from growthcast.llm.texts import PIECE_BYTES, split_words, text_slices
+from growthcast.llm.texts import Words
 
-# An n-gram of up to 8 bytes is its own key. Spaces mark the ends of the word.
-_GRAM_BYTES = (3, 4, 5, 6, 7, 8)
+# An n-gram of up to 8 bytes is its own key. None stands for the whole word.
+_GRAM_BYTES = (None, 3, 4, 5, 6, 7, 8)
 _CONTEXT_WORDS = 256
 # Keys of whole words end in a byte that UTF-8 never has.
 _WORD_MARK = 0xFF
@@ -34,42 +35,45 @@ class Spelling(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def from_lengths(cls, entries: np.ndarray, lengths: np.ndarray) -> "Spelling":
+        return cls(entries, offsets_of(lengths)[:-1], lengths)
+
     def of(self, words: np.ndarray) -> np.ndarray:
         return self.entries[spans(self.starts[words], self.lengths[words])]
 
 
-def _keys(vocabulary: pa.Array):
-    """Pairs of arrays: some keys, and the word that has each. Outer punctuation is ignored."""
-    bare = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation).cast(pa.string())
-    yield hash_strings(bare) | _WORD_MARK, np.arange(len(bare))
-    data, lengths = unpack(pc.binary_join_element_wise("", bare, "", " "), np.uint8)
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    words, room = owners_of(lengths), -spans(-lengths, lengths)
-    for size in _GRAM_BYTES:
-        fits = room >= size
-        yield eight_bytes[fits] & np.uint64(256**size - 1), words[fits]
-
-
-def _spelling(entries: np.ndarray, words: np.ndarray, vocabulary_size: int) -> Spelling:
-    lengths = np.bincount(words, minlength=vocabulary_size)
-    return Spelling(entries[np.argsort(words, kind="stable")], offsets_of(lengths)[:-1], lengths)
-
-
-def _document_counts(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every key of the texts, and how many texts of each class have it."""
-    keys, counts = np.empty(0, np.uint64), np.zeros((2, 0), np.int32)
-    for rows in text_slices(texts, PIECE_BYTES // 2):
-        words = split_words(texts[rows])
-        found, owners = map(np.concatenate, zip(*_keys(words.vocabulary)))
-        known = len(keys)
-        keys, places = factorize(np.concatenate([keys, found]))
-        counts = np.pad(counts, [(0, 0), (0, len(keys) - known)])
-        spelling = _spelling(places[known:], owners, len(words.vocabulary))
-        for label, ids in zip(labels[rows], np.split(words.ids, np.cumsum(words.counts))):
-            # An index that is repeated still adds only once.
-            counts[label][spelling.of(ids)] += 1
-    return keys, counts
+def _bare(vocabulary: pa.Array) -> pa.Array:
+    """The words in lower case and without outer punctuation, each between two spaces."""
+    trimmed = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation).cast(pa.string())
+    return pc.binary_join_element_wise("", trimmed, "", " ")
+
+
+def _keys(bare: pa.Array, gram_bytes: int | None) -> Spelling:
+    """The keys of each word's n-grams of one size or, without a size, of the word itself."""
+    if gram_bytes is None:
+        return Spelling.from_lengths(hash_strings(bare) | _WORD_MARK, np.ones(len(bare), int))
+    data, lengths = unpack(bare, np.uint8)
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    counts = np.maximum(lengths - gram_bytes + 1, 0)
+    keys = eight_bytes[spans(offsets_of(lengths)[:-1], counts)]
+    keys &= np.uint64(256**gram_bytes - 1)
+    return Spelling.from_lengths(keys, counts)
+
+
+def _document_counts(
+    words: Words, labels: np.ndarray, spelling: Spelling
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that more than one text has, and how many texts of each class have them."""
+    keys = np.sort(spelling.entries)
+    keys = keys[runs(keys)[0]]
+    spelling = spelling._replace(entries=np.searchsorted(keys, spelling.entries))
+    counts = np.zeros((2, len(keys)), np.int32)
+    for label, ids in zip(labels, words.by_text()):
+        # An index that is repeated still adds only once.
+        counts[label][spelling.of(ids)] += 1
+    recurring = counts.sum(axis=0) > 1
+    return keys[recurring], counts[:, recurring]
 
 
 class Lexicon(NamedTuple):
@@ -77,37 +81,35 @@ class Lexicon(NamedTuple):
     beliefs: np.ndarray  # that each entry is toxic rather than neutral, from 0 to 1
 
     @classmethod
-    def select(
-        cls, texts: pa.Array, labels: np.ndarray, size: int, min_evidence: float
-    ) -> "Lexicon":
+    def select(cls, words: Words, labels: np.ndarray, size: int, min_evidence: float) -> "Lexicon":
         """At most `size` telling entries, and the context words.
 
         Among so many spellings, some are in a few toxic texts and no others by mere chance. So
         a text that a sure entry already explains counts for less with the doubtful ones.
         """
-        keys, counts = _document_counts(texts, labels)
+        bare = _bare(words.vocabulary)
+        by_size = (_document_counts(words, labels, _keys(bare, size)) for size in _GRAM_BYTES)
+        keys, counts = map(np.hstack, zip(*by_size))
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         totals = counts.sum(axis=0)
-        keys, counts, totals = keys[totals > 1], counts[:, totals > 1], totals[totals > 1]
         strength = (counts * np.log(np.maximum(counts, 1) / (shares * totals))).sum(axis=0)
         telling = np.argsort(-strength, kind="stable")[:size]
-        words = np.flatnonzero(keys & _WORD_MARK == _WORD_MARK)
-        context = words[np.argsort(-totals[words], kind="stable")[:_CONTEXT_WORDS]]
+        whole = np.flatnonzero(keys & _WORD_MARK == _WORD_MARK)
+        context = whole[np.argsort(-totals[whole], kind="stable")[:_CONTEXT_WORDS]]
         chosen = np.union1d(telling[strength[telling] >= min_evidence], context)
         keys, (clean, toxic) = keys[chosen], counts[:, chosen]
 
         per_clean, per_toxic = np.log(_SHARES_IF_TOXIC / shares)
         doubt = per_clean * clean - 1.5 * min_evidence
         sure = cls(keys, sigmoid(per_toxic * toxic + doubt) ** 2)
-        unexplained = sure._unexplained_counts(texts.filter(labels == 1))
+        unexplained = sure._unexplained_counts(words, labels)
         support = unexplained + _EXPLAINED_WEIGHT * (toxic - unexplained)
         return cls(keys, np.maximum(sure.beliefs, sigmoid((per_toxic * support + doubt) / 2)))
 
-    def _unexplained_counts(self, texts: pa.Array) -> np.ndarray:
-        """For each entry, how many of the texts have it but no entry that is believed toxic."""
-        words, counts = split_words(texts), np.zeros(len(self.keys))
-        spelling = self.spell(words.vocabulary)
-        for entries in map(spelling.of, np.split(words.ids, np.cumsum(words.counts))):
+    def _unexplained_counts(self, words: Words, labels: np.ndarray) -> np.ndarray:
+        """For each entry, how many toxic texts have it but no entry that is believed toxic."""
+        spelling, counts = self.spell(words.vocabulary), np.zeros(len(self.keys))
+        for entries in map(spelling.of, compress(words.by_text(), labels)):
             counts[entries] += not (self.beliefs[entries] > 0.5).any()
         return counts
 
@@ -116,9 +118,13 @@ class Lexicon(NamedTuple):
         return self.keys & _WORD_MARK == _WORD_MARK
 
     def spell(self, vocabulary: pa.Array) -> Spelling:
-        entries, owners = [], []
-        for keys, words in _keys(vocabulary):
-            places = pc.index_in(keys, pa.array(self.keys))
+        bare, entries, owners = _bare(vocabulary), [], []
+        for size in _GRAM_BYTES:
+            keys = _keys(bare, size)
+            places = pc.index_in(keys.entries, pa.array(self.keys))
             entries.append(places.drop_null().to_numpy())
-            owners.append(words[np.asarray(places.is_valid())])
-        return _spelling(np.concatenate(entries), np.concatenate(owners), len(vocabulary))
+            hits = np.flatnonzero(places.is_valid())
+            owners.append(np.searchsorted(keys.starts, hits, "right") - 1)
+        entries, owners = np.concatenate(entries), np.concatenate(owners)
+        lengths = np.bincount(owners, minlength=len(bare))
+        return Spelling.from_lengths(entries[np.argsort(owners, kind="stable")], lengths)

@@ -49,12 +49,12 @@ class ToxicityClassifier(TextClassifier):
         )
         examples = materialize(with_texts(drawn, docs, id_col, text_col))
         sample = _within_bytes(examples, max_bytes).toArrow().sort_by("text").sort_by("draw")
-        texts = sample["text"].combine_chunks()
+        texts, marks = sample["text"].combine_chunks(), sample["label"].to_numpy()
         is_new = _first_of_their_kind(texts)
-        return cls(train_network(texts.filter(is_new), sample["label"].to_numpy()[is_new], settings))
+        return cls(train_network(texts.filter(is_new), marks[is_new], settings))
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        windows, scores = self.network.windows(texts), np.zeros(len(texts))
+        windows, scores = self.network.windows(split_words(texts)), np.zeros(len(texts))
         np.maximum.at(scores, windows.texts, sigmoid(self.network.logits(windows)))
         return scores
 

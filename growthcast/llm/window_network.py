@@ -15,7 +15,7 @@ from growthcast.llm.arrays import offsets_of, owners_of, runs, spans
 from growthcast.llm.classifier import sigmoid
 from growthcast.llm.lexicon import Lexicon, Spelling
 from growthcast.llm.recurrent import Adam, Weights, backward, forward, initial_weights
-from growthcast.llm.texts import split_words
+from growthcast.llm.texts import Words, split_words
 
 _WINDOWS_AT_ONCE = 512
 
@@ -67,8 +67,8 @@ class WindowNetwork(NamedTuple):
     lexicon: Lexicon
     weights: Weights
 
-    def windows(self, texts: pa.Array) -> Windows:
-        words, width, stride = split_words(texts), self.settings.window, self.settings.stride
+    def windows(self, words: Words) -> Windows:
+        width, stride = self.settings.window, self.settings.stride
         counts = np.maximum(1 - (width - words.counts) // stride, 1) * (words.counts > 0)
         owners, bounds = owners_of(counts), offsets_of(words.counts)
         starts = bounds[owners] + stride * spans(0, counts)
@@ -135,20 +135,23 @@ def _suspicion(network: WindowNetwork, windows: Windows) -> np.ndarray:
     belief = network.embed(windows.spelling, np.arange(len(windows.spelling.lengths)))
     belief = belief[:, :: network.settings.embedding].max(axis=1)
     so_far = np.append(0, np.cumsum(belief[windows.ids] ** 2, dtype=float))
-    return so_far[np.minimum(windows.starts + windows.width, windows.stops)] - so_far[windows.starts]
+    ends = np.minimum(windows.starts + windows.width, windows.stops)
+    return so_far[ends] - so_far[windows.starts]
 
 
 def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> WindowNetwork:
     """Fit a network to texts with labels of 0 and 1."""
-    random = np.random.default_rng(settings.seed)
-    lexicon = Lexicon.select(texts, labels, settings.lexicon_size, settings.min_evidence)
+    words, random = split_words(texts), np.random.default_rng(settings.seed)
+    # Arrow keeps what it has freed, and NumPy could not use that.
+    pa.default_memory_pool().release_unused()
+    lexicon = Lexicon.select(words, labels, settings.lexicon_size, settings.min_evidence)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
     prior = _initial_embedding(lexicon, settings, random)
     weights["embedding"] = prior.copy()
     network = WindowNetwork(settings, lexicon, weights)
     optimiser = Adam(weights, settings.learning_rate)
 
-    windows = network.windows(texts)
+    windows = network.windows(words)
     if not len(windows.texts):
         return network
     is_toxic = labels[windows.texts] == 1
