@@ -5,70 +5,45 @@ remaining 0.4 is a sample without replacement. Each document has its own inclusi
 draws a number u, and is ranked by the odds of u divided by the odds of p. The sample is the n
 lowest ranks, with n fixed at the count whose words come nearest to the target.
 
-Planning reads one narrow row per document and ends in one row per source. Applying the plan is a
-projection, so texts are never shuffled, and no task sees more than a sliver of a source.
+Planning reads one narrow row per document and ends in one row per source. That plan is broadcast
+unless there are over a million sources, so texts stay where they are. No task ever sees more than
+a sliver of a source.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthcast.frames import small_table
-from growthcast.llm.columns import uniform_draw, unused_name
+from growthcast.llm.columns import uniform_draw
+from growthcast.llm.source_targets import Weights, with_targets, with_weights
 from growthcast.llm.texts import WORD_PATTERN, text_of
+from growthcast.operators.joins import join_lookup, key_rows
 from growthcast.workspace import materialize
 
-Source = str | None
-Weights = Mapping[Source, float]
-
-# Tables with a row per source are broadcast, so their size is checked against this.
-MAX_SOURCES = 100_000
 # Log ranks have a density of at most 1/4, so a bin holds about 1/4096 of a source at most.
 _BINS_PER_UNIT = 1024
 # Stands for infinite log odds: no draw can make up for it.
 _CERTAIN = 100.0
 
 
-def cycled_weights(sources: Sequence[Source], pattern: Sequence[float] = (5, 2, 1)) -> Weights:
-    """Repeat a pattern of weights over the sources, in code point order with null last."""
-    return dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(pattern)))
-
-
-def source_targets(
-    sizes: Mapping[Source, int], weights: Weights, share: float, max_repeats: int
-) -> dict[Source, Fraction]:
-    """Divide `share` of all words by weight. What a source can't supply goes to the others."""
-    wanted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    words_left, weight_left = Fraction(share) * sum(sizes.values()), sum(wanted.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(wanted, key=lambda name: sizes[name] / wanted[name]):
-        fair = words_left * wanted[source] / weight_left
-        targets[source] = min(fair, Fraction(max_repeats * sizes[source]))
-        words_left -= targets[source]
-        weight_left -= wanted[source]
-    return targets
-
-
 @dataclass(frozen=True)
 class Mixer:
     """Takes `share` of a corpus's words, split over its sources by `weights`.
 
-    `weights` is a mapping, in which an absent source weighs nothing, or a function that makes one
-    from the sources found. No document is taken more than `max_repeats` times. Within a source,
-    inclusion probabilities are proportional to `size ** size_exponent`, up to certainty. A source
-    misses its target by at most half a document, and equal seeds give equal mixes.
+    `weights` is a mapping, in which an absent source weighs nothing, or a pattern that repeats over
+    the sources in code point order. No document is taken more than `max_repeats` times. Within a
+    source, inclusion probabilities are proportional to `size ** size_exponent`, up to certainty. A
+    source misses its target by at most half a document, and equal seeds give equal mixes.
 
     A null source is a source. A null or empty text has size 0, and gets only its source's certain
     copies. Rows with equal ids, null included, share one draw, so repeated rows are taken or left
     together. No rows give no rows, and other columns may have any name.
     """
 
-    weights: Weights | Callable[[Sequence[Source]], Weights] = cycled_weights
+    weights: Weights = (5, 2, 1)
     share: float = 1.0
     max_repeats: int = 3
     size_exponent: float = 0.5
@@ -78,14 +53,14 @@ class Mixer:
     source_col: str = "source"
 
     def __post_init__(self) -> None:
-        if min(self.share, self.max_repeats, self.size_exponent) < 0:
-            raise ValueError("share, max_repeats and size_exponent must not be negative")
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not any(weights) or min(*weights, self.share, self.max_repeats, self.size_exponent) < 0:
+            raise ValueError("A mix needs a positive weight, and no setting may be negative")
 
     def allocate(self, docs: DataFrame) -> DataFrame:
         """Per row: the id, size, source_size, target, taken (words), copies and source."""
         sized = self._sized(docs)
-        planned = sized.join(F.broadcast(self._plan(sized)), "stratum")
-        copies = self._copies(F.col("id"), F.col("size"), F.struct("whole", "level", "cut"))
+        planned, copies = join_lookup(sized, self._plan(sized), ["stratum"]), self._copies()
         return planned.select(
             F.col("id").alias(self.id_col),
             "size",
@@ -98,63 +73,41 @@ class Mixer:
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row, unchanged, as often as `allocate` says."""
-        name, copy = unused_name(docs, "plan"), unused_name(docs, "copy")
-        plan = self._plan(self._sized(docs)).select(F.struct("*").alias(name))
-        planned = docs.join(F.broadcast(plan), self._stratum() == F.col(name).stratum)
-        copies = self._copies(F.col(self.id_col), self._size(), F.col(name))
-        repeated = planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-        return repeated.drop(name, copy)
-
-    def _stratum(self) -> Column:
-        """The source inside a struct, where null joins like any other value."""
-        return F.struct(F.col(self.source_col).cast("string").alias("source"))
+        rows = docs.select(*self._described(), F.struct("*").alias("row"))
+        planned = join_lookup(rows, self._plan(self._sized(docs)), ["stratum"])
+        return planned.select(F.inline(F.array_repeat("row", self._copies())))
 
-    def _size(self) -> Column:
-        return F.regexp_count(text_of(self.text_col), F.lit(WORD_PATTERN)).cast("bigint")
+    def _described(self) -> list[Column]:
+        size = F.regexp_count(text_of(self.text_col), F.lit(WORD_PATTERN)).cast("bigint")
+        stratum = F.struct(F.col(self.source_col).cast("string").alias("source"))
+        return [F.col(self.id_col).alias("id"), stratum.alias("stratum"), size.alias("size")]
 
     def _sized(self, docs: DataFrame) -> DataFrame:
-        narrow = docs.select(self.id_col, self._stratum(), self._size())
-        return materialize(narrow.toDF("id", "stratum", "size"))
+        return materialize(docs.select(*self._described()))
 
-    def _log_rank(self, identity: Column, size: Column, level: Column) -> Column:
+    def _log_rank(self) -> Column:
         """The log of a document's random odds divided by its inclusion odds."""
+        draw = uniform_draw(F.col("id").cast("string"), F.lit("mix"), F.lit(self.seed))
+        chance = F.col("level") * F.pow("size", self.size_exponent) * F.signum("size")
+        sure = F.when(chance >= 1, _CERTAIN).when(chance <= 0, -_CERTAIN)
+        return F.log(draw) - F.log1p(-draw) - sure.otherwise(F.log(chance) - F.log1p(-chance))
 
-        def inclusion_log_odds(words: Column) -> Column:
-            chance = F.when(words > 0, level * F.pow(words, self.size_exponent)).otherwise(0.0)
-            sure = F.when(chance >= 1, _CERTAIN).when(chance <= 0, -_CERTAIN)
-            return sure.otherwise(F.log(chance) - F.log1p(-chance))
-
-        draw = uniform_draw(identity.cast("string"), F.lit("mix"), F.lit(self.seed))
-        # Bound to a variable, the size is counted once although the formula uses it many times.
-        return F.log(draw) - F.log1p(-draw) - F.transform(F.array(size), inclusion_log_odds)[0]
-
-    def _copies(self, identity: Column, size: Column, plan: Column) -> Column:
-        return plan.whole + (self._log_rank(identity, size, plan.level) < plan.cut).cast("int")
+    def _copies(self) -> Column:
+        return F.col("whole") + (self._log_rank() < F.col("cut")).cast("int")
 
     def _plan(self, sized: DataFrame) -> DataFrame:
-        """Per source: its target, `whole` copies, probability `level` and the rank to `cut` at."""
-        quotas = self._quotas(sized)
+        """Per source: its target, as `whole` copies of everything and a `rest` of words to sample.
+
+        The sample is given by the `level` of its probabilities, and the rank to `cut` at.
+        """
+        sources = sized.groupBy("stratum").agg(F.sum("size").alias("source_size"), key_rows())
+        targets = with_targets(with_weights(sources, self.weights), self.share, self.max_repeats)
+        whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
+        rest = F.col("target") - whole * F.col("source_size")
+        quotas = targets.withColumns({"whole": whole, "rest": rest})
         plan = materialize(quotas.join(self._levels(sized, quotas), "stratum"))
-        rank = self._log_rank(F.col("id"), F.col("size"), F.col("level"))
-        ranked = sized.join(F.broadcast(plan), "stratum").withColumn("rank", rank)
-        return materialize(plan.join(_cuts(ranked), "stratum", "left").fillna({"cut": -math.inf}))
-
-    def _quotas(self, sized: DataFrame) -> DataFrame:
-        """Each source's target, as `whole` copies of everything and a `rest` of words to sample."""
-        found = sized.groupBy("stratum.source").sum("size").limit(MAX_SOURCES + 1).collect()
-        if len(found) > MAX_SOURCES:
-            raise ValueError(f"{self.source_col} has over {MAX_SOURCES} values; group them first")
-        sizes = dict(map(tuple, found))
-        weights = self.weights(list(sizes)) if callable(self.weights) else self.weights
-        rows = []
-        for source, target in source_targets(sizes, weights, self.share, self.max_repeats).items():
-            whole, rest = divmod(target, max(sizes[source], 1))
-            rows.append(({"source": source}, sizes[source], float(target), whole, float(rest)))
-        schema = (
-            "stratum STRUCT<source: STRING>, source_size BIGINT, target DOUBLE, whole INT, "
-            "rest DOUBLE"
-        )
-        return small_table(sized.sparkSession, rows, schema)
+        ranked = join_lookup(sized, plan, ["stratum"]).withColumn("rank", self._log_rank())
+        return plan.join(_cuts(ranked), "stratum", "left").fillna({"cut": -math.inf})
 
     def _levels(self, sized: DataFrame, quotas: DataFrame) -> DataFrame:
         """The factor of the probabilities at which a source's expected words equal its rest.
@@ -167,7 +120,7 @@ class Mixer:
         words = F.sum("words")
         certain = words.over(Window.partitionBy("stratum")) - words.over(by_size)
         per_level = F.sum(F.col("words") * F.pow("size", self.size_exponent)).over(by_size)
-        suggested = histogram.join(F.broadcast(quotas), "stratum").select(
+        suggested = histogram.join(quotas, "stratum").select(
             "stratum", F.try_divide(F.col("rest") - certain, per_level).alias("level")
         )
         level = F.coalesce(F.max("level"), F.lit(0.0))
@@ -180,12 +133,12 @@ def _cuts(ranked: DataFrame) -> DataFrame:
     Words are first added up in narrow bins of rank. Only the bin with the boundary is sorted.
     """
     binned = ranked.withColumn("bin", F.floor(F.col("rank") * _BINS_PER_UNIT))
-    bins = binned.groupBy("stratum", "rest", "bin").agg(F.sum("size").alias("words"))
+    bins = binned.groupBy("stratum", "rest", "bin").agg(F.sum("size").alias("words"), key_rows())
     through = F.sum("words").over(Window.partitionBy("stratum").orderBy("bin"))
     lacking = bins.withColumn("lacking", F.col("rest") - (through - F.col("words")))
-    boundary = lacking.where("lacking > 0 AND lacking <= words").select("stratum", "bin", "lacking")
+    boundary = lacking.where("lacking > 0 AND lacking <= words").drop("rest", "words")
 
-    near = binned.join(F.broadcast(boundary), ["stratum", "bin"])
+    near = join_lookup(binned, boundary, ["stratum", "bin"])
     middle = F.sum("size").over(Window.partitionBy("stratum").orderBy("rank")) - F.col("size") / 2
     bin_end = (F.col("bin") + 1) / _BINS_PER_UNIT
     cut = F.when(middle >= F.col("lacking"), F.col("rank")).otherwise(bin_end)

@@ -1,14 +1,15 @@
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from growthcast.llm import mixing
 from growthcast.llm.columns import uniform_draw
-from growthcast.llm.mixing import Mixer, cycled_weights, source_targets
+from growthcast.llm.mixing import Mixer
+from growthcast.llm.source_targets import with_targets, with_weights
+from growthcast.operators.joins import join_lookup
 from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, as_tuples, rows_of, with_clashing_columns, words_of
 
@@ -28,22 +29,26 @@ def allocation(docs):
     return Mixer().allocate(docs).toPandas().set_index("doc_id").sort_index()
 
 
-def test_weights_cycle_in_code_point_order_with_null_last():
-    weights = cycled_weights([None, "b", "🙂", "B", "￿", "", "a10", "a2"])
-    assert list(weights) == ["", "B", "a10", "a2", "b", "￿", "🙂", None]
-    assert list(weights.values()) == [5, 2, 1, 5, 2, 1, 5, 2]
+def test_weights_repeat_in_code_point_order_with_null_last(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = ["", "B", "a10", "a2", "b", "\uffff", "🙂", None]
+    rows = [[{"source": name}] for name in reversed(names)]
+    found = with_weights(rows_of(session, rows, "stratum STRUCT<source: STRING>"), (5, 2, 1))
+    assert dict(found.select("stratum.*", "weight").collect()) == dict(zip(names, [5, 2, 1] * 3))
 
 
-@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), max_size=8))
-def test_targets_equal_resharing_the_excess_until_none_is_left(sources):
-    sizes, weights = np.array(sources, float).reshape(-1, 2).T
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark):
+    chance = np.random.default_rng(0)
+    sizes, weights = chance.lognormal(3, 2, 300).astype(int), chance.uniform(1, 9, 300)
     targets, is_open = weights * sizes.sum() / max(weights.sum(), 1), weights > 0
     while (over := targets > 3 * sizes).any():
         excess, is_open = (targets - 3 * sizes)[over].sum(), is_open & ~over
         targets[over] = 3 * sizes[over]
         targets[is_open] += excess * weights[is_open] / weights[is_open].sum()
-    found = source_targets(dict(enumerate(map(int, sizes))), dict(enumerate(weights)), 1.0, 3)
-    np.testing.assert_allclose([float(target) for target in found.values()], targets)
+    rows = list(zip(range(300), sizes, weights))
+    found = with_targets(rows_of(spark, rows, "id INT, source_size BIGINT, weight DOUBLE"), 1.0, 3)
+    np.testing.assert_allclose([row.target for row in sorted(found.collect())], targets)
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(allocation):
@@ -80,7 +85,7 @@ def test_the_mix_repeats_rows_as_allocated_however_they_are_partitioned(docs, al
     assert "hashpartitioning" not in plan_of(mixed)
 
 
-def test_given_weights_a_share_and_a_seed(docs, allocation):
+def test_given_weights_a_share_and_a_seed(docs):
     rows = Mixer({"a": 1, None: 3}, share=0.1, seed=1).allocate(docs).toPandas()
     shares = rows.fillna("none").groupby("source").taken.sum() / rows["size"].sum()
     assert dict(shares) == pytest.approx(dict(a=0.025, b=0, c=0, d=0, none=0.075), abs=0.003)
@@ -105,7 +110,8 @@ def test_no_rows(spark):
     assert Mixer().allocate(rows_of(spark, [], SCHEMA)).count() == 0
 
 
-def test_too_many_sources_fail_rather_than_being_broadcast(docs, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 4)
-    with pytest.raises(ValueError, match="over 4 values"):
-        Mixer().allocate(docs)
+def test_a_plan_too_large_to_broadcast_gives_the_same_mix(docs, allocation, monkeypatch):
+    by_shuffle = partial(join_lookup, broadcast_rows=1, hot_key_rows=500)
+    monkeypatch.setattr(mixing, "join_lookup", by_shuffle)
+    copies = Counter(row.doc_id for row in Mixer().mix(docs).collect())
+    assert copies == Counter(dict(allocation.copies))
