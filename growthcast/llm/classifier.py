@@ -11,7 +11,7 @@ from growthcast.llm.texts import text_of, text_slices
 
 
 class TextClassifier(ABC):
-    """A model of fixed size. It travels with the tasks, so scoring needs no shuffle."""
+    """A small model that can be pickled. It travels with the tasks, so scoring needs no shuffle."""
 
     @abstractmethod
     def score_texts(self, texts: pa.Array) -> np.ndarray:

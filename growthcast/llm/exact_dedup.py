@@ -61,7 +61,7 @@ class ExactDeduplicator:
             return _leaders_and_followers(grace, self._records(batches, with_rows=False))
 
         routed = docs.select(self.id_col, self.text_col).mapInArrow(combine, _ROUTED)
-        verdicts = routed.repartition("route").mapInArrow(lambda b: _judge(grace, b), _VERDICTS)
+        verdicts = routed.repartition("route").mapInArrow(lambda b: _decide(grace, b), _VERDICTS)
         # A ticket is shared only by rows of one input partition, so no window here is large.
         verdict = F.first("verdict", ignorenulls=True).over(Window.partitionBy("ticket"))
         return verdicts.withColumn("verdict", verdict).select(
@@ -126,7 +126,7 @@ def _leaders_and_followers(grace: GraceHash, records: Batches) -> Iterator[pa.Re
         )
 
 
-def _judge(grace: GraceHash, routed: Batches) -> Iterator[pa.RecordBatch]:
+def _decide(grace: GraceHash, routed: Batches) -> Iterator[pa.RecordBatch]:
     """Settle the leaders. Followers pass without a verdict."""
     pieces = (batch[rows] for batch in routed for rows in text_slices(batch["content"]))
     for batch, groups, kept in grace.settle(pieces):

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthcast.llm.arrays import mix, offsets_of, owners_of, runs, spans
@@ -197,6 +197,17 @@ class LanguageModel:
         tokens, *part_bytes = (total or 0 for total in totals)
         return cls(shards, shard_count, order, tokens, part_bytes[0] // 8, sum(part_bytes))
 
+    def save(self, folder: str) -> None:
+        """Write the model as Parquet to a new folder."""
+        totals = {name: F.lit(value) for name, value in vars(self).items() if name != "shards"}
+        self.shards.write.parquet(f"{folder}/shards")
+        self.shards.sparkSession.range(1).withColumns(totals).write.parquet(f"{folder}/totals")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        totals = spark.read.parquet(f"{folder}/totals").drop("id").first()
+        return cls(spark.read.parquet(f"{folder}/shards"), **totals.asDict())
+
     def score(
         self,
         docs: DataFrame,

@@ -78,6 +78,13 @@ def test_both_routes_agree_on_false_positives_null_ids_and_repeated_rows(spark,
     assert_same_rows(scores, model.score(docs, broadcast_bytes=0))
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, TRAINING[-9:])
+    model = LanguageModel.fit(docs)
+    model.save(f"{tmp_path}/model")
+    assert_same_rows(LanguageModel.load(spark, f"{tmp_path}/model").score(docs), model.score(docs))
+
+
 def test_the_filter_errs_only_upward_and_seldom():
     keys, absent = np.split(mix(np.arange(200_000)), 2)
     counts = np.random.default_rng(0).zipf(2, len(keys))
