@@ -23,6 +23,7 @@ from growthcast.llm.arrays import factorize, mix, offsets_of, owners_of, runs, s
 from growthcast.llm.columns import arrow_schema
 from growthcast.llm.parcels import delivered, pack, records_of, unpack
 from growthcast.llm.texts import Batches, Words, corpus_bytes, in_pieces, split_words, text_of
+from growthcast.session import shuffle_tasks
 
 ENTRY = np.dtype([("column", "i8"), ("weight", "i4")])
 _HOLDING = np.dtype([("holder", "i4"), ("docs", "i4"), ("shingles", "i4")])
@@ -46,9 +47,7 @@ def incidence_rows(
     its columns and weights, rarest first. A link needs an overlap of `threshold * size`, so it
     must include one of the first `prefix` entries. Where none can do, both are left empty.
     """
-    spark = docs.sparkSession
-    needed = math.ceil(corpus_bytes(docs, text_col) / _COLUMN_BLOCK_BYTES)
-    column_blocks = max(needed, spark.sparkContext.defaultParallelism)
+    column_blocks = _column_blocks(docs, text_col)
     question_schema, answer_schema = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -64,6 +63,15 @@ def incidence_rows(
     return answers.groupBy("row_block").applyInArrow(lambda table: _rows(table, threshold), _ROWS)
 
 
+def _column_blocks(docs: DataFrame, text_col: str) -> int:
+    """Enough blocks to bound their size and to busy all cores, and equally many for each task."""
+    spark = docs.sparkSession
+    needed = math.ceil(corpus_bytes(docs, text_col) / _COLUMN_BLOCK_BYTES)
+    needed = max(needed, spark.sparkContext.defaultParallelism)
+    tasks = min(shuffle_tasks(spark), needed)
+    return round(needed / tasks) * tasks
+
+
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the text of every stretch of `width` words. A shorter text is one stretch."""
     starts = offsets_of(words.counts + width)
