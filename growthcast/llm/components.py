@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         edges = materialize(_small_stars(edges.toDF("node", "root")))
-        neighbours = edges.union(edges.select("root", "node")).toDF("node", "neighbour")
+        neighbours = edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
         # In a forest of stars, a node with a smaller neighbour has no other neighbour.
         unsettled = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
         if not neighbours.groupBy("node").agg(unsettled.alias("moves")).where("moves").count():

@@ -10,7 +10,8 @@ sizes leave out nearly all of it, and can't lose a link:
 
 *Twins*, documents with equal rows, are multiplied once. They include exact copies, and copies that
 differ only in shingles of their own. A large neighbourhood is cut into many tiles, and each tile
-gives back link counts and a spanning forest, never its pairs.
+gives back link counts and a spanning forest, never its pairs. Where the counts aren't wanted, tiles
+between rows that are already known to be connected are left out too.
 """
 
 from collections.abc import Iterator
@@ -28,11 +29,13 @@ from growthcast.llm.incidence import ENTRY, incidence_rows
 from growthcast.llm.parcels import unpack
 from growthcast.llm.sparse_product import Block, overlaps
 from growthcast.llm.texts import Batches, text_slices
+from growthcast.operators.joins import broadcast_if_small
 from growthcast.session import shuffle_tasks
 from growthcast.workspace import materialize
 
 _BLOCK_ENTRIES = 2**20
 _SIZE_BAND = 1.1  # the ratio of the largest size in a band to the smallest
+_LOTS = 4096  # the known clusters of a neighbourhood are hashed into this many
 
 
 def jaccard_components(
@@ -42,13 +45,15 @@ def jaccard_components(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_rows: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: the id, n_shingles, component_id (the smallest id that links reach) and n_links.
 
     Two rows link if the Jaccard similarity of their shingle sets is at least `threshold`. Words
     are split at ASCII white space, with A to Z in lower case. Shingles are compared by 64-bit
-    hashes. Time grows with the square of the largest neighbourhood's distinct rows, but memory
-    only with `block_rows`.
+    hashes. Counting links takes time in the square of a group's distinct near copies, though
+    memory only in that of `block_rows`. Without `count_links`, and so without n_links, such a group
+    takes about linear time.
 
     A text with fewer words than a shingle is one shingle. One that is null or has no words has
     none, and links with nothing. Nor does a row with a null id, whose component is null. Repeated
@@ -71,18 +76,16 @@ def jaccard_components(
             F.collect_set("salt").alias("salts"),
         )
     )
-    tiles = _tiles(_blocks(_with_neighbourhoods(classes), block_rows), ratio)
-    schema = "twins BINARY, id BIGINT, root BIGINT, links BIGINT"
-    forests = materialize(tiles.mapInArrow(lambda batches: _multiply(batches, ratio), schema))
-
+    forests = _forests(_with_neighbourhoods(classes), ratio, block_rows, count_links)
     outcomes = candidates.join(_outcomes(classes, forests, ratio), ["twins", "salt"])
     everyone = outcomes.unionByName(rows.where("prefix = 0"), allowMissingColumns=True)
-    return everyone.select(
+    result = everyone.select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
@@ -91,8 +94,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) ->
     Rows go by id: those that share one stay or go together, and those without one stay. `settings`
     and all other odd cases are those of `jaccard_components`.
     """
-    components = jaccard_components(docs, id_col=id_col, **settings)
-    later = materialize(components.where(F.col("component_id") < F.col(id_col)).select(id_col))
+    components = jaccard_components(docs, id_col=id_col, count_links=False, **settings)
+    later = broadcast_if_small(components.where(F.col("component_id") < F.col(id_col))[[id_col]])
     return docs.join(later, docs[id_col] == later[id_col], "left_anti")
 
 
@@ -113,17 +116,34 @@ def _with_neighbourhoods(classes: DataFrame) -> DataFrame:
 
     edges = classes.select("id", "prefix", "entries").mapInArrow(prefix_edges, STAR_SCHEMA)
     rooted = classes.join(connected_components(edges).toDF("id", "root"), "id", "left")
-    return rooted.withColumn("neighbourhood", F.coalesce("root", "id"))
+    return rooted.withColumn("neighbourhood", F.coalesce("root", "id")).drop("root")
+
+
+def _forests(
+    classes: DataFrame, threshold: Fraction, block_rows: int, count_links: bool
+) -> DataFrame:
+    """The output of all tiles or, without `count_links`, of enough to give the same components."""
+    blocks = _blocks(classes.withColumn("cluster", F.lit(None).cast("bigint")), block_rows)
+    if count_links or not blocks.where("block > 2").count():
+        return _multiply(blocks, _block_pairs(blocks, threshold), threshold)
+
+    # Each block and the next one find the large clusters. These are then given blocks of their own.
+    nearby = _multiply(blocks, _block_pairs(blocks, threshold, next_only=True), threshold)
+    roots = connected_components(nearby.select("id", "root")).toDF("id", "root")
+    clustered = classes.join(roots, "id", "left").withColumn("cluster", F.coalesce("root", "id"))
+    blocks = _blocks(clustered, block_rows)
+    return nearby.union(_multiply(blocks, _block_pairs(blocks, threshold), threshold))
 
 
 def _blocks(classes: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each neighbourhood of two or more classes into blocks of bounded load, by rising size.
+    """Cut each neighbourhood of two or more classes into blocks of bounded load.
 
-    Only the loads of its size bands are lined up. Within its band, a class lands by a hash.
+    Only the loads of its bands are lined up, by cluster and then by size. Within its band, a class
+    lands by a hash. A block keeps a `cluster` only if all its classes have the same.
     """
     # What a row takes of a block, in entries.
     load = F.greatest(F.length("entries") / ENTRY.itemsize, F.lit(_BLOCK_ENTRIES // block_rows))
-    band = F.floor(F.log(_SIZE_BAND, "size"))
+    band = F.struct(F.pmod(F.xxhash64("cluster"), F.lit(_LOTS)), F.floor(F.log(_SIZE_BAND, "size")))
     banded = classes.withColumns({"band": band, "salt": salt_of("id")})
     bands = banded.groupBy("neighbourhood", "band").agg(
         F.sum(load).alias("load"),
@@ -143,31 +163,54 @@ def _blocks(classes: DataFrame, block_rows: int) -> DataFrame:
         .agg(
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
+            F.when(F.min("cluster") == F.max("cluster"), F.min("cluster")).alias("cluster"),
             F.collect_list(F.struct("twins", "id", "size", "members", "entries")).alias("rows"),
         )
     )
 
 
-def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of blocks to multiply, as `left` and `right`. The latter is null on the diagonal."""
-    # Pairs are formed from the blocks' size ranges alone. Their rows are fetched afterwards.
-    first = blocks.select("neighbourhood", F.col("block").alias("first"), "largest")
-    second = blocks.select("neighbourhood", F.col("block").alias("second"), "smallest")
-    in_reach = F.col("largest") * threshold.denominator >= F.col("smallest") * threshold.numerator
-    pairs = first.join(second, "neighbourhood").where(in_reach & (F.col("first") < F.col("second")))
-    contents = blocks.select("neighbourhood", "block", "rows")
-    for number, side in (("first", "left"), ("second", "right")):
-        pairs = pairs.join(contents.toDF("neighbourhood", number, side), ["neighbourhood", number])
-    pairs = pairs.repartition(shuffle_tasks(pairs.sparkSession), "neighbourhood", "first", "second")
-    diagonal = blocks.select(F.col("rows").alias("left"))
-    return pairs.select("left", "right").unionByName(diagonal, allowMissingColumns=True)
+def _block_pairs(blocks: DataFrame, threshold: Fraction, next_only: bool = False) -> DataFrame:
+    """The blocks `left` and `right` whose sizes allow a link, unless they are of one cluster."""
+    around = Window.partitionBy("neighbourhood")
+    number = F.row_number().over(around.orderBy("cluster", "block"))
+    cluster_end = F.count("*").over(around.orderBy("cluster"))
+    numbered = blocks.drop("rows").withColumns(
+        {
+            "number": number,
+            "start": F.when(F.col("cluster").isNull(), number).otherwise(cluster_end) + 1,
+            "end": F.count("*").over(around),
+        }
+    )
+    partners = F.explode(F.sequence("start", "start" if next_only else "end"))
+    left = numbered.where("start <= end").repartition("neighbourhood", "block")
+    left = left.withColumn("number", partners).alias("l")
+    return (
+        left.join(numbered.alias("r"), ["neighbourhood", "number"])
+        .where(
+            F.least("l.largest", "r.largest") * threshold.denominator
+            >= F.greatest("l.smallest", "r.smallest") * threshold.numerator
+        )
+        .selectExpr("neighbourhood", "l.block AS left", "r.block AS right")
+    )
 
 
-def _multiply(tiles: Batches, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    for batch in tiles:
-        sides = zip(batch["left"], batch["right"])
-        forests = [_forest(left.values, right.values, threshold) for left, right in sides]
-        yield from pa.Table.from_batches(forests).combine_chunks().to_batches()
+def _multiply(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The forests of these pairs, and of each block with itself unless it is of one cluster."""
+
+    def forests(tiles: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in tiles:
+            found = [_forest(a.values, b.values, threshold) for a, b in zip(*batch.columns)]
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+    contents = blocks.select("neighbourhood", "block", "rows")
+    for side in ("left", "right"):
+        named = contents.toDF("neighbourhood", side, f"{side}_rows")
+        pairs = pairs.join(named, ["neighbourhood", side])
+    pairs = pairs.repartition(shuffle_tasks(pairs.sparkSession), "neighbourhood", "left", "right")
+    diagonal = blocks.where("cluster IS NULL").selectExpr("rows", "NULL")
+    tiles = pairs.select("left_rows", "right_rows").union(diagonal)
+    schema = "twins BINARY, id BIGINT, root BIGINT, links BIGINT"
+    return materialize(tiles.mapInArrow(forests, schema))
 
 
 def _forest(
@@ -184,12 +227,16 @@ def _forest(
         linked = np.triu(linked, 1)
 
     links = np.zeros(len(rows), np.int64)
-    links[ours] += linked @ members[theirs]
-    links[theirs] += members[ours] @ linked
-    nodes, places = np.unique(ids, return_inverse=True)
-    here, there = np.nonzero(linked)
-    roots = nodes[smallest_reachable(places[ours][here], places[theirs][there], len(nodes))]
-    forest = {"twins": rows.field("twins"), "id": ids, "root": roots[places], "links": links}
+    links[ours] += np.einsum("ij,j->i", linked, members[theirs])
+    links[theirs] += np.einsum("ij,i->j", linked, members[ours])
+    nodes, roots = np.unique(ids, return_inverse=True)
+    # One link for each row and column at a time, since nearly all those of a dense tile are spare.
+    while (apart := linked & (roots[ours, None] != roots[theirs])).any():
+        across, down = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        here = np.concatenate([across, apart.argmax(axis=0)[down]])
+        there = np.concatenate([apart.argmax(axis=1)[across], down])
+        roots = smallest_reachable(roots[ours][here], roots[theirs][there], len(nodes))[roots]
+    forest = {"twins": rows.field("twins"), "id": ids, "root": nodes[roots], "links": links}
     return pa.record_batch(forest).filter(links > 0)
 
 

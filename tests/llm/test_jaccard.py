@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from growthcast.llm import components
+from growthcast.llm import components, jaccard
 from growthcast.llm.incidence import ENTRY, incidence_rows
 from growthcast.llm.jaccard import drop_near_duplicates, jaccard_components
 from growthcast.llm.parcels import records_of
@@ -71,6 +71,20 @@ def test_components_and_links_match_all_pairs(spark, texts, block_rows):
     assert as_tuples(jaccard_components(docs, block_rows=block_rows)) == by_all_pairs(texts)
 
 
+def test_leaving_out_the_counts_changes_no_component(spark, texts):
+    found = jaccard_components(documents(spark, texts), block_rows=4, count_links=False)
+    assert as_tuples(found) == [row[:3] for row in by_all_pairs(texts)]
+
+
+def test_without_counts_a_large_group_takes_about_as_many_tiles_as_blocks(spark, monkeypatch):
+    tiles, multiply = [], jaccard._multiply
+    monkeypatch.setattr(jaccard, "_multiply", lambda *a: tiles.append(a[1].count()) or multiply(*a))
+    copies = [with_words(prose(0, 300), ["added"] * 3, seed) for seed in range(400)]
+    kept = drop_near_duplicates(documents(spark, copies), block_rows=8)
+    assert as_tuples(kept) == [(0, copies[0])]
+    assert 40 < sum(tiles) < 60
+
+
 def test_other_widths_and_thresholds(spark, texts):
     found = jaccard_components(documents(spark, texts), 2, 0.4, block_rows=32)
     assert as_tuples(found) == by_all_pairs(texts, 2, 40)
@@ -91,7 +105,8 @@ def test_no_rows_and_no_words(spark):
 
 def test_a_common_passage_is_one_column_and_makes_no_candidates(spark):
     passage = numbered(0, 54)
-    docs = documents(spark, [passage, *(f"{passage} {numbered(0, 30, f'd{i}-')}" for i in range(30))])
+    quoting = (f"{passage} {numbered(0, 30, f'd{i}-')}" for i in range(30))
+    docs = documents(spark, [passage, *quoting])
     rows = incidence_rows(docs, 5, Fraction(3, 4), "doc_id", "text").collect()
     assert {row.shared for row in rows} == {50}
     assert [(row.id, len(row.entries)) for row in rows if row.prefix] == [(0, ENTRY.itemsize)]
@@ -115,5 +130,5 @@ def test_components_of_chains_and_hubs_that_no_task_sees_whole(spark, small_batc
     chain = random.Random(0).sample(range(-50, 50), 100)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 160)), (500, 500)]
     found = components.connected_components(rows_of(spark, edges, "a BIGINT, b BIGINT"))
-    expected = [(node, -50) for node in range(-49, 50)] + [(n, 100) for n in [*range(101, 160), 999]]
+    expected = [(n, -50) for n in range(-49, 50)] + [(n, 100) for n in [*range(101, 160), 999]]
     assert as_tuples(found) == sorted(expected, key=repr)
