@@ -16,6 +16,7 @@ so that Spark tries again.
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
@@ -26,6 +27,8 @@ from zlib import crc32
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from growthcast.session import shuffle_tasks
 from growthcast.sources.filesystem import open_in_task, to_uri
@@ -36,6 +39,7 @@ Batches = Iterator[pa.RecordBatch]
 _WILDCARD = re.compile(r"[*?[]")
 _BATCH_BYTES = 16 * 2**20
 _BATCH_NAMES = 10_000
+_COMPRESSED = (".gz", ".bz2", ".zst")
 _UNREADABLE = (FileNotFoundError, PermissionError, UnicodeDecodeError)
 
 
@@ -121,50 +125,76 @@ def _list_once(spark: SparkSession, root: str, levels: list[str]) -> DataFrame:
     return _list_files(spark.sparkContext.parallelize([(0,)], 1).toDF("tick BIGINT"), root, levels)
 
 
-def _with_bodies(root: str, read: Callable[..., str | None], rows: Batches) -> Batches:
-    """Add as `body` what `read` makes of a file system, a path and a row."""
-    filesystem, base = open_in_task(root)
-    for batch in rows:
-        bodies, size = [], 0
-        for end, row in enumerate(batch.to_pylist(), start=1):
-            bodies.append(read(filesystem, f"{base}/{row['file_name']}", row))
-            size += len(bodies[-1] or "")
-            if size >= _BATCH_BYTES or end == batch.num_rows:
-                done = batch[end - len(bodies) : end]
-                yield done.append_column("body", pa.array(bodies, pa.string()))
-                bodies, size = [], 0
-
-
-def _read_whole(filesystem: FileSystem, path: str, row: dict) -> str | None:
-    try:
-        with filesystem.open_input_stream(path, compression=None) as stream:
-            return stream.read().decode()
-    except _UNREADABLE:
-        return None
-
-
-def _read_split(filesystem: FileSystem, path: str, split: dict) -> str:
-    """The header, and then the later lines that begin after `start` and up to `stop`."""
-    with BufferedReader(filesystem.open_input_file(path)) as file:
+def _read_all(rows: DataFrame, root: str, read: Callable, schema: str) -> DataFrame:
+    """The records, each with a `body`, that `read` makes of a file system, a path and a row."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Batches) -> Batches:
+        filesystem, base = open_in_task(root)
+        records, size = [], 0
+        for row in _rows(batches):
+            for record in read(filesystem, f"{base}/{row['file_name']}", row):
+                records.append(record)
+                size += len(record["body"] or "")
+                if size >= _BATCH_BYTES or len(records) >= _BATCH_NAMES:
+                    yield pa.RecordBatch.from_pylist(records, arrow_schema)
+                    records, size = [], 0
+        if records:
+            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def _read_whole(filesystem: FileSystem, path: str, row: dict) -> Iterator[dict]:
+    body = None
+    with suppress(*_UNREADABLE), filesystem.open_input_stream(path, compression=None) as stream:
+        body = stream.read().decode()
+    yield row | {"body": body}
+
+
+def _read_split(split_bytes: int, filesystem: FileSystem, path: str, row: dict) -> Iterator[dict]:
+    """The header, and the later lines that begin in the `split_bytes` after the row's `start`.
+
+    A compressed file can't be entered in the middle, so its first split gives all the others too.
+    """
+
+    def record(start: int, lines: bytes) -> dict:
+        return row | {"start": start, "body": (header + lines).decode(errors="replace")}
+
+    start, is_compressed = row["start"], path.endswith(_COMPRESSED)
+    if is_compressed and start:
+        return
+    opener = filesystem.open_input_stream if is_compressed else filesystem.open_input_file
+    with BufferedReader(opener(path)) as file:
         header = next((line for line in file if line not in (b"\n", b"\r\n")), b"")
-        if split["start"] >= file.tell():
-            file.seek(split["start"])
-            file.readline()
-        room = split["stop"] - file.tell()
-        lines = file.read(room) + file.readline() if room >= 0 else b""
-    return (header + lines).decode(errors="replace")
+        if not split_bytes:
+            yield record(start, b"")
+        elif is_compressed:
+            while lines := file.read(split_bytes) + file.readline():
+                yield record(start, lines)
+                start += len(lines)
+        else:
+            if start >= file.tell():
+                file.seek(start)
+                file.readline()
+            if (room := start + split_bytes - file.tell()) >= 0:
+                yield record(start, file.read(room) + file.readline())
 
 
 def read_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """file_name and body of each file that matches, names with a leading underscore included."""
     root, levels = _split_pattern(spark, pattern)
-    names = _list_once(spark, root, levels)
-    return names.mapInArrow(partial(_with_bodies, root, _read_whole), FILES_SCHEMA)
+    return _read_all(_list_once(spark, root, levels), root, _read_whole, FILES_SCHEMA)
 
 
-def read_in_splits(
-    spark: SparkSession, pattern: str, split_bytes: int = 2**21, headers_only: bool = False
-) -> DataFrame:
+def read_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """file_name and, as body, the first line that isn't empty of each file that matches."""
+    root, levels = _split_pattern(spark, pattern)
+    names = _list_once(spark, root, levels).selectExpr("*", "0 AS start")
+    return _read_all(names, root, partial(_read_split, 0), FILES_SCHEMA)
+
+
+def read_in_splits(spark: SparkSession, pattern: str, split_bytes: int) -> DataFrame:
     """Files of any size that begin with a header line, as rows of file_name, start and body.
 
     Each body is the file's first line that isn't empty, and then about `split_bytes` of whole
@@ -172,25 +202,18 @@ def read_in_splits(
     """
     root, levels = _split_pattern(spark, pattern)
 
-    def cut(names: Batches) -> Batches:
+    def with_sizes(names: Batches) -> Batches:
         filesystem, base = open_in_task(root)
         for batch in names:
             paths = [f"{base}/{name}" for name in batch["file_name"].to_pylist()]
             sizes = [entry.size for entry in filesystem.get_file_info(paths)]
             yield batch.append_column("size", pa.array(sizes, pa.int64()))
 
-    names = _list_once(spark, root, levels)
-    if headers_only:
-        splits = names.selectExpr("*", "0L AS start", "-1L AS stop")
-    else:
-        splits = (
-            names.mapInArrow(cut, "file_name STRING, size BIGINT")
-            .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {split_bytes})) AS start")
-            .selectExpr("file_name", "start", f"least(start + {split_bytes}, size) AS stop")
-            .repartition(shuffle_tasks(spark), "file_name", "start")
-        )
-    schema = "file_name STRING, start BIGINT, stop BIGINT, body STRING"
-    return splits.mapInArrow(partial(_with_bodies, root, _read_split), schema).drop("stop")
+    starts = f"explode(sequence(0, greatest(size - 1, 0), {split_bytes})) AS start"
+    sized = _list_once(spark, root, levels).mapInArrow(with_sizes, "file_name STRING, size BIGINT")
+    splits = sized.selectExpr("*", starts).repartition(shuffle_tasks(spark), "file_name", "start")
+    schema = "file_name STRING, start BIGINT, body STRING"
+    return _read_all(splits, root, partial(_read_split, split_bytes), schema)
 
 
 def watch_folder(spark: SparkSession, pattern: str, rotation: Rotation | None = None) -> DataFrame:
@@ -205,4 +228,4 @@ def watch_folder(spark: SparkSession, pattern: str, rotation: Rotation | None =
         raise ValueError("A rotation needs a wildcard for folders, as in raw/*/*.json")
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     new_names = _list_files(ticks.select("value"), root, levels, rotation).dropDuplicates()
-    return new_names.mapInArrow(partial(_with_bodies, root, _read_whole), FILES_SCHEMA)
+    return _read_all(new_names, root, _read_whole, FILES_SCHEMA)

@@ -15,7 +15,7 @@ from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns
 from growthcast.sources.filesystem import is_folder
-from growthcast.sources.folders import read_in_splits
+from growthcast.sources.folders import read_first_lines, read_in_splits
 
 SEPARATOR = ";"
 
@@ -122,7 +122,7 @@ def read_exports(
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """file_name and the fields of its `header`, for each file that has a line."""
-    firsts = read_in_splits(spark, _pattern(spark, path), headers_only=True)
+    firsts = read_first_lines(spark, _pattern(spark, path))
     split = _split_files(firsts, {"ts": [_TIME_HEADER]})
     return split.where("size(lines) > 0").select("file_name", "header")
 

@@ -1,5 +1,6 @@
 """Timestamps, folders, CSV files, outputs and keyed tables."""
 
+import gzip
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -139,10 +140,11 @@ def test_exports_on_disk_read_alike_when_split_among_tasks(spark, tmp_path):
 
 def test_splits_give_each_line_once_wherever_they_are_cut(spark, tmp_path):
     pattern = write_files(tmp_path, {"a": "\n\r\nhead\né\n\nlong line\r\n1\n2\nend"})
+    (tmp_path / "b.gz").write_bytes(gzip.compress((tmp_path / "a").read_bytes()))
     for split_bytes in (1, 2, 7):
         splits = sorted(read_in_splits(spark, pattern, split_bytes).collect())
         assert all(split.body.startswith("head\n") for split in splits)
-        assert "".join(split.body[5:] for split in splits) == "é\n\nlong line\r\n1\n2\nend"
+        assert "".join(split.body[5:] for split in splits) == 2 * "é\n\nlong line\r\n1\n2\nend"
 
 
 def test_a_matrix_keeps_underscore_files_and_the_extra_columns_that_all_files_have(spark, tmp_path):
