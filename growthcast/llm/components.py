@@ -16,7 +16,6 @@ from growthcast.llm.columns import with_group_minimum
 from growthcast.llm.texts import Batches
 from growthcast.workspace import materialize
 
-STAR_SCHEMA = "node BIGINT, root BIGINT"
 _EDGES_AT_ONCE = 2**20
 
 
@@ -33,7 +32,7 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nd
     return root
 
 
-def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def _stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Edges with the same components: one from each node to the smallest of its component."""
     nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
     roots = nodes[smallest_reachable(*np.split(places, 2), len(nodes))]
@@ -64,11 +63,11 @@ def _small_stars(edges: DataFrame) -> DataFrame:
             if held.shape[1] >= _EDGES_AT_ONCE:
                 # The last node may have more edges to come, and they all have to meet.
                 ready, held = np.hsplit(held, [np.searchsorted(held[0], held[0, -1])])
-                yield stars(*ready)
-        yield stars(*held)
+                yield _stars(*ready)
+        yield _stars(*held)
 
     downward = edges.where("node != root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
     gathered = downward.repartition("node").sortWithinPartitions("node", "root")
-    return gathered.mapInArrow(contract, STAR_SCHEMA)
+    return gathered.mapInArrow(contract, "node BIGINT, root BIGINT")

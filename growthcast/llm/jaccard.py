@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthcast.llm.arrays import offsets_of, spans
-from growthcast.llm.columns import salt_of, uniform_draw
-from growthcast.llm.components import STAR_SCHEMA, connected_components, smallest_reachable, stars
+from growthcast.llm.arrays import factorize, offsets_of, owners_of, spans
+from growthcast.llm.columns import salt_of, uniform_draw, with_group_minimum
+from growthcast.llm.components import connected_components, smallest_reachable
 from growthcast.llm.incidence import ENTRY, incidence_rows
 from growthcast.llm.parcels import unpack
 from growthcast.llm.sparse_product import Block, overlaps
@@ -105,16 +105,24 @@ def _is_link(overlap, size, other_size, threshold: Fraction):
 
 
 def _with_neighbourhoods(classes: DataFrame) -> DataFrame:
-    """Add `neighbourhood`. Prefix columns are nodes beside the ids; a clash only merges two."""
+    """Add `neighbourhood`: the smallest id that can be reached through shared prefix columns."""
 
-    def prefix_edges(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def meetings(batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Ids that meet at a place belong together. A batch sends just one id to each column.
+
+        An id is a place too. If it equals a column's name, that only merges two neighbourhoods.
+        """
         for piece in (batch[rows] for batch in batches for rows in text_slices(batch["entries"])):
             entries, per_row = unpack(piece["entries"], ENTRY)
-            prefix = piece["prefix"].to_numpy()
-            columns = entries["column"][spans(offsets_of(per_row)[:-1], prefix)]
-            yield stars(np.repeat(piece["id"].to_numpy(), prefix), columns)
-
-    edges = classes.select("id", "prefix", "entries").mapInArrow(prefix_edges, STAR_SCHEMA)
+            ids, prefix = piece["id"].to_numpy(), piece["prefix"].to_numpy()
+            columns, numbers = factorize(entries["column"][spans(offsets_of(per_row)[:-1], prefix)])
+            places = np.concatenate([ids, columns])
+            sent = ids[smallest_reachable(owners_of(prefix), len(ids) + numbers, len(places))]
+            yield pa.record_batch({"place": np.append(places, ids), "id": np.append(sent, ids)})
+
+    ordered = classes.select("id", "prefix", "entries").sortWithinPartitions("id")
+    met = materialize(ordered.mapInArrow(meetings, "place BIGINT, id BIGINT"))
+    edges = with_group_minimum(met, "place", "id", "first").select("id", "first")
     rooted = classes.join(connected_components(edges).toDF("id", "root"), "id", "left")
     return rooted.withColumn("neighbourhood", F.coalesce("root", "id")).drop("root")
 
