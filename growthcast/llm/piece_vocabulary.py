@@ -85,6 +85,10 @@ class PieceVocabulary:
     def to_symbols(self, text: str) -> np.ndarray:
         return self._symbol_table[np.frombuffer(text.encode("utf-32-le"), "<u4")]
 
+    def may_join(self, left: str, right: str) -> bool:
+        """Whether some piece has these two characters side by side."""
+        return pair_key(*self.to_symbols(left + right).tolist()) in self.merges
+
     def find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair in `pair_pieces`, or -1 if it stands together in no piece."""
         return self._pair_index.get_indexer(pair_key(left, right))

@@ -89,15 +89,15 @@ class PieceTokenizer:
 
     def encode_texts(self, texts: pa.Array, keys: np.ndarray) -> pa.ListArray:
         """The ids of a batch of texts, each of which has a 64-bit key."""
-        prefixed = [text and self.vocabulary.prefix + text for text in texts.to_pylist()]
-        lengths = np.fromiter(map(len, prefixed), np.int64)
-        bounds = offsets_of(lengths)
-        symbols = self.vocabulary.to_symbols("".join(prefixed))
-        place_keys = mix(spans(keys, lengths)).view(np.int64)
-        merged = Merger(self.vocabulary, symbols, place_keys, bounds, self.dropout).merge()
-        remaining = np.flatnonzero(merged != NO_PIECE)
-        pieces, starts = self.vocabulary.to_pieces(merged[remaining])
-        return to_lists(pieces, np.diff(starts[np.searchsorted(remaining, bounds)]))
+        prefixed = (text and self.vocabulary.prefix + text for text in texts.to_pylist())
+        cut = [(row, *part) for row, text in enumerate(prefixed) for part in self._parts(text)]
+        counts, pieces = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
+        for chosen in bounded_slices([len(part) for *_, part in cut], _PIECE_BYTES):
+            rows, starts, parts = map(list, zip(*cut[chosen]))
+            found, per_part = self._encode_parts(parts, keys[rows] + starts)
+            pieces.append(found)
+            np.add.at(counts, rows, per_part)
+        return to_lists(np.concatenate(pieces), counts)
 
     def decode_ids(self, ids: pa.ListArray) -> pa.Array:
         """The texts of a batch of lists of valid ids."""
@@ -107,6 +107,27 @@ class PieceTokenizer:
         texts = (text.decode(errors="replace") for text in joined)
         return pa.array([text.removeprefix(self.vocabulary.prefix) for text in texts], pa.string())
 
+    def _parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """A long text in parts of bounded size, with their starts. No merge could cross a cut."""
+        start = 0
+        while start < len(text):
+            stop = start + _PIECE_BYTES
+            while stop < len(text) and self.vocabulary.may_join(text[stop - 1], text[stop]):
+                stop += 1
+            yield start, text[start:stop]
+            start = stop
+
+    def _encode_parts(self, parts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and how many each one has."""
+        lengths = np.fromiter(map(len, parts), np.int64)
+        bounds = offsets_of(lengths)
+        symbols = self.vocabulary.to_symbols("".join(parts))
+        place_keys = mix(spans(keys, lengths)).view(np.int64)
+        merged = Merger(self.vocabulary, symbols, place_keys, bounds, self.dropout).merge()
+        remaining = np.flatnonzero(merged != NO_PIECE)
+        pieces, starts = self.vocabulary.to_pieces(merged[remaining])
+        return pieces, np.diff(starts[np.searchsorted(remaining, bounds)])
+
 
 def _after_id(rows: DataFrame, id_col: str, ddl: str) -> StructType:
     return StructType([*rows.select(id_col).schema, *StructType.fromDDL(ddl)])

@@ -8,7 +8,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from growthcast.llm import merge_dropout
+from growthcast.llm import merge_dropout, sentence_pieces
 from growthcast.llm.queries import load_tokenizer
 from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, as_tuples, documents, prose, rows_of, with_clashing_columns
@@ -59,6 +59,13 @@ def test_merging_all_runs_together_equals_one_heap_for_each(tokenizer, monkeypat
     assert encoded(noisy, texts) == together
 
 
+def test_cutting_a_long_text_into_parts_changes_no_id(tokenizer, monkeypatch):
+    texts = [prose(0, 300), "", "x" * 200, "日本語 " * 40]
+    whole = encoded(tokenizer, texts)
+    monkeypatch.setattr(sentence_pieces, "_PIECE_BYTES", 50)
+    assert encoded(tokenizer, texts) == whole
+
+
 def test_dropout_lengthens_texts_as_much_as_the_library_s_sampling(tokenizer, library):
     text = prose(0, 20_000)
     for dropout in (0.1, 0.4, 1.0):
