@@ -41,3 +41,15 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     groups = salted.groupBy(key).agg(F.min(value).alias(name), F.collect_set("salt").alias("salts"))
     parts = groups.select(key, name, F.explode("salts").alias("salt"))
     return salted.join(parts, [key, "salt"]).drop("salt")
+
+
+def with_group_totals(rows: DataFrame, key: str, salt_col: str, **totals: Column) -> DataFrame:
+    """Every row with a key that isn't null, and with these aggregates over the rows of that key.
+
+    Hot keys are split as in `with_group_minimum`, by the values of `salt_col`.
+    """
+    salt = unused_name(rows, "salt")
+    salted = rows.withColumn(salt, salt_of(salt_col))
+    named = [total.alias(name) for name, total in totals.items()]
+    groups = salted.groupBy(key).agg(*named, F.collect_set(salt).alias(salt))
+    return salted.join(groups.withColumn(salt, F.explode(salt)), [key, salt]).drop(salt)

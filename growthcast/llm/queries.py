@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthcast.frames import spread
+from growthcast.llm.byte_pairs import BytePairTokenizer, packed_ids
+from growthcast.llm.byte_vocabulary import ByteVocabulary
 from growthcast.llm.classifier import TextClassifier
+from growthcast.llm.document_filters import DocumentFilters
 from growthcast.llm.exact_dedup import ExactDeduplicator
+from growthcast.llm.filter_audit import FilterAudit
 from growthcast.llm.jaccard import jaccard_components
 from growthcast.llm.labels import is_held_out
 from growthcast.llm.language_model import LanguageModel
@@ -30,6 +34,9 @@ _SHARDS = 16
 _LABEL_FOLDS = 5
 _TEXT_FOLDS = 10
 _PIECE_MODEL = "piece_bpe_32k.model"
+_BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The letter under which each document filter appears in an order.
+_FILTER_LETTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
 
 
 def fit_classifier(kind: type, spark: SparkSession, data_dir: str) -> TextClassifier:
@@ -40,10 +47,19 @@ def fit_classifier(kind: type, spark: SparkSession, data_dir: str) -> TextClassi
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> PieceTokenizer:
     """The production tokenizer, from this folder or else the one that TOKENIZER_DIR names."""
+    return PieceTokenizer(PieceVocabulary.load(_vocabulary_file(tokenizer_dir, _PIECE_MODEL)))
+
+
+def load_byte_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
+    """The production byte-level tokenizer, from the same folder as in `load_tokenizer`."""
+    return BytePairTokenizer(ByteVocabulary.load(_vocabulary_file(tokenizer_dir, _BYTE_RANKS)))
+
+
+def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {_PIECE_MODEL}")
-    return PieceTokenizer(PieceVocabulary.load(os.path.join(folder, _PIECE_MODEL)))
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +141,29 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids under merge-dropout, and whether they decode to its text."""
     return load_tokenizer().encode(_texts(spark, data_dir))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
+    tokenizer = load_byte_tokenizer()
+    return tokenizer.decode(tokenizer.encode(_texts(spark, data_dir))).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(packed_ids(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes at each step of each of their 120 orders."""
+    language = text_of("lang").alias("language")
+    verdicts = DocumentFilters().verdicts(read_table(spark, data_dir, "documents"), language)
+    marks = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    audit = FilterAudit.of(
+        verdicts.join(labels, "doc_id", "left"),
+        fails={letter: F.col("fails")[rule] for letter, rule in _FILTER_LETTERS.items()},
+        part=F.col("language"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+    return audit.steps()

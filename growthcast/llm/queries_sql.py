@@ -65,3 +65,42 @@ SELECT doc_id, n_shingles,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+), kinds AS (
+    SELECT part, failed, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic, count(*) AS docs
+    FROM verdicts GROUP BY 1, 2, 3, 4
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS l(letter)
+    WHERE NOT contains(filter_order, letter)
+), fates AS (
+    SELECT *, step::INT AS step_no, filter_order[step] AS letter,
+           list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])] || [6]) AS gone
+    FROM kinds, orders, range(1, 6) AS s(step) WHERE length(filter_order) = 5
+), counts AS (
+    SELECT part, filter_order, step_no AS step,
+           sum(if(gone > step_no, docs, 0))::BIGINT AS kept,
+           sum(if(gone = step_no, docs, 0))::BIGINT AS removed,
+           sum(if(gone < step_no AND contains(failed, letter), docs, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, docs, 0))::BIGINT AS unique_fails,
+           sum(if(gone = step_no AND is_good, docs, 0))::BIGINT AS good_lost,
+           sum(if(gone = step_no AND is_toxic, docs, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY 1, 2, 3
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counts
+"""

@@ -10,8 +10,9 @@ from tests.compare import assert_same_rows, run_sql
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
         (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
         (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
+        (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
     ],
-    ids=["nearest_embeddings", "exact_duplicates", "near_duplicates"],
+    ids=["nearest_embeddings", "exact_duplicates", "near_duplicates", "filter_interactions"],
 )
 def test_a_query_matches_its_sql(spark, sample_dir, query, sql):
     assert_same_rows(query(spark, sample_dir), run_sql(sql, sample_dir))
