@@ -1,5 +1,7 @@
 """Small operations on any file system that Spark can reach."""
 
+import os
+import uuid
 from contextlib import closing
 
 from pyarrow.fs import FileSystem
@@ -59,9 +61,40 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it doesn't exist."""
+    filesystem, hadoop_path = _locate(spark, path)
+    if not filesystem.exists(hadoop_path):
+        return None
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_if_absent(spark: SparkSession, path: str, content: str) -> bool:
+    """Put a small file in place, whole and in one step. Of several callers, one gets True.
+
+    That holds on local and mounted folders, and wherever renaming is atomic, as on HDFS. On an
+    object store without such a rename, two callers within the same moment may both succeed.
+    """
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, content)
+    (filesystem, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    try:
+        if filesystem.getUri().getScheme() != "file":
+            return filesystem.rename(source, target)
+        # A local rename would replace the target, but a link never does.
+        os.link(*(filesystem.makeQualified(end).toUri().getPath() for end in (source, target)))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        filesystem.delete(source, False)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if it exists."""
-    write_text(spark, path, "")
+    """Create an empty file, whether or not another process has just done so."""
+    filesystem, hadoop_path = _locate(spark, path)
+    filesystem.create(hadoop_path, True).close()
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -1,8 +1,9 @@
 """Outputs that a rerun replaces in one step, and that a stopped run leaves as they were.
 
-Each version is written to a folder of its own under `data/`, and counts only once an empty marker
-file under `commits/` names it. Nothing is renamed or deleted, so this also holds on object stores
-and readers of an earlier version are never disturbed. Expiring old versions is left to the owner.
+Each version is written to a folder of its own under `data/`. Its writer then claims the next number
+under `claims/`, which only one can do, and shows it to readers by an empty marker under `commits/`.
+No data is renamed, so this also suits object stores, and readers of an earlier version are never
+disturbed. Expiring old versions is left to the owner.
 """
 
 import re
@@ -13,11 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.reporting import logger
-from growthcast.sources.filesystem import create_marker, list_names
+from growthcast.sources.filesystem import (
+    create_if_absent,
+    create_marker,
+    list_names,
+    read_text,
+    remove_folder,
+)
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{10})-[0-9a-f]{8}-(?P<label>[\w.+-]+)")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer published first. Nothing of this attempt is left, so it can be made anew."""
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     number: int
@@ -27,19 +38,23 @@ class Version:
 
 @dataclass(frozen=True)
 class Output:
-    """The versions of one output. It takes one writer at a time."""
+    """The versions of one output. Of two writers that start from the same one, the later fails."""
 
     spark: SparkSession
     root: str
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        names = map(_VERSION_NAME.fullmatch, list_names(self.spark, f"{self.root}/commits"))
-        return sorted(
-            Version(int(name["number"]), name["label"], f"{self.root}/data/{name[0]}")
-            for name in names
-            if name
-        )
+        names = list_names(self.spark, f"{self.root}/commits")
+        return sorted(map(self._version, filter(_VERSION_NAME.fullmatch, names)))
+
+    def settled_versions(self) -> list[Version]:
+        """`versions` for a writer. A claim whose writer stopped short of its marker gets it now."""
+        versions = self.versions()
+        while name := read_text(self.spark, self._claim(_next_number(versions))):
+            create_marker(self.spark, f"{self.root}/commits/{name}")
+            versions.append(self._version(name))
+        return versions
 
     def current(self) -> str:
         """The folder of the version in force. Fails if there is none."""
@@ -49,21 +64,35 @@ class Output:
 
     def publish(self, write: Callable[[str], object], label: str = "full") -> str:
         """Have `write` fill a new folder, then put it in force. Returns the folder."""
-        return self.publish_after(self.versions(), write, label).path
+        return self.publish_after(self.settled_versions(), write, label).path
 
     def publish_after(
-        self, versions: Sequence[Version], write: Callable[[str], object], label: str
+        self, versions: Sequence[Version], write: Callable[[str], object], label: str = "full"
     ) -> Version:
-        """`publish` for a writer that has already listed the versions."""
-        number = max((version.number for version in versions), default=0) + 1
+        """`publish` for a writer that built on these versions. Fails if there is a later one."""
+        number = _next_number(versions)
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label takes only letters, digits and _.+- but got {label!r}")
-        path = f"{self.root}/data/{name}"
-        write(path)
+        version = self._version(name)
+        write(version.path)
+        if not create_if_absent(self.spark, self._claim(number), name):
+            remove_folder(self.spark, version.path)
+            raise ConcurrentWriteError(f"Another writer published version {number} of {self.root}")
         create_marker(self.spark, f"{self.root}/commits/{name}")
-        logger.info("Published %s", path)
-        return Version(number, label, path)
+        logger.info("Published %s", version.path)
+        return version
+
+    def _claim(self, number: int) -> str:
+        return f"{self.root}/claims/{number:010d}"
+
+    def _version(self, name: str) -> Version:
+        parts = _VERSION_NAME.fullmatch(name)
+        return Version(int(parts["number"]), parts["label"], f"{self.root}/data/{name}")
+
+
+def _next_number(versions: Sequence[Version]) -> int:
+    return max((version.number for version in versions), default=0) + 1
 
 
 def publish_table(frame: DataFrame, root: str) -> DataFrame:
