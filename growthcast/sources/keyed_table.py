@@ -1,26 +1,21 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from contextlib import suppress
+from functools import lru_cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from growthcast.frames import small_table, union_all
-from growthcast.functions.sql import over, quoted, text
-from growthcast.operators.joins import BROADCAST_ROWS
+from growthcast.functions.sql import over
 from growthcast.sources.filesystem import list_names, remove_folder
-from growthcast.sources.outputs import Output, Version
-from growthcast.workspace import materialize
+from growthcast.sources.key_buckets import BUCKET, KeyBuckets, Lookup, Sizing
+from growthcast.sources.outputs import ConcurrentWriteError, Output, Version
 
 _UPSERT = "upsert-"
 _MERGED_SINCE = "merged-since-"
-# Each version has a folder per hash bucket of the key. Stored tables depend on this number.
-_BUCKETS = 16
-_BUCKET = "key_bucket"
-# Up to this many keys are named in a scan's filter. More are described by their range.
-_LISTED_KEYS = 1000
 
 Reader = Callable[[DataFrame | None], DataFrame]
 
@@ -42,8 +37,8 @@ class KeyedTable:
     reading cheap, every `fan_in` upserts are merged into one version, then every `fan_in` of
     those, and so on. A row is thus rewritten only a few times in the table's life.
 
-    Versions are split by a hash of the key and sorted by key. A read of some keys opens only their
-    buckets, and Parquet's statistics rule out most pages there.
+    Each version is a `KeyBuckets` folder with as many buckets as its own size asks for, so a read
+    of some keys costs in proportion to them. Of two writers at once, the later fails cleanly.
     """
 
     def __init__(
@@ -53,9 +48,12 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         fan_in: int = 8,
+        sizing: Sizing = Sizing(),
     ) -> None:
         """Open the table at `root`. A new one needs a schema, and a stored one must match it."""
         self.output, self.keys, self.fan_in = Output(spark, root), list(keys), max(fan_in, 2)
+        self.sizing = sizing
+        self._open = lru_cache(partial(KeyBuckets.open, spark))
         self._written: set[Version] = set()
         self._log = self.output.versions()
         stored = self._stored_schema()
@@ -84,12 +82,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Insert these rows, which are unique by key, or put them in place of the stored ones."""
-        self._log = self.output.versions()
+        self._log = self.output.settled_versions()
         self._commit(rows, change_id)
 
     def update(self, change: Callable[[Reader], DataFrame], change_id: str) -> None:
         """Upsert what `change` makes of a function like `read`, unless that has been done."""
-        self._log = self.output.versions()
+        self._log = self.output.settled_versions()
         if all(version.label != _UPSERT + change_id for version in self._log):
             self._commit(change(partial(self._latest_rows, _live(self._log))), change_id)
 
@@ -109,12 +107,9 @@ class KeyedTable:
         spark = self.output.spark
         for version in reversed(_live(self._log)):
             if any(not name.startswith("_") for name in list_names(spark, version.path)):
-                return spark.read.parquet(version.path).drop(_BUCKET).schema
+                return spark.read.parquet(version.path).drop(BUCKET).schema
         return None
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS)).cast("int")
-
     def _commit(self, rows: DataFrame, change_id: str) -> None:
         self._publish(rows, _UPSERT + change_id)
         upserts = [version.number for version in self._log if version.label.startswith(_UPSERT)]
@@ -122,15 +117,19 @@ class KeyedTable:
         while len(upserts) % (span * self.fan_in) == 0:
             span *= self.fan_in
         if span > 1:
-            since = upserts[-span]
-            merged = self._latest_rows([v for v in _live(self._log) if v.number >= since])
-            self._publish(merged, f"{_MERGED_SINCE}{since}")
-
-    def _publish(self, rows: DataFrame, label: str) -> None:
-        bucketed = self._with_stored_keys(rows.select(*self.schema.names))
-        bucketed = bucketed.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        ordered = bucketed.sortWithinPartitions(_BUCKET, *self.keys)
-        write = ordered.write.partitionBy(_BUCKET).parquet
+            # The upsert stands either way, and a later merge covers these versions too.
+            with suppress(ConcurrentWriteError):
+                self._merge_since(upserts[-span])
+
+    def _merge_since(self, since: int) -> None:
+        versions = [version for version in _live(self._log) if version.number >= since]
+        folders = [self._open(version.path) for version in versions]
+        at_most = sum(folder.rows for folder in folders) if all(f.buckets for f in folders) else 0
+        self._publish(self._latest_rows(versions), f"{_MERGED_SINCE}{since}", at_most)
+
+    def _publish(self, rows: DataFrame, label: str, at_most: int = 0) -> None:
+        typed = self._with_stored_keys(rows.select(*self.schema.names))
+        write = partial(KeyBuckets.write, typed, self.keys, sizing=self.sizing, rows=at_most)
         self._log.append(self.output.publish_after(self._log, write, label))
         self._written.add(self._log[-1])
 
@@ -142,30 +141,18 @@ class KeyedTable:
         spark, columns = self.output.spark, self.schema.toNullable().toDDL()
         if not versions:
             return small_table(spark, [], columns)
-        reader = spark.read.schema(f"{columns}, {_BUCKET} INT")
+        folders, lookup = {v.number: self._open(v.path) for v in versions}, None
+        wanted = None if only is None else self._with_stored_keys(only.select(*self.keys))
+        # While every version is one file, reading them is quicker than preparing a lookup.
+        if wanted is not None and any(folder.buckets != 1 for folder in folders.values()):
+            lookup = Lookup.of(wanted, max(1, *(folder.buckets for folder in folders.values())))
         rows = union_all(
-            reader.parquet(v.path).selectExpr("*", f"{v.number} AS version") for v in versions
+            folder.scan(spark, columns, lookup).selectExpr("*", f"{number} AS version")
+            for number, folder in folders.items()
         )
-        if only is not None:
-            rows = self._narrowed(rows, only)
+        if wanted is not None:
+            rows = rows.join(lookup.keys if lookup else wanted.distinct(), self.keys, "left_semi")
         if len(versions) > 1:
             recency = f"row_number() {over(self.keys, 'version DESC')} AS recency"
             rows = rows.selectExpr("*", recency).where("recency = 1")
         return rows.select(*self.schema.names)
-
-    def _narrowed(self, rows: DataFrame, only: DataFrame) -> DataFrame:
-        """The rows with these keys, by way of filters that reach the scan."""
-        wanted = materialize(self._with_stored_keys(only.select(*self.keys)).distinct())
-        lead, kind = F.col(self.keys[0]), self.schema[self.keys[0]].dataType
-        summary = F.collect_set(self._bucket()), F.max(lead.isNull()), F.min(lead), F.max(lead)
-        count, buckets, has_null, low, high = wanted.agg(F.count("*"), *summary).first()
-        # Versions that were written without buckets can hold any key.
-        rows = rows.where(F.col(_BUCKET).isin(buckets) | F.col(_BUCKET).isNull())
-        if count and not has_null and isinstance(kind, (IntegralType, StringType)):
-            rows = rows.where(lead.between(low, high))
-            if count <= _LISTED_KEYS:
-                literal = text if isinstance(kind, StringType) else str
-                listed = ", ".join(literal(row[0]) for row in wanted.collect())
-                rows = rows.where(f"{quoted(self.keys[0])} IN ({listed})")
-        wanted = F.broadcast(wanted) if count <= BROADCAST_ROWS else wanted
-        return rows.join(wanted, self.keys, "left_semi")

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from growthcast.operators.matrix import accepted, refused
+from growthcast.sources.key_buckets import Sizing
 from growthcast.sources.keyed_table import KeyedTable
 
+# Totals are narrow rows that are read whole far more often than by key.
+_TOTALS_SIZING = Sizing(bucket_rows=2**22, group_rows=2**16)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -78,7 +82,8 @@ def upsert(
 
     A batch that is replayed after a stop upserts the same rows again, which changes nothing.
     """
-    table = KeyedTable(totals.sparkSession, f"{output}/table", keys, totals.schema)
+    spark = totals.sparkSession
+    table = KeyedTable(spark, f"{output}/table", keys, totals.schema, sizing=_TOTALS_SIZING)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
         table.upsert(changed, f"batch-{batch_no}")
