@@ -6,17 +6,20 @@ through Arrow's file systems instead: local or mounted folders, HDFS, S3, GCS an
 
 A pattern looks like `raw/*.json` or `raw/2024-*/*.json`. file_name is the part of the path from
 the first wildcard level on, so it is unique. Matching folders are listed in parallel, and names
-are passed on in bounded batches. Remote stores answer for a whole folder at once, so there, spread
-a very large collection over many.
+are passed on in bounded batches.
 
-body is null if the file isn't UTF-8, is gone or may not be read. Any other error fails the task,
+No file system here can split the listing of one folder. So a very large flat folder is read from a
+*manifest*: text files with a file_name on each line, from the collector, a store's inventory or
+`update_manifest`. Many tasks share those lines, and the folder itself is never listed.
+
+body is null if the file isn't UTF-8, is gone or may not be read. A subfolder that is gone or may
+not be listed gives one such row, whose file_name ends in a slash. Any other error fails the task,
 so that Spark tries again.
 """
 
 import os
 import re
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
@@ -30,8 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from growthcast.reporting import logger
 from growthcast.session import shuffle_tasks
-from growthcast.sources.filesystem import open_in_task, to_uri
+from growthcast.sources.filesystem import create_folder, open_in_task, to_uri
+from growthcast.sources.sightings import first_sightings
 from growthcast.sources.tables import FILES_SCHEMA
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,7 +45,9 @@ _WILDCARD = re.compile(r"[*?[]")
 _BATCH_BYTES = 16 * 2**20
 _BATCH_NAMES = 10_000
 _COMPRESSED = (".gz", ".bz2", ".zst")
-_UNREADABLE = (FileNotFoundError, PermissionError, UnicodeDecodeError)
+_UNREADABLE = (FileNotFoundError, NotADirectoryError, PermissionError, UnicodeDecodeError)
+# By default, a watcher forgets a file once this many listings in a row have lacked it.
+FORGET_AFTER = 100
 
 
 @dataclass(frozen=True)
@@ -101,14 +108,20 @@ def _list_level(
             for name, is_file in _entries(filesystem, f"{base}/{folder['file_name']}")
             if is_file == is_final and _matches(name, level)
         )
-        for batch in batched(rotation(names, folder["tick"]) if rotation else names, _BATCH_NAMES):
-            yield pa.record_batch({"file_name": batch, "tick": [folder["tick"]] * len(batch)})
+        tick = folder["tick"]
+        try:
+            for batch in batched(rotation(names, tick) if rotation else names, _BATCH_NAMES):
+                yield pa.record_batch({"file_name": batch, "tick": [tick] * len(batch)})
+        except _UNREADABLE:
+            if not folder["file_name"]:
+                raise
+            yield pa.record_batch({"file_name": [folder["file_name"]], "tick": [tick]})
 
 
 def _list_files(
     ticks: DataFrame, root: str, levels: list[str], rotation: Rotation | None = None
 ) -> DataFrame:
-    """For each number in `ticks`, the file_name of every match, spread evenly over the cluster."""
+    """For each number in `ticks`, every match as file_name and tick, spread over the cluster."""
     names = ticks.toDF("tick").selectExpr("'' AS file_name", "tick")
     tasks = shuffle_tasks(ticks.sparkSession)
     for depth, level in enumerate(levels, start=1):
@@ -116,24 +129,56 @@ def _list_files(
         # A fixed number of tasks, since the size of the names says nothing about the work.
         names = names.mapInArrow(lister, "file_name STRING, tick BIGINT")
         names, rotation = names.repartition(tasks, "file_name"), None
-    return names.drop("tick")
+    return names
+
+
+def _named_in(lines: DataFrame, levels: list[str]) -> DataFrame:
+    """The lines of a manifest that match, as file_name, spread evenly over the cluster."""
+
+    def is_match(name: str) -> bool:
+        parts = name.split("/")
+        is_inside = len(parts) == len(levels) and {"", ".", ".."}.isdisjoint(parts)
+        return is_inside and all(map(_matches, parts, levels))
+
+    def matching(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(pa.array(map(is_match, batch["file_name"].to_pylist()), pa.bool_()))
+
+    names = lines.toDF("file_name").mapInArrow(matching, "file_name STRING")
+    return names.repartition(shuffle_tasks(lines.sparkSession), "file_name")
 
 
-def _list_once(spark: SparkSession, root: str, levels: list[str]) -> DataFrame:
-    # Spark takes the size of an RDD as unknown. It would take a literal row's size for that of
-    # all the files, and broadcast them in a join.
-    return _list_files(spark.sparkContext.parallelize([(0,)], 1).toDF("tick BIGINT"), root, levels)
+def _list_once(
+    spark: SparkSession, root: str, levels: list[str], manifest: str | None = None
+) -> DataFrame:
+    # Spark takes the size of an RDD as unknown. It would take the size of a literal row, or of a
+    # manifest, for that of all the files, and broadcast them in a join.
+    if manifest is None:
+        once = spark.sparkContext.parallelize([(0,)], 1).toDF("tick BIGINT")
+        return _list_files(once, root, levels).drop("tick")
+    unsized = spark.createDataFrame(spark.sparkContext.emptyRDD(), "value STRING")
+    lines = spark.read.text(manifest, recursiveFileLookup=True).union(unsized)
+    return _named_in(lines, levels).distinct()
 
 
 def _read_all(rows: DataFrame, root: str, read: Callable, schema: str) -> DataFrame:
     """The records, each with a `body`, that `read` makes of a file system, a path and a row."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def attempt(filesystem: FileSystem, path: str, row: dict) -> Iterator[dict]:
+        try:
+            if path.endswith("/"):
+                raise FileNotFoundError("The folder could not be listed")
+            yield from read(filesystem, path, row)
+        except _UNREADABLE as error:
+            logger.warning("Can't read %s: %s", path, error)
+            yield row | {"body": None}
+
     def in_batches(batches: Batches) -> Batches:
         filesystem, base = open_in_task(root)
         records, size = [], 0
         for row in _rows(batches):
-            for record in read(filesystem, f"{base}/{row['file_name']}", row):
+            for record in attempt(filesystem, f"{base}/{row['file_name']}", row):
                 records.append(record)
                 size += len(record["body"] or "")
                 if size >= _BATCH_BYTES or len(records) >= _BATCH_NAMES:
@@ -146,10 +191,8 @@ def _read_all(rows: DataFrame, root: str, read: Callable, schema: str) -> DataFr
 
 
 def _read_whole(filesystem: FileSystem, path: str, row: dict) -> Iterator[dict]:
-    body = None
-    with suppress(*_UNREADABLE), filesystem.open_input_stream(path, compression=None) as stream:
-        body = stream.read().decode()
-    yield row | {"body": body}
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        yield row | {"body": stream.read().decode()}
 
 
 def _read_split(split_bytes: int, filesystem: FileSystem, path: str, row: dict) -> Iterator[dict]:
@@ -181,10 +224,28 @@ def _read_split(split_bytes: int, filesystem: FileSystem, path: str, row: dict)
                 yield record(start, file.read(room) + file.readline())
 
 
-def read_folder(spark: SparkSession, pattern: str) -> DataFrame:
-    """file_name and body of each file that matches, names with a leading underscore included."""
+def read_folder(spark: SparkSession, pattern: str, manifest: str | None = None) -> DataFrame:
+    """file_name and body of each file that matches, names with a leading underscore included.
+
+    With a `manifest`, a file or a folder of them, just the matches that it names, each once.
+    """
     root, levels = _split_pattern(spark, pattern)
-    return _read_all(_list_once(spark, root, levels), root, _read_whole, FILES_SCHEMA)
+    return _read_all(_list_once(spark, root, levels, manifest), root, _read_whole, FILES_SCHEMA)
+
+
+def update_manifest(spark: SparkSession, pattern: str, manifest: str) -> None:
+    """List a pattern, and add the names that a manifest folder lacks to it as new files.
+
+    One listing then serves every job that reads or watches the manifest. Run one update at a time.
+    """
+    root, levels = _split_pattern(spark, pattern)
+    create_folder(spark, manifest)
+    known = spark.read.text(manifest, recursiveFileLookup=True).toDF("file_name")
+    listed = _list_once(spark, root, levels).where("NOT endswith(file_name, '/')")
+    refusal = "raise_error('A manifest has no room for the line break in ' || file_name)"
+    line = rf"IF(file_name RLIKE r'[\r\n]', {refusal}, file_name) AS line"
+    added = listed.join(known, "file_name", "left_anti").selectExpr(line).hint("rebalance")
+    added.write.mode("append").text(manifest)
 
 
 def read_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -194,7 +255,9 @@ def read_first_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return _read_all(names, root, partial(_read_split, 0), FILES_SCHEMA)
 
 
-def read_in_splits(spark: SparkSession, pattern: str, split_bytes: int) -> DataFrame:
+def read_in_splits(
+    spark: SparkSession, pattern: str, split_bytes: int, manifest: str | None = None
+) -> DataFrame:
     """Files of any size that begin with a header line, as rows of file_name, start and body.
 
     Each body is the file's first line that isn't empty, and then about `split_bytes` of whole
@@ -210,22 +273,48 @@ def read_in_splits(spark: SparkSession, pattern: str, split_bytes: int) -> DataF
             yield batch.append_column("size", pa.array(sizes, pa.int64()))
 
     starts = f"explode(sequence(0, greatest(size - 1, 0), {split_bytes})) AS start"
-    sized = _list_once(spark, root, levels).mapInArrow(with_sizes, "file_name STRING, size BIGINT")
+    listed = _list_once(spark, root, levels, manifest)
+    sized = listed.mapInArrow(with_sizes, "file_name STRING, size BIGINT")
     splits = sized.selectExpr("*", starts).repartition(shuffle_tasks(spark), "file_name", "start")
     schema = "file_name STRING, start BIGINT, body STRING"
     return _read_all(splits, root, partial(_read_split, split_bytes), schema)
 
 
-def watch_folder(spark: SparkSession, pattern: str, rotation: Rotation | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession,
+    pattern: str,
+    rotation: Rotation | None = None,
+    forget_after: int = FORGET_AFTER,
+) -> DataFrame:
     """`read_folder` as a stream that gives each file once, however old its modification time is.
 
-    Every micro-batch lists the pattern anew, or with a `rotation` only a part of it, and Spark's
-    state store remembers the names already read. As with Spark's own file streams, a file must
-    appear whole: write it elsewhere, or under a hidden name, and then move it.
+    Every micro-batch lists the pattern anew, or with a `rotation` only a part of it. The state
+    holds a fingerprint of each file that is there, and drops it once `forget_after` listings have
+    lacked the file. So it is bounded by the folder, not by all that ever passed through it.
+
+    As with Spark's own file streams, a file must appear whole: write it elsewhere, or under a
+    hidden name, and then move it.
     """
     root, levels = _split_pattern(spark, pattern)
     if rotation and len(levels) < 2:
         raise ValueError("A rotation needs a wildcard for folders, as in raw/*/*.json")
+    if forget_after < 1:
+        raise ValueError("A file must be absent from at least one listing to be forgotten")
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    new_names = _list_files(ticks.select("value"), root, levels, rotation).dropDuplicates()
+    listings = _list_files(ticks.select("value"), root, levels, rotation)
+    # A rotation passes over an old folder in all its turns but one.
+    new_names = first_sightings(listings, forget_after + (rotation.turns if rotation else 0))
     return _read_all(new_names, root, _read_whole, FILES_SCHEMA)
+
+
+def watch_manifest(spark: SparkSession, pattern: str, manifest: str) -> DataFrame:
+    """`read_folder` as a stream of the files that each new file of a manifest folder names.
+
+    Only the manifest's own files are listed and remembered, so the folder may grow without bound.
+    Name a file once, after it has landed; `update_manifest` does so.
+    """
+    root, levels = _split_pattern(spark, pattern)
+    # Spark would pass over a manifest file that is a week older than the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    lines = reader.text(manifest, recursiveFileLookup=True)
+    return _read_all(_named_in(lines, levels), root, _read_whole, FILES_SCHEMA)
