@@ -1,4 +1,8 @@
-"""Epoch seconds from timestamps written in any common human format, as a native expression."""
+"""Epoch seconds from timestamps written in any common human format, as a native expression.
+
+The text is tidied, and the clock is cut out with its zone from wherever it stands. What remains
+must be the three parts of a date, whose shapes tell their order.
+"""
 
 from growthcast.functions.sql import let, text
 from growthcast.grid import HOUR_SEC
@@ -16,20 +20,24 @@ _MONTHS = {form: n for n, name in enumerate(_MONTH_NAMES, 1) for form in (name,
 _MONTHS["sept"] = 9
 
 _WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
-# Rewrites, in order, that leave a date of three parts, then the clock, then the zone.
+_FILLER = rf"(?:(?<![a-z])(?:{_WEEKDAY}|at|of|on|the)|(?<=\d)(?:st|nd|rd|th))(?![a-z])\.?"
+# Rewrites, in order: filler words and remarks, fractions of a second, commas, and compact dates.
 _REWRITES = (
-    (rf"\b(?:{_WEEKDAY}|at|of|on|the)\b\.?|(?<=\d)(?:st|nd|rd|th)\b|\([a-z ]+\)", " "),
-    (r"(:\d\d:\d\d|t\d{6})[.,]\d+", "$1"),
+    (rf"(?i){_FILLER}|\([a-z ]+\)", " "),
+    (r"(?i)(:\d\d:\d\d|t\d{6})\.\d+|(\d{4}.*:\d\d:\d\d|t\d{6}),\d+", "$1$2"),
     (r"[\s,]+", " "),
-    (r"\A ?(\d{4})(\d\d)(\d\d)(?=\z|[t ]|\d{4}(?:\d\d)?\b)", "$1-$2-$3 "),
-    (r"\A ?(\d\d?(?::\d\d){0,2} ?[ap]m|\d\d?(?::\d\d){1,2}) (.*)", "$2 $1"),
-    (r"\A ?(\w+ \w+) (\d\d?:.*) (\d{4}) ?\z", "$1 $3 $2"),
+    (r"(?<![\d:+-])(\d{4})(\d\d)(\d\d)(?=(?:\d{4}|\d{6})?(?!\d))", "$1-$2-$3 "),
 )
-_DATE = r"(\d{1,4}|[a-z]+)[-/. ]+(\d\d?|[a-z]+)[-/. ]+(\d{1,4})"
-_CLOCK = r"(\d\d?)(?::?([0-5]\d)(?::?([0-5]\d))?)? ?(?:([ap])\.?m\.?)?"
-_ZONE = r" ?([a-z]*) ?(?:([+-])([01]?\d|2[0-3])(?::?([0-5]\d))?)?"
-_FORM = rf"(?s)\A *(?:{_DATE}(?:(?: *t| +){_CLOCK}{_ZONE})? *|.*)\z"
-_GROUPS = 11
+# A number starts a clock if a colon or a half of the day follows it, or an ISO date precedes it.
+_CLOCK_START = r"(?<![\d:])(?:(?=\d\d?(?::\d| ?[ap]\.?m))|(?<=\d{4}-\d\d-\d\d[ t]{1,3}))"
+_CLOCK = r"(\d\d?)(?::?(\d\d)(?::?(\d\d))?)?(?![\d:]) ?(?:([ap])\.?m\.?)?"
+_ZONE_NAME = rf"(?-i:[A-Z]{{1,5}})|{'|'.join(filter(None, _ZONE_HOURS))}"
+_ZONE = rf"(?: ?(?!(?:{'|'.join(_MONTHS)})(?![a-z]))({_ZONE_NAME})(?![a-z]))?"
+_OFFSET = r"(?: ?([+-])(\d\d?)(?::?(\d\d))?(?![\d:]))?"
+_AROUND_CLOCK = rf"(?is)\A(?:(.*?)(?:(?<![a-z])t ?)?{_CLOCK_START}{_CLOCK}{_ZONE}{_OFFSET})?(.*)\z"
+# The eight parts of the clock and its zone, and then all the other text.
+_CLOCK_FIRST = "$2|$3|$4|$5|$6|$7|$8|$9|$1 $10"
+_DATE_PART = r"\d+|[a-z]+|[^-/. ]"
 
 
 def _looked_up(key: str, table: dict[str, float]) -> str:
@@ -38,44 +46,55 @@ def _looked_up(key: str, table: dict[str, float]) -> str:
 
 
 def _number(part: str) -> str:
-    return f"try_cast(nullif({part}, '') AS INT)"
+    return f"try_cast({part} AS INT)"
+
+
+def _year_month_day(parts: str, day_first: bool) -> str:
+    """SQL for the three parts of a date in this order; null for any other number of parts."""
+    a, b, c = (f"{parts}[{i}]" for i in range(3))
+    is_day_first = f"{_number(b)} <= 12" if day_first else f"{_number(a)} > 12"
+    return f"""CASE
+        WHEN size({parts}) != 3 THEN NULL
+        WHEN {a} >= 'a' THEN IF(length({b}) = 4, array({b}, {a}, {c}), array({c}, {a}, {b}))
+        WHEN {c} >= 'a' THEN IF(length({a}) = 4, array({a}, {c}, {b}), array({b}, {c}, {a}))
+        WHEN length({a}) = 4 THEN {parts}
+        WHEN {b} >= 'a' OR {is_day_first} THEN array({c}, {b}, {a})
+        ELSE array({c}, {a}, {b})
+    END"""
 
 
-def parse_free_form(value: str, day_first: bool = False) -> str:
-    """Epoch seconds of text that names a year, month and day in a known zone; otherwise null.
+def parse_free_form(value: str, day_first: bool = False, named_zones: bool = False) -> str:
+    """Epoch seconds of text that names a year, month and day; otherwise null.
 
-    Case, padding and weekdays are ignored. Text without a clock is midnight, and without a zone
-    UTC. 03/05/2024 is in March, or with `day_first` in May, unless only the other order can be a
-    date. A year of two digits lies from 1969 to 2068.
+    A clock, with any zone after it, may stand before, inside or after the date; none is midnight.
+    Case, padding and weekdays are ignored. 03/05/2024 is in March, or with `day_first` in May,
+    unless only the other order can be a date. A year of two digits lies from 1969 to 2068.
+
+    An offset like +03:00 applies. Zone names are ambiguous, so all of them mean UTC, as no zone
+    does. With `named_zones`, well-known ones such as EST apply too, and any other gives null.
     """
-    tidied = f"lower({value})"
-    for pattern, replacement in _REWRITES:
+    tidied = value
+    for pattern, replacement in (*_REWRITES, (_AROUND_CLOCK, _CLOCK_FIRST)):
         tidied = f"regexp_replace({tidied}, r'{pattern}', '{replacement}')"
-    groups = "|".join(f"${number}" for number in range(1, _GROUPS + 1))
-    parts = rf"split(regexp_replace({tidied}, r'{_FORM}', '{groups}'), r'\|')"
+    parts = rf"split(lower({tidied}), r'\|', 9)"
+    *clock, half, zone, sign, zone_hours, zone_minutes, rest = (f"parts[{i}]" for i in range(9))
 
-    first, second, third, *clock, half, zone, sign, zone_hours, zone_minutes = (
-        f"parts[{i}]" for i in range(_GROUPS)
-    )
-    by_numbers = f"{_number(second)} <= 12" if day_first else f"{_number(first)} > 12"
-    year_month_day = f"""CASE
-        WHEN {first} RLIKE r'\\d{{4}}' THEN array({first}, {second}, {third})
-        WHEN {first} >= 'a' THEN array({third}, {first}, {second})
-        WHEN {second} >= 'a' OR {by_numbers} THEN array({third}, {second}, {first})
-        ELSE array({third}, {first}, {second})
-    END"""
+    date_parts = f"regexp_extract_all({rest}, r'{_DATE_PART}', 0)"
+    year_month_day = let("date_parts", date_parts, _year_month_day("date_parts", day_first))
     year, month, day = (_number(f"ymd[{i}]") for i in range(3))
     year = f"decode(length(ymd[0]), 4, nullif({year}, 0), 2, 1969 + pmod({year} - 69, 100))"
-    month = f"coalesce({month}, {_looked_up('ymd[1]', _MONTHS)})"
+    month = f"coalesce({_looked_up('ymd[1]', _MONTHS)}, {month})"
 
     hours, minutes, seconds, zone_hours, zone_minutes = (
         f"int(concat('0', {part}))" for part in (*clock, zone_hours, zone_minutes)
     )
     hours = f"""CASE
+        WHEN greatest({seconds}, {zone_minutes}) > 59 OR {zone_hours} > 23 THEN NULL
         WHEN {half} = '' THEN {hours}
         WHEN {hours} <= 12 THEN {hours} % 12 + IF({half} = 'p', 12, 0)
     END"""
     offset = f"IF({sign} = '-', -1, 1) * ({zone_hours} * {HOUR_SEC} + {zone_minutes} * 60)"
-    ahead = f"IF({sign} = '', int({_looked_up(zone, _ZONE_HOURS)} * {HOUR_SEC}), {offset})"
+    by_name = f"int({_looked_up(zone, _ZONE_HOURS)} * {HOUR_SEC})" if named_zones else "0"
+    ahead = f"IF({sign} = '', {by_name}, {offset})"
     moment = f"try_make_timestamp({year}, {month}, {day}, {hours}, {minutes}, {seconds}, 'UTC')"
     return let("parts", parts, let("ymd", year_month_day, f"unix_seconds({moment}) - {ahead}"))

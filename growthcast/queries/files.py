@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.frames import union_all
 from growthcast.operators.matrix import refusals_by_mode
 from growthcast.sources.matrix_csv import publish_csv
 from growthcast.sources.matrix_exports import check_exports
@@ -28,12 +29,17 @@ def parse_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `parse_epoch`, but text in any common human date format is read too.
+    """Each reading's epoch seconds, in whichever common human format its time is written.
 
-    It also covers imported_files, whose collectors write such text, as `imported/<file_id>`.
+    It covers series_files and imported_files, as `source`, by file_name or file_id, as `file_key`.
     """
-    documents = read_documents(spark, data_dir).union(read_imported_documents(spark, data_dir))
-    return flatten_series(parse_series(documents, free_form_times=True)).drop("views")
+    readers = {"series_files": read_documents, "imported_files": read_imported_documents}
+    return union_all(
+        flatten_series(parse_series(read(spark, data_dir), free_form_times=True)).selectExpr(
+            f"'{source}' AS source", "file_name AS file_key", "reading_no", "ts"
+        )
+        for source, read in readers.items()
+    )
 
 
 def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ _STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '
 _IN_BRACES = """concat('{"document":', body, '}')"""
 _IN_BRACKETS = """concat('{"document":[', body, ']}')"""
 
+# The parser gives a number where text is declared as its digits, which could pass for a date like
+# 20240305. With an exponent it is the same number, and can't.
+_DATE_LIKE_NUMBER = r'"timestamp"\s*:\s*\d{8,14}+(?![\d.eE])'
+
 
 def _parsed(json: str, fields: str) -> str:
     """SQL for a struct of these fields. A value of another type leaves its own field null."""
@@ -105,6 +109,8 @@ def parse_series(
     epoch = parse_epoch("e.timestamp")
     if free_form_times:
         epoch = f"coalesce({epoch}, {parse_free_form('e.timestamp', day_first)})"
+        marked = f"regexp_replace(body, r'{_DATE_LIKE_NUMBER}', '$0e0') AS body"
+        documents = documents.selectExpr("file_name", marked)
     numbers = (finite(".".join(["e", *map(quoted, field.split("."))])) for field in fields)
     values = ", ".join(f"{number} AS {quoted(field)}" for number, field in zip(numbers, fields))
     reading = f"struct(e.timestamp AS timestamp, {epoch} AS ts, {values})"

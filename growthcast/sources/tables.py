@@ -57,9 +57,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_imported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """imported_files, the raw JSON files of other collectors, in the same layout."""
+    """imported_files, the raw JSON files of other collectors, named by their file_id."""
     imported = read_table(spark, data_dir, "imported_files")
-    return spread(imported.selectExpr("concat('imported/', file_id) AS file_name", "body"))
+    return spread(imported.selectExpr("string(file_id) AS file_name", "body"))
 
 
 def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:

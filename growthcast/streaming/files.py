@@ -17,10 +17,14 @@ from growthcast.streaming.sinks import StreamJob, append, append_checked
 
 
 def ingest_files(
-    documents: DataFrame, output: str, grid: Grid = DEFAULT_GRID, every: str | None = None
+    documents: DataFrame,
+    output: str,
+    grid: Grid = DEFAULT_GRID,
+    every: str | None = None,
+    free_form_times: bool = False,
 ) -> StreamJob:
     """Append each file's training row to the matrix table, or its reason to the quarantine."""
-    checked = check_documents(documents, grid, training=True)
+    checked = check_documents(documents, grid, training=True, free_form_times=free_form_times)
     return append_checked(checked, "file_name", output, every)
 
 
@@ -30,14 +34,15 @@ def forecast_arrivals(
     output: str,
     grid: Grid = DEFAULT_GRID,
     every: str | None = None,
+    free_form_times: bool = False,
 ) -> StreamJob:
     """Append file_name, ts and predicted for each file, by the forecaster saved at `model_path`.
 
     The model is loaded once, when the job starts. Files that can't be scored are quarantined.
     """
     forecaster = Forecaster.load(documents.sparkSession, model_path)
-    scored = score_checked(check_documents(documents, grid, training=False), forecaster)
-    forecasts = scored.select("file_name", "reason", "ts", "predicted")
+    checked = check_documents(documents, grid, training=False, free_form_times=free_form_times)
+    forecasts = score_checked(checked, forecaster).select("file_name", "reason", "ts", "predicted")
     return append_checked(forecasts, "file_name", output, every)
 
 
@@ -47,15 +52,16 @@ def alert_on_outliers(
     output: str,
     grid: Grid = DEFAULT_GRID,
     every: str | None = None,
+    free_form_times: bool = False,
 ) -> StreamJob:
     """Append an alert for each step at which a file lies outside bounds fitted beforehand.
 
     An alert has file_name, offset_sec, the counter, its direction and the bound that it passed.
     """
-    rows = accepted(check_documents(documents, grid, training=False))
+    checked = check_documents(documents, grid, training=False, free_form_times=free_form_times)
     offsets = array(f"{offset}L" for offset in grid.offsets)
     alerts = (
-        flag_cells(rows, outliers, grid.step_columns, keep=["file_name"])
+        flag_cells(accepted(checked), outliers, grid.step_columns, keep=["file_name"])
         .where("direction IS NOT NULL")
         .selectExpr(
             "file_name",
