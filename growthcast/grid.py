@@ -1,5 +1,6 @@
 """The ages at which a series is sampled, and the matrix columns that follow from them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 HOUR_SEC = 3600
@@ -12,15 +13,29 @@ class Grid:
     """`steps` ages that lie `step_sec` apart, and the later age `target_sec` to be forecast.
 
     Ages count from a series' first reading. The settings alone fix the columns of a matrix, so
-    its schema never depends on the data.
+    its schema never depends on the data. `at_ages` makes a grid whose steps are `uneven`; its
+    `step_sec` is the first of them.
     """
 
     steps: int = 24
     step_sec: int = HOUR_SEC
     target_sec: int = WEEK_SEC
     counter: str = "views"
+    uneven: tuple[int, ...] = ()
+
+    @classmethod
+    def at_ages(
+        cls, offsets: Iterable[int], target_sec: int = WEEK_SEC, counter: str = "views"
+    ) -> "Grid":
+        """The grid with a step at each of these ages."""
+        ages = tuple(sorted(set(offsets)))
+        is_even = all(age == number * ages[0] for number, age in enumerate(ages, start=1))
+        return cls(len(ages), min(ages, default=0), target_sec, counter, () if is_even else ages)
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "uneven", tuple(sorted(set(self.uneven))))
+        if self.uneven and (self.steps, self.step_sec) != (len(self.uneven), self.uneven[0]):
+            raise ValueError("Make a grid of uneven steps with Grid.at_ages")
         if self.steps < 1 or self.step_sec < 1:
             raise ValueError("A grid needs at least one step of at least one second")
         if self.target_sec <= self.span_sec:
@@ -29,12 +44,12 @@ class Grid:
     @property
     def span_sec(self) -> int:
         """The age of the final step."""
-        return self.steps * self.step_sec
+        return self.uneven[-1] if self.uneven else self.steps * self.step_sec
 
     @property
     def offsets(self) -> list[int]:
         """The age of each step."""
-        return list(range(self.step_sec, self.span_sec + 1, self.step_sec))
+        return list(self.uneven or range(self.step_sec, self.span_sec + 1, self.step_sec))
 
     @property
     def ages(self) -> list[int]:

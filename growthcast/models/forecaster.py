@@ -1,66 +1,90 @@
-"""A fitted model together with the enrichers and feature names that it was trained with."""
+"""A fitted model together with the enrichers, feature names and grid that it was trained with."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.functions.sql import once, quoted
-from growthcast.operators.columns import is_complete, with_columns
-from growthcast.sources.outputs import Output
+from growthcast.grid import DEFAULT_GRID, Grid
+from growthcast.models.linear import LinearModel
+from growthcast.operators.columns import free_names, is_complete
+from growthcast.operators.enrichers import enrich
+from growthcast.sources.outputs import Output, Version
 from growthcast.stages import Stage, load_stages, param, save_stages
 
-_HAS_FEATURES = "has_all_features"
 
-
-class FeatureCheck(Transformer, Stage):
-    """Holds the ordered feature names, fails if one is absent, and marks the complete rows."""
+class FeatureCheck(Stage):
+    """The record that a saved forecaster keeps between its enrichers and its model."""
 
     features = param("features", "the feature columns, in training order")
+    inputs = param("inputs", "the names under which the model reads them")
+    target = param("target", "the column that is forecast")
+    grid = param("grid", "the settings of the grid on which series are sampled")
+
 
-    def __init__(self, features: Sequence[str] = ()) -> None:
-        super().__init__(features=list(features))
+@dataclass(frozen=True)
+class Forecaster:
+    """Scores matrix rows, in batches or streams. It never sanitizes them.
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        has_features = once(is_complete(dataset, self.get("features")))
-        return with_columns(dataset, {_HAS_FEATURES: has_features})
+    `features` are the caller's names. The model reads them as `inputs`, by default the same.
+    """
 
+    enrichers: Sequence[Transformer]
+    features: Sequence[str]
+    model: Transformer
+    inputs: Sequence[str] | None = None
+    target: str = DEFAULT_GRID.target_column
+    grid: Grid = DEFAULT_GRID
 
-class Forecaster:
-    """Scores matrix rows, in batches or streams. It never sanitizes them."""
-
-    def __init__(
-        self, enrichers: Sequence[Transformer], features: Sequence[str], model: Transformer
-    ) -> None:
-        if not isinstance(model, Transformer):
-            raise ValueError(f"{type(model).__name__} is not a fitted model")
-        self.enrichers = list(enrichers)
-        self.features = list(features)
-        self.model = model
-
-    @property
-    def _stages(self) -> list[Transformer]:
-        return [*self.enrichers, FeatureCheck(self.features), self.model]
-
-    def predict(self, rows: DataFrame, allow_incomplete: bool = False) -> DataFrame:
-        """Add the column `predicted`. Features are matched by name, and other columns pass through.
-
-        Fails if a feature column is absent. A row with a missing feature fails the job too, or
-        with `allow_incomplete` gets a null forecast.
+    def __post_init__(self) -> None:
+        if not isinstance(self.model, Transformer):
+            raise ValueError(f"{type(self.model).__name__} is not a fitted model")
+
+    def predict(
+        self, rows: DataFrame, allow_incomplete: bool = False, output_col: str = "predicted"
+    ) -> DataFrame:
+        """Add the forecast, in place of any `output_col`. Other columns pass through unchanged.
+
+        Features are matched by name, and an absent one fails. A row with a missing feature fails
+        the job too, or with `allow_incomplete` gets a null forecast.
         """
+        (row,) = free_names(["_row"], rows.columns)
+        kept = ", ".join(quoted(c) for c in rows.columns if c.lower() != output_col.lower())
+        enriched = enrich(rows.selectExpr("*", f"struct({kept}) AS {row}"), self.enrichers)
+        renamed = zip(self.features, self.inputs or self.features)
+        inputs = enriched.selectExpr(
+            row,
+            *(f"{quoted(feature)} AS {quoted(name)}" for feature, name in renamed),
+            f"{once(is_complete(enriched, self.features))} AS has_all_features",
+        )
         fallback = "NULL" if allow_incomplete else "raise_error('A row lacks a feature value')"
-        kept = [quoted(column) for column in rows.columns if column != "predicted"]
-        scored = PipelineModel(self._stages).transform(rows.drop("predicted"))
-        return scored.selectExpr(*kept, f"IF({_HAS_FEATURES}, predicted, {fallback}) AS predicted")
-
-    def save(self, spark: SparkSession, root: str) -> None:
-        """Publish the forecaster, replacing any earlier one at `root`."""
-        Output(spark, root).publish(lambda folder: save_stages(spark, self._stages, folder))
+        forecast = f"IF(has_all_features, predicted, {fallback}) AS {quoted(output_col)}"
+        return self.model.transform(inputs).selectExpr(f"{row}.*", forecast)
+
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """A linear model's weight for each feature, and its intercept. Other models have none."""
+        if not isinstance(self.model, LinearModel):
+            return LinearModel().coefficients(spark).limit(0)
+        features = dict(zip(self.inputs or self.features, self.features))
+        weights = {features[name]: weight for name, weight in self.model.get("weights").items()}
+        return LinearModel(weights, self.model.get("intercept")).coefficients(spark)
+
+    def save(self, spark: SparkSession, root: str, replacing: Version | None = None) -> None:
+        """Publish the forecaster at `root`. With `replacing`, fail unless that is still in force."""
+        names = {"features": self.features, "inputs": self.inputs, "target": self.target}
+        stages = [*self.enrichers, FeatureCheck(**names, grid=asdict(self.grid)), self.model]
+        output = Output(spark, root)
+        earlier = [replacing] if replacing else output.settled_versions()
+        output.publish_after(earlier, lambda folder: save_stages(spark, stages, folder))
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "Forecaster":
-        """The forecaster last saved at `root`. Fails if there is none."""
-        stages = load_stages(spark, Output(spark, root).current())
-        check = [type(stage) for stage in stages].index(FeatureCheck)
-        model = PipelineModel(stages[check + 1 :])
-        return cls(stages[:check], stages[check].get("features"), model)
+    def load(cls, spark: SparkSession, root: str, version: Version | None = None) -> "Forecaster":
+        """The forecaster last saved at `root`, or that of a version. Fails if there is none."""
+        stages = load_stages(spark, version.path if version else Output(spark, root).current())
+        at = [type(stage) for stage in stages].index(FeatureCheck)
+        record = {key.name: value for key, value in stages[at].extractParamMap().items()}
+        first, *others = stages[at + 1 :]
+        model = PipelineModel([first, *others]) if others else first
+        return cls(stages[:at], model=model, **record | {"grid": Grid(**record.get("grid", {}))})

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType
@@ -17,6 +18,19 @@ def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"Missing columns: {', '.join(missing)}")
 
 
+def free_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Each wanted name, or the first free one of `<name>__2`, `<name>__3` and so on.
+
+    Like Spark, this takes names that differ only in case for the same.
+    """
+    used, names = {name.lower() for name in taken}, []
+    for name in wanted:
+        choices = chain([name], (f"{name}__{number}" for number in count(2)))
+        names.append(next(choice for choice in choices if choice.lower() not in used))
+        used.add(names[-1].lower())
+    return names
+
+
 def project(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns in this order, with NaN and infinite cells turned into nulls."""
     require_columns(frame, columns)
@@ -52,14 +66,15 @@ def numeric_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
 
 def counter_columns(frame: DataFrame, counter: str = "views") -> dict[int, str]:
     """The columns named `<counter>_<offset>`, by ascending offset."""
-    pattern = re.compile(rf"{re.escape(counter)}_(\d+)")
+    pattern = re.compile(rf"{re.escape(counter)}_(0|[1-9][0-9]*)")
     matches = filter(None, map(pattern.fullmatch, frame.columns))
     return dict(sorted((int(match[1]), match[0]) for match in matches))
 
 
 def keep_rows(frame: DataFrame, condition: str) -> DataFrame:
     """`DataFrame.where` for a condition on many computed columns, which it doesn't recompute."""
-    return frame.selectExpr("*", f"{once(condition)} AS is_kept").where("is_kept").drop("is_kept")
+    (is_kept,) = free_names(["is_kept"], frame.columns)
+    return frame.selectExpr("*", f"{once(condition)} AS {is_kept}").where(is_kept).drop(is_kept)
 
 
 def is_complete(frame: DataFrame, columns: Sequence[str]) -> str:

@@ -18,6 +18,7 @@ from growthcast.functions.times import epoch_seconds, utc_date, utc_hour
 from growthcast.grid import DEFAULT_GRID, HOUR_SEC, Grid
 from growthcast.operators.columns import (
     counter_columns,
+    free_names,
     numeric_columns,
     require_columns,
     with_columns,
@@ -30,14 +31,33 @@ CHECKPOINT_HOURS = (3, 6, 9, 12)
 
 
 class Enricher(Transformer, Stage):
-    """Base class: a subclass says which columns to add."""
+    """Base class: a subclass says which columns to add, or with `in_place`, which to replace."""
+
+    renamed = param("renamed", "other names for the new columns whose own are taken")
+
+    in_place = False
+
+    def __init__(self, **params: object) -> None:
+        super().__init__(renamed={}, **params)
 
     @abstractmethod
     def expressions(self, frame: DataFrame) -> dict[str, str]:
         """The name and SQL of each new column."""
 
+    def clear_of(self, frame: DataFrame) -> "Enricher":
+        """A copy that overwrites no column of this frame: where a name is taken, it adds a suffix.
+
+        The copy keeps those names on any rows, and when it is saved.
+        """
+        if self.in_place:
+            return self
+        names = list(self.expressions(frame))
+        free = free_names((self.get("renamed").get(name, name) for name in names), frame.columns)
+        return self.copy({self.renamed: {old: new for old, new in zip(names, free) if old != new}})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_columns(dataset, self.expressions(dataset))
+        renamed, added = self.get("renamed"), self.expressions(dataset)
+        return with_columns(dataset, {renamed.get(name, name): sql for name, sql in added.items()})
 
 
 class _TimeEnricher(Enricher):
@@ -151,7 +171,9 @@ class CheckpointEnricher(Enricher):
     ) -> None:
         if mode not in ("chained", "delta"):
             raise ValueError(f"Unknown mode {mode!r}; choose chained or delta")
-        super().__init__(hours=hours, mode=mode, counter=counter)
+        if not hours or any(a >= b for a, b in pairwise([0, *hours])):
+            raise ValueError(f"Checkpoint hours must be positive and ascend, unlike {hours}")
+        super().__init__(hours=list(hours), mode=mode, counter=counter)
 
     @property
     def inputs(self) -> dict[int, str]:
@@ -170,17 +192,30 @@ class CheckpointEnricher(Enricher):
 
 
 def regression_enrichers(
-    grid: Grid = DEFAULT_GRID, inputs: Sequence[str] | None = None
+    grid: Grid = DEFAULT_GRID, inputs: Sequence[str] | None = None, taken: Sequence[str] = ()
 ) -> list[Transformer]:
     """The chain that the regression presets use: calendar parts, then growth along all columns.
 
     `inputs` default to the grid's steps. On the default grid that makes 56 features: 24 hours,
-    4 calendar parts and 28 growth rates.
+    4 calendar parts and 28 growth rates. The parts avoid the names of the inputs and those `taken`.
     """
-    line_up = ["ts", *(grid.step_columns if inputs is None else inputs), *CALENDAR_COLUMNS]
-    return [CalendarEnricher(), AdjacentGrowthEnricher(line_up)]
+    inputs = grid.step_columns if inputs is None else inputs
+    calendar, parts = CalendarEnricher(), free_names(CALENDAR_COLUMNS, [*inputs, *taken])
+    calendar = calendar.copy({calendar.renamed: dict(zip(CALENDAR_COLUMNS, parts))})
+    return [calendar, AdjacentGrowthEnricher(["ts", *inputs, *parts])]
 
 
 def enrich(frame: DataFrame, enrichers: Sequence[Transformer]) -> DataFrame:
     """Apply enrichers in order, each seeing the columns that earlier ones added."""
     return PipelineModel(list(enrichers)).transform(frame)
+
+
+def enrich_apart(
+    frame: DataFrame, enrichers: Sequence[Transformer]
+) -> tuple[DataFrame, list[Transformer]]:
+    """`enrich` in which no `Enricher` overwrites a column, and the chain that does so again."""
+    chain = []
+    for enricher in enrichers:
+        chain.append(enricher.clear_of(frame) if isinstance(enricher, Enricher) else enricher)
+        frame = chain[-1].transform(frame)
+    return frame, chain

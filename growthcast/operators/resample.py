@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.functions.interpolation import SPLINE_METHODS, Segment, method_name
-from growthcast.functions.sql import all_of, over, quoted
+from growthcast.functions.sql import all_of, array, over, quoted, sum_of
 from growthcast.grid import DAY_SEC, DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns, to_cells
 from growthcast.operators.joins import join_lookup, key_rows
@@ -47,13 +47,22 @@ def _steps(first: str, last: str) -> str:
     return f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
 
 
+def _steps_within(age: str, grid: Grid) -> str:
+    """SQL for the number of grid steps at or before an age that isn't negative."""
+    if grid.uneven:
+        return sum_of(f"IF({age} < {offset}, 0L, 1L)" for offset in grid.offsets)
+    return f"least({age} DIV {grid.step_sec}, {grid.steps})"
+
+
 def _steps_before(end: str, grid: Grid) -> str:
     """SQL for the number of grid steps strictly before a time."""
-    return f"least(greatest({end} - begin_ts - 1, 0) DIV {grid.step_sec}, {grid.steps})"
+    return _steps_within(f"greatest({end} - begin_ts - 1, 0)", grid)
 
 
 def _offset_of(step_no: str, grid: Grid) -> str:
     """SQL for the age of a step. The target counts as the step after the final one."""
+    if grid.uneven:
+        return f"{array(f'{age}L' for age in [0, *grid.ages])}[{step_no}]"
     return f"IF({step_no} > {grid.steps}, {grid.target_sec}L, {step_no} * {grid.step_sec}L)"
 
 
@@ -66,7 +75,7 @@ def sample_ages(segments: DataFrame, grid: Grid, method: str = "linear") -> Data
     target_no = grid.steps + 1
 
     def reached(time: str) -> str:
-        steps = f"least(({time} - begin_ts) DIV {grid.step_sec}, {grid.steps})"
+        steps = _steps_within(f"({time} - begin_ts)", grid)
         return f"IF({time} - begin_ts >= {grid.target_sec}, {target_no}, {steps})"
 
     covered = _steps(f"{reached('prev_ts')} + 1", f"IF(is_final, {target_no}, {reached('ts')})")

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
-from growthcast.models.linear import LinearModel
 from growthcast.models.presets import DEFAULT_MODEL, model_preset
-from growthcast.operators.columns import numeric_columns, require_columns, with_columns
+from growthcast.operators.columns import (
+    counter_columns,
+    numeric_columns,
+    require_columns,
+    with_columns,
+)
 from growthcast.operators.enrichers import regression_enrichers
 from growthcast.operators.forecast_metrics import error_histogram, with_residuals
 from growthcast.operators.matrix import rows_for_both_modes, rows_from_readings
@@ -32,13 +36,16 @@ class Recipe:
 
     The target defaults to the grid's, and the enrichers to the `regression_enrichers` of all other
     columns. The features default to every numeric column after enrichment but the key, the time
-    and the target. The grid's target lies in the future, so it is a feature only if it is named.
+    and the target. The grid's target and later ages lie in the future, so they are features only
+    if they are named.
+
+    Without a `grid`, the matrix's own columns give it, and the latest age is its target.
     """
 
     regressor: Estimator
     sanitizers: Sequence[Estimator | Transformer] = ()
     enrichers: Sequence[Transformer] | None = None
-    grid: Grid = DEFAULT_GRID
+    grid: Grid | None = None
     test_share: float = TEST_SHARE
     free_form_times: bool = False
     features: Sequence[str] | None = None
@@ -49,23 +56,40 @@ class Recipe:
         cls,
         model: str = DEFAULT_MODEL,
         sanitizer: str | None = None,
-        grid: Grid = DEFAULT_GRID,
+        grid: Grid | None = None,
         **fields,
     ) -> "Recipe":
         """A recipe from preset names. Case doesn't matter, and unknown names fail."""
         return cls(model_preset(model), sanitizer_preset(sanitizer or "none"), grid=grid, **fields)
 
+    def grid_of(self, matrix: DataFrame) -> Grid:
+        """The grid that gives a new series all the counts before the target that a matrix has."""
+        given = self.grid or DEFAULT_GRID
+        ages, target_sec = set(counter_columns(matrix, given.counter)), given.target_sec
+        if self.grid:
+            ages.update(given.offsets)
+        elif ages:
+            # Beside a named target, the latest of a few early ages is just another feature.
+            target_sec = max(*ages, target_sec if self.target else 0)
+        steps = [age for age in ages if 0 < age < target_sec]
+        return Grid.at_ages(steps or given.offsets, target_sec, given.counter)
+
+    def without_future(self, matrix: DataFrame, grid: Grid) -> DataFrame:
+        """The matrix without the counts from the grid's target on, but for those in use."""
+        named = {self.target or grid.target_column, *(self.features or ())}
+        counts = counter_columns(matrix, grid.counter).items()
+        return matrix.drop(*(c for age, c in counts if age >= grid.target_sec and c not in named))
+
     def examples(self, matrix: DataFrame) -> Examples:
         """The enriched, complete rows of a matrix whose first column is the key."""
-        key, target = matrix.columns[0], self.target or self.grid.target_column
-        if self.grid.target_column not in [target, *(self.features or ())]:
-            matrix = matrix.drop(self.grid.target_column)
-        enrichers = self.enrichers
+        grid, enrichers = self.grid_of(matrix), self.enrichers
+        key, target = matrix.columns[0], self.target or grid.target_column
+        matrix = self.without_future(matrix, grid)
         if enrichers is None:
-            require_columns(matrix, () if self.features else self.grid.step_columns)
+            require_columns(matrix, self.grid.step_columns if self.grid and not self.features else ())
             inputs = numeric_columns(matrix, exclude=[key, "ts", target])
-            enrichers = regression_enrichers(self.grid, inputs)
-        return prepare_examples(matrix, enrichers, self.features, target, key)
+            enrichers = regression_enrichers(grid, inputs, taken=matrix.columns)
+        return prepare_examples(matrix, enrichers, self.features, target, key, grid=grid)
 
 
 @dataclass(frozen=True)
@@ -83,14 +107,11 @@ class TrainingRun:
         return {name: publish_table(table, f"{output}/{name}") for name, table in tables}
 
     def _tables(self) -> dict[str, DataFrame]:
-        spark, model = self.cleaning_report.sparkSession, self.training.forecaster.model
-        # Other models publish no rows, which replaces the coefficients of an earlier run.
-        no_weights = LinearModel().coefficients(spark).limit(0)
-        weights = model.coefficients(spark) if isinstance(model, LinearModel) else no_weights
         return {
             "cleaning": self.cleaning_report,
             "metrics": self.evaluation.metrics,
-            "coefficients": weights,
+            # Published even without rows, to replace the coefficients of an earlier run.
+            "coefficients": self.training.forecaster.coefficients(self.cleaning_report.sparkSession),
             "residuals": with_residuals(self.evaluation.forecasts),
             "histogram": error_histogram(self.evaluation.forecasts, ["split_name"]),
             "breakdown": self.training.breakdown(),
@@ -130,23 +151,27 @@ def forecast_files(
     documents: DataFrame,
     forecaster: Forecaster,
     output: str,
-    grid: Grid = DEFAULT_GRID,
+    grid: Grid | None = None,
     free_form_times: bool = False,
 ) -> Dataset:
-    """Forecast each raw file. Those that can't be scored go to `<output>/quarantine`."""
+    """Forecast each raw file, by default as sampled on the forecaster's own grid.
+
+    Those that can't be scored go to `<output>/quarantine`.
+    """
+    grid = grid or forecaster.grid
     checked = check_documents(documents, grid, training=False, free_form_times=free_form_times)
     return set_aside(score_checked(checked, forecaster), "file_name", output)
 
 
 def forecast_readings(
-    readings: DataFrame, forecaster: Forecaster, key: str = "video_id", grid: Grid = DEFAULT_GRID
+    readings: DataFrame, forecaster: Forecaster, key: str = "video_id", grid: Grid | None = None
 ) -> DataFrame:
     """The key, status and predicted for each series in a long table of readings.
 
     status is `rejected` for an unusable series, `incomplete` for a short one, and else `scored`.
     """
-    scored = score_checked(rows_from_readings(readings, key, grid, training=False), forecaster)
-    return scored.selectExpr(quoted(key), _STATUS, "predicted")
+    checked = rows_from_readings(readings, key, grid or forecaster.grid, training=False)
+    return score_checked(checked, forecaster).selectExpr(quoted(key), _STATUS, "predicted")
 
 
 def train_and_evaluate(matrix: DataFrame, recipe: Recipe) -> TrainingRun:
@@ -157,11 +182,10 @@ def train_and_evaluate(matrix: DataFrame, recipe: Recipe) -> TrainingRun:
     return TrainingRun(training, cleaning.report, training.evaluate())
 
 
-def _run(matrix: DataFrame | str, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
-    if isinstance(matrix, str):
-        matrix = load_matrix(to_score.sparkSession, matrix, recipe.grid)
-    roles = {matrix.columns[0], recipe.target, recipe.grid.target_column}
-    unknown = numeric_columns(matrix, exclude=[*roles, *to_score.columns])
+def _run(matrix: DataFrame, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
+    grid = recipe.grid_of(matrix)
+    known = [matrix.columns[0], recipe.target, grid.target_column, *numeric_columns(to_score)]
+    unknown = numeric_columns(recipe.without_future(matrix, grid), exclude=known)
     if lacking := [c for c in unknown if recipe.features is None or c in recipe.features]:
         raise ValueError(f"Raw files don't give {', '.join(lacking)}; name other features")
     run = train_and_evaluate(matrix.drop(*unknown), recipe)
@@ -177,13 +201,16 @@ def train_and_forecast(
 ) -> ForecastRun:
     """Sanitize a matrix, train on its earlier rows, test on its later ones, and forecast files.
 
-    `matrix` is a DataFrame whose first column is the key, or the path of a matrix as CSV.
-    Sanitizers apply to it alone: the files are forecast however unusual they are. Those that
-    can't be scored go to `<output>/scoring/quarantine`.
+    `matrix` is a DataFrame whose first column is the key, or the path of a matrix as CSV. The files
+    are sampled at the ages that it has, however uneven. Sanitizers apply to the matrix alone: the
+    files are forecast however unusual they are. Those that can't be scored go to
+    `<output>/scoring/quarantine`.
     """
     recipe = recipe or Recipe.preset()
+    if isinstance(matrix, str):
+        matrix = load_matrix(documents.sparkSession, matrix, recipe.grid)
     to_score = check_documents(
-        documents, recipe.grid, training=False, free_form_times=recipe.free_form_times
+        documents, recipe.grid_of(matrix), training=False, free_form_times=recipe.free_form_times
     )
     return _run(matrix, to_score, output, recipe)
 
@@ -197,7 +224,9 @@ def rebuild_and_forecast(
     `<output>/matrix` to `train_and_forecast`.
     """
     recipe = recipe or Recipe.preset()
-    series = parse_series(documents, [recipe.grid.counter], recipe.free_form_times)
-    to_train, to_score = rows_for_both_modes(series, recipe.grid)
+    grid = recipe.grid or DEFAULT_GRID
+    series = parse_series(documents, [grid.counter], recipe.free_form_times)
+    to_train, to_score = rows_for_both_modes(series, grid)
     publish_training_set(to_train, "file_name", output)
-    return _run(f"{output}/matrix", to_score, output, recipe)
+    matrix = load_matrix(documents.sparkSession, f"{output}/matrix", grid)
+    return _run(matrix, to_score, output, recipe)

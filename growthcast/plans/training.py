@@ -7,8 +7,10 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
 from growthcast.functions.sql import quoted
+from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
 from growthcast.models.regressor import fit_model
+from growthcast.models.working_names import working_names
 from growthcast.operators.columns import (
     cell_name,
     drop_incomplete,
@@ -17,7 +19,7 @@ from growthcast.operators.columns import (
     to_cells,
     with_columns,
 )
-from growthcast.operators.enrichers import enrich
+from growthcast.operators.enrichers import enrich_apart
 from growthcast.operators.forecast_metrics import error_metrics, with_residuals
 from growthcast.operators.split import TEST_SHARE, Split, split_by_time
 from growthcast.reporting import report, report_values
@@ -26,7 +28,11 @@ from growthcast.workspace import materialize
 
 @dataclass(frozen=True)
 class Examples:
-    """The complete rows of an enriched matrix, and what each of their columns is for."""
+    """The complete rows of an enriched matrix, and what each of their columns is for.
+
+    In the rows, `features` and `target` go by their working names. The caller's names for them are
+    `feature_names` and `target_name`.
+    """
 
     rows: DataFrame
     enrichers: Sequence[Transformer]
@@ -34,10 +40,19 @@ class Examples:
     target: str
     key: str
     time_col: str
+    feature_names: Sequence[str]
+    target_name: str
+    grid: Grid = DEFAULT_GRID
 
     def split(self, test_share: float = TEST_SHARE) -> Split:
         return split_by_time(self.rows, test_share, self.key, self.time_col)
 
+    def fit(self, regressor: Estimator, rows: DataFrame) -> Forecaster:
+        """A forecaster for the caller's columns, fitted to rows that are laid out like these."""
+        model = fit_model(regressor, rows, self.features, self.target)
+        names, inputs = list(self.feature_names), list(self.features)
+        return Forecaster(self.enrichers, names, model, inputs, self.target_name, self.grid)
+
 
 def prepare_examples(
     matrix: DataFrame,
@@ -46,23 +61,29 @@ def prepare_examples(
     target: str | None = None,
     key: str = "video_id",
     time_col: str = "ts",
+    grid: Grid = DEFAULT_GRID,
 ) -> Examples:
     """Enrich a matrix and drop the rows that lack a feature or the target.
 
     The target defaults to the last column before enrichment. The features default to all numeric
     columns after it but the key, the time and the target. Fails if a named column is absent.
+
+    A column may have any name, and keeps its values. If an enricher adds one of the same name,
+    such as ts_hour, the added one becomes ts_hour__2. `grid` says how the matrix was sampled.
     """
     target = target or matrix.columns[-1]
     require_columns(matrix, [key, time_col, target])
-    enriched = enrich(matrix, enrichers)
+    enriched, chain = enrich_apart(matrix, enrichers)
     if features is None:
         features = numeric_columns(enriched, exclude=[key, time_col, target])
     if not features or target in features:
         raise ValueError("Training needs at least one feature, and the target can't be one")
-    columns = dict.fromkeys([key, time_col, *features, target])
-    require_columns(enriched, columns)
-    complete = drop_incomplete(enriched.selectExpr(*map(quoted, columns)), [*features, target])
-    return Examples(complete, tuple(enrichers), tuple(features), target, key, time_col)
+    names = list(dict.fromkeys(features))
+    require_columns(enriched, names)
+    *inputs, label = working = working_names([*names, target], beside=[key, time_col])
+    renamed = (f"{quoted(name)} AS {own}" for name, own in zip([*names, target], working))
+    rows = drop_incomplete(enriched.selectExpr(quoted(key), quoted(time_col), *renamed), working)
+    return Examples(rows, chain, inputs, label, key, time_col, names, target, grid)
 
 
 @dataclass(frozen=True)
@@ -83,7 +104,7 @@ class Training:
 
     @property
     def scored(self) -> DataFrame:
-        """The rows of both sides, with split_name, actual and predicted."""
+        """The rows of both sides under their working names, with split_name, actual and predicted."""
         rows = self.forecaster.model.transform(self.split.rows)
         return with_columns(rows, {"actual": f"double({quoted(self.examples.target)})"})
 
@@ -95,7 +116,7 @@ class Training:
         scored = self.scored
         outputs = [column for column in scored.columns if column.endswith("predicted")]
         forecasts = materialize(scored.select(self.examples.key, "split_name", "actual", *outputs))
-        roles = {"target": self.examples.target, "features": self.examples.features}
+        roles = {"target": self.examples.target_name, "features": self.examples.feature_names}
         report_values(scored.sparkSession, "Training", **roles)
         metrics = report("Forecast errors", error_metrics(forecasts, ["split_name"]))
         return Evaluation(forecasts, metrics)
@@ -105,9 +126,9 @@ class Training:
         outcome = ["actual", "predicted", "residual", "error_percentage"]
         key, features = self.examples.key, self.examples.features
         tested = with_residuals(self.scored.where("split_name = 'test'"))
-        return to_cells(tested, features, keep=[key, *outcome]).selectExpr(
-            quoted(key), f"{cell_name(features)} AS feature", "value AS feature_value", *outcome
-        )
+        feature = f"{cell_name(self.examples.feature_names)} AS feature"
+        cells = to_cells(tested, features, keep=[key, *outcome])
+        return cells.selectExpr(quoted(key), feature, "value AS feature_value", *outcome)
 
 
 def train(examples: Examples, regressor: Estimator, split: Split | None = None) -> Training:
@@ -116,5 +137,4 @@ def train(examples: Examples, regressor: Estimator, split: Split | None = None)
     By default the latest fifth is held out. Fails if either side is empty.
     """
     split = split or examples.split()
-    model = fit_model(regressor, split.train, examples.features, examples.target)
-    return Training(examples, split, Forecaster(examples.enrichers, examples.features, model))
+    return Training(examples, split, examples.fit(regressor, split.train))

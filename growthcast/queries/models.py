@@ -69,8 +69,8 @@ def train_linear_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's weight for each feature, with its sign, and its intercept."""
-    model = train_preset(spark, data_dir, "ridge").forecaster.model
-    return model.coefficients(spark).selectExpr("*", "coefficient < 0 AS is_negative")
+    forecaster = train_preset(spark, data_dir, "ridge").forecaster
+    return forecaster.coefficients(spark).selectExpr("*", "coefficient < 0 AS is_negative")
 
 
 def prediction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

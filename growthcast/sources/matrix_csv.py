@@ -1,12 +1,15 @@
 """Matrices as `;`-separated CSV with a header, which reads back digit for digit."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from growthcast.grid import DEFAULT_GRID, Grid
-from growthcast.operators.columns import project
-from growthcast.sources.matrix_exports import SEPARATOR, extra_fields, read_exports, read_headers
+from growthcast.operators.columns import counter_columns, project
+from growthcast.reporting import report_values
+from growthcast.sources.matrix_exports import SEPARATOR, load_exports, read_headers
+from growthcast.sources.matrix_headers import TIME_HEADER, Headers, column_names, export_layout
 from growthcast.sources.outputs import Output
 from growthcast.workspace import materialize
 
@@ -26,60 +29,72 @@ _COLUMN_TYPES = {
 }
 
 
-def write_csv(matrix: DataFrame, path: str) -> None:
-    """Write a new folder of part files, each with the header."""
-    matrix.write.options(**_OPTIONS).csv(path)
+def write_csv(matrix: DataFrame, path: str, views_prefix: str = "views_") -> None:
+    """Write a new folder of part files, each with the header. Older tools want another prefix."""
+    fields = {column: f"{views_prefix}{age}" for age, column in counter_columns(matrix).items()}
+    matrix.withColumnsRenamed(fields).write.options(**_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, with null for NaN and infinite cells.
+    """Read what `write_csv` wrote under the schema's names, with null for NaN and infinite cells.
 
-    A line or header that doesn't fit the schema fails the job.
+    A line that doesn't fit the schema fails the job.
     """
     # Only a text key can hold a line break. Files without one stay splittable.
     has_text = StringType() in (field.dataType for field in schema)
-    reader = spark.read.options(**_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**_OPTIONS, mode="FAILFAST")
     # Spark reads an empty key as null, which a key never is.
     return project(reader.csv(path, schema, multiLine=has_text).fillna(""), schema.names)
 
 
-def publish_csv(matrix: DataFrame, root: str) -> DataFrame:
+def publish_csv(matrix: DataFrame, root: str, views_prefix: str = "views_") -> DataFrame:
     """Replace the output at `root` with this matrix as CSV, and return it as read back."""
     spark = matrix.sparkSession
-    path = Output(spark, root).publish(lambda folder: write_csv(matrix, folder))
+    path = Output(spark, root).publish(lambda folder: write_csv(matrix, folder, views_prefix))
     return read_csv(spark, path, matrix.schema)
 
 
-def _common_header(spark: SparkSession, path: str) -> list[str]:
-    """The header fields that all the files have, in order."""
-    headers = materialize(read_headers(spark, path))
-    files, underscored = headers.selectExpr("count(*)", "max(file_name RLIKE '(^|/)_')").first()
-    if not files:
+def _read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    names = column_names(spark.read.options(**_OPTIONS | {"header": False}).csv(path).first())
+    fields = [StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in names]
+    return read_csv(spark, path, StructType(fields))
+
+
+def _is_keyed(fields: list[str]) -> bool:
+    """Whether a header is this library's. In an older export, ts could be just another column."""
+    has_key = bool(fields) and fields[0] in _COLUMN_TYPES.keys() - {"ts"}
+    return "ts" in fields and (has_key or TIME_HEADER not in fields)
+
+
+def _read_matrix(
+    spark: SparkSession, path: str, grid: Grid | None, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if versions := Output(spark, path).versions():
+        return keep(_read_keyed(spark, versions[-1].path))
+    headers = Headers.of(read_headers(spark, path))
+    if not headers.files:
         raise FileNotFoundError(f"There is no CSV file with a header at {path}")
-    fields = headers.selectExpr("posexplode(array_distinct(header)) AS (place, name)")
-    counted = fields.groupBy("name").agg(F.min("place").alias("place"), F.count("*").alias("files"))
-    common = counted.where(F.col("files") == files).select("place", "name").collect()
-    header = [name for _, name in sorted(common)]
-    if underscored and "ts" in header:
+    if not _is_keyed(headers.usable):
+        if headers.partial:
+            report_values(spark, "Columns left out", path=path, not_in_all_files=headers.partial)
+        return load_exports(spark, path, export_layout(grid, headers.usable)).drop("file_name")
+    if headers.has_underscored_files:
         raise ValueError(f"Spark would skip the keyed files in {path} whose names start with _")
-    return header
+    if not headers.are_equal:
+        raise ValueError(f"The keyed files in {path} have different headers")
+    return keep(_read_keyed(spark, path))
 
 
-def open_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """A CSV matrix, whose first column is the key.
+def open_matrix(spark: SparkSession, path: str, grid: Grid | None = DEFAULT_GRID) -> DataFrame:
+    """A CSV matrix, whose first column is the key and whose views are named `views_<age>`.
 
     `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
-    Beside the grid's columns, it has any others that all the files have.
+    Exports give the views at every age that any header or the grid has, and the other columns that
+    all files have. What is left out, a column or a file that is gone, is reported.
     """
-    if versions := Output(spark, path).versions():
-        path = versions[-1].path
-        header = spark.read.options(**_OPTIONS).csv(path).columns
-    elif "ts" not in (header := _common_header(spark, path)):
-        return read_exports(spark, path, grid, extra_fields(header, grid)).drop("file_name")
-    fields = [StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in header]
-    return read_csv(spark, path, StructType(fields))
+    return _read_matrix(spark, path, grid, keep=lambda rows: rows)
 
 
-def load_matrix(spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def load_matrix(spark: SparkSession, path: str, grid: Grid | None = DEFAULT_GRID) -> DataFrame:
     """`open_matrix` parsed once, for jobs that scan it many times."""
-    return materialize(open_matrix(spark, path, grid))
+    return _read_matrix(spark, path, grid, keep=materialize)

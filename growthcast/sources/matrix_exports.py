@@ -5,7 +5,6 @@ is quoted or trimmed. Columns are matched by name in each file, and of two match
 counts. A field that is absent, or not a finite decimal number, is null.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +13,17 @@ from pyspark.sql import functions as F
 from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns
+from growthcast.reporting import report_values
 from growthcast.sources.filesystem import is_folder
 from growthcast.sources.folders import read_first_lines, read_in_splits
+from growthcast.sources.matrix_headers import Layout, export_layout, views_fields
+from growthcast.workspace import materialize
 
 SEPARATOR = ";"
 
-# The header of the time column, and the prefixes that headers of views columns have had.
-_TIME_HEADER = "timestamp"
-_VIEWS_PREFIXES = ("CN.VIEWS", "views", "views_")
-
+# A report names this many of the files that could not be read.
+_NAMED_FILES = 100
+_SPLIT_BYTES = 2**21
 _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
@@ -30,19 +31,7 @@ def _fields(line: str) -> str:
     return f"split({line}, {text(SEPARATOR)})"
 
 
-def _header_names(age: int) -> list[str]:
-    """The names under which exports have stored the views at an age."""
-    return [f"{prefix}{age}" for prefix in _VIEWS_PREFIXES]
-
-
-def _layout(grid: Grid, extra: Sequence[str] = ()) -> dict[str, list[str]]:
-    """The columns of the matrix in order, each with the header fields that stand for it."""
-    steps = {grid.column(age): _header_names(age) for age in grid.offsets}
-    target = {grid.target_column: _header_names(grid.target_sec)}
-    return {"ts": [_TIME_HEADER]} | steps | {name: [name] for name in extra} | target
-
-
-def _positions(layout: dict[str, list[str]]) -> str:
+def _positions(layout: Layout) -> str:
     """SQL for where each column stands in `header`, from 1; null where it is absent."""
     wanted = array(array(map(text, names)) for names in layout.values())
     found = "array_remove(transform(names, name -> int(array_position(header, name))), 0)"
@@ -71,7 +60,7 @@ def _typed_rows(lines: DataFrame, value_columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame, layout: dict[str, list[str]]) -> DataFrame:
+def _split_files(files: DataFrame, layout: Layout) -> DataFrame:
     """Add to each body the fields of its header, the positions of the columns, and its data."""
     require_columns(files, ["file_name", "body"])
     lines = r"array_remove(split(replace(coalesce(body, ''), '\r\n', '\n'), '\n'), '')"
@@ -83,12 +72,16 @@ def _split_files(files: DataFrame, layout: dict[str, list[str]]) -> DataFrame:
     )
 
 
-def _parse_splits(splits: DataFrame, layout: dict[str, list[str]]) -> DataFrame:
+def _parse_splits(splits: DataFrame, layout: Layout, mark_unreadable: bool = False) -> DataFrame:
+    """The rows of the splits. With `mark_unreadable`, a null body gives one without a row_id."""
+    row_id = "IF(line_no >= 0, format_string('%s:%015d:%010d', file_name, start, line_no), NULL)"
+    marked = f"{mark_unreadable} AND body IS NULL AS is_marked"
     lines = (
         _split_files(splits, layout)
-        .selectExpr("file_name", "start", "positions", "posexplode_outer(data) AS (line_no, line)")
-        .where("line_no IS NOT NULL")
-        .selectExpr("*", "format_string('%s:%015d:%010d', file_name, start, line_no) AS row_id")
+        .selectExpr("file_name", "start", "positions", marked, "data")
+        .selectExpr("*", "posexplode_outer(data) AS (line_no, line)")
+        .where("line_no IS NOT NULL OR is_marked")
+        .selectExpr("*", f"{row_id} AS row_id")
     )
     return _typed_rows(lines, list(layout)[1:])
 
@@ -98,7 +91,7 @@ def parse_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
     Returns file_name, row_id (the lines have no key of their own), ts and the value columns.
     """
-    return _parse_splits(files.withColumn("start", F.lit(0)), _layout(grid))
+    return _parse_splits(files.withColumn("start", F.lit(0)), export_layout(grid))
 
 
 def _pattern(spark: SparkSession, path: str) -> str:
@@ -110,39 +103,40 @@ def read_exports(
     path: str,
     grid: Grid = DEFAULT_GRID,
     extra: Sequence[str] = (),
-    split_bytes: int = 2**21,
+    split_bytes: int = _SPLIT_BYTES,
+    manifest: str | None = None,
 ) -> DataFrame:
     """`parse_exports` for a file, folder or pattern on disk. Many tasks share a large file.
 
-    The header fields in `extra` become further columns, before the target.
+    The header fields in `extra` become further columns. A file that is gone gives no rows.
     """
-    splits = read_in_splits(spark, _pattern(spark, path), split_bytes)
-    return _parse_splits(splits, _layout(grid, extra))
+    splits = read_in_splits(spark, _pattern(spark, path), split_bytes, manifest)
+    return _parse_splits(splits, export_layout(grid, extra))
+
+
+def load_exports(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """`read_exports` parsed once, with a report of the files and folders that couldn't be read."""
+    splits = read_in_splits(spark, _pattern(spark, path), _SPLIT_BYTES)
+    rows = materialize(_parse_splits(splits, layout, mark_unreadable=True))
+    lost = rows.where("row_id IS NULL").select("file_name").distinct()
+    if count := lost.count():
+        named = [row.file_name for row in lost.orderBy("file_name").take(_NAMED_FILES)]
+        report_values(spark, "Unreadable files", path=path, count=count, first_names=named)
+    return rows.where("row_id IS NOT NULL")
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """file_name and the fields of its `header`, for each file that has a line."""
     firsts = read_first_lines(spark, _pattern(spark, path))
-    split = _split_files(firsts, {"ts": [_TIME_HEADER]})
+    split = _split_files(firsts, export_layout(None))
     return split.where("size(lines) > 0").select("file_name", "header")
 
 
-def extra_fields(header: Sequence[str], grid: Grid = DEFAULT_GRID) -> list[str]:
-    """The fields of a header that are neither the time nor the views at some age, each once."""
-    views = re.compile(f"(?:{'|'.join(map(re.escape, _VIEWS_PREFIXES))})[0-9]+")
-    taken, extra = {"", "file_name", "row_id", _TIME_HEADER, *_layout(grid)}, []
-    for name in header:
-        if name.lower() not in taken and not views.fullmatch(name):
-            taken.add(name.lower())
-            extra.append(name)
-    return extra
-
-
 def check_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Per file: which columns it has, whether the target is last, and how many lines are ragged."""
-    target_names = array(map(text, _header_names(grid.target_sec)))
+    target_names = array(map(text, views_fields(grid.target_sec)))
     is_ragged = f"size({_fields('line')}) != size(header)"
-    return _split_files(files, _layout(grid)).selectExpr(
+    return _split_files(files, export_layout(grid)).selectExpr(
         "file_name",
         "positions[0] IS NOT NULL AS has_timestamp",
         "element_at(positions, -1) IS NOT NULL AS has_target",

@@ -32,15 +32,17 @@ def forecast_arrivals(
     documents: DataFrame,
     model_path: str,
     output: str,
-    grid: Grid = DEFAULT_GRID,
+    grid: Grid | None = None,
     every: str | None = None,
     free_form_times: bool = False,
 ) -> StreamJob:
     """Append file_name, ts and predicted for each file, by the forecaster saved at `model_path`.
 
-    The model is loaded once, when the job starts. Files that can't be scored are quarantined.
+    The model is loaded once, when the job starts, and by default brings its own grid. Files that
+    can't be scored are quarantined.
     """
     forecaster = Forecaster.load(documents.sparkSession, model_path)
+    grid = grid or forecaster.grid
     checked = check_documents(documents, grid, training=False, free_form_times=free_form_times)
     forecasts = score_checked(checked, forecaster).select("file_name", "reason", "ts", "predicted")
     return append_checked(forecasts, "file_name", output, every)
