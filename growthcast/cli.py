@@ -12,30 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
-from growthcast.models.presets import DEFAULT_MODEL, MODEL_PRESETS, MODEL_SYNONYMS
+from growthcast.models.presets import DEFAULT_MODEL, MODEL_PRESETS, MODEL_SYNONYMS, model_preset
+from growthcast.models.trees import boosted_classifier
+from growthcast.operators.enrichers import CHECKPOINT_HOURS
 from growthcast.operators.hit_metrics import FINAL_THRESHOLD, HIT_VIEWS
+from growthcast.operators.resample import resample_points_by_age
 from growthcast.operators.sanitizers import SANITIZER_PRESETS, SANITIZER_SYNONYMS, IqrSanitizer
-from growthcast.plans import analysis, datasets, forecasting, hits
+from growthcast.plans import analysis, datasets, forecasting, hits, promotion
 from growthcast.plans.refresh import StoredMatrix
 from growthcast.queries.catalog import all_queries
 from growthcast.reporting import REPORTS_SETTING, logger, report
 from growthcast.session import job_session
-from growthcast.sources import tables
-from growthcast.sources.folders import Rotation, read_folder, watch_folder
+from growthcast.sources import folders, stored_points, tables
 from growthcast.sources.matrix_csv import load_matrix, open_matrix
 from growthcast.sources.outputs import publish_table
 from growthcast.streaming import files, monitoring, readings
+from growthcast.streaming.hits import alert_on_hits
+
+
+def list_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the raw files that it lacks to the manifest in <output>/manifest."""
+    folders.update_manifest(spark, args.files, f"{args.output}/manifest")
 
 
 def build_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw JSON files into the training matrix, as CSV, and quarantine the unusable ones."""
-    documents = read_folder(spark, args.files)
+    documents = _documents(spark, args)
     datasets.training_set_from_files(documents, args.output, _grid(args), args.free_form_times)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a matrix, train and evaluate a model on its columns, and save it."""
-    matrix = load_matrix(spark, args.matrix, _grid(args))
+    matrix = load_matrix(spark, args.matrix, _grid(args, otherwise=None))
     forecasting.train_and_evaluate(matrix, _recipe(args)).publish(args.output)
 
 
@@ -45,7 +53,7 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     Without --matrix, the matrix is first rebuilt from the same files.
     """
     recipe = _recipe(args, free_form_times=args.free_form_times)
-    documents = read_folder(spark, args.files)
+    documents = _documents(spark, args)
     if args.matrix:
         run = forecasting.train_and_forecast(args.matrix, documents, args.output, recipe)
     else:
@@ -55,13 +63,22 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast raw files with a model that an earlier run saved."""
-    documents, model = read_folder(spark, args.files), Forecaster.load(spark, args.model_path)
+    documents, model = _documents(spark, args), Forecaster.load(spark, args.model_path)
     scored = forecasting.forecast_files(
-        documents, model, args.output, _grid(args), args.free_form_times
+        documents, model, args.output, _grid(args, otherwise=None), args.free_form_times
     )
     publish_table(scored.matrix, f"{args.output}/forecasts")
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in new raw files, refit a saved model with them, and replace it if that does better."""
+    grid, arrivals = Forecaster.load(spark, args.model_path).grid, _arrivals(spark, args)
+    taken = files.ingest_files(arrivals, args.output, grid, None, args.free_form_times).wait()
+    archive, regressor = load_matrix(spark, args.matrix, grid), model_preset(args.model)
+    run = promotion.retrain_and_promote(archive, taken.checked(), args.model_path, regressor)
+    publish_table(run.outcomes, f"{args.output}/outcomes")
+
+
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report a matrix's outliers, write it cleaned, and rank its features against the target."""
     matrix, grid = load_matrix(spark, args.matrix, _grid(args)), _grid(args)
@@ -72,13 +89,33 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def classify(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Learn from the first twelve hours which videos become hits, and decide the latest fifth."""
-    run = hits.train_hit_classifier(
-        open_matrix(spark, args.matrix), hit_views=args.hit_views, final_threshold=args.threshold
-    )
+    """Learn from the first hours which videos become hits, save that, and decide the latest."""
+    rule = {"hit_views": args.hit_views, "final_threshold": args.threshold, "hours": args.hours}
+    matrix, trees = open_matrix(spark, args.matrix), boosted_classifier(args.trees)
+    run = hits.train_hit_classifier(matrix, trees, **rule)
+    run.classifier.save(spark, f"{args.output}/model")
     publish_table(run.decisions, f"{args.output}/decisions")
 
 
+def score_hits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decide for each video in view_snapshots whether it will be a hit, by a saved classifier."""
+    classifier = hits.HitClassifier.load(spark, args.model_path)
+    decisions = classifier.decide_readings(tables.read_readings(spark, args.data_dir))
+    publish_table(decisions, f"{args.output}/decisions")
+
+
+def store_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store view_snapshots in <output>/points, from which resampling needs no large shuffle."""
+    stored_points.store_points(tables.read_readings(spark, args.data_dir), f"{args.output}/points")
+
+
+def resample(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resample stored points on a grid of ages."""
+    points = stored_points.load_points(spark, args.points)
+    samples = resample_points_by_age(points, grid=_grid(args), method=args.method)
+    publish_table(samples, f"{args.output}/samples")
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one delivery of readings into the stored training matrix."""
     delivery = tables.snapshot_readings(spark.read.parquet(args.delivery))
@@ -87,20 +124,28 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the training row of each raw file that lands to a matrix table."""
-    files.ingest_files(_arrivals(spark, args), args.output, _grid(args), args.every).wait()
+    settings = _grid(args), args.every, args.free_form_times
+    files.ingest_files(_arrivals(spark, args), args.output, *settings).wait()
 
 
 def watch_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast each raw file that lands, with a saved model."""
-    arrivals = _arrivals(spark, args)
-    files.forecast_arrivals(arrivals, args.model_path, args.output, _grid(args), args.every).wait()
+    settings = _grid(args, otherwise=None), args.every, args.free_form_times
+    files.forecast_arrivals(_arrivals(spark, args), args.model_path, args.output, *settings).wait()
 
 
 def watch_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Alert on each raw file that lands with a first day outside the bounds of a matrix."""
     arrivals, grid = _arrivals(spark, args), _grid(args)
     outliers = IqrSanitizer(columns=grid.step_columns).fit(load_matrix(spark, args.matrix, grid))
-    files.alert_on_outliers(arrivals, outliers, args.output, grid, args.every).wait()
+    settings = grid, args.every, args.free_form_times
+    files.alert_on_outliers(arrivals, outliers, args.output, *settings).wait()
+
+
+def follow_hits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each video's hit decisions current as view_snapshots grows, by saved classifiers."""
+    stream = tables.stream_readings(spark, args.data_dir)
+    alert_on_hits(stream, args.classifiers, args.output, every=args.every).wait()
 
 
 def follow_first_day(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,25 +171,42 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_table(all_queries()[args.name](spark, args.data_dir), args.output)
 
 
-def _grid(args: argparse.Namespace) -> Grid:
-    return Grid(args.steps, args.step_sec, args.target_sec)
+def _grid(args: argparse.Namespace, otherwise: Grid | None = DEFAULT_GRID) -> Grid | None:
+    """The grid that the options ask for, if any of them is given."""
+    options = {name: getattr(args, name) for name in ("steps", "step_sec", "target_sec")}
+    given = {name: value for name, value in options.items() if value is not None}
+    if args.ages and given.keys() - {"target_sec"}:
+        raise ValueError("Give either --ages, or --steps and --step-sec")
+    if args.ages:
+        return Grid.at_ages(args.ages, **given)
+    return Grid(**given) if given else otherwise
 
 
 def _recipe(args: argparse.Namespace, **fields) -> forecasting.Recipe:
-    fields |= {"features": args.features, "target": args.target}
-    return forecasting.Recipe.preset(args.model, args.sanitizer, _grid(args), **fields)
+    fields |= {"features": args.features, "target": args.target, "grid": _grid(args, None)}
+    return forecasting.Recipe.preset(args.model, args.sanitizer, **fields)
+
+
+def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return folders.read_folder(spark, args.files, args.manifest)
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rotation = None if args.recent_folders is None else Rotation(args.recent_folders)
-    return watch_folder(spark, args.files, rotation)
+    if args.manifest:
+        return folders.watch_manifest(spark, args.files, args.manifest)
+    rotation = None if args.recent_folders is None else folders.Rotation(args.recent_folders)
+    return folders.watch_folder(spark, args.files, rotation, args.forget_after)
 
 
 _OPTIONS = {
     "output": {"help": "the folder for results, quarantine and checkpoints"},
     "files": {"help": "a pattern for the raw JSON files, like 'raw/*_hourly.json'"},
     "matrix": {"help": "a matrix as ;-separated CSV: a published one, a folder or a file"},
-    "model-path": {"help": "the model folder of a forecast run"},
+    "manifest": {"help": "text files that name the raw files, so that no folder is listed"},
+    "model-path": {"help": "the model folder of an earlier run"},
+    "classifiers": {"nargs": "+", "metavar": "PATH", "help": "the model folders of classify runs"},
+    "points": {"help": "the points folder of a store-points run"},
+    "method": {"default": "linear", "help": "linear, nearest, nearest_up, hold, quadratic, cubic"},
     "data-dir": {"help": "the folder of Parquet tables"},
     "delivery": {"help": "Parquet files with video_id, observed_at and views"},
     "delivery-id": {"help": "a name for the delivery; one that has been merged is skipped"},
@@ -164,29 +226,45 @@ _OPTIONS = {
     "features": {"nargs": "+", "metavar": "COLUMN", "help": "learn from these instead of all"},
     "target": {"metavar": "COLUMN", "help": "forecast this instead of the grid's target"},
     "recent-folders": {"type": int, "help": "always list the last so many; older ones in turn"},
+    "forget-after": {
+        "type": int,
+        "default": folders.FORGET_AFTER,
+        "help": "forget a file that so many listings in a row have lacked",
+    },
+    "hours": {"type": int, "nargs": "+", "default": CHECKPOINT_HOURS, "help": "the checkpoints"},
+    "trees": {"type": int, "default": 200, "help": "the classifier's number of trees"},
     "free-form-times": {"action": "store_true", "help": "read timestamps in any human format"},
     "hit-views": {"type": float, "default": HIT_VIEWS, "help": "a hit has more views than this"},
     "threshold": {"type": float, "default": FINAL_THRESHOLD, "help": "the probability of a call"},
     "every": {"help": "keep running at an interval like '5 minutes'; else stop when caught up"},
-    "steps": {"type": int, "default": DEFAULT_GRID.steps, "help": "the number of grid steps"},
-    "step-sec": {"type": int, "default": DEFAULT_GRID.step_sec, "help": "seconds per step"},
-    "target-sec": {"type": int, "default": DEFAULT_GRID.target_sec, "help": "the age to forecast"},
+    "steps": {"type": int, "help": "the grid's steps; else the matrix's or model's own, or 24"},
+    "step-sec": {"type": int, "help": "seconds per step, where an hour is usual"},
+    "ages": {"type": int, "nargs": "+", "help": "the seconds of uneven steps, instead of both"},
+    "target-sec": {"type": int, "help": "the age to forecast, where a week is usual"},
 }
-_GRID = ["steps", "step-sec", "target-sec"]
+_GRID = ["steps", "step-sec", "ages", "target-sec"]
 _RECIPE = ["model", "sanitizer", "features", "target", *_GRID]
-_WATCHING = ["every", "recent-folders", *_GRID]
+_READING = ["manifest", "free-form-times"]
+_ARRIVING = ["recent-folders", "forget-after", *_READING]
+_WATCHING = ["every", *_ARRIVING, *_GRID]
 # Each job, with the options that it requires beside --output, and those that it allows.
 _JOBS = (
-    (build_matrix, ["files"], ["free-form-times", *_GRID]),
+    (list_files, ["files"], []),
+    (build_matrix, ["files"], [*_READING, *_GRID]),
     (train, ["matrix"], _RECIPE),
-    (forecast, ["files"], ["matrix", "free-form-times", *_RECIPE]),
-    (score, ["files", "model-path"], ["free-form-times", *_GRID]),
+    (forecast, ["files"], ["matrix", *_READING, *_RECIPE]),
+    (score, ["files", "model-path"], [*_READING, *_GRID]),
+    (retrain, ["files", "matrix", "model-path"], ["model", *_ARRIVING]),
     (analyse, ["matrix"], _GRID),
-    (classify, ["matrix"], ["hit-views", "threshold"]),
+    (classify, ["matrix"], ["hours", "trees", "hit-views", "threshold"]),
+    (score_hits, ["data-dir", "model-path"], []),
+    (store_points, ["data-dir"], []),
+    (resample, ["points"], ["method", *_GRID]),
     (refresh, ["delivery", "delivery-id"], _GRID),
     (watch_ingest, ["files"], _WATCHING),
     (watch_forecasts, ["files", "model-path"], _WATCHING),
     (watch_alerts, ["files", "matrix"], _WATCHING),
+    (follow_hits, ["data-dir", "classifiers"], ["every"]),
     (follow_first_day, ["data-dir"], ["every", *_GRID]),
     (follow_progress, ["data-dir"], ["every", *_GRID]),
     (follow_accuracy, ["data-dir"], ["every"]),

@@ -50,7 +50,9 @@ def to_points(readings: DataFrame, key: str, counter: str = "views") -> DataFram
 
 
 def in_blocks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The points with their block, and partitioned by series and block."""
+    """The points with their block, and partitioned by series and block. Stored ones are so."""
+    if "block" in points.columns:
+        return points
     return points.selectExpr("*", f"{block_of('ts')} AS block").repartition(*keys, "block")
 
 

@@ -96,9 +96,15 @@ def resample_by_age(
     Returns the key, offset_sec, ts and the counter. All readings count, also those after the
     target; a series that ends sooner is extrapolated to it.
     """
-    segments = to_segments(to_points(readings, key, grid.counter), [key], method)
+    return resample_points_by_age(to_points(readings, key, grid.counter), key, grid, method)
+
+
+def resample_points_by_age(
+    points: DataFrame, key: str = "video_id", grid: Grid = DEFAULT_GRID, method: str = "linear"
+) -> DataFrame:
+    """`resample_by_age` for the result of `to_points` or `load_points`."""
     return (
-        sample_ages(segments, grid, method)
+        sample_ages(to_segments(points, [key], method), grid, method)
         .where("sample IS NOT NULL")
         .selectExpr(
             quoted(key),
@@ -280,13 +286,24 @@ def resample_at(
     Every request keeps its row. Both answers are null if it lacks a key or time, or if its series
     is unknown or too short for the method. A repeated question is worked out once.
     """
+    return resample_points_at(to_points(readings, key, counter), requests, key, counter, method)
+
+
+def resample_points_at(
+    points: DataFrame,
+    requests: DataFrame,
+    key: str = "video_id",
+    counter: str = "views",
+    method: str = "linear",
+) -> DataFrame:
+    """`resample_at` for the result of `to_points` or `load_points`."""
     require_columns(requests, [key, "ts"])
     questions = (
         requests.where(f"{quoted(key)} IS NOT NULL AND ts IS NOT NULL")
         .groupBy(key, F.col("ts").alias("asked_ts"))
         .agg(key_rows())
     )
-    segments = to_segments(to_points(readings, key, counter), [key], method)
+    segments = to_segments(points, [key], method)
     answers = _with_segment(questions, segments, key).selectExpr(
         quoted(key),
         "asked_ts AS ts",

@@ -107,16 +107,20 @@ def _split(
 
 
 def split_by_time(
-    frame: DataFrame, test_share: float = TEST_SHARE, key: str = "video_id", time_col: str = "ts"
+    frame: DataFrame,
+    test_share: float = TEST_SHARE,
+    key: str = "video_id",
+    time_col: str = "ts",
+    allow_empty: bool = False,
 ) -> Split:
     """The first floor(n * (1 - test_share)) rows in (time, key) order train; the rest test.
 
     `key` must be unique and not null. Rows without a readable time are dropped. Fails if a side
-    is empty.
+    is empty, unless that is allowed.
     """
     _check_share(test_share)
     split = _split(frame, key, time_col, lambda n: math.floor(n * (1 - test_share)))
-    if not split.train_rows or not split.test_rows:
+    if not allow_empty and not (split.train_rows and split.test_rows):
         usable = split.train_rows + split.test_rows
         raise ValueError(f"{usable} usable rows are too few for both a train and a test side")
     return split

@@ -1,17 +1,20 @@
-"""The classifier job: tell from its first twelve hours whether a video will be a hit."""
+"""The classifier job: tell from its first hours whether a video will be a hit."""
 
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.functions.sql import double, quoted
+from growthcast.grid import HOUR_SEC, Grid
 from growthcast.models.regressor import fit_model
 from growthcast.models.trees import boosted_classifier
 from growthcast.operators import hit_metrics
 from growthcast.operators.columns import is_complete, project
-from growthcast.operators.enrichers import CheckpointEnricher, Enricher, enrich
+from growthcast.operators.enrichers import CHECKPOINT_HOURS, CheckpointEnricher, Enricher, enrich
 from growthcast.operators.hit_metrics import (
     DEFAULT_THRESHOLD,
     FINAL_THRESHOLD,
@@ -21,10 +24,19 @@ from growthcast.operators.hit_metrics import (
 from growthcast.operators.matrix import rows_from_readings
 from growthcast.operators.split import TEST_SHARE, hold_out_latest
 from growthcast.reporting import report
-from growthcast.stages import param
+from growthcast.sources.filesystem import read_text, write_text
+from growthcast.sources.outputs import Output
+from growthcast.stages import load_stages, param, save_stages
 from growthcast.workspace import materialize
 
 _BELOW_ANY_COUNT = -1e300
+_RULE_FILE = "rule.json"
+
+
+def checkpoint_grid(hours: Iterable[int]) -> Grid:
+    """A grid for scoring that samples just these hours."""
+    ages = [hour * HOUR_SEC for hour in hours]
+    return Grid.at_ages(ages, target_sec=max(ages) + 1)
 
 
 class MissingAsLowest(Enricher):
@@ -35,6 +47,8 @@ class MissingAsLowest(Enricher):
 
     columns = param("columns", "the columns to fill")
 
+    in_place = True
+
     def expressions(self, frame: DataFrame) -> dict[str, str]:
         lowest = double(_BELOW_ANY_COUNT)
         return {column: f"coalesce({quoted(column)}, {lowest})" for column in self.get("columns")}
@@ -42,10 +56,38 @@ class MissingAsLowest(Enricher):
 
 @dataclass(frozen=True)
 class HitClassifier:
-    """A fitted pipeline from matrix rows to hit probabilities."""
+    """A fitted pipeline from matrix rows to the probability of passing `hit_views`."""
 
     pipeline: PipelineModel
     final_threshold: float = FINAL_THRESHOLD
+    hit_views: float = HIT_VIEWS
+
+    @property
+    def checkpoints(self) -> CheckpointEnricher:
+        return self.pipeline.stages[0]
+
+    @property
+    def hours(self) -> list[int]:
+        """The hours whose counts it decides by."""
+        return self.checkpoints.get("hours")
+
+    def save(self, spark: SparkSession, root: str) -> None:
+        """Publish the classifier with its hours and threshold, replacing any earlier one."""
+        rule = {"final_threshold": self.final_threshold, "hit_views": self.hit_views}
+
+        def write(folder: str) -> None:
+            save_stages(spark, [self.pipeline], folder)
+            write_text(spark, f"{folder}/{_RULE_FILE}", json.dumps(rule))
+
+        Output(spark, root).publish(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> "HitClassifier":
+        """The classifier last saved at `root`. Fails if there is none."""
+        folder = Output(spark, root).current()
+        if (rule := read_text(spark, f"{folder}/{_RULE_FILE}")) is None:
+            raise ValueError(f"What is saved at {root} is no hit classifier")
+        return cls(PipelineModel(load_stages(spark, folder)), **json.loads(rule))
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """Add probability, default_hit (above one half) and final_hit (at the final threshold)."""
@@ -66,7 +108,8 @@ class HitClassifier:
         status is `rejected` for an unusable series, `incomplete` for one that ends before the last
         checkpoint, and else `scored`. Only a scored one has the other values.
         """
-        checkpoints, rows = CheckpointEnricher(), rows_from_readings(readings, key, training=False)
+        checkpoints = self.checkpoints
+        rows = rows_from_readings(readings, key, checkpoint_grid(self.hours), training=False)
         status = f"""CASE
             WHEN reason IS NOT NULL THEN 'rejected'
             WHEN {is_complete(rows, list(checkpoints.inputs.values()))} THEN 'scored'
@@ -103,14 +146,15 @@ def train_hit_classifier(
     hit_views: float = HIT_VIEWS,
     final_threshold: float = FINAL_THRESHOLD,
     test_share: float = TEST_SHARE,
+    hours: Sequence[int] = CHECKPOINT_HOURS,
 ) -> HitRun:
     """Train on the earlier rows of a matrix, whose first column is the key, and decide the later.
 
-    Hits are weighted so that both classes count alike. Rows with missing hours take part. Any
-    MLlib classifier with weights and probabilities can replace the boosted trees. Fails if the
-    train side lacks a class.
+    The features are the chained differences of the counts at these `hours`, and rows that lack some
+    take part. Hits are weighted so that both classes count alike. Any MLlib classifier with weights
+    and probabilities can replace the boosted trees. Fails if the train side lacks a class.
     """
-    key, checkpoints = matrix.columns[0], CheckpointEnricher()
+    key, checkpoints = matrix.columns[0], CheckpointEnricher(hours)
     features = list(checkpoints.expressions(matrix))
     enrichers = [checkpoints, MissingAsLowest(columns=features)]
     labelled = hit_metrics.label_hits(matrix, above=hit_views)
@@ -129,7 +173,7 @@ def train_hit_classifier(
     classifier = classifier or boosted_classifier()
     balanced = classifier.copy({classifier.weightCol: "weight"})
     model = fit_model(balanced, weighted, features, "label")
-    fitted = HitClassifier(PipelineModel([*enrichers, model]), final_threshold)
+    fitted = HitClassifier(PipelineModel([*enrichers, model]), final_threshold, hit_views)
 
     outcome = ("is_hit", "probability", "default_hit", "final_hit")
     decisions = materialize(fitted.decide(split.test).select(key, *outcome))

@@ -1,8 +1,11 @@
 """Keep a stored matrix current as readings are delivered, without rebuilding it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from growthcast.frames import small_table
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.matrix import accepted, refused, rows_from_readings
@@ -26,14 +29,19 @@ class StoredMatrix:
         training: bool,
         key: str = "video_id",
         key_type: str = "BIGINT",
+        extend: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Open the matrix at `root`, which is empty at first. Fails if it has another grid."""
-        self.key, self.grid, self.training = key, grid, training
+        """Open the matrix at `root`, which is empty at first. Fails if it has another grid.
+
+        `extend` adds columns to checked rows, such as scores, which are stored with them.
+        """
+        self.key, self.grid, self.training, self.extend = key, grid, training, extend
         columns = grid.value_columns if training else grid.step_columns
         values = ", ".join(f"{quoted(column)} DOUBLE" for column in columns)
         schema = f"""{quoted(key)} {key_type}, reason STRING, ts BIGINT, {values},
             evidence ARRAY<STRUCT<ts: BIGINT, value: DOUBLE>>"""
-        self.table = KeyedTable(spark, root, [key], StructType.fromDDL(schema))
+        extended = extend and extend(small_table(spark, [], schema)).schema
+        self.table = KeyedTable(spark, root, [key], extended or StructType.fromDDL(schema))
 
     def merge(self, readings: DataFrame, delivery_id: str) -> None:
         """Insert, update or withdraw the rows of the series in one delivery.
@@ -46,16 +54,17 @@ class StoredMatrix:
         def recomputed(read: Reader) -> DataFrame:
             kept = read(readings).selectExpr(key, f"inline(evidence) AS (ts, {counter})")
             known = kept.union(readings.selectExpr(key, "ts", f"double({counter})"))
-            return rows_from_readings(
+            rows = rows_from_readings(
                 known, self.key, self.grid, training=self.training, with_evidence=True
             )
+            return self.extend(rows) if self.extend else rows
 
         self.table.update(recomputed, delivery_id)
         self.table.expire()
 
-    def matrix(self) -> DataFrame:
-        """The rows of the series that are usable now."""
-        return accepted(self.table.read().drop("evidence"))
+    def matrix(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows of the series that are usable now; with `only`, of those that it names."""
+        return accepted(self.table.read(only).drop("evidence"))
 
     def quarantine(self) -> DataFrame:
         """The key and reason of the series that are refused now."""

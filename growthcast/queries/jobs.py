@@ -1,9 +1,13 @@
 """Queries that run a whole job, from the tables to forecasts or decisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.concurrency import map_concurrently
 from growthcast.grid import DAY_SEC
 from growthcast.models.forecaster import Forecaster
+from growthcast.operators.enrichers import CHECKPOINT_HOURS
 from growthcast.operators.resample import counters_at_age
 from growthcast.operators.sanitizers import IqrSanitizer, sanitize
 from growthcast.plans.analysis import analyse
@@ -13,7 +17,7 @@ from growthcast.plans.forecasting import (
     rebuild_and_forecast,
     train_and_evaluate,
 )
-from growthcast.plans.hits import HitRun, train_hit_classifier
+from growthcast.plans.hits import HitClassifier, train_hit_classifier
 from growthcast.plans.summaries import errors_by_month, run_summary
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
@@ -69,17 +73,32 @@ def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary(run.publish(new_work_folder(spark, "run")))
 
 
-def _hit_run(spark: SparkSession, data_dir: str) -> HitRun:
+def _cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = new_work_folder(spark, "cleaned")
     publish_csv(analyse(read_matrix(spark, data_dir)).cleaned, cleaned)
-    return train_hit_classifier(open_matrix(spark, cleaned))
+    return open_matrix(spark, cleaned)
+
+
+def save_hit_classifiers(
+    spark: SparkSession, data_dir: str, checkpoints: Sequence[Sequence[int]]
+) -> list[str]:
+    """Fit a classifier to the cleaned archive for each list of hours. Returns where each is saved."""
+    matrix = _cleaned_csv(spark, data_dir)
+
+    def fit_and_save(hours: Sequence[int]) -> str:
+        path = new_work_folder(spark, "classifier")
+        train_hit_classifier(matrix, hours=hours).classifier.save(spark, path)
+        return path
+
+    return map_concurrently(spark, fit_and_save, checkpoints)
 
 
 def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the analysis job's cleaned CSV which videos become hits, and decide the latest."""
-    return _hit_run(spark, data_dir).decisions
+    return train_hit_classifier(_cleaned_csv(spark, data_dir)).decisions
 
 
 def predict_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide from its first twelve hours whether each tracked video will become a hit."""
-    return _hit_run(spark, data_dir).classifier.decide_readings(read_readings(spark, data_dir))
+    """Decide by a saved classifier whether each tracked video's first twelve hours mean a hit."""
+    (path,) = save_hit_classifiers(spark, data_dir, [CHECKPOINT_HOURS])
+    return HitClassifier.load(spark, path).decide_readings(read_readings(spark, data_dir))

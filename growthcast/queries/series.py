@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.frames import union_all
 from growthcast.functions.times import epoch_seconds
 from growthcast.grid import DAY_SEC, HOUR_SEC, Grid
 from growthcast.operators import diagnostics, resample
 from growthcast.operators.matrix import pivot_ages
 from growthcast.plans.datasets import inference_set_from_readings, training_set_from_readings
+from growthcast.plans.refresh import StoredMatrix
+from growthcast.sources.stored_points import load_points, store_points
 from growthcast.sources.tables import read_readings, read_table
 from growthcast.workspace import new_work_folder
 
@@ -81,6 +84,17 @@ def resample_cubic(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.resample_by_age(read_readings(spark, data_dir), method="cubic")
 
 
+def resample_stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views on the same grid by four methods, from points that are shuffled and stored only once."""
+    root = new_work_folder(spark, "points")
+    store_points(read_readings(spark, data_dir), root)
+    points = load_points(spark, root)
+    return union_all(
+        resample.resample_points_by_age(points, method=name).selectExpr(f"'{name}' AS method", "*")
+        for name in ("linear", "nearest", "nearest_up", "hold")
+    )
+
+
 def resample_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, likes and comments at every UTC midnight of each video's tracked life."""
     counters = ["views", "likes", "comments"]
@@ -117,3 +131,10 @@ def inference_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 hourly values per video, ready for scoring. Unusable videos are quarantined."""
     output = new_work_folder(spark, "inference")
     return inference_set_from_readings(read_readings(spark, data_dir), output).matrix
+
+
+def stored_matrix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training matrix by key, and fetch the rows of the videos in lookup_requests."""
+    stored = StoredMatrix(spark, new_work_folder(spark, "stored"), training=True)
+    stored.merge(read_readings(spark, data_dir), "all")
+    return stored.matrix(only=read_table(spark, data_dir, "lookup_requests"))

@@ -107,6 +107,11 @@ RESAMPLE_NEAREST = _resampled("nearest")
 RESAMPLE_NEAREST_UP = _resampled("nearest_up")
 RESAMPLE_HOLD = _resampled("hold")
 
+RESAMPLE_STORED_POINTS = " UNION ALL ".join(
+    f"SELECT '{method}' AS method, * FROM ({_resampled(method)})"
+    for method in ("linear", "nearest", "nearest_up", "hold")
+)
+
 RESAMPLE_DAILY_COUNTERS = f"""
     WITH midnights AS (
         SELECT video_id,
@@ -133,3 +138,5 @@ TRAINING_MATRIX = matrix_rows(READINGS, "video_id", HOURS, WEEK)
 TRAINING_MATRIX_CUSTOM_GRID = matrix_rows(READINGS, "video_id", range(1800, 21601, 1800), 259200)
 
 INFERENCE_MATRIX = matrix_rows(READINGS, "video_id", HOURS, None)
+
+STORED_MATRIX_LOOKUP = f"FROM ({TRAINING_MATRIX}) SEMI JOIN lookup_requests USING (video_id)"

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID
+from growthcast.operators.enrichers import CHECKPOINT_HOURS
 from growthcast.operators.sanitizers import IqrSanitizer
+from growthcast.queries.jobs import save_hit_classifiers
 from growthcast.queries.models import train_preset
 from growthcast.sources.tables import (
     read_matrix,
@@ -12,10 +14,13 @@ from growthcast.sources.tables import (
     stream_readings,
 )
 from growthcast.streaming.files import alert_on_outliers, forecast_arrivals
+from growthcast.streaming.hits import alert_on_hits
 from growthcast.streaming.monitoring import monitor_accuracy
 from growthcast.streaming.readings import maintain_rows, track_progress
 from growthcast.workspace import new_work_folder
 
+EARLY_WARNING_HOURS = (1, 2, 3)
+
 
 def stream_first_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's first-day row, kept current from the stream of readings."""
@@ -49,3 +54,10 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     days = monitor_accuracy(stream_forecast_log(spark, data_dir), output).wait().table()
     errors = ("mae", "rmse", "tolerance_5m_accuracy")
     return days.select("model_name", "scored_on", "row_count", *errors)
+
+
+def stream_hit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's hit decisions after 3 and after 12 hours, kept current by saved classifiers."""
+    classifiers = save_hit_classifiers(spark, data_dir, [EARLY_WARNING_HOURS, CHECKPOINT_HOURS])
+    output = new_work_folder(spark, "hit-alerts")
+    return alert_on_hits(stream_readings(spark, data_dir), classifiers, output).wait().table()

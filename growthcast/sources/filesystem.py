@@ -25,6 +25,12 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, whether or not it exists."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     filesystem, hadoop_path = _locate(spark, path)
     return filesystem.isDirectory(hadoop_path)

@@ -1,5 +1,7 @@
 """Jobs on a stream of readings: the key, ts in epoch seconds, and the counter."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ def maintain_rows(
     every: str | None = None,
     *,
     training: bool = False,
+    extend: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
     """Keep each series' matrix row current, correcting or withdrawing it on late readings.
 
@@ -25,7 +28,7 @@ def maintain_rows(
     """
     spark, key_type = readings.sparkSession, dict(readings.dtypes)[key]
     stored = StoredMatrix(
-        spark, f"{output}/table", grid, training=training, key=key, key_type=key_type
+        spark, f"{output}/table", grid, training=training, key=key, key_type=key_type, extend=extend
     )
     query = (
         writer(readings, output, every)

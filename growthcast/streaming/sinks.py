@@ -31,6 +31,10 @@ class StreamJob:
             self.stop()
         return self
 
+    def checked(self) -> DataFrame:
+        """The table and the quarantine together, with a null reason for the rows of the table."""
+        return self.table().unionByName(self.quarantine(), allowMissingColumns=True)
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
