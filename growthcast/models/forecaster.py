@@ -72,7 +72,7 @@ class Forecaster:
         return LinearModel(weights, self.model.get("intercept")).coefficients(spark)
 
     def save(self, spark: SparkSession, root: str, replacing: Version | None = None) -> None:
-        """Publish the forecaster at `root`. With `replacing`, fail unless that is still in force."""
+        """Publish the forecaster at `root`. With `replacing`, fail unless that is in force."""
         names = {"features": self.features, "inputs": self.inputs, "target": self.target}
         stages = [*self.enrichers, FeatureCheck(**names, grid=asdict(self.grid)), self.model]
         output = Output(spark, root)

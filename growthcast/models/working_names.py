@@ -3,7 +3,7 @@
 Splitting, fitting and scoring add columns of their own, such as split_name, label and predicted,
 and MLlib trips over dots and quotes. So they never see a name that the caller chose. Only the
 library's own forms stay as they are, since no working column looks like them: a counter at an age,
-a calendar part, and the growth of either. A custom regressor may read those by name.
+a time feature, and the growth of either. A custom regressor may read those by name.
 """
 
 import re
@@ -12,7 +12,8 @@ from collections.abc import Iterable, Sequence
 from growthcast.operators.columns import free_names
 from growthcast.operators.enrichers import CALENDAR_COLUMNS
 
-_OWN_FORM = re.compile(rf"(?:derivative_)?(?:[a-z]+_[0-9]+|{'|'.join(CALENDAR_COLUMNS)})")
+_TIME_FEATURES = "|".join([*CALENDAR_COLUMNS, "raw_timestamp"])
+_OWN_FORM = re.compile(rf"(?:derivative_)?(?:[a-z]+_[0-9]+|{_TIME_FEATURES})")
 
 
 def working_names(columns: Sequence[str], beside: Iterable[str] = ()) -> list[str]:

@@ -50,7 +50,7 @@ def _steps(first: str, last: str) -> str:
 def _steps_within(age: str, grid: Grid) -> str:
     """SQL for the number of grid steps at or before an age that isn't negative."""
     if grid.uneven:
-        return sum_of(f"IF({age} < {offset}, 0L, 1L)" for offset in grid.offsets)
+        return sum_of(f"bigint({age} >= {offset})" for offset in grid.offsets)
     return f"least({age} DIV {grid.step_sec}, {grid.steps})"
 
 

@@ -86,7 +86,8 @@ class Recipe:
         key, target = matrix.columns[0], self.target or grid.target_column
         matrix = self.without_future(matrix, grid)
         if enrichers is None:
-            require_columns(matrix, self.grid.step_columns if self.grid and not self.features else ())
+            if self.grid and not self.features:
+                require_columns(matrix, self.grid.step_columns)
             inputs = numeric_columns(matrix, exclude=[key, "ts", target])
             enrichers = regression_enrichers(grid, inputs, taken=matrix.columns)
         return prepare_examples(matrix, enrichers, self.features, target, key, grid=grid)
@@ -107,11 +108,12 @@ class TrainingRun:
         return {name: publish_table(table, f"{output}/{name}") for name, table in tables}
 
     def _tables(self) -> dict[str, DataFrame]:
+        spark = self.cleaning_report.sparkSession
         return {
             "cleaning": self.cleaning_report,
             "metrics": self.evaluation.metrics,
             # Published even without rows, to replace the coefficients of an earlier run.
-            "coefficients": self.training.forecaster.coefficients(self.cleaning_report.sparkSession),
+            "coefficients": self.training.forecaster.coefficients(spark),
             "residuals": with_residuals(self.evaluation.forecasts),
             "histogram": error_histogram(self.evaluation.forecasts, ["split_name"]),
             "breakdown": self.training.breakdown(),

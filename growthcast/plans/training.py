@@ -83,7 +83,7 @@ def prepare_examples(
     *inputs, label = working = working_names([*names, target], beside=[key, time_col])
     renamed = (f"{quoted(name)} AS {own}" for name, own in zip([*names, target], working))
     rows = drop_incomplete(enriched.selectExpr(quoted(key), quoted(time_col), *renamed), working)
-    return Examples(rows, chain, inputs, label, key, time_col, names, target, grid)
+    return Examples(rows, chain, tuple(inputs), label, key, time_col, tuple(names), target, grid)
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Training:
 
     @property
     def scored(self) -> DataFrame:
-        """The rows of both sides under their working names, with split_name, actual and predicted."""
+        """The rows of both sides, by working names, with split_name, actual and predicted."""
         rows = self.forecaster.model.transform(self.split.rows)
         return with_columns(rows, {"actual": f"double({quoted(self.examples.target)})"})
 

@@ -82,7 +82,7 @@ def _cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_hit_classifiers(
     spark: SparkSession, data_dir: str, checkpoints: Sequence[Sequence[int]]
 ) -> list[str]:
-    """Fit a classifier to the cleaned archive for each list of hours. Returns where each is saved."""
+    """Fit and save a classifier of the cleaned archive for each list of hours. Gives the paths."""
     matrix = _cleaned_csv(spark, data_dir)
 
     def fit_and_save(hours: Sequence[int]) -> str:

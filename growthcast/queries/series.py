@@ -85,7 +85,7 @@ def resample_cubic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views on the same grid by four methods, from points that are shuffled and stored only once."""
+    """Views on the same grid by four methods, from points that are shuffled and stored once."""
     root = new_work_folder(spark, "points")
     store_points(read_readings(spark, data_dir), root)
     points = load_points(spark, root)

@@ -63,7 +63,8 @@ class Lookup:
     def of(cls, wanted: DataFrame, buckets: int) -> "Lookup":
         """Prepare a lookup of these key columns in folders of at most so many buckets."""
         keys, lead = materialize(wanted.distinct()), wanted.schema[0]
-        count, touched = keys.agg(F.count("*"), F.collect_set(_bucket(keys.columns, buckets))).first()
+        bucket = _bucket(keys.columns, buckets)
+        count, touched = keys.agg(F.count("*"), F.collect_set(bucket)).first()
         condition = None
         if count <= LISTED_KEYS and isinstance(lead.dataType, (IntegralType, StringType)):
             literal = text if isinstance(lead.dataType, StringType) else str
@@ -75,7 +76,7 @@ class Lookup:
 
 @dataclass(frozen=True)
 class KeyBuckets:
-    """A written folder: at most how many `rows` it has, in how many `buckets`, and the `empty` ones.
+    """A written folder: a bound on its `rows`, its number of `buckets`, and the `empty` ones.
 
     A folder without this record has 0 buckets, and is read whole.
     """
@@ -123,8 +124,8 @@ class KeyBuckets:
         """
         paths = [self.path]
         if self.buckets:
-            touched = {b % self.buckets for b in (lookup.buckets if lookup else range(self.buckets))}
-            touched.difference_update(self.empty)
+            wanted = lookup.buckets if lookup else range(self.buckets)
+            touched = {bucket % self.buckets for bucket in wanted}.difference(self.empty)
             if not touched:
                 return small_table(spark, [], columns)
             if len(touched) < self.buckets - len(self.empty):

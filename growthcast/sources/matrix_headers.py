@@ -36,9 +36,8 @@ def views_fields(age: int) -> list[str]:
 
 def column_names(header: Iterable[str | None]) -> list[str]:
     """A distinct column for each field of one header, with all views named `views_<age>`."""
-    fields = [field or "unnamed" for field in header]
-    ages = map(age_of, fields)
-    return free_names(f if age is None else DEFAULT_GRID.column(age) for f, age in zip(fields, ages))
+    fields = (field or "unnamed" for field in header)
+    return free_names(f if age_of(f) is None else DEFAULT_GRID.column(age_of(f)) for f in fields)
 
 
 def export_layout(grid: Grid | None, fields: Iterable[str] = ()) -> Layout:
@@ -83,5 +82,5 @@ class Headers:
 
     @property
     def partial(self) -> list[str]:
-        """The other fields but the time. As features, they would spoil every row that lacks them."""
+        """The other fields but the time. As features, they would spoil all rows without them."""
         return sorted(self.fields.keys() - {*self.usable, "", TIME_HEADER})

@@ -34,7 +34,7 @@ def first_sightings(listings: DataFrame, forget_after: int) -> DataFrame:
     A name that `forget_after` listings in a row lack is forgotten, and is new if it comes back.
     """
 
-    def update(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(_, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         listing = pd.concat(parts)
         known = np.frombuffer(state.get[0] if state.exists else b"", SIGHTING)
         listed = np.frombuffer(b"".join(listing["fingerprint"]), SIGHTING["fingerprint"])

@@ -154,8 +154,21 @@ HUMAN_TIMES = {
     "March 5th, 2024 at 2 pm": MARCH_5,
     "5th March 2024, 2 p.m.": MARCH_5,
     "2pm on the 1st of March 2024": MARCH_5 - 4 * DAY,
-    "5 mar 2024 09:00 EST": MARCH_5,
-    "05-Mar-24 16:00:00 CEST": MARCH_5,
+    "5 mar 2024 14:00 EST": MARCH_5,
+    "05-Mar-24 14:00:00 CEST": MARCH_5,
+    "2024-03-05 14:00 XYZ": MARCH_5,
+    "2:00 p.m. March 5 2024": MARCH_5,
+    "14:00 UTC March 5 2024": MARCH_5,
+    "14:00 MAR 5 2024": MARCH_5,
+    "17:00:09 +0300 2024-03-05": MARCH_5 + 9,
+    "March 5, 2024 - 14:00": MARCH_5,
+    "5Mar2024 14:00": MARCH_5,
+    "Mar 5 9 AM -05 2024": MARCH_5,
+    "Mar 5 14:00:09,2024": MARCH_5 + 9,
+    "2024-03-05 14:00:09,250": MARCH_5 + 9,
+    "2024-03-05T14": MARCH_5,
+    "2 PM 20240305": MARCH_5,
+    "20240305": MARCH_5 - 14 * HOUR,
     "03/05/2024 14:00": MARCH_5,
     "3/5/2024, 2:00:09 PM": MARCH_5 + 9,
     "03/05/2024 07:30 PM +05:30": MARCH_5,
@@ -173,7 +186,8 @@ HUMAN_TIMES = {
     [
         *(None, "", "soon", "14:00", "March 2024", "Mar 5 14:00", "1709647200", "1|2|3|4"),
         *("Feb 30 2024", "13/13/2024", "3/5/2024 14:60", "3/5/2024 24:00", "3/5/2024 14:00 pm"),
-        *("2024-03-05 14:00 XYZ", "3/5/202", "Smarch 5 2024"),
+        *("3/5/202", "Smarch 5 2024", "5 March 2 PM", "March 2024 2 PM", "3/5/2024 14:00:60"),
+        *("3/5/2024 14:00 +25:00", "3/5/2024 14:00 15:00", "20241305", 20240305, 20240305.5, True),
     ]
 )
 

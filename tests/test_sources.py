@@ -13,6 +13,7 @@ from growthcast.plans.datasets import training_set_from_files
 from growthcast.queries import files
 from growthcast.sources import folders, outputs
 from growthcast.sources.folders import read_folder, read_in_splits
+from growthcast.sources.key_buckets import Sizing
 from growthcast.sources.keyed_table import KeyedTable
 from growthcast.sources.matrix_csv import load_matrix, publish_csv
 from growthcast.sources.matrix_exports import parse_exports, read_exports
@@ -64,9 +65,10 @@ def test_time_columns_are_floored_to_utc_seconds(spark, kind, values, expected):
 
 def test_free_form_times_are_read_without_python(spark, odd_dir):
     readings = files.parse_free_form_times(spark, odd_dir)
-    imported = readings.where("file_name = 'imported/1'")
-    assert dict(imported.select("timestamp", "ts").collect()) == HUMAN_TIMES
-    assert files.parse_epoch(spark, odd_dir).dropna().exceptAll(readings).isEmpty()
+    imported = readings.where("source = 'imported_files' AND file_key = '1'").orderBy("reading_no")
+    assert dict(zip(HUMAN_TIMES, (row.ts for row in imported.collect()))) == HUMAN_TIMES
+    standard = files.parse_epoch(spark, odd_dir).dropna().drop("timestamp")
+    assert standard.exceptAll(readings.where("source = 'series_files'").drop("source")).isEmpty()
     assert "Python" not in plan_of(readings)
 
 
@@ -215,9 +217,8 @@ def test_a_keyed_table_behaves_like_a_dict_across_merges(spark, tmp_path):
 
 def test_a_read_of_one_key_opens_one_bucket_and_few_of_its_rows(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("parquet.page.row.count.limit", 500)
     stored = session.range(100_000).selectExpr("id", "-id AS value")
-    table = KeyedTable(session, str(tmp_path), ["id"], stored.schema)
+    table = KeyedTable(session, str(tmp_path), ["id"], stored.schema, sizing=Sizing(8192))
     table.upsert(stored, "all")
     # An adaptive plan would hide its scan.
     session.conf.set("spark.sql.adaptive.enabled", False)
