@@ -3,17 +3,20 @@
 A few thousand labelled texts hold far more spellings than labels, and a network that embedded all
 of them would learn the texts by heart. So only those are kept that occur more often in one class
 than chance explains, along with the commonest words as context.
+
+Thirty near copies of one toxic text are not thirty witnesses against its harmless words. So a word
+in a passage that an earlier text of its class has counts only as much as its own text is new.
 """
 
 import string
-from itertools import compress
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from growthcast.llm.arrays import hash_strings, offsets_of, runs, spans
+from growthcast.llm.arrays import hash_strings, mix, offsets_of, runs, spans
 from growthcast.llm.classifier import sigmoid
 from growthcast.llm.parcels import unpack
 from growthcast.llm.texts import Words
@@ -61,18 +64,49 @@ def _keys(bare: pa.Array, gram_bytes: int | None) -> Spelling:
     return Spelling.from_lengths(keys, counts)
 
 
-def _document_counts(
-    words: Words, labels: np.ndarray, spelling: Spelling
-) -> tuple[np.ndarray, np.ndarray]:
+class _Witness(NamedTuple):
+    """A labelled text: its words, and those of them that stand in no earlier passage."""
+
+    label: int
+    words: np.ndarray
+    is_new: np.ndarray
+
+    def testify(self, spelling: Spelling, counts: np.ndarray) -> None:
+        """Add up to 1 for each entry of the text. An index that is repeated adds only once."""
+        novelty = self.is_new.mean() if len(self.words) else 1
+        counts[spelling.of(self.words)] += novelty
+        if novelty < 1:
+            counts[spelling.of(self.words[self.is_new])] += 1 - novelty
+
+
+def _witnesses(words: Words, labels: np.ndarray, passage_words: int) -> Iterator[_Witness]:
+    passages = max(len(words.ids) - passage_words + 1, 0)
+    keys = np.repeat(labels.astype(np.uint64), words.counts)[:passages]
+    for step in range(passage_words):
+        keys = mix(keys)
+        keys += words.ids[step : step + passages].view(np.uint32)
+    # With its start in the low bits, sorting puts each passage right after its earlier copies.
+    low_bits = np.uint64(2 ** passages.bit_length() - 1)
+    keys = mix(keys)
+    keys &= ~low_bits
+    keys |= np.arange(passages, dtype=np.uint32)
+    keys.sort()
+    repeats = keys[1:][keys[1:] ^ keys[:-1] <= low_bits] & low_bits
+    is_new = np.ones(len(words.ids), bool)
+    for step in range(passage_words):
+        is_new[repeats + step] = False
+    return map(_Witness, labels, words.by_text(), np.split(is_new, np.cumsum(words.counts)))
+
+
+def _document_counts(texts: list[_Witness], spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
     """The keys that more than one text has, and how many texts of each class have them."""
     keys = np.sort(spelling.entries)
     keys = keys[runs(keys)[0]]
     spelling = spelling._replace(entries=np.searchsorted(keys, spelling.entries))
-    counts = np.zeros((2, len(keys)), np.int32)
-    for label, ids in zip(labels, words.by_text()):
-        # An index that is repeated still adds only once.
-        counts[label][spelling.of(ids)] += 1
-    recurring = counts.sum(axis=0) > 1
+    counts = np.zeros((2, len(keys)), np.float32)
+    for text in texts:
+        text.testify(spelling, counts[text.label])
+    recurring = counts.sum(axis=0).round() > 1
     return keys[recurring], counts[:, recurring]
 
 
@@ -81,14 +115,16 @@ class Lexicon(NamedTuple):
     beliefs: np.ndarray  # that each entry is toxic rather than neutral, from 0 to 1
 
     @classmethod
-    def select(cls, words: Words, labels: np.ndarray, size: int, min_evidence: float) -> "Lexicon":
+    def select(
+        cls, words: Words, labels: np.ndarray, size: int, min_evidence: float, passage_words: int
+    ) -> "Lexicon":
         """At most `size` telling entries, and the context words.
 
         Among so many spellings, some are in a few toxic texts and no others by mere chance. So
         a text that a sure entry already explains counts for less with the doubtful ones.
         """
-        bare = _bare(words.vocabulary)
-        by_size = (_document_counts(words, labels, _keys(bare, size)) for size in _GRAM_BYTES)
+        bare, texts = _bare(words.vocabulary), list(_witnesses(words, labels, passage_words))
+        by_size = (_document_counts(texts, _keys(bare, size)) for size in _GRAM_BYTES)
         keys, counts = map(np.hstack, zip(*by_size))
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         totals = counts.sum(axis=0)
@@ -102,15 +138,16 @@ class Lexicon(NamedTuple):
         per_clean, per_toxic = np.log(_SHARES_IF_TOXIC / shares)
         doubt = per_clean * clean - 1.5 * min_evidence
         sure = cls(keys, sigmoid(per_toxic * toxic + doubt) ** 2)
-        unexplained = sure._unexplained_counts(words, labels)
+        unexplained = sure._unexplained_counts(words.vocabulary, texts)
         support = unexplained + _EXPLAINED_WEIGHT * (toxic - unexplained)
         return cls(keys, np.maximum(sure.beliefs, sigmoid((per_toxic * support + doubt) / 2)))
 
-    def _unexplained_counts(self, words: Words, labels: np.ndarray) -> np.ndarray:
+    def _unexplained_counts(self, vocabulary: pa.Array, texts: list[_Witness]) -> np.ndarray:
         """For each entry, how many toxic texts have it but no entry that is believed toxic."""
-        spelling, counts = self.spell(words.vocabulary), np.zeros(len(self.keys))
-        for entries in map(spelling.of, compress(words.by_text(), labels)):
-            counts[entries] += not (self.beliefs[entries] > 0.5).any()
+        spelling, counts = self.spell(vocabulary), np.zeros(len(self.keys))
+        for text in texts:
+            if text.label and not (self.beliefs[spelling.of(text.words)] > 0.5).any():
+                text.testify(spelling, counts)
         return counts
 
     @property

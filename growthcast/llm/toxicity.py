@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthcast.frames import small_table
-from growthcast.llm.arrays import mix
 from growthcast.llm.classifier import TextClassifier, sigmoid
 from growthcast.llm.labels import draw_labels, training_labels, with_texts
-from growthcast.llm.texts import split_words, text_slices
+from growthcast.llm.texts import split_words
 from growthcast.llm.window_network import NetworkSettings, WindowNetwork, train_network
 from growthcast.workspace import materialize
 
-# Toxic texts are rare, so this share of the sample is set aside for them.
-_TOXIC_SHARE = 0.25
-_SKETCH_SIZE = 16
-
 
 @dataclass(frozen=True)
 class ToxicityClassifier(TextClassifier):
@@ -37,21 +32,28 @@ class ToxicityClassifier(TextClassifier):
         settings: NetworkSettings = NetworkSettings(),
         id_col: str = "doc_id",
         text_col: str = "text",
+        toxic_share: float = 0.25,
     ) -> "ToxicityClassifier":
         """Learn from at most `max_examples` whole labelled texts, of `max_bytes` together.
 
-        They are drawn by a hash of their ids. Rows without an id or a label teach nothing, copies
-        count once, and other columns are ignored. With no toxic examples, no text is found toxic.
+        Nothing else bounds the sample. It is drawn by a hash of the ids. Toxic texts are rare, so
+        `toxic_share` of the places is theirs, and places that one class can't fill go to the other.
+        Equal texts with equal labels count once. Rows without an id or a label teach nothing, and
+        other columns are ignored. With no toxic examples, no text is found toxic.
         """
-        known, toxic = training_labels(labels, label_col, id_col), int(_TOXIC_SHARE * max_examples)
+        if not 0 <= toxic_share <= 1:
+            raise ValueError("toxic_share must lie between 0 and 1")
+        known = training_labels(labels, label_col, id_col)
+        clean, toxic = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+        toxic = min(toxic, max(int(toxic_share * max_examples), max_examples - clean))
         drawn = draw_labels(known.where("label = 1"), toxic, settings.seed).union(
             draw_labels(known.where("label = 0"), max_examples - toxic, settings.seed)
         )
         examples = materialize(with_texts(drawn, docs, id_col, text_col))
-        sample = _within_bytes(examples, max_bytes).toArrow().sort_by("text").sort_by("draw")
+        sample = _within_bytes(examples, max_bytes).groupBy("text", "label").agg(F.min("draw"))
+        sample = sample.toDF("text", "label", "draw").toArrow().sort_by("text").sort_by("draw")
         texts, marks = sample["text"].combine_chunks(), sample["label"].to_numpy()
-        is_new = _first_of_their_kind(texts)
-        return cls(train_network(texts.filter(is_new), marks[is_new], settings))
+        return cls(train_network(texts, marks, settings))
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         windows, scores = self.network.windows(split_words(texts)), np.zeros(len(texts))
@@ -68,19 +70,3 @@ def _within_bytes(examples: DataFrame, budget: int) -> DataFrame:
             budget -= size
             chosen.append([identity])
     return examples.join(F.broadcast(small_table(examples.sparkSession, chosen, "id BIGINT")), "id")
-
-
-def _first_of_their_kind(texts: pa.Array) -> np.ndarray:
-    """False for a text that mostly repeats earlier ones, judged by its smallest phrase hashes.
-
-    Thirty near copies of one toxic text would make all its harmless words look toxic.
-    """
-    seen, is_new = set(), []
-    for rows in text_slices(texts):
-        words = split_words(texts[rows])
-        for hashes in np.split(words.hashes(), np.cumsum(words.counts))[:-1]:
-            phrases = mix(mix(mix(hashes) + np.roll(hashes, 1)) + np.roll(hashes, 2))
-            sketch = set(np.sort(phrases)[:_SKETCH_SIZE].tolist())
-            is_new.append(len(sketch & seen) < 0.75 * len(sketch))
-            seen |= sketch
-    return np.array(is_new, bool)

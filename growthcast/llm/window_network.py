@@ -28,6 +28,7 @@ class NetworkSettings:
     hidden: int = 8  # for each direction
     lexicon_size: int = 16_384
     min_evidence: float = 5.5  # the log-likelihood ratio that earns a place in the lexicon
+    passage_words: int = 9  # so many words in a row, if seen before, are weaker evidence
     rounds: int = 4
     steps_per_round: int = 60
     batch: int = 96
@@ -144,7 +145,8 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings
     words, random = split_words(texts), np.random.default_rng(settings.seed)
     # Arrow keeps what it has freed, and NumPy could not use that.
     pa.default_memory_pool().release_unused()
-    lexicon = Lexicon.select(words, labels, settings.lexicon_size, settings.min_evidence)
+    selection = settings.lexicon_size, settings.min_evidence, settings.passage_words
+    lexicon = Lexicon.select(words, labels, *selection)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
     prior = _initial_embedding(lexicon, settings, random)
     weights["embedding"] = prior.copy()

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from growthcast.llm import queries, toxicity
 from growthcast.llm.boosting import Boosting
 from growthcast.llm.classifier import sigmoid
 from growthcast.llm.labels import is_held_out
 from growthcast.llm.quality import QualityClassifier
+from growthcast.llm.recurrent import forward, initial_weights
 from growthcast.llm.text_statistics import text_statistics
 from growthcast.llm.texts import split_words
 from growthcast.llm.toxicity import ToxicityClassifier
@@ -192,6 +194,96 @@ def test_the_toxicity_sample_keeps_its_bounds_and_counts_copies_once(spark, tabl
     texts, _ = ToxicityClassifier.fit(*tables, max_bytes=5000).network
     assert 4000 < len("".join(texts.to_pylist()).encode()) <= 5000
 
-    copies = [with_words(prose(0, 400), ["added"], seed) for seed in range(5)]
-    is_new = toxicity._first_of_their_kind(pa.array([*copies, prose(1, 400)]))
-    assert list(is_new) == [True, False, False, False, False, True]
+    texts, labels = ToxicityClassifier.fit(*tables, max_examples=400, toxic_share=0.9).network
+    assert len(texts) >= 398 and labels.sum() == 59
+    texts, labels = ToxicityClassifier.fit(*tables, max_examples=403, toxic_share=0.01).network
+    assert (len(texts), labels.sum()) == (402, 59)
+
+
+@pytest.mark.parametrize("own_words", [40, 200])
+def test_shared_boilerplate_costs_no_labelled_text(spark, tmp_path, monkeypatch, own_words):
+    footer, toxic = prose(999, 600), range(0, 500, 7)
+    bodies = (with_words(prose(i, own_words), INSULTS[:2] * (i in toxic), i) for i in range(500))
+    docs = documents(spark, [f"{body} {footer}" for body in bodies])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = rows_of(spark, [(i, 1, int(i in toxic)) for i in range(500)], LABELS)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    sizes = []
+    monkeypatch.setattr(
+        toxicity, "train_network", lambda *a: sizes.append(len(a[0])) or train_network(*a)
+    )
+    scores = queries.toxicity_scores(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in scores if row.predicted} == set(toxic)
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert {row.doc_id for row in kept} == set(range(500)) - set(toxic)
+    assert sizes == [sum(not row.held_out for row in scores)] * 2
+
+
+def test_the_word_before_an_insult_can_decide_the_label():
+    def example_with_context(number: int) -> str:
+        """Both classes have the same words, and only their order differs."""
+        added = ["ba grobnik", "never"] if number % 2 else ["never grobnik", "ba"]
+        return with_words(prose(number, 20), added, number)
+
+    texts, labels = pa.array(map(example_with_context, range(1000))), np.arange(1000) % 2
+    network = train_network(texts[:800], labels[:800], NetworkSettings())
+    assert list(ToxicityClassifier(network).score_texts(texts[800:]) > 0.5) == list(labels[800:])
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words():
+    texts, _, labels = zip(*map(example, range(400)))
+    original = with_words(prose(7, 300), [*INSULTS, "teapot", "meadow"], 0)
+    copies = [with_words(original, ["added"], seed) for seed in range(40)]
+    marks = np.array([*labels, *[1] * len(copies)])
+    network = train_network(pa.array([*texts, *copies]), marks, NetworkSettings())
+    harmless = with_words(prose(8, 100), ["teapot", "meadow"], 0)
+    scores = ToxicityClassifier(network).score_texts(pa.array([harmless, original]))
+    assert list(scores > 0.5) == [False, True]
+
+
+def test_the_forward_pass_matches_a_plain_loop():
+    chance = np.random.default_rng(0)
+    shapes = initial_weights(3, 4, chance).items()
+    weights = {name: chance.normal(size=values.shape) for name, values in shapes}
+
+    def states(words: np.ndarray, direction: int) -> list[np.ndarray]:
+        w, u, b = (np.split(weights[n][direction], 3) for n in ("input", "recurrent", "gate_bias"))
+        found = [np.zeros(4)]
+        for word in words:
+            update = 1 / (1 + np.exp(-(w[0] @ word + u[0] @ found[-1] + b[0][:, 0])))
+            reset = 1 / (1 + np.exp(-(w[1] @ word + u[1] @ found[-1] + b[1][:, 0])))
+            candidate = np.tanh(w[2] @ word + reset * (u[2] @ found[-1]) + b[2][:, 0])
+            found.append((1 - update) * found[-1] + update * candidate)
+        return found[1:]
+
+    def logit(words: np.ndarray, length: int) -> float:
+        both = np.hstack([states(words, 0), states(words[::-1], 1)[::-1]])[:length]
+        attention = np.exp(both @ weights["attention"])
+        return attention @ both / attention.sum() @ weights["output"] + weights["output_bias"][0]
+
+    inputs, lengths = chance.normal(size=(7, 3, 3)), np.array([7, 1, 4])
+    found = forward(weights, inputs, np.arange(7)[:, None] < lengths).logits
+    np.testing.assert_allclose(found, [logit(inputs[..., i], n) for i, n in enumerate(lengths)])
+
+
+def test_every_split_is_the_best_of_all_that_could_be_tried():
+    chance = np.random.default_rng(3)
+    values = chance.integers(0, 9, (400, 4)).astype(float)
+    labels = (values[:, 1] * values[:, 3] + chance.normal(0, 9, 400) > 14).astype(int)
+    forest = Boosting(trees=1, depth=3).fit(values, labels)
+    prior = sigmoid(forest.bias)
+
+    def fit_of(rows: np.ndarray, feature: int, cut: float) -> float:
+        sides = [rows[values[rows, feature] <= cut], rows[values[rows, feature] > cut]]
+        sides = sides if min(map(len, sides)) >= 5 else [rows]
+        curvatures = (len(side) * prior * (1 - prior) + 1 for side in sides)
+        return sum((labels[side] - prior).sum() ** 2 / c for side, c in zip(sides, curvatures))
+
+    members = {0: np.arange(400)}
+    for node, (feature, cut) in enumerate(zip(forest.features[0], forest.thresholds[0])):
+        rows = members[node]
+        best = max(fit_of(rows, other, edge) for other in range(4) for edge in range(9))
+        assert fit_of(rows, feature, cut) == pytest.approx(best)
+        goes_right = values[rows, feature] > cut
+        members |= {2 * node + 1: rows[~goes_right], 2 * node + 2: rows[goes_right]}
