@@ -4,8 +4,8 @@ A cell of the product counts the shingles that two documents share. Bounds that
 sizes leave out nearly all of it, and can't lose a link:
 
 - A document with too many shingles of its own reaches the threshold with nobody.
-- Two documents must share one of the rarest few shingles of each. So the product falls apart into
-  *neighbourhoods*, the components of that relation, and common boilerplate joins nothing.
+- Two documents must share one of the rarest few shingles of each. So rows are placed in blocks by
+  those columns (see `neighbourhoods`), and common boilerplate joins nothing.
 - Sizes must lie within the threshold of each other, which rules out whole pairs of blocks.
 
 *Twins*, documents with equal rows, are multiplied once. They include exact copies, and copies that
@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthcast.llm.arrays import factorize, offsets_of, owners_of, spans
-from growthcast.llm.columns import salt_of, uniform_draw, with_group_minimum
+from growthcast.llm.arrays import from_lists
+from growthcast.llm.columns import salt_of, uniform_draw
 from growthcast.llm.components import connected_components, smallest_reachable
 from growthcast.llm.incidence import ENTRY, incidence_rows
-from growthcast.llm.parcels import unpack
+from growthcast.llm.neighbourhoods import in_neighbourhoods
+from growthcast.llm.parcels import records_of, unpack
 from growthcast.llm.sparse_product import Block, overlaps
-from growthcast.llm.texts import Batches, text_slices
+from growthcast.llm.texts import Batches
 from growthcast.operators.joins import broadcast_if_small
 from growthcast.session import shuffle_tasks
 from growthcast.workspace import materialize
@@ -36,6 +37,7 @@ from growthcast.workspace import materialize
 _BLOCK_ENTRIES = 2**20
 _SIZE_BAND = 1.1  # the ratio of the largest size in a band to the smallest
 _LOTS = 4096  # the known clusters of a neighbourhood are hashed into this many
+_ROW_FIELDS = ("twins", "id", "size", "members", "entries", "earlier")
 
 
 def jaccard_components(
@@ -55,10 +57,10 @@ def jaccard_components(
     memory only in that of `block_rows`. Without `count_links`, and so without n_links, such a group
     takes about linear time.
 
-    A text with fewer words than a shingle is one shingle. One that is null or has no words has
-    none, and links with nothing. Nor does a row with a null id, whose component is null. Repeated
-    rows link like any copies, and linked rows that share an id share a component. No rows give no
-    rows, and other columns are ignored.
+    Long texts are read whole, and one with fewer words than a shingle is one shingle. One that is
+    null or has no words has none, and links with nothing. Nor does a row with a null id, whose
+    component is null. Repeated rows link like any copies, and linked rows that share an id share a
+    component. No rows give no rows, and other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -76,7 +78,7 @@ def jaccard_components(
             F.collect_set("salt").alias("salts"),
         )
     )
-    forests = _forests(_with_neighbourhoods(classes), ratio, block_rows, count_links)
+    forests = _forests(in_neighbourhoods(classes, ratio), ratio, block_rows, count_links)
     outcomes = candidates.join(_outcomes(classes, forests, ratio), ["twins", "salt"])
     everyone = outcomes.unionByName(rows.where("prefix = 0"), allowMissingColumns=True)
     result = everyone.select(
@@ -104,29 +106,6 @@ def _is_link(overlap, size, other_size, threshold: Fraction):
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
 
 
-def _with_neighbourhoods(classes: DataFrame) -> DataFrame:
-    """Add `neighbourhood`: the smallest id that can be reached through shared prefix columns."""
-
-    def meetings(batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Ids that meet at a place belong together. A batch sends just one id to each column.
-
-        An id is a place too. If it equals a column's name, that only merges two neighbourhoods.
-        """
-        for piece in (batch[rows] for batch in batches for rows in text_slices(batch["entries"])):
-            entries, per_row = unpack(piece["entries"], ENTRY)
-            ids, prefix = piece["id"].to_numpy(), piece["prefix"].to_numpy()
-            columns, numbers = factorize(entries["column"][spans(offsets_of(per_row)[:-1], prefix)])
-            places = np.concatenate([ids, columns])
-            sent = ids[smallest_reachable(owners_of(prefix), len(ids) + numbers, len(places))]
-            yield pa.record_batch({"place": np.append(places, ids), "id": np.append(sent, ids)})
-
-    ordered = classes.select("id", "prefix", "entries").sortWithinPartitions("id")
-    met = materialize(ordered.mapInArrow(meetings, "place BIGINT, id BIGINT"))
-    edges = with_group_minimum(met, "place", "id", "first").select("id", "first")
-    rooted = classes.join(connected_components(edges).toDF("id", "root"), "id", "left")
-    return rooted.withColumn("neighbourhood", F.coalesce("root", "id")).drop("root")
-
-
 def _forests(
     classes: DataFrame, threshold: Fraction, block_rows: int, count_links: bool
 ) -> DataFrame:
@@ -172,7 +151,7 @@ def _blocks(classes: DataFrame, block_rows: int) -> DataFrame:
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
             F.when(F.min("cluster") == F.max("cluster"), F.min("cluster")).alias("cluster"),
-            F.collect_list(F.struct("twins", "id", "size", "members", "entries")).alias("rows"),
+            F.collect_list(F.struct(*_ROW_FIELDS)).alias("rows"),
         )
     )
 
@@ -233,6 +212,9 @@ def _forest(
     linked = _is_link(overlaps(block, other), sizes[ours, None], sizes[theirs], threshold)
     if right is None:
         linked = np.triu(linked, 1)
+    if linked.any():
+        # A pair counts only in the first neighbourhood that it shares.
+        linked &= overlaps(_earlier_visits(rows[ours]), _earlier_visits(rows[theirs])) == 0
 
     links = np.zeros(len(rows), np.int64)
     links[ours] += np.einsum("ij,j->i", linked, members[theirs])
@@ -248,6 +230,12 @@ def _forest(
     return pa.record_batch(forest).filter(links > 0)
 
 
+def _earlier_visits(rows: pa.StructArray) -> Block:
+    """The rows by the neighbourhoods that they were in before this one."""
+    visited, per_row = from_lists(rows.field("earlier"))
+    return Block.from_rows(records_of(ENTRY, column=visited, weight=1), per_row)
+
+
 def _outcomes(classes: DataFrame, forests: DataFrame, threshold: Fraction) -> DataFrame:
     """Per class of twins and salt: each member's `links`, and its `component` if it has any."""
     outside = forests.groupBy("twins").agg(F.sum("links").alias("outside"))

@@ -85,6 +85,32 @@ def test_without_counts_a_large_group_takes_about_as_many_tiles_as_blocks(spark,
     assert 40 < sum(tiles) < 60
 
 
+def quoting(count: int, pool: int) -> list[str]:
+    """Texts of six passages each, drawn from a pool."""
+    passages, chance = [numbered(0, 20, f"p{i}-") for i in range(pool)], random.Random(count)
+    return [" ".join(chance.sample(passages, 6)) for _ in range(count)]
+
+
+def test_tiles_grow_in_proportion_where_texts_merely_share_passages(spark, monkeypatch):
+    tiles, multiply = [], jaccard._multiply
+
+    def counting(blocks, pairs, threshold):
+        tiles.append(blocks.count() + pairs.count())
+        return multiply(blocks, pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    for count in (1500, 3000):
+        found = jaccard_components(documents(spark, quoting(count, count // 4)), block_rows=32)
+        assert found.where("n_links > 0").isEmpty()
+    assert tiles[1] < 2.2 * tiles[0] and tiles[1] < (3000 / 32) ** 2 / 2 / 5
+
+
+def test_pairs_that_meet_in_several_neighbourhoods_link_once(spark):
+    texts = quoting(300, 14)
+    found = jaccard_components(documents(spark, texts), threshold=0.55, block_rows=32)
+    assert as_tuples(found) == by_all_pairs(texts, percent=55)
+
+
 def test_other_widths_and_thresholds(spark, texts):
     found = jaccard_components(documents(spark, texts), 2, 0.4, block_rows=32)
     assert as_tuples(found) == by_all_pairs(texts, 2, 40)
@@ -105,8 +131,8 @@ def test_no_rows_and_no_words(spark):
 
 def test_a_common_passage_is_one_column_and_makes_no_candidates(spark):
     passage = numbered(0, 54)
-    quoting = (f"{passage} {numbered(0, 30, f'd{i}-')}" for i in range(30))
-    docs = documents(spark, [passage, *quoting])
+    longer = (f"{passage} {numbered(0, 30, f'd{i}-')}" for i in range(30))
+    docs = documents(spark, [passage, *longer])
     rows = incidence_rows(docs, 5, Fraction(3, 4), "doc_id", "text").collect()
     assert {row.shared for row in rows} == {50}
     assert [(row.id, len(row.entries)) for row in rows if row.prefix] == [(0, ENTRY.itemsize)]
