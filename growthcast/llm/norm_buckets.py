@@ -7,6 +7,8 @@ k-th best score so far, a vector of the bucket needs a cosine of at least
 
 Above 1, the query is finished. Near 1, only a narrow cone qualifies, and a few coordinates rule
 most vectors out. Otherwise only length prunes. Whatever is left is multiplied out.
+
+Bounds are always doubles. Products of whole numbers are too, but only while that is exact.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from growthcast.llm.arrays import from_lists, owners_of, runs, spans
+from growthcast.llm.arrays import from_lists, offsets_of, owners_of, runs, spans
 
 _BUCKET_ROWS = 1024
 _SMALLEST_BUCKET = 32
@@ -25,6 +27,11 @@ _FOCUS_COORDINATES = 4
 _NARROW_CONE = 0.8  # the local threshold from which coordinates prune
 # Every bound is loosened by this share, so that rounding never prunes a true result.
 SLACK = 1e-9
+# No partial sum exceeds the product of the two lengths, and up to here doubles count exactly.
+_EXACT_IN_DOUBLES = 2.0**52
+# Below this share of a block's pairs, multiplying just the survivors beats a matrix product.
+_SPARSE_SHARE = 1 / 8
+_CELLS_AT_ONCE = 2**20
 
 
 class Vectors(NamedTuple):
@@ -37,18 +44,38 @@ class Vectors(NamedTuple):
 
 
 def to_vectors(rows: pa.Table, width: int) -> Vectors:
-    """The columns `id`, `vector` and `norm` as arrays, with short vectors padded by zeros."""
+    """The columns `id`, `vector` and `norm` as arrays, each vector cut or padded to this width."""
     flat, lengths = from_lists(rows["vector"].combine_chunks())
-    values = np.zeros((rows.num_rows, width))
-    values[np.arange(width) < lengths[:, None]] = flat
+    values = np.zeros((rows.num_rows, width), flat.dtype)
+    kept = spans(offsets_of(lengths)[:-1], np.minimum(lengths, width))
+    values[np.arange(width) < lengths[:, None]] = flat[kept]
     return Vectors(rows["id"].to_numpy(), values, rows["norm"].to_numpy())
 
 
+def _score_type(queries: Vectors, candidates: Vectors) -> type:
+    """Python's own integers where doubles could round a product of whole numbers."""
+    is_whole = queries.values.dtype.kind == candidates.values.dtype.kind == "i"
+    reach = queries.norms.max(initial=0) * candidates.norms.max(initial=0)
+    return object if is_whole and reach >= _EXACT_IN_DOUBLES else float
+
+
+def _products(queries: Vectors, bucket: Vectors, possible: np.ndarray) -> tuple[np.ndarray, int]:
+    """Queries by candidates: at least the possible products. And how many were multiplied out."""
+    kind = _score_type(queries, bucket)
+    left, right = (side.values.astype(kind, copy=False) for side in (queries, bucket))
+    if possible.sum() >= _SPARSE_SHARE * possible.size:
+        return left @ right.T, possible.size
+    scores, pairs = np.full(possible.shape, -np.inf, kind), np.array(np.nonzero(possible))
+    for rows, hits in np.array_split(pairs, pairs.size * left.shape[1] // _CELLS_AT_ONCE + 1, 1):
+        scores[rows, hits] = (left[rows] * right[hits]).sum(axis=1)
+    return scores, pairs.shape[1]
+
+
 class Best:
     """Each query's k best candidates so far, best first. An open place scores minus infinity."""
 
-    def __init__(self, queries: int, k: int):
-        self.scores = np.full((queries, k), -np.inf)
+    def __init__(self, queries: int, k: int, score_type: type = float):
+        self.scores = np.full((queries, k), -np.inf, score_type)
         self.ids = np.zeros((queries, k), np.int64)
         self.products = 0  # how many were multiplied out
 
@@ -58,7 +85,7 @@ class Best:
         rows = np.concatenate([touched[owners_of(places)], rows])
         ids = np.concatenate([self.ids[touched].ravel(), ids])
         scores = np.concatenate([self.scores[touched].ravel(), scores])
-        order = np.lexsort((ids, -scores, rows))
+        order = np.lexsort((ids, -np.unique(scores, return_inverse=True)[1], rows))
         winners = order[spans(runs(rows[order])[0], places)].reshape(-1, k)
         self.ids[touched], self.scores[touched] = ids[winners], scores[winners]
 
@@ -101,21 +128,21 @@ def search_tile(
     queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, skip_own_id: bool
 ) -> Best:
     """Each query's k best candidates among those that score at least its floor."""
-    best = Best(len(queries.ids), k)
+    best = Best(len(queries.ids), k, _score_type(queries, candidates))
 
     def verify(rows: np.ndarray, possible: np.ndarray, bucket: Vectors) -> None:
         if skip_own_id:
             possible &= queries.ids[rows, None] != bucket.ids
         needed = np.flatnonzero(possible.any(axis=0))
-        ids, scores = bucket.ids[needed], queries.values[rows] @ bucket.values[needed].T
-        best.products += scores.size
+        scores, products = _products(queries.take(rows), bucket.take(needed), possible[:, needed])
+        ids, best.products = bucket.ids[needed], best.products + products
         last_score, last_id = best.scores[rows, -1:], best.ids[rows, -1:]
         better = (scores > last_score) | (scores == last_score) & (ids < last_id)
         at, hits = np.nonzero(better & possible[:, needed] & (scores >= floors[rows, None]))
         best.offer(rows[at], ids[hits], scores[at, hits])
 
     for bucket in _buckets(candidates):
-        to_beat = np.maximum(floors, best.scores[:, -1])
+        to_beat = np.maximum(floors, best.scores[:, -1].astype(float))
         reach = queries.norms * bucket.norms[0]
         # With a zero vector every product is 0, which either can or can't be enough.
         hopeless = np.where(to_beat > 0, 2.0, -1.0)

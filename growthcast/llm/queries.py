@@ -1,5 +1,6 @@
 """Each corpus operator, with production settings, over a whole table of a data folder."""
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,13 +79,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def in_steps(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        # Unlike `floor`, this leaves NaN and infinity as they are, so that their vectors drop out.
-        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int")
+        too_large = F.raise_error("An embedding has a component too large for whole steps")
+        # NaN and infinity become null, so that their vectors drop out.
+        in_range = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return in_range.when(F.abs(component) < math.inf, too_large)
 
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
-    nearest = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
-    return nearest.withColumn("score", F.col("score").try_cast("bigint"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 16 equal shards, and its shard if there were one more."""
+    """Each document's place among 16 equal shards, and its shard if there were one more.
+
+    Size and checksum cover the whole text, however long, and a null text is empty.
+    """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text_of("text")).cast("bigint") + 1).alias("size"),

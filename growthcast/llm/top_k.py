@@ -5,6 +5,7 @@
 3. Each band and its queries are cut into tiles of bounded size, which `search_tile` prunes.
 4. The tiles' results are merged per query.
 
+Vectors with far more components than the others get tiles of their own, so none is padded much.
 Neither side is broadcast or collected, so both may be of any size.
 """
 
@@ -13,18 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from growthcast.frames import small_table
-from growthcast.llm.norm_buckets import SLACK, search_tile, to_vectors
+from growthcast.llm.norm_buckets import SLACK, Vectors, search_tile, to_vectors
 from growthcast.llm.texts import Batches
 from growthcast.workspace import materialize
 
 _SEED_ROWS = 1024
 # A band spans a factor of 2 ** (1 / 2), so doubles allow only some two thousand bands.
 _BANDS_PER_DOUBLING = 2
-_TILE = ("band", "part", "block")
+# A shape spans a factor of 8 in the number of components, so there are fewer than this.
+_SHAPES = 16
+_TILE = ("band", "shape", "part", "block")
+# Whole scores travel as decimals, cut off here, since one that overflows may yet be outranked.
+_SCORE_DIGITS = 20
 
 
 def top_inner_products(
@@ -38,59 +45,93 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's `k` highest products: query_id, rank from 1, the candidate's id, and score.
 
-    Ties go to the smaller id, and a query with fewer candidates gets them all. Scores are doubles,
-    so they are exact for whole-number components while they stay under 2 ** 53. Each side of a
-    tile holds about `tile_cells` components.
+    Ties go to the smaller id, and a query with fewer candidates gets them all. If both sides hold
+    integers, scores are exact BIGINTs, and a result beyond that range fails the job. Otherwise they
+    are doubles. Each side of a tile holds about `tile_cells` components, or one longer vector.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Shorter
     vectors, the empty one included, are padded with zeros. A repeated candidate can take several
-    ranks, while queries that share an id share one ranking. Other columns are ignored.
+    ranks, while queries that share an id share one ranking. An empty side gives no rows, and other
+    columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = _usable(queries, id_col, vector_col).distinct()
-    candidates = materialize(_usable(candidates, id_col, vector_col).withColumn("band", _band()))
-    widest = F.max(F.size("vector")).alias("width")
-    summary = F.count("*").alias("rows"), F.max("norm").alias("longest"), widest
+    kinds = (side.schema[vector_col].dataType.elementType for side in (queries, candidates))
+    is_whole = all(isinstance(kind, IntegralType) for kind in kinds)
+    typed = F.col(id_col).cast("bigint"), F.col(vector_col).cast(_vector_type(is_whole))
+    queries = _usable(queries.select(*typed)).distinct()
+    candidates = materialize(_usable(candidates.select(*typed)).withColumn("band", _band()))
+    summary = F.count("*").alias("rows"), F.max("norm").alias("longest"), _widest()
     bands = candidates.groupBy("band").agg(*summary).collect()
-    width = max([1, queries.agg(widest).first().width or 0, *(band.width for band in bands)])
 
-    floored = _with_floors(queries, candidates, k, width, skip_own_id)
-    visits = floored.withColumn("band", F.explode(_bands_in_reach(bands)))
-    layout = F.broadcast(_tile_layout(visits, bands, max(tile_cells // width, 1)))
-    query_tiles = visits.join(layout, "band").withColumns(
-        {"block": _one_of("blocks"), "part": _each_of("parts")}
+    floored = _with_floors(queries, _seeds(candidates, bands, tile_cells), k, skip_own_id)
+    visits = floored.withColumns({"band": F.explode(_bands_in_reach(bands)), "shape": _shape()})
+    layout = F.broadcast(_tile_layout(visits, bands, tile_cells))
+    # Components that the other side lacks add nothing to a product.
+    needed = F.slice("vector", 1, F.col("width"))
+    query_tiles = visits.join(layout, ["band", "shape"]).withColumns(
+        {"block": _one_of("blocks"), "part": _each_of("parts"), "vector": needed}
     )
     candidate_tiles = candidates.join(layout, "band").withColumns(
-        {"part": _one_of("parts"), "block": _each_of("blocks")}
+        {"part": _one_of("parts"), "block": _each_of("blocks"), "vector": needed}
     )
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        block, floors = to_vectors(asking, width), asking["floor"].to_numpy()
-        best = search_tile(block, floors, to_vectors(offered, width), k, skip_own_id)
+        block, part = _side_by_side(asking, offered)
+        best = search_tile(block, asking["floor"].to_numpy(), part, k, skip_own_id)
         found = best.scores > -np.inf
-        query_ids = block.ids[np.nonzero(found)[0]]
-        return pa.table({"query_id": query_ids, "id": best.ids[found], "score": best.scores[found]})
+        query_ids, scores = block.ids[np.nonzero(found)[0]], best.scores[found]
+        scores = _as_decimals(scores) if is_whole else scores
+        return pa.table({"query_id": query_ids, "id": best.ids[found], "score": scores})
 
     columns = (*_TILE, "id", "vector", "norm")
     tiles = query_tiles.select(*columns, "floor").groupBy(*_TILE)
     tiles = tiles.cogroup(candidate_tiles.select(*columns).groupBy(*_TILE))
-    hits = tiles.applyInArrow(search, "query_id BIGINT, id BIGINT, score DOUBLE")
+    score_type = f"DECIMAL({_SCORE_DIGITS})" if is_whole else "DOUBLE"
+    hits = tiles.applyInArrow(search, f"query_id BIGINT, id BIGINT, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = hits.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    ranked, score = hits.withColumn("rank", rank).where(F.col("rank") <= k), F.col("score")
+    if is_whole:
+        overflow = F.raise_error(F.format_string("A score of query %d overflows", "query_id"))
+        score = F.coalesce(score.try_cast("bigint"), overflow).alias("score")
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), score)
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def _vector_type(is_whole: bool) -> str:
+    return "array<bigint>" if is_whole else "array<double>"
+
+
+def _as_decimals(scores: np.ndarray) -> pa.Array:
+    limit = 10**_SCORE_DIGITS - 1
+    within = [max(min(int(score), limit), -limit) for score in scores]
+    return pa.array(within, pa.decimal128(_SCORE_DIGITS))
+
+
+def _side_by_side(*sides: pa.Table) -> list[Vectors]:
+    """Two sides at one width, that of the narrower."""
+    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in sides)
+    return [to_vectors(side, width) for side in sides]
+
+
+def _usable(rows: DataFrame) -> DataFrame:
     """id, vector and norm. A null or non-finite component makes the norm so too."""
-    typed = rows.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<double>"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    measured = typed.toDF("id", "vector").withColumn("norm", norm)
+    doubles = F.col("vector").cast("array<double>")
+    norm = F.sqrt(F.aggregate(doubles, F.lit(0.0), lambda total, x: total + x * x))
+    measured = rows.toDF("id", "vector").withColumn("norm", norm)
     return measured.where(F.col("id").isNotNull() & (F.col("norm") < math.inf))
 
 
+def _widest() -> Column:
+    return F.max(F.greatest(F.size("vector"), F.lit(1))).alias("width")
+
+
+def _shape() -> Column:
+    return F.floor(F.log2(F.size("vector") + 1.0) / 3).cast("int")
+
+
 def _band() -> Column:
-    return F.floor(F.log2(F.greatest("norm", F.lit(1e-200))) * _BANDS_PER_DOUBLING).cast("int")
+    by_length = F.floor(F.log2(F.greatest("norm", F.lit(1e-200))) * _BANDS_PER_DOUBLING)
+    return by_length.cast("int") * _SHAPES + _shape()
 
 
 def _one_of(count: str) -> Column:
@@ -101,21 +142,27 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _with_floors(
-    queries: DataFrame, candidates: DataFrame, k: int, width: int, skip_own_id: bool
-) -> DataFrame:
+def _seeds(candidates: DataFrame, bands: list, tile_cells: int) -> pa.Table:
+    """The longest candidates of usual width, at most as many as one side of a tile holds."""
+    _, usual = max(((band.rows, band.width) for band in bands), default=(0, 1))
+    longest = candidates.where(F.size("vector") <= usual).orderBy(F.desc("norm"), "id")
+    return longest.limit(min(_SEED_ROWS, tile_cells // usual)).toArrow()
+
+
+def _with_floors(queries: DataFrame, seeds: pa.Table, k: int, skip_own_id: bool) -> DataFrame:
     """Add `floor`, a score that at least k candidates reach, or else minus infinity."""
-    longest = candidates.orderBy(F.desc("norm"), "id").limit(_SEED_ROWS).toArrow()
-    shared = queries.sparkSession.sparkContext.broadcast(longest)
+    shared = queries.sparkSession.sparkContext.broadcast(seeds)
 
     def add_floors(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block, seeds = to_vectors(pa.table(batch), width), to_vectors(shared.value, width)
-            best = search_tile(block, np.full(batch.num_rows, -np.inf), seeds, k, skip_own_id)
-            floors = best.scores[:, -1] - SLACK * block.norms * seeds.norms.max(initial=0)
-            yield batch.append_column("floor", pa.array(floors))
-
-    schema = "id BIGINT, vector ARRAY<DOUBLE>, norm DOUBLE, floor DOUBLE"
+        # As many queries as there are seeds take no more room than the seeds do.
+        step = shared.value.num_rows or _SEED_ROWS
+        for rows in (piece for batch in batches for piece in pa.table(batch).to_batches(step)):
+            block, longest = _side_by_side(pa.table(rows), shared.value)
+            best = search_tile(block, np.full(rows.num_rows, -np.inf), longest, k, skip_own_id)
+            slack = SLACK * block.norms * longest.norms.max(initial=0)
+            yield rows.append_column("floor", pa.array(best.scores[:, -1].astype(float) - slack))
+
+    schema = f"{queries.schema.toNullable().toDDL()}, floor DOUBLE"
     return materialize(queries.mapInArrow(add_floors, schema))
 
 
@@ -126,13 +173,14 @@ def _bands_in_reach(bands: list) -> Column:
     return F.filter(numbers, lambda _, at: reach[at] * F.col("norm") >= F.col("floor"))
 
 
-def _tile_layout(visits: DataFrame, bands: list, tile_rows: int) -> DataFrame:
-    """Per visited band: how many `parts` its candidates make, and how many `blocks` its queries."""
-    spark = visits.sparkSession
-    rows = {band.band: band.rows for band in bands}
-    per_core = math.ceil(sum(rows.values()) / spark.sparkContext.defaultParallelism)
-    layout = [
-        (band, math.ceil(rows[band] / min(tile_rows, per_core)), math.ceil(visitors / tile_rows))
-        for band, visitors in visits.groupBy("band").count().collect()
-    ]
-    return small_table(spark, layout, "band INT, parts INT, blocks INT")
+def _tile_layout(visits: DataFrame, bands: list, tile_cells: int) -> DataFrame:
+    """Per band and shape of visitor: `width`, the candidates' `parts`, the queries' `blocks`."""
+    spark, known = visits.sparkSession, {band.band: band for band in bands}
+    per_core = math.ceil(sum(band.rows for band in bands) / spark.sparkContext.defaultParallelism)
+    crowds, layout = visits.groupBy("band", "shape").agg(F.count("*"), _widest()).collect(), []
+    for band, shape, visitors, widest in crowds:
+        width = min(widest, known[band].width)
+        tile_rows = max(tile_cells // width, 1)
+        parts = math.ceil(known[band].rows / min(tile_rows, per_core))
+        layout.append((band, shape, width, parts, math.ceil(visitors / tile_rows)))
+    return small_table(spark, layout, "band INT, shape INT, width INT, parts INT, blocks INT")

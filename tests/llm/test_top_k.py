@@ -1,16 +1,18 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from growthcast.llm import norm_buckets, queries
+from growthcast.llm import norm_buckets, queries, top_k
 from growthcast.llm.norm_buckets import Vectors, search_tile
 from growthcast.llm.top_k import top_inner_products
 from tests.compare import plan_of
 from tests.llm.corpus import as_tuples, rows_of, with_clashing_columns
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
+WHOLE = "vec_id BIGINT, embedding ARRAY<BIGINT>"
 
 
 def by_all_products(asking: list, offered: list, k: int) -> list[tuple]:
@@ -80,3 +82,45 @@ def test_the_query_floors_components_and_leaves_out_unusable_vectors(spark, tmp_
     table = rows_of(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
     table.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert as_tuples(queries.nearest_embeddings(spark, tmp_path)) == [(0, 1, 1, 256 * 255 - 128)]
+
+
+def test_whole_scores_are_exact_up_to_64_bits_and_fail_beyond(spark):
+    def nearest(query: list, offered: list, k: int) -> list[tuple]:
+        sides = (rows_of(spark, rows, WHOLE) for rows in ([(-1, query)], list(enumerate(offered))))
+        return [tuple(row[2:]) for row in sorted(top_inner_products(*sides, k).collect())]
+
+    offered = [[2**31, 0], [2**31, 1], [2**31, 3], [0, 2**62 + 2], [1, 1], [-(2**62), 0]]
+    exact = [(2, 2**62 + 3), (3, 2**62 + 2), (1, 2**62 + 1), (0, 2**62), (4, 2**31 + 1)]
+    assert nearest([2**31, 1], offered, 5) == exact
+    with pytest.raises(Exception, match="overflows"):
+        nearest([2**31, 1], offered, 6)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_pruning_in_doubles_loses_no_result_that_only_integers_tell_apart(seed):
+    chance = np.random.default_rng(seed)
+    values = chance.integers(-2, 3, (200, 3)) * 2**29 + chance.integers(-1, 2, (200, 3))
+    side = vectors(values.astype(float))._replace(values=values)
+    best = search_tile(side.take(slice(30)), np.full(30, -np.inf), side, 4, False)
+    products = values[:30] @ values.T
+    np.testing.assert_array_equal(best.ids, np.argsort(-products, axis=1, kind="stable")[:, :4])
+    assert best.scores.tolist() == np.take_along_axis(products, best.ids, 1).tolist()
+
+
+def test_many_queries_at_once_still_save_products():
+    directions = np.random.default_rng(1).normal(size=(20_000, 4))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    floors = np.full(500, -np.inf)
+    best = search_tile(vectors(directions[:500]), floors, vectors(directions), 5, False)
+    assert best.products < 0.1 * 500 * 20_000
+    np.testing.assert_array_equal(best.ids, np.argsort(-(directions[:500] @ directions.T))[:, :5])
+
+
+def test_one_very_long_vector_widens_only_its_own_tile(spark, monkeypatch):
+    layouts, lay_out = [], top_k._tile_layout
+    monkeypatch.setattr(top_k, "_tile_layout", lambda *a: layouts.append(lay_out(*a)) or layouts[0])
+    rows = [(0, [1.0] * 200_000), *((i, [i % 7 - 3.0, i % 11 - 5.0]) for i in range(1, 3000))]
+    table = rows_of(spark, rows, SCHEMA)
+    found = top_inner_products(table.where("vec_id % 50 = 0"), table, 3)
+    assert as_tuples(found) == by_all_products(rows[::50], rows, 3)
+    assert [row.width for row in layouts[0].collect() if row.width > 2] == [200_000]
