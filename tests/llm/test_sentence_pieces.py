@@ -1,5 +1,6 @@
 import os
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from growthcast.llm import merge_dropout, sentence_pieces
+from growthcast.llm.arrays import mix
+from growthcast.llm.piece_vocabulary import pair_key
 from growthcast.llm.queries import load_tokenizer
 from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, as_tuples, documents, prose, rows_of, with_clashing_columns
@@ -102,3 +105,23 @@ def test_odd_ids_and_bytes(spark, tokenizer, library):
     assert as_tuples(decoded) == [(0, ""), (1, "the the"), (2, "�")]
     broken = spark.sql("SELECT 'a' AS doc_id, CAST(X'61FF' AS STRING) AS text")
     assert as_tuples(tokenizer.decode(tokenizer.encode(broken))) == [("a", "a�")]
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_dropout_matches_merging_the_best_kept_pair_again_and_again(tokenizer, library, dropout):
+    def is_kept(place: int, left: str, right: str) -> bool:
+        pair = pair_key(library.piece_to_id(left), library.piece_to_id(right))
+        return (mix(mix(np.array([place])) ^ np.uint64(pair))[0] >> 32) / 2**32 >= dropout
+
+    text = f"{prose(3, 25)} the international {'nation' * 14}"
+    parts = list(enumerate(f" {text}".replace(" ", "▁")))
+    while offers := [
+        (-library.get_score(library.piece_to_id(left + right)), at)
+        for at, ((place, left), (_, right)) in enumerate(pairwise(parts))
+        if library.piece_to_id(left + right) and is_kept(place, left, right)
+    ]:
+        _, at = min(offers)
+        parts[at : at + 2] = [(parts[at][0], parts[at][1] + parts[at + 1][1])]
+    expected = [library.piece_to_id(piece) for _, piece in parts]
+    assert encoded(replace(tokenizer, dropout=dropout), [text]) == [expected]
+    assert expected != library.encode(text)

@@ -1,9 +1,11 @@
+import math
 import re
 import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 
 from growthcast.llm import queries
 from growthcast.llm.sharding import assign_shards, shard_of, write_shards
@@ -72,3 +74,21 @@ def test_the_query_describes_each_text_without_python(spark, tmp_path):
     assert ((placed.grown_shard == placed.shard) | (placed.grown_shard == 16)).all()
     assert_gapless(placed)
     assert not re.search("Python|Arrow|Pandas|RDD|SinglePartition", plan_of(result))
+
+
+def test_shards_and_slots_match_bids_worked_out_one_by_one(spark):
+    def draw(*values: str | int) -> float:
+        """Spark hashes each value with the hash so far as its seed, starting from 42."""
+        seed = 42
+        for value in values:
+            data = value.encode() if isinstance(value, str) else value.to_bytes(4, "little")
+            seed = xxhash.xxh64_intdigest(data, seed)
+        return ((seed >> 12) + 0.5) / 2**52
+
+    weights, shards = [1, 0, 2.5, 4], [[], [], [], []]
+    for key in sorted(range(500), key=lambda key: draw(7, str(key))):
+        bids = [weight / -math.log(draw(str(key), n, 7)) for n, weight in enumerate(weights)]
+        shards[bids.index(max(bids))].append(key)
+    expected = [(key, n, slot) for n, keys in enumerate(shards) for slot, key in enumerate(keys)]
+    found = assign_shards(spark.range(500).toDF("doc_id"), weights, seed=7)
+    assert sorted(found.collect()) == sorted(expected)
