@@ -1,15 +1,18 @@
 """The command line, from a folder of raw files to forecasts."""
 
+import json
+
 import pytest
 
 from growthcast.cli import main
 from growthcast.queries.catalog import all_queries
 from growthcast.reporting import REPORTS_SETTING, load_report
+from growthcast.sources.keyed_table import KeyedTable
 from growthcast.sources.matrix_csv import load_matrix, write_csv
 from growthcast.sources.outputs import load_table
 from growthcast.sources.tables import read_matrix
 from tests.compare import assert_same_rows
-from tests.made_up import files, write_files
+from tests.made_up import MARCH_5, files, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +75,51 @@ def test_training_on_chosen_columns_publishes_every_report(spark, odd_dir, tmp_p
     assert published(spark, tmp_path / "run/breakdown").count() == 2 * tested
 
 
+def test_a_manifest_an_uneven_grid_and_retraining(spark, tmp_path, reports):
+    pattern, manifest = write_files(tmp_path / "raw", files()), f"{tmp_path}/listed/manifest"
+    raw = ["--files", pattern, "--manifest", manifest]
+    matrix = ["--matrix", f"{tmp_path}/built/matrix", "--model", "ridge"]
+    model = ["--model-path", f"{tmp_path}/run/model"]
+
+    def run(job, output, *options):
+        main([job, "--output", f"{tmp_path}/{output}", *options])
+
+    run("list-files", "listed", "--files", pattern)
+    run("build-matrix", "built", *raw, "--ages", "1800", "7200", "86400")
+    run("train", "run", *matrix)
+    assert len(reports("Training")[0]["features"]) == 14
+
+    times = {"2 p.m. March 5 2024": 1, "14:00 UTC 8Mar2024": 900}
+    body = json.dumps({"data": [{"timestamp": t, "views": views} for t, views in times.items()]})
+    human = ["--files", write_files(tmp_path / "new", {"human": body}), "--free-form-times"]
+    run("watch-forecasts", "live", *human, *model)
+    assert spark.read.parquet(f"{tmp_path}/live/table").first().ts == MARCH_5 + 1800
+    run("retrain", "again", *human, *matrix, *model)
+    assert published(spark, tmp_path / "again/outcomes").first()[:2] == ("human", "test")
+
+
+def test_a_saved_classifier_decides_tables_and_streams(spark, odd_dir, tmp_path):
+    write_csv(read_matrix(spark, odd_dir), f"{tmp_path}/matrix")
+    options = f"--matrix {tmp_path}/matrix --hours 1 2 --trees 2 --threshold 0.6"
+    main(["classify", *options.split(), "--output", f"{tmp_path}/run"])
+    for job, option in (("score-hits", "--model-path"), ("follow-hits", "--classifiers")):
+        folders = ["--data-dir", odd_dir, "--output", f"{tmp_path}/{job}"]
+        main([job, option, f"{tmp_path}/run/model", *folders])
+    decided = published(spark, tmp_path / "score-hits/decisions").where("status = 'scored'")
+    stored = KeyedTable(spark, f"{tmp_path}/follow-hits/table", ["video_id"]).read()
+    followed = stored.selectExpr("video_id", "inline(decisions)").drop("hours_observed")
+    expected = decided.selectExpr("video_id", "d2 AS last_feature", "probability", "final_hit")
+    assert_same_rows(followed, expected)
+
+
+def test_points_are_stored_and_resampled(spark, odd_dir, tmp_path):
+    main(["store-points", "--data-dir", odd_dir, "--output", str(tmp_path)])
+    options = ["--points", f"{tmp_path}/points", "--method", "hold"]
+    main(["resample", *options, "--output", str(tmp_path)])
+    expected = all_queries()["resample_hold"](spark, odd_dir)
+    assert_same_rows(published(spark, tmp_path / "samples"), expected)
+
+
 def test_a_named_query_is_published(spark, odd_dir, tmp_path):
     main(["query", "--name", "residuals", "--data-dir", odd_dir, "--output", str(tmp_path)])
     assert_same_rows(published(spark, tmp_path), all_queries()["residuals"](spark, odd_dir))

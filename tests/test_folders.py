@@ -20,7 +20,7 @@ from tests.made_up import START, document, write_files
 def test_many_tasks_share_a_flat_folder_by_its_manifest(spark, tmp_path, monkeypatch):
     bodies = {f"_{number}.json": str(number) for number in range(400)}
     pattern, manifest = write_files(tmp_path / "raw", bodies) + ".json", f"{tmp_path}/names.txt"
-    strays = ["", "_0.json", "notes.txt", "../names.json", "sub/_1.json", ".hidden.json", "gone.json"]
+    strays = ["", "_0.json", "a.txt", "../names.json", "sub/_1.json", ".hidden.json", "gone.json"]
     write_files(tmp_path, {"names.txt": "\n".join([*bodies, *strays]), "names.json": "outside"})
 
     session = spark.newSession()

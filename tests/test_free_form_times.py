@@ -1,4 +1,4 @@
-"""Every mix of date, clock, zone and order is written from a known moment, and must give it back."""
+"""Every mix of date, clock, zone and order is written from a known moment, and must read back."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -10,9 +10,9 @@ from tests.made_up import HOUR, MARCH_5
 
 # A bar marks where a clock can stand inside the date.
 DATES = [
-    *("%B %-d,| %Y", "%b %d| %Y", "%-d| %B %Y", "%-dth of %b| %Y", "%A, %b. %-dst| %Y", "%Y| %b %d"),
+    *("%B %-d,| %Y", "%b %d| %Y", "%-d| %B %Y", "%-dth of %b| %Y", "%A, %b. %-dst| %Y"),
     *("%d-%b-%Y", "%-d%b%Y", "%Y%m%d", "%Y-%m-%d", "%Y/%-m/%-d", "%Y.%m.%d", "%-m/%-d/%Y"),
-    *("%m-%d-%Y", "Mon %m.%d.%Y"),
+    *("%m-%d-%Y", "Mon %m.%d.%Y", "%Y| %b %d"),
 ]
 # Each clock with the seconds to which it rounds.
 CLOCKS = {

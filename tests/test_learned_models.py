@@ -18,7 +18,7 @@ from growthcast.operators.enrichers import regression_enrichers
 from growthcast.plans.forecasting import Recipe, train_and_evaluate, train_and_forecast
 from growthcast.plans.hits import train_hit_classifier
 from growthcast.plans.training import prepare_examples, train
-from growthcast.queries import analysis_sql, custom, files_sql, jobs, models, series_sql
+from growthcast.queries import analysis_sql, custom, files_sql, jobs, models, series_sql, streams
 from growthcast.queries.sql_parts import HOUR_COLUMNS, MATRIX, TARGET, VIEW_COLUMNS
 from growthcast.sources.tables import read_documents, read_matrix
 from growthcast.workspace import new_work_folder
@@ -45,6 +45,7 @@ def full_size(spark, sample_dir) -> dict[str, pd.DataFrame]:
     """The result of each slow query. They spend their time waiting, so they run side by side."""
     queries = [getattr(models, f"train_{preset}") for preset in ERROR_SHARES]
     queries += [models.model_comparison, jobs.hit_classifier, jobs.predict_hits, default_job]
+    queries += [streams.stream_hit_alerts]
     results = map_concurrently(spark, lambda query: query(spark, sample_dir).toPandas(), queries)
     return {query.__name__: rows for query, rows in zip(queries, results)}
 
@@ -130,6 +131,19 @@ def test_the_classifier_decides_tracked_videos(full_size, sample_dir):
     assert area_under_roc(settled.interpolated > 7e7, settled.probability) > 0.8
 
 
+@pytest.mark.slow
+def test_both_streamed_alerts_separate_hits_from_misses(full_size, sample_dir):
+    audit = run_sql(series_sql.TARGET_EXTRAPOLATION_AUDIT, sample_dir).to_pandas()
+    alerts = full_size["stream_hit_alerts"]
+    settled = alerts.merge(audit[["video_id", "interpolated"]].dropna()).groupby("hours_observed")
+    assert list(settled.groups) == [3, 12]
+    for _, rows in settled:
+        assert area_under_roc(rows.interpolated > 7e7, rows.probability) > 0.75
+    late = alerts[alerts.hours_observed == 12].set_index("video_id").probability
+    in_batch = full_size["predict_hits"].set_index("video_id").probability.dropna()
+    assert dict(late) == pytest.approx(dict(in_batch))
+
+
 BOOSTING = {"seed": 42, "lossType": "squared", "subsamplingRate": 1, "featureSubsetStrategy": "all"}
 SAMPLED = BOOSTING | {"maxDepth": 6, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
 TREE_SETTINGS = {

@@ -62,9 +62,9 @@ def test_alerts_equal_batch_decisions_however_the_stream_stops(spark, odd_dir, s
         12: "views_43200 - (views_32400 - (views_21600 - views_10800))",
     }
     for classifier, (hour, feature) in zip(saved.values(), features.items()):
-        shown = f"{hour} AS hours_observed", f"{feature} AS last_feature", "probability", "final_hit"
-        expected = classifier.decide(first_day).selectExpr("video_id", *shown).dropna()
-        assert_same_rows(alerts.where(f"hours_observed = {hour}"), expected)
+        shown = "video_id", f"{hour} AS hours_observed", f"{feature} AS last_feature"
+        expected = classifier.decide(first_day).selectExpr(*shown, "probability", "final_hit")
+        assert_same_rows(alerts.where(f"hours_observed = {hour}"), expected.dropna())
 
 
 def test_late_readings_correct_and_withdraw_an_alert(spark, saved, tmp_path):

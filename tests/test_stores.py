@@ -158,8 +158,8 @@ def test_stored_points_save_both_shuffles_of_all_rows(static, odd_dir, points_ro
         keys = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))
         return sorted(re.sub(r"#\d+L?", "", each) for each in keys)
 
-    of_summaries = ["video_id", "video_id, block"]
-    assert shuffles(resample.resample_points_by_age(load_points(static, points_root))) == of_summaries
+    points, of_summaries = load_points(static, points_root), ["video_id", "video_id, block"]
+    assert shuffles(resample.resample_points_by_age(points)) == of_summaries
     from_readings = shuffles(resample.resample_by_age(read_readings(static, odd_dir)))
     assert from_readings == [*of_summaries, "video_id, block", "video_id, ts"]
     assert static.catalog.listTables() == []
