@@ -62,7 +62,7 @@ def _steps_before(end: str, grid: Grid) -> str:
 def _offset_of(step_no: str, grid: Grid) -> str:
     """SQL for the age of a step. The target counts as the step after the final one."""
     if grid.uneven:
-        return f"{array(f'{age}L' for age in [0, *grid.ages])}[{step_no}]"
+        return f"get({array(f'{age}L' for age in [0, *grid.ages])}, int({step_no}))"
     return f"IF({step_no} > {grid.steps}, {grid.target_sec}L, {step_no} * {grid.step_sec}L)"
 
 
