@@ -40,7 +40,8 @@ class Mixer:
 
     A null source is a source. A null or empty text has size 0, and gets only its source's certain
     copies. Rows with equal ids, null included, share one draw, so repeated rows are taken or left
-    together. No rows give no rows, and other columns may have any name.
+    together. A long text is counted and taken whole. No rows give no rows, and other columns may
+    have any name.
     """
 
     weights: Weights = (5, 2, 1)

@@ -12,7 +12,7 @@ TEXTS = [*(with_words(prose(i, 60), INSULTS * (i % 4 == 0), i) for i in range(80
 TABLES = {
     "documents": (
         "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-        [(i, text, [None, "en"][i % 2], [None, ""][i % 3 > 0], None) for i, text in enumerate(TEXTS)],
+        [(i, t, [None, "en"][i % 2], [None, ""][i % 3 > 0], None) for i, t in enumerate(TEXTS)],
     ),
     "labels": (
         "doc_id BIGINT, quality INT, toxic INT",
