@@ -88,8 +88,7 @@ def create_if_absent(spark: SparkSession, path: str, content: str) -> bool:
     try:
         if filesystem.getUri().getScheme() != "file":
             return filesystem.rename(source, target)
-        # A local rename would replace the target, but a link never does.
-        os.link(*(filesystem.makeQualified(end).toUri().getPath() for end in (source, target)))
+        _link(*(filesystem.makeQualified(end).toUri().getPath() for end in (source, target)))
         return True
     except FileExistsError:
         return False
@@ -97,6 +96,16 @@ def create_if_absent(spark: SparkSession, path: str, content: str) -> bool:
         filesystem.delete(source, False)
 
 
+def _link(source: str, target: str) -> None:
+    """A local rename would replace the target, but a link never does."""
+    try:
+        os.link(source, target)
+    except OSError:
+        # Some mounts have no links. This is just as exclusive, though the content comes later.
+        with open(source, "rb") as draft, open(target, "xb") as file:
+            file.write(draft.read())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whether or not another process has just done so."""
     filesystem, hadoop_path = _locate(spark, path)

@@ -12,6 +12,7 @@ from growthcast.operators import resample
 from growthcast.plans.refresh import StoredMatrix
 from growthcast.queries import series_sql
 from growthcast.sources import key_buckets, outputs
+from growthcast.sources.filesystem import create_if_absent, read_text
 from growthcast.sources.key_buckets import KeyBuckets, Sizing
 from growthcast.sources.keyed_table import KeyedTable
 from growthcast.sources.outputs import ConcurrentWriteError, Output, load_table, publish_table
@@ -103,6 +104,16 @@ def test_of_several_writers_of_one_version_exactly_one_succeeds(spark, tmp_path)
     assert [path.name for path in tmp_path.glob("claims/*")] == ["0000000001"]
 
 
+def test_a_mount_without_links_still_has_one_winner(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise PermissionError
+
+    monkeypatch.setattr("os.link", refuse)
+    path = f"{tmp_path}/a claim"
+    assert [create_if_absent(spark, path, name) for name in "ab"] == [True, False]
+    assert read_text(spark, path) == "a"
+
+
 def test_an_update_that_was_overtaken_fails_and_can_be_made_anew(spark, tmp_path):
     first = spark.range(1).selectExpr("id", "0 AS total")
     mine, theirs = (KeyedTable(spark, str(tmp_path), ["id"], first.schema) for _ in "ab")
