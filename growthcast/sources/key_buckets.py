@@ -7,14 +7,15 @@ keys. So a key costs about one row group, however large the folder is.
 
 import json
 import math
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from growthcast.frames import small_table
+from growthcast.frames import small_table, union_all
 from growthcast.functions.sql import quoted, text
 from growthcast.operators.joins import BROADCAST_ROWS
 from growthcast.session import shuffle_tasks
@@ -22,12 +23,14 @@ from growthcast.sources.filesystem import list_names, read_text, write_text
 from growthcast.workspace import materialize
 
 BUCKET = "key_bucket"
-# Up to this many keys are tried on the Bloom filters. More would cost as much as reading the files.
+# Up to this many keys are tried on the Bloom filters. With more, only the buckets prune.
 LISTED_KEYS = 50_000
 
+# A scan tries all its keys on every row group, so many keys are shared out among a few scans.
+_SCAN_KEYS = 512
+_MAX_SCANS = 16
 _LAYOUT_FILE = "_layout.json"
-# Every listed key is tried on every row group of a file, so a false alarm must be very rare. This
-# takes 16 bytes a key.
+# With so many tries, a false alarm must be very rare. This takes 16 bytes a key.
 _FALSE_ALARMS = 1e-9
 
 
@@ -44,7 +47,11 @@ class Sizing:
 
     def buckets(self, rows: int) -> int:
         """A power of two, so that a key's bucket among many tells its bucket among fewer."""
-        return 2 ** max(math.ceil(rows / self.bucket_rows) - 1, 0).bit_length()
+        return _power_of_two(rows / self.bucket_rows)
+
+
+def _power_of_two(at_least: float) -> int:
+    return 2 ** max(math.ceil(at_least) - 1, 0).bit_length()
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -53,25 +60,33 @@ def _bucket(keys: Sequence[str], buckets: int) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Distinct wanted `keys`, their `buckets`, and a filter for the scan if they are few enough."""
+    """Distinct wanted `keys` and their `buckets`, each with its own as SQL if they `are_listed`."""
 
     keys: DataFrame
-    buckets: Collection[int]
-    condition: Column | None
+    buckets: Mapping[int, Sequence[str]]
+    are_listed: bool
 
     @classmethod
     def of(cls, wanted: DataFrame, buckets: int) -> "Lookup":
         """Prepare a lookup of these key columns in folders of at most so many buckets."""
-        keys, lead = materialize(wanted.distinct()), wanted.schema[0]
-        bucket = _bucket(keys.columns, buckets)
-        count, touched = keys.agg(F.count("*"), F.collect_set(bucket)).first()
-        condition = None
-        if count <= LISTED_KEYS and isinstance(lead.dataType, (IntegralType, StringType)):
-            literal = text if isinstance(lead.dataType, StringType) else str
-            values = keys.select(quoted(lead.name)).toArrow()[0].drop_null().unique().to_pylist()
-            listed = ", ".join(map(literal, values))
-            condition = F.expr(f"{quoted(lead.name)} IN ({listed})" if values else "false")
-        return cls(F.broadcast(keys) if count <= BROADCAST_ROWS else keys, touched, condition)
+        keys, lead = materialize(wanted.dropna().distinct()), wanted.schema[0]
+        count, is_text = keys.count(), isinstance(lead.dataType, StringType)
+        are_listed = count <= LISTED_KEYS and (is_text or isinstance(lead.dataType, IntegralType))
+        values = F.collect_set(quoted(lead.name)) if are_listed else F.array()
+        touched = keys.groupBy(_bucket(keys.columns, buckets)).agg(values).collect()
+        literals = {bucket: list(map(text if is_text else str, own)) for bucket, own in touched}
+        return cls(F.broadcast(keys) if count <= BROADCAST_ROWS else keys, literals, are_listed)
+
+    def scans(self, buckets: int) -> Iterator[tuple[set[int], str]]:
+        """The buckets and the filter of each scan of a folder. No two scans share a bucket."""
+        wished = _power_of_two(sum(map(len, self.buckets.values())) / _SCAN_KEYS)
+        portions = defaultdict(list)
+        for bucket in self.buckets:
+            portions[bucket % min(wished, _MAX_SCANS, buckets)].append(bucket)
+        for portion in portions.values():
+            listed = ", ".join(literal for bucket in portion for literal in self.buckets[bucket])
+            condition = f"{quoted(self.keys.columns[0])} IN ({listed})"
+            yield {bucket % buckets for bucket in portion}, condition if self.are_listed else "true"
 
 
 @dataclass(frozen=True)
@@ -122,13 +137,16 @@ class KeyBuckets:
 
         Only the buckets of the lookup are listed, so planning doesn't grow with the folder either.
         """
-        paths = [self.path]
-        if self.buckets:
-            wanted = lookup.buckets if lookup else range(self.buckets)
-            touched = {bucket % self.buckets for bucket in wanted}.difference(self.empty)
-            if not touched:
-                return small_table(spark, [], columns)
-            if len(touched) < self.buckets - len(self.empty):
-                paths = [f"{self.path}/{BUCKET}={bucket}" for bucket in sorted(touched)]
-        rows = spark.read.schema(columns).parquet(*paths).drop(BUCKET)
-        return rows.where(lookup.condition) if lookup and lookup.condition is not None else rows
+        buckets = max(self.buckets, 1)
+        portions = lookup.scans(buckets) if lookup else [(range(buckets), "true")]
+        scans = [
+            spark.read.schema(columns).parquet(*paths).drop(BUCKET).where(condition)
+            for wanted, condition in portions
+            if (paths := self._paths(wanted))
+        ]
+        return union_all(scans or [small_table(spark, [], columns)])
+
+    def _paths(self, buckets: Iterable[int]) -> list[str]:
+        filled = sorted(set(buckets).difference(self.empty))
+        is_whole = filled and len(filled) >= self.buckets - len(self.empty)
+        return [self.path] if is_whole else [f"{self.path}/{BUCKET}={bucket}" for bucket in filled]
