@@ -76,7 +76,7 @@ class Forecaster:
         names = {"features": self.features, "inputs": self.inputs, "target": self.target}
         stages = [*self.enrichers, FeatureCheck(**names, grid=asdict(self.grid)), self.model]
         output = Output(spark, root)
-        earlier = [replacing] if replacing else output.settled_versions()
+        earlier = replacing or output.settled()
         output.publish_after(earlier, lambda folder: save_stages(spark, stages, folder))
 
     @classmethod

@@ -62,7 +62,7 @@ def retrain_and_promote(
     in the meantime, this one fails with `ConcurrentWriteError`, since it beat only the earlier.
     """
     spark, key = archive.sparkSession, arrivals.columns[0]
-    *_, version = Output(spark, model_path).settled_versions() or [None]
+    version = Output(spark, model_path).settled()
     current = Forecaster.load(spark, model_path, version)
     arrivals = materialize(arrivals)
     old, new = _examples_for(current, archive), _examples_for(current, accepted(arrivals))

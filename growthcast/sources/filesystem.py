@@ -31,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     filesystem, hadoop_path = _locate(spark, path)
     return filesystem.isDirectory(hadoop_path)

@@ -1,7 +1,6 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +9,19 @@ from pyspark.sql.types import StructType
 
 from growthcast.frames import small_table, union_all
 from growthcast.functions.sql import over
-from growthcast.sources.filesystem import list_names, remove_folder
+from growthcast.sources.filesystem import list_names
 from growthcast.sources.key_buckets import BUCKET, KeyBuckets, Lookup, Sizing
-from growthcast.sources.outputs import ConcurrentWriteError, Output, Version
-
-_UPSERT = "upsert-"
-_MERGED_SINCE = "merged-since-"
+from growthcast.sources.layers import Layers
+from growthcast.sources.outputs import Output, Version
 
 Reader = Callable[[DataFrame | None], DataFrame]
 
 
-def _live(versions: Sequence[Version]) -> list[Version]:
-    live = []
-    for version in versions:
-        if version.label.startswith(_MERGED_SINCE):
-            since = int(version.label.removeprefix(_MERGED_SINCE))
-            live = [earlier for earlier in live if earlier.number < since]
-        live.append(version)
-    return live
-
-
 class KeyedTable:
     """Each upsert publishes only its own rows, and readers take the latest row of each key.
 
     So an upsert costs in proportion to the change, and takes effect whole or not at all. To keep
-    reading cheap, every `fan_in` upserts are merged into one version, then every `fan_in` of
-    those, and so on. A row is thus rewritten only a few times in the table's life.
+    reading cheap, the versions are merged as `Layers`, `fan_in` at a time.
 
     Each version is a `KeyBuckets` folder with as many buckets as its own size asks for, so a read
     of some keys costs in proportion to them. Of two writers at once, the later fails cleanly.
@@ -51,11 +37,9 @@ class KeyedTable:
         sizing: Sizing = Sizing(),
     ) -> None:
         """Open the table at `root`. A new one needs a schema, and a stored one must match it."""
-        self.output, self.keys, self.fan_in = Output(spark, root), list(keys), max(fan_in, 2)
-        self.sizing = sizing
+        self.output, self.keys, self.sizing = Output(spark, root), list(keys), sizing
+        self._layers = Layers(self.output, fan_in)
         self._open = lru_cache(partial(KeyBuckets.open, spark))
-        self._written: set[Version] = set()
-        self._log = self.output.versions()
         stored = self._stored_schema()
         self.schema = schema or stored
         if not self.schema:
@@ -65,12 +49,12 @@ class KeyedTable:
 
     def live_versions(self) -> list[Version]:
         """The versions that haven't been merged into a later one."""
-        return _live(self.output.versions())
+        return self._layers.live(self.output.latest())
 
     def superseded_versions(self) -> list[Version]:
         """All other versions. New readers don't need their folders."""
         versions = self.output.versions()
-        return sorted(set(versions) - set(_live(versions)))
+        return sorted(set(versions) - set(self._layers.live(max(versions, default=None))))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those whose keys also occur there."""
@@ -78,18 +62,18 @@ class KeyedTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether an upsert of this name has taken effect."""
-        return any(version.label == _UPSERT + change_id for version in self.output.versions())
+        return self._layers.has_applied(change_id)
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Insert these rows, which are unique by key, or put them in place of the stored ones."""
-        self._log = self.output.settled_versions()
-        self._commit(rows, change_id)
+        self._commit(self.output.settled(), rows, change_id)
 
     def update(self, change: Callable[[Reader], DataFrame], change_id: str) -> None:
         """Upsert what `change` makes of a function like `read`, unless that has been done."""
-        self._log = self.output.settled_versions()
-        if all(version.label != _UPSERT + change_id for version in self._log):
-            self._commit(change(partial(self._latest_rows, _live(self._log))), change_id)
+        head = self.output.settled()
+        if not self.has_applied(change_id):
+            read = partial(self._latest_rows, self._layers.live(head))
+            self._commit(head, change(read), change_id)
 
     def expire(self, grace: int = 16) -> None:
         """Remove the folders that this object wrote and that were merged `grace` versions ago.
@@ -97,41 +81,27 @@ class KeyedTable:
         The grace lets running readers finish. What earlier runs wrote is never removed; its owner
         finds it with `superseded_versions`.
         """
-        earlier = self._log[: max(len(self._log) - grace, 0)]
-        for version in self._written.intersection(earlier).difference(_live(earlier)):
-            remove_folder(self.output.spark, version.path)
-            self._written.remove(version)
+        self._layers.expire(grace)
 
     def _stored_schema(self) -> StructType | None:
         """The columns of the latest version that has rows."""
         spark = self.output.spark
-        for version in reversed(_live(self._log)):
+        for version in reversed(self.live_versions()):
             if any(not name.startswith("_") for name in list_names(spark, version.path)):
                 return spark.read.parquet(version.path).drop(BUCKET).schema
         return None
 
-    def _commit(self, rows: DataFrame, change_id: str) -> None:
-        self._publish(rows, _UPSERT + change_id)
-        upserts = [version.number for version in self._log if version.label.startswith(_UPSERT)]
-        span = 1
-        while len(upserts) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        if span > 1:
-            # The upsert stands either way, and a later merge covers these versions too.
-            with suppress(ConcurrentWriteError):
-                self._merge_since(upserts[-span])
-
-    def _merge_since(self, since: int) -> None:
-        versions = [version for version in _live(self._log) if version.number >= since]
+    def _commit(self, head: Version | None, rows: DataFrame, change_id: str) -> None:
+        self._layers.add(head, change_id, partial(self._write, rows), self._merge)
+
+    def _merge(self, versions: Sequence[Version], path: str) -> None:
         folders = [self._open(version.path) for version in versions]
         at_most = sum(folder.rows for folder in folders) if all(f.buckets for f in folders) else 0
-        self._publish(self._latest_rows(versions), f"{_MERGED_SINCE}{since}", at_most)
+        self._write(self._latest_rows(versions), path, at_most)
 
-    def _publish(self, rows: DataFrame, label: str, at_most: int = 0) -> None:
+    def _write(self, rows: DataFrame, path: str, at_most: int = 0) -> None:
         typed = self._with_stored_keys(rows.select(*self.schema.names))
-        write = partial(KeyBuckets.write, typed, self.keys, sizing=self.sizing, rows=at_most)
-        self._log.append(self.output.publish_after(self._log, write, label))
-        self._written.add(self._log[-1])
+        KeyBuckets.write(typed, self.keys, path, self.sizing, at_most)
 
     def _with_stored_keys(self, rows: DataFrame) -> DataFrame:
         """The rows with keys of the table's types, on which their hashes depend."""

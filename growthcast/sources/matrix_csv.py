@@ -69,8 +69,8 @@ def _is_keyed(fields: list[str]) -> bool:
 def _read_matrix(
     spark: SparkSession, path: str, grid: Grid | None, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    if versions := Output(spark, path).versions():
-        return keep(_read_keyed(spark, versions[-1].path))
+    if published := Output(spark, path).latest():
+        return keep(_read_keyed(spark, published.path))
     headers = Headers.of(read_headers(spark, path))
     if not headers.files:
         raise FileNotFoundError(f"There is no CSV file with a header at {path}")

@@ -4,11 +4,15 @@ Each version is written to a folder of its own under `data/`. Its writer then cl
 under `claims/`, which only one can do, and shows it to readers by an empty marker under `commits/`.
 No data is renamed, so this also suits object stores, and readers of an earlier version are never
 disturbed. Expiring old versions is left to the owner.
+
+Claims are numbered without gaps, so the latest is found by bisection, and each label leaves a
+marker under `labels/`. Neither reading nor writing lists the history, however long it grows.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,7 @@ from growthcast.reporting import logger
 from growthcast.sources.filesystem import (
     create_if_absent,
     create_marker,
+    exists,
     list_names,
     read_text,
     remove_folder,
@@ -44,33 +49,54 @@ class Output:
     root: str
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
+        """All committed versions, oldest first. This lists the history, so it is for upkeep."""
         names = list_names(self.spark, f"{self.root}/commits")
         return sorted(map(self._version, filter(_VERSION_NAME.fullmatch, names)))
 
-    def settled_versions(self) -> list[Version]:
-        """`versions` for a writer. A claim whose writer stopped short of its marker gets it now."""
-        versions = self.versions()
-        while name := read_text(self.spark, self._claim(_next_number(versions))):
-            create_marker(self.spark, f"{self.root}/commits/{name}")
-            versions.append(self._version(name))
-        return versions
+    def version(self, number: int) -> Version | None:
+        """The version of this number, or None if it isn't committed."""
+        if number < 1:
+            return None
+        name = read_text(self.spark, self._claim(number))
+        if name is None:
+            return next((each for each in self.versions() if each.number == number), None)
+        is_committed = name and exists(self.spark, f"{self.root}/commits/{name}")
+        return self._version(name) if is_committed else None
+
+    def latest(self) -> Version | None:
+        """The version in force, if there is one."""
+        last = self._last_number()
+        return self.version(last) or self.version(last - 1)
+
+    def settled(self) -> Version | None:
+        """`latest` for a writer. A claim whose writer stopped short of its markers gets them."""
+        last = self._last_number()
+        name = read_text(self.spark, self._claim(last))
+        head = self._version(name) if name else self.version(last) or self.version(last - 1)
+        if head and not all(exists(self.spark, marker) for marker in self._markers(head)):
+            for version in [*self.versions(), head]:
+                self._mark(version)
+        return head
+
+    def has_label(self, label: str) -> bool:
+        """Whether any version of this label was committed. A writer asks after `settled`."""
+        return exists(self.spark, self._label_marker(label))
 
     def current(self) -> str:
         """The folder of the version in force. Fails if there is none."""
-        if versions := self.versions():
-            return versions[-1].path
+        if version := self.latest():
+            return version.path
         raise FileNotFoundError(f"Nothing has been published in {self.root}")
 
     def publish(self, write: Callable[[str], object], label: str = "full") -> str:
         """Have `write` fill a new folder, then put it in force. Returns the folder."""
-        return self.publish_after(self.settled_versions(), write, label).path
+        return self.publish_after(self.settled(), write, label).path
 
     def publish_after(
-        self, versions: Sequence[Version], write: Callable[[str], object], label: str = "full"
+        self, head: Version | None, write: Callable[[str], object], label: str = "full"
     ) -> Version:
-        """`publish` for a writer that built on these versions. Fails if there is a later one."""
-        number = _next_number(versions)
+        """`publish` for a writer that built on this version. Fails if there is a later one."""
+        number = head.number + 1 if head else 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label takes only letters, digits and _.+- but got {label!r}")
@@ -79,10 +105,34 @@ class Output:
         if not create_if_absent(self.spark, self._claim(number), name):
             remove_folder(self.spark, version.path)
             raise ConcurrentWriteError(f"Another writer published version {number} of {self.root}")
-        create_marker(self.spark, f"{self.root}/commits/{name}")
+        self._mark(version)
         logger.info("Published %s", version.path)
         return version
 
+    def _last_number(self) -> int:
+        """The highest number that is taken, or 0. An output that began without claims is listed."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._claim(number))
+
+        taken = max((each.number for each in self.versions()), default=0) if is_free(1) else 1
+        stride = 1
+        while not is_free(taken + stride):
+            taken, stride = taken + stride, 2 * stride
+        return taken + bisect_left(range(taken + 1, taken + stride), True, key=is_free)
+
+    def _mark(self, version: Version) -> None:
+        for marker in self._markers(version):
+            if not exists(self.spark, marker):
+                create_marker(self.spark, marker)
+
+    def _markers(self, version: Version) -> tuple[str, str]:
+        name = version.path.rpartition("/")[2]
+        return f"{self.root}/commits/{name}", self._label_marker(version.label)
+
+    def _label_marker(self, label: str) -> str:
+        return f"{self.root}/labels/{label}.seen"
+
     def _claim(self, number: int) -> str:
         return f"{self.root}/claims/{number:010d}"
 
@@ -91,10 +141,6 @@ class Output:
         return Version(int(parts["number"]), parts["label"], f"{self.root}/data/{name}")
 
 
-def _next_number(versions: Sequence[Version]) -> int:
-    return max((version.number for version in versions), default=0) + 1
-
-
 def publish_table(frame: DataFrame, root: str) -> DataFrame:
     """Replace the output at `root` with these rows as Parquet, and return them as read back."""
     spark = frame.sparkSession
