@@ -3,6 +3,9 @@
 Two levels prune a lookup. A hash of the key picks its *bucket*, one file of bounded size, and there
 are as many buckets as the rows need. Within a file, each small row group has a Bloom filter of its
 keys. So a key costs about one row group, however large the folder is.
+
+Keys that are too many to write into a scan's filter are sent to their buckets instead. The files
+are sorted, so their footers lead to the same row groups, and no key passes through the driver.
 """
 
 import json
@@ -20,15 +23,18 @@ from growthcast.functions.sql import quoted, text
 from growthcast.operators.joins import BROADCAST_ROWS
 from growthcast.session import shuffle_tasks
 from growthcast.sources.filesystem import list_names, read_text, write_text
+from growthcast.sources.row_groups import can_fetch, fetch_rows
 from growthcast.workspace import materialize
 
 BUCKET = "key_bucket"
-# Up to this many keys are tried on the Bloom filters. With more, only the buckets prune.
+# Up to this many keys are tried on the Bloom filters. More are sent to their buckets.
 LISTED_KEYS = 50_000
 
 # A scan tries all its keys on every row group, so many keys are shared out among a few scans.
 _SCAN_KEYS = 512
 _MAX_SCANS = 16
+# Where the keys may touch a larger share of the row groups, a plain scan is quicker than a fetch.
+_FETCHED_SHARE = 0.5
 _LAYOUT_FILE = "_layout.json"
 # With so many tries, a false alarm must be very rare. This takes 16 bytes a key.
 _FALSE_ALARMS = 1e-9
@@ -58,6 +64,11 @@ def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(buckets)).cast("int")
 
 
+def _is_indexed(keys: DataFrame) -> bool:
+    """Whether row groups can be told apart by the first of these key columns."""
+    return isinstance(keys.schema[0].dataType, (IntegralType, StringType))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Distinct wanted `keys` and their `buckets`, each with its own as SQL if they `are_listed`."""
@@ -65,17 +76,19 @@ class Lookup:
     keys: DataFrame
     buckets: Mapping[int, Sequence[str]]
     are_listed: bool
+    count: int
 
     @classmethod
     def of(cls, wanted: DataFrame, buckets: int) -> "Lookup":
         """Prepare a lookup of these key columns in folders of at most so many buckets."""
         keys, lead = materialize(wanted.dropna().distinct()), wanted.schema[0]
         count, is_text = keys.count(), isinstance(lead.dataType, StringType)
-        are_listed = count <= LISTED_KEYS and (is_text or isinstance(lead.dataType, IntegralType))
+        are_listed = count <= LISTED_KEYS and _is_indexed(keys)
         values = F.collect_set(quoted(lead.name)) if are_listed else F.array()
         touched = keys.groupBy(_bucket(keys.columns, buckets)).agg(values).collect()
         literals = {bucket: list(map(text if is_text else str, own)) for bucket, own in touched}
-        return cls(F.broadcast(keys) if count <= BROADCAST_ROWS else keys, literals, are_listed)
+        keys = F.broadcast(keys) if count <= BROADCAST_ROWS else keys
+        return cls(keys, literals, are_listed, count)
 
     def scans(self, buckets: int) -> Iterator[tuple[set[int], str]]:
         """The buckets and the filter of each scan of a folder. No two scans share a bucket."""
@@ -93,13 +106,14 @@ class Lookup:
 class KeyBuckets:
     """A written folder: a bound on its `rows`, its number of `buckets`, and the `empty` ones.
 
-    A folder without this record has 0 buckets, and is read whole.
+    A folder without this record has 0 buckets, and is read whole. `group_rows` is 0 if unknown.
     """
 
     path: str
     rows: int = 0
     buckets: int = 0
     empty: Sequence[int] = ()
+    group_rows: int = 0
 
     @classmethod
     def write(
@@ -124,7 +138,7 @@ class KeyBuckets:
 
         written = set(list_names(spark, path))
         empty = [bucket for bucket in range(buckets) if f"{BUCKET}={bucket}" not in written]
-        layout = {"rows": rows, "buckets": buckets, "empty": empty}
+        layout = {"rows": rows, "buckets": buckets, "empty": empty, "group_rows": sizing.group_rows}
         write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
         return cls(path, **layout)
 
@@ -137,6 +151,8 @@ class KeyBuckets:
 
         Only the buckets of the lookup are listed, so planning doesn't grow with the folder either.
         """
+        if lookup and self._is_worth_fetching(lookup) and can_fetch(spark, self.path):
+            return self._fetch(columns, lookup.keys)
         buckets = max(self.buckets, 1)
         portions = lookup.scans(buckets) if lookup else [(range(buckets), "true")]
         scans = [
@@ -146,6 +162,18 @@ class KeyBuckets:
         ]
         return union_all(scans or [small_table(spark, [], columns)])
 
+    def _is_worth_fetching(self, lookup: Lookup) -> bool:
+        is_sparse = 0 < lookup.count * self.group_rows <= _FETCHED_SHARE * self.rows
+        return is_sparse and not lookup.are_listed and _is_indexed(lookup.keys)
+
+    def _fetch(self, columns: str, keys: DataFrame) -> DataFrame:
+        bucket, lead = _bucket(keys.columns, self.buckets), keys.columns[0]
+        folder = F.concat(F.lit(f"{BUCKET}="), bucket.cast("string"))
+        wanted = keys.where(~bucket.isin(*self.empty)).select(folder, quoted(lead))
+        # Keys of several columns may share their first one.
+        distinct = wanted.distinct() if len(keys.columns) > 1 else wanted
+        return fetch_rows(distinct, self.path, lead, columns)
+
     def _paths(self, buckets: Iterable[int]) -> list[str]:
         filled = sorted(set(buckets).difference(self.empty))
         is_whole = filled and len(filled) >= self.buckets - len(self.empty)
