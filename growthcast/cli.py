@@ -109,6 +109,12 @@ def store_points(spark: SparkSession, args: argparse.Namespace) -> None:
     stored_points.store_points(tables.read_readings(spark, args.data_dir), f"{args.output}/points")
 
 
+def add_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one delivery of readings to <output>/points, without rewriting the earlier ones."""
+    delivery = tables.snapshot_readings(spark.read.parquet(args.delivery))
+    stored_points.add_points(delivery, f"{args.output}/points")
+
+
 def resample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Resample stored points on a grid of ages."""
     points = stored_points.load_points(spark, args.points)
@@ -205,7 +211,7 @@ _OPTIONS = {
     "manifest": {"help": "text files that name the raw files, so that no folder is listed"},
     "model-path": {"help": "the model folder of an earlier run"},
     "classifiers": {"nargs": "+", "metavar": "PATH", "help": "the model folders of classify runs"},
-    "points": {"help": "the points folder of a store-points run"},
+    "points": {"help": "the points folder of store-points or add-points runs"},
     "method": {"default": "linear", "help": "linear, nearest, nearest_up, hold, quadratic, cubic"},
     "data-dir": {"help": "the folder of Parquet tables"},
     "delivery": {"help": "Parquet files with video_id, observed_at and views"},
@@ -259,6 +265,7 @@ _JOBS = (
     (classify, ["matrix"], ["hours", "trees", "hit-views", "threshold"]),
     (score_hits, ["data-dir", "model-path"], []),
     (store_points, ["data-dir"], []),
+    (add_points, ["delivery"], []),
     (resample, ["points"], ["method", *_GRID]),
     (refresh, ["delivery", "delivery-id"], _GRID),
     (watch_ingest, ["files"], _WATCHING),

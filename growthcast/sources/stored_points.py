@@ -3,20 +3,28 @@
 Resampling shuffles readings twice: to combine them per second, and to order them by series and
 block of time. The stored points are a Spark table that is bucketed that way. So each later query,
 by any method or grid and from any session, moves only one summary row per block.
+
+A delivery of new or late readings adds a layer with the same buckets. A task reads its bucket of
+every layer, so a second that several layers have is settled without a shuffle too.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from growthcast.functions.sql import quoted, text
 from growthcast.operators.points import block_of, to_points
 from growthcast.session import shuffle_tasks
 from growthcast.sources.filesystem import qualified, read_text, write_text
-from growthcast.sources.outputs import Output
+from growthcast.sources.layers import Layers
+from growthcast.sources.outputs import Output, Version
 
 _LAYOUT_FILE = "_layout.json"
 
@@ -34,6 +42,58 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """What all layers of a store share. Each of them holds a copy."""
+
+    key: str
+    buckets: int
+    columns: str
+    counter: str = "views"
+
+    @classmethod
+    def of(cls, readings: DataFrame, key: str, counter: str, buckets: int | None) -> "_Layout":
+        columns = _blocked_points(readings, key, counter).schema.toNullable().toDDL()
+        return cls(key, buckets or shuffle_tasks(readings.sparkSession), columns, counter)
+
+    @classmethod
+    def open(cls, spark: SparkSession, layer: Version) -> "_Layout":
+        return cls(**json.loads(read_text(spark, f"{layer.path}/{_LAYOUT_FILE}")))
+
+    def points_of(self, readings: DataFrame) -> DataFrame:
+        """Points with keys and times of the stored types, on which their buckets depend."""
+        key, ts, *_ = StructType.fromDDL(self.columns)
+        typed = {field.name: F.col(quoted(field.name)).cast(field.dataType) for field in (key, ts)}
+        return _blocked_points(readings.withColumns(typed), self.key, self.counter)
+
+    def write(self, points: DataFrame, folder: str) -> None:
+        spark, by = points.sparkSession, (self.key, "block")
+        # The shuffle hashes as the buckets do, so each task writes one file.
+        writer = points.repartition(self.buckets, *by).write.bucketBy(self.buckets, *by)
+        with _passing_table(spark) as name:
+            writer.sortBy(*by, "ts").saveAsTable(name, "parquet", path=qualified(spark, folder))
+        write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(self)))
+
+    def read(self, spark: SparkSession, layers: Sequence[Version]) -> DataFrame:
+        """The layers as one bucketed table, in which the largest value of a second wins."""
+        parents, _, names = zip(*(layer.path.rpartition("/") for layer in layers))
+        folders = "{" + ",".join(names) + "}" if len(layers) > 1 else names[0]
+        with _passing_table(spark) as name:
+            spark.sql(f"""
+                CREATE TABLE {name} ({self.columns}) USING parquet
+                CLUSTERED BY ({quoted(self.key)}, block) INTO {self.buckets} BUCKETS
+                LOCATION {text(f"{qualified(spark, parents[0])}/{folders}")}""")
+            points = spark.table(name)
+        if len(layers) == 1:
+            return points
+        seconds = points.groupBy(quoted(self.key), "block", "ts")
+        return seconds.agg(F.max("value").alias("value")).select(*map(quoted, points.columns))
+
+
+def _blocked_points(readings: DataFrame, key: str, counter: str) -> DataFrame:
+    return to_points(readings, key, counter).selectExpr("*", f"{block_of('ts')} AS block")
+
+
 def store_points(
     readings: DataFrame,
     root: str,
@@ -45,29 +105,35 @@ def store_points(
 
     One task reads each bucket. By default there are as many as the session's shuffles have tasks.
     """
-    spark = readings.sparkSession
-    buckets = buckets or shuffle_tasks(spark)
-    points = to_points(readings, key, counter).selectExpr("*", f"{block_of('ts')} AS block")
-    layout = {"key": key, "buckets": buckets, "columns": points.schema.toNullable().toDDL()}
+    layout = _Layout.of(readings, key, counter, buckets)
+    Output(readings.sparkSession, root).publish(partial(layout.write, layout.points_of(readings)))
 
-    def write(folder: str) -> None:
-        # The shuffle hashes as the buckets do, so each task writes one file.
-        writer = points.repartition(buckets, key, "block").write.bucketBy(buckets, key, "block")
-        with _passing_table(spark) as name:
-            sorted_writer = writer.sortBy(key, "block", "ts")
-            sorted_writer.saveAsTable(name, "parquet", path=qualified(spark, folder))
-        write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
 
-    Output(spark, root).publish(write)
+def add_points(
+    readings: DataFrame, root: str, key: str = "video_id", counter: str = "views", fan_in: int = 8
+) -> None:
+    """Add a delivery to the points at `root`, at a cost in proportion to the delivery.
+
+    The store then equals one of all readings so far, whatever their order, and a delivery that
+    comes twice changes nothing. The first one starts the store. Later ones keep its buckets, and
+    fail if they name another key or counter. Of two writers at once, the later fails cleanly.
+    """
+    spark, output = readings.sparkSession, Output(readings.sparkSession, root)
+    head = output.settled()
+    layout = _Layout.open(spark, head) if head else _Layout.of(readings, key, counter, None)
+    if (layout.key, layout.counter) != (key, counter):
+        raise ValueError(f"The points in {root} are {layout.counter} by {layout.key}")
+
+    def merge(layers: Sequence[Version], folder: str) -> None:
+        layout.write(layout.read(spark, layers), folder)
+
+    write = partial(layout.write, layout.points_of(readings))
+    Layers(output, fan_in).add(head, "delivery", write, merge)
 
 
 def load_points(spark: SparkSession, root: str) -> DataFrame:
     """The key, ts, value and block, for `resample_points_by_age` and `resample_points_at`."""
-    folder = Output(spark, root).current()
-    layout = json.loads(read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
-    with _passing_table(spark) as name:
-        spark.sql(f"""
-            CREATE TABLE {name} ({layout["columns"]}) USING parquet
-            CLUSTERED BY ({quoted(layout["key"])}, block) INTO {layout["buckets"]} BUCKETS
-            LOCATION {text(qualified(spark, folder))}""")
-        return spark.table(name)
+    output = Output(spark, root)
+    if head := output.latest():
+        return _Layout.open(spark, head).read(spark, Layers(output).live(head))
+    raise FileNotFoundError(f"No points have been stored in {root}")

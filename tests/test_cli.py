@@ -120,6 +120,15 @@ def test_points_are_stored_and_resampled(spark, odd_dir, tmp_path):
     assert_same_rows(published(spark, tmp_path / "samples"), expected)
 
 
+def test_delivered_points_are_resampled(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        delivery = ["--delivery", f"{odd_dir}/view_snapshots.parquet"]
+        main(["add-points", *delivery, "--output", str(tmp_path)])
+    main(["resample", "--points", f"{tmp_path}/points", "--output", str(tmp_path)])
+    expected = all_queries()["resample_linear"](spark, odd_dir)
+    assert_same_rows(published(spark, tmp_path / "samples"), expected)
+
+
 def test_a_named_query_is_published(spark, odd_dir, tmp_path):
     main(["query", "--name", "residuals", "--data-dir", odd_dir, "--output", str(tmp_path)])
     assert_same_rows(published(spark, tmp_path), all_queries()["residuals"](spark, odd_dir))

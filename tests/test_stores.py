@@ -16,7 +16,7 @@ from growthcast.sources.filesystem import create_if_absent, read_text
 from growthcast.sources.key_buckets import KeyBuckets, Sizing
 from growthcast.sources.keyed_table import KeyedTable
 from growthcast.sources.outputs import ConcurrentWriteError, Output, load_table, publish_table
-from growthcast.sources.stored_points import load_points, store_points
+from growthcast.sources.stored_points import add_points, load_points, store_points
 from growthcast.sources.tables import read_readings
 from tests.compare import assert_same_rows, plan_of, run_sql
 
@@ -164,13 +164,53 @@ def test_stored_points_answer_requests_like_the_readings(spark, odd_dir, points_
     assert_same_rows(resample.resample_points_at(points, requests), expected)
 
 
-def test_stored_points_save_both_shuffles_of_all_rows(static, odd_dir, points_root):
-    def shuffles(frame: DataFrame) -> list[str]:
-        keys = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))
-        return sorted(re.sub(r"#\d+L?", "", each) for each in keys)
+def shuffles(frame: DataFrame) -> list[str]:
+    keys = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))
+    return sorted(re.sub(r"#\d+L?", "", each) for each in keys)
+
 
+def test_stored_points_save_both_shuffles_of_all_rows(static, odd_dir, points_root):
     points, of_summaries = load_points(static, points_root), ["video_id", "video_id, block"]
     assert shuffles(resample.resample_points_by_age(points)) == of_summaries
     from_readings = shuffles(resample.resample_by_age(read_readings(static, odd_dir)))
     assert from_readings == [*of_summaries, "video_id, block", "video_id, ts"]
     assert static.catalog.listTables() == []
+
+
+def test_delivered_points_equal_one_store_and_need_no_more_shuffles(
+    static, odd_dir, points_root, tmp_path
+):
+    readings, root = read_readings(static, odd_dir), f"{tmp_path}/it's here"
+    # Readings of one second fall into different deliveries, one of which comes twice.
+    parts = [readings.where(f"pmod(hash(ts, views), 4) = {part}") for part in (0, 3, 1, 3, 2)]
+    store_points(parts[0], root, buckets=3)
+    for part in parts[1:]:
+        add_points(part, root, fan_in=3)
+    assert "merged-since-1" in [version.label for version in Output(static, root).versions()]
+
+    points = load_points(static, root)
+    assert_same_rows(points, load_points(static, points_root))
+    samples = resample.resample_points_by_age(points)
+    assert shuffles(points) == [] and shuffles(samples) == ["video_id", "video_id, block"]
+    assert_same_rows(samples, run_sql(series_sql.RESAMPLE_LINEAR, odd_dir))
+
+
+def test_deliveries_may_be_empty_or_of_other_types_and_a_new_store_replaces_them(spark, tmp_path):
+    def readings(key_type: str, *rows: tuple) -> DataFrame:
+        return small_table(spark, rows, f"video_id {key_type}, ts BIGINT, views DOUBLE")
+
+    root = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        load_points(spark, root)
+    add_points(readings("BIGINT"), root)
+    assert load_points(spark, root).isEmpty()
+    add_points(readings("BIGINT", *((key, 5, 2.0) for key in range(9))), root)
+    add_points(readings("INT", *((key, 5, float(key)) for key in range(9)), (1, None, 9.0)), root)
+    expected = [(key, 5, max(key, 2), 0) for key in range(9)]
+    assert sorted(load_points(spark, root).collect()) == expected
+
+    with pytest.raises(ValueError, match="views by video_id"):
+        add_points(readings("BIGINT").withColumnRenamed("views", "likes"), root, counter="likes")
+    store_points(readings("BIGINT", (3, 5, 1.0)), root, buckets=2)
+    add_points(readings("BIGINT", (4, 6, 1.0)), root)
+    assert sorted(load_points(spark, root).collect()) == [(3, 5, 1, 0), (4, 6, 1, 0)]
