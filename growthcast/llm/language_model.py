@@ -5,6 +5,9 @@ corpus. It is cut by hash into shards of bounded size. Each holds the exact coun
 a filter for its longer n-grams. The shards are broadcast if their measured size allows it.
 Otherwise the probes are shuffled to the shards, which gives the same scores.
 
+No task holds a group that grows with the corpus. Counts reach their shard through as many levels of
+relays as the corpus needs, and a shard answers its probes batch by batch.
+
 Tokens are words, split at ASCII white space with A to Z in lower case, and then one end token,
 which also serves as the context of a text's first word. They are compared by 63-bit hashes.
 """
@@ -12,16 +15,19 @@ which also serves as the context of a text's first word. They are compared by 63
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthcast.llm.arrays import mix, offsets_of, owners_of, runs, spans
 from growthcast.llm.bloom import build_filter, estimate_counts
 from growthcast.llm.parcels import delivered, pack, unpack
+from growthcast.llm.relays import FAN_IN, relay_of, relay_spans
 from growthcast.llm.texts import PIECE_BYTES, Batches, corpus_bytes, in_pieces, split_words, text_of
 from growthcast.workspace import materialize
 
@@ -30,6 +36,7 @@ _SHARD_TEXT_BYTES = 8 * 2**20
 _PORTION_BYTES = 16 * 2**20  # the shards are fetched and broadcast in portions of about this size
 _END = 0
 _PARTS = ("words", "word_counts", "bits")
+_COUNTS_SCHEMA = "address BIGINT, keys BINARY, counts BINARY"
 _SHARD_SCHEMA = "shard BIGINT, tokens BIGINT, words BINARY, word_counts BINARY, bits BINARY"
 _SCORE_SCHEMA = "id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
@@ -66,6 +73,46 @@ def _by_shard(sorted_keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np
     return numbers[starts], lengths
 
 
+def _posted(keys: np.ndarray, counts: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their counts, as one parcel for each address."""
+    starts, lengths = runs(addresses)
+    parcels = [addresses[starts], pack(keys, lengths), pack(counts, lengths)]
+    return pa.record_batch(parcels, ["address", "keys", "counts"])
+
+
+def _summed(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of some parcels, and their totals. Pieces count in 32 bits, relays in 64."""
+    (keys, _), (raw, _) = unpack(parcels["keys"], np.uint64), unpack(parcels["counts"], np.uint8)
+    counts, by_key = raw.view(f"i{len(raw) // len(keys)}"), np.argsort(keys)
+    starts, _ = runs(keys[by_key])
+    return keys[by_key[starts]], np.add.reduceat(counts[by_key], starts, dtype=np.int64)
+
+
+def _counted(texts: DataFrame, order: int, shard_count: int, fan_in: int) -> DataFrame:
+    """Parcels with the counts of all n-grams, addressed to their shards."""
+    hops = relay_spans(shard_count, fan_in)
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # A task that is run again may cut other pieces, but still gives each relay the same totals.
+        task = TaskContext.get().partitionId()
+        for piece in in_pieces(batches):
+            grams = _grams(piece["text"], order)
+            keys = np.sort(grams.keys[grams.fits & (grams.positions > 0)])
+            starts, counts = runs(keys)
+            addresses = relay_of(_shard_of(keys[starts], shard_count), hops[0], task)
+            yield _posted(keys[starts], counts.astype(np.int32), addresses)
+
+    def passed_on(parcels: DataFrame, span: int) -> DataFrame:
+        def relay(address: tuple, received: pa.Table) -> pa.Table:
+            keys, counts = _summed(received)
+            onward = relay_of(_shard_of(keys, shard_count), span, address[0].as_py())
+            return pa.table(_posted(keys, counts, onward))
+
+        return delivered(parcels, "address").applyInArrow(relay, _COUNTS_SCHEMA)
+
+    return reduce(passed_on, hops[1:], texts.mapInArrow(count, _COUNTS_SCHEMA))
+
+
 def _portion(shards: pa.Table, numbers: range) -> tuple:
     """A range of shards as plain arrays. One into which no key fell has a filter of size 0."""
     shards = shards.sort_by("shard")
@@ -161,38 +208,32 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 2, bits_per_event: float = 12, text_col: str = "text"
+        cls,
+        docs: DataFrame,
+        order: int = 2,
+        bits_per_event: float = 12,
+        text_col: str = "text",
+        fan_in: int = FAN_IN,
     ) -> "LanguageModel":
-        """Count all n-grams up to `order`. At 12 bits, about one absent event in 100 is found."""
+        """Count all n-grams up to `order`. At 12 bits, about one absent event in 100 is found.
+
+        A group merges the counts of about `fan_in` senders at most. It has no effect on the model.
+        """
         if order < 1 or bits_per_event <= 0:
             raise ValueError("order and bits_per_event must be positive")
         shard_count = max(math.ceil(order * corpus_bytes(docs, text_col) / _SHARD_TEXT_BYTES), 8)
 
-        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for piece in in_pieces(batches):
-                grams = _grams(piece["text"], order)
-                keys = np.sort(grams.keys[grams.fits & (grams.positions > 0)])
-                starts, counts = runs(keys)
-                shards, lengths = _by_shard(keys[starts], shard_count)
-                parcels = pack(keys[starts], lengths), pack(counts.astype(np.uint32), lengths)
-                yield pa.record_batch([shards, *parcels], ["shard", "keys", "counts"])
-
         def build(parcels: pa.Table) -> pa.Table:
-            keys, _ = unpack(parcels["keys"], np.uint64)
-            counts, _ = unpack(parcels["counts"], np.uint32)
-            by_key = np.argsort(keys)
-            starts, _ = runs(keys[by_key])
-            keys = keys[by_key[starts]]
-            counts = np.add.reduceat(counts[by_key], starts, dtype=np.int64)
+            keys, counts = _summed(parcels)
             is_word = keys & 1 == 0
             bits = build_filter(keys[~is_word], counts[~is_word], bits_per_event)
             parts = (part.tobytes() for part in (keys[is_word], counts[is_word], bits))
-            totals = {"shard": parcels["shard"][0].as_py(), "tokens": counts[is_word].sum()}
+            totals = {"shard": parcels["address"][0].as_py(), "tokens": counts[is_word].sum()}
             return pa.Table.from_pylist([totals | dict(zip(_PARTS, parts))])
 
         texts = docs.select(text_of(text_col).alias("text"))
-        counted = texts.mapInArrow(count, "shard BIGINT, keys BINARY, counts BINARY")
-        shards = materialize(delivered(counted, "shard").applyInArrow(build, _SHARD_SCHEMA))
+        counted = _counted(texts, order, shard_count, fan_in)
+        shards = materialize(delivered(counted, "address").applyInArrow(build, _SHARD_SCHEMA))
         totals = shards.agg(F.sum("tokens"), *(F.sum(F.length(part)) for part in _PARTS)).first()
         tokens, *part_bytes = (total or 0 for total in totals)
         return cls(shards, shard_count, order, tokens, part_bytes[0] // 8, sum(part_bytes))
@@ -265,11 +306,21 @@ class LanguageModel:
             sender = pa.repeat(block["block"][0], len(shards))
             return pa.table({"block": sender, "shard": shards, "parcel": pack(keys, lengths)})
 
-        def answer(address: tuple, questions: pa.Table, held: pa.Table) -> pa.Table:
-            keys, lengths = unpack(questions["parcel"], np.uint64)
-            number = address[0].as_py()
-            counts = _look_up(keys, shard_count, _portion(held, range(number, number + 1)))
-            return questions.set_column(2, "parcel", pack(counts, lengths))
+        def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
+            """Each shard, as a row without a block, is followed by the questions to it."""
+            held = portion = None
+            for batch in batches:
+                numbers = batch["shard"].to_numpy()
+                for start, length in zip(*runs(numbers, batch["turn"].to_numpy())):
+                    rows = batch.slice(start, length)
+                    own = rows["block"].null_count
+                    if held != numbers[start]:
+                        held = int(numbers[start])
+                        portion = _portion(pa.table(rows[:own]), range(held, held + 1))
+                    if questions := rows[own:].select(["block", "shard", "parcel"]):
+                        keys, lengths = unpack(questions["parcel"], np.uint64)
+                        counts = _look_up(keys, shard_count, portion)
+                        yield questions.set_column(2, "parcel", pack(counts, lengths))
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             counts, _ = unpack(answers.sort_by("shard")["parcel"], np.float64)
@@ -283,7 +334,7 @@ class LanguageModel:
         turns = math.ceil(block_count * PIECE_BYTES / (shard_count * _SHARD_TEXT_BYTES))
         questions = blocks.applyInArrow(ask, schema).withColumn("turn", F.col("block") % turns)
         each_turn = F.explode(F.sequence(F.lit(0), F.lit(turns - 1).cast("bigint")))
-        shards = self.shards.withColumn("turn", each_turn).groupBy("shard", "turn")
-        asked = questions.groupBy("shard", "turn").cogroup(shards)
-        answers = asked.applyInArrow(answer, f"{schema}, turn BIGINT")
+        shards = self.shards.withColumn("turn", each_turn)
+        met = questions.unionByName(shards, allowMissingColumns=True).repartition("shard", "turn")
+        answers = met.sortWithinPartitions("shard", "turn", "block").mapInArrow(answer, schema)
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE_SCHEMA)

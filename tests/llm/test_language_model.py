@@ -5,10 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from growthcast.llm import queries
+from growthcast.llm import language_model, queries
 from growthcast.llm.arrays import mix
 from growthcast.llm.bloom import build_filter, estimate_counts
 from growthcast.llm.language_model import LanguageModel, Smoothing
+from growthcast.llm.relays import relay_of, relay_spans
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -78,6 +79,29 @@ def test_both_routes_agree_on_false_positives_null_ids_and_repeated_rows(spark,
     assert_same_rows(scores, model.score(docs, broadcast_bytes=0))
 
 
+def test_relays_and_many_blocks_change_no_score(spark, small_batches, monkeypatch):
+    # So few bytes to a shard and a block that a common word comes from dozens of each.
+    monkeypatch.setattr(language_model, "_SHARD_TEXT_BYTES", 1000)
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 300)
+    training = [f"the {prose(seed, 60)}" for seed in range(40)]
+    scored = [None, *training, *(f"the {prose(seed, 60)}" for seed in range(40, 160))]
+    model = LanguageModel.fit(documents(spark, training).repartition(20), 2, 3000, fan_in=3)
+    assert len(relay_spans(model.shard_count, 3)) >= 3
+    scores = sorted(model.score(documents(spark, scored), broadcast_bytes=0).collect())
+    np.testing.assert_allclose(scores, by_counting(training, scored, 2), rtol=1e-9)
+
+
+@pytest.mark.parametrize(("destinations", "fan_in"), [(1, 2), (8, 8), (9, 8), (500, 8), (700, 30)])
+def test_every_parcel_arrives_and_no_relay_hears_from_more_than_its_fan_in(destinations, fan_in):
+    at, bound_for = np.divmod(np.arange(destinations**2), destinations)
+    for span in relay_spans(destinations, fan_in):
+        senders, at = at, relay_of(bound_for, span, at)
+        links = np.unique(at << 32 | senders)
+        assert np.bincount(links >> 32).max() <= fan_in
+        assert np.bincount(links & 0xFFFFFFFF).max() <= fan_in
+    assert (at == bound_for).all()
+
+
 def test_a_saved_model_scores_alike(spark, tmp_path):
     docs = documents(spark, TRAINING[-9:])
     model = LanguageModel.fit(docs)
