@@ -87,6 +87,23 @@ class FilterAudit:
             f"shapley[bit] / {factorial(len(self.filters))} AS share",
         )
 
+    def overlaps(self) -> DataFrame:
+        """Per part, `filter` and `other` one: the rows that fail both, and the filter's other rows.
+
+        Where `without_other` is 0, the other filter makes this one needless.
+        """
+        bits = f"explode(sequence(0, {len(self.filters) - 1}))"
+        pairs = self.table.selectExpr("*", f"{bits} AS bit").selectExpr("*", f"{bits} AS other_bit")
+        own, other = "shiftleft(1, bit)", "shiftleft(1, other_bit)"
+        without_other = f"removals[{own} | {other}][0] - removals[{other}][0]"
+        return pairs.where("bit != other_bit").selectExpr(
+            "part",
+            f"{self._names}[bit] AS filter",
+            f"{self._names}[other_bit] AS other",
+            f"removals[{own}][0] - ({without_other}) AS with_other",
+            f"{without_other} AS without_other",
+        )
+
     def steps(
         self, orders: Iterable[Sequence[str]] | None = None, separator: str = ""
     ) -> DataFrame:

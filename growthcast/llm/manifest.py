@@ -33,6 +33,8 @@ EMPTY_ROOT = hashlib.sha256().hexdigest()
 _PROOF = "ARRAY<STRUCT<left: STRING, right: STRING>>"
 _OPENED = f"proof {_PROOF}, folded_root STRING"
 _PROOFS_AT_ONCE = 1024
+# So many unchanged parts are broadcast and skipped in a comparison. Any others are compared too.
+_SKIPPED_PARTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -142,6 +144,29 @@ class Manifest:
             "*", "folded_root <=> root AS verified", f"{status} AS status"
         )
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The part, id and `change` of what was added, removed or changed, without any text.
+
+        Parts with equal subroots are not shuffled. A row that moved is removed from one part and
+        added to another, and one that is repeated more or less often than before has changed.
+        """
+        layout = self.layout
+        covered = ((m.layout.id_col, m.layout.part_col, *m.layout.columns) for m in (self, earlier))
+        if len(set(covered)) > 1 or layout.id_col not in layout.columns:
+            raise ValueError("Both manifests must hash the same columns, the id among them")
+        same = self._subroots.join(earlier._subroots, ["part", "digest"], "left_semi")
+        skipped = F.broadcast(materialize(same.selectExpr("part AS tree").limit(_SKIPPED_PARTS)))
+        own = self.leaves.selectExpr("tree", "id", "digest", "1 AS now", "0 AS before")
+        both = own.union(earlier.leaves.selectExpr("tree", "id", "digest", "0", "1"))
+        sums = F.sum("now").alias("now"), F.sum("before").alias("before")
+        copies = both.join(skipped, "tree", "left_anti").groupBy("tree", "id", "digest").agg(*sums)
+        ids = copies.groupBy("tree", "id").agg(*sums, F.expr("bool_or(now != before) AS differs"))
+        return ids.where("differs").select(
+            F.col("tree.value").alias(layout.part_col),
+            F.col("id.value").alias(layout.id_col),
+            F.expr("IF(before = 0, 'added', IF(now = 0, 'removed', 'changed')) AS change"),
+        )
+
     def _open(self, claimed: DataFrame) -> DataFrame:
         """The proof of every leaf, and the fold of its `claim` if it has one."""
         layout = self.layout

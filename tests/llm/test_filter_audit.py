@@ -128,3 +128,15 @@ def test_any_filters_and_orders_can_be_audited(spark):
         audit.steps([["odd"]])
     with pytest.raises(ValueError, match="from 1"):
         FilterAudit.of(numbers, {}, number)
+
+
+def test_overlaps_equal_those_of_plain_sets(spark):
+    divisors = {"even": 2, "third": 3, "fourth": 4}
+    fails = {name: F.col("id") % divisor == 0 for name, divisor in divisors.items()}
+    sets = {name: set(range(0, 50, divisor)) for name, divisor in divisors.items()}
+    expected = [
+        ("all", name, other, len(sets[name] & sets[other]), len(sets[name] - sets[other]))
+        for name, other in permutations(divisors, 2)
+    ]
+    overlaps = FilterAudit.of(spark.range(50), fails, F.lit("all")).overlaps()
+    assert sorted(overlaps.collect()) == sorted(expected)

@@ -141,3 +141,20 @@ def test_a_hot_group_of_equal_rows_is_numbered_by_many_tasks(spark):
     hot = hot.where("tree = 0").collect()
     assert sorted(row.position for row in hot) == list(range(15_000)) and hot[0].width == 15_000
     assert max(Counter(row.task for row in hot).values()) < 6_000
+
+
+def test_changes_equal_a_comparison_of_the_rows(spark, manifest, rows):
+    edited, moved = (*rows[0][:4], "edited"), (*rows[5][:2], "new", *rows[5][3:])
+    later = [edited, moved, *rows[2:5], *rows[6:], rows[20], (None, None, None, 1, "x")]
+
+    def held(table: list[tuple], key: tuple) -> Counter:
+        return Counter(row for row in table if (row[2], row[0]) == key)
+
+    expected = {
+        (*key, "added" if not before else "removed" if not now else "changed")
+        for key in {(row[2], row[0]) for row in [*rows, *later]}
+        if (before := held(rows, key)) != (now := held(later, key))
+    }
+    changes = Manifest.build(rows_of(spark, later, SCHEMA)).changes_since(manifest).collect()
+    assert Counter(map(tuple, changes)) == Counter(expected) and len(expected) == 6
+    assert manifest.changes_since(manifest).isEmpty()
