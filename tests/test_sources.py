@@ -229,7 +229,7 @@ def test_a_read_of_one_key_opens_one_bucket_and_few_of_its_rows(spark, tmp_path)
     assert scan.apply("numFiles").value() == 1 and scan.apply("numOutputRows").value() <= 1000
 
 
-def test_an_update_lists_the_log_once_and_expiry_spares_earlier_runs(spark, tmp_path, monkeypatch):
+def test_an_update_never_lists_the_log_and_expiry_spares_earlier_runs(spark, tmp_path, monkeypatch):
     def open_table():
         return KeyedTable(spark, str(tmp_path), ["id"], spark.range(1).schema, fan_in=2)
 
@@ -241,7 +241,7 @@ def test_an_update_lists_the_log_once_and_expiry_spares_earlier_runs(spark, tmp_
     monkeypatch.setattr(outputs, "list_names", lambda *a: listings.append(a) or list_names(*a))
     for number in (1, 2, 3):
         table.update(lambda read: read(None).selectExpr("max(id) + 1 AS id"), str(number))
-    assert len(listings) == 3
+    assert listings == []
 
     table.expire(grace=1)
     assert folders_left() == [1, 3, 4, 5, 6]
