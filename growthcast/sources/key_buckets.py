@@ -33,7 +33,7 @@ LISTED_KEYS = 50_000
 # A scan tries all its keys on every row group, so many keys are shared out among a few scans.
 _SCAN_KEYS = 512
 _MAX_SCANS = 16
-# Where the keys may touch a larger share of the row groups, a plain scan is quicker than a fetch.
+# Where the keys may touch a larger share of the row groups, a fetch has little left to skip.
 _FETCHED_SHARE = 0.5
 _LAYOUT_FILE = "_layout.json"
 # With so many tries, a false alarm must be very rare. This takes 16 bytes a key.
