@@ -19,6 +19,7 @@ from growthcast.functions.sql import quoted
 from growthcast.llm.arrays import as_bytes, bounded_slices, from_lists, offsets_of, to_lists
 from growthcast.llm.byte_vocabulary import Backtracker, ByteVocabulary
 from growthcast.llm.parcels import pack, unpack
+from growthcast.llm.splitting import splitter
 from growthcast.llm.texts import PIECE_BYTES, WHITE_SPACE, Batches, in_pieces, text_of
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -90,7 +91,7 @@ class BytePairTokenizer:
 
     def text_encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from a batch of texts to their ids, which remembers recent words."""
-        backtracker, pattern = Backtracker(self.vocabulary), regex.compile(self.pattern)
+        backtracker, split = Backtracker(self.vocabulary), splitter(self.pattern)
 
         @_remembering
         def encode_piece(piece: str) -> bytes:
@@ -99,7 +100,7 @@ class BytePairTokenizer:
 
         @_remembering
         def encode_chunk(chunk: bytes) -> bytes:
-            return b"".join(map(encode_piece, pattern.findall(chunk.decode())))
+            return b"".join(map(encode_piece, split(chunk.decode())))
 
         def encode_texts(texts: pa.Array) -> pa.ListArray:
             chunks, per_text = self._chunks(texts)

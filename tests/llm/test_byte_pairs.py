@@ -88,6 +88,13 @@ def test_every_character_is_split_as_by_tiktoken(encode, expected):
     assert all(byte_pairs._MAY_BE_BLANK[blank.encode()[0]] for blank in blanks)
 
 
+def test_letters_and_numbers_of_any_unicode_version_get_tiktokens_ids(encode, expected):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    recent = [c for c in known if unicodedata.ucd_3_2_0.category(c) == "Cn"]
+    texts = [f"a{c}'s {c}{c}'ll 1{c}2" for c in recent]
+    assert [c for c, ids, text in zip(recent, encode(texts), texts) if ids != expected(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_backtracking_equals_merging_under_any_vocabulary(seed):
     chance, ranks = random.Random(seed), dict(BYTES)
