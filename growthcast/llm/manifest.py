@@ -125,11 +125,11 @@ class Manifest:
 
         `folded_root` is the root if the row took its leaf's place, and `verified` whether that is
         the true root. `status` is intact, changed, missing (a leaf without a row) or unknown (a
-        row without a leaf). Rows that share an id are paired with its leaves in order of digest.
+        row without a leaf). Of rows that share an id, each intact one finds its own leaf, and the
+        others are paired with the remaining leaves in order of digest.
         """
-        hashed = rows.select(_key(self.layout.id_col), self.layout.leaf()).toDF("id", "digest")
-        claims = _with_copy_numbers(hashed).withColumnRenamed("digest", "claim")
-        paired = materialize(_with_copy_numbers(self.leaves).join(claims, ["id", "copy"], "full"))
+        claims = rows.select(_key(self.layout.id_col), self.layout.leaf()).toDF("id", "claim")
+        paired = materialize(_paired(self.leaves, claims))
         unknown = paired.where("digest IS NULL").select(
             F.col("id.value").alias(self.layout.id_col), F.lit(self.root).alias("root")
         )
@@ -208,12 +208,28 @@ def _key(column: str) -> Column:
     return F.struct(F.col(quoted(column)).alias("value"))
 
 
-def _with_copy_numbers(rows: DataFrame) -> DataFrame:
-    """Add `copy`, which counts the rows of each id from 0. Unique ids spare the sort."""
-    if rows.groupBy("id").count().where("count > 1").isEmpty():
-        return rows.withColumn("copy", F.lit(0).cast("bigint"))
-    numbered = with_positions(rows.select("id", F.struct("*").alias("row")), "id", ["row.digest"])
-    return numbered.select("row.*", F.col("position").alias("copy"))
+def _paired(leaves: DataFrame, claims: DataFrame) -> DataFrame:
+    """Leaves and claims of the same id one to one, equal digests first, and all that are left."""
+    if all(side.groupBy("id").count().where("count > 1").isEmpty() for side in (leaves, claims)):
+        return leaves.join(claims, "id", "full")
+    equal = materialize(_zipped(leaves, claims, F.col("digest"), F.col("claim")))
+    spare_leaves = equal.where("claim IS NULL").select(leaves.columns)
+    spare_claims = equal.where("digest IS NULL").select(claims.columns)
+    others = _zipped(spare_leaves, spare_claims, F.lit(""), F.lit(""))
+    return equal.where("digest = claim").unionByName(others)
+
+
+def _zipped(leaves: DataFrame, claims: DataFrame, of_leaf: Column, of_claim: Column) -> DataFrame:
+    """A full join of the n-th leaf with the n-th claim that has the same id and this same value."""
+
+    def numbered(rows: DataFrame, value: Column, *order: str) -> DataFrame:
+        kind = F.struct("id", value.alias("value")).alias("kind")
+        placed = with_positions(rows.select(kind, F.struct("*").alias("row")), "kind", order)
+        return placed.select("row.*", "kind.value", F.col("position").alias("copy"))
+
+    leaves = numbered(leaves, of_leaf, "row.digest", "row.position")
+    claims = numbered(claims, of_claim, "row.claim")
+    return leaves.join(claims, ["id", "value", "copy"], "full").drop("value", "copy")
 
 
 def _tiles(nodes: DataFrame, layout: Layout, *carried: str) -> DataFrame:

@@ -94,6 +94,20 @@ def test_verification_tells_changed_missing_and_unknown_rows(spark, manifest, ro
     assert folded == in_one_piece([*rows[:20], changed, *rows[21:]])[0][3]
 
 
+def test_a_fault_among_rows_of_one_id_casts_no_doubt_on_the_others(spark):
+    def held(doc_id: int | None, texts: str) -> list[tuple]:
+        return [(doc_id, "web", "en", 1, text) for text in texts]
+
+    sealed = [*held(1, "abcdefgh"), *held(2, "abcdefgg"), *held(None, "abcdefgh")]
+    copy = [*held(1, "XYcdefgh"), *held(2, "bcdefg"), *held(None, "abcdefghaZ")]
+    found = Manifest.build(rows_of(spark, sealed, SCHEMA)).verify(rows_of(spark, copy, SCHEMA))
+    found = found.collect()
+    intact = Counter(row.leaf for row in found if row.verified)
+    assert intact == Counter(map(leaf_of, sealed)) & Counter(map(leaf_of, copy))
+    faults = Counter((row.doc_id, row.status) for row in found if not row.verified)
+    assert faults == {(1, "changed"): 2, (2, "missing"): 2, (None, "unknown"): 2}
+
+
 def test_a_recipient_checks_a_proof_without_the_manifest(manifest):
     proof = F.col("proof")
     roots = (root_by_proof(leaf, proof) for leaf in (F.col("leaf"), F.sha2("leaf", 256)))
