@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators.enrichers import CHECKPOINT_HOURS
+from growthcast.operators.resample import resample_points_by_age
 from growthcast.operators.sanitizers import IqrSanitizer
 from growthcast.queries.jobs import save_hit_classifiers
 from growthcast.queries.models import train_preset
@@ -16,7 +17,7 @@ from growthcast.sources.tables import (
 from growthcast.streaming.files import alert_on_outliers, forecast_arrivals
 from growthcast.streaming.hits import alert_on_hits
 from growthcast.streaming.monitoring import monitor_accuracy
-from growthcast.streaming.readings import maintain_rows, track_progress
+from growthcast.streaming.readings import maintain_points, maintain_rows, track_progress
 from growthcast.workspace import new_work_folder
 
 EARLY_WARNING_HOURS = (1, 2, 3)
@@ -28,6 +29,12 @@ def stream_first_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_rows(stream_readings(spark, data_dir), output).wait().table()
 
 
+def stream_resampled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's hourly and day-7 views, from bucketed points that the stream keeps current."""
+    job = maintain_points(stream_readings(spark, data_dir), new_work_folder(spark, "points"))
+    return resample_points_by_age(job.wait().table())
+
+
 def stream_series_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest count, and whether it is ready for scoring or for training."""
     output = new_work_folder(spark, "progress")

@@ -2,7 +2,7 @@
 
 from growthcast.queries.evaluation_sql import TEST_FORECASTS
 from growthcast.queries.files_sql import FILE_INFERENCE_ROWS
-from growthcast.queries.series_sql import INFERENCE_MATRIX
+from growthcast.queries.series_sql import INFERENCE_MATRIX, RESAMPLE_LINEAR
 from growthcast.queries.sql_parts import (
     HOUR_COLUMNS,
     HOURS,
@@ -15,6 +15,8 @@ from growthcast.queries.sql_parts import (
 
 STREAM_FIRST_DAY_ROWS = INFERENCE_MATRIX
 
+STREAM_RESAMPLED_POINTS = RESAMPLE_LINEAR
+
 STREAM_SERIES_PROGRESS = f"""
     SELECT video_id, min(ts) AS begin_ts, max(ts) AS last_ts,
         last(views ORDER BY ts, views) AS latest_views,

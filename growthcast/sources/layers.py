@@ -62,18 +62,26 @@ class Layers:
         change_id: str,
         write: Callable[[str], object],
         merge: Callable[[Sequence[Version], str], object],
-    ) -> None:
+    ) -> Version:
         """Have `write` fill a layer above `head`, and `merge` combine any that are then due.
 
-        Fails if another writer has gone beyond `head`.
+        Returns the last version written. Fails if another writer has gone beyond `head`.
         """
         head = self.output.publish_after(head, write, _CHANGE + change_id)
         self._written.add(head)
-        if due := due_for_merge(self.live(head), self.fan_in):
-            label = f"{_MERGED_SINCE}{_first_covered(due[0])}"
-            # The change stands either way, and a later merge covers these layers too.
-            with suppress(ConcurrentWriteError):
-                self._written.add(self.output.publish_after(head, partial(merge, due), label))
+        due = due_for_merge(self.live(head), self.fan_in)
+        return self.combine(due, merge) if due else head
+
+    def combine(
+        self, latest: Sequence[Version], merge: Callable[[Sequence[Version], str], object]
+    ) -> Version:
+        """Put one layer in place of the latest ones, and return the version that now ends them."""
+        head, label = latest[-1], f"{_MERGED_SINCE}{_first_covered(latest[0])}"
+        # The layers stand either way, and a later merge covers them too.
+        with suppress(ConcurrentWriteError):
+            head = self.output.publish_after(head, partial(merge, latest), label)
+            self._written.add(head)
+        return head
 
     def expire(self, grace: int) -> None:
         """Remove the folders that this object wrote and that were merged `grace` versions ago."""

@@ -6,14 +6,18 @@ by any method or grid and from any session, moves only one summary row per block
 
 A delivery of new or late readings adds a layer with the same buckets. A task reads its bucket of
 every layer, so a second that several layers have is settled without a shuffle too.
+
+Once the buckets hold too many points for one task each, all layers are merged into one with at least
+twice as many. As each such step doubles the store, together they rewrite it only about twice.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,9 @@ from growthcast.sources.filesystem import qualified, read_text, write_text
 from growthcast.sources.layers import Layers
 from growthcast.sources.outputs import Output, Version
 
+# A task sorts this many points, about 200 MB in memory, without spilling.
+BUCKET_POINTS = 2**22
+
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -89,6 +96,11 @@ class _Layout:
         seconds = points.groupBy(quoted(self.key), "block", "ts")
         return seconds.agg(F.max("value").alias("value")).select(*map(quoted, points.columns))
 
+    def merge(
+        self, spark: SparkSession, into: "_Layout", layers: Sequence[Version], folder: str
+    ) -> None:
+        into.write(self.read(spark, layers), folder)
+
 
 def _blocked_points(readings: DataFrame, key: str, counter: str) -> DataFrame:
     return to_points(readings, key, counter).selectExpr("*", f"{block_of('ts')} AS block")
@@ -109,26 +121,57 @@ def store_points(
     Output(readings.sparkSession, root).publish(partial(layout.write, layout.points_of(readings)))
 
 
-def add_points(
-    readings: DataFrame, root: str, key: str = "video_id", counter: str = "views", fan_in: int = 8
-) -> None:
-    """Add a delivery to the points at `root`, at a cost in proportion to the delivery.
+class PointWriter:
+    """Adds deliveries to the points at `root`, at a cost in proportion to each on average.
 
     The store then equals one of all readings so far, whatever their order, and a delivery that
-    comes twice changes nothing. The first one starts the store. Later ones keep its buckets, and
-    fail if they name another key or counter. Of two writers at once, the later fails cleanly.
+    comes twice changes nothing. The first one starts the store, and later ones fail if they name
+    another key or counter. The buckets multiply once they average over `bucket_points` points.
+    Of two writers at once, the later fails cleanly.
     """
-    spark, output = readings.sparkSession, Output(readings.sparkSession, root)
-    head = output.settled()
-    layout = _Layout.open(spark, head) if head else _Layout.of(readings, key, counter, None)
-    if (layout.key, layout.counter) != (key, counter):
-        raise ValueError(f"The points in {root} are {layout.counter} by {layout.key}")
 
-    def merge(layers: Sequence[Version], folder: str) -> None:
-        layout.write(layout.read(spark, layers), folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str = "video_id",
+        counter: str = "views",
+        fan_in: int = 8,
+        bucket_points: int = BUCKET_POINTS,
+    ) -> None:
+        if bucket_points < 1:
+            raise ValueError("A bucket needs room for at least one point")
+        self.output, self.key, self.counter = Output(spark, root), key, counter
+        self.bucket_points, self._layers = bucket_points, Layers(self.output, fan_in)
+        # Counting reads only the footers, and a layer never changes.
+        self._count = lru_cache(lambda path: spark.read.schema("ts BIGINT").parquet(path).count())
+
+    def add(self, readings: DataFrame) -> None:
+        spark, head, roles = self.output.spark, self.output.settled(), (self.key, self.counter)
+        layout = _Layout.open(spark, head) if head else _Layout.of(readings, *roles, None)
+        if (layout.key, layout.counter) != roles:
+            stored = f"{layout.counter} by {layout.key}"
+            raise ValueError(f"The points in {self.output.root} are {stored}")
+        write = partial(layout.write, layout.points_of(readings))
+        head = self._layers.add(head, "delivery", write, partial(layout.merge, spark, layout))
+
+        layers = self._layers.live(head)
+        load = sum(self._count(layer.path) for layer in layers) / layout.buckets
+        if load > self.bucket_points:
+            doublings = math.ceil(math.log2(load / self.bucket_points))
+            grown = replace(layout, buckets=layout.buckets * 2**doublings)
+            self._layers.combine(layers, partial(layout.merge, spark, grown))
+
+    def expire(self, grace: int = 16) -> None:
+        """Remove the layers that this writer wrote and that were merged `grace` versions ago."""
+        self._layers.expire(grace)
+
 
-    write = partial(layout.write, layout.points_of(readings))
-    Layers(output, fan_in).add(head, "delivery", write, merge)
+def add_points(
+    readings: DataFrame, root: str, key: str = "video_id", counter: str = "views", fan_in: int = 8
+) -> None:
+    """Add one delivery to the points at `root`, as a `PointWriter` does."""
+    PointWriter(readings.sparkSession, root, key, counter, fan_in).add(readings)
 
 
 def load_points(spark: SparkSession, root: str) -> DataFrame:

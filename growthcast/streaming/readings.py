@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthcast.frames import small_table
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.plans.refresh import StoredMatrix
+from growthcast.sources.stored_points import BUCKET_POINTS, PointWriter, load_points
 from growthcast.streaming.sinks import StreamJob, append, upsert, writer
 
 
@@ -38,6 +40,31 @@ def maintain_rows(
     return StreamJob([query], stored.matrix, stored.quarantine)
 
 
+def maintain_points(
+    readings: DataFrame,
+    output: str,
+    key: str = "video_id",
+    counter: str = "views",
+    every: str | None = None,
+    bucket_points: int = BUCKET_POINTS,
+) -> StreamJob:
+    """Keep the bucketed points in `<output>/points` current, for resampling by any method or grid.
+
+    No reading is too late, the stream keeps no state, and a replayed batch changes nothing.
+    """
+    spark, root = readings.sparkSession, f"{output}/points"
+    points = PointWriter(spark, root, key, counter, bucket_points=bucket_points)
+    if not points.output.settled():
+        points.add(small_table(spark, [], readings.schema.toDDL()))
+
+    def add(batch: DataFrame, _batch_no: int) -> None:
+        points.add(batch)
+        points.expire()
+
+    query = writer(readings, output, every).foreachBatch(add).start()
+    return StreamJob([query], lambda: load_points(spark, root))
+
+
 def series_progress(
     readings: DataFrame, key: str = "video_id", grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
