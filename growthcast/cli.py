@@ -14,6 +14,7 @@ from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
 from growthcast.models.presets import DEFAULT_MODEL, MODEL_PRESETS, MODEL_SYNONYMS, model_preset
 from growthcast.models.trees import boosted_classifier
+from growthcast.operators.encoders import MAX_LEVELS
 from growthcast.operators.enrichers import CHECKPOINT_HOURS
 from growthcast.operators.hit_metrics import FINAL_THRESHOLD, HIT_VIEWS
 from growthcast.operators.resample import resample_points_by_age
@@ -160,6 +161,12 @@ def follow_first_day(spark: SparkSession, args: argparse.Namespace) -> None:
     readings.maintain_rows(stream, args.output, grid=_grid(args), every=args.every).wait()
 
 
+def follow_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep <output>/points current as view_snapshots grows."""
+    stream = tables.stream_readings(spark, args.data_dir)
+    readings.maintain_points(stream, args.output, every=args.every).wait()
+
+
 def follow_progress(spark: SparkSession, args: argparse.Namespace) -> None:
     """Track each video's latest count and readiness as view_snapshots grows."""
     stream = tables.stream_readings(spark, args.data_dir)
@@ -190,6 +197,7 @@ def _grid(args: argparse.Namespace, otherwise: Grid | None = DEFAULT_GRID) -> Gr
 
 def _recipe(args: argparse.Namespace, **fields) -> forecasting.Recipe:
     fields |= {"features": args.features, "target": args.target, "grid": _grid(args, None)}
+    fields["max_levels"] = args.max_levels
     return forecasting.Recipe.preset(args.model, args.sanitizer, **fields)
 
 
@@ -231,6 +239,7 @@ _OPTIONS = {
     },
     "features": {"nargs": "+", "metavar": "COLUMN", "help": "learn from these instead of all"},
     "target": {"metavar": "COLUMN", "help": "forecast this instead of the grid's target"},
+    "max-levels": {"type": int, "default": MAX_LEVELS, "help": "the most indicators of a text"},
     "recent-folders": {"type": int, "help": "always list the last so many; older ones in turn"},
     "forget-after": {
         "type": int,
@@ -249,7 +258,7 @@ _OPTIONS = {
     "target-sec": {"type": int, "help": "the age to forecast, where a week is usual"},
 }
 _GRID = ["steps", "step-sec", "ages", "target-sec"]
-_RECIPE = ["model", "sanitizer", "features", "target", *_GRID]
+_RECIPE = ["model", "sanitizer", "features", "target", "max-levels", *_GRID]
 _READING = ["manifest", "free-form-times"]
 _ARRIVING = ["recent-folders", "forget-after", *_READING]
 _WATCHING = ["every", *_ARRIVING, *_GRID]
@@ -273,6 +282,7 @@ _JOBS = (
     (watch_alerts, ["files", "matrix"], _WATCHING),
     (follow_hits, ["data-dir", "classifiers"], ["every"]),
     (follow_first_day, ["data-dir"], ["every", *_GRID]),
+    (follow_points, ["data-dir"], ["every"]),
     (follow_progress, ["data-dir"], ["every", *_GRID]),
     (follow_accuracy, ["data-dir"], ["every"]),
     (query, ["name", "data-dir"], []),

@@ -16,6 +16,7 @@ from growthcast.operators.columns import (
     require_columns,
     with_columns,
 )
+from growthcast.operators.encoders import MAX_LEVELS, feature_columns
 from growthcast.operators.enrichers import regression_enrichers
 from growthcast.operators.forecast_metrics import error_histogram, with_residuals
 from growthcast.operators.matrix import rows_for_both_modes, rows_from_readings
@@ -35,9 +36,9 @@ class Recipe:
     """How to get from a matrix to a forecaster. Any `pyspark.ml` stage can stand in any place.
 
     The target defaults to the grid's, and the enrichers to the `regression_enrichers` of all other
-    columns. The features default to every numeric column after enrichment but the key, the time
-    and the target. The grid's target and later ages lie in the future, so they are features only
-    if they are named.
+    numbers. The features default to every plain column after enrichment but the key, the time and
+    the target; a text gives up to `max_levels` indicators. The grid's target and later ages lie in
+    the future, so they are features only if they are named.
 
     Without a `grid`, the matrix's own columns give it, and the latest age is its target.
     """
@@ -50,6 +51,7 @@ class Recipe:
     free_form_times: bool = False
     features: Sequence[str] | None = None
     target: str | None = None
+    max_levels: int = MAX_LEVELS
 
     @classmethod
     def preset(
@@ -90,7 +92,8 @@ class Recipe:
                 require_columns(matrix, self.grid.step_columns)
             inputs = numeric_columns(matrix, exclude=[key, "ts", target])
             enrichers = regression_enrichers(grid, inputs, taken=matrix.columns)
-        return prepare_examples(matrix, enrichers, self.features, target, key, grid=grid)
+        roles = self.features, target, key
+        return prepare_examples(matrix, enrichers, *roles, grid=grid, max_levels=self.max_levels)
 
 
 @dataclass(frozen=True)
@@ -187,7 +190,7 @@ def train_and_evaluate(matrix: DataFrame, recipe: Recipe) -> TrainingRun:
 def _run(matrix: DataFrame, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
     grid = recipe.grid_of(matrix)
     known = [matrix.columns[0], recipe.target, grid.target_column, *numeric_columns(to_score)]
-    unknown = numeric_columns(recipe.without_future(matrix, grid), exclude=known)
+    unknown = feature_columns(recipe.without_future(matrix, grid), exclude=known)
     if lacking := [c for c in unknown if recipe.features is None or c in recipe.features]:
         raise ValueError(f"Raw files don't give {', '.join(lacking)}; name other features")
     run = train_and_evaluate(matrix.drop(*unknown), recipe)

@@ -19,6 +19,7 @@ from growthcast.operators.columns import (
     to_cells,
     with_columns,
 )
+from growthcast.operators.encoders import MAX_LEVELS, ColumnEncoder, feature_columns
 from growthcast.operators.enrichers import enrich_apart
 from growthcast.operators.forecast_metrics import error_metrics, with_residuals
 from growthcast.operators.split import TEST_SHARE, Split, split_by_time
@@ -62,11 +63,13 @@ def prepare_examples(
     key: str = "video_id",
     time_col: str = "ts",
     grid: Grid = DEFAULT_GRID,
+    max_levels: int = MAX_LEVELS,
 ) -> Examples:
     """Enrich a matrix and drop the rows that lack a feature or the target.
 
-    The target defaults to the last column before enrichment. The features default to all numeric
+    The target defaults to the last column before enrichment. The features default to all plain
     columns after it but the key, the time and the target. Fails if a named column is absent.
+    Flags, times and up to `max_levels` values of a text become numbers by a `ColumnEncoder`.
 
     A column may have any name, and keeps its values. If an enricher adds one of the same name,
     such as ts_hour, the added one becomes ts_hour__2. `grid` says how the matrix was sampled.
@@ -75,11 +78,18 @@ def prepare_examples(
     require_columns(matrix, [key, time_col, target])
     enriched, chain = enrich_apart(matrix, enrichers)
     if features is None:
-        features = numeric_columns(enriched, exclude=[key, time_col, target])
-    if not features or target in features:
+        features = feature_columns(enriched, exclude=[key, time_col, target])
+    require_columns(enriched, features)
+    numbers, numeric = {name: [name] for name in features}, set(numeric_columns(enriched))
+    if others := [name for name in numbers if name not in numeric]:
+        encoding = ColumnEncoder(others, max_levels).fit(enriched)
+        enriched, chain = encoding.transform(enriched), [*chain, encoding]
+        numbers |= {name: encoding.outputs_of(name) for name in others}
+        widths = [len(numbers[name]) for name in others]
+        report_values(matrix.sparkSession, "Encoded columns", columns=others, features=widths)
+    names = [name for outputs in numbers.values() for name in outputs]
+    if not names or target in features:
         raise ValueError("Training needs at least one feature, and the target can't be one")
-    names = list(dict.fromkeys(features))
-    require_columns(enriched, names)
     *inputs, label = working = working_names([*names, target], beside=[key, time_col])
     renamed = (f"{quoted(name)} AS {own}" for name, own in zip([*names, target], working))
     rows = drop_incomplete(enriched.selectExpr(quoted(key), quoted(time_col), *renamed), working)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthcast.grid import DEFAULT_GRID
 from growthcast.operators import columns, enrichers
+from growthcast.operators.encoders import ColumnEncoder
 from growthcast.operators.hit_metrics import balance_by_side, label_hits
 from growthcast.operators.split import hold_out_latest, split_by_time
 from growthcast.plans.training import prepare_examples
@@ -102,3 +103,14 @@ def ordered_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and misses overall and on each side of the holdout, and the weight that evens them."""
     return balance_by_side(hold_out_latest(label_hits(read_matrix(spark, data_dir))).rows)
+
+
+def encode_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged forecast's model, side and time as the numbers that a model can learn from."""
+    log = read_table(spark, data_dir, "forecast_log")
+    sources = ["model_name", "split_name", "scored_at"]
+    encoding = ColumnEncoder(sources).fit(log)
+    names = [name for source in sources for name in encoding.outputs_of(source)]
+    cells = columns.to_cells(encoding.transform(log), names, keep=["forecast_id"])
+    feature = f"{columns.cell_name(names)} AS feature"
+    return cells.selectExpr("forecast_id", feature, "value AS feature_value")

@@ -83,3 +83,21 @@ CLASS_BALANCE = f"""
     LEFT JOIN (SELECT unnest(['all', split_name]) AS side, {_IS_HIT} AS is_hit FROM {_HOLDOUT})
         USING (side)
     GROUP BY side"""
+
+ENCODE_LOG_FEATURES = """
+    WITH cells AS (
+        SELECT forecast_id, unnest(['model_name', 'split_name']) AS source,
+            unnest([model_name, split_name]) AS category
+        FROM forecast_log),
+    levels AS (
+        FROM (SELECT source, category AS level, count(*) AS n FROM cells GROUP BY ALL HAVING n >= 2)
+        QUALIFY row_number() OVER (PARTITION BY source ORDER BY n DESC, level) <= 32),
+    spellings AS (
+        SELECT *, row_number() OVER (PARTITION BY source, lower(level) ORDER BY level) AS spelling
+        FROM levels)
+    SELECT forecast_id, concat(source, '=', level, '__' || nullif(spelling, 1)) AS feature,
+        (category = level)::DOUBLE AS feature_value
+    FROM cells JOIN spellings USING (source)
+    UNION ALL
+    SELECT forecast_id, 'scored_at (seconds)', floor(epoch_us(scored_at) / 1000000)
+    FROM forecast_log"""

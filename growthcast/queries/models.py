@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.functions.times import epoch_seconds
 from growthcast.models.linear import RidgeRegressor
 from growthcast.models.presets import ENSEMBLE_MEMBERS, MODEL_PRESETS, model_preset
 from growthcast.models.support_vector import SupportVectorRegressor
 from growthcast.operators.enrichers import regression_enrichers
 from growthcast.plans import selection
 from growthcast.plans.training import Examples, Training, prepare_examples, train
-from growthcast.sources.tables import read_matrix
+from growthcast.sources.tables import read_matrix, read_table
 
 _ERRORS = ("mae", "rmse", "tolerance_5m_accuracy")
 
@@ -108,3 +109,12 @@ def accuracy_by_hours_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early day 7 can be forecast: the errors of one linear model per number of hours seen."""
     errors = selection.accuracy_by_steps(_hourly_examples(spark, data_dir))
     return errors.selectExpr("steps_observed AS hours_observed", "train_rmse", *_ERRORS)
+
+
+def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct logged forecasts for the bias of their model and side, learnt from earlier ones."""
+    log = read_table(spark, data_dir, "forecast_log")
+    timed = log.selectExpr("*", f"{epoch_seconds(log, 'scored_at')} AS ts")
+    features = ["predicted", "model_name", "split_name"]
+    examples = prepare_examples(timed, features=features, target="actual", key="forecast_id")
+    return train(examples, model_preset("ridge")).evaluate().forecasts

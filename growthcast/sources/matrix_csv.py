@@ -1,6 +1,6 @@
 """Matrices as `;`-separated CSV with a header, which reads back digit for digit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -8,8 +8,15 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import counter_columns, project
 from growthcast.reporting import report_values
+from growthcast.sources.field_kinds import infer_kinds, read_as
 from growthcast.sources.matrix_exports import SEPARATOR, load_exports, read_headers
-from growthcast.sources.matrix_headers import TIME_HEADER, Headers, column_names, export_layout
+from growthcast.sources.matrix_headers import (
+    TIME_HEADER,
+    Headers,
+    age_of,
+    column_names,
+    export_layout,
+)
 from growthcast.sources.outputs import Output
 from growthcast.workspace import materialize
 
@@ -20,7 +27,7 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The columns of a matrix that aren't doubles.
+# The library's own columns that aren't doubles.
 _COLUMN_TYPES = {
     "video_id": LongType(),
     "file_name": StringType(),
@@ -40,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A line that doesn't fit the schema fails the job.
     """
-    # Only a text key can hold a line break. Files without one stay splittable.
+    # Only text can hold a line break. Files without any stay splittable.
     has_text = StringType() in (field.dataType for field in schema)
     reader = spark.read.options(**_OPTIONS, mode="FAILFAST")
     # Spark reads an empty key as null, which a key never is.
@@ -56,8 +63,17 @@ def publish_csv(matrix: DataFrame, root: str, views_prefix: str = "views_") -> D
 
 def _read_keyed(spark: SparkSession, path: str) -> DataFrame:
     names = column_names(spark.read.options(**_OPTIONS | {"header": False}).csv(path).first())
-    fields = [StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in names]
-    return read_csv(spark, path, StructType(fields))
+    own = [name for name in names if name in _COLUMN_TYPES]
+    extra = [name for name in names if name not in own and age_of(name) is None]
+
+    def schema(as_text: Iterable[str]) -> StructType:
+        types = _COLUMN_TYPES | dict.fromkeys(as_text, StringType())
+        return StructType([StructField(name, types.get(name, DoubleType())) for name in names])
+
+    # Voting reads in splits. The rest of a text that spans lines has no key and time, and no vote.
+    voters = spark.read.options(**_OPTIONS).csv(path, schema(extra)).dropna(subset=own)
+    kinds = {name: kind for name, kind in infer_kinds(voters, extra).items() if kind != "number"}
+    return read_as(read_csv(spark, path, schema(kinds)), kinds)
 
 
 def _is_keyed(fields: list[str]) -> bool:
@@ -90,7 +106,8 @@ def open_matrix(spark: SparkSession, path: str, grid: Grid | None = DEFAULT_GRID
 
     `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
     Exports give the views at every age that any header or the grid has, and the other columns that
-    all files have. What is left out, a column or a file that is gone, is reported.
+    all files have. What is left out, a column or a file that is gone, is reported. A column beside
+    the key, the time and the views holds numbers, flags, times or text, as most of its values do.
     """
     return _read_matrix(spark, path, grid, keep=lambda rows: rows)
 

@@ -2,7 +2,8 @@
 
 Lines end in LF or CRLF, empty ones are skipped, and the first of the rest is the header. Nothing
 is quoted or trimmed. Columns are matched by name in each file, and of two matches the leftmost
-counts. A field that is absent, or not a finite decimal number, is null.
+counts. A field that is absent, or not a finite decimal number, is null. Only `load_exports` also
+reads flags, times and text, in the columns beside the time and the views.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,10 @@ from growthcast.functions.sql import array, finite, once, quoted, text
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.operators.columns import require_columns
 from growthcast.reporting import report_values
+from growthcast.sources.field_kinds import DECIMAL, infer_kinds, read_as
 from growthcast.sources.filesystem import is_folder
 from growthcast.sources.folders import read_first_lines, read_in_splits
-from growthcast.sources.matrix_headers import Layout, export_layout, views_fields
+from growthcast.sources.matrix_headers import Layout, age_of, export_layout, views_fields
 from growthcast.workspace import materialize
 
 SEPARATOR = ";"
@@ -24,7 +26,6 @@ SEPARATOR = ";"
 # A report names this many of the files that could not be read.
 _NAMED_FILES = 100
 _SPLIT_BYTES = 2**21
-_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def _fields(line: str) -> str:
@@ -38,10 +39,11 @@ def _positions(layout: Layout) -> str:
     return f"transform({wanted}, names -> array_min({found}))"
 
 
-def _typed_rows(lines: DataFrame, value_columns: Sequence[str]) -> DataFrame:
+def _typed_rows(
+    lines: DataFrame, value_columns: Sequence[str], as_text: Sequence[str]
+) -> DataFrame:
     """A matrix from rows of file_name, row_id, line and the positions of the file's columns."""
-    decimal = f"IF(field RLIKE r'{_DECIMAL}', field, NULL)"
-    picked = f"transform(transform(positions, p -> get(fields, p - 1)), field -> {decimal})"
+    decimal = f"IF(field RLIKE r'{DECIMAL}', field, NULL)"
     # Decimal arithmetic floors exactly; the double keeps absurd exponents away from it.
     exact_floor = "try_cast(floor(try_cast(texts[0] AS DECIMAL(38, 18))) AS BIGINT)"
     seconds = f"""CASE
@@ -49,12 +51,13 @@ def _typed_rows(lines: DataFrame, value_columns: Sequence[str]) -> DataFrame:
         WHEN abs(numbers[0]) < 1e19 THEN {exact_floor}
     END"""
     values = (
-        f"{finite(f'numbers[{i}]')} AS {quoted(column)}"
+        f"{f'picked[{i}]' if column in as_text else finite(f'numbers[{i}]')} AS {quoted(column)}"
         for i, column in enumerate(value_columns, start=1)
     )
     return (
         lines.selectExpr("*", f"{once(_fields('line'))} AS fields")
-        .selectExpr("file_name", "row_id", f"{picked} AS texts")
+        .selectExpr("file_name", "row_id", "transform(positions, p -> get(fields, p - 1)) picked")
+        .selectExpr("*", f"transform(picked, field -> {decimal}) AS texts")
         .selectExpr("*", "try_cast(texts AS ARRAY<DOUBLE>) AS numbers")
         .selectExpr("file_name", "row_id", f"{seconds} AS ts", *values)
     )
@@ -72,7 +75,9 @@ def _split_files(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _parse_splits(splits: DataFrame, layout: Layout, mark_unreadable: bool = False) -> DataFrame:
+def _parse_splits(
+    splits: DataFrame, layout: Layout, as_text: Sequence[str] = (), mark_unreadable: bool = False
+) -> DataFrame:
     """The rows of the splits. With `mark_unreadable`, a null body gives one without a row_id."""
     row_id = "IF(line_no >= 0, format_string('%s:%015d:%010d', file_name, start, line_no), NULL)"
     marked = f"{mark_unreadable} AND body IS NULL AS is_marked"
@@ -83,7 +88,7 @@ def _parse_splits(splits: DataFrame, layout: Layout, mark_unreadable: bool = Fal
         .where("line_no IS NOT NULL OR is_marked")
         .selectExpr("*", f"{row_id} AS row_id")
     )
-    return _typed_rows(lines, list(layout)[1:])
+    return _typed_rows(lines, list(layout)[1:], as_text)
 
 
 def parse_exports(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -115,14 +120,19 @@ def read_exports(
 
 
 def load_exports(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """`read_exports` parsed once, with a report of the files and folders that couldn't be read."""
+    """`read_exports` parsed once, with a report of the files and folders that couldn't be read.
+
+    Each extra column gets the type that most of its values have.
+    """
+    extra = [name for name, (field, *_) in layout.items() if name != "ts" and age_of(field) is None]
     splits = read_in_splits(spark, _pattern(spark, path), _SPLIT_BYTES)
-    rows = materialize(_parse_splits(splits, layout, mark_unreadable=True))
+    rows = materialize(_parse_splits(splits, layout, as_text=extra, mark_unreadable=True))
     lost = rows.where("row_id IS NULL").select("file_name").distinct()
     if count := lost.count():
         named = [row.file_name for row in lost.orderBy("file_name").take(_NAMED_FILES)]
         report_values(spark, "Unreadable files", path=path, count=count, first_names=named)
-    return rows.where("row_id IS NOT NULL")
+    rows = rows.where("row_id IS NOT NULL")
+    return materialize(read_as(rows, infer_kinds(rows, extra))) if extra else rows
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
