@@ -7,8 +7,8 @@ by any method or grid and from any session, moves only one summary row per block
 A delivery of new or late readings adds a layer with the same buckets. A task reads its bucket of
 every layer, so a second that several layers have is settled without a shuffle too.
 
-Once the buckets hold too many points for one task each, all layers are merged into one with at least
-twice as many. As each such step doubles the store, together they rewrite it only about twice.
+Once the buckets hold too many points for one task each, all layers are merged into one with at
+least twice as many. The store doubles between such steps, so together they rewrite it about twice.
 """
 
 import json
