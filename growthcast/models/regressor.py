@@ -1,10 +1,11 @@
 """One way to fit this library's regressors and those of MLlib."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from growthcast.concurrency import map_concurrently
 from growthcast.functions.sql import quoted
@@ -13,7 +14,7 @@ from growthcast.workspace import materialize
 
 # MLlib samples part by part, so like the seed, the number of parts decides the fitted trees.
 TRAINING_PARTS_SETTING = "spark.growthcast.trainingParts"
-_LOCAL_PARTS, _CLUSTER_PARTS = 4, 256
+_MIN_PARTS, _PART_ROWS = 4, 1_000_000
 
 
 class Regressor(Estimator, Stage):
@@ -40,10 +41,15 @@ class Regressor(Estimator, Stage):
         return [*self.get("feature_cols"), self.get("label_col")]
 
 
-def training_parts(spark: SparkSession) -> int:
-    """The session's setting, or else a fixed number: 4 on one machine and 256 on a cluster."""
-    default = _LOCAL_PARTS if spark.sparkContext.master.startswith("local") else _CLUSTER_PARTS
-    return int(spark.conf.get(TRAINING_PARTS_SETTING, None) or default)
+def training_parts(rows: DataFrame) -> int:
+    """The session's setting, or else one part per million rows and at least 4, on any cluster.
+
+    However few rows a part holds, it costs two tasks per tree level, and shuffles a histogram of
+    every feature for every tree node. Only a large part does enough work to be worth that.
+    """
+    if chosen := rows.sparkSession.conf.get(TRAINING_PARTS_SETTING, None):
+        return int(chosen)
+    return max(_MIN_PARTS, math.ceil(rows.count() / _PART_ROWS))
 
 
 def _assembler(features: Sequence[str], vector: str) -> VectorAssembler:
@@ -60,7 +66,7 @@ def _training_set(
     included, gives it its part and its place there, whatever order the rows came in.
     """
     hashed = rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, rows.columns))}) AS row_hash")
-    ordered = hashed.repartition(training_parts(rows.sparkSession), "row_hash")
+    ordered = hashed.repartition(training_parts(rows), "row_hash")
     vectors = _assembler(features, "row_vector").transform(ordered.sortWithinPartitions("row_hash"))
     needed = ("row_vector AS features", f"{quoted(label)} AS label", *map(quoted, weights))
     return materialize(vectors.selectExpr(*needed))
