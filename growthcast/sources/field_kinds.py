@@ -25,7 +25,7 @@ def _number(field: str) -> str:
 
 
 def _flag(field: str) -> str:
-    return f"decode(lower({field}), 'true', true, 'false', false)"
+    return f"CASE lower({field}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 def _time(field: str) -> str:
