@@ -2,12 +2,13 @@
 
 import pytest
 
-from growthcast.models import regressor
+from growthcast.models import regressor, trees
 from growthcast.queries import models
 from growthcast.workspace import shared_folder
 
 TREE_JOBS = [
     models.train_boosted_leaf_limited,
+    models.train_random_forest,
 ]
 
 
@@ -39,3 +40,15 @@ def test_few_rows_train_in_few_parts_on_a_cluster(cluster, odd_dir, monkeypatch,
 @pytest.mark.parametrize("rows, parts", [(0, 4), (4_000_000, 4), (4_000_001, 5), (30_000_000, 30)])
 def test_parts_grow_with_the_rows(spark, rows, parts):
     assert regressor.training_parts(spark.range(rows)) == parts
+
+
+def test_a_forest_is_the_same_on_one_machine_and_on_a_cluster(spark, request):
+    rows = spark.range(300).selectExpr("double(id) AS x", "double(id * id % 101) AS y")
+
+    def forecasts():
+        model = regressor.fit_model(trees.random_forest(trees=2, max_depth=2), rows, ["x"], "y")
+        return dict(model.transform(rows).select("x", "predicted").collect())
+
+    on_one_machine = forecasts()
+    request.getfixturevalue("cluster")
+    assert forecasts() == on_one_machine
