@@ -3,13 +3,14 @@
 import pytest
 
 from growthcast.models import regressor, trees
-from growthcast.queries import models
+from growthcast.queries import jobs, models
 from growthcast.workspace import shared_folder
 
 TREE_JOBS = [
     models.train_boosted_leaf_limited,
     models.train_boosted_subsampled,
     models.train_random_forest,
+    jobs.hit_classifier,
 ]
 
 
