@@ -10,6 +10,7 @@ TREE_JOBS = [
     models.train_boosted_leaf_limited,
     models.train_boosted_subsampled,
     models.train_random_forest,
+    models.model_comparison,
     jobs.hit_classifier,
 ]
 
