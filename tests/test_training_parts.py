@@ -9,6 +9,7 @@ from growthcast.workspace import shared_folder
 TREE_JOBS = [
     models.train_boosted_leaf_limited,
     models.train_boosted_subsampled,
+    models.train_ensemble,
     models.train_random_forest,
     models.model_comparison,
     jobs.hit_classifier,
