@@ -3,7 +3,7 @@
 import pytest
 
 from growthcast.models import regressor, trees
-from growthcast.queries import jobs, models
+from growthcast.queries import jobs, models, streams
 from growthcast.workspace import shared_folder
 
 TREE_JOBS = [
@@ -13,6 +13,7 @@ TREE_JOBS = [
     models.train_random_forest,
     models.model_comparison,
     jobs.hit_classifier,
+    streams.stream_hit_alerts,
 ]
 
 
