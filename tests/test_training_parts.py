@@ -13,6 +13,7 @@ TREE_JOBS = [
     models.train_random_forest,
     models.model_comparison,
     jobs.hit_classifier,
+    jobs.predict_hits,
     streams.stream_hit_alerts,
 ]
 
