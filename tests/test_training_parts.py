@@ -5,6 +5,7 @@ import pytest
 from growthcast.models import regressor, trees
 from growthcast.queries import jobs, models, streams
 from growthcast.workspace import shared_folder
+from tests.test_learned_models import default_job
 
 TREE_JOBS = [
     models.train_boosted_leaf_limited,
@@ -15,6 +16,7 @@ TREE_JOBS = [
     jobs.hit_classifier,
     jobs.predict_hits,
     streams.stream_hit_alerts,
+    default_job,
 ]
 
 
