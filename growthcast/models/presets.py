@@ -11,6 +11,8 @@ from growthcast.models.support_vector import SupportVectorRegressor
 
 DEFAULT_MODEL = "boosted_leaf_limited"
 RIDGE_ALPHA = 60.0
+# Leaves the memory to the cached rows, and keeps tasks short for other fits that wait for a core.
+FOREST_HISTOGRAM_MB = 32
 
 # The ensemble's members: a short name, the preset and its weight.
 ENSEMBLE_MEMBERS = {
@@ -28,7 +30,7 @@ def _ensemble() -> EnsembleRegressor:
 MODEL_PRESETS: dict[str, Callable[[], Estimator]] = {
     "ridge": lambda: RidgeRegressor(RIDGE_ALPHA),
     "random_forest": lambda: trees.random_forest(
-        max_depth=10, min_leaf_rows=10, feature_share="all"
+        max_depth=10, min_leaf_rows=10, feature_share="all", histogram_mb=FOREST_HISTOGRAM_MB
     ),
     "boosted_leaf_limited": trees.leaf_limited_boosting,
     "boosted_subsampled": trees.subsampled_boosting,

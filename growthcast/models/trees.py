@@ -25,8 +25,13 @@ def random_forest(
     feature_share: float | str = "sqrt",
     max_bins: int = 32,
     seed: int = SEED,
+    histogram_mb: int = 256,
 ) -> RandomForestRegressor:
-    """The mean of regression trees, each grown on a resample of the rows."""
+    """The mean of regression trees, each grown on a resample of the rows.
+
+    Each pass over the rows splits as many nodes as have their histograms fit into `histogram_mb`,
+    which every task holds at once. If all features are tried at each split, it changes no tree.
+    """
     return RandomForestRegressor(
         numTrees=trees,
         maxDepth=max_depth,
@@ -34,6 +39,7 @@ def random_forest(
         featureSubsetStrategy=_feature_subset(feature_share),
         maxBins=max_bins,
         seed=seed,
+        maxMemoryInMB=histogram_mb,
     )
 
 
