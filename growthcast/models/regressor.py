@@ -41,7 +41,7 @@ class Regressor(Estimator, Stage):
         return [*self.get("feature_cols"), self.get("label_col")]
 
 
-def training_parts(rows: DataFrame) -> int:
+def training_parts(rows: DataFrame, row_count: int | None = None) -> int:
     """The session's setting, or else one part per million rows and at least 4, on any cluster.
 
     However few rows a part holds, it costs two tasks per tree level, and shuffles a histogram of
@@ -49,7 +49,7 @@ def training_parts(rows: DataFrame) -> int:
     """
     if chosen := rows.sparkSession.conf.get(TRAINING_PARTS_SETTING, None):
         return int(chosen)
-    return max(_MIN_PARTS, math.ceil(rows.count() / _PART_ROWS))
+    return max(_MIN_PARTS, math.ceil((row_count or rows.count()) / _PART_ROWS))
 
 
 def _assembler(features: Sequence[str], vector: str) -> VectorAssembler:
@@ -58,7 +58,7 @@ def _assembler(features: Sequence[str], vector: str) -> VectorAssembler:
 
 
 def _training_set(
-    rows: DataFrame, features: Sequence[str], label: str, weights: set[str]
+    rows: DataFrame, features: Sequence[str], label: str, weights: set[str], row_count: int | None
 ) -> DataFrame:
     """A checkpoint of `features`, `label` and the weights, laid out by the rows' content alone.
 
@@ -66,23 +66,27 @@ def _training_set(
     included, gives it its part and its place there, whatever order the rows came in.
     """
     hashed = rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, rows.columns))}) AS row_hash")
-    ordered = hashed.repartition(training_parts(rows), "row_hash")
+    ordered = hashed.repartition(training_parts(rows, row_count), "row_hash")
     vectors = _assembler(features, "row_vector").transform(ordered.sortWithinPartitions("row_hash"))
     needed = ("row_vector AS features", f"{quoted(label)} AS label", *map(quoted, weights))
     return materialize(vectors.selectExpr(*needed))
 
 
 def fit_models(
-    estimators: Mapping[str, Estimator], rows: DataFrame, features: Sequence[str], label: str
+    estimators: Mapping[str, Estimator],
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    row_count: int | None = None,
 ) -> list[Transformer]:
     """Fit `Regressor`s and MLlib predictors side by side. Each adds the column that is its name.
 
-    The MLlib predictors share one training set.
+    The MLlib predictors share one training set. A known `row_count` saves the scan that sizes it.
     """
     predictors = [each for each in estimators.values() if not isinstance(each, Regressor)]
     weighted = (p for p in predictors if p.hasParam("weightCol") and p.isDefined("weightCol"))
     weights = {predictor.getOrDefault("weightCol") for predictor in weighted}
-    vectors = _training_set(rows, features, label, weights) if predictors else None
+    vectors = _training_set(rows, features, label, weights, row_count) if predictors else None
 
     def fit(prediction: str) -> Transformer:
         estimator = estimators[prediction]
@@ -111,6 +115,7 @@ def fit_model(
     features: Sequence[str],
     label: str,
     prediction: str = "predicted",
+    row_count: int | None = None,
 ) -> Transformer:
     """`fit_models` for a single estimator."""
-    return fit_models({prediction: estimator}, rows, features, label)[0]
+    return fit_models({prediction: estimator}, rows, features, label, row_count)[0]

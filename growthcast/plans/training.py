@@ -48,9 +48,11 @@ class Examples:
     def split(self, test_share: float = TEST_SHARE) -> Split:
         return split_by_time(self.rows, test_share, self.key, self.time_col)
 
-    def fit(self, regressor: Estimator, rows: DataFrame) -> Forecaster:
+    def fit(
+        self, regressor: Estimator, rows: DataFrame, row_count: int | None = None
+    ) -> Forecaster:
         """A forecaster for the caller's columns, fitted to rows that are laid out like these."""
-        model = fit_model(regressor, rows, self.features, self.target)
+        model = fit_model(regressor, rows, self.features, self.target, row_count=row_count)
         names, inputs = list(self.feature_names), list(self.features)
         return Forecaster(self.enrichers, names, model, inputs, self.target_name, self.grid)
 
@@ -147,4 +149,4 @@ def train(examples: Examples, regressor: Estimator, split: Split | None = None)
     By default the latest fifth is held out. Fails if either side is empty.
     """
     split = split or examples.split()
-    return Training(examples, split, examples.fit(regressor, split.train))
+    return Training(examples, split, examples.fit(regressor, split.train, split.train_rows))
