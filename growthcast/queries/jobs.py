@@ -74,9 +74,9 @@ def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = new_work_folder(spark, "cleaned")
-    publish_csv(analyse(read_matrix(spark, data_dir)).cleaned, cleaned)
-    return open_matrix(spark, cleaned)
+    analysis, cleaned = analyse(read_matrix(spark, data_dir)), new_work_folder(spark, "cleaned")
+    publish_csv(analysis.cleaned, cleaned)
+    return open_matrix(spark, cleaned, numbers=analysis.growth_columns)
 
 
 def save_hit_classifiers(

@@ -1,6 +1,6 @@
 """Matrices as `;`-separated CSV with a header, which reads back digit for digit."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -61,10 +61,10 @@ def publish_csv(matrix: DataFrame, root: str, views_prefix: str = "views_") -> D
     return read_csv(spark, path, matrix.schema)
 
 
-def _read_keyed(spark: SparkSession, path: str) -> DataFrame:
+def _read_keyed(spark: SparkSession, path: str, numbers: Collection[str]) -> DataFrame:
     names = column_names(spark.read.options(**_OPTIONS | {"header": False}).csv(path).first())
     own = [name for name in names if name in _COLUMN_TYPES]
-    extra = [name for name in names if name not in own and age_of(name) is None]
+    extra = [name for name in names if name not in (*own, *numbers) and age_of(name) is None]
 
     def schema(as_text: Iterable[str]) -> StructType:
         types = _COLUMN_TYPES | dict.fromkeys(as_text, StringType())
@@ -83,10 +83,14 @@ def _is_keyed(fields: list[str]) -> bool:
 
 
 def _read_matrix(
-    spark: SparkSession, path: str, grid: Grid | None, keep: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    path: str,
+    grid: Grid | None,
+    keep: Callable[[DataFrame], DataFrame],
+    numbers: Collection[str] = (),
 ) -> DataFrame:
     if published := Output(spark, path).latest():
-        return keep(_read_keyed(spark, published.path))
+        return keep(_read_keyed(spark, published.path, numbers))
     headers = Headers.of(read_headers(spark, path))
     if not headers.files:
         raise FileNotFoundError(f"There is no CSV file with a header at {path}")
@@ -98,18 +102,23 @@ def _read_matrix(
         raise ValueError(f"Spark would skip the keyed files in {path} whose names start with _")
     if not headers.are_equal:
         raise ValueError(f"The keyed files in {path} have different headers")
-    return keep(_read_keyed(spark, path))
+    return keep(_read_keyed(spark, path, numbers))
 
 
-def open_matrix(spark: SparkSession, path: str, grid: Grid | None = DEFAULT_GRID) -> DataFrame:
+def open_matrix(
+    spark: SparkSession, path: str, grid: Grid | None = DEFAULT_GRID, numbers: Collection[str] = ()
+) -> DataFrame:
     """A CSV matrix, whose first column is the key and whose views are named `views_<age>`.
 
     `path` is an output, or plain CSV files: this library's, or older exports, keyed by row_id.
     Exports give the views at every age that any header or the grid has, and the other columns that
     all files have. What is left out, a column or a file that is gone, is reported. A column beside
     the key, the time and the views holds numbers, flags, times or text, as most of its values do.
+
+    Finding that out takes a scan. In this library's files, the columns named in `numbers` need
+    none: like the views they are read as doubles, and any other value in them fails the job.
     """
-    return _read_matrix(spark, path, grid, keep=lambda rows: rows)
+    return _read_matrix(spark, path, grid, keep=lambda rows: rows, numbers=numbers)
 
 
 def load_matrix(spark: SparkSession, path: str, grid: Grid | None = DEFAULT_GRID) -> DataFrame:
