@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 HIT_JOBS = [
     jobs.hit_classifier,
+    jobs.predict_hits,
 ]
 
 
