@@ -3,13 +3,14 @@
 import pytest
 
 from growthcast.plans import hits
-from growthcast.queries import jobs
+from growthcast.queries import jobs, streams
 from growthcast.sources.matrix_csv import open_matrix, publish_csv
 from tests.compare import assert_same_rows
 
 HIT_JOBS = [
     jobs.hit_classifier,
     jobs.predict_hits,
+    streams.stream_hit_alerts,
 ]
 
 
