@@ -1,11 +1,14 @@
 """The main job: clean a matrix, train and evaluate a model, and forecast raw files with it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
+from growthcast.concurrency import map_concurrently
 from growthcast.functions.sql import quoted
 from growthcast.grid import DEFAULT_GRID, Grid
 from growthcast.models.forecaster import Forecaster
@@ -27,6 +30,7 @@ from growthcast.plans.training import Evaluation, Examples, Training, prepare_ex
 from growthcast.sources.matrix_csv import load_matrix
 from growthcast.sources.outputs import publish_table
 from growthcast.sources.series_json import parse_series
+from growthcast.workspace import materialize
 
 _STATUS = "decode(reason, NULL, 'scored', 'incomplete', 'incomplete', 'rejected') AS status"
 
@@ -187,13 +191,21 @@ def train_and_evaluate(matrix: DataFrame, recipe: Recipe) -> TrainingRun:
     return TrainingRun(training, cleaning.report, training.evaluate())
 
 
-def _run(matrix: DataFrame, to_score: DataFrame, output: str, recipe: Recipe) -> ForecastRun:
+def _run(
+    matrix: DataFrame,
+    to_score: DataFrame,
+    output: str,
+    recipe: Recipe,
+    keep: Callable[[DataFrame], DataFrame],
+) -> ForecastRun:
+    """Train, then score. `keep` readies the rows to score on cores that training leaves idle."""
     grid = recipe.grid_of(matrix)
     known = [matrix.columns[0], recipe.target, grid.target_column, *numeric_columns(to_score)]
     unknown = feature_columns(recipe.without_future(matrix, grid), exclude=known)
     if lacking := [c for c in unknown if recipe.features is None or c in recipe.features]:
         raise ValueError(f"Raw files don't give {', '.join(lacking)}; name other features")
-    run = train_and_evaluate(matrix.drop(*unknown), recipe)
+    steps = partial(train_and_evaluate, matrix.drop(*unknown), recipe), partial(keep, to_score)
+    run, to_score = map_concurrently(matrix.sparkSession, call, steps)
 
     scored = score_checked(to_score, run.training.forecaster)
     files = set_aside(scored, "file_name", f"{output}/scoring")
@@ -217,7 +229,7 @@ def train_and_forecast(
     to_score = check_documents(
         documents, recipe.grid_of(matrix), training=False, free_form_times=recipe.free_form_times
     )
-    return _run(matrix, to_score, output, recipe)
+    return _run(matrix, to_score, output, recipe, keep=materialize)
 
 
 def rebuild_and_forecast(
@@ -234,4 +246,4 @@ def rebuild_and_forecast(
     to_train, to_score = rows_for_both_modes(series, grid)
     publish_training_set(to_train, "file_name", output)
     matrix = load_matrix(documents.sparkSession, f"{output}/matrix", grid)
-    return _run(matrix, to_score, output, recipe)
+    return _run(matrix, to_score, output, recipe, keep=lambda rows: rows)
