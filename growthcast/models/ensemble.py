@@ -36,4 +36,5 @@ class EnsembleRegressor(Regressor):
         for name, member in self.members.items():
             estimators[f"{name}_{prediction}"], weights[f"{name}_{prediction}"] = member
         blend = weighted_mean(weights, prediction)
-        return PipelineModel([*fit_models(estimators, dataset, features, label), blend])
+        fitted = fit_models(estimators, dataset, features, label, self.get("row_count"))
+        return PipelineModel([*fitted, blend])

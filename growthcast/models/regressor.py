@@ -23,6 +23,7 @@ class Regressor(Estimator, Stage):
     feature_cols = param("feature_cols", "the feature columns, in order")
     label_col = param("label_col", "the column to predict")
     prediction_col = param("prediction_col", "the column that the fitted model adds")
+    row_count = param("row_count", "the number of training rows; None if it isn't known")
 
     def __init__(
         self,
@@ -34,6 +35,7 @@ class Regressor(Estimator, Stage):
         super().__init__(
             feature_cols=feature_cols, label_col=label_col, prediction_col=prediction_col, **params
         )
+        self._setDefault(row_count=None)
 
     @property
     def training_columns(self) -> list[str]:
@@ -95,6 +97,7 @@ def fit_models(
                 estimator.feature_cols: list(features),
                 estimator.label_col: label,
                 estimator.prediction_col: prediction,
+                estimator.row_count: row_count,
             }
             return estimator.fit(rows, columns)
         vector = f"{prediction}_features"
