@@ -3,11 +3,14 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from growthcast.concurrency import map_concurrently
 from growthcast.functions.sql import double, quoted
 from growthcast.grid import HOUR_SEC, Grid
 from growthcast.models.regressor import fit_model
@@ -39,6 +42,11 @@ def checkpoint_grid(hours: Iterable[int]) -> Grid:
     return Grid.at_ages(ages, target_sec=max(ages) + 1)
 
 
+def checkpoint_rows(readings: DataFrame, hours: Iterable[int], key: str = "video_id") -> DataFrame:
+    """Checked rows with each series' counts at these hours. Making them takes no classifier."""
+    return rows_from_readings(readings, key, checkpoint_grid(hours), training=False)
+
+
 class MissingAsLowest(Enricher):
     """Puts missing values below all real ones, where a tree can split them off.
 
@@ -108,8 +116,11 @@ class HitClassifier:
         status is `rejected` for an unusable series, `incomplete` for one that ends before the last
         checkpoint, and else `scored`. Only a scored one has the other values.
         """
+        return self.decide_checked(checkpoint_rows(readings, self.hours, key), key)
+
+    def decide_checked(self, rows: DataFrame, key: str = "video_id") -> DataFrame:
+        """`decide_readings` for series whose `checkpoint_rows` have been made already."""
         checkpoints = self.checkpoints
-        rows = rows_from_readings(readings, key, checkpoint_grid(self.hours), training=False)
         status = f"""CASE
             WHEN reason IS NOT NULL THEN 'rejected'
             WHEN {is_complete(rows, list(checkpoints.inputs.values()))} THEN 'scored'
@@ -147,12 +158,15 @@ def train_hit_classifier(
     final_threshold: float = FINAL_THRESHOLD,
     test_share: float = TEST_SHARE,
     hours: Sequence[int] = CHECKPOINT_HOURS,
+    save_to: str | None = None,
 ) -> HitRun:
     """Train on the earlier rows of a matrix, whose first column is the key, and decide the later.
 
     The features are the chained differences of the counts at these `hours`, and rows that lack some
     take part. Hits are weighted so that both classes count alike. Any MLlib classifier with weights
     and probabilities can replace the boosted trees. Fails if the train side lacks a class.
+
+    With `save_to`, the classifier is saved there while the later rows are being decided.
     """
     key, checkpoints = matrix.columns[0], CheckpointEnricher(hours)
     features = list(checkpoints.expressions(matrix))
@@ -172,10 +186,17 @@ def train_hit_classifier(
     )
     classifier = classifier or boosted_classifier()
     balanced = classifier.copy({classifier.weightCol: "weight"})
-    model = fit_model(balanced, weighted, features, "label")
+    model = fit_model(balanced, weighted, features, "label", "predicted", seen.hits + seen.misses)
     fitted = HitClassifier(PipelineModel([*enrichers, model]), final_threshold, hit_views)
 
+    # Planning the decisions sets the model's parameters, so it must not overlap with saving them.
     outcome = ("is_hit", "probability", "default_hit", "final_hit")
-    decisions = materialize(fitted.decide(split.test).select(key, *outcome))
-    scores = report("Hit decisions", _score_decisions(decisions, final_threshold))
-    return HitRun(fitted, decisions, balance, scores)
+    planned = fitted.decide(split.test).select(key, *outcome)
+
+    def evaluate() -> HitRun:
+        decisions = materialize(planned)
+        scores = report("Hit decisions", _score_decisions(decisions, final_threshold))
+        return HitRun(fitted, decisions, balance, scores)
+
+    saving = [partial(fitted.save, matrix.sparkSession, save_to)] if save_to else []
+    return map_concurrently(matrix.sparkSession, call, [evaluate, *saving])[0]

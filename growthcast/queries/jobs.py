@@ -1,6 +1,7 @@
 """Queries that run a whole job, from the tables to forecasts or decisions."""
 
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +18,13 @@ from growthcast.plans.forecasting import (
     rebuild_and_forecast,
     train_and_evaluate,
 )
-from growthcast.plans.hits import HitClassifier, train_hit_classifier
+from growthcast.plans.hits import HitClassifier, checkpoint_rows, train_hit_classifier
 from growthcast.plans.summaries import errors_by_month, run_summary
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
 from growthcast.sources.matrix_csv import load_matrix, open_matrix, publish_csv
 from growthcast.sources.tables import read_documents, read_matrix, read_readings
-from growthcast.workspace import new_work_folder
+from growthcast.workspace import materialize, new_work_folder
 
 
 def clean_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def save_hit_classifiers(
 
     def fit_and_save(hours: Sequence[int]) -> str:
         path = new_work_folder(spark, "classifier")
-        train_hit_classifier(matrix, hours=hours).classifier.save(spark, path)
+        train_hit_classifier(matrix, hours=hours, save_to=path)
         return path
 
     return map_concurrently(spark, fit_and_save, checkpoints)
@@ -99,6 +100,17 @@ def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide by a saved classifier whether each tracked video's first twelve hours mean a hit."""
-    (path,) = save_hit_classifiers(spark, data_dir, [CHECKPOINT_HOURS])
-    return HitClassifier.load(spark, path).decide_readings(read_readings(spark, data_dir))
+    """Decide by a saved classifier whether each tracked video's first twelve hours mean a hit.
+
+    The readings are resampled on the cores that training leaves idle.
+    """
+
+    def train() -> HitClassifier:
+        (path,) = save_hit_classifiers(spark, data_dir, [CHECKPOINT_HOURS])
+        return HitClassifier.load(spark, path)
+
+    def resample() -> DataFrame:
+        return materialize(checkpoint_rows(read_readings(spark, data_dir), CHECKPOINT_HOURS))
+
+    classifier, rows = map_concurrently(spark, call, [train, resample])
+    return classifier.decide_checked(rows)
