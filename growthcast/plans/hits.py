@@ -25,7 +25,7 @@ from growthcast.operators.hit_metrics import (
     SWEEP_THRESHOLDS,
 )
 from growthcast.operators.matrix import rows_from_readings
-from growthcast.operators.split import TEST_SHARE, hold_out_latest
+from growthcast.operators.split import TEST_SHARE, Split, hold_out_latest
 from growthcast.reporting import report
 from growthcast.sources.filesystem import read_text, write_text
 from growthcast.sources.outputs import Output
@@ -151,35 +151,23 @@ def _score_decisions(decisions: DataFrame, final_threshold: float) -> DataFrame:
     return hit_metrics.with_scores(hit_metrics.with_class_sizes(counts))
 
 
-def train_hit_classifier(
-    matrix: DataFrame,
-    classifier: Estimator | None = None,
-    hit_views: float = HIT_VIEWS,
-    final_threshold: float = FINAL_THRESHOLD,
-    test_share: float = TEST_SHARE,
-    hours: Sequence[int] = CHECKPOINT_HOURS,
-    save_to: str | None = None,
+def _train_on_split(
+    split: Split,
+    balance: DataFrame,
+    classifier: Estimator | None,
+    hit_views: float,
+    final_threshold: float,
+    checkpoints: CheckpointEnricher,
+    save_to: str | None,
 ) -> HitRun:
-    """Train on the earlier rows of a matrix, whose first column is the key, and decide the later.
-
-    The features are the chained differences of the counts at these `hours`, and rows that lack some
-    take part. Hits are weighted so that both classes count alike. Any MLlib classifier with weights
-    and probabilities can replace the boosted trees. Fails if the train side lacks a class.
-
-    With `save_to`, the classifier is saved there while the later rows are being decided.
-    """
-    key, checkpoints = matrix.columns[0], CheckpointEnricher(hours)
-    features = list(checkpoints.expressions(matrix))
-    enrichers = [checkpoints, MissingAsLowest(columns=features)]
-    labelled = hit_metrics.label_hits(matrix, above=hit_views)
-    needed = materialize(project(labelled, [key, "ts", *checkpoints.inputs.values(), "is_hit"]))
-    split = hold_out_latest(needed, test_share, key)
-
-    balance = report("Class balance", hit_metrics.balance_by_side(split.rows))
+    """Fit one classifier on the train side, then save it while it decides the test side."""
+    spark, key = split.rows.sparkSession, split.rows.columns[0]
     seen = balance.where("split_name = 'train'").first()
     if not seen.hits or not seen.misses:
         raise ValueError(f"Training needs both classes: {seen.hits} hits, {seen.misses} misses")
 
+    features = list(checkpoints.expressions(split.rows))
+    enrichers = [checkpoints, MissingAsLowest(columns=features)]
     weight = f"IF(is_hit, {double(seen.hit_weight)}, 1D) AS weight"
     weighted = enrich(split.train, enrichers).selectExpr(
         quoted(key), *features, "double(is_hit) AS label", weight
@@ -198,5 +186,50 @@ def train_hit_classifier(
         scores = report("Hit decisions", _score_decisions(decisions, final_threshold))
         return HitRun(fitted, decisions, balance, scores)
 
-    saving = [partial(fitted.save, matrix.sparkSession, save_to)] if save_to else []
-    return map_concurrently(matrix.sparkSession, call, [evaluate, *saving])[0]
+    saving = [partial(fitted.save, spark, save_to)] if save_to else []
+    return map_concurrently(spark, call, [evaluate, *saving])[0]
+
+
+def train_hit_classifiers(
+    matrix: DataFrame,
+    checkpoints: Sequence[Sequence[int]],
+    classifier: Estimator | None = None,
+    hit_views: float = HIT_VIEWS,
+    final_threshold: float = FINAL_THRESHOLD,
+    test_share: float = TEST_SHARE,
+    save_to: Sequence[str | None] = (),
+) -> list[HitRun]:
+    """`train_hit_classifier` side by side for each list of hours, and each path in `save_to`.
+
+    They share one reading of the matrix, its split, and the report on the balance of the classes.
+    """
+    enrichers = [CheckpointEnricher(hours) for hours in checkpoints]
+    wanted = list(zip(enrichers, save_to or [None] * len(enrichers), strict=True))
+    counts = dict.fromkeys(column for each in enrichers for column in each.inputs.values())
+    key, labelled = matrix.columns[0], hit_metrics.label_hits(matrix, above=hit_views)
+    needed = materialize(project(labelled, [key, "ts", *counts, "is_hit"]))
+    split = hold_out_latest(needed, test_share, key)
+    balance = report("Class balance", hit_metrics.balance_by_side(split.rows))
+    train = partial(_train_on_split, split, balance, classifier, hit_views, final_threshold)
+    return map_concurrently(matrix.sparkSession, lambda each: train(*each), wanted)
+
+
+def train_hit_classifier(
+    matrix: DataFrame,
+    classifier: Estimator | None = None,
+    hit_views: float = HIT_VIEWS,
+    final_threshold: float = FINAL_THRESHOLD,
+    test_share: float = TEST_SHARE,
+    hours: Sequence[int] = CHECKPOINT_HOURS,
+    save_to: str | None = None,
+) -> HitRun:
+    """Train on the earlier rows of a matrix, whose first column is the key, and decide the later.
+
+    The features are the chained differences of the counts at these `hours`, and rows that lack some
+    take part. Hits are weighted so that both classes count alike. Any MLlib classifier with weights
+    and probabilities can replace the boosted trees. Fails if the train side lacks a class.
+
+    With `save_to`, the classifier is saved there while the later rows are being decided.
+    """
+    settings = classifier, hit_views, final_threshold, test_share
+    return train_hit_classifiers(matrix, [hours], *settings, save_to=[save_to])[0]

@@ -18,7 +18,12 @@ from growthcast.plans.forecasting import (
     rebuild_and_forecast,
     train_and_evaluate,
 )
-from growthcast.plans.hits import HitClassifier, checkpoint_rows, train_hit_classifier
+from growthcast.plans.hits import (
+    HitClassifier,
+    checkpoint_rows,
+    train_hit_classifier,
+    train_hit_classifiers,
+)
 from growthcast.plans.summaries import errors_by_month, run_summary
 from growthcast.queries.models import train_preset
 from growthcast.queries.series import training_matrix
@@ -84,14 +89,9 @@ def save_hit_classifiers(
     spark: SparkSession, data_dir: str, checkpoints: Sequence[Sequence[int]]
 ) -> list[str]:
     """Fit and save a classifier of the cleaned archive for each list of hours. Gives the paths."""
-    matrix = _cleaned_csv(spark, data_dir)
-
-    def fit_and_save(hours: Sequence[int]) -> str:
-        path = new_work_folder(spark, "classifier")
-        train_hit_classifier(matrix, hours=hours, save_to=path)
-        return path
-
-    return map_concurrently(spark, fit_and_save, checkpoints)
+    paths = [new_work_folder(spark, "classifier") for _ in checkpoints]
+    train_hit_classifiers(_cleaned_csv(spark, data_dir), checkpoints, save_to=paths)
+    return paths
 
 
 def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from growthcast.concurrency import map_concurrently
 from growthcast.functions.sql import quoted
 from growthcast.operators.columns import is_complete, with_columns
 from growthcast.plans.hits import HitClassifier, checkpoint_grid
@@ -42,7 +43,8 @@ def alert_on_hits(
 
     The classifiers are loaded when the job starts. Each must end at another hour.
     """
-    classifiers = [HitClassifier.load(readings.sparkSession, path) for path in classifier_paths]
+    spark = readings.sparkSession
+    classifiers = map_concurrently(spark, partial(HitClassifier.load, spark), classifier_paths)
     if not classifiers or len({c.hours[-1] for c in classifiers}) < len(classifiers):
         raise ValueError("Alerts need classifiers that each end at another hour")
     grid = checkpoint_grid(hour for classifier in classifiers for hour in classifier.hours)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from growthcast.models import regressor, trees
 from growthcast.plans import hits
 from growthcast.plans.hits import HitClassifier, train_hit_classifier
-from growthcast.queries import jobs
+from growthcast.queries import jobs, streams
 from growthcast.sources.tables import read_matrix, read_readings
 from tests.compare import assert_same_rows
 
@@ -77,3 +77,21 @@ def test_the_class_counts_size_the_training_parts(spark, odd_dir, monkeypatch):
     train_hit_classifier(matrix.union(matrix).union(matrix))
     ((given, counted),) = sizes
     assert given == counted
+
+
+def test_classifiers_share_one_split_and_decide_as_if_trained_alone(spark, odd_dir, monkeypatch):
+    splits, split = [], hits.hold_out_latest
+    monkeypatch.setattr(hits, "hold_out_latest", lambda *a: splits.append(a) or split(*a))
+    checkpoints = [[1, 2, 3], [3, 6, 9, 12]]
+    paths = jobs.save_hit_classifiers(spark, odd_dir, checkpoints)
+    assert len(splits) == 1
+    matrix = jobs._cleaned_csv(spark, odd_dir)
+    for hours, path in zip(checkpoints, paths, strict=True):
+        alone = train_hit_classifier(matrix, hours=hours).classifier
+        assert_same_rows(HitClassifier.load(spark, path).decide(matrix), alone.decide(matrix))
+
+
+def test_the_alerts_load_their_classifiers_side_by_side(spark, odd_dir, monkeypatch):
+    meet(monkeypatch, (hits, "load_stages"))
+    alerts = streams.stream_hit_alerts(spark, odd_dir)
+    assert {row.hours_observed for row in alerts.collect()} == {3, 12}
